@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 # Staged loads lie in `carga` (one-off) or `carga_<ddMMyyyy>` (daily). These names do not sort by date.
 LOAD_FOLDER = "carga"
-_DAY_PATTERN = "ddMMyyyy"
+
+_EPOCH = "timestamp_ntz'1970-01-01'"
 
 
 def utc_now() -> datetime:
@@ -23,6 +24,16 @@ def timestamp_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def to_micros(timestamp: str) -> Column:
+    """A timestamp column as microseconds since 1970, whatever the session's time zone."""
+    return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, {timestamp})")
+
+
+def in_utc(instant: str) -> Column:
+    """An instant, such as a file's modification time, as a timestamp in UTC without a zone."""
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros({instant}), {_EPOCH})")
+
+
 def midnight(day: Column) -> Column:
     return day.cast("timestamp_ntz")
 
@@ -43,12 +54,13 @@ def load_folder_name(day: date | None) -> str:
 
 
 def load_folder_of(day: Column) -> Column:
-    return F.concat(F.lit(f"{LOAD_FOLDER}_"), F.date_format(day, _DAY_PATTERN))
+    return F.concat(F.lit(f"{LOAD_FOLDER}_"), F.date_format(day, "ddMMyyyy"))
 
 
-def load_day_of(path: Column) -> Column:
-    """The day of the innermost dated staging folder in a file's path."""
-    return F.to_date(F.regexp_extract(path, f"^.*/{LOAD_FOLDER}_([0-9]{{8}})/", 1), _DAY_PATTERN)
+def load_day_of(path: Column, parent: str) -> Column:
+    """The day of the dated folder that a file's path has right below the folder `parent`."""
+    digits = F.substring_index(path, f"/{parent}/{LOAD_FOLDER}_", -1)
+    return F.make_date(*[F.substring(digits, start, length).cast("int") for start, length in ((5, 4), (3, 2), (1, 2))])
 
 
 def _neighbour(day: Column, days: Sequence[date], step: int) -> Column:

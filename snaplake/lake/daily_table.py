@@ -87,7 +87,7 @@ class DailyTable:
         """The given columns of every load as it is added or reloaded. Compacting a day does not bring it again."""
         loads = f"{self.location}/{self.day_column}=*/{LOAD_ID}=*-{{{_ADD}-*,{_REPLACE}-{RELOAD}}}"
         stored = StructType([field for field in schema if field.name != self.day_column])
-        day = F.regexp_extract("_metadata.file_path", f"^.*/{self.day_column}=([0-9-]+)/", 1).cast("date")
+        day = F.left(F.substring_index("_metadata.file_path", f"/{self.day_column}=", -1), F.lit(10)).cast("date")
         return stream_files(self._spark, loads, stored).withColumn(self.day_column, day).select(schema.names)
 
     def append(self, rows: DataFrame, name: str | Column) -> None:
@@ -145,9 +145,9 @@ class DailyTable:
 
     def _write(self, rows: DataFrame, mode: str, name: str | Column) -> set[date]:
         self.create(rows.schema)
-        named = rows.withColumn(LOAD_ID, F.lit(name))
+        named = conform(rows.withColumn(LOAD_ID, F.lit(name)), self.schema, also=[LOAD_ID])
         with self._files.draft(self.location) as draft:
-            conform(named, self._with_load_id()).write.partitionBy(self.day_column, LOAD_ID).parquet(draft)
+            named.write.partitionBy(self.day_column, LOAD_ID).parquet(draft)
             written = [
                 (day, load_name)
                 for day in self._folder_days(draft)
@@ -198,10 +198,8 @@ class DailyTable:
 
     def _register(self, schema: StructType) -> None:
         self.schema = schema
-        create_table(self._spark, self.name, self._with_load_id(), self.location, [self.day_column, LOAD_ID])
-
-    def _with_load_id(self) -> StructType:
-        return StructType(list(self.schema)).add(LOAD_ID, "string")
+        columns = StructType(list(schema)).add(LOAD_ID, "string")
+        create_table(self._spark, self.name, columns, self.location, [self.day_column, LOAD_ID])
 
     def _next_load(self, day: date, mode: str, name: str) -> Load:
         return Load(day, max((load.number for load in self._history(day)), default=0) + 1, mode, name)

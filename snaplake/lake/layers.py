@@ -6,6 +6,7 @@ import hashlib
 import re
 import threading
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,15 +126,16 @@ class Lake:
 
     def _settle_name(self, name: str | None) -> str:
         name_file = f"{self.root}/{_NAME_FILE}"
-        if self.files.exists(name_file):
-            settled = self.files.read_text(name_file)
-            if name not in (None, settled):
-                raise ValueError(f"the lake at {self.root} is named {settled}, not {name}")
-            return settled
-        name = name or f"snaplake_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        settled = self.files.read_text(name_file) if self.files.exists(name_file) else None
+        if settled and name not in (None, settled):
+            raise ValueError(f"the lake at {self.root} is named {settled}, not {name}")
+        name = name or settled or f"snaplake_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
         if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
             raise ValueError(f"a lake's name takes lower-case letters, digits and underscores, not {name!r}")
-        if self.spark.catalog.databaseExists(f"{name}_{LAKE}"):
-            raise ValueError(f"another lake is already named {name}")
-        self.files.write_text(name_file, name)
+        catalog, namespace = self.spark.catalog, f"{name}_{LAKE}"
+        location = unquote(catalog.getDatabase(namespace).locationUri) if catalog.databaseExists(namespace) else None
+        if location not in (None, f"{self.root}/{LAKE}"):
+            raise ValueError(f"the catalog already has another lake named {name}")
+        if not settled:
+            self.files.write_text(name_file, name)
         return name

@@ -6,8 +6,10 @@ and one of the assembly. An id that training never saw has no effect, so it is p
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from dataclasses import asdict
 from datetime import datetime
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,8 +49,7 @@ def train_cost_model(table: PublishedTable, quotes: DataFrame) -> None:
 
     The table's rows are the effects and its properties the linear part, so both are replaced together.
     """
-    first, last = quotes.agg(F.percentile_approx(_year(), _DATE_RANGE)).first()[0] or (0.0, 0.0)
-    years = [first, last + _YEARS_AHEAD]
+    years = _trend_years(quotes)
     features = _features(years)
     linear = fit_linear(quotes, features, F.log("cost"))
     if linear is None:
@@ -89,6 +90,16 @@ def predict_quote_cost(
     return price_quotes(table, usable.where(~is_training)).select(*QUOTES.columns, "predicted_cost")
 
 
+def _trend_years(quotes: DataFrame) -> list[float]:
+    """The span over which cost follows the date, from the quotes per calendar day. Stray dates fall outside it."""
+    per_day = sorted(quotes.groupBy(_year()).count().collect())
+    if not per_day:
+        return [0.0, 0.0]
+    reached = list(accumulate(count for _, count in per_day))
+    first, last = (per_day[bisect_left(reached, share * reached[-1])][0] for share in _DATE_RANGE)
+    return [first, last + _YEARS_AHEAD]
+
+
 def _year() -> Column:
     return 1970 + F.unix_date(F.to_date("quote_date")) / 365.25
 

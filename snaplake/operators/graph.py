@@ -53,7 +53,7 @@ def _contract(edges: DataFrame) -> DataFrame:
             return
         table = pa.Table.from_batches(batches)
         ends = [table.select([f"{end}_order", end]).rename_columns(["order", "vertex"]) for end in ("src", "dst")]
-        distinct = pa.concat_tables(ends).group_by(["order", "vertex"]).aggregate([])
+        distinct = pa.concat_tables(ends, promote_options="default").group_by(["order", "vertex"]).aggregate([])
         vertices = distinct.sort_by([("order", "ascending"), ("vertex", "ascending")])["vertex"]
         left, right = (pc.index_in(table[end], vertices).to_numpy() for end in ("src", "dst"))
         root = np.arange(len(vertices))

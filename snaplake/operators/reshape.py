@@ -52,10 +52,11 @@ def nest(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str,
     return rows.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*fields)), ascending).alias(name))
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+def conform(rows: DataFrame, schema: StructType, also: Sequence[str] = ()) -> DataFrame:
     """Match columns to `schema` by exact name: drop unknown ones, fill missing ones with null, widen types.
 
-    Raises `SchemaConflict`, before any row is read, if a conversion could lose values.
+    The columns in `also` are passed through. Raises `SchemaConflict`, before any row is read, if a conversion
+    could lose values.
     """
     found = dict(rows.dtypes)
     wanted = {field.name: field.dataType.simpleString() for field in schema}
@@ -70,7 +71,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
         *[
             f"CAST({quoted(name) if name in found else 'NULL'} AS {data_type}) AS {quoted(name)}"
             for name, data_type in wanted.items()
-        ]
+        ],
+        *map(quoted, also),
     )
 
 

@@ -10,8 +10,15 @@ from snaplake.plans.serving import publish_dashboard_table
 
 UNKNOWN_LABEL = "unknown"
 
-# The least order quantity of each band.
-_QUANTITY_BANDS = (1, 2, 10, 50, 250, 1000)
+# The bands of order quantity, each under the least quantity in it.
+_QUANTITY_BANDS = {1: "1", 2: "2-9", 10: "10-49", 50: "50-249", 250: "250-999", 1000: "1000+"}
+
+# The charts in which an assembly has a bar for each different value of an attribute.
+_COMPONENT_CHARTS = {
+    "component_type": "component_type_id",
+    "connection_type": "connection_type_id",
+    "outside_shape": "outside_shape",
+}
 
 
 def chart_figures(served: DataFrame) -> DataFrame:
@@ -19,29 +26,9 @@ def chart_figures(served: DataFrame) -> DataFrame:
 
     A quote counts once in every bar it belongs to. Each chart therefore adds up to the `overview`, except those
     by component, where an assembly with several kinds shows under each. Costs that are not above zero are
-    counted in `quotes` but not in the cost figures. All charts come from one scan of the table.
+    counted in `quotes` but not in the cost figures.
     """
-    cost = F.when(is_positive("cost"), F.col("cost"))
-    bars = F.concat(
-        *[_bars(chart, F.array(label.cast("string"))) for chart, label in _quote_labels().items()],
-        _bars("component_type", F.col("attributes.component_type_id")),
-        _bars("connection_type", F.col("attributes.connection_type_id")),
-        _bars("outside_shape", F.col("attributes.outside_shape")),
-    )
-    matched = F.col("tube_assembly_id").isNotNull().alias("matched")
-    per_assembly = (
-        served.select("price_id", matched, cost.alias("cost"), F.inline(bars))
-        .groupBy("chart", "label", "price_id")
-        .agg(
-            F.count("*").alias("quotes"),
-            F.count_if("matched").alias("matched"),
-            F.count("cost").alias("costs"),
-            F.sum("cost").alias("cost_sum"),
-            F.sum(F.log("cost")).alias("log_sum"),
-            F.min("cost").alias("min_cost"),
-            F.max("cost").alias("max_cost"),
-        )
-    )
+    per_assembly = _bars_by_quote(served).unionByName(_bars_by_assembly(served))
     return per_assembly.groupBy("chart", "label").agg(
         F.expr("sum(quotes) AS quotes"),
         F.expr("count(price_id) AS assemblies"),
@@ -59,21 +46,49 @@ def dashboard_report(spark: SparkSession, folder: str, root: str | None = None)
     return chart_figures(publish_dashboard_table(spark, folder, root))
 
 
-def _quote_labels() -> dict[str, Column]:
-    """The charts in which a quote has exactly one bar."""
-    ends = [f"-{start - 1}" for start in _QUANTITY_BANDS[1:]] + ["+"]
-    bands = [F.when(F.col("quantity") >= start, f"{start}{end}") for start, end in zip(_QUANTITY_BANDS, ends)]
-    return {
-        "overview": F.lit("all quotes"),
-        "month": F.trunc(F.to_date("quote_date"), "month"),
+def _bars_by_quote(served: DataFrame) -> DataFrame:
+    """The charts over the quote's own columns, which need not read the arrays."""
+    bands = [F.when(F.col("quantity") >= least, band) for least, band in _QUANTITY_BANDS.items()]
+    labels = {
+        "month": F.trunc(F.to_date("quote_date"), "month").cast("string"),
         "supplier": F.col("supplier"),
         "bracket_pricing": F.col("bracket_pricing"),
         "order_quantity": F.coalesce(*reversed(bands)),
-        "known_components": F.coalesce(F.array_size("attributes.component_type_id"), F.lit(0)),
     }
+    bars = F.array(*[_bar(chart, label) for chart, label in labels.items()])
+    return served.select("*", F.inline(bars)).groupBy("chart", "label", "price_id").agg(*_totals())
+
+
+def _bars_by_assembly(served: DataFrame) -> DataFrame:
+    """The charts over the components. All quotes of an assembly have the same, so they are summed up first."""
 
+    def bars_of(chart: str) -> Column:
+        labels = F.coalesce(chart, F.lit([UNKNOWN_LABEL]))
+        return F.array_distinct(F.transform(labels, lambda label: _bar(chart, label)))
 
-def _bars(chart: str, labels: Column) -> Column:
-    """A chart's different bars for one quote; the unknown bar stands in for a missing label or missing labels."""
-    named = F.transform(F.coalesce(labels, F.array(F.lit(None))), lambda label: F.nvl(label, F.lit(UNKNOWN_LABEL)))
-    return F.transform(F.array_distinct(named), lambda label: F.struct(F.lit(chart).alias("chart"), label.alias("label")))
+    values = [F.col(f"attributes.{name}").alias(chart) for chart, name in _COMPONENT_CHARTS.items()]
+    known = F.coalesce(F.array_size("component_type"), F.lit(0)).cast("string")
+    single = F.array(_bar("overview", F.lit("all quotes")), _bar("known_components", known))
+    return (
+        served.groupBy("price_id", *values)
+        .agg(*_totals())
+        .select("*", F.inline(F.concat(single, *map(bars_of, _COMPONENT_CHARTS))))
+        .drop(*_COMPONENT_CHARTS)
+    )
+
+
+def _bar(chart: str, label: Column) -> Column:
+    return F.struct(F.lit(chart).alias("chart"), F.nvl(label, F.lit(UNKNOWN_LABEL)).alias("label"))
+
+
+def _totals() -> list[Column]:
+    cost = F.when(is_positive("cost"), F.col("cost"))
+    return [
+        F.count("*").alias("quotes"),
+        F.count("tube_assembly_id").alias("matched"),
+        F.count(cost).alias("costs"),
+        F.sum(cost).alias("cost_sum"),
+        F.sum(F.log(cost)).alias("log_sum"),
+        F.min(cost).alias("min_cost"),
+        F.max(cost).alias("max_cost"),
+    ]

@@ -10,7 +10,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.functions.days import midnight, timestamp_literal, utc_now
+from snaplake.functions.days import midnight, timestamp_literal, to_micros, utc_now
 from snaplake.lake import Lake
 from snaplake.lake.daily_table import RELOAD
 from snaplake.operators.snapshots import snapshot
@@ -52,7 +52,7 @@ def reload_day(lake: Lake, source: Source, rows: DataFrame, day: date, loaded_at
 def import_history(lake: Lake, folder: str, sources: Sequence[Source] = SOURCES) -> None:
     """Append all loads of an archive or another lake, in one pass per source. Importing again adds nothing."""
     store = open_store(lake.spark, folder)
-    arrival = F.translate(F.col("loaded_at").cast("string"), " :", "T")
+    arrival = to_micros("loaded_at")
     side_by_side(lake.spark, lambda source: lake.table(source).append(store.history(source), arrival), sources)
 
 

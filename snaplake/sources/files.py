@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -25,8 +26,7 @@ class Files:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(root).getFileSystem(settings)
         self._own: set[str] = set()
@@ -37,15 +37,11 @@ class Files:
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if the folder is missing."""
-        return sorted(status.getPath().getName() for status in self._visible(folder))
+        return sorted(self._visible(folder))
 
     def sizes(self, folder: str) -> list[int]:
         """The size in bytes of every data file in a folder."""
-        return [status.getLen() for status in self._visible(folder) if status.isFile()]
-
-    def modified(self, path: str) -> float:
-        """When the path last changed, in seconds since 1970."""
-        return self._system.getFileStatus(self._path(path)).getModificationTime() / 1000
+        return [status.getLen() for status in self._visible(folder).values() if status.isFile()]
 
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
@@ -98,8 +94,8 @@ class Files:
         self._own.add(draft)
         return draft
 
-    def _visible(self, folder: str) -> list:
-        if not self.exists(folder):
-            return []
-        statuses = self._system.listStatus(self._path(folder))
-        return [status for status in statuses if not status.getPath().getName().startswith(("_", "."))]
+    def _visible(self, folder: str) -> dict[str, JavaObject]:
+        path = self._path(folder)
+        statuses = self._system.listStatus(path) if self._system.exists(path) else []
+        named = ((status.getPath().getName(), status) for status in statuses)
+        return {name: status for name, status in named if not name.startswith(("_", "."))}

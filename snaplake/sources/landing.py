@@ -38,7 +38,8 @@ def split_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     The files are a few rows per day, so they are broadcast and the lines of a huge file stay spread out.
     """
     listed = lines.where("trim(line) != ''").join(F.broadcast(files), "file_id")
-    return listed.withColumn("fields", csv_fields(F.col("line")))
+    # As a plain column, the split would be repeated for every field that a later filter looks at.
+    return listed.withColumn("fields", F.explode(F.array(csv_fields(F.col("line")))))
 
 
 def named_fields(lines: DataFrame, files: DataFrame, wanted: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snaplake.functions.days import LOAD_FOLDER, load_day_of, load_folder_name, load_folder_of
+from snaplake.functions.days import LOAD_FOLDER, load_folder_name
 from snaplake.functions.parsing import TYPE_NAMES
 from snaplake.operators.profiling import profile_columns
 from snaplake.operators.reshape import union_all
@@ -97,7 +97,8 @@ def read_staged_days(spark: SparkSession, root: str, source: Source) -> DataFram
     ]
     complete = [folder for folder in folders if is_complete(files, folder)]
     rows = spark.read.schema(source.schema).parquet(*complete, pathGlobFilter=DATA_FILES)
-    return rows.select(load_folder_of(load_day_of(F.col("_metadata.file_path"))).alias("load_folder"), "*")
+    load_folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
+    return rows.select(load_folder.alias("load_folder"), "*")
 
 
 def describe_staged(spark: SparkSession, folders: list[str]) -> DataFrame:

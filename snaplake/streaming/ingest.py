@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.cleaning import ASSEMBLY, COMPONENT, slot_rows
-from snaplake.functions.days import load_day_of
+from snaplake.functions.days import in_utc, load_day_of
 from snaplake.functions.values import is_filled
 from snaplake.lake import Lake
 from snaplake.schemas import BILLS, SOURCES, Source
 from snaplake.session import side_by_side
 from snaplake.sources.file_streams import stream_files
 from snaplake.sources.landing import named_fields, read_landing_files, stream_landing_lines
-from snaplake.sources.staging import DATA_FILES, dated_folders
+from snaplake.sources.staging import DATA_FILES, STAGING, dated_folders
 from snaplake.streaming.runner import append_available
 
 SLOTS_TABLE = "bill_slots"
@@ -29,9 +29,10 @@ def load_new_staged(lake: Lake) -> None:
     def load(source: Source) -> None:
         options = {"recursiveFileLookup": "true", "pathGlobFilter": DATA_FILES}
         staged = stream_files(lake.spark, dated_folders(lake.root, source.name), source.schema, **options)
-        written_at = "timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), timestamp_ntz'1970-01-01')"
-        rows = staged.withColumns(
-            {"ingest_date": load_day_of(F.col("_metadata.file_path")), "loaded_at": F.expr(written_at)}
+        rows = staged.select(
+            "*",
+            load_day_of(F.col("_metadata.file_path"), STAGING).alias("ingest_date"),
+            in_utc("_metadata.file_modification_time").alias("loaded_at"),
         )
         append_available(lake, f"staged_{source.name}", rows, lake.table(source))
 

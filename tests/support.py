@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from snaplake.duckdb_sql import find_sql
+from snaplake.lake.layers import LAKE, SERVING, VIEWS, Lake
 from snaplake.operators.skew import MIN_HOT_ROWS_SETTING
 from snaplake.schemas import MISSING, SLOTS, SOURCES
 
@@ -95,6 +97,39 @@ def write_archive(folder: Path, parts: int = 1, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def land(root: Path, day: date, name: str, *lines: str) -> Path:
+    """Deliver a CSV file to a day's landing folder."""
+    path = root / "landing" / str(day) / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return path
+
+
+def files_under(folder: Path) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
+def local_path(uri: str) -> Path:
+    return Path(uri.removeprefix("file:"))
+
+
+def forget_catalog(spark: SparkSession, lake: Lake) -> None:
+    """Leave only the lake's folders, as a new application without a metastore finds them."""
+    for layer in (LAKE, VIEWS, SERVING):
+        for table in spark.sql(f"SHOW TABLES IN {lake.name}_{layer}").collect():
+            spark.sql(f"DROP {'VIEW' if layer == VIEWS else 'TABLE'} {table.namespace}.{table.tableName}")
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The fraction of the rows that the fullest partition has. All columns are read, so that no step is pruned."""
+    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()
+
+
 def frame(spark: SparkSession, rows: Iterable[dict | tuple], schema: StructType | str) -> DataFrame:
     """Rows as a DataFrame; a dict may leave out columns, which are then null, and have others."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
