@@ -16,7 +16,7 @@ from snaplake.cleaning import (
     slot_rows,
 )
 from snaplake.functions.values import all_present, is_filled, piece_count
-from snaplake.operators.skew import find_hot_keys, salted_join
+from snaplake.operators.skew import find_hot_keys, many_to_many_join, salted_join
 from snaplake.schemas import BILLS, COMPONENTS, QUOTES
 from snaplake.store import read_snapshots
 
@@ -26,7 +26,7 @@ def where_used(quotes: DataFrame, bills: DataFrame, components: DataFrame) -> Da
     uses = component_uses(bills)
     per_supplier = quotes.groupBy(ASSEMBLY, "supplier").count()
     touched = (
-        salted_join(per_supplier, uses, [ASSEMBLY], hot=find_hot_keys(quotes, [ASSEMBLY]))
+        many_to_many_join(per_supplier, uses, [ASSEMBLY], ancestors=(quotes, bills))
         .groupBy(COMPONENT, "supplier")
         .agg(F.sum("count").alias("quotes"))
         .groupBy(COMPONENT)

@@ -42,8 +42,9 @@ def equal_contents(bills: DataFrame) -> DataFrame:
 
 def kits(bills: DataFrame, min_support: int = KIT_SUPPORT) -> DataFrame:
     """Every set of two or more components that at least `min_support` assemblies have together in one bill."""
-    baskets = bills.where(all_present(ASSEMBLY)).select(F.col(ASSEMBLY).alias("owner"), named_components().alias("items"))
-    return frequent_itemsets(baskets, min_support).selectExpr("items AS components", "size(items) AS kit_size", "support")
+    baskets = bills.select(F.col(ASSEMBLY).alias("owner"), named_components().alias("items"))
+    frequent = frequent_itemsets(baskets.where(all_present("owner")), min_support)
+    return frequent.selectExpr("items AS components", "size(items) AS kit_size", "support")
 
 
 def families(bills: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def cost_cube(quotes: DataFrame, bills: DataFrame, components: DataFrame) -> Dat
     )
     types = components.select(COMPONENT, _TYPE).dropna().distinct()
     by_type = (
-        salted_join(slot_rows(bills), types, [COMPONENT])
+        salted_join(slot_rows(bills).select(ASSEMBLY, COMPONENT), types, [COMPONENT])
         .select(ASSEMBLY, F.explode(F.array(_TYPE, F.lit(None))).alias(_TYPE))
         .distinct()
     )

@@ -3,7 +3,8 @@ WITH weights AS (
     WHERE regexp_full_match(weight, '[0-9]+(\.[0-9]+)?') GROUP BY 1
 ),
 weighed AS (
-    SELECT *, if(componente != 'NA' AND regexp_full_match(quantidade, '[0-9]{1,6}'), try_cast(quantidade AS BIGINT) * kilograms, NULL) AS load
+    SELECT *, if(componente != 'NA' AND regexp_full_match(quantidade, '[0-9]{1,6}'),
+        try_cast(quantidade AS BIGINT) * kilograms, NULL) AS load
     FROM chosen_slots LEFT JOIN weights ON componente = component_id
 )
 SELECT tube_assembly_id, (count(*) FILTER (componente != 'NA'))::INTEGER AS filled_slots,

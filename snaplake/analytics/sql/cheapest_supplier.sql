@@ -2,7 +2,8 @@ WITH latest AS (
     SELECT DISTINCT ON (tube_assembly_id, quantity, supplier) * FROM offer_quotes ORDER BY quote_date DESC, cost
 ),
 ranked AS (
-    SELECT tube_assembly_id, quantity, list(supplier ORDER BY cost, supplier) AS names, list(cost ORDER BY cost) AS costs
+    SELECT tube_assembly_id, quantity, list(supplier ORDER BY cost, supplier) AS names,
+        list(cost ORDER BY cost) AS costs
     FROM latest GROUP BY ALL
 )
 SELECT tube_assembly_id, quantity, len(names) AS suppliers,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from snaplake.analytics.prices import two_cheapest
 from snaplake.cleaning import ASSEMBLY, costed
 from snaplake.operators.ordering import group_medians
 from snaplake.operators.sampling import sample_per_group
@@ -71,6 +72,24 @@ def monthly_trends(quotes: DataFrame) -> DataFrame:
     ).drop("total")
 
 
+def switching_costs(quotes: DataFrame) -> DataFrame:
+    """Per supplier, the orders (an assembly and a quantity) it is cheapest for, and what losing it would cost.
+
+    `switching_cost` is the extra paid to the runners-up; `value_without_rival` is what nobody else has quoted.
+    """
+    return (
+        two_cheapest(quotes)
+        .groupBy(F.col("best_supplier").alias("supplier"))
+        .agg(
+            F.expr("count(*) AS orders_won"),
+            F.expr("count_if(second_cost IS NULL) AS orders_without_rival"),
+            F.expr("sum(quantity * best_cost) AS order_value"),
+            F.expr("sum(if(second_cost IS NULL, quantity * best_cost, 0)) AS value_without_rival"),
+            F.expr("sum(quantity * (coalesce(second_cost, best_cost) - best_cost)) AS switching_cost"),
+        )
+    )
+
+
 def supplier_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Summarize each supplier's current quotes: reach, sole-source assemblies, pricing style and typical cost."""
     return scorecards(read_current(spark, folder, QUOTES))
@@ -81,6 +100,11 @@ def monthly_cost_trend(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_trends(read_current(spark, folder, QUOTES))
 
 
+def supplier_switching_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how much purchasing depends on each supplier: what it wins, and what replacing it would cost."""
+    return switching_costs(read_current(spark, folder, QUOTES))
+
+
 def dashboard_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Draw twenty current quotes per supplier, weighted so that an interactive dashboard can scale them back up."""
     return sample_per_group(read_current(spark, folder, QUOTES), ["supplier"], SAMPLE_SIZE)

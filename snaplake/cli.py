@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from snaplake.functions.days import load_folder_name, utc_now
+from snaplake.functions.days import utc_now
 from snaplake.jobs import JOBS
 from snaplake.lake import Lake
 from snaplake.plans import backfill, loading, maintenance, refresh, serving
@@ -57,13 +57,17 @@ def _stage(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Append a staged folder to its lake table, or let it replace its day."""
+    """Append a staged folder to its lake table."""
     lake, source = Lake(spark, options.root), SOURCES_BY_NAME[options.source]
-    folder = options.folder or staging.staged_folder(lake.root, source.name, options.day)
-    if options.replace:
-        loading.reload_day(lake, source, staging.read_staged(spark, folder), options.day, utc_now())
+    if options.folder:
+        loading.load_staged(lake, source, options.folder, options.day)
     else:
-        loading.load_staged(lake, source, folder, options.day, name=None if options.folder else load_folder_name(options.day))
+        loading.load_day(lake, source, staging.staged_folder(lake.root, source.name, options.day), options.day)
+
+
+def _reload(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace a day of a lake table with the corrected extract in its landing folder."""
+    loading.reload_extracts(Lake(spark, options.root), SOURCES_BY_NAME[options.source], options.day)
 
 
 def _load_new(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -138,9 +142,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("convert", _convert, source=True)
     add("stage", _stage, source=True, day=True)
-    load = add("load", _load, source=True, day=True)
-    load.add_argument("--folder", help="default: the day's staging folder")
-    load.add_argument("--replace", action="store_true", help="replace the day instead of adding to it")
+    add("load", _load, source=True, day=True).add_argument("--folder", help="default: the day's staging folder")
+    add("reload", _reload, source=True, day=True)
     add("load-new", _load_new)
     add("import", _import).add_argument("folder", help="an archive or another lake")
     add("rebuild", _rebuild)

@@ -38,14 +38,14 @@ def midnight(day: Column) -> Column:
     return day.cast("timestamp_ntz")
 
 
-def next_load_day(day: Column, days: Sequence[date]) -> Column:
-    """The load day that follows `day` among the sorted `days`; null after the last."""
-    return _neighbour(day, days, 1)
+def date_array(days: Sequence[date]) -> Column:
+    return F.expr(f"CAST(array({', '.join(repr(str(day)) for day in days)}) AS array<date>)")
 
 
-def previous_load_day(day: Column, days: Sequence[date]) -> Column:
-    """The load day that precedes `day` among the sorted `days`; null before the first."""
-    return _neighbour(day, days, -1)
+def next_load_day(day: Column, days: Sequence[date]) -> Column:
+    """The load day that follows `day` among the sorted `days`; null after the last."""
+    calendar = date_array(days)
+    return F.get(calendar, F.array_position(calendar, day).cast("int"))
 
 
 def load_folder_name(day: date | None) -> str:
@@ -61,8 +61,3 @@ def load_day_of(path: Column, parent: str) -> Column:
     """The day of the dated folder that a file's path has right below the folder `parent`."""
     digits = F.substring_index(path, f"/{parent}/{LOAD_FOLDER}_", -1)
     return F.make_date(*[F.substring(digits, start, length).cast("int") for start, length in ((5, 4), (3, 2), (1, 2))])
-
-
-def _neighbour(day: Column, days: Sequence[date], step: int) -> Column:
-    calendar = F.expr(f"CAST(array({', '.join(repr(str(each)) for each in days)}) AS array<date>)")
-    return F.get(calendar, F.array_position(calendar, day).cast("int") - 1 + step)

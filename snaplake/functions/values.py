@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 import string
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -26,6 +27,11 @@ def all_present(*names: str) -> Column:
     return reduce(operator.and_, (column(name).isNotNull() for name in names))
 
 
+def row_hash(names: Sequence[str], seed: int = 0) -> Column:
+    """A 64-bit hash of the columns. Spark's own skips nulls, so their places are hashed as well."""
+    return F.xxhash64(F.lit(seed), *map(column, names), *[column(name).isNull() for name in names])
+
+
 def is_filled(name: str) -> Column:
     """Whether the text is neither null nor the missing-value marker. Never null itself."""
     return F.expr(f"{quoted(name)} IS NOT NULL AND {quoted(name)} != '{MISSING}'")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.cleaning import ASSEMBLY, COMPONENT, filled_slots, named_components
-from snaplake.functions.days import next_load_day, previous_load_day
+from snaplake.functions.days import date_array
 from snaplake.functions.values import all_present
 from snaplake.operators.skew import find_hot_keys, salted_join
 from snaplake.schemas import BILLS, MISSING, OFFER_KEY, QUOTES
@@ -18,31 +18,55 @@ from snaplake.store import open_store
 def change_log(bill_history: DataFrame, days: list[date]) -> DataFrame:
     """The components added to, removed from or requantified in each assembly from one load day to the next.
 
-    A day's slots are the new side of its own comparison and the old side of the next day's, so all days are
-    compared in one aggregate, with no join.
+    Most bills are the same every day. So each different bill is unpivoted only once, with the days that have it,
+    and only the components that were not there throughout are compared day by day.
     """
-    slots = filled_slots(bill_history, "ingest_date").fillna(MISSING, "quantity")
-    sides = F.array(
-        F.struct(F.col("ingest_date").alias("day"), F.lit(True).alias("is_new")),
-        F.struct(next_load_day(F.col("ingest_date"), days).alias("day"), F.lit(False).alias("is_new")),
+    versions = bill_history.groupBy(*BILLS.columns).agg(F.sort_array(F.collect_set("ingest_date")).alias("days"))
+    timelines = (
+        filled_slots(versions, "days")
+        .fillna(MISSING, "quantity")
+        .groupBy(ASSEMBLY, COMPONENT)
+        .agg(F.collect_set(F.struct("quantity", "days")).alias("held"))
+        .where(F.exists("held", lambda version: F.size(version.days) < len(days)))
     )
-    compared = (
-        slots.select(ASSEMBLY, COMPONENT, "quantity", F.inline(sides))
-        .where(F.col("day") > F.lit(min(days, default=None)))
-        .groupBy("day", ASSEMBLY, COMPONENT)
+
+    def quantities_on(day: str) -> Column:
+        present = F.filter("held", lambda version: F.array_contains(version.days, F.col(day)))
+        return F.sort_array(F.array_distinct(present.quantity))
+
+    steps = F.arrays_zip(date_array(days[:-1]).alias("previous_date"), date_array(days[1:]).alias("ingest_date"))
+    change = "CASE WHEN size(old) = 0 THEN 'added' WHEN size(new) = 0 THEN 'removed' ELSE 'requantified' END"
+    return (
+        timelines.select("*", F.inline(steps))
+        .withColumns({"old": quantities_on("previous_date"), "new": quantities_on("ingest_date")})
+        .where("old != new")
+        .selectExpr(
+            "ingest_date",
+            ASSEMBLY,
+            COMPONENT,
+            "previous_date",
+            f"{change} AS change",
+            "if(size(old) > 0, old, NULL) AS old_quantities",
+            "if(size(new) > 0, new, NULL) AS new_quantities",
+        )
+    )
+
+
+def substitutions(changes: DataFrame) -> DataFrame:
+    """From a change log, the pairs where an assembly lost exactly one component on a day and gained exactly one."""
+    swaps = (
+        changes.groupBy(ASSEMBLY, "ingest_date")
         .agg(
-            F.expr("sort_array(collect_set(quantity) FILTER (WHERE NOT is_new)) AS old"),
-            F.expr("sort_array(collect_set(quantity) FILTER (WHERE is_new)) AS new"),
+            F.expr("count_if(change = 'removed') = 1 AND count_if(change = 'added') = 1 AS is_swap"),
+            F.expr(f"min({COMPONENT}) FILTER (WHERE change = 'removed') AS replaced"),
+            F.expr(f"min({COMPONENT}) FILTER (WHERE change = 'added') AS replacement"),
         )
+        .where("is_swap")
     )
-    return compared.where("old != new").select(
-        F.col("day").alias("ingest_date"),
-        ASSEMBLY,
-        COMPONENT,
-        previous_load_day(F.col("day"), days).alias("previous_date"),
-        F.expr("CASE WHEN size(old) = 0 THEN 'added' WHEN size(new) = 0 THEN 'removed' ELSE 'requantified' END AS change"),
-        F.expr("if(size(old) > 0, old, NULL) AS old_quantities"),
-        F.expr("if(size(new) > 0, new, NULL) AS new_quantities"),
+    return swaps.groupBy("replaced", "replacement").agg(
+        F.count_distinct(ASSEMBLY).alias("assemblies"),
+        F.min("ingest_date").alias("first_date"),
+        F.max("ingest_date").alias("last_date"),
     )
 
 
@@ -81,6 +105,11 @@ def bill_changes(spark: SparkSession, folder: str) -> DataFrame:
     return change_log(store.history(BILLS), store.days(BILLS))
 
 
+def component_substitutions(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the components that engineering has swapped one for one, as candidates for each other's stand-ins."""
+    return substitutions(bill_changes(spark, folder))
+
+
 def quotes_with_bill_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Give each offer the bill that applied when it first appeared, and flag assemblies that changed since."""
     store = open_store(spark, folder)

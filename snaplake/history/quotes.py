@@ -1,13 +1,14 @@
-"""The quotes over time: a keyed book of all that were ever seen, and the change between two snapshots."""
+"""The quotes over time: a keyed book of all that were ever seen, and what changes from day to day."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snaplake.cleaning import load_prices
+from snaplake.functions.days import next_load_day
 from snaplake.history.merging import merge_new_days
 from snaplake.lake import Lake
 from snaplake.operators.snapshots import count_differences, snapshot, two_newest
@@ -24,7 +25,8 @@ def merge_quotes(book: DataFrame | None, loads: DataFrame, newest_day: date | No
     daily `prices`, because a day that arrives late can fall between two others and alter the count of changes.
     """
     # Negating the cost makes the price that counts sort last within its day.
-    rows = load_prices(loads).selectExpr(*QUOTE_KEY, "array(struct(ingest_date, loaded_at, -cost AS negated)) AS prices")
+    arrived = "array(struct(ingest_date, loaded_at, -cost AS negated)) AS prices"
+    rows = load_prices(loads).selectExpr(*QUOTE_KEY, arrived)
     if book is not None:
         stored = "transform(prices, p -> struct(p.ingest_date, p.loaded_at, -p.cost AS negated)) AS prices"
         rows = rows.unionByName(book.selectExpr(*QUOTE_KEY, stored))
@@ -49,6 +51,48 @@ def merge_quotes(book: DataFrame | None, loads: DataFrame, newest_day: date | No
     )
 
 
+def price_timeline(prices: DataFrame) -> DataFrame:
+    """Each quote's price on each day that has it, beside its `previous_date` and `previous_cost`.
+
+    `prices` has a row per quote and load, so the window is as long as the history is, whatever the loads repeat.
+    """
+    in_turn = Window.partitionBy(*QUOTE_KEY).orderBy("ingest_date", F.desc("loaded_at"), "cost")
+    before = {"previous_date": F.lag("ingest_date").over(in_turn), "previous_cost": F.lag("cost").over(in_turn)}
+    return (
+        prices.withColumn("counts", ~before["previous_date"].eqNullSafe(F.col("ingest_date")))
+        .where("counts")
+        .withColumns(before)
+        .select(*QUOTE_KEY, "ingest_date", *before, "cost")
+    )
+
+
+def daily_churn(quote_history: DataFrame, days: list[date]) -> DataFrame:
+    """Per load day, how many different quotes it has, and how many came, went or changed price since the day before.
+
+    A quote is `added` the first time it is seen and `returned` after an absence, which hints at an incomplete load.
+    """
+    timeline = price_timeline(load_prices(quote_history)).withColumns(
+        {
+            "continues": next_load_day(F.col("previous_date"), days) == F.col("ingest_date"),
+            "next_day": next_load_day(F.col("ingest_date"), days),
+        }
+    )
+    # Every quote also counts towards the next day's withdrawals, and is taken off them again if it continues.
+    return (
+        timeline.selectExpr("*", "stack(2, ingest_date, true, next_day, false) AS (day, is_own)")
+        .where("day IS NOT NULL")
+        .groupBy(F.col("day").alias("ingest_date"))
+        .agg(
+            F.expr("count_if(is_own) AS quotes"),
+            F.expr("count_if(is_own AND previous_date IS NULL) AS added"),
+            F.expr("count_if(is_own AND NOT continues) AS returned"),
+            F.expr("count_if(NOT is_own) - count_if(is_own AND continues) AS withdrawn"),
+            F.expr("count_if(is_own AND continues AND cost > previous_cost) AS raised"),
+            F.expr("count_if(is_own AND continues AND cost < previous_cost) AS lowered"),
+        )
+    )
+
+
 def snapshot_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each row that was added, removed or recounted. Without a key, a repriced quote is one removed and one added."""
     change = "CASE WHEN old_count = 0 THEN 'added' WHEN new_count = 0 THEN 'removed' ELSE 'recounted' END"
@@ -61,6 +105,12 @@ def merge_quote_book(spark: SparkSession, folder: str, root: str | None = None)
     return merge_new_days(table, read_history(spark, folder, QUOTES), merge_quotes).drop("prices")
 
 
+def quote_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the quotes that each load day added, brought back, withdrew, raised and lowered."""
+    store = open_store(spark, folder)
+    return daily_churn(store.history(QUOTES), store.days(QUOTES))
+
+
 def quote_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """List what changed between the two newest quote snapshots."""
     store = open_store(spark, folder)

@@ -10,7 +10,7 @@ from snaplake.analytics import materials, prices, similar_bills, spend, supplier
 from snaplake.history import bills, components, quotes
 from snaplake.models import component_size, quote_cost, supplier_pricing, supplier_suggestions
 from snaplake.plans import backfill, changed_assemblies, dashboard, drift, exports, loading, maintenance, serving
-from snaplake.quality import columns, landing, links, loads, sketches, slots
+from snaplake.quality import columns, landing, links, loads, reconciliation, sketches, slots
 from snaplake.streaming import ingest, quote_feeds, quote_watch, snapshots
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -35,7 +35,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         components.component_history,
         quotes.merge_quote_book,
         quotes.quote_snapshot_diff,
+        quotes.quote_churn,
         bills.bill_changes,
+        bills.component_substitutions,
         bills.quotes_with_bill_as_of,
         landing.infer_landing_schemas,
         landing.quarantine_landing_lines,
@@ -45,7 +47,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         columns.typed_components,
         links.duplicate_keys,
         links.broken_references,
+        links.id_repairs,
         links.quote_coverage,
+        reconciliation.reconcile_serving,
         slots.bill_slot_faults,
         slots.repack_bills,
         sketches.approx_distinct_keys,
@@ -58,6 +62,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         prices.cost_outliers,
         suppliers.supplier_scorecard,
         suppliers.monthly_cost_trend,
+        suppliers.supplier_switching_cost,
         suppliers.dashboard_sample,
         spend.assembly_spend_ranking,
         spend.cost_by_component_type,

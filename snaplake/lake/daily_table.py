@@ -83,6 +83,11 @@ class DailyTable:
         """All rows, with the day and `load_id` as the last two columns."""
         return self._spark.table(self.name)
 
+    def rows_per_load(self) -> DataFrame:
+        """How many `rows` the table shows of each `load_name`."""
+        counts = self.read().groupBy(LOAD_ID).count()
+        return counts.groupBy(F.split(LOAD_ID, "-", 3)[2].alias("load_name")).agg(F.sum("count").alias("rows"))
+
     def stream(self, schema: StructType) -> DataFrame:
         """The given columns of every load as it is added or reloaded. Compacting a day does not bring it again."""
         loads = f"{self.location}/{self.day_column}=*/{LOAD_ID}=*-{{{_ADD}-*,{_REPLACE}-{RELOAD}}}"

@@ -18,6 +18,7 @@ from snaplake.store import read_current
 
 SIZE_CLASSES = 8
 
+_SIZES = ["height_over_tube", "weight"]
 _DIMENSIONS = ["height_over_tube", "bolt_pattern_long", "bolt_pattern_wide", "base_diameter", "shoulder_diameter"]
 
 # A class gets a level of its own when it has this many training rows and is among this many most common.
@@ -48,18 +49,20 @@ def estimate_weights(components: DataFrame, held_out: Column) -> DataFrame:
 
 def size_classes(components: DataFrame, classes: int = SIZE_CLASSES) -> DataFrame:
     """Each measurable component's `size_class`, from 0 for the smallest, by k-means on log height and log weight."""
-    sizes = ["weight", "height_over_tube"]
-    measurable = with_real_types(components).where(all_present(COMPONENT) & is_positive(sizes[0]) & is_positive(sizes[1]))
-    rows = cut_lineage(greatest_per_key(measurable, COMPONENT, sizes).select(COMPONENT, *reversed(sizes)))
-    count, *moments = rows.agg(F.count("*"), *[F.struct(F.avg(F.log(n)), F.stddev_pop(F.log(n))) for n in sizes]).first()
+    measurable = with_real_types(components).where(is_positive("weight") & is_positive("height_over_tube"))
+    heaviest = greatest_per_key(measurable.where(all_present(COMPONENT)), COMPONENT, ["weight", "height_over_tube"])
+    rows = cut_lineage(heaviest.select(COMPONENT, *_SIZES))
+    moments = [F.struct(F.avg(F.log(name)), F.stddev_pop(F.log(name))) for name in _SIZES]
+    count, *moments = rows.agg(F.count("*"), *moments).first()
     if count == 0:
         return rows.withColumn("size_class", F.lit(0))
-    axes = {
-        f"{name}_score": (F.log(name) - mean) / spread if spread else F.lit(0.0)
-        for name, (mean, spread) in zip(sizes, moments)
+    standardized = {
+        f"{name}_score": (F.log(name) - mean) / deviation if deviation else F.lit(0.0)
+        for name, (mean, deviation) in zip(_SIZES, moments)
     }
-    points = VectorAssembler(inputCols=list(axes), outputCol="features").transform(rows.withColumns(axes))
-    model = _best_of_several_starts(points, classes, count * len(axes))
+    assembler = VectorAssembler(inputCols=list(standardized), outputCol="features")
+    points = assembler.transform(rows.withColumns(standardized))
+    model = _best_of_several_starts(points, classes, total_spread=count * len(_SIZES))
     centers = model.clusterCenters()
     by_size = sorted(range(len(centers)), key=lambda cluster: centers[cluster].sum())
     size_class = F.array_position(F.lit(by_size), F.col("prediction")) - 1

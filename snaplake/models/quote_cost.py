@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from snaplake.analytics.materials import rolled_up_bills
 from snaplake.cleaning import ASSEMBLY, costed
 from snaplake.functions.days import timestamp_literal
+from snaplake.functions.values import all_present
 from snaplake.lake import Lake, PublishedTable
-from snaplake.models.regression import LinearFit, clipped, fit_linear, two_way_effects
+from snaplake.models.regression import LinearFit, clipped, fit_linear, supplier_effects
+from snaplake.operators.reshape import union_all
 from snaplake.operators.skew import salted_join
 from snaplake.schemas import BILLS, COMPONENTS, QUOTES
 from snaplake.session import constant_rows, cut_lineage
@@ -27,9 +29,10 @@ from snaplake.store import read_snapshots
 MODEL_TABLE = "quote_cost_model"
 TRAINING_ENDS = datetime(2023, 7, 1)
 
-# A supplier needs this many quotes, and an assembly one, to be given half of the effect they show.
-_PRIORS = (10.0, 1.0)
-_SWEEPS = 2
+# With this many quotes, a supplier or an assembly is given half of the effect that they show.
+_SUPPLIER_PRIOR = 10
+_ASSEMBLY_PRIOR = 1
+_SWEEPS = 3
 
 # Residuals count up to this many natural logs, so that a misplaced decimal point cannot set an effect.
 _WIDEST_RESIDUAL = 2.0
@@ -56,10 +59,20 @@ def train_cost_model(table: PublishedTable, quotes: DataFrame) -> None:
         table.publish(constant_rows(quotes.sparkSession, [], "kind string, id string, effect double"), linear=None)
         return
     residual = clipped(F.log("cost") - linear.predict(features), -_WIDEST_RESIDUAL, _WIDEST_RESIDUAL)
-    pairs = quotes.groupBy("supplier", ASSEMBLY).agg(F.count("*").alias("rows"), F.sum(residual).alias("total"))
-    suppliers, assemblies = two_way_effects(cut_lineage(pairs.dropna()), ["supplier"], [ASSEMBLY], _SWEEPS, _PRIORS)
-    effects = suppliers.selectExpr("'supplier' AS kind", "supplier AS id", "effect").union(
-        assemblies.selectExpr(f"'{ASSEMBLY}'", ASSEMBLY, "effect")
+    pairs = cut_lineage(
+        quotes.where(all_present("supplier", ASSEMBLY))
+        .groupBy("supplier", ASSEMBLY)
+        .agg(F.count("*").alias("rows"), F.sum(residual).alias("total"))
+    )
+    suppliers = supplier_effects(pairs, [ASSEMBLY], _SWEEPS, _ASSEMBLY_PRIOR, _SUPPLIER_PRIOR).drop("rows")
+    assemblies = (
+        salted_join(pairs, suppliers, ["supplier"])
+        .groupBy(ASSEMBLY)
+        .agg(F.expr(f"sum(total - rows * effect) / (sum(rows) + {_ASSEMBLY_PRIOR}) AS effect"))
+    )
+    effects = union_all(
+        rows.select(F.lit(key).alias("kind"), F.col(key).alias("id"), "effect")
+        for key, rows in (("supplier", suppliers), (ASSEMBLY, assemblies))
     )
     table.publish(effects, linear=asdict(linear), years=years)
 
@@ -83,7 +96,9 @@ def predict_quote_cost(
 ) -> DataFrame:
     """Train and save the model on the current quotes dated before `training_ends`, then price the later ones."""
     quotes, bills, components = read_snapshots(spark, folder, QUOTES, BILLS, COMPONENTS)
-    usable = cut_lineage(with_bill_features(costed(quotes, "quote_date").where("quantity > 0"), bills, components))
+    usable = with_bill_features(costed(quotes, "quote_date").where("quantity > 0"), bills, components)
+    # Training makes several passes, so the rows are joined once and kept in even partitions.
+    usable = cut_lineage(usable.hint("rebalance"))
     is_training = F.col("quote_date") < timestamp_literal(training_ends)
     table = Lake(spark, root).published(MODEL_TABLE)
     train_cost_model(table, usable.where(is_training))

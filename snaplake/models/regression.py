@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaplake.operators.skew import find_hot_keys, salted_join
+from snaplake.operators.skew import find_hot_keys, fits_broadcast, salted_join, with_group_totals
 from snaplake.session import cut_lineage
 
 # Just enough ridge to keep the equations solvable when features are constant or repeat one another.
@@ -50,27 +50,28 @@ def fit_linear(rows: DataFrame, features: Mapping[str, Column], label: Column) -
     return LinearFit(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())), lowest, highest)
 
 
-def two_way_effects(
-    pairs: DataFrame, first: Sequence[str], second: Sequence[str], sweeps: int, priors: tuple[float, float] = (0, 0)
-) -> tuple[DataFrame, DataFrame]:
-    """Explain a value as the sum of an effect of the `first` keys and one of the `second`, by alternating means.
+def supplier_effects(
+    pairs: DataFrame, item: Sequence[str], sweeps: int, item_prior: float = 0, supplier_prior: float = 0
+) -> DataFrame:
+    """Explain a value as an item's level plus a supplier's effect, by alternating means that start from effects of 0.
 
-    `pairs` has one row per combination of both, with its number of `rows` and the `total` of their values; it is
-    read twice per sweep, so its lineage should be cut. The second effects start at 0. A prior counts as so many
-    extra rows of value 0, which pulls in the effects of rare keys. Returns both tables of keys, `rows` and `effect`.
+    `pairs` has one row per item and `supplier`, with its number of `rows` and the `total` of their values; every
+    sweep reads it, so its lineage should be cut. A prior counts as so many extra rows of value 0, which pulls in
+    the rare keys. Returns each `supplier` with its `rows` and `effect`.
     """
-    hot = {keys: find_hot_keys(pairs, keys) for keys in (tuple(first), tuple(second))}
-
-    def means(keys: Sequence[str], prior: float, other_keys: Sequence[str], other: DataFrame | None) -> DataFrame:
-        if other is None:
-            known = pairs.withColumn("effect", F.lit(0.0))
-        else:
-            known = salted_join(pairs, other.drop("rows"), other_keys, hot=hot[tuple(other_keys)])
-        effect = F.expr("sum(total - rows * effect)") / (F.sum("rows") + prior)
-        return known.groupBy(*keys).agg(F.sum("rows").alias("rows"), effect.alias("effect"))
-
-    first_effects = second_effects = None
+    few_suppliers = fits_broadcast(pairs.select("supplier").distinct())
+    hot_items = find_hot_keys(pairs, item)
+    hot_suppliers = None if few_suppliers else find_hot_keys(pairs, ["supplier"])
+    totals = {"unexplained": F.sum(F.expr("total - rows * effect")), "item_rows": F.sum("rows")}
+    level = F.col("unexplained") / (F.col("item_rows") + item_prior)
+    effect = F.sum(F.col("total") - F.col("rows") * level) / (F.sum("rows") + supplier_prior)
+
+    known, effects = pairs.withColumn("effect", F.lit(0.0)), None
     for _ in range(sweeps):
-        first_effects = means(first, priors[0], second, second_effects)
-        second_effects = cut_lineage(means(second, priors[1], first, first_effects))
-    return first_effects, second_effects
+        levelled = with_group_totals(known, item, totals, hot_items)
+        effects = cut_lineage(levelled.groupBy("supplier").agg(F.sum("rows").alias("rows"), effect.alias("effect")))
+        if few_suppliers:
+            known = pairs.join(F.broadcast(effects.drop("rows")), "supplier")
+        else:
+            known = salted_join(pairs, effects.drop("rows"), ["supplier"], hot=hot_suppliers)
+    return effects

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.cleaning import ASSEMBLY, costed, offer_quotes
-from snaplake.models.regression import two_way_effects
+from snaplake.models.regression import supplier_effects
 from snaplake.operators.skew import find_hot_keys, with_group_totals
 from snaplake.schemas import OFFER_KEY, QUOTES
 from snaplake.session import cut_lineage
@@ -24,8 +24,8 @@ def price_indexes(quotes: DataFrame, sweeps: int = INDEX_SWEEPS) -> DataFrame:
     cell = [ASSEMBLY, "quantity"]
     usable = costed(quotes, ASSEMBLY, "supplier").where("quantity > 0")
     pairs = usable.groupBy(*cell, "supplier").agg(F.count("*").alias("rows"), F.sum(F.log("cost")).alias("total"))
-    contested = with_group_totals(pairs, cell, {"rivals": F.count("*")}, find_hot_keys(usable, cell)).where("rivals > 1")
-    _, effects = two_way_effects(cut_lineage(contested.drop("rivals")), cell, ["supplier"], sweeps)
+    counted = with_group_totals(pairs, cell, {"bidders": F.count("*")}, find_hot_keys(usable, cell))
+    effects = supplier_effects(cut_lineage(counted.where("bidders > 1").drop("bidders")), cell, sweeps)
     return effects.selectExpr("supplier", "rows AS quotes", "exp(effect) AS price_index")
 
 

@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snaplake.cleaning import ASSEMBLY, COMPONENT, component_uses
+from snaplake.cleaning import ASSEMBLY, COMPONENT, component_uses, distinct_ids
 from snaplake.functions.days import timestamp_literal
 from snaplake.functions.values import all_present
 from snaplake.models.quote_cost import TRAINING_ENDS
-from snaplake.operators.skew import find_hot_keys, salted_join
+from snaplake.operators.skew import find_hot_keys, many_to_many_join, salted_join
 from snaplake.schemas import BILLS, OFFER_KEY, QUOTES
 from snaplake.session import cut_lineage
 from snaplake.store import read_snapshots
@@ -23,40 +23,23 @@ def suggest_suppliers(quotes: DataFrame, bills: DataFrame, count: int = SUGGESTI
     """The best `count` suppliers, as `choice` 1 upward, for each assembly that has components but no quote.
 
     A supplier's score for a component is the share of that component's quoted assemblies that it quoted, and for
-    an assembly its best score over the components. Ties, and scores of zero, go to the supplier that quoted most
-    assemblies. Because the score is a maximum, an assembly's leaders are exactly among the leaders of its
-    components and the overall leaders, so a standard part never pairs every assembly with every supplier.
+    an assembly its best score over the components. Ties, and scores of zero, go to the supplier with the widest
+    `reach`, the most assemblies quoted. Because the score is a maximum, an assembly's leaders are exactly among
+    the leaders of its components and those by reach, so a standard part never pairs every assembly with every
+    supplier.
     """
-    asked = quotes.where(all_present(ASSEMBLY, "supplier")).select(ASSEMBLY, "supplier").distinct()
-    reach = cut_lineage(asked.groupBy("supplier").agg(F.count("*").alias("reach")))
-    quoted = asked.select(ASSEMBLY).distinct().withColumn("quoted", F.lit(True))
+    quotes = quotes.where(all_present(ASSEMBLY, "supplier")).select(ASSEMBLY, "supplier")
+    reach = cut_lineage(quotes.distinct().groupBy("supplier").agg(F.count("*").alias("reach")))
+    quoted = distinct_ids(quotes, ASSEMBLY, "quoted")
     uses = cut_lineage(salted_join(component_uses(bills), quoted, [ASSEMBLY], "left", find_hot_keys(bills, [ASSEMBLY])))
-    learned, targets = uses.where("quoted").drop("quoted"), uses.where("quoted IS NULL").drop("quoted")
+    targets = uses.where("quoted IS NULL").drop("quoted")
 
-    # Within a component all scores have the same denominator, so it can be applied after the leaders are chosen.
-    together = (
-        salted_join(asked, learned, [ASSEMBLY], hot=find_hot_keys(quotes, [ASSEMBLY]))
-        .groupBy(COMPONENT, "supplier")
-        .agg(F.count("*").alias("score"))
-    )
-    ranked = salted_join(together, reach, ["supplier"], hot=find_hot_keys(quotes, ["supplier"]))
-    leaders = (
-        _leaders(ranked, COMPONENT, count)
-        .join(learned.groupBy(COMPONENT).count(), COMPONENT)
-        .selectExpr(COMPONENT, "supplier", "reach", "score / (count + 1) AS score")
-    )
-    overall = reach.orderBy(F.desc("reach"), "supplier").take(count)
-    fallback = [F.struct(F.lit(name).alias("supplier"), F.lit(size).cast("bigint").alias("reach")) for name, size in overall]
-    everyone = targets.select(ASSEMBLY).distinct().select(
-        ASSEMBLY, F.inline(F.array(*fallback).cast("array<struct<supplier: string, reach: bigint>>")), F.lit(0.0).alias("score")
-    )
-    scores = (
-        salted_join(targets, leaders, [COMPONENT])
-        .drop(COMPONENT)
-        .unionByName(everyone)
-        .groupBy(ASSEMBLY, "supplier", "reach")
-        .agg(F.max("score").alias("score"))
-    )
+    leaders = _leaders_by_component(quotes, uses.where("quoted").drop("quoted"), reach, count)
+    by_component = salted_join(targets, leaders, [COMPONENT]).drop(COMPONENT)
+    widest = reach.orderBy(F.desc("reach"), "supplier").limit(count).agg(F.collect_list(F.struct("*")))
+    by_reach = targets.select(ASSEMBLY).distinct().select("*", F.inline(widest.scalar()), F.lit(0.0).alias("score"))
+    candidates = by_component.unionByName(by_reach)
+    scores = candidates.groupBy(ASSEMBLY, "supplier", "reach").agg(F.max("score").alias("score"))
     return _leaders(scores, ASSEMBLY, count).select(ASSEMBLY, "choice", "supplier")
 
 
@@ -67,6 +50,22 @@ def recommend_suppliers(spark: SparkSession, folder: str, training_ends: datetim
     return suggest_suppliers(earlier, bills)
 
 
+def _leaders_by_component(quotes: DataFrame, uses: DataFrame, reach: DataFrame, count: int) -> DataFrame:
+    """All scores of a component have the same denominator, so it is applied only after the leaders are chosen."""
+    together = (
+        many_to_many_join(quotes.distinct(), uses, [ASSEMBLY], ancestors=(quotes, uses))
+        .groupBy(COMPONENT, "supplier")
+        .agg(F.count("*").alias("score"))
+    )
+    ranked = salted_join(together, reach, ["supplier"], hot=find_hot_keys(quotes, ["supplier"]))
+    return (
+        _leaders(ranked, COMPONENT, count)
+        .join(uses.groupBy(COMPONENT).count(), COMPONENT)
+        # One assembly more than there are keeps a single quote on a rare part from scoring as a certainty.
+        .selectExpr(COMPONENT, "supplier", "reach", "score / (count + 1) AS score")
+    )
+
+
 def _leaders(scores: DataFrame, key: str, count: int) -> DataFrame:
     """Each key's best suppliers. Spark applies the limit in every task before the shuffle."""
     order = Window.partitionBy(key).orderBy(F.desc("score"), F.desc("reach"), "supplier")

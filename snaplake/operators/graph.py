@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from snaplake.operators.skew import salted_join
 from snaplake.session import cut_lineage, shuffle_width
 
-EDGES_PER_TASK = 2_000_000
+# What one task holds in memory at most. Tasks get less, down to a tenth of it, while there are idle cores.
+EDGES_PER_TASK = 1_000_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -26,15 +27,17 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     because roots are chosen by hash a long chain takes a logarithmic number of passes.
     """
     passes = []
-    least_tasks = shuffle_width(edges.sparkSession)
-    edges = edges.select("src", "dst").distinct()
-    while (count := edges.count()) or not passes:
+    width = least_tasks = shuffle_width(edges.sparkSession)
+    edges = edges.select("src", "dst")
+    count = edges.count()
+    while count or not passes:
         tasks = max(least_tasks, math.ceil(count / edges_per_task))
-        contracted = cut_lineage(_contract(edges.repartition(tasks, "src", "dst")))
+        contracted = cut_lineage(_contract(edges.distinct().repartition(tasks, "src", "dst")))
         passes.append(contracted.select("vertex", "root"))
         links = contracted.select(F.col("root").alias("src"), F.explode("roots").alias("dst"))
-        edges = links.where("src != dst").distinct()
-        least_tasks = 1
+        edges = links.where("src != dst")
+        count = edges.count()
+        least_tasks = min(width, math.ceil(10 * count / edges_per_task))
 
     labels = passes.pop().withColumnRenamed("root", "label")
     for roots in reversed(passes):

@@ -76,5 +76,6 @@ def conform(rows: DataFrame, schema: StructType, also: Sequence[str] = ()) -> Da
     )
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
+    """All rows of the frames, matched by column name. With `allow_missing`, columns that one lacks are null."""
+    return reduce(lambda union, rows: union.unionByName(rows, allow_missing), frames)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snaplake.functions.values import row_hash
+
 
 def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int = 0) -> DataFrame:
     """Draw `size` rows from each group, or all of a smaller one, uniformly and without replacement.
@@ -17,8 +19,6 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int
     `size` of them need to exist. Spark keeps each task's best `size` per group before the shuffle.
     """
     columns = rows.columns
-    # Hashing skips nulls, so their places have to be hashed as well.
-    fingerprint = F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
 
     def add_wait(elapsed: Column, copy: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64("_hash", copy), 12) + 0.5) / 2.0**52
@@ -27,7 +27,7 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int
     timed = (
         rows.groupBy(columns)
         .agg(F.count("*").alias("_copies"))
-        .withColumn("_hash", fingerprint)
+        .withColumn("_hash", row_hash(columns, seed))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)))))
         .withColumn("_time", F.aggregate(F.sequence(F.lit(1), "_copy"), F.lit(0.0), add_wait))
     )

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaplake.functions.values import quoted
+from snaplake.functions.values import column, quoted
 from snaplake.session import shuffle_width
 
 # A key with fewer rows than this is never worth splitting, whatever its share.
@@ -52,13 +52,26 @@ class HotKeys:
         cases = " ".join(f"WHEN {self._one_of(hashes)} THEN {ways}" for ways, hashes in by_ways.items())
         return F.expr(f"CASE {cases} ELSE 1 END")
 
+    def split(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Give each row the number of one of its key's parts.
+
+        The number comes from the row's values and the partition it is in, so it also separates copies and, unlike
+        a random one, is the same when a lost task is run again.
+        """
+        part = F.pmod(F.hash(*map(column, rows.columns)).cast("bigint") + F.spark_partition_id(), self.ways())
+        return rows.withColumn(salt, F.when(self.contains(), part.cast("int")).otherwise(0))
+
+    def copy(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Repeat each row for every one of its key's parts."""
+        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self.ways() - 1)))
+
     def _one_of(self, hashes: Iterable[int]) -> str:
         return f"xxhash64({', '.join(map(quoted, self.keys))}) IN ({', '.join(f'{h}L' for h in hashes)})"
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Sample the key columns for hot values, unless the whole input is small enough for one task."""
-    if _input_bytes(rows) <= broadcast_limit(rows):
+    if _input_bytes(rows) <= _broadcast_limit(rows):
         return HotKeys(keys)
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
@@ -87,20 +100,37 @@ def salted_join(
 ) -> DataFrame:
     """Equi-join `rows` to `lookup` (inner, left, semi or anti), spreading the hot keys of `rows`.
 
-    A lookup that passes Spark's size check is broadcast and needs no salt. Otherwise each hot key is split by
-    the partition its rows come from, and its lookup rows are copied to every part. That salt also separates
-    identical rows and, unlike a random one, is the same when a lost task is run again. Pass `hot` to reuse
-    keys found earlier, or found in a cheaper ancestor of `rows`.
+    A lookup that passes Spark's size check is broadcast and needs no salt. Otherwise each hot key is split, and
+    its lookup rows are copied to every part. Pass `hot` to reuse keys found earlier, or found in a cheaper
+    ancestor of `rows`.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
-    if hot is None and _estimated_bytes(lookup) > broadcast_limit(lookup):
+    if hot is None and not _is_broadcast(lookup):
         hot = find_hot_keys(rows, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % hot.ways())
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.ways() - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return hot.split(rows, "_salt").join(hot.copy(lookup, "_salt"), [*keys, "_salt"], how).drop("_salt")
+
+
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], ancestors: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
+    """An inner equi-join in which either side may have hot keys; a key hot on both is spread over a grid of tasks.
+
+    The hot keys are looked for in the two `ancestors`, if those are cheaper to compute than the sides themselves.
+    """
+    if _is_broadcast(left) or _is_broadcast(right):
+        return left.join(right, list(keys))
+    left_hot, right_hot = (find_hot_keys(side, keys) for side in ancestors or (left, right))
+    salts = []
+    if left_hot:
+        left, right = left_hot.split(left, "_left_salt"), left_hot.copy(right, "_left_salt")
+        salts.append("_left_salt")
+    if right_hot:
+        left, right = right_hot.copy(left, "_right_salt"), right_hot.split(right, "_right_salt")
+        salts.append("_right_salt")
+    return left.join(right, [*keys, *salts]).drop(*salts)
 
 
 def with_group_totals(
@@ -121,13 +151,19 @@ def with_group_totals(
     return rows.where(~hot.contains()).withColumns(windowed).unionByName(attached)
 
 
-def broadcast_limit(rows: DataFrame) -> int:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether the rows are within the session's broadcast limit, where Spark's estimate is of no use."""
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= _broadcast_limit(rows)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
     """The size in bytes up to which the session of `rows` broadcasts a table; negative if it never does."""
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _is_broadcast(rows: DataFrame) -> bool:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _broadcast_limit(rows)
 
 
 def _input_bytes(rows: DataFrame) -> int:

@@ -7,11 +7,13 @@ per key: repeats within the day stay, and rows found only on earlier days are go
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snaplake.functions.days import timestamp_literal
+
 
 def load_days(history: DataFrame) -> list[date]:
     """The days that have rows, oldest first. The list is as long as the calendar, whatever the table's size."""
@@ -23,6 +25,10 @@ def snapshot(history: DataFrame, day: date | None) -> DataFrame:
     return history.where(F.col("ingest_date") == F.lit(day).cast("date"))
 
 
+def one_load(history: DataFrame, day: date, loaded_at: datetime) -> DataFrame:
+    return snapshot(history, day).where(F.col("loaded_at") == timestamp_literal(loaded_at))
+
+
 def day_in_force(days: Sequence[date], as_of: date = date.max) -> date | None:
     """The newest of the days that is not after `as_of`."""
     return max((day for day in days if day <= as_of), default=None)

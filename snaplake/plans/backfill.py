@@ -13,13 +13,7 @@ from snaplake.functions.values import all_present
 from snaplake.lake import Lake
 from snaplake.operators.reshape import nest
 from snaplake.operators.snapshots import day_in_force
-from snaplake.plans.serving import (
-    ATTRIBUTE_FIELDS,
-    DASHBOARD_TABLE,
-    attach_components,
-    look_up_components,
-    unpivot_bills,
-)
+from snaplake.plans.serving import ATTRIBUTE_FIELDS, DASHBOARD_TABLE, attach_components, match_components, unpivot_bills
 from snaplake.schemas import BILLS, COMPONENTS, QUOTES, SOURCES, Source
 from snaplake.session import constant_rows, side_by_side
 from snaplake.store import Store, open_store
@@ -53,8 +47,8 @@ def backfill(store: Store, lake: Lake, days: Sequence[date] | None = None) -> Da
     pair = ["bill_day", "component_day"]
     bills = snapshots(BILLS).where(all_present(ASSEMBLY))
     slots = unpivot_bills(bills.join(F.broadcast(calendar.select(pair).distinct()), "bill_day"), pair)
-    matches = look_up_components(slots, snapshots(COMPONENTS), "inner", ["component_day"])
-    nested = nest(matches.select("*", "metricas.*"), [ASSEMBLY, *pair], ATTRIBUTE_FIELDS, "attributes", False)
+    matches = match_components(slots, snapshots(COMPONENTS), ["component_day"])
+    nested = nest(matches, [ASSEMBLY, *pair], ATTRIBUTE_FIELDS, "attributes", ascending=False)
     quotes = snapshots(QUOTES).join(F.broadcast(calendar), "quote_day").drop("quote_day")
 
     table = lake.daily(HISTORY_TABLE, "as_of")

@@ -22,8 +22,8 @@ def touched_assemblies(
     old_bills: DataFrame, bills: DataFrame, old_components: DataFrame, components: DataFrame
 ) -> DataFrame:
     """The assemblies whose bills changed or name a component that changed. No others can have new attributes."""
-    changed_components = count_differences(old_components, components).select(COMPONENT)
-    users = salted_join(slot_rows(bills), changed_components, [COMPONENT], "semi")
+    changed_components = count_differences(old_components, components).select(COMPONENT).distinct()
+    users = salted_join(slot_rows(bills).select(ASSEMBLY, COMPONENT), changed_components, [COMPONENT], "semi")
     return count_differences(old_bills, bills).select(ASSEMBLY).union(users.select(ASSEMBLY)).distinct()
 
 

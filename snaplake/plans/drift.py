@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.functions.parsing import misfits, parse_as
+from snaplake.functions.parsing import misfits
 from snaplake.lake import Lake
 from snaplake.operators.reshape import union_all
 from snaplake.schemas import SOURCES, SOURCES_BY_NAME, TYPED_COLUMNS, Source
 from snaplake.session import side_by_side
-from snaplake.sources.landing import named_fields, read_landing_files, read_landing_lines
+from snaplake.sources.landing import named_fields, read_landing_files, read_landing_lines, typed_fields
 
 
 def check_drift(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -18,9 +18,7 @@ def check_drift(lines: DataFrame, files: DataFrame) -> DataFrame:
 
     Adds `dropped_columns`, `missing_columns`, `conflicting_columns` and whether the file is `accepted`.
     """
-    recorded = F.coalesce(
-        *[F.when(F.col("source") == source.name, F.lit(source.columns)) for source in SOURCES]
-    )
+    recorded = F.coalesce(*[F.when(F.col("source") == source.name, F.lit(source.columns)) for source in SOURCES])
     known = files.where(F.col("source").isin(*SOURCES_BY_NAME)).withColumn("recorded", recorded)
     unfit = [F.when(F.bool_or(misfits(F.col("text")[name], kind)), name) for name, kind in TYPED_COLUMNS.items()]
     conflicts = named_fields(lines, known, list(TYPED_COLUMNS)).groupBy("file_id").agg(F.array(*unfit).alias("unfit"))
@@ -52,19 +50,17 @@ def load_with_schema_drift(spark: SparkSession, folder: str, root: str | None =
 
     def load(source: Source) -> None:
         accepted = verdicts.where(F.col("accepted") & (F.col("source") == source.name))
-        typed = [parse_as(F.col("text")[field.name], field.dataType).alias(field.name) for field in source.schema]
         rows = named_fields(lines, accepted, source.columns)
         stamps = ["ingest_date", F.col("arrived_at").alias("loaded_at"), "file_id"]
-        lake.table(source).append(rows.select(*typed, *stamps), load_name)
+        lake.table(source).append(rows.select(*typed_fields(source.schema), *stamps), load_name)
 
     side_by_side(spark, load, SOURCES)
-    stored = union_all(lake.table(source).read().select("load_id") for source in SOURCES)
-    loaded = stored.groupBy("load_id").agg(F.count("*").alias("rows_loaded"))
-    return verdicts.join(loaded, load_name == F.split("load_id", "-", 3)[2], "left").select(
+    loaded = union_all(lake.table(source).rows_per_load() for source in SOURCES)
+    return verdicts.join(loaded, load_name == F.col("load_name"), "left").select(
         "file_id",
         "source",
         "accepted",
-        F.coalesce("rows_loaded", F.lit(0)).alias("rows_loaded"),
+        F.coalesce("rows", F.lit(0)).alias("rows_loaded"),
         "dropped_columns",
         "missing_columns",
         "conflicting_columns",

@@ -18,7 +18,8 @@ SORTED_TABLE = "sorted_quotes"
 
 def number_quotes(quotes: DataFrame, bills: DataFrame, components: DataFrame) -> DataFrame:
     """The quotes with their `position` in dashboard order. Only ids decide that, so no array is built or sorted."""
-    known_slots = salted_join(slot_rows(bills), components.select(COMPONENT), [COMPONENT], "semi")
+    known = components.select(COMPONENT).distinct()
+    known_slots = salted_join(slot_rows(bills).select(ASSEMBLY, COMPONENT), known, [COMPONENT], "semi")
     served = attach_components(quotes, known_slots.select(ASSEMBLY).distinct())
     return with_position(served, dashboard_order()).select("position", *served.columns)
 

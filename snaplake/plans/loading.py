@@ -10,12 +10,13 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.functions.days import midnight, timestamp_literal, to_micros, utc_now
+from snaplake.functions.days import load_folder_name, midnight, timestamp_literal, to_micros, utc_now
 from snaplake.lake import Lake
 from snaplake.lake.daily_table import RELOAD
-from snaplake.operators.snapshots import snapshot
+from snaplake.operators.snapshots import one_load, snapshot
 from snaplake.schemas import BILLS, COMPONENTS, QUOTES, SOURCES, Source
 from snaplake.session import side_by_side
+from snaplake.sources.extracts import read_extracts
 from snaplake.sources.staging import read_staged
 from snaplake.store import open_store, read_history
 
@@ -49,6 +50,17 @@ def reload_day(lake: Lake, source: Source, rows: DataFrame, day: date, loaded_at
     return True
 
 
+def load_day(lake: Lake, source: Source, folder: str, day: date) -> None:
+    """Append the staged extracts of a day, unless that day has had them already or has been reloaded."""
+    if not lake.table(source).has_load(day, RELOAD):
+        load_staged(lake, source, folder, day, name=load_folder_name(day))
+
+
+def reload_extracts(lake: Lake, source: Source, day: date) -> None:
+    """Replace a day with what its landing folder holds now, after the source has sent a correction."""
+    reload_day(lake, source, read_extracts(lake.spark, lake.files, source.name, day, source.schema), day, utc_now())
+
+
 def import_history(lake: Lake, folder: str, sources: Sequence[Source] = SOURCES) -> None:
     """Append all loads of an archive or another lake, in one pass per source. Importing again adds nothing."""
     store = open_store(lake.spark, folder)
@@ -69,8 +81,7 @@ def reload_day_replace(spark: SparkSession, folder: str, root: str | None = None
 
     def apply_in_order(day_loads: list[tuple[date, datetime]]) -> None:
         for day, loaded_at in day_loads:
-            rows = snapshot(history, day).where(F.col("loaded_at") == timestamp_literal(loaded_at))
-            reload_day(lake, QUOTES, rows.select(QUOTES.columns), day, loaded_at)
+            reload_day(lake, QUOTES, one_load(history, day, loaded_at).select(QUOTES.columns), day, loaded_at)
 
     side_by_side(spark, apply_in_order, [list(group) for _, group in groupby(loads, lambda load: load[0])])
     return lake.history(QUOTES).drop("loaded_at")

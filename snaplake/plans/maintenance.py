@@ -30,8 +30,9 @@ def compact_day(lake: Lake, source: Source, day: date, file_bytes: int = FILE_BY
     wanted = max(1, math.ceil(sum(sizes) / file_bytes))
     if len(sizes) <= wanted or [load.name for load in loads] == [_COMPACTED]:
         return False
-    # Dealing the rows out in turn gives even files even when one id holds most of them.
-    table.replace(snapshot(table.read(), day).repartition(wanted), _COMPACTED)
+    # Dealing the rows out in turn gives even files whatever the ids; sorting each lets it compress well again.
+    dealt = snapshot(table.read(), day).repartition(wanted)
+    table.replace(dealt.sortWithinPartitions("ingest_date", source.key), _COMPACTED)
     return True
 
 

@@ -11,11 +11,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.functions.days import load_folder_name, utc_now
+from snaplake.functions.days import utc_now
 from snaplake.lake import Lake
 from snaplake.lake.layers import LAKE, SERVING, VIEWS
 from snaplake.operators.reshape import union_all
-from snaplake.plans.loading import load_staged
+from snaplake.plans.loading import load_day
 from snaplake.plans.serving import DASHBOARD_TABLE, NESTED_TABLE, UNPIVOTED_TABLE, rebuild_serving
 from snaplake.schemas import SOURCES, Source
 from snaplake.session import side_by_side
@@ -30,16 +30,16 @@ _SERVING_TABLES = (UNPIVOTED_TABLE, NESTED_TABLE, DASHBOARD_TABLE)
 
 
 def set_up(spark: SparkSession, root: str, name: str | None = None) -> Lake:
-    """Create the three layers and take each source's oldest extract through them. It is safe to run again."""
+    """Create the three layers, and take the oldest extract of each source that is still empty through them."""
     lake = Lake(spark, root, name)
     lake.create_tables()
 
     def take_in(source: Source) -> None:
         day = first_landing_day(lake.files, source.name)
-        if day is not None:
+        if day is not None and not lake.days(source):
             folder = staging.staged_folder(lake.root, source.name)
             _stage_once(lake, folder, partial(staging.convert_extract, spark, lake.root, source.name, source.schema))
-            load_staged(lake, source, folder, day, name=load_folder_name(day))
+            load_day(lake, source, folder, day)
         lake.create_view(source)
 
     side_by_side(spark, take_in, SOURCES)
@@ -82,7 +82,7 @@ def refresh_day(
             return
         convert = partial(staging.stage_day, spark, lake.root, source, day)
         run(f"stage {source.name}", partial(_stage_once, lake, folder, convert))
-        run(f"load {source.name}", partial(load_staged, lake, source, folder, day, name=load_folder_name(day)))
+        run(f"load {source.name}", partial(load_day, lake, source, folder, day))
 
     side_by_side(spark, take_in, SOURCES, workers)
     run("rebuild serving tables", partial(rebuild_serving, lake))

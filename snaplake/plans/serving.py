@@ -17,7 +17,7 @@ from snaplake.functions.values import all_present
 from snaplake.lake import Lake
 from snaplake.operators.ordering import sort_evenly
 from snaplake.operators.reshape import nest
-from snaplake.operators.skew import salted_join
+from snaplake.operators.skew import many_to_many_join, salted_join
 from snaplake.schemas import BILLS, COMPONENTS, QUOTES, Source
 from snaplake.store import read_current, read_snapshots
 
@@ -37,17 +37,18 @@ def unpivot_bills(bills: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return slot_rows(bills, *keep).selectExpr(ASSEMBLY, *keep, _SLOT_STRUCT)
 
 
-def look_up_components(slots: DataFrame, components: DataFrame, how: str, also_on: Sequence[str] = ()) -> DataFrame:
-    """Join unpivoted slots to the components they name. Empty slots and standard parts make this key hot."""
-    keyed_slots = slots.withColumn("_key", F.col("metricas.componente"))
-    keyed_components = components.withColumn("_key", F.col(COMPONENT))
-    return salted_join(keyed_slots, keyed_components, ["_key", *also_on], how).drop("_key")
+def match_components(slots: DataFrame, components: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+    """Each unpivoted slot, its two fields as columns, with every component row that it names.
+
+    Empty slots and standard parts are hot keys of the slots, and a repeated id may be one of the components.
+    """
+    named = slots.select("*", "metricas.*").drop("metricas")
+    return many_to_many_join(named, components.withColumn("componente", F.col(COMPONENT)), ["componente", *also_on])
 
 
 def nest_components(slots: DataFrame, components: DataFrame, fields: Sequence[str] = ATTRIBUTE_FIELDS) -> DataFrame:
     """One row per assembly with a known component: `attributes` has every match, in descending order."""
-    matches = look_up_components(slots, components, "inner").select("*", "metricas.*")
-    return nest(matches, [ASSEMBLY], fields, "attributes", ascending=False)
+    return nest(match_components(slots, components), [ASSEMBLY], fields, "attributes", ascending=False)
 
 
 def joinable_materials(bills: DataFrame, components: DataFrame, fields: Sequence[str] = ATTRIBUTE_FIELDS) -> DataFrame:
@@ -122,7 +123,8 @@ def quotes_with_components(spark: SparkSession, folder: str, root: str | None =
 def slot_component_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Every current bill slot with its component's details, including the empty slots and unknown components."""
     bills, components = read_snapshots(spark, folder, BILLS, COMPONENTS)
-    return look_up_components(slot_rows(bills).selectExpr(ASSEMBLY, "slot", _SLOT_STRUCT), components, "left")
+    slots = slot_rows(bills).selectExpr(ASSEMBLY, "slot", _SLOT_STRUCT, f"{COMPONENT} AS named")
+    return salted_join(slots, components.withColumn("named", F.col(COMPONENT)), ["named"], "left").drop("named")
 
 
 def _current_loads(lake: Lake, source: Source) -> list[str]:

@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from snaplake.cleaning import ASSEMBLY, COMPONENT
-from snaplake.functions.parsing import field_at, inferred_type, misfits, parse_as
+from snaplake.functions.parsing import inferred_type, misfits
 from snaplake.lake import Lake
-from snaplake.schemas import COMPONENTS, MISSING, SOURCES_BY_NAME, TYPED_COLUMNS
+from snaplake.schemas import COMPONENTS, MISSING, SOURCES, SOURCES_BY_NAME, TYPED_COLUMNS
 from snaplake.session import side_by_side
-from snaplake.sources.landing import named_fields, read_landing_files, read_landing_lines, split_lines
+from snaplake.sources.landing import named_fields, read_landing_files, read_landing_lines, split_lines, typed_fields
 
 QUARANTINE_TABLE = "quarantine"
 OTHER_SOURCES = "other"
 
-_CHECKED = [*TYPED_COLUMNS, ASSEMBLY, COMPONENT]
+_FIELDS = list(dict.fromkeys(name for source in SOURCES for name in source.columns))
 
 
 def column_types(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -40,7 +39,7 @@ def check_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Every nonblank line with the first `reason` to reject it, or null, and the `column_name` of a bad value."""
     text = F.col("text")
     unfit_places = [
-        F.when(misfits(text[name], TYPED_COLUMNS[name]), F.col("positions")[_CHECKED.index(name)])
+        F.when(misfits(text[name], TYPED_COLUMNS[name]), F.col("positions")[_FIELDS.index(name)])
         for name in TYPED_COLUMNS
     ]
     own_id = F.when(F.col("source") == COMPONENTS.name, text[COMPONENT]).otherwise(text[ASSEMBLY])
@@ -50,7 +49,7 @@ def check_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
         .when(F.col("leftmost_unfit").isNotNull(), "bad_value")
     )
     return (
-        named_fields(lines, files, _CHECKED)
+        named_fields(lines, files, _FIELDS)
         .withColumn("leftmost_unfit", F.least(*unfit_places))
         .withColumn("reason", reason)
         .withColumn("column_name", F.expr("if(reason = 'bad_value', get(names, leftmost_unfit - 1), NULL)"))
@@ -88,12 +87,7 @@ def quarantine_landing_lines(spark: SparkSession, folder: str, root: str | None
 
 
 def _typed(accepted: DataFrame, destination: str) -> DataFrame:
+    origin = ["line_id", "file_id", "ingest_date"]
     if destination == OTHER_SOURCES:
-        return accepted.select("line_id", "file_id", "source", "names", "fields", "ingest_date")
-    columns = [
-        parse_as(
-            field_at(F.col("fields"), F.array_position("names", name).cast("int")), TYPED_COLUMNS.get(name, StringType())
-        ).alias(name)
-        for name in SOURCES_BY_NAME[destination].columns
-    ]
-    return accepted.select(*columns, "line_id", "file_id", "ingest_date")
+        return accepted.select("source", "names", "fields", *origin)
+    return accepted.select(*typed_fields(SOURCES_BY_NAME[destination].schema), *origin)

@@ -35,35 +35,28 @@ def repeated_ids(rows: DataFrame, source: Source) -> DataFrame:
 
 
 def unlinked_ids(quotes: DataFrame, bills: DataFrame, components: DataFrame) -> DataFrame:
-    """The ids found on only one side of a link, and whether the other side has them in another case or padding.
-
-    Both sides of both links are counted in one aggregate, so there is no join for a hot id to skew.
-    """
-    sides = [
-        ("assembly", True, quotes.select(ASSEMBLY)),
-        ("assembly", False, bills.select(ASSEMBLY)),
-        ("component", True, slot_rows(bills).where(is_filled(COMPONENT)).select(COMPONENT)),
-        ("component", False, components.select(COMPONENT)),
-    ]
-    counted = (
-        union_all(ids.toDF("id").withColumns({"link": F.lit(link), "names": F.lit(names)}) for link, names, ids in sides)
-        .where(all_present("id"))
-        .groupBy("link", "id")
-        .agg(F.count_if("names").alias("naming"), F.count_if(~F.col("names")).alias("named"))
-    )
-    spellings = Window.partitionBy("link", ascii_upper(F.trim("id")))
-    both_sides = (F.max("naming").over(spellings) > 0) & (F.max("named").over(spellings) > 0)
+    """The ids found on only one side of a link, and whether the other side has them in another case or padding."""
     kind = """CASE
         WHEN link = 'assembly' THEN if(named = 0, 'quote_without_bill', 'bill_without_quote')
         ELSE if(named = 0, 'unknown_component', 'unused_component')
     END AS kind"""
     return (
-        counted.withColumn("near_match", both_sides)
+        _count_both_sides(quotes, bills, components)
         .where("naming = 0 OR named = 0")
+        .withColumn("near_match", F.expr("naming_spellings > 0 AND named_spellings > 0"))
         .selectExpr(kind, "id", "naming + named AS occurrences", "near_match")
     )
 
 
+def repairable_ids(quotes: DataFrame, bills: DataFrame, components: DataFrame) -> DataFrame:
+    """The ids in quotes and slots that link to nothing but, apart from case and padding, to just one `matching_id`."""
+    return (
+        _count_both_sides(quotes, bills, components)
+        .where("named = 0 AND named_spellings = 1")
+        .selectExpr("link", "id", "named_spelling AS matching_id", "naming AS occurrences")
+    )
+
+
 def coverage(quotes: DataFrame, bills: DataFrame, components: DataFrame) -> DataFrame:
     """How many quotes and assemblies get all, some or none of their components, and why not."""
     named = bills.select(ASSEMBLY, F.explode_outer(named_components()).alias(COMPONENT))
@@ -102,6 +95,41 @@ def broken_references(spark: SparkSession, folder: str) -> DataFrame:
     return unlinked_ids(*read_snapshots(spark, folder, QUOTES, BILLS, COMPONENTS))
 
 
+def id_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Propose the corrections to ids that would restore broken links and that leave no doubt."""
+    return repairable_ids(*read_snapshots(spark, folder, QUOTES, BILLS, COMPONENTS))
+
+
 def quote_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Explain why served quotes lack components: no bill, an empty one, or parts missing from the catalogue."""
     return coverage(*read_snapshots(spark, folder, QUOTES, BILLS, COMPONENTS))
+
+
+def _count_both_sides(quotes: DataFrame, bills: DataFrame, components: DataFrame) -> DataFrame:
+    """Per link and id, the rows `naming` it and those `named` by it, and the spellings that each side has of it.
+
+    Both sides of both links are counted in one aggregate, so there is no join for a hot id to skew.
+    """
+    sides = [
+        ("assembly", True, quotes.select(ASSEMBLY)),
+        ("assembly", False, bills.select(ASSEMBLY)),
+        ("component", True, slot_rows(bills).where(is_filled(COMPONENT)).select(COMPONENT)),
+        ("component", False, components.select(COMPONENT)),
+    ]
+    ids = union_all(
+        rows.toDF("id").withColumns({"link": F.lit(link), "is_naming": F.lit(is_naming)})
+        for link, is_naming, rows in sides
+    )
+    alike = Window.partitionBy("link", ascii_upper(F.trim("id")))
+    return (
+        ids.where(all_present("id"))
+        .groupBy("link", "id")
+        .agg(F.expr("count_if(is_naming) AS naming"), F.expr("count_if(NOT is_naming) AS named"))
+        .withColumns(
+            {
+                "naming_spellings": F.expr("count_if(naming > 0)").over(alike),
+                "named_spellings": F.expr("count_if(named > 0)").over(alike),
+                "named_spelling": F.expr("min(if(named > 0, id, NULL))").over(alike),
+            }
+        )
+    )

@@ -80,9 +80,7 @@ def audit_days(store: Store) -> DataFrame:
         )
     )
     distinct = (
-        _of_all_sources(
-            store, lambda history, source: history.select("ingest_date", *source.columns).distinct().select("ingest_date")
-        )
+        _of_all_sources(store, lambda history, _: history.drop("loaded_at").distinct().select("ingest_date"))
         .groupBy("source", "ingest_date")
         .agg(F.count("*").alias("distinct_rows"))
     )
@@ -91,13 +89,13 @@ def audit_days(store: Store) -> DataFrame:
         .select(F.explode("days").alias("ingest_date"))
         .withColumn("source", F.explode(F.lit([source.name for source in SOURCES])))
     )
-    key = ["source", "ingest_date"]
+    key, counts = ["source", "ingest_date"], ["loads", "row_count", "distinct_rows", "late_rows"]
     earlier = Window.partitionBy("source").orderBy("ingest_date").rowsBetween(Window.unboundedPreceding, -1)
     return (
         calendar.join(arrivals.join(distinct, key), key, "left")
         .withColumn("earlier_rows", F.last("row_count", ignorenulls=True).over(earlier))
-        .fillna(0, ["loads", "row_count", "distinct_rows", "late_rows"])
-        .selectExpr(*key, "loads", "row_count", "distinct_rows", "late_rows", "row_count / earlier_rows AS volume_ratio")
+        .fillna(0, counts)
+        .selectExpr(*key, *counts, "row_count / earlier_rows AS volume_ratio")
     )
 
 

@@ -4,7 +4,8 @@ WITH checked AS (
     FROM listed_bills, range(1, 9) AS numbers(slot)
 )
 SELECT tube_assembly_id, slot::INTEGER AS slot, fault, component_id, quantity
-FROM checked, (VALUES ('no_quantity'), ('no_component'), ('bad_quantity'), ('after_gap'), ('repeated_component')) AS faults(fault)
+FROM checked, (VALUES ('no_quantity'), ('no_component'), ('bad_quantity'), ('after_gap'),
+    ('repeated_component')) AS faults(fault)
 WHERE CASE fault
     WHEN 'no_quantity' THEN has_component AND NOT has_quantity
     WHEN 'no_component' THEN has_quantity AND NOT has_component

@@ -4,7 +4,8 @@ WITH listed AS (
         AND column_name NOT IN ('ingest_date', 'loaded_at')
 ),
 cells AS (
-    SELECT 'price_quote' AS source, * FROM (SELECT COLUMNS(*)::VARCHAR FROM (SELECT * REPLACE (cost + 0 AS cost) FROM quotes))
+    SELECT 'price_quote' AS source, *
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM (SELECT * REPLACE (cost + 0 AS cost) FROM quotes))
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'bill_of_materials', * FROM bills UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))

@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(min(ingest_date), max(ingest_date), INTERVAL 1 DAY))::DATE AS ingest_date FROM all_rows
+    SELECT unnest(generate_series(min(ingest_date), max(ingest_date), INTERVAL 1 DAY))::DATE AS ingest_date
+    FROM all_rows
 ),
 counted AS (
     SELECT source, ingest_date, count(DISTINCT loaded_at) AS loads, count(content) AS row_count,

@@ -1,8 +1,10 @@
 WITH numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS bill FROM listed_bills),
 merged AS (
     SELECT bill, part,
-        if(bool_and(regexp_full_match(coalesce(pieces, ''), '[0-9]{1,6}')), sum(try_cast(pieces AS BIGINT))::VARCHAR, 'NA') AS total
-    FROM (SELECT bill, unnest(ids) AS part, unnest(counts) AS pieces FROM numbered) WHERE part != 'NA' GROUP BY bill, part
+        if(bool_and(regexp_full_match(coalesce(pieces, ''), '[0-9]{1,6}')), sum(try_cast(pieces AS BIGINT))::VARCHAR,
+            'NA') AS total
+    FROM (SELECT bill, unnest(ids) AS part, unnest(counts) AS pieces FROM numbered)
+    WHERE part != 'NA' GROUP BY bill, part
 ),
 packed AS (SELECT bill, list(part ORDER BY part) AS parts, list(total ORDER BY part) AS totals FROM merged GROUP BY 1)
 SELECT tube_assembly_id,

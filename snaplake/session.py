@@ -1,4 +1,4 @@
-"""Session set-up, the shared scratch folder, and running independent Spark jobs side by side."""
+"""What every job needs of its session: settings, the shared folder, concurrent jobs and small constant tables."""
 
 from __future__ import annotations
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from snaplake.functions.parsing import TYPE_NAMES, inferred_type, parse_as
 from snaplake.functions.values import column
+from snaplake.operators.reshape import union_all
 from snaplake.sources.files import Files
 
 LANDING = "landing"
@@ -89,6 +90,18 @@ class Extract:
         return column(self._names[self.header.index(name)])
 
 
+def read_extracts(spark: SparkSession, files: Files, source: str, day: date, schema: StructType | None) -> DataFrame:
+    """All of a source's deliveries for a day, in the given schema or else in the one inferred from the values."""
+    extracts = [Extract(spark, path) for path in find_extracts(files, source, day)]
+    if not extracts:
+        raise FileNotFoundError(f"no extract of {source} for {day} has landed under {files.root}")
+    if schema is not None:
+        return union_all(extract.typed(schema) for extract in extracts)
+    if len(extracts) > 1:
+        raise ValueError(f"{source} has several extracts for {day}, which need a schema to be read as one")
+    return extracts[0].inferred()
+
+
 def _column_names(header: list[str]) -> list[str]:
     """Names that Spark accepts: it needs them non-empty and different even when case is ignored."""
     names: list[str] = []

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from snaplake.functions.parsing import csv_fields, field_at
+from snaplake.functions.parsing import csv_fields, field_at, parse_as
 from snaplake.sources.file_streams import stream_table
 
 FILES_SCHEMA = "file_id bigint, source string, ingest_date date, arrived_at timestamp_ntz, header string"
@@ -51,3 +52,8 @@ def named_fields(lines: DataFrame, files: DataFrame, wanted: Sequence[str]) -> D
     split = split_lines(lines, files.withColumn("positions", positions))
     fields = [field_at(F.col("fields"), F.col("positions")[index]).alias(name) for index, name in enumerate(wanted)]
     return split.withColumn("text", F.struct(*fields))
+
+
+def typed_fields(schema: StructType) -> list[Column]:
+    """The columns of `schema`, read from the struct that `named_fields` adds; null where a value does not fit."""
+    return [parse_as(F.col("text")[field.name], field.dataType).alias(field.name) for field in schema]

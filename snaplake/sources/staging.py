@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from snaplake.operators.profiling import profile_columns
 from snaplake.operators.reshape import union_all
 from snaplake.schemas import Source
 from snaplake.session import constant_rows
-from snaplake.sources.extracts import Extract, find_extracts, first_landing_day
+from snaplake.sources.extracts import first_landing_day, read_extracts
 from snaplake.sources.files import Files, base_name, parent_of
 
 STAGING = "staging"
@@ -44,15 +43,10 @@ def convert_extract(spark: SparkSession, root: str, source: str, schema: StructT
     nothing, if the folder exists.
     """
     files = Files(spark, root)
-
-    def rows() -> DataFrame:
-        day = first_landing_day(files, source)
-        if day is None:
-            raise FileNotFoundError(f"no extract of {source} has landed under {root}")
-        extract = Extract(spark, find_extracts(files, source, day)[0])
-        return extract.inferred() if schema is None else extract.typed(schema)
-
-    return _write_new(files, staged_folder(files.root, source), rows)
+    day = first_landing_day(files, source)
+    if day is None:
+        raise FileNotFoundError(f"no extract of {source} has landed under {root}")
+    return _convert(spark, files, source, day, schema, staged_folder(files.root, source))
 
 
 def stage_day(spark: SparkSession, root: str, source: Source, day: date) -> str:
@@ -61,14 +55,7 @@ def stage_day(spark: SparkSession, root: str, source: Source, day: date) -> str:
     Raises `FileExistsError`, changing nothing, if the folder exists. Other days' folders are not touched.
     """
     files = Files(spark, root)
-
-    def rows() -> DataFrame:
-        paths = find_extracts(files, source.name, day)
-        if not paths:
-            raise FileNotFoundError(f"no extract of {source.name} for {day} has landed under {root}")
-        return union_all(Extract(spark, path).typed(source.schema) for path in paths)
-
-    return _write_new(files, staged_folder(files.root, source.name, day), rows)
+    return _convert(spark, files, source.name, day, source.schema, staged_folder(files.root, source.name, day))
 
 
 def is_complete(files: Files, folder: str) -> bool:
@@ -125,10 +112,11 @@ def describe_staged(spark: SparkSession, folders: list[str]) -> DataFrame:
     return union_all(described)
 
 
-def _write_new(files: Files, folder: str, rows: Callable[[], DataFrame]) -> str:
+def _convert(spark: SparkSession, files: Files, source: str, day: date, schema: StructType | None, folder: str) -> str:
     if files.exists(folder):
         raise FileExistsError(folder)
+    writer = read_extracts(spark, files, source, day, schema).write
     with files.draft(f"{files.root}/{STAGING}") as draft:
-        rows().write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(draft)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(draft)
         files.move(draft, folder)
     return folder

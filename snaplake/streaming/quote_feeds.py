@@ -33,8 +33,8 @@ def stream_quotes_with_components(spark: SparkSession, folder: str, root: str |
     """
     store, lake = open_store(spark, folder), Lake(spark, root)
     bills, components = side_by_side(spark, store.current, [BILLS, COMPONENTS])
-    nested = joinable_materials(bills, components, [*SLOT_FIELDS, "weight"]).withColumnRenamed("attributes", "components")
-    lookup = lake.published(LOOKUP_TABLE).publish(nested)
+    nested = joinable_materials(bills, components, [*SLOT_FIELDS, "weight"])
+    lookup = lake.published(LOOKUP_TABLE).publish(nested.withColumnRenamed("attributes", "components"))
 
     def enriched(quotes: DataFrame) -> DataFrame:
         return attach_components(quotes.drop("loaded_at"), lookup).drop(ASSEMBLY)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.cleaning import ASSEMBLY, load_prices
 from snaplake.functions.values import all_present, is_finite
+from snaplake.history.quotes import price_timeline
 from snaplake.lake import DailyTable, Lake
 from snaplake.operators.snapshots import day_in_force, snapshot
 from snaplake.schemas import BILLS, QUOTE_KEY, QUOTES
@@ -91,7 +92,7 @@ def stream_price_changes(spark: SparkSession, folder: str, root: str | None = No
     """
     quotes, lake = open_store(spark, folder).stream(QUOTES), Lake(spark, root)
     prices = lake.daily(PRICES_TABLE).create(load_prices(quotes).schema)
-    schema = price_changes(prices.read()).schema
+    schema = price_timeline(prices.read()).schema
     reports = lake.daily(PRICE_CHANGES_TABLE).create(schema)
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -100,28 +101,14 @@ def stream_price_changes(spark: SparkSession, folder: str, root: str | None = No
         days = prices.days()
         since = next((day for day in days if prices.has_load(day, name)), None)
         if since is not None:
-            changes = price_changes(_prices_needed(prices, since)).where(F.col("ingest_date") >= since)
+            timeline = price_timeline(_prices_needed(prices, since))
+            changes = timeline.where((F.col("ingest_date") >= since) & (F.col("cost") != F.col("previous_cost")))
             reports.replace(changes, name, [day for day in days if day >= since])
 
     run_available(lake, PRICE_CHANGES_TABLE, quotes, update)
     return reports.read().select(schema.names)
 
 
-def price_changes(prices: DataFrame) -> DataFrame:
-    """The days on which a quote's price, its least cost in the day's last load, differs from its previous one.
-
-    `prices` has a row per quote and load, so the window is as long as the history is, whatever the loads repeat.
-    """
-    in_turn = Window.partitionBy(*QUOTE_KEY).orderBy("ingest_date", F.desc("loaded_at"), "cost")
-    return (
-        prices.withColumn("counts", ~F.lag("ingest_date").over(in_turn).eqNullSafe(F.col("ingest_date")))
-        .where("counts")
-        .withColumns({"previous_date": F.lag("ingest_date").over(in_turn), "previous_cost": F.lag("cost").over(in_turn)})
-        .where("cost != previous_cost")
-        .select(*QUOTE_KEY, "ingest_date", "previous_date", "previous_cost", "cost")
-    )
-
-
 def _prices_needed(prices: DailyTable, since: date) -> DataFrame:
     """The prices from `since` on and of the day before; older ones only for the few quotes that day lacks."""
     rows = prices.read()

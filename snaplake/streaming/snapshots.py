@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.functions.days import timestamp_literal
-from snaplake.lake import Lake
-from snaplake.operators.snapshots import snapshot
+from snaplake.lake import Lake, PublishedTable
+from snaplake.operators.reshape import union_all
+from snaplake.operators.snapshots import one_load
 from snaplake.plans.serving import DASHBOARD_TABLE, attributes_as_texts, rebuild_serving
-from snaplake.schemas import COMPONENTS, SOURCES, Source
+from snaplake.schemas import COMPONENTS, SOURCES, SOURCES_BY_NAME
 from snaplake.session import side_by_side
 from snaplake.store import open_store
 from snaplake.streaming.runner import batch_name, run_available
@@ -28,66 +29,62 @@ def stream_latest_snapshot(spark: SparkSession, folder: str, root: str | None =
     """
     store, lake = open_store(spark, folder), Lake(spark, root)
     table = lake.published(LATEST_TABLE)
-
-    def keep_newest(batch: DataFrame, batch_id: int) -> None:
-        if table.properties.get("batch_id", -1) >= batch_id:
-            return
-        newest = batch.agg(F.max(F.struct("ingest_date", "loaded_at"))).first()[0]
-        held = _held_load(table.properties)
-        if newest is None or (held and tuple(newest) < held):
-            return
-        day, loaded_at = newest
-        rows = snapshot(batch, day).where(F.col("loaded_at") == timestamp_literal(loaded_at)).drop("loaded_at")
-        if tuple(newest) == held:
-            rows = table.read().unionByName(rows)
-        table.publish(rows, batch_id=batch_id, load=[day.isoformat(), loaded_at.isoformat()])
-
-    run_available(lake, LATEST_TABLE, store.stream(COMPONENTS), keep_newest)
-    return table.read() if table.exists else table.publish(spark.createDataFrame([], COMPONENTS.history_schema).drop("loaded_at"))
+    run_available(lake, LATEST_TABLE, store.stream(COMPONENTS), partial(_keep_newest_load, table))
+    return table.read() if table.exists else table.publish(store.history(COMPONENTS).drop("loaded_at").limit(0))
 
 
 def stream_serving_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Keep the serving tables current as loads of any source arrive, and return the dashboard's table.
 
     The three sources form one stream, so loads that arrive together cause one rebuild, and only of the tables
-    that depend on them. Rows of a day older than their source's newest are not even stored.
+    that depend on them.
     """
     store, lake = open_store(spark, folder), Lake(spark, root)
     if isinstance(store, Lake) and store.root == lake.root:
         raise ValueError("a lake cannot be fed from itself; use rebuild_serving to refresh it")
     lake.create_tables()
 
-    def take_in(batch: DataFrame, batch_id: int) -> None:
-        arrived = dict(batch.groupBy("source").agg(F.max("ingest_date")).collect())
-        news = [s for s in SOURCES if s.name in arrived and arrived[s.name] >= (lake.table(s).newest_day() or date.min)]
-        is_news = F.lit(False)
-        for source in news:
-            is_news |= (F.col("source") == source.name) & (F.col("ingest_date") == arrived[source.name])
-        kept = batch.where(is_news).persist()
-
-        def append(source: Source) -> None:
-            rows = kept.where(F.col("source") == source.name).select(f"{source.name}.*")
-            lake.table(source).append(rows, batch_name(_SERVING_STREAM, batch_id))
-
-        try:
-            side_by_side(spark, append, news)
-        finally:
-            kept.unpersist()
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        _append_newest_days(lake, batch, batch_name(_SERVING_STREAM, batch_id))
         rebuild_serving(lake)
 
-    first, *others = (
-        store.stream(source).select(F.lit(source.name).alias("source"), "ingest_date", F.struct("*").alias(source.name))
-        for source in SOURCES
-    )
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    run_available(lake, _SERVING_STREAM, first, take_in)
+    streams = [store.stream(source).withColumn("source", F.lit(source.name)) for source in SOURCES]
+    run_available(lake, _SERVING_STREAM, union_all(streams, allow_missing=True), refresh)
+    # If nothing has arrived yet there was no batch, and the tables must still exist.
     rebuild_serving(lake)
     return attributes_as_texts(lake.published(DASHBOARD_TABLE).read())
 
 
-def _held_load(properties: dict) -> tuple[date, datetime] | None:
-    if "load" not in properties:
-        return None
-    day, loaded_at = properties["load"]
-    return date.fromisoformat(day), datetime.fromisoformat(loaded_at)
+def _keep_newest_load(table: PublishedTable, batch: DataFrame, batch_id: int) -> None:
+    stored = table.properties
+    if stored.get("batch_id", -1) >= batch_id:
+        return
+    newest = batch.agg(F.max(F.struct("ingest_date", "loaded_at"))).first()[0]
+    held = (date.fromisoformat(stored["day"]), datetime.fromisoformat(stored["loaded_at"])) if stored else None
+    if newest is None or (held and newest < held):
+        return
+    day, loaded_at = newest
+    rows = one_load(batch, day, loaded_at).drop("loaded_at")
+    if newest == held:
+        rows = table.read().unionByName(rows)
+    table.publish(rows, batch_id=batch_id, day=day.isoformat(), loaded_at=loaded_at.isoformat())
+
+
+def _append_newest_days(lake: Lake, batch: DataFrame, name: str) -> None:
+    """Append each source's newest day in the batch, unless the lake has a newer. No other row can ever be served."""
+    arrived = batch.groupBy("source").agg(F.max("ingest_date")).collect()
+    news = {
+        source: day for source, day in arrived if day >= (lake.table(SOURCES_BY_NAME[source]).newest_day() or date.min)
+    }
+    is_news = F.lit(False)
+    for source, day in news.items():
+        is_news |= (F.col("source") == source) & (F.col("ingest_date") == day)
+    kept = batch.where(is_news).persist()
+
+    def append(source: str) -> None:
+        lake.table(SOURCES_BY_NAME[source]).append(kept.where(F.col("source") == source), name)
+
+    try:
+        side_by_side(lake.spark, append, news)
+    finally:
+        kept.unpersist()

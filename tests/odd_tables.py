@@ -29,7 +29,8 @@ _DATES = [
     None,
 ]
 _COSTS = [*[1.0, 2.5, 2.5, 3.0, 7.25] * 3, 40.0, 48.0, 900.0, 0.01, 9999.0, 0.0, -0.0, -4.0, math.nan, math.inf, None]
-_COUNTS = [*["1"] * 6, "2", "2", "10", "007", "0", "-1", "1.5", " 1", "1\n", "few", "999999", "1000000", "٣", "NA", None]
+_ODD_COUNTS = ["007", "0", "-1", "1.5", " 1", "1\n", "few", "999999", "1000000", "٣", "NA", None]
+_COUNTS = [*["1"] * 6, "2", "2", "10", *_ODD_COUNTS]
 _MEASURES = ["0.5", "0.5", "12", "3.25", "0", "9999", "9999.0", "1,5", " 2", "2.", "1e3", "2 kg", "NA", "", None]
 _FLAGS = ["Yes", "Yes", "No", "yes", "NO", "yeſ", "NA", None]
 _CLASSES = ["A", "A", "B", "b", "NA", "9999", None]
@@ -106,9 +107,8 @@ def _landing(random: Random) -> dict[str, list[dict]]:
     ]
     files, lines = [], [(999, "TA-1,a line of a file that is not listed")]
     for file_id, (like, source, day, header, dirt) in enumerate(deliveries, start=1):
-        files.append(
-            {"file_id": file_id, "source": source, "ingest_date": day, "arrived_at": at(day), "header": ",".join(header)}
-        )
+        arrival = {"ingest_date": day, "arrived_at": at(day)}
+        files.append({"file_id": file_id, "source": source, **arrival, "header": ",".join(header)})
         if dirt is not None:
             lines += [(file_id, _line(random, like, header, dirt)) for _ in range(50)]
             lines += [(file_id, ""), (file_id, "   "), (file_id, ",,"), *[(file_id, ",".join(header))] * bool(dirt)]

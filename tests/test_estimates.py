@@ -61,7 +61,8 @@ def test_heavy_ids_are_all_found_and_no_light_one_is(spark, folder):
         SELECT kind, id, count(*) AS uses, (sum(count(*)) OVER (PARTITION BY kind))::BIGINT AS total FROM (
             SELECT 'assembly' AS kind, tube_assembly_id AS id FROM price_quote
             UNION ALL SELECT 'supplier', supplier FROM price_quote
-            UNION ALL SELECT 'component', nullif(unnest(list_value(*COLUMNS('component_id_'))), 'NA') FROM bill_of_materials
+            UNION ALL SELECT 'component', nullif(unnest(list_value(*COLUMNS('component_id_'))), 'NA')
+            FROM bill_of_materials
         ) WHERE id IS NOT NULL GROUP BY kind, id"""
     exact = {(row["kind"], row["id"]): (row["uses"], row["total"]) for row in sql_records(folder, sql)}
     found = heavy_join_keys(spark, folder).collect()
@@ -87,8 +88,8 @@ def test_the_sample_has_the_right_rows_and_weights_in_any_row_order(spark, folde
 
 @pytest.mark.parametrize("column", ["cost", "quote_date"])
 def test_the_sample_favours_neither_low_nor_high_values(spark, large_archive, column):
-    values = defaultdict(list)
-    for supplier, value in sorted(read_current(spark, large_archive, QUOTES).select("supplier", column).dropna().collect()):
+    quotes, values = read_current(spark, large_archive, QUOTES), defaultdict(list)
+    for supplier, value in sorted(quotes.select("supplier", column).dropna().collect()):
         values[supplier].append(value)
     drawn = dashboard_sample(spark, large_archive).where("sample_weight > 1").select("supplier", column).dropna()
     ranks = [

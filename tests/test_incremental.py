@@ -48,7 +48,8 @@ def installments(seed, count):
         random.shuffle(loads)
         tables[source.name] = [row for load in loads for row in load]
     for number in range(count):
-        delivery = {name: rows[len(rows) * number // count : len(rows) * (number + 1) // count] for name, rows in tables.items()}
+        start, end = number / count, (number + 1) / count
+        delivery = {name: rows[int(start * len(rows)) : int(end * len(rows))] for name, rows in tables.items()}
         yield delivery | {"landing_files": tables["landing_files"] if number == 0 else []}
 
 
@@ -125,7 +126,8 @@ def test_a_late_day_moves_a_price_change_and_a_reload_withdraws_it(spark, lake,
     ]
     for rows, reported in steps:
         folder = write_archive(tmp_path / "archive", price_quote=rows)
-        assert_rows(JOBS["stream_price_changes"](spark, folder, lake.root).select("ingest_date", "previous_date"), reported)
+        changes = JOBS["stream_price_changes"](spark, folder, lake.root)
+        assert_rows(changes.select("ingest_date", "previous_date"), reported)
 
 
 def test_a_late_bill_withdraws_the_report_of_its_quotes(spark, lake, tmp_path):
@@ -142,7 +144,8 @@ def test_a_stream_follows_a_lake_but_not_its_compaction(spark, lake, tmp_path):
         return rows.select("price_id", "ingest_date")
 
     assert_rows(streamed(), [])
-    import_history(lake, write_archive(tmp_path / "archive", parts=2, price_quote=[quote("a"), quote("b", loaded_at=at(DAY_2))]))
+    two_loads = [quote("a"), quote("b", loaded_at=at(DAY_2))]
+    import_history(lake, write_archive(tmp_path / "archive", price_quote=two_loads))
     assert_rows(streamed(), [("a", DAY_1), ("b", DAY_1)])
     expire_and_compact(lake)
     reload_day(lake, QUOTES, frame(spark, [quote("c")], QUOTES.schema), DAY_2, at(DAY_3))

@@ -72,7 +72,8 @@ def test_the_saved_model_prices_new_quotes(spark, lake, small_archive):
 
 @pytest.mark.parametrize(("training", "predicted"), [([], None), ([quote("TA-1", cost=4.0)], 4.0)])
 def test_pricing_with_one_training_row_or_none(spark, tmp_path, training, predicted):
-    folder = write_archive(tmp_path, price_quote=[*training, quote(None, supplier=None, quote_date=datetime(2044, 1, 1))])
+    later = quote(None, supplier=None, quote_date=datetime(2044, 1, 1))
+    folder = write_archive(tmp_path, price_quote=[*training, later])
     assert_rows(predict_quote_cost(spark, folder).select("predicted_cost"), [(predicted,)])
 
 

@@ -5,6 +5,7 @@ import pytest
 from snaplake.cli import main
 from snaplake.lake import Lake
 from snaplake.plans import refresh, serving
+from snaplake.plans.loading import reload_extracts
 from snaplake.plans.refresh import object_counts, refresh_counts, refresh_day, set_up
 from snaplake.schemas import BILLS, COMPONENTS, QUOTES
 from tests.support import DAY_1, DAY_2, assert_rows, failing, files_under, forget_catalog, land
@@ -55,11 +56,12 @@ def assert_both_days_are_in_once(spark, root):
 def test_set_up_creates_nine_objects_and_the_daily_run_goes_on_from_it(spark, root):
     set_up(spark, str(root))
     counts = {"price_quote": 2, "bills_of_materials": 1, "comp_boss": 2}
+    derived = {"bill_of_materials_unpivot": 8, "nested_materials": 1, "flat_grafico": 2}
     assert_rows(
         object_counts(set_up(spark, str(root))),
         [("lake", name, count) for name, count in counts.items()]
         + [("views", f"{name}_view", count) for name, count in counts.items()]
-        + [("serving", "bill_of_materials_unpivot", 8), ("serving", "nested_materials", 1), ("serving", "flat_grafico", 2)],
+        + [("serving", name, count) for name, count in derived.items()],
     )
     run(spark, root, DAY_1)
     run(spark, root, DAY_2)
@@ -79,6 +81,16 @@ def test_days_may_be_run_out_of_order_and_repeated(spark, root):
     assert_both_days_are_in_once(spark, root)
 
 
+def test_a_corrected_extract_replaces_its_day_before_or_after_the_daily_run(spark, root):
+    lake = run(spark, root, DAY_1)
+    land(root, DAY_1, "price_quote.csv", "tube_assembly_id", "TA-7", "TA-8")
+    for day in (DAY_1, DAY_2):
+        reload_extracts(lake, QUOTES, day)
+        run(spark, root, day)
+    assert_both_days_are_in_once(spark, root)
+    assert_rows(lake.history(QUOTES).select("tube_assembly_id"), [("TA-7",), ("TA-8",), ("TA-1",)])
+
+
 def test_a_run_stopped_after_every_single_step_still_ends_right(spark, root):
     lake = run(spark, root, DAY_1)
     for steps_allowed in range(1, STEPS):
@@ -109,15 +121,15 @@ def test_a_half_written_staging_folder_is_set_aside_not_loaded(spark, root):
 
 def test_a_step_that_fails_after_its_work_is_retried_without_doubling_it(spark, root, monkeypatch):
     run(spark, root, DAY_1)
-    calls, load_staged = [], refresh.load_staged
+    calls, load_day = [], refresh.load_day
 
     def load_then_fail_once(lake, source, *arguments, **options):
-        load_staged(lake, source, *arguments, **options)
+        load_day(lake, source, *arguments, **options)
         calls.append(source)
         if calls.count(source) == 1:
             raise OSError("connection lost")
 
-    monkeypatch.setattr(refresh, "load_staged", load_then_fail_once)
+    monkeypatch.setattr(refresh, "load_day", load_then_fail_once)
     run(spark, root, DAY_2)
     assert len(calls) == 6
     assert_both_days_are_in_once(spark, root)
@@ -125,15 +137,15 @@ def test_a_step_that_fails_after_its_work_is_retried_without_doubling_it(spark,
 
 def test_nothing_is_rebuilt_when_a_load_fails_twice(spark, root, monkeypatch):
     run(spark, root, DAY_1)
-    attempts, load_staged = [], refresh.load_staged
+    attempts, load_day = [], refresh.load_day
 
     def refuse_quotes(lake, source, *arguments, **options):
         if source is QUOTES:
             attempts.append(source)
             raise OSError("disk full")
-        load_staged(lake, source, *arguments, **options)
+        load_day(lake, source, *arguments, **options)
 
-    monkeypatch.setattr(refresh, "load_staged", refuse_quotes)
+    monkeypatch.setattr(refresh, "load_day", refuse_quotes)
     with pytest.raises(OSError, match="disk full"):
         run(spark, root, DAY_2)
     assert len(attempts) == 2
@@ -157,7 +169,7 @@ def test_the_command_line_runs_the_same_steps_one_by_one(spark, root, monkeypatc
     for source in (QUOTES, BILLS):
         main(["stage", str(root), source.name, "--day", str(DAY_2)])
         main(["load", str(root), source.name, "--day", str(DAY_2)])
-    main(["load", str(root), QUOTES.name, "--day", str(DAY_2), "--replace"])
+    main(["reload", str(root), QUOTES.name, "--day", str(DAY_2)])
     main(["rebuild", str(root)])
     main(["refresh", str(root), "--day", str(DAY_2)])
     assert_both_days_are_in_once(spark, root)

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from snaplake.operators.ordering import group_medians, sort_evenly, with_position, with_previous, with_running_share
-from snaplake.operators.skew import find_hot_keys, salted_join, with_group_totals
+from snaplake.operators.skew import find_hot_keys, many_to_many_join, salted_join, with_group_totals
 from snaplake.session import SHARED_FOLDER_SETTING, shared_folder
 from tests.support import assert_rows, frame, largest_share, plan_of, settings
 
@@ -50,6 +50,19 @@ def test_a_salted_join_spreads_even_identical_rows(spark, rows, wide):
     assert largest_share(salted_join(copies, lookup, ["key"], "left")) < 0.3
 
 
+def test_a_salted_join_spreads_a_hot_key_that_lies_in_one_partition(spark, rows, wide):
+    assert largest_share(salted_join(rows.coalesce(1), rows.groupBy("key").count(), ["key"], "left")) < 0.3
+
+
+def test_a_many_to_many_join_spreads_the_hot_keys_of_both_sides(spark, rows, wide):
+    key = "CASE WHEN id < 12 THEN 'hot' WHEN id < 200 THEN '3' ELSE string(id) END AS key"
+    others = spark.range(240, numPartitions=2).selectExpr(key, "id AS other")
+    joined = many_to_many_join(rows, others, ["key"])
+    assert "_left_salt" in plan_of(joined) and "_right_salt" in plan_of(joined)
+    assert_rows(joined, rows.join(others, "key").collect())
+    assert largest_share(joined) < 0.3
+
+
 def test_a_salted_join_refuses_to_keep_unmatched_lookup_rows(rows):
     with pytest.raises(ValueError, match="full"):
         salted_join(rows, rows, ["key"], "full")
@@ -63,7 +76,8 @@ def test_group_totals_equal_a_window_without_gathering_hot_groups(rows, wide):
 
 def test_previous_rows_equal_lag(rows, wide):
     lagged = with_previous(rows, ["key"], "id", {"before": "value"})
-    assert_rows(lagged, rows.withColumn("before", F.lag("value").over(Window.partitionBy("key").orderBy("id"))).collect())
+    plain = F.lag("value").over(Window.partitionBy("key").orderBy("id"))
+    assert_rows(lagged, rows.withColumn("before", plain).collect())
     assert largest_share(lagged) < 0.15
 
 
