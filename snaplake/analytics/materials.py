@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.cleaning import (
-    ASSEMBLY,
-    COMPONENT,
     component_uses,
     component_weights,
     distinct_ids,
@@ -17,7 +15,7 @@ from snaplake.cleaning import (
 )
 from snaplake.functions.values import all_present, is_filled, piece_count
 from snaplake.operators.skew import find_hot_keys, many_to_many_join, salted_join
-from snaplake.schemas import BILLS, COMPONENTS, QUOTES
+from snaplake.schemas import ASSEMBLY, BILLS, COMPONENT, COMPONENTS, QUOTES
 from snaplake.store import read_snapshots
 
 
@@ -86,15 +84,15 @@ def yearly_demand(quotes: DataFrame, bills: DataFrame) -> DataFrame:
 
 
 def component_where_used(spark: SparkSession, folder: str) -> DataFrame:
-    """Invert the current bills: what a change to each component would touch."""
+    """Size up a change to a component before it is made: who uses it, and how many quotes that affects."""
     return where_used(*read_snapshots(spark, folder, QUOTES, BILLS, COMPONENTS))
 
 
 def assembly_weight(spark: SparkSession, folder: str) -> DataFrame:
-    """Roll component weights up to each assembly."""
+    """Estimate what each assembly weighs from the catalogue, and say how complete that estimate is."""
     return rolled_up_bills(*read_snapshots(spark, folder, BILLS, COMPONENTS)).drop("pieces")
 
 
 def component_demand(spark: SparkSession, folder: str) -> DataFrame:
-    """Explode the assemblies' yearly usage through their bills into yearly demand per component."""
+    """Work out how many of each component are needed a year, to buy them for all assemblies together."""
     return yearly_demand(*read_snapshots(spark, folder, QUOTES, BILLS))

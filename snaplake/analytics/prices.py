@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snaplake.cleaning import ASSEMBLY, costed, offer_quotes
+from snaplake.cleaning import costed, offer_quotes
 from snaplake.operators.ordering import group_medians, with_previous
 from snaplake.operators.reshape import nest
 from snaplake.operators.skew import find_hot_keys, salted_join, with_group_totals
-from snaplake.schemas import OFFER_KEY, QUOTE_KEY, QUOTES
+from snaplake.schemas import ASSEMBLY, OFFER_KEY, QUOTES, QUOTE_KEY
 from snaplake.store import read_current
 
 OUTLIER_FACTOR = 16
@@ -106,27 +106,27 @@ def outliers(quotes: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
 
 
 def price_ladders(spark: SparkSession, folder: str) -> DataFrame:
-    """Nest each bracket-priced offer's quantity tiers into one ordered array."""
+    """Show each current offer with quantity breaks as one row, to read its volume discount at a glance."""
     return ladders(read_current(spark, folder, QUOTES))
 
 
 def cheapest_supplier(spark: SparkSession, folder: str) -> DataFrame:
-    """Name the cheapest and the second-cheapest supplier for each assembly and order quantity."""
+    """Tell a buyer where to order a given quantity of an assembly, and who comes second."""
     return two_cheapest(read_current(spark, folder, QUOTES))
 
 
 def price_at_annual_usage(spark: SparkSession, folder: str) -> DataFrame:
-    """Price each offer at its yearly volume, by the quantity tier that applies."""
+    """Work out what each current offer comes to in a year, so that offers with different tiers can be compared."""
     return yearly_prices(read_current(spark, folder, QUOTES))
 
 
 def requote_price_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare each quote with the same supplier's previous one."""
+    """Show how much a price moved each time a supplier quoted the same thing again."""
     return requotes(read_current(spark, folder, QUOTES))
 
 
 def cost_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Flag costs far from their assembly's median, such as misplaced decimal points, before they reach a chart."""
+    """List the current quotes over 16 times, or under a sixteenth of, their assembly's median: likely typing errors."""
     return outliers(read_current(spark, folder, QUOTES))
 
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.cleaning import ASSEMBLY, COMPONENT, distinct_ids, filled_slots, named_components
+from snaplake.cleaning import distinct_ids, filled_slots, named_components
 from snaplake.functions.values import all_present
 from snaplake.operators.graph import connected_components
 from snaplake.operators.itemsets import frequent_itemsets, nearest_sets
 from snaplake.operators.skew import salted_join, with_group_totals
-from snaplake.schemas import BILLS, MISSING, QUOTES
+from snaplake.schemas import ASSEMBLY, BILLS, COMPONENT, MISSING, QUOTES
 from snaplake.session import cut_lineage
 from snaplake.store import read_current, read_snapshots
 
@@ -82,20 +82,20 @@ def nearest_quoted(quotes: DataFrame, bills: DataFrame, least_similarity: float
 
 
 def identical_bills(spark: SparkSession, folder: str) -> DataFrame:
-    """Group the assemblies that have the same components and quantities under different ids."""
+    """Find assemblies that are the same thing under several ids, and could be bought as one."""
     return equal_contents(read_current(spark, folder, BILLS))
 
 
 def component_kits(spark: SparkSession, folder: str) -> DataFrame:
-    """Find all sets of components that are often used together and could be bought as kits."""
+    """Find the combinations of components that ten or more assemblies share, as candidates for pre-packed kits."""
     return kits(read_current(spark, folder, BILLS))
 
 
 def assembly_families(spark: SparkSession, folder: str) -> DataFrame:
-    """Group the assemblies into families that are linked, directly or through others, by shared components."""
+    """Split the assemblies into groups that have no component in common, and so can be sourced apart."""
     return families(read_current(spark, folder, BILLS))
 
 
 def nearest_quoted_assembly(spark: SparkSession, folder: str) -> DataFrame:
-    """Find each unquoted assembly a similar quoted one to take a price from."""
+    """Point each unquoted assembly to the quoted one that is most like it, whose price is a first guess."""
     return nearest_quoted(*read_snapshots(spark, folder, QUOTES, BILLS))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.cleaning import ASSEMBLY, COMPONENT, costed, slot_rows
+from snaplake.cleaning import costed, slot_rows
 from snaplake.operators.ordering import with_running_share
 from snaplake.operators.skew import salted_join
-from snaplake.schemas import BILLS, COMPONENTS, QUOTES
+from snaplake.schemas import ASSEMBLY, BILLS, COMPONENT, COMPONENTS, QUOTES
 from snaplake.store import read_current, read_snapshots
 
 _TYPE = "component_type_id"
@@ -67,10 +67,10 @@ def cost_cube(quotes: DataFrame, bills: DataFrame, components: DataFrame) -> Dat
 
 
 def assembly_spend_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank all assemblies by yearly spend at their best quote."""
+    """Order the assemblies by what they cost a year, to find the few that account for most of the spend."""
     return spend_ranking(read_current(spark, folder, QUOTES))
 
 
 def cost_by_component_type(spark: SparkSession, folder: str) -> DataFrame:
-    """The dashboard's totals of quote cost by component type and year."""
+    """Total the current quotes by the kinds of component in their assembly and by year, with subtotals."""
     return cost_cube(*read_snapshots(spark, folder, QUOTES, BILLS, COMPONENTS))

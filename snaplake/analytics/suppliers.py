@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snaplake.analytics.prices import two_cheapest
-from snaplake.cleaning import ASSEMBLY, costed
+from snaplake.cleaning import costed
 from snaplake.operators.ordering import group_medians
 from snaplake.operators.sampling import sample_per_group
-from snaplake.schemas import QUOTES
+from snaplake.schemas import ASSEMBLY, QUOTES
 from snaplake.store import read_current
 
 SAMPLE_SIZE = 20
@@ -91,12 +91,12 @@ def switching_costs(quotes: DataFrame) -> DataFrame:
 
 
 def supplier_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """Summarize each supplier's current quotes: reach, sole-source assemblies, pricing style and typical cost."""
+    """Give a buyer one line per supplier: how much it quotes, where it has no rival, and at what cost."""
     return scorecards(read_current(spark, folder, QUOTES))
 
 
 def monthly_cost_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Track each supplier's quoted cost by month."""
+    """Follow each supplier's costs through the months of its current quotes, smoothed and against the year before."""
     return monthly_trends(read_current(spark, folder, QUOTES))
 
 
@@ -106,5 +106,5 @@ def supplier_switching_cost(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dashboard_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """Draw twenty current quotes per supplier, weighted so that an interactive dashboard can scale them back up."""
+    """Shrink the current quotes to twenty per supplier, with weights that scale totals back up, for quick charts."""
     return sample_per_group(read_current(spark, folder, QUOTES), ["supplier"], SAMPLE_SIZE)

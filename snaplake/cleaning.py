@@ -8,10 +8,7 @@ from pyspark.sql import functions as F
 from snaplake.functions.values import all_present, is_filled, is_finite, is_positive, measure
 from snaplake.operators.reshape import unpivot_groups
 from snaplake.operators.snapshots import greatest_per_key
-from snaplake.schemas import BILLS, MISSING, OFFER_KEY, QUOTE_KEY, SLOTS
-
-ASSEMBLY = "tube_assembly_id"
-COMPONENT = "component_id"
+from snaplake.schemas import ASSEMBLY, BILLS, COMPONENT, MISSING, OFFER_KEY, QUOTE_KEY, SLOTS
 
 
 def slot_rows(bills: DataFrame, *keep: str) -> DataFrame:

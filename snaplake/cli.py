@@ -22,6 +22,7 @@ from snaplake.streaming.ingest import load_new_staged
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 _SHOWN_ROWS = 50
+_SHOWN_WIDTH = 40
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -106,7 +107,7 @@ def _reclaimable(spark: SparkSession, options: argparse.Namespace) -> None:
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one SQL statement, with the lake's tables and views in the catalog."""
     Lake(spark, options.root).attach()
-    spark.sql(options.statement).show(_SHOWN_ROWS)
+    spark.sql(options.statement).show(_SHOWN_ROWS, truncate=_SHOWN_WIDTH)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -118,7 +119,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
     else:
-        rows.show(_SHOWN_ROWS)
+        rows.show(_SHOWN_ROWS, truncate=_SHOWN_WIDTH)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.cleaning import ASSEMBLY, COMPONENT, filled_slots, named_components
+from snaplake.cleaning import filled_slots, named_components
 from snaplake.functions.days import date_array
 from snaplake.functions.values import all_present
 from snaplake.operators.skew import find_hot_keys, salted_join
-from snaplake.schemas import BILLS, MISSING, OFFER_KEY, QUOTES
+from snaplake.schemas import ASSEMBLY, BILLS, COMPONENT, MISSING, OFFER_KEY, QUOTES
 from snaplake.store import open_store
 
 
@@ -100,7 +100,7 @@ def offers_with_bills(quote_history: DataFrame, bill_history: DataFrame) -> Data
 
 
 def bill_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Derive an engineering change log from the daily bills."""
+    """Recover what engineering changed in each assembly, which the full extracts themselves never say."""
     store = open_store(spark, folder)
     return change_log(store.history(BILLS), store.days(BILLS))
 
@@ -111,6 +111,6 @@ def component_substitutions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quotes_with_bill_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Give each offer the bill that applied when it first appeared, and flag assemblies that changed since."""
+    """Show the components that each offer was priced for, and so which offers a later change has outdated."""
     store = open_store(spark, folder)
     return offers_with_bills(store.history(QUOTES), store.history(BILLS))

@@ -7,14 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snaplake.cleaning import COMPONENT
 from snaplake.functions.days import next_load_day
 from snaplake.functions.values import all_present
 from snaplake.history.merging import merge_new_days
 from snaplake.lake import Lake
 from snaplake.operators.snapshots import greatest_per_key, last_loads
-from snaplake.schemas import COMPONENTS
-from snaplake.store import open_store, read_history
+from snaplake.schemas import COMPONENT, COMPONENTS
+from snaplake.store import open_store
 
 MASTER_TABLE = "component_master"
 
@@ -66,12 +65,15 @@ def component_versions(history: DataFrame, days: list[date]) -> DataFrame:
 
 
 def upsert_component_master(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Merge the component loads into the stored master, which keeps, as inactive, those that later snapshots omit."""
+    """Keep one stored row per component ever seen, so that old bills can still be looked up.
+
+    Each has its newest attributes, the days it was `first_seen` and `last_seen`, and whether it is still `active`.
+    """
     table = Lake(spark, root).published(MASTER_TABLE)
-    return merge_new_days(table, read_history(spark, folder, COMPONENTS), merge_components).drop("loaded_at")
+    return merge_new_days(table, open_store(spark, folder), COMPONENTS, merge_components).drop("loaded_at")
 
 
 def component_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Condense the daily component snapshots into versions with validity ranges."""
+    """Turn the daily copies of the catalogue into numbered versions, to ask what a component was on any day."""
     store = open_store(spark, folder)
     return component_versions(store.history(COMPONENTS), store.days(COMPONENTS))

@@ -1,4 +1,4 @@
-"""Folding a growing history of loads into a keyed table, without reading what it already holds."""
+"""Folding a growing history of loads into a keyed table, without reading again what it already holds."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.lake import PublishedTable
+from snaplake.schemas import Source
+from snaplake.store import Store
 
 DAYS_PER_MERGE = 5
 
@@ -17,21 +19,22 @@ Merge = Callable[[DataFrame | None, DataFrame, date | None], DataFrame]
 
 
 def merge_new_days(
-    table: PublishedTable, history: DataFrame, merge: Merge, days_per_merge: int = DAYS_PER_MERGE
+    table: PublishedTable, store: Store, source: Source, merge: Merge, days_per_merge: int = DAYS_PER_MERGE
 ) -> DataFrame:
-    """Merge the days that are new or have received another load, in order of arrival, and read the table back.
+    """Merge the source's days that are new or have received another load, and read the table back.
 
     A backlog is worked off a few days at a time, which bounds each shuffle and what a failure can cost. The table
     records the days in the same step as their rows. `merge` must not mind being given a row a second time.
     """
     merged: dict[str, str] = table.properties.get("merged_days", {})
-    arrivals = history.groupBy("ingest_date").agg(F.max("loaded_at"), F.count("*")).collect()
-    states = {str(day): f"{arrived.isoformat()} {rows}" for day, arrived, rows in arrivals}
-    pending = sorted((day for day in states if merged.get(day) != states[day]), key=states.get)
+    marks = store.day_marks(source)
+    pending = sorted(day for day, mark in marks.items() if merged.get(str(day)) != mark)
     batches = [pending[start : start + days_per_merge] for start in range(0, len(pending), days_per_merge)]
-    for days in batches or ([] if table.exists else [[]]):
-        merged = {**merged, **{day: states[day] for day in days}}
-        rows = history.where(F.col("ingest_date").isin([date.fromisoformat(day) for day in days]))
+    if not batches and not table.exists:
+        batches = [[]]
+    for days in batches:
+        merged = {**merged, **{str(day): marks[day] for day in days}}
+        rows = store.history(source).where(F.col("ingest_date").isin(days))
         newest_day = max(map(date.fromisoformat, merged), default=None)
         table.publish(merge(table.read() if table.exists else None, rows, newest_day), merged_days=merged)
     return table.read()

@@ -13,7 +13,7 @@ from snaplake.history.merging import merge_new_days
 from snaplake.lake import Lake
 from snaplake.operators.snapshots import count_differences, snapshot, two_newest
 from snaplake.schemas import QUOTE_KEY, QUOTES
-from snaplake.store import open_store, read_history
+from snaplake.store import open_store
 
 BOOK_TABLE = "quote_book"
 
@@ -100,9 +100,9 @@ def snapshot_differences(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def merge_quote_book(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Merge the daily full extracts into the stored book of new, repriced and withdrawn quotes."""
+    """Keep one stored row per quote ever seen, with its first and last price and whether it has been withdrawn."""
     table = Lake(spark, root).published(BOOK_TABLE)
-    return merge_new_days(table, read_history(spark, folder, QUOTES), merge_quotes).drop("prices")
+    return merge_new_days(table, open_store(spark, folder), QUOTES, merge_quotes).drop("prices")
 
 
 def quote_churn(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +112,7 @@ def quote_churn(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quote_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """List what changed between the two newest quote snapshots."""
+    """Compare the newest day of quotes with the one before, so that a consumer can apply just the difference."""
     store = open_store(spark, folder)
     old, new = (snapshot(store.history(QUOTES), day).select(QUOTES.columns) for day in two_newest(store.days(QUOTES)))
     return snapshot_differences(old, new)

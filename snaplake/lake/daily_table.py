@@ -67,14 +67,12 @@ class DailyTable:
         self._files = files
         self._lock = threading.RLock()
         self._schema_file = f"{location}/_schema.json"
-        if files.exists(self._schema_file):
-            self._register(StructType.fromJson(json.loads(files.read_text(self._schema_file))))
-            self._sync_catalog(self._folder_days())
+        self._open_if_created()
 
     def create(self, schema: StructType) -> DailyTable:
         """Create the table, empty, unless it exists. The schema must include the day column."""
         with self._lock:
-            if self.schema is None:
+            if self.schema is None and not self._open_if_created():
                 self._files.write_text(self._schema_file, schema.json())
                 self._register(schema)
         return self
@@ -136,6 +134,10 @@ class DailyTable:
         start = max((index for index, load in enumerate(history) if load.mode != _ADD), default=0)
         return [load for load in history[start:] if load.mode != _CLEAR]
 
+    def mark(self, day: date) -> str:
+        """A text that changes whenever the day's rows may have."""
+        return " ".join(load.load_id for load in self.loads(day))
+
     def superseded(self) -> list[Load]:
         """The loads whose rows the table no longer shows."""
         return [
@@ -201,6 +203,13 @@ class DailyTable:
     def _partition(self, load: Load) -> str:
         return f"PARTITION ({self.day_column} = '{load.day}', {LOAD_ID} = '{load.load_id}')"
 
+    def _open_if_created(self) -> bool:
+        if not self._files.exists(self._schema_file):
+            return False
+        self._register(StructType.fromJson(json.loads(self._files.read_text(self._schema_file))))
+        self._sync_catalog(self._folder_days())
+        return True
+
     def _register(self, schema: StructType) -> None:
         self.schema = schema
         columns = StructType(list(schema)).add(LOAD_ID, "string")

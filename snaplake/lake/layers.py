@@ -112,6 +112,10 @@ class Lake:
     def days(self, source: Source) -> list[date]:
         return self.table(source).days()
 
+    def day_marks(self, source: Source) -> dict[date, str]:
+        """For each day a text that changes with its loads, by which a job can tell what it has already seen."""
+        return {day: self.table(source).mark(day) for day in self.days(source)}
+
     def current(self, source: Source) -> DataFrame:
         """What the source's view shows, with the day taken from the folder names rather than from a scan."""
         return snapshot(self.history(source), self.table(source).newest_day()).select(source.columns)

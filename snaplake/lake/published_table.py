@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from snaplake.lake.catalog import create_table, sql_text
-from snaplake.sources.files import Files
+from snaplake.sources.files import Files, base_name
 
 _DETAILS_FILE = "_details.json"
 
@@ -26,23 +26,29 @@ class PublishedTable:
     def __init__(self, spark: SparkSession, files: Files, name: str, location: str) -> None:
         self.name = name
         self.location = location
-        self.properties: dict[str, Any] = {}
         self._spark = spark
         self._files = files
-        self._versions = files.names(location)
-        if self._versions:
-            self._point_at_newest()
+        self._shown: str | None = None
+        self._properties: dict[str, Any] = {}
+        self._catch_up()
+
+    @property
+    def folder(self) -> str | None:
+        """The folder of the current version; None before the first."""
+        self._catch_up()
+        return self._shown
 
     @property
     def exists(self) -> bool:
-        return bool(self._versions)
+        return self.folder is not None
 
     @property
-    def folder(self) -> str:
-        """The folder of the current version."""
-        return f"{self.location}/{self._versions[-1]}"
+    def properties(self) -> dict[str, Any]:
+        self._catch_up()
+        return self._properties
 
     def read(self) -> DataFrame:
+        self._catch_up()
         return self._spark.table(self.name)
 
     def publish(self, rows: DataFrame, **properties: Any) -> DataFrame:
@@ -51,33 +57,40 @@ class PublishedTable:
         The previous version is kept for queries still reading it. The one before that is removed if it was
         written in this run, which keeps a long-running stream from filling the disk.
         """
-        version = f"v{int(self._versions[-1][1:]) + 1 if self._versions else 1:08d}"
+        earlier = self._versions()
+        number = int(base_name(earlier[-1])[1:]) + 1 if earlier else 1
         details = {"schema": rows.schema.jsonValue(), "properties": properties}
         with self._files.draft(self.location) as draft:
             rows.write.parquet(draft)
             self._files.write_text(f"{draft}/{_DETAILS_FILE}", json.dumps(details))
-            self._files.move(draft, f"{self.location}/{version}")
-        self._versions.append(version)
-        self._point_at_newest()
-        if len(self._versions) > 2:
-            self._files.discard(f"{self.location}/{self._versions[-3]}")
-        return self.read()
+            self._files.move(draft, f"{self.location}/v{number:08d}")
+        published = self.read()
+        if len(earlier) > 1:
+            self._files.discard(earlier[-2])
+        return published
 
     def superseded(self) -> list[str]:
         """The folders of the versions that the table no longer shows."""
-        return [f"{self.location}/{version}" for version in self._files.names(self.location)[:-1]]
+        return self._versions()[:-1]
+
+    def _versions(self) -> list[str]:
+        return [f"{self.location}/{name}" for name in self._files.names(self.location)]
 
-    def _point_at_newest(self) -> None:
-        details = json.loads(self._files.read_text(f"{self.folder}/{_DETAILS_FILE}"))
+    def _catch_up(self) -> None:
+        """Point the catalog at the newest version, which a run that stopped, or another run, may have written."""
+        newest = max(self._versions(), default=None)
+        if newest == self._shown:
+            return
+        details = json.loads(self._files.read_text(f"{newest}/{_DETAILS_FILE}"))
         schema = StructType.fromJson(details["schema"])
         if not self._spark.catalog.tableExists(self.name):
-            create_table(self._spark, self.name, schema, self.folder)
+            create_table(self._spark, self.name, schema, newest)
         elif self._columns_in_catalog() == [(field.name, field.dataType.simpleString()) for field in schema]:
-            self._spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(self.folder)}")
+            self._spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(newest)}")
         else:
             self._spark.sql(f"DROP TABLE {self.name}")
-            create_table(self._spark, self.name, schema, self.folder)
-        self.properties = details["properties"]
+            create_table(self._spark, self.name, schema, newest)
+        self._shown, self._properties = newest, details["properties"]
 
     def _columns_in_catalog(self) -> list[tuple[str, str]]:
         return [(name, data_type) for name, data_type, _ in self._spark.sql(f"DESCRIBE {self.name}").collect()]

@@ -7,12 +7,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.cleaning import COMPONENT
 from snaplake.functions.values import all_present, is_positive
 from snaplake.models.regression import fit_linear
 from snaplake.operators.snapshots import greatest_per_key
 from snaplake.quality.columns import CLASS_COLUMNS, FLAG_COLUMNS, with_real_types
-from snaplake.schemas import COMPONENTS
+from snaplake.schemas import COMPONENT, COMPONENTS
 from snaplake.session import cut_lineage
 from snaplake.store import read_current
 
@@ -70,13 +69,13 @@ def size_classes(components: DataFrame, classes: int = SIZE_CLASSES) -> DataFram
 
 
 def impute_component_weight(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the weights that the catalogue lacks. Ids ending in 0 or 5 are held out, to show how good that is."""
+    """Fill the gaps in the catalogue's weights. Ids ending in 0 or 5 are held out, to show how good the fill is."""
     held_out = F.right(F.col(COMPONENT), F.lit(1)).isin("0", "5")
     return estimate_weights(read_current(spark, folder, COMPONENTS), held_out)
 
 
 def cluster_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Group the current components into eight size classes by height and weight."""
+    """Sort the current components into eight classes of similar size, such as for bins or freight rates."""
     return size_classes(read_current(spark, folder, COMPONENTS))
 
 

@@ -15,14 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.analytics.materials import rolled_up_bills
-from snaplake.cleaning import ASSEMBLY, costed
+from snaplake.cleaning import costed
 from snaplake.functions.days import timestamp_literal
 from snaplake.functions.values import all_present
 from snaplake.lake import Lake, PublishedTable
 from snaplake.models.regression import LinearFit, clipped, fit_linear, supplier_effects
 from snaplake.operators.reshape import union_all
 from snaplake.operators.skew import salted_join
-from snaplake.schemas import BILLS, COMPONENTS, QUOTES
+from snaplake.schemas import ASSEMBLY, BILLS, COMPONENTS, QUOTES
 from snaplake.session import constant_rows, cut_lineage
 from snaplake.store import read_snapshots
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.cleaning import ASSEMBLY, costed, offer_quotes
+from snaplake.cleaning import costed, offer_quotes
 from snaplake.models.regression import supplier_effects
 from snaplake.operators.skew import find_hot_keys, with_group_totals
-from snaplake.schemas import OFFER_KEY, QUOTES
+from snaplake.schemas import ASSEMBLY, OFFER_KEY, QUOTES
 from snaplake.session import cut_lineage
 from snaplake.store import read_current
 
@@ -58,10 +58,10 @@ def discount_curves(quotes: DataFrame) -> DataFrame:
 
 
 def supplier_price_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how expensive each supplier is, after allowing for which assemblies and quantities it quotes."""
+    """Rank suppliers by price on a like-for-like basis, with 1 for the usual level."""
     return price_indexes(read_current(spark, folder, QUOTES))
 
 
 def fit_price_curves(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit each supplier's volume discount curve."""
+    """Measure how steeply each supplier's prices fall with the size of the order."""
     return discount_curves(read_current(spark, folder, QUOTES))

@@ -7,12 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snaplake.cleaning import ASSEMBLY, COMPONENT, component_uses, distinct_ids
+from snaplake.cleaning import component_uses, distinct_ids
 from snaplake.functions.days import timestamp_literal
 from snaplake.functions.values import all_present
 from snaplake.models.quote_cost import TRAINING_ENDS
 from snaplake.operators.skew import find_hot_keys, many_to_many_join, salted_join
-from snaplake.schemas import BILLS, OFFER_KEY, QUOTES
+from snaplake.schemas import ASSEMBLY, BILLS, COMPONENT, OFFER_KEY, QUOTES
 from snaplake.session import cut_lineage
 from snaplake.store import read_snapshots
 

@@ -6,7 +6,7 @@ per key: repeats within the day stay, and rows found only on earlier days are go
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -62,7 +62,7 @@ def count_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def two_newest(days: Sequence[date]) -> tuple[date | None, date | None]:
+def two_newest(days: Iterable[date]) -> tuple[date | None, date | None]:
     """The day before the newest and the newest, with None for one that does not exist."""
     older, newest = [None, None, *sorted(days)][-2:]
     return older, newest

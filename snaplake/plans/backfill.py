@@ -8,13 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.cleaning import ASSEMBLY
 from snaplake.functions.values import all_present
 from snaplake.lake import Lake
 from snaplake.operators.reshape import nest
 from snaplake.operators.snapshots import day_in_force
 from snaplake.plans.serving import ATTRIBUTE_FIELDS, DASHBOARD_TABLE, attach_components, match_components, unpivot_bills
-from snaplake.schemas import BILLS, COMPONENTS, QUOTES, SOURCES, Source
+from snaplake.schemas import ASSEMBLY, BILLS, COMPONENTS, QUOTES, SOURCES, Source
 from snaplake.session import constant_rows, side_by_side
 from snaplake.store import Store, open_store
 
@@ -57,7 +56,7 @@ def backfill(store: Store, lake: Lake, days: Sequence[date] | None = None) -> Da
 
 
 def backfill_serving_days(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Rebuild the dashboard's table for every past load day from the snapshots that applied on that day."""
+    """Store what the dashboard would have shown on each load day, and count its quotes and matches."""
     return backfill(open_store(spark, folder), Lake(spark, root))
 
 

@@ -1,16 +1,19 @@
-"""Updating the nested materials by merging in only the assemblies that changed since the previous day."""
+"""Updating the nested materials by merging in only the assemblies that have changed."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.cleaning import ASSEMBLY, COMPONENT, slot_rows
+from snaplake.cleaning import slot_rows
 from snaplake.lake import Lake
 from snaplake.operators.skew import salted_join
 from snaplake.operators.snapshots import count_differences, snapshot, two_newest
 from snaplake.plans.serving import NESTED_TABLE, attributes_as_texts, joinable_materials
-from snaplake.schemas import BILLS, COMPONENTS, Source
+from snaplake.schemas import ASSEMBLY, BILLS, COMPONENT, COMPONENTS
 from snaplake.session import cut_lineage, side_by_side
 from snaplake.store import open_store
 
@@ -43,24 +46,29 @@ def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def refresh_changed_assemblies(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Move the stored nested materials from each source's previous day to its newest, and return the changes.
+    """Move the stored nested materials on to the newest snapshots, and return the changes that this took.
 
-    A table that is missing, or holds other days than those, is first built for the previous days.
+    The table records the days it shows, and they are the old side of the comparison. If there is no table yet, or
+    one of those days has since changed or expired, it is first built from each source's second-newest day.
     """
-    store, lake = open_store(spark, folder), Lake(spark, root)
-    bill_days, component_days = map(two_newest, side_by_side(spark, store.days, [BILLS, COMPONENTS]))
-    old_days, new_days = ([str(day) for day in days] for days in zip(bill_days, component_days))
+    store, lake, sources = open_store(spark, folder), Lake(spark, root), (BILLS, COMPONENTS)
+    marks = side_by_side(spark, store.day_marks, sources)
+
+    def record(days: Sequence[date | None]) -> list[list]:
+        return [[day and day.isoformat(), source_marks.get(day)] for day, source_marks in zip(days, marks)]
 
-    def states(source: Source, days: tuple) -> list[DataFrame]:
-        return [snapshot(store.history(source), day).select(source.columns) for day in days]
+    def snapshots(days: Sequence[date | None]) -> list[DataFrame]:
+        return [snapshot(store.history(source), day).select(source.columns) for source, day in zip(sources, days)]
 
-    old_bills, bills = states(BILLS, bill_days)
-    old_components, components = states(COMPONENTS, component_days)
+    previous_days, newest_days = zip(*map(two_newest, marks))
     table = lake.published(MERGED_TABLE)
-    if table.properties.get("days") not in (old_days, new_days):
-        table.publish(joinable_materials(old_bills, old_components), days=old_days)
+    held_days = [day and date.fromisoformat(day) for day, _ in table.properties.get("days", [])]
+    if table.properties.get("days") != record(held_days):
+        held_days = previous_days
+        table.publish(joinable_materials(*snapshots(held_days)), days=record(held_days))
 
+    (old_bills, old_components), (bills, components) = snapshots(held_days), snapshots(newest_days)
     touched = cut_lineage(touched_assemblies(old_bills, bills, old_components, components))
     changes = lake.published(CHANGES_TABLE).publish(find_changes(table.read(), touched, bills, components))
-    table.publish(merge_changes(table.read(), changes), days=new_days)
+    table.publish(merge_changes(table.read(), changes), days=record(newest_days))
     return attributes_as_texts(changes)

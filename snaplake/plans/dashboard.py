@@ -42,7 +42,7 @@ def chart_figures(served: DataFrame) -> DataFrame:
 
 
 def dashboard_report(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Publish the dashboard's table and compute every chart from it."""
+    """Publish the dashboard's table and compute the figures of every chart from it."""
     return chart_figures(publish_dashboard_table(spark, folder, root))
 
 

@@ -37,10 +37,11 @@ def check_drift(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def load_with_schema_drift(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Offer every landing file to its lake table, and report what became of each.
+    """Load landing files whose headers no longer match their tables, and report on each file.
 
-    Unknown columns are dropped and missing ones are null. A file with a value that its column's type cannot
-    take is refused whole, before anything is written. Offering a file again adds nothing.
+    A source may add, drop or reorder columns without stopping the lake: unknown ones are dropped and missing ones
+    are null. But a file with a value that its column's type cannot take is refused whole, before anything is
+    written. Offering a file again adds nothing.
     """
     lake = Lake(spark, root)
     lake.create_tables()

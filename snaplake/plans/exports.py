@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.cleaning import ASSEMBLY, COMPONENT, slot_rows
+from snaplake.cleaning import slot_rows
 from snaplake.lake import Lake
 from snaplake.operators.ordering import with_position
 from snaplake.operators.skew import salted_join
 from snaplake.plans.serving import SLOT_FIELDS, attach_components, dashboard_order, publish_dashboard_table
-from snaplake.schemas import BILLS, COMPONENTS, QUOTES
+from snaplake.schemas import ASSEMBLY, BILLS, COMPONENT, COMPONENTS, QUOTES
 from snaplake.store import read_snapshots
 
 SORTED_TABLE = "sorted_quotes"
@@ -38,11 +38,11 @@ def flatten_components(served: DataFrame) -> DataFrame:
 
 
 def sorted_serving_export(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Export the served quotes, numbered, as files that follow the dashboard's order when read by name."""
+    """Number the served quotes in dashboard order and write them so that file names follow the numbers."""
     numbered = number_quotes(*read_snapshots(spark, folder, QUOTES, BILLS, COMPONENTS))
     return Lake(spark, root).published(SORTED_TABLE).publish(numbered)
 
 
 def quote_component_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Publish the dashboard's table and flatten it again, for tools that cannot read arrays."""
+    """Publish the dashboard's table, then give a flat line per quote and component to tools that lack arrays."""
     return flatten_components(publish_dashboard_table(spark, folder, root))

@@ -74,7 +74,7 @@ def with_partition_time(lake: Lake, source: Source) -> DataFrame:
 
 
 def reload_day_replace(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Load the quotes so that a retried or corrected delivery replaces its day instead of doubling it."""
+    """Import the quotes keeping only each day's last delivery, where a plain append would keep them all."""
     lake = Lake(spark, root)
     history = read_history(spark, folder, QUOTES)
     loads = sorted(history.select("ingest_date", "loaded_at").distinct().collect())

@@ -77,7 +77,7 @@ def reclaimable_files(lake: Lake) -> list[str]:
 
 
 def expire_and_compact_lake(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Import the loads in `folder` into a lake, then bound that lake to its three newest days per table."""
+    """Import the loads in `folder` into a lake, then cut each of its tables down to three compacted days."""
     lake = Lake(spark, root)
     import_history(lake, folder)
     return expire_and_compact(lake)

@@ -21,6 +21,7 @@ from snaplake.schemas import SOURCES, Source
 from snaplake.session import side_by_side
 from snaplake.sources import staging
 from snaplake.sources.extracts import find_extracts, first_landing_day
+from snaplake.sources.files import Files
 
 log = logging.getLogger(__name__)
 
@@ -60,10 +61,11 @@ def refresh_day(
 
     The day is fixed once for all steps, so a run may cross midnight or make up for a past day. A step that
     fails is tried once more. Every step sees for itself whether it is already done: after a stop, call this
-    again with the same day. A source that sent nothing keeps its previous snapshot. `workers` sources are
-    taken in at a time, and `on_step` is told of each finished step.
+    again with the same day. A source that sent nothing keeps its previous snapshot; if none sent anything, that
+    is an error. `workers` sources are taken in at a time, and `on_step` is told of each finished step.
     """
     day = day or utc_now().date()
+    sources = _sources_delivered(Files(spark, root), day)
     lake = Lake(spark, root)
 
     def run(step: str, work: Callable[[], object]) -> None:
@@ -77,14 +79,11 @@ def refresh_day(
 
     def take_in(source: Source) -> None:
         folder = staging.staged_folder(lake.root, source.name, day)
-        if not (find_extracts(lake.files, source.name, day) or staging.is_complete(lake.files, folder)):
-            log.warning("%s sent no extract for %s", source.name, day)
-            return
         convert = partial(staging.stage_day, spark, lake.root, source, day)
         run(f"stage {source.name}", partial(_stage_once, lake, folder, convert))
         run(f"load {source.name}", partial(load_day, lake, source, folder, day))
 
-    side_by_side(spark, take_in, SOURCES, workers)
+    side_by_side(spark, take_in, sources, workers)
     run("rebuild serving tables", partial(rebuild_serving, lake))
     return lake
 
@@ -107,7 +106,21 @@ def refresh_counts(lake: Lake, day: date) -> DataFrame:
     )
     served = union_all(_count(lake, SERVING, name) for name in _SERVING_TABLES)
     per_day = loaded.groupBy("layer", "name", "ingest_date").agg(F.count("*").alias("row_count"))
-    return per_day.unionByName(served.withColumn("ingest_date", F.lit(day)))
+    return per_day.unionByName(served.withColumn("ingest_date", F.lit(day).cast("date")))
+
+
+def _sources_delivered(files: Files, day: date) -> list[Source]:
+    """The sources whose extract for the day has landed, or was staged before its file was cleared away."""
+    delivered = []
+    for source in SOURCES:
+        staged = staging.staged_folder(files.root, source.name, day)
+        if find_extracts(files, source.name, day) or staging.is_complete(files, staged):
+            delivered.append(source)
+        else:
+            log.warning("%s sent no extract for %s", source.name, day)
+    if not delivered:
+        raise FileNotFoundError(f"no extract for {day} has landed under {files.root}")
+    return delivered
 
 
 def _stage_once(lake: Lake, folder: str, convert: Callable[[], object]) -> None:

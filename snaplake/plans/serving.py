@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from snaplake.cleaning import ASSEMBLY, COMPONENT, slot_rows
+from snaplake.cleaning import slot_rows
 from snaplake.functions.values import all_present
 from snaplake.lake import Lake
 from snaplake.operators.ordering import sort_evenly
 from snaplake.operators.reshape import nest
 from snaplake.operators.skew import many_to_many_join, salted_join
-from snaplake.schemas import BILLS, COMPONENTS, QUOTES, Source
+from snaplake.schemas import ASSEMBLY, BILLS, COMPONENT, COMPONENTS, QUOTES, Source
 from snaplake.store import read_current, read_snapshots
 
 UNPIVOTED_TABLE = "bill_of_materials_unpivot"
@@ -83,7 +83,7 @@ def rebuild_serving(lake: Lake) -> None:
 
     def rebuild(name: str, sources: Sequence[Source], rows: Callable[[], DataFrame]) -> DataFrame:
         table = lake.published(name)
-        built_from = {source.name: _current_loads(lake, source) for source in sources}
+        built_from = {source.name: _snapshot_mark(lake, source) for source in sources}
         if table.properties.get("built_from") == built_from:
             return table.read()
         return table.publish(rows(), built_from=built_from)
@@ -101,33 +101,34 @@ def publish_dashboard_table(spark: SparkSession, folder: str, root: str | None =
 
 
 def bill_of_materials_unpivot(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Publish the eight slots of every current bill as rows."""
+    """Publish the current bills in long form, a row per slot, so that components can be joined on one column."""
     return Lake(spark, root).published(UNPIVOTED_TABLE).publish(unpivot_bills(read_current(spark, folder, BILLS)))
 
 
 def nested_materials(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Publish one array of component details per assembly, and return the rows ordered by assembly."""
+    """Publish each assembly's known components as a single array; the rows come back ordered by assembly."""
     bills, components = read_snapshots(spark, folder, BILLS, COMPONENTS)
     stored = Lake(spark, root).published(NESTED_TABLE).publish(nest_components(unpivot_bills(bills), components))
     return attributes_as_texts(stored.orderBy(ASSEMBLY))
 
 
 def quotes_with_components(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Publish every current quote with its assembly's known components, and return them in dashboard order.
+    """Publish the table behind the dashboard, a row per current quote, and return it in the dashboard's order.
 
-    A stored table has no order, so the sort is paid for only by a reader who needs it.
+    A quote whose assembly has no known component stays, with null for the array. A stored table has no order, so
+    the sort is paid for only by a reader who needs it.
     """
     return attributes_as_texts(sort_evenly(publish_dashboard_table(spark, folder, root), dashboard_order()))
 
 
 def slot_component_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Every current bill slot with its component's details, including the empty slots and unknown components."""
+    """All eight slots of each current bill beside the catalogue's details, to see what the nesting leaves out."""
     bills, components = read_snapshots(spark, folder, BILLS, COMPONENTS)
     slots = slot_rows(bills).selectExpr(ASSEMBLY, "slot", _SLOT_STRUCT, f"{COMPONENT} AS named")
     return salted_join(slots, components.withColumn("named", F.col(COMPONENT)), ["named"], "left").drop("named")
 
 
-def _current_loads(lake: Lake, source: Source) -> list[str]:
+def _snapshot_mark(lake: Lake, source: Source) -> str | None:
     table = lake.table(source)
     day = table.newest_day()
-    return [f"{day}/{load.load_id}" for load in table.loads(day)] if day else []
+    return f"{day} {table.mark(day)}" if day else None

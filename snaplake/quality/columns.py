@@ -32,12 +32,12 @@ def with_real_types(components: DataFrame) -> DataFrame:
 
 
 def typed_components(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Publish the current components with numbers, booleans and nulls in place of text."""
+    """Publish a version of the current catalogue that can be summed and filtered without parsing text."""
     return Lake(spark, root).published(TYPED_TABLE).publish(with_real_types(read_current(spark, folder, COMPONENTS)))
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile every column of the three current snapshots, telling nulls from the markers NA and 9999."""
+    """Count the nulls, markers and different values in each column of the current snapshots."""
     return union_all(
         profile_columns(rows).select(F.lit(source.name).alias("source"), "*").drop("index")
         for source, rows in zip(SOURCES, read_snapshots(spark, folder, *SOURCES))

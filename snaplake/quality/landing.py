@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.cleaning import ASSEMBLY, COMPONENT
 from snaplake.functions.parsing import inferred_type, misfits
 from snaplake.lake import Lake
-from snaplake.schemas import COMPONENTS, MISSING, SOURCES, SOURCES_BY_NAME, TYPED_COLUMNS
+from snaplake.schemas import ASSEMBLY, COMPONENT, COMPONENTS, MISSING, SOURCES, SOURCES_BY_NAME, TYPED_COLUMNS
 from snaplake.session import side_by_side
 from snaplake.sources.landing import named_fields, read_landing_files, read_landing_lines, split_lines, typed_fields
 
@@ -57,12 +56,12 @@ def check_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def infer_landing_schemas(spark: SparkSession, folder: str) -> DataFrame:
-    """Derive the column types of every landing file from its values, showing where a stray value changes one."""
+    """Report the type that each landing file's columns would be given, before one odd value makes one text."""
     return column_types(read_landing_lines(spark, folder), read_landing_files(spark, folder))
 
 
 def quarantine_landing_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Split the landing lines into typed rows and a quarantine, and return the quarantined ones with their reasons.
+    """Sort the landing lines into typed rows and a quarantine, and return the quarantined ones with their reasons.
 
     Every nonblank line ends up in exactly one table: `quarantine`, or `accepted_<source>` under its day. Files of
     any other source go to `accepted_other`, with their fields as text. A rerun replaces the days it covers.

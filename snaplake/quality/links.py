@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snaplake.cleaning import ASSEMBLY, COMPONENT, distinct_ids, named_components, slot_rows
+from snaplake.cleaning import distinct_ids, named_components, slot_rows
 from snaplake.functions.values import all_present, ascii_upper, is_filled
 from snaplake.operators.reshape import union_all
 from snaplake.operators.skew import salted_join
-from snaplake.schemas import BILLS, COMPONENTS, QUOTES, Source
+from snaplake.schemas import ASSEMBLY, BILLS, COMPONENT, COMPONENTS, QUOTES, Source
 from snaplake.store import read_snapshots
 
 
@@ -85,13 +85,13 @@ def coverage(quotes: DataFrame, bills: DataFrame, components: DataFrame) -> Data
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the repeated bills and components that the snapshot views let through and that inflate the served arrays."""
+    """List the assembly and component ids that have several current rows, each of which lengthens served arrays."""
     sources = (BILLS, COMPONENTS)
     return union_all(map(repeated_ids, read_snapshots(spark, folder, *sources), sources))
 
 
 def broken_references(spark: SparkSession, folder: str) -> DataFrame:
-    """List the ids that fail to link the current quotes, bills and components."""
+    """List the current ids that one table uses and the other lacks, with a hint where only spelling is at fault."""
     return unlinked_ids(*read_snapshots(spark, folder, QUOTES, BILLS, COMPONENTS))
 
 
@@ -101,7 +101,7 @@ def id_repairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quote_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Explain why served quotes lack components: no bill, an empty one, or parts missing from the catalogue."""
+    """Break the current quotes down by how far the way from quote to bill to catalogue gets for them."""
     return coverage(*read_snapshots(spark, folder, QUOTES, BILLS, COMPONENTS))
 
 

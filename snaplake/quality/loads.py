@@ -100,12 +100,12 @@ def audit_days(store: Store) -> DataFrame:
 
 
 def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    """Find each table's newest day and staging folder, and show when the snapshots are out of step."""
+    """Tell how current each source is, since the serving tables join snapshots that may be days apart."""
     return freshness(open_store(spark, folder))
 
 
 def lake_load_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Audit every day for missing, late, doubled and unusually small or large loads."""
+    """Give each source a line per calendar day, in which a skipped, repeated, late or cut-off load stands out."""
     return audit_days(open_store(spark, folder))
 
 

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.cleaning import ASSEMBLY
 from snaplake.functions.values import row_hash
 from snaplake.lake import Lake
 from snaplake.operators.reshape import union_all
 from snaplake.operators.skew import salted_join
 from snaplake.plans import serving
 from snaplake.plans.loading import import_history
-from snaplake.schemas import BILLS, COMPONENTS, QUOTES
+from snaplake.schemas import ASSEMBLY, BILLS, COMPONENTS, QUOTES
 from snaplake.session import side_by_side
 from snaplake.store import Store, open_store
 

@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snaplake.cleaning import ASSEMBLY, COMPONENT, slot_rows
+from snaplake.cleaning import slot_rows
 from snaplake.functions.values import all_present, is_filled, is_finite
-from snaplake.schemas import BILLS, QUOTE_KEY, QUOTES
+from snaplake.schemas import ASSEMBLY, BILLS, COMPONENT, QUOTES, QUOTE_KEY
 from snaplake.store import open_store, read_history
 
 # 2^14 registers give a standard error of 0.8%, in 8 KB per sketch.
@@ -78,16 +78,16 @@ def dominant_ids(quote_history: DataFrame, bill_history: DataFrame) -> DataFrame
 
 
 def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the distinct assemblies, suppliers and quotes of every load day, and the quotes seen up to it."""
+    """Follow how many different assemblies, suppliers and quotes the lake has, day by day, to within about 2%."""
     return distinct_keys_per_day(read_history(spark, folder, QUOTES))
 
 
 def approx_cost_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate each supplier's cost percentiles for every load day, to watch price levels drift."""
+    """Follow the spread of each supplier's costs from load day to load day, without sorting the history."""
     return cost_percentiles(read_history(spark, folder, QUOTES))
 
 
 def heavy_join_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the ids that dominate the lake's rows, and so its joins."""
+    """Name the ids that hold about a hundredth of the lake's rows or more, which are the ones that skew joins."""
     store = open_store(spark, folder)
     return dominant_ids(store.history(QUOTES), store.history(BILLS))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.cleaning import ASSEMBLY, COMPONENT, named_components, slot_rows, slot_values
+from snaplake.cleaning import named_components, slot_rows, slot_values
 from snaplake.functions.values import is_filled, piece_count
-from snaplake.schemas import BILLS, MISSING, SLOTS
+from snaplake.schemas import ASSEMBLY, BILLS, COMPONENT, MISSING, SLOTS
 from snaplake.store import read_current
 
 
@@ -57,10 +57,10 @@ def repacked(bills: DataFrame) -> DataFrame:
 
 
 def bill_slot_faults(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate the current bills: unpaired values, unusable quantities, gaps and repeated components."""
+    """List what is wrong in the slots of the current bills, as a worklist for whoever maintains them."""
     return slot_faults(read_current(spark, folder, BILLS))
 
 
 def repack_bills(spark: SparkSession, folder: str) -> DataFrame:
-    """Rewrite the current bills with gaps closed and repeated components merged."""
+    """Give the current bills a canonical form, in their own layout, so that equal bills look equal."""
     return repacked(read_current(spark, folder, BILLS))

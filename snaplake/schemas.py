@@ -19,6 +19,9 @@ from pyspark.sql.types import (
 MISSING = "NA"
 UNKNOWN = 9999
 
+# The two ids that link the sources: quotes name an assembly, and its bill names components in eight slots.
+ASSEMBLY = "tube_assembly_id"
+COMPONENT = "component_id"
 SLOTS = range(1, 9)
 
 
@@ -61,7 +64,7 @@ _TEXT = StringType()
 QUOTES = Source(
     name="price_quote",
     table="price_quote",
-    key="tube_assembly_id",
+    key=ASSEMBLY,
     description="supplier prices per assembly and order quantity",
     schema=_schema(
         tube_assembly_id=_TEXT,
@@ -78,7 +81,7 @@ QUOTES = Source(
 BILLS = Source(
     name="bill_of_materials",
     table="bills_of_materials",
-    key="tube_assembly_id",
+    key=ASSEMBLY,
     description="assemblies with their eight component slots",
     schema=_schema(
         tube_assembly_id=_TEXT,
@@ -89,7 +92,7 @@ BILLS = Source(
 COMPONENTS = Source(
     name="comp_boss",
     table="comp_boss",
-    key="component_id",
+    key=COMPONENT,
     description="boss components with their class and dimensions",
     schema=_schema(
         component_id=_TEXT,
@@ -119,5 +122,5 @@ TYPED_COLUMNS = {
 }
 
 # An offer is what one supplier proposed for one assembly on one date; it has a quote per quantity.
-OFFER_KEY = ["tube_assembly_id", "supplier", "quote_date"]
+OFFER_KEY = [ASSEMBLY, "supplier", "quote_date"]
 QUOTE_KEY = [*OFFER_KEY, "quantity"]

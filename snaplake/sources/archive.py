@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snaplake.operators.snapshots import day_in_force, load_days, snapshot
 from snaplake.schemas import Source
@@ -30,6 +31,11 @@ class Archive:
             self._days[source.name] = load_days(self.history(source))
         return self._days[source.name]
 
+    def day_marks(self, source: Source) -> dict[date, str]:
+        """For each day a text that changes with its loads, by which a job can tell what it has already seen."""
+        per_day = self.history(source).groupBy("ingest_date").agg(F.count("*"), F.max("loaded_at")).collect()
+        return {day: f"{rows} rows until {arrival}" for day, rows, arrival in per_day}
+
     def current(self, source: Source) -> DataFrame:
         return snapshot(self.history(source), day_in_force(self.days(source))).select(source.columns)
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.cleaning import ASSEMBLY, COMPONENT, slot_rows
+from snaplake.cleaning import slot_rows
 from snaplake.functions.days import in_utc, load_day_of
 from snaplake.functions.values import is_filled
 from snaplake.lake import Lake
-from snaplake.schemas import BILLS, SOURCES, Source
+from snaplake.schemas import ASSEMBLY, BILLS, COMPONENT, SOURCES, Source
 from snaplake.session import side_by_side
 from snaplake.sources.file_streams import stream_files
 from snaplake.sources.landing import named_fields, read_landing_files, stream_landing_lines
@@ -40,7 +40,7 @@ def load_new_staged(lake: Lake) -> None:
 
 
 def stream_landing_bill_slots(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Parse and unpivot the bills' CSV lines as they land, keeping the slots that name a component.
+    """Make the filled slots of new bills available as soon as their CSV lines land.
 
     A file must be listed, with its header, before the run that sees its lines.
     """

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.cleaning import ASSEMBLY
 from snaplake.lake import Lake
 from snaplake.plans.serving import SLOT_FIELDS, attach_components, joinable_materials
-from snaplake.schemas import BILLS, COMPONENTS, QUOTES
+from snaplake.schemas import ASSEMBLY, BILLS, COMPONENTS, QUOTES
 from snaplake.session import side_by_side
 from snaplake.store import open_store
 from snaplake.streaming.runner import append_available, batch_name, run_available, track_keys
@@ -19,7 +18,10 @@ LOOKUP_TABLE = "assembly_components"
 
 
 def stream_new_quotes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Turn the repeating full extracts into a feed that has each different quote once, under the day it first came."""
+    """Pass on a quote only the first time it is seen, so that consumers are spared the daily repeats.
+
+    A change in any column makes a new quote. The stored feed is partitioned by the day it first came.
+    """
     seen = track_keys(open_store(spark, folder).stream(QUOTES), QUOTES.columns, ingest_date=F.min("ingest_date"))
     lake = Lake(spark, root)
     feed = append_available(lake, NEW_QUOTES_TABLE, seen.where("is_new").drop("is_new"), lake.daily(NEW_QUOTES_TABLE))

@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.cleaning import ASSEMBLY, load_prices
+from snaplake.cleaning import load_prices
 from snaplake.functions.values import all_present, is_finite
 from snaplake.history.quotes import price_timeline
 from snaplake.lake import DailyTable, Lake
 from snaplake.operators.snapshots import day_in_force, snapshot
-from snaplake.schemas import BILLS, QUOTE_KEY, QUOTES
+from snaplake.schemas import ASSEMBLY, BILLS, QUOTES, QUOTE_KEY
 from snaplake.session import constant_rows
 from snaplake.store import open_store
 from snaplake.streaming.runner import batch_name, merge_available, run_available, track_keys

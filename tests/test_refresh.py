@@ -8,7 +8,7 @@ from snaplake.plans import refresh, serving
 from snaplake.plans.loading import reload_extracts
 from snaplake.plans.refresh import object_counts, refresh_counts, refresh_day, set_up
 from snaplake.schemas import BILLS, COMPONENTS, QUOTES
-from tests.support import DAY_1, DAY_2, assert_rows, failing, files_under, forget_catalog, land
+from tests.support import DAY_1, DAY_2, DAY_3, assert_rows, failing, files_under, forget_catalog, land
 
 STEPS = 7
 
@@ -81,6 +81,16 @@ def test_days_may_be_run_out_of_order_and_repeated(spark, root):
     assert_both_days_are_in_once(spark, root)
 
 
+def test_one_silent_source_is_tolerated_but_a_day_without_any_extract_is_not(spark, root):
+    with pytest.raises(FileNotFoundError):
+        run(spark, root, DAY_3)
+    assert [path.name for path in root.iterdir()] == ["landing"]
+    run(spark, root, DAY_1)
+    (root / "landing" / str(DAY_2) / "comp_boss.csv").unlink()
+    run(spark, root, DAY_2)
+    assert_both_days_are_in_once(spark, root)
+
+
 def test_a_corrected_extract_replaces_its_day_before_or_after_the_daily_run(spark, root):
     lake = run(spark, root, DAY_1)
     land(root, DAY_1, "price_quote.csv", "tube_assembly_id", "TA-7", "TA-8")

@@ -110,6 +110,16 @@ def test_only_versions_written_in_this_run_are_ever_removed(spark, lake):
     assert lake.files.names(table.location) == ["v00000001", "v00000004", "v00000005"]
 
 
+def test_a_lake_that_stays_open_sees_what_another_wrote(spark, lake):
+    numbers, things, other = lake.published("numbers"), lake.daily("things"), Lake(spark, lake.root)
+    other.published("numbers").publish(spark.range(1), note="theirs")
+    other.daily("things").append(daily_rows(spark, ("a", DAY_1)), "theirs")
+    assert numbers.properties == {"note": "theirs"}
+    assert_rows(numbers.publish(spark.range(2)), [(0,), (1,)])
+    things.append(daily_rows(spark, ("b", DAY_1)), "ours")
+    assert_rows(content(things), [("a", DAY_1), ("b", DAY_1)])
+
+
 def test_files_refuses_to_remove_or_overwrite_what_it_did_not_make(spark, tmp_path):
     (tmp_path / "theirs").write_text("kept")
     files = Files(spark, str(tmp_path))
