@@ -76,8 +76,3 @@ def csv_fields(line: Column) -> Column:
 
     quoted_fields = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1), unquoted)
     return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
-
-
-def field_at(fields: Column, position: Column) -> Column:
-    """The field at a position counted from 1; null if it is empty, absent, or the position is 0."""
-    return F.nullif(F.get(fields, position - 1), F.lit(""))

@@ -35,9 +35,8 @@ def estimate_weights(components: DataFrame, held_out: Column) -> DataFrame:
     Weight grows with a product of lengths, so its log is fitted as a linear function of the logs of the
     dimensions, with a level for each common class and for each dimension being absent.
     """
-    rows = with_real_types(components.where(all_present(COMPONENT))).withColumn(
-        "known_weight", F.when(is_positive("weight"), F.col("weight"))
-    )
+    typed = with_real_types(components.where(all_present(COMPONENT)))
+    rows = cut_lineage(typed.withColumn("known_weight", F.when(is_positive("weight"), F.col("weight"))))
     is_training = F.col("known_weight").isNotNull() & ~held_out
     training = rows.where(is_training)
     features = {**_dimension_features(), **_class_features(training)}

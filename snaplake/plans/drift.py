@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.functions.parsing import misfits
 from snaplake.lake import Lake
 from snaplake.operators.reshape import union_all
-from snaplake.schemas import SOURCES, SOURCES_BY_NAME, TYPED_COLUMNS, Source
+from snaplake.schemas import SOURCES, SOURCES_BY_NAME, Source
 from snaplake.session import side_by_side
-from snaplake.sources.landing import named_fields, read_landing_files, read_landing_lines, typed_fields
+from snaplake.sources.landing import named_fields, read_landing_files, read_landing_lines, typed_fields, unfit_columns
 
 
 def check_drift(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -20,8 +19,9 @@ def check_drift(lines: DataFrame, files: DataFrame) -> DataFrame:
     """
     recorded = F.coalesce(*[F.when(F.col("source") == source.name, F.lit(source.columns)) for source in SOURCES])
     known = files.where(F.col("source").isin(*SOURCES_BY_NAME)).withColumn("recorded", recorded)
-    unfit = [F.when(F.bool_or(misfits(F.col("text")[name], kind)), name) for name, kind in TYPED_COLUMNS.items()]
-    conflicts = named_fields(lines, known, list(TYPED_COLUMNS)).groupBy("file_id").agg(F.array(*unfit).alias("unfit"))
+    # A plain explode would make Spark check every line twice: once to see whether there is anything to explode.
+    unfit = named_fields(lines, known).select("file_id", F.explode_outer(unfit_columns()).alias("name")).dropna()
+    conflicts = unfit.groupBy("file_id").agg(F.collect_set("name").alias("unfit"))
     return (
         known.join(conflicts, "file_id", "left")
         .withColumns(
@@ -51,7 +51,7 @@ def load_with_schema_drift(spark: SparkSession, folder: str, root: str | None =
 
     def load(source: Source) -> None:
         accepted = verdicts.where(F.col("accepted") & (F.col("source") == source.name))
-        rows = named_fields(lines, accepted, source.columns)
+        rows = named_fields(lines, accepted)
         stamps = ["ingest_date", F.col("arrived_at").alias("loaded_at"), "file_id"]
         lake.table(source).append(rows.select(*typed_fields(source.schema), *stamps), load_name)
 

@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.functions.parsing import inferred_type, misfits
+from snaplake.functions.parsing import inferred_type
 from snaplake.lake import Lake
-from snaplake.schemas import ASSEMBLY, COMPONENT, COMPONENTS, MISSING, SOURCES, SOURCES_BY_NAME, TYPED_COLUMNS
+from snaplake.schemas import ASSEMBLY, COMPONENT, COMPONENTS, MISSING, SOURCES_BY_NAME
 from snaplake.session import side_by_side
-from snaplake.sources.landing import named_fields, read_landing_files, read_landing_lines, split_lines, typed_fields
+from snaplake.sources.landing import (
+    named_fields,
+    read_landing_files,
+    read_landing_lines,
+    split_lines,
+    text_of,
+    typed_fields,
+    unfit_columns,
+)
 
 QUARANTINE_TABLE = "quarantine"
 OTHER_SOURCES = "other"
 
-_FIELDS = list(dict.fromkeys(name for source in SOURCES for name in source.columns))
-
 
 def column_types(lines: DataFrame, files: DataFrame) -> DataFrame:
     """For each file and header column, the narrowest type that fits all its values, and how many there are."""
@@ -36,23 +42,15 @@ def column_types(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def check_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Every nonblank line with the first `reason` to reject it, or null, and the `column_name` of a bad value."""
-    text = F.col("text")
-    unfit_places = [
-        F.when(misfits(text[name], TYPED_COLUMNS[name]), F.col("positions")[_FIELDS.index(name)])
-        for name in TYPED_COLUMNS
-    ]
-    own_id = F.when(F.col("source") == COMPONENTS.name, text[COMPONENT]).otherwise(text[ASSEMBLY])
+    own_id = F.when(F.col("source") == COMPONENTS.name, text_of(COMPONENT)).otherwise(text_of(ASSEMBLY))
+    leftmost_unfit = F.get(unfit_columns(), 0)
     reason = (
         F.when(F.size("fields") != F.size("names"), "field_count")
         .when(F.coalesce(own_id, F.lit(MISSING)) == MISSING, "missing_id")
-        .when(F.col("leftmost_unfit").isNotNull(), "bad_value")
-    )
-    return (
-        named_fields(lines, files, _FIELDS)
-        .withColumn("leftmost_unfit", F.least(*unfit_places))
-        .withColumn("reason", reason)
-        .withColumn("column_name", F.expr("if(reason = 'bad_value', get(names, leftmost_unfit - 1), NULL)"))
+        .when(leftmost_unfit.isNotNull(), "bad_value")
     )
+    checked = named_fields(lines, files).withColumn("reason", reason)
+    return checked.withColumn("column_name", F.when(F.col("reason") == "bad_value", leftmost_unfit))
 
 
 def infer_landing_schemas(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,9 @@ from snaplake.sources.files import Files
 
 LANDING = "landing"
 
+# A line with more fields fails the job. The parser's own limit is low enough for lost line breaks to reach it.
+_MOST_FIELDS = 1_000_000
+
 _TYPES_BY_NAME = {name: data_type for data_type, name in TYPE_NAMES.items()}
 
 
@@ -57,6 +60,7 @@ class Extract:
             schema=StructType([StructField(name, StringType()) for name in self._names]),
             header=True,
             escape='"',
+            maxColumns=_MOST_FIELDS,
             # A part with another header is an error. Spark can only tell when no column had to be renamed.
             enforceSchema=self._names != self.header,
         )

@@ -6,18 +6,19 @@ only. `landing_lines.parquet` has the lines after each header.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snaplake.functions.parsing import csv_fields, field_at, parse_as
+from snaplake.functions.parsing import csv_fields, misfits, parse_as
+from snaplake.schemas import SOURCES, TYPED_COLUMNS
 from snaplake.sources.file_streams import stream_table
 
 FILES_SCHEMA = "file_id bigint, source string, ingest_date date, arrived_at timestamp_ntz, header string"
 LINES_SCHEMA = "line_id bigint, file_id bigint, line string"
 
+_SOURCE_COLUMNS = sorted({name for source in SOURCES for name in source.columns})
+
 
 def read_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files, each with its header split into the array `names`."""
@@ -43,17 +44,41 @@ def split_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     return listed.withColumn("fields", F.explode(F.array(csv_fields(F.col("line")))))
 
 
-def named_fields(lines: DataFrame, files: DataFrame, wanted: Sequence[str]) -> DataFrame:
-    """As `split_lines`, plus a struct `text` with the wanted fields, found by name in each file's own header.
+def named_fields(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """As `split_lines`, ready for `text_of`, `typed_fields` and `unfit_columns` to read fields by name.
 
-    `positions` has their places in the header, counted from 1, with 0 for a name the header lacks.
+    The names are looked up once per file, in its own header, and not once per line.
     """
-    positions = F.array(*[F.array_position("names", name).cast("int") for name in wanted])
-    split = split_lines(lines, files.withColumn("positions", positions))
-    fields = [field_at(F.col("fields"), F.col("positions")[index]).alias(name) for index, name in enumerate(wanted)]
-    return split.withColumn("text", F.struct(*fields))
+    places = [f"int(array_position(names, '{name}')) AS {_place(name)}" for name in _SOURCE_COLUMNS]
+    typed = ", ".join(f"struct({_place(name)} AS place, '{name}' AS name)" for name in TYPED_COLUMNS)
+    present = F.expr(f"sort_array(filter(array({typed}), column -> column.place > 0))")
+    return split_lines(lines, files.selectExpr("*", *places).withColumn("_typed", present))
+
+
+def text_of(name: str) -> Column:
+    """A line's field of this name; null if it is empty or absent."""
+    return _field(F.col(_place(name)))
 
 
 def typed_fields(schema: StructType) -> list[Column]:
-    """The columns of `schema`, read from the struct that `named_fields` adds; null where a value does not fit."""
-    return [parse_as(F.col("text")[field.name], field.dataType).alias(field.name) for field in schema]
+    """A line's fields as the columns of `schema`; null where a value does not fit."""
+    return [parse_as(text_of(field.name), field.dataType).alias(field.name) for field in schema]
+
+
+def unfit_columns() -> Column:
+    """The names of the columns in which a line has a value that their type cannot take, from left to right."""
+
+    def is_unfit(typed: Column) -> Column:
+        text = _field(typed["place"])
+        return F.coalesce(*[F.when(typed["name"] == name, misfits(text, kind)) for name, kind in TYPED_COLUMNS.items()])
+
+    return F.filter("_typed", is_unfit)["name"]
+
+
+def _field(place: Column) -> Column:
+    text = F.get("fields", place - 1)
+    return F.when(text != "", text)
+
+
+def _place(name: str) -> str:
+    return f"_place_of_{name}"

@@ -12,7 +12,7 @@ from snaplake.lake import Lake
 from snaplake.schemas import ASSEMBLY, BILLS, COMPONENT, SOURCES, Source
 from snaplake.session import side_by_side
 from snaplake.sources.file_streams import stream_files
-from snaplake.sources.landing import named_fields, read_landing_files, stream_landing_lines
+from snaplake.sources.landing import named_fields, read_landing_files, stream_landing_lines, typed_fields
 from snaplake.sources.staging import DATA_FILES, STAGING, dated_folders
 from snaplake.streaming.runner import append_available
 
@@ -45,7 +45,7 @@ def stream_landing_bill_slots(spark: SparkSession, folder: str, root: str | None
     A file must be listed, with its header, before the run that sees its lines.
     """
     files = read_landing_files(spark, folder).where(F.col("source") == BILLS.name)
-    bills = named_fields(stream_landing_lines(spark, folder), files, BILLS.columns).select("ingest_date", "text.*")
+    bills = named_fields(stream_landing_lines(spark, folder), files).select("ingest_date", *typed_fields(BILLS.schema))
     slots = slot_rows(bills, "ingest_date").where(is_filled(COMPONENT))
     rows = slots.selectExpr("ingest_date", ASSEMBLY, "slot", f"{COMPONENT} AS componente", "quantity AS quantidade")
     lake = Lake(spark, root)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from snaplake.lake import Lake
-from snaplake.session import SHARED_FOLDER_SETTING, build_session
+from snaplake.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import AS_IF_HUGE, settings, write_archive
 
@@ -16,7 +16,6 @@ from tests.support import AS_IF_HUGE, settings, write_archive
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A local session. Its time zone has daylight saving, on which no result may depend."""
-    scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         "snaplake-tests",
         {
@@ -24,9 +23,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Los_Angeles",
-            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
-            SHARED_FOLDER_SETTING: str(scratch / "shared"),
         },
     )
     session.sparkContext.setLogLevel("OFF")

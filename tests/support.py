@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from snaplake.duckdb_sql import find_sql
 from snaplake.lake.layers import LAKE, SERVING, VIEWS, Lake
 from snaplake.operators.skew import MIN_HOT_ROWS_SETTING
-from snaplake.schemas import MISSING, SLOTS, SOURCES
+from snaplake.schemas import BILLS, MISSING, SLOTS, SOURCES, Source
 
 DAY_1, DAY_2, DAY_3 = date(2024, 1, 30), date(2024, 1, 31), date(2024, 2, 1)
 
@@ -160,6 +160,19 @@ def sql_records(folder: str, sql: str) -> list[dict]:
         return connection.sql(sql).to_arrow_table().to_pylist()
 
 
+def current_records(folder: str, source: Source) -> list[dict]:
+    return sql_records(folder, f"FROM {source.name} QUALIFY ingest_date = max(ingest_date) OVER ()")
+
+
+def parts_of(folder: str) -> dict[str, set[str]]:
+    """The components that each assembly's current bills name."""
+    parts = defaultdict(set)
+    for row in current_records(folder, BILLS):
+        if row["tube_assembly_id"] is not None:
+            parts[row["tube_assembly_id"]] |= {row[f"component_id_{slot}"] for slot in SLOTS} - {None, MISSING}
+    return dict(parts)
+
+
 def assert_rows(rows: DataFrame, expected: Iterable[tuple]) -> None:
     """The same rows, as often each, in any order; floats may differ by rounding."""
     actual, expected = (sorted(map(_plain, side), key=_sort_key) for side in (records(rows), expected))

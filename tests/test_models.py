@@ -22,18 +22,13 @@ from snaplake.models.supplier_pricing import discount_curves, price_indexes
 from snaplake.models.supplier_suggestions import recommend_suppliers
 from snaplake.schemas import BILLS, COMPONENTS, QUOTES, SOURCES
 from snaplake.store import read_current, read_snapshots
-from tests.support import assert_rows, bill, component, frame, quote, records, sql_records, write_archive
-from tests.test_similar_bills import parts_of
-
-
-def current(folder, source):
-    return sql_records(folder, f"FROM {source.name} QUALIFY ingest_date = max(ingest_date) OVER ()")
+from tests.support import assert_rows, bill, component, current_records, frame, parts_of, quote, records, write_archive
 
 
 def usable_quotes(folder):
     return [
         row
-        for row in current(folder, QUOTES)
+        for row in current_records(folder, QUOTES)
         if row["quote_date"] and (row["quantity"] or 0) > 0 and 0 < (row["cost"] or 0) < math.inf
     ]
 
@@ -55,7 +50,7 @@ def test_every_later_quote_gets_a_price_that_its_own_cost_does_not_affect(spark,
     assert_rows(priced.select(QUOTES.columns), [tuple(row[name] for name in QUOTES.columns) for row in later])
     assert all(0 < row.predicted_cost < math.inf for row in priced.collect())
 
-    tables = {source.name: current(odd_archive, source) for source in SOURCES}
+    tables = {source.name: current_records(odd_archive, source) for source in SOURCES}
     for row in tables[QUOTES.name]:
         if row["cost"] and row["quote_date"] and row["quote_date"] >= TRAINING_ENDS:
             row["cost"] *= 50
@@ -123,7 +118,7 @@ def test_size_classes_with_few_and_odd_components(spark):
 
 def suppliers_asked(folder):
     earlier, later = defaultdict(set), defaultdict(set)
-    for row in current(folder, QUOTES):
+    for row in current_records(folder, QUOTES):
         if None not in (row["tube_assembly_id"], row["supplier"], row["quote_date"]):
             (earlier if row["quote_date"] < TRAINING_ENDS else later)[row["tube_assembly_id"]].add(row["supplier"])
     return earlier, later

@@ -3,6 +3,7 @@
 import pytest
 
 from snaplake.cli import main
+from snaplake.jobs import JOBS
 from snaplake.lake import Lake
 from snaplake.plans import refresh, serving
 from snaplake.plans.loading import reload_extracts
@@ -191,3 +192,24 @@ def test_the_command_line_runs_the_same_steps_one_by_one(spark, root, monkeypatc
     assert "C-2" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="takes no --root"):
         main(["run", "quote_coverage", str(root), "--root", str(root)])
+
+
+def test_the_command_line_streams_imports_and_maintains(spark, root, monkeypatch, capsys):
+    def output_of(*arguments):
+        main(list(map(str, arguments)))
+        return capsys.readouterr().out
+
+    monkeypatch.setattr("snaplake.cli.build_session", lambda: spark)
+    assert "double" in output_of("convert", root, COMPONENTS.name)
+    for day in (DAY_1, DAY_2):
+        for source in (QUOTES, BILLS, COMPONENTS):
+            output_of("stage", root, source.name, "--day", day)
+    output_of("load-new", root)
+    copy = root / "copy"
+    output_of("import", copy, root)
+    output_of("rebuild", copy)
+    assert_both_days_are_in_once(spark, copy)
+    assert str(DAY_1) in output_of("backfill", copy, DAY_1)
+    assert output_of("maintain", copy, "--keep", 1).count("expired") == 2
+    assert len(output_of("reclaimable", copy).splitlines()) == 2
+    assert len(output_of("jobs").splitlines()) == len(JOBS)

@@ -7,22 +7,8 @@ import pytest
 
 from snaplake.analytics.similar_bills import assembly_families, kits, nearest_quoted_assembly
 from snaplake.operators.graph import connected_components
-from snaplake.schemas import BILLS
-from tests.support import assert_rows, bill, frame, quote, sql_records, write_archive
-
-PARTS_SQL = """
-    SELECT tube_assembly_id, [part FOR part IN flatten(list(parts)) IF part != 'NA'] AS parts
-    FROM (
-        SELECT tube_assembly_id, list_value(*COLUMNS('component_id_')) AS parts FROM bill_of_materials
-        QUALIFY ingest_date = max(ingest_date) OVER ()
-    )
-    WHERE tube_assembly_id IS NOT NULL GROUP BY 1
-"""
-QUOTED_SQL = "SELECT tube_assembly_id FROM price_quote QUALIFY ingest_date = max(ingest_date) OVER ()"
-
-
-def parts_of(folder):
-    return {row["tube_assembly_id"]: set(row["parts"]) for row in sql_records(folder, PARTS_SQL)}
+from snaplake.schemas import BILLS, QUOTES
+from tests.support import assert_rows, bill, current_records, frame, parts_of, quote, write_archive
 
 
 def flood_fill(edges):
@@ -85,7 +71,7 @@ def wide_archive(tmp_path_factory):
 def test_the_nearest_quoted_assembly_is_exact(spark, any_size, request, archive):
     folder = request.getfixturevalue(archive)
     sets = {name: parts for name, parts in parts_of(folder).items() if parts}
-    quoted = {row["tube_assembly_id"] for row in sql_records(folder, QUOTED_SQL)} & sets.keys()
+    quoted = {row["tube_assembly_id"] for row in current_records(folder, QUOTES)} & sets.keys()
     expected = []
     for name in sets.keys() - quoted:
         negated, nearest = min((-len(sets[name] & sets[q]) / len(sets[name] | sets[q]), q) for q in quoted)

@@ -54,6 +54,11 @@ def test_a_salted_join_spreads_a_hot_key_that_lies_in_one_partition(spark, rows,
     assert largest_share(salted_join(rows.coalesce(1), rows.groupBy("key").count(), ["key"], "left")) < 0.3
 
 
+def test_a_rerun_task_gives_every_row_the_same_salt_in_any_order(rows, wide):
+    hot = find_hot_keys(rows, ["key"])
+    assert_rows(hot.split(rows.sortWithinPartitions("value"), "salt"), hot.split(rows, "salt").collect())
+
+
 def test_a_many_to_many_join_spreads_the_hot_keys_of_both_sides(spark, rows, wide):
     key = "CASE WHEN id < 12 THEN 'hot' WHEN id < 200 THEN '3' ELSE string(id) END AS key"
     others = spark.range(240, numPartitions=2).selectExpr(key, "id AS other")
@@ -107,8 +112,9 @@ def test_the_running_share_never_falls_and_ends_at_one(spark, wide):
     assert shares == pytest.approx([running / sum(amounts) for running in accumulate(amounts)])
 
 
-def test_the_shared_folder_is_the_one_the_session_names(spark):
-    assert shared_folder(spark) == spark.conf.get(SHARED_FOLDER_SETTING)
+def test_the_shared_folder_is_the_one_the_session_names(spark, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", {SHARED_FOLDER_SETTING: "hdfs:///shared/"}.get)
+    assert shared_folder(spark) == "hdfs:///shared"
 
 
 def test_a_cluster_without_a_shared_folder_gets_no_local_one(spark, monkeypatch):

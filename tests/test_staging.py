@@ -77,6 +77,24 @@ def test_a_file_without_lines_gives_an_empty_load(spark, tmp_path):
     assert (rows.schema, rows.count()) == (COMPONENTS.schema, 0)
 
 
+@pytest.mark.parametrize(
+    ("header", "lines", "costs"),
+    [
+        ("unknown,names", ["1,2", "3"], [None, None]),
+        ("cost", ['""', "1", "cost"], [None, 1.0, None]),
+        ('"cost",,"a,b",', ["1,2,3,4"], [1.0]),
+        ("cost,_corrupt_record,_metadata", ["1,2,3", "2"], [1.0, 2.0]),
+        ("cost", ["1" + ",x" * 30_000], [1.0]),
+        ("supplier,cost", ["x" * 2_000_000 + ",1"], [1.0]),
+    ],
+    ids=["no known column", "one column", "quoted and empty names", "reserved names", "overlong line", "huge field"],
+)
+def test_odd_files_keep_all_their_lines(spark, tmp_path, header, lines, costs):
+    land(tmp_path, DAY_1, "price_quote.csv", header, *lines)
+    staged = read_staged(spark, stage_day(spark, str(tmp_path), QUOTES, DAY_1))
+    assert_rows(staged.select("cost"), [(cost,) for cost in costs])
+
+
 def test_parts_with_different_headers_fail_and_leave_no_folder(spark, tmp_path):
     land(tmp_path, DAY_1, "price_quote.csv/a.csv", "cost,quantity", "1,2")
     land(tmp_path, DAY_1, "price_quote.csv/b.csv", "quantity,cost", "2,1")
