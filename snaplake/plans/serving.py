@@ -17,8 +17,8 @@ from snaplake.functions.values import all_present
 from snaplake.lake import Lake
 from snaplake.operators.ordering import sort_evenly
 from snaplake.operators.reshape import nest
-from snaplake.operators.skew import many_to_many_join, salted_join
-from snaplake.schemas import ASSEMBLY, BILLS, COMPONENT, COMPONENTS, QUOTES, Source
+from snaplake.operators.skew import many_to_many_join, salted_join, spread_out
+from snaplake.schemas import ASSEMBLY, BILLS, COMPONENT, COMPONENTS, QUOTES, SOURCES, Source
 from snaplake.store import read_current, read_snapshots
 
 UNPIVOTED_TABLE = "bill_of_materials_unpivot"
@@ -88,9 +88,9 @@ def rebuild_serving(lake: Lake) -> None:
             return table.read()
         return table.publish(rows(), built_from=built_from)
 
-    slots = rebuild(UNPIVOTED_TABLE, [BILLS], lambda: unpivot_bills(lake.current(BILLS)))
+    slots = rebuild(UNPIVOTED_TABLE, [BILLS], lambda: unpivot_bills(spread_out(lake.current(BILLS))))
     nested = rebuild(NESTED_TABLE, [BILLS, COMPONENTS], lambda: nest_components(slots, lake.current(COMPONENTS)))
-    rebuild(DASHBOARD_TABLE, [BILLS, COMPONENTS, QUOTES], lambda: attach_components(lake.current(QUOTES), nested))
+    rebuild(DASHBOARD_TABLE, SOURCES, lambda: attach_components(spread_out(lake.current(QUOTES)), nested))
 
 
 def publish_dashboard_table(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from snaplake.operators.ordering import group_medians, sort_evenly, with_position, with_previous, with_running_share
-from snaplake.operators.skew import find_hot_keys, many_to_many_join, salted_join, with_group_totals
+from snaplake.operators.skew import find_hot_keys, many_to_many_join, salted_join, spread_out, with_group_totals
 from snaplake.session import SHARED_FOLDER_SETTING, shared_folder
 from tests.support import assert_rows, frame, largest_share, plan_of, settings
 
@@ -112,6 +112,11 @@ def test_the_running_share_never_falls_and_ends_at_one(spark, wide):
     assert shares == pytest.approx([running / sum(amounts) for running in accumulate(amounts)])
 
 
+@pytest.mark.parametrize(("size", "is_shuffled"), [(10, False), (300_000, True), (10**12, False)])
+def test_only_a_middling_input_is_spread_over_the_cores(spark, size, is_shuffled):
+    assert ("Exchange" in plan_of(spread_out(spark.range(size, numPartitions=1)))) == is_shuffled
+
+
 def test_the_shared_folder_is_the_one_the_session_names(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", {SHARED_FOLDER_SETTING: "hdfs:///shared/"}.get)
     assert shared_folder(spark) == "hdfs:///shared"
