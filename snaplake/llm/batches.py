@@ -23,9 +23,13 @@ class Words(NamedTuple):
 
 
 def in_slices(batches: Iterable[pa.RecordBatch], name: str, size: int = 2_000_000) -> Batches:
-    """The same rows in batches that hold about `size` bytes of the named column. A longer value is never cut."""
+    """The same rows in batches that hold about `size` bytes, or list elements, of the named column.
+
+    A longer value is never cut.
+    """
     for batch in batches:
-        lengths = pc.binary_length(batch[name]).fill_null(0).to_numpy()
+        length_of = pc.list_value_length if pa.types.is_list(batch[name].type) else pc.binary_length
+        lengths = length_of(batch[name]).fill_null(0).to_numpy()
         starts = np.flatnonzero(np.diff(offsets_of(lengths)[:-1] // size, prepend=-1))
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)

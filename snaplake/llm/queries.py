@@ -10,21 +10,40 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.llm import quality_rules
+from snaplake.llm.embedding_dedup import embedding_groups
+from snaplake.llm.html_extraction import main_text
 from snaplake.llm.jaccard_join import jaccard_groups
+from snaplake.llm.license_scan import license_matches
 from snaplake.llm.packing import cut_into_pieces, place_pieces
+from snaplake.llm.piece_sampling import encode_sampled
 from snaplake.llm.secret_scan import secret_spans
 from snaplake.llm.token_ids import vocabulary_path
+from snaplake.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
 from snaplake.session import cut_lineage
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 SEQUENCE_LENGTH = 1024
 
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's sampled SentencePiece `ids`, their number, and whether they decode to exactly its text."""
+    encoded = encode_sampled(read_table(spark, folder, "documents"), vocabulary_path(PIECE_VOCABULARY))
+    return encoded.withColumn("n_pieces", F.array_size("ids").cast("long"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of copies: those linked by a Jaccard similarity of 0.8 or more on five-word shingles."""
     return jaccard_groups(read_table(spark, folder, "documents"))
@@ -50,6 +69,11 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed or blocked: by a rule, or by models of the URLs that the rules decide."""
+    return filter_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, whether it is `kept`, and which of its language's and source's fences it broke."""
     documents = read_table(spark, folder, "documents").select("doc_id", "lang", "source", "text")
@@ -72,3 +96,26 @@ def packing_plan(documents: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The `packing_plan` of all documents."""
     return packing_plan(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of links, at a cosine of 0.95 or more, and its group."""
+    return embedding_groups(read_table(spark, folder, "embeddings"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page, and its length."""
+    texts = read_table(spark, folder, "pages").select("page_id", "url", main_text(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def license_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document the `licenses` found, the best `coverage` of a template, and all `matches` with their spans."""
+    found = read_table(spark, folder, "documents").select("doc_id", license_matches(F.col("text")).alias("matches"))
+    return found.select(
+        "doc_id",
+        F.array_join(F.sort_array(F.array_distinct("matches.license")), ",").alias("licenses"),
+        F.size("matches").cast("long").alias("n_matches"),
+        F.coalesce(F.array_max("matches.coverage"), F.lit(0.0)).alias("coverage"),
+        "matches",
+    )
