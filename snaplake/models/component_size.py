@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from snaplake.functions.values import all_present, is_positive
 from snaplake.models.regression import fit_linear
+from snaplake.operators.skew import find_hot_keys, with_group_totals
 from snaplake.operators.snapshots import greatest_per_key
-from snaplake.quality.columns import CLASS_COLUMNS, FLAG_COLUMNS, with_real_types
+from snaplake.quality.columns import CLASS_COLUMNS, DIMENSION_COLUMNS, FLAG_COLUMNS, with_real_types
 from snaplake.schemas import COMPONENT, COMPONENTS
 from snaplake.session import cut_lineage
 from snaplake.store import read_current
@@ -18,11 +19,10 @@ from snaplake.store import read_current
 SIZE_CLASSES = 8
 
 _SIZES = ["height_over_tube", "weight"]
-_DIMENSIONS = ["height_over_tube", "bolt_pattern_long", "bolt_pattern_wide", "base_diameter", "shoulder_diameter"]
 
-# A class gets a level of its own when it has this many training rows and is among this many most common.
-_LEAST_CLASS_ROWS = 3
-_MOST_CLASS_LEVELS = 64
+# A class's means count as if it had this many more rows at the overall mean, which pulls in the rare classes.
+_CLASS_PRIOR = 0.5
+_FOLDS = 5
 
 # K-means can settle on a poor split. It is started anew, a few times at most, while more of the spread remains.
 _ACCEPTED_SPREAD = 0.2
@@ -32,17 +32,22 @@ _STARTS = 5
 def estimate_weights(components: DataFrame, held_out: Column) -> DataFrame:
     """`known_weight` and `predicted_weight` for the components that have no weight or are `held_out` of training.
 
-    Weight grows with a product of lengths, so its log is fitted as a linear function of the logs of the
-    dimensions, with a level for each common class and for each dimension being absent.
+    Weight grows with a product of lengths, so its log is first fitted as a linear function of the logs of the
+    dimensions. A second fit adds how each of a component's classes differs from that. The classes' means are joined
+    to the rows rather than held in the model, so there may be any number of them.
     """
     typed = with_real_types(components.where(all_present(COMPONENT)))
-    rows = cut_lineage(typed.withColumn("known_weight", F.when(is_positive("weight"), F.col("weight"))))
-    is_training = F.col("known_weight").isNotNull() & ~held_out
-    training = rows.where(is_training)
-    features = {**_dimension_features(), **_class_features(training)}
-    fit = fit_linear(training, features, F.log("known_weight"))
-    predicted = F.exp(fit.clip(fit.predict(features))) if fit else F.lit(None).cast("double")
-    return rows.where(~is_training).select(COMPONENT, "known_weight", predicted.alias("predicted_weight"))
+    known = typed.withColumn("known_weight", F.when(is_positive("weight"), F.col("weight")))
+    rows = cut_lineage(known.withColumn("is_training", F.col("known_weight").isNotNull() & ~held_out))
+    features, label, predicted = _dimension_features(), F.log("known_weight"), F.lit(None).cast("double")
+    if by_size := fit_linear(rows.where("is_training"), features, label):
+        expected = by_size.predict(features)
+        middle = rows.where("is_training").agg(F.avg(label)).first()[0]
+        rows, class_means = _with_class_means(rows, {"residual": label - expected, "size": expected - middle})
+        features |= {name: F.col(name) for name in class_means}
+        fit = fit_linear(rows.where("is_training"), features, label)
+        predicted = F.exp(fit.clip(fit.predict(features)))
+    return rows.where("NOT is_training").select(COMPONENT, "known_weight", predicted.alias("predicted_weight"))
 
 
 def size_classes(components: DataFrame, classes: int = SIZE_CLASSES) -> DataFrame:
@@ -80,23 +85,33 @@ def cluster_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def _dimension_features() -> dict[str, Column]:
     features = {name: F.expr(f"if({name}, 1d, 0d)") for name in FLAG_COLUMNS}
-    for name in _DIMENSIONS:
+    for name in DIMENSION_COLUMNS:
         features[f"log {name}"] = F.when(is_positive(name), F.log(name)).otherwise(0.0)
         features[f"no {name}"] = F.when(is_positive(name), 0.0).otherwise(1.0)
     return features
 
 
-def _class_features(training: DataFrame) -> dict[str, Column]:
-    common = (
-        training.unpivot([], CLASS_COLUMNS, "name", "value")
-        .dropna()
-        .groupBy("name", "value")
-        .count()
-        .where(F.col("count") >= _LEAST_CLASS_ROWS)
-        .orderBy(F.desc("count"), "name", "value")
-        .take(_MOST_CLASS_LEVELS)
-    )
-    return {f"{name} is {value}": F.col(name).eqNullSafe(value).cast("double") for name, value, _ in common}
+def _with_class_means(rows: DataFrame, values: dict[str, Column]) -> tuple[DataFrame, list[str]]:
+    """Add, per class column, the means of `values` over the class's training rows; and name them.
+
+    A training row's own fold is left out, so that the means tell no more about it than about a new component.
+    """
+    fold = F.when(F.col("is_training"), F.pmod(F.xxhash64(COMPONENT), F.lit(_FOLDS)))
+    result, names = rows.withColumns({**values, "rows": F.lit(1.0), "fold": fold}), []
+    totals = {
+        f"{name}_{fold}": F.sum(F.when(F.col("fold") == fold, F.col(name)).otherwise(0.0))
+        for name in [*values, "rows"]
+        for fold in range(_FOLDS)
+    }
+
+    def of_other_folds(name: str) -> Column:
+        return F.expr(" + ".join(f"if(fold <=> {fold}, 0, {name}_{fold})" for fold in range(_FOLDS)))
+
+    for key in CLASS_COLUMNS:
+        means = {f"{key}_{name}": of_other_folds(name) / (of_other_folds("rows") + _CLASS_PRIOR) for name in values}
+        result = with_group_totals(result, [key], totals, find_hot_keys(rows, [key])).withColumns(means).drop(*totals)
+        names += means
+    return cut_lineage(result), names
 
 
 def _best_of_several_starts(points: DataFrame, classes: int, total_spread: float) -> KMeansModel:

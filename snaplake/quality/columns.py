@@ -16,6 +16,7 @@ TYPED_TABLE = "typed_components"
 
 CLASS_COLUMNS = ["component_type_id", "type", "connection_type_id", "outside_shape", "base_type"]
 MEASURE_COLUMNS = ["bolt_pattern_long", "bolt_pattern_wide", "base_diameter", "shoulder_diameter", "weight"]
+DIMENSION_COLUMNS = ["height_over_tube", "bolt_pattern_long", "bolt_pattern_wide", "base_diameter", "shoulder_diameter"]
 FLAG_COLUMNS = ["groove", "unique_feature", "orientation"]
 
 

@@ -167,3 +167,19 @@ def test_planted_price_levels_and_discounts_are_recovered(spark):
     quotes = frame(spark, rows, QUOTES.schema)
     assert_rows(price_indexes(quotes), [("dear", 9, 2.0), ("cheap", 9, 0.5)])
     assert_rows(discount_curves(quotes), [("dear", 3, 9, 0.8), ("cheap", 3, 9, 0.8)])
+
+
+def test_weights_are_learned_for_any_number_of_classes(spark, any_size):
+    random = np.random.default_rng(0)
+    density, typical_height = np.exp(random.normal(0, 1, 400)), np.exp(random.normal(3, 0.5, 400))
+    rows = []
+    for number in range(8000):
+        kind = random.integers(400)
+        height = typical_height[kind] * np.exp(random.normal(0, 0.3))
+        weight = f"{density[kind] * height:.4f}"
+        rows.append(component(f"C-{number}", component_type_id=f"CP-{kind}", height_over_tube=height, weight=weight))
+    held_out = F.col("component_id").endswith("0")
+    estimates = records(estimate_weights(frame(spark, rows, COMPONENTS.schema), held_out))
+    middle = median(float(row["weight"]) for row in rows)
+    error = log_error((row["predicted_weight"], row["known_weight"]) for row in estimates)
+    assert error <= 0.1 * log_error((middle, row["known_weight"]) for row in estimates)
