@@ -1,20 +1,27 @@
 """Frequent item sets and nearest neighbours, for the small sets that bills of materials are.
 
 Both count or look up the subsets of each set instead of pairing sets up. Their work is thus linear in the
-number of sets, even when one item is in nearly all of them.
+number of sets, even when one item is in nearly all of them. Sets with too many subsets for that are paired, but
+only with those that share several of their rarest items.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import combinations
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaplake.operators.ordering import with_group_rank
-from snaplake.operators.skew import salted_join, with_group_totals
+from snaplake.operators.skew import many_to_many_join, salted_join, with_group_totals
 from snaplake.session import cut_lineage
 
-# A set of this size has 638 subsets of at least half its size. Larger sets are matched by their rarest items.
+# A set of this size has 638 subsets of at least half its size. Larger sets are matched by combinations of items.
 WIDEST_ENUMERATED = 10
+_COMBINED = 4
 
 
 def with_subsets(sets: DataFrame, least_size: Column) -> DataFrame:
@@ -59,7 +66,7 @@ def nearest_sets(members: DataFrame, threshold: float) -> DataFrame:
     sized = cut_lineage(with_group_totals(members, ["id"], {"size": F.count("*")}))
     found = _match_by_subsets(sized.where(F.col("size") <= WIDEST_ENUMERATED), threshold)
     if not sized.where(F.col("size") > WIDEST_ENUMERATED).isEmpty():
-        found = found.unionByName(_match_by_rare_items(sized, threshold))
+        found = found.unionByName(_match_by_combinations(sized, threshold))
     similarity = F.col("shared") / (F.col("size") + F.col("nearest_size") - F.col("shared"))
     best = (
         found.withColumn("similarity", similarity)
@@ -87,35 +94,93 @@ def _match_by_subsets(members: DataFrame, threshold: float) -> DataFrame:
     return matches.select("id", "size", "smallest.*", F.size("subset").alias("shared"))
 
 
-def _match_by_rare_items(members: DataFrame, threshold: float) -> DataFrame:
-    """The overlaps of the pairs that involve a wide set, by prefix filtering (Bayardo et al., WWW 2007).
+def wide_candidates(members: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Which `set` each id has, and the pairs of sets, one of them wide, that may reach the threshold.
 
-    With items ordered rarest first, two sets that are similar enough must share one of their leading items.
+    Equal sets are collapsed first. With items ordered rarest first, two sets that are similar enough must share
+    not just one of their leading items but a combination of several, which unrelated sets all but never do.
     """
-    is_wide = F.col("size") > WIDEST_ENUMERATED
     members = members.where(F.col("size") > WIDEST_ENUMERATED * threshold)
-    ranked = with_group_rank(with_group_totals(members, ["item"], {"uses": F.count("*")}), ["id"], ["uses", "item"])
-    leading = cut_lineage(ranked.where(F.col("rank") <= F.col("size") - _least_overlap(threshold) + 1))
-    wanted = leading.where("NOT is_candidate").select("id", "size", "item")
-    offered = leading.where("is_candidate")
-
-    def as_nearest(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("id AS nearest", "size AS nearest_size", "item")
-
-    from_wide = salted_join(as_nearest(offered), wanted.where(is_wide), ["item"])
-    to_wide = salted_join(wanted.where(~is_wide), as_nearest(offered.where(is_wide)), ["item"])
-    pairs = (
-        from_wide.unionByName(to_wide)
+    shared = with_group_totals(members, ["item"], {"uses": F.count("*")}).where("uses > 1")
+    items = F.sort_array(F.collect_list(F.struct("uses", "item")))["item"].alias("items")
+    sets = shared.groupBy("id", "is_candidate", "size").agg(items)
+    sets = cut_lineage(sets.withColumn("set", F.sha2(F.to_json(F.struct("size", "items")), 256)))
+    distinct = cut_lineage(sets.groupBy("set", "is_candidate").agg(F.expr("min(struct(id, size, items)) AS least")))
+    distinct = distinct.select("set", "is_candidate", "least.*")
+    signed = cut_lineage(_with_signatures(distinct, threshold))
+    wanted = signed.where("NOT is_candidate").select("signature", "set", "size")
+    offered = signed.where("is_candidate").selectExpr("signature", "set AS nearest_set", "size AS nearest_size")
+    pairs = cut_lineage(
+        many_to_many_join(wanted, offered, ["signature"])
         .where(F.least("size", "nearest_size") >= F.greatest("size", "nearest_size") * threshold)
-        .drop("item")
+        .select("set", "nearest_set")
         .distinct()
     )
-    return (
-        salted_join(members.where("NOT is_candidate").select("id", "item"), pairs, ["id"])
-        .join(as_nearest(members.where("is_candidate")), ["nearest", "item"], "semi")
-        .groupBy("id", "size", "nearest", "nearest_size")
-        .agg(F.count("*").alias("shared"))
+    nearest = distinct.where("is_candidate").selectExpr(
+        "set AS nearest_set", "id AS nearest", "size AS nearest_size", "items AS nearest_items"
     )
+    own = distinct.where("NOT is_candidate").select("set", "size", "items")
+    return sets, salted_join(salted_join(pairs, nearest, ["nearest_set"]), own, ["set"])
+
+
+def _match_by_combinations(members: DataFrame, threshold: float) -> DataFrame:
+    """The best overlap of each set among the pairs that involve a wide set."""
+    sets, pairs = wide_candidates(members, threshold)
+    scored = pairs.withColumn("shared", F.size(F.array_intersect("items", "nearest_items")))
+    ranking = "struct(-shared / (size + nearest_size - shared), nearest, nearest_size, shared)"
+    best = scored.groupBy("set").agg(F.expr(f"min({ranking}) AS best"))
+    matches = salted_join(sets.where("NOT is_candidate").select("id", "size", "set"), best, ["set"])
+    return matches.select("id", "size", "best.nearest_size", "best.nearest", "best.shared")
+
+
+def _with_signatures(sets: DataFrame, threshold: float) -> DataFrame:
+    """One row per `signature`: a combination of leading items, tagged so that it meets only the other side's.
+
+    Items are split into classes, as many as the smaller set of a pair allows, and combined within them. A prefix
+    goes on until a set that has none of its combinations would lack too many of its items.
+    """
+    share = threshold / (1 + threshold)
+
+    # Defined in here so that they travel with the task, and executors need not have this package.
+    def at_least(number: float) -> int:
+        return math.ceil(number - 1e-9)
+
+    def band_of(size: int) -> int:
+        low_bits = max(size.bit_length() - 2, 0)
+        return size >> low_bits << low_bits
+
+    def leading(items: list[int], overlap: int, band: int) -> Iterator[tuple[int, ...]]:
+        least_overlap = at_least(2 * share * band)
+        others = min(_COMBINED, least_overlap) - 1
+        classes, seen, spare = max((least_overlap - 1) // (_COMBINED - 1), 1), defaultdict(list), len(items) - overlap
+        for item in items:
+            if spare < 0:
+                return
+            earlier = seen[item % classes]
+            yield from ((band, item, *some) for some in combinations(earlier, others))
+            spare -= len(earlier) >= others
+            earlier.append(item)
+
+    def signatures(items: list[int], size: int, is_candidate: bool) -> Iterator[int]:
+        for found in leading(items, at_least(share * (size + max(size, WIDEST_ENUMERATED + 1))), band_of(size)):
+            yield hash((is_candidate, *found))
+        if size > WIDEST_ENUMERATED:
+            least_partner = at_least(threshold * size)
+            for band in set(map(band_of, range(least_partner, size + 1))):
+                for found in leading(items, at_least(share * (size + max(band, least_partner))), band):
+                    yield hash((not is_candidate, *found))
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                rows = batch.slice(start, 500)
+                found = map(signatures, *(rows[name].to_pylist() for name in ("items", "size", "is_candidate")))
+                lists = pa.array([list(set(each)) for each in found], pa.list_(pa.int64()))
+                yield rows.drop_columns("items").append_column("signatures", lists)
+
+    hashed = sets.select("set", "is_candidate", "size", F.expr("transform(items, item -> xxhash64(item)) AS items"))
+    signed = hashed.mapInArrow(sign, "set string, is_candidate boolean, size long, signatures array<long>")
+    return signed.select("set", "is_candidate", "size", F.explode("signatures").alias("signature"))
 
 
 def _least_overlap(threshold: float) -> Column:

@@ -7,6 +7,7 @@ import pytest
 
 from snaplake.analytics.similar_bills import assembly_families, kits, nearest_quoted_assembly
 from snaplake.operators.graph import connected_components
+from snaplake.operators.itemsets import nearest_sets, wide_candidates
 from snaplake.schemas import BILLS, QUOTES
 from tests.support import assert_rows, bill, current_records, frame, parts_of, quote, write_archive
 
@@ -80,6 +81,38 @@ def test_the_nearest_quoted_assembly_is_exact(spark, any_size, request, archive)
     assert_rows(nearest_quoted_assembly(spark, folder), expected)
 
 
+def members_of(spark, sets):
+    rows = [
+        (str(number), f"C-{item}", number % 2 == 0, len(items)) for number, items in enumerate(sets) for item in items
+    ]
+    return frame(spark, rows, "id string, item string, is_candidate boolean, size long")
+
+
+def test_twice_the_wide_sets_make_about_twice_the_pairs(spark):
+    def pairs(count):
+        random, sets = Random(count), []
+        for _ in range(count // 2):
+            items = random.sample(range(200), 14)
+            sets += [items[:12], items[2:]]
+        return wide_candidates(members_of(spark, sets + sets[:2] * 200), 0.5)[1].count()
+
+    assert 500 <= pairs(1000) < 650 and 1000 <= pairs(2000) < 1500
+
+
+def test_sets_of_all_sizes_find_their_nearest(spark):
+    random, sets = Random(1), []
+    for size in [*range(4, 40), 64, 100, 300] * 4:
+        items = random.sample(range(6 * size), 2 * size)
+        skipped = random.randint(0, size // 3)
+        sets += random.sample([items[:size], items[skipped : skipped + size + random.randint(0, size)]], 2)
+    expected = []
+    for number, items in list(enumerate(map(set, sets)))[1::2]:
+        others = ((str(other), set(sets[other])) for other in range(0, len(sets), 2))
+        negated, nearest = min((-len(items & theirs) / len(items | theirs), other) for other, theirs in others)
+        expected.append((str(number), len(items), *((nearest, -negated) if -negated >= 0.5 else (None, None))))
+    assert_rows(nearest_sets(members_of(spark, sets).drop("size"), 0.5), expected)
+
+
 def test_a_kit_must_be_in_one_bill_and_an_assembly_counts_once(spark):
     a, b, c = ("A", "1"), ("B", "1"), ("C", "1")
     bills = [bill("1", a, b), bill("1", b, a, c), bill("2", a, b, a), bill("3", a), bill("3", c), bill(None, a, c)]
