@@ -18,7 +18,7 @@ from snaplake.store import open_store
 MASTER_TABLE = "component_master"
 
 
-def merge_components(master: DataFrame | None, loads: DataFrame, newest_day: date | None) -> DataFrame:
+def merge_components(master: DataFrame | None, loads: DataFrame, earlier: list[date], days: list[date]) -> DataFrame:
     """Upsert loads into the master: per id the row of the newest day and load, the greatest if there are several.
 
     The master keeps that row's `loaded_at`, so a late or repeated load loses to what is already there.
@@ -30,7 +30,7 @@ def merge_components(master: DataFrame | None, loads: DataFrame, newest_day: dat
         rows = rows.unionByName(master.drop("active"))
     ranking = ["last_seen", "loaded_at", *COMPONENTS.attributes]
     merged = greatest_per_key(rows, COMPONENT, ranking, first_seen=F.min("first_seen"))
-    active = (F.col("last_seen") == F.lit(newest_day)).alias("active")
+    active = (F.col("last_seen") == F.lit(max([*earlier, *days], default=None))).alias("active")
     return merged.select(*COMPONENTS.columns, "first_seen", "last_seen", active, "loaded_at")
 
 

@@ -14,8 +14,8 @@ from snaplake.store import Store
 
 DAYS_PER_MERGE = 5
 
-# Takes the stored table (None before the first merge), new rows and the newest day seen; returns the new table.
-Merge = Callable[[DataFrame | None, DataFrame, date | None], DataFrame]
+# Takes the stored table (None before the first merge), the rows of some days, the days merged before and those days.
+Merge = Callable[[DataFrame | None, DataFrame, list[date], list[date]], DataFrame]
 
 
 def merge_new_days(
@@ -33,8 +33,8 @@ def merge_new_days(
     if not batches and not table.exists:
         batches = [[]]
     for days in batches:
+        earlier = sorted(map(date.fromisoformat, merged))
         merged = {**merged, **{str(day): marks[day] for day in days}}
         rows = store.history(source).where(F.col("ingest_date").isin(days))
-        newest_day = max(map(date.fromisoformat, merged), default=None)
-        table.publish(merge(table.read() if table.exists else None, rows, newest_day), merged_days=merged)
+        table.publish(merge(table.read() if table.exists else None, rows, earlier, days), merged_days=merged)
     return table.read()
