@@ -6,14 +6,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
 from snaplake.functions.days import utc_now
 from snaplake.jobs import JOBS
 from snaplake.lake import Lake
-from snaplake.plans import backfill, loading, maintenance, refresh, serving
+from snaplake.plans import backfill, corrections, loading, maintenance, refresh, serving
 from snaplake.schemas import SOURCES_BY_NAME
 from snaplake.session import build_session
 from snaplake.sources import staging
@@ -63,7 +63,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.folder:
         loading.load_staged(lake, source, options.folder, options.day)
     else:
-        loading.load_day(lake, source, staging.staged_folder(lake.root, source.name, options.day), options.day)
+        loading.load_day(lake, source, options.day)
 
 
 def _reload(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -98,6 +98,17 @@ def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
     report.orderBy("source", "ingest_date").show(_SHOWN_ROWS)
 
 
+def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Undo the loads that arrived after a moment, and rebuild the serving tables."""
+    report = corrections.restore_lake(spark, options.root, options.moment)
+    report.orderBy("layer", "name", "ingest_date").show(_SHOWN_ROWS, truncate=False)
+
+
+def _purge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Erase a supplier's quotes from every day and from the dashboard's table."""
+    corrections.purge_supplier(spark, options.root, options.supplier)
+
+
 def _reclaimable(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the data files that no table shows any more."""
     for pattern in maintenance.reclaimable_files(Lake(spark, options.root)):
@@ -150,6 +161,8 @@ def _parser() -> argparse.ArgumentParser:
     add("rebuild", _rebuild)
     add("backfill", _backfill).add_argument("days", nargs="*", type=date.fromisoformat, help="default: every load day")
     add("maintain", _maintain).add_argument("--keep", type=int, default=maintenance.KEPT_DAYS, help="days per table")
+    add("restore", _restore).add_argument("moment", type=datetime.fromisoformat, help="in UTC, without a zone")
+    add("purge", _purge).add_argument("supplier")
     add("reclaimable", _reclaimable)
     add("sql", _sql).add_argument("statement")
     run = add("run", _run)

@@ -29,11 +29,6 @@ def to_micros(timestamp: str) -> Column:
     return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, {timestamp})")
 
 
-def in_utc(instant: str) -> Column:
-    """An instant, such as a file's modification time, as a timestamp in UTC without a zone."""
-    return F.expr(f"timestampadd(MICROSECOND, unix_micros({instant}), {_EPOCH})")
-
-
 def midnight(day: Column) -> Column:
     return day.cast("timestamp_ntz")
 
@@ -57,7 +52,9 @@ def load_folder_of(day: Column) -> Column:
     return F.concat(F.lit(f"{LOAD_FOLDER}_"), F.date_format(day, "ddMMyyyy"))
 
 
-def load_day_of(path: Column, parent: str) -> Column:
-    """The day of the dated folder that a file's path has right below the folder `parent`."""
-    digits = F.substring_index(path, f"/{parent}/{LOAD_FOLDER}_", -1)
-    return F.make_date(*[F.substring(digits, start, length).cast("int") for start, length in ((5, 4), (3, 2), (1, 2))])
+def load_folder_day(name: str) -> date | None:
+    """The day that a staging folder is named after; None for any other name."""
+    try:
+        return datetime.strptime(name, f"{LOAD_FOLDER}_%d%m%Y").date()
+    except ValueError:
+        return None

@@ -67,6 +67,11 @@ def inferred_type(text: Column) -> Column:
     return F.coalesce(*names, F.lit("string"))
 
 
+def is_blank(line: Column) -> Column:
+    """Whether a line is empty or only spaces. One of tabs is not."""
+    return F.trim(line) == ""
+
+
 def csv_fields(line: Column) -> Column:
     """The untrimmed fields of a comma-separated line, without their enclosing double quotes."""
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 import json
 import re
 import threading
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +16,19 @@ from pyspark.sql.types import StructType
 
 from snaplake.lake.catalog import create_table, sql_text
 from snaplake.operators.reshape import conform
-from snaplake.sources.file_streams import stream_files
 from snaplake.sources.files import Files
 
 LOAD_ID = "load_id"
 
-# The name of a load that brings new rows to a day in place of its old ones, rather than rewriting those.
-RELOAD = "reload"
+# The names of the loads that rewrite or empty a day for upkeep. All other replacements change what it says.
+COMPACTED, EXPIRED = "compacted", "expired"
 
 # A load either joins the earlier loads of its day, replaces them with its rows, or replaces them with nothing.
 _ADD, _REPLACE, _CLEAR = "add", "replace", "clear"
 _LOAD_NAME = re.compile(r"[A-Za-z0-9_.-]+")
+_NOTES_FILE = "_notes.json"
+
+Notes = Mapping[str, Any]
 
 
 @dataclass(frozen=True, order=True)
@@ -46,6 +49,19 @@ class Load:
     def load_id(self) -> str:
         return f"{self.number:06d}-{self.mode}-{self.name}"
 
+    @property
+    def has_rows(self) -> bool:
+        return self.mode != _CLEAR
+
+    @property
+    def is_upkeep(self) -> bool:
+        return self.mode != _ADD and self.name in (COMPACTED, EXPIRED)
+
+    @property
+    def is_correction(self) -> bool:
+        """Whether it withdraws the day's earlier rows."""
+        return self.mode != _ADD and not self.is_upkeep
+
 
 class DailyTable:
     """An external table partitioned by day and, within a day, by load.
@@ -54,6 +70,9 @@ class DailyTable:
     name tells a rerun that it is. Folders are never changed afterwards. They alone say what the table holds;
     the catalog is brought in line with them whenever the table is opened or written, which also finishes the
     work of a run that stopped in between. One application at a time may write a table.
+
+    A load may carry notes, which arrive with it. Under `origins` they list the files that it came from, and under
+    `undone` the numbers of earlier loads that are to count as never made.
     """
 
     def __init__(
@@ -67,6 +86,7 @@ class DailyTable:
         self._files = files
         self._lock = threading.RLock()
         self._schema_file = f"{location}/_schema.json"
+        self._newest_table = f"{name}_newest"
         self._open_if_created()
 
     def create(self, schema: StructType) -> DailyTable:
@@ -86,53 +106,82 @@ class DailyTable:
         counts = self.read().groupBy(LOAD_ID).count()
         return counts.groupBy(F.split(LOAD_ID, "-", 3)[2].alias("load_name")).agg(F.sum("count").alias("rows"))
 
-    def stream(self, schema: StructType) -> DataFrame:
-        """The given columns of every load as it is added or reloaded. Compacting a day does not bring it again."""
-        loads = f"{self.location}/{self.day_column}=*/{LOAD_ID}=*-{{{_ADD}-*,{_REPLACE}-{RELOAD}}}"
-        stored = StructType([field for field in schema if field.name != self.day_column])
-        day = F.left(F.substring_index("_metadata.file_path", f"/{self.day_column}=", -1), F.lit(10)).cast("date")
-        return stream_files(self._spark, loads, stored).withColumn(self.day_column, day).select(schema.names)
+    def newest_day_table(self) -> str:
+        """The name of a table whose one `day` is this table's newest, so that SQL finds it without a scan."""
+        with self._lock:
+            location = sql_text(self._newest_day_folder())
+            self._spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self._newest_table} (day date) USING json LOCATION {location}"
+            )
+        return self._newest_table
 
-    def append(self, rows: DataFrame, name: str | Column) -> None:
+    def append(self, rows: DataFrame, name: str | Column, notes: Mapping[str, Notes] | None = None) -> None:
         """Add rows under their days, as the load of this name. A day that already has that load is skipped.
 
         The table is created from the rows' schema if it is missing; otherwise they are conformed to its own.
-        With a column for the name, one pass over the rows adds many loads.
+        With a column for the name, one pass over the rows adds many loads. `notes` are given by load name.
         """
-        self._write(rows, _ADD, name)
+        self._write(rows, _ADD, name, notes or {})
 
-    def replace(self, rows: DataFrame, name: str, days: Iterable[date] = ()) -> None:
+    def replace(
+        self, rows: DataFrame, name: str, days: Iterable[date] = (), notes: Notes | None = None, once: bool = False
+    ) -> None:
         """Let the rows take the place of the days they fall on; any of `days` that gets no rows is emptied.
 
-        The rows may come from this very table. If computing them fails, the table stays as it was.
+        The rows may come from this very table. If computing them fails, the table stays as it was. With `once`,
+        the days that have had a load of this name are left as they are.
         """
-        written = self._write(rows, _REPLACE, name)
-        self.drop_days(set(days) - written)
+        written = self._write(rows, _REPLACE, name, {name: notes}, once)
+        emptied = (day for day in set(days) - written if notes or self.loads(day))
+        self.clear([day for day in emptied if not (once and self.has_load(day, name))], name, notes)
 
-    def drop_days(self, days: Iterable[date]) -> None:
-        """Take days out of the table. Their files stay, and are listed by `superseded`."""
+    def clear(self, days: Iterable[date], name: str, notes: Notes | None = None) -> None:
+        """Take days out of the table, by an empty load of this name. Their files stay; see `superseded`."""
         with self._lock:
-            days = [day for day in days if self.loads(day)]
+            days = list(days)
             for day in days:
-                self._files.make_folder(self.folder(self._next_load(day, _CLEAR, "day")))
+                with self._files.draft(self.location) as draft:
+                    self._files.make_folder(draft)
+                    self._file(draft, self._next_load(day, _CLEAR, name), notes)
             self._sync_catalog(days)
 
     def has_load(self, day: date, name: str) -> bool:
-        """Whether this load was ever added to the day, even if it has since been compacted or dropped."""
-        return any(load.name == name for load in self._history(day))
+        """Whether this load was made on the day and not undone, even if it has since been compacted or dropped."""
+        return any(load.name == name for load in self.history(day)) and any(
+            load.name == name for load in self.standing(day)
+        )
+
+    def standing(self, day: date) -> dict[Load, Notes]:
+        """The day's history without the loads that were undone, each with its notes."""
+        notes = {load: self._files.read_json(f"{self.folder(load)}/{_NOTES_FILE}", {}) for load in self.history(day)}
+        undone = {number for noted in notes.values() for number in noted.get("undone", [])}
+        return {load: noted for load, noted in notes.items() if load.number not in undone}
+
+    def origins(self, day: date) -> set[str]:
+        """The files that the day has taken in."""
+        return {origin for noted in self.standing(day).values() for origin in noted.get("origins", [])}
+
+    def history(self, day: date) -> list[Load]:
+        """Every load that the day has had, in order, empty ones too."""
+        load_ids = self._partition_values(f"{self.location}/{self.day_column}={day}")
+        return sorted(Load.parse(day, load_id) for load_id in load_ids)
+
+    def known_days(self, folder: str | None = None) -> list[date]:
+        """The days that have ever had a load."""
+        return [date.fromisoformat(day) for day in self._partition_values(folder or self.location)]
 
     def days(self) -> list[date]:
         """The days that have rows, oldest first, found without reading any."""
-        return [day for day in self._folder_days() if self.loads(day)]
+        return [day for day in self.known_days() if self.loads(day)]
 
     def newest_day(self) -> date | None:
-        return next((day for day in reversed(self._folder_days()) if self.loads(day)), None)
+        return next((day for day in reversed(self.known_days()) if self.loads(day)), None)
 
     def loads(self, day: date) -> list[Load]:
         """The loads that make up a day now."""
-        history = self._history(day)
+        history = self.history(day)
         start = max((index for index, load in enumerate(history) if load.mode != _ADD), default=0)
-        return [load for load in history[start:] if load.mode != _CLEAR]
+        return [load for load in history[start:] if load.has_rows]
 
     def mark(self, day: date) -> str:
         """A text that changes whenever the day's rows may have."""
@@ -142,22 +191,24 @@ class DailyTable:
         """The loads whose rows the table no longer shows."""
         return [
             load
-            for day in self._folder_days()
-            for load in sorted(set(self._history(day)) - set(self.loads(day)))
-            if load.mode != _CLEAR
+            for day in self.known_days()
+            for load in sorted(set(self.history(day)) - set(self.loads(day)))
+            if load.has_rows
         ]
 
     def folder(self, load: Load) -> str:
         return f"{self.location}/{self.day_column}={load.day}/{LOAD_ID}={load.load_id}"
 
-    def _write(self, rows: DataFrame, mode: str, name: str | Column) -> set[date]:
+    def _write(
+        self, rows: DataFrame, mode: str, name: str | Column, notes: Mapping[str, Notes | None], once: bool = True
+    ) -> set[date]:
         self.create(rows.schema)
         named = conform(rows.withColumn(LOAD_ID, F.lit(name)), self.schema, also=[LOAD_ID])
         with self._files.draft(self.location) as draft:
             named.write.partitionBy(self.day_column, LOAD_ID).parquet(draft)
             written = [
                 (day, load_name)
-                for day in self._folder_days(draft)
+                for day in self.known_days(draft)
                 for load_name in self._partition_values(f"{draft}/{self.day_column}={day}")
             ]
             if not all(_LOAD_NAME.fullmatch(load_name) for _, load_name in written):
@@ -165,18 +216,24 @@ class DailyTable:
             days = {day for day, _ in written}
             with self._lock:
                 for day, load_name in written:
-                    if mode == _REPLACE or not self.has_load(day, load_name):
+                    if not (once and self.has_load(day, load_name)):
                         source = f"{draft}/{self.day_column}={day}/{LOAD_ID}={load_name}"
-                        self._files.move(source, self.folder(self._next_load(day, mode, load_name)))
+                        self._file(source, self._next_load(day, mode, load_name), notes.get(load_name))
                 self._sync_catalog(days)
         return days
 
+    def _file(self, written: str, load: Load, notes: Notes | None) -> None:
+        if notes:
+            self._files.write_json(f"{written}/{_NOTES_FILE}", notes)
+        self._files.move(written, self.folder(load))
+
     def _sync_catalog(self, days: Iterable[date]) -> None:
         wanted = {day: set(self.loads(day)) for day in days}
         if not wanted:
             return
         listed = {day: set() for day in wanted}
-        for (partition,) in self._spark.sql(f"SHOW PARTITIONS {self.name}").collect():
+        only = f"PARTITION ({self.day_column} = '{min(wanted)}')" if len(wanted) == 1 else ""
+        for (partition,) in self._spark.sql(f"SHOW PARTITIONS {self.name} {only}").collect():
             day, load_id = (part.partition("=")[2] for part in partition.split("/"))
             load = Load.parse(date.fromisoformat(day), load_id)
             listed.get(load.day, set()).add(load)
@@ -187,10 +244,19 @@ class DailyTable:
                 self._swap_partition(old.pop(0), new.pop(0))
             to_add += new
             to_drop += old
-        if to_drop:
-            self._alter(f"DROP IF EXISTS {', '.join(map(self._partition, to_drop))}")
         if to_add:
             self._alter(f"ADD IF NOT EXISTS {' '.join(map(self._partition, to_add))}")
+        if self._spark.catalog.tableExists(self._newest_table):
+            self._spark.sql(f"ALTER TABLE {self._newest_table} SET LOCATION {sql_text(self._newest_day_folder())}")
+        if to_drop:
+            self._alter(f"DROP IF EXISTS {', '.join(map(self._partition, to_drop))}")
+
+    def _newest_day_folder(self) -> str:
+        day = self.newest_day()
+        folder = f"{self.location}/_newest/{day}"
+        if not self._files.exists(f"{folder}/day.json"):
+            self._files.write_json(f"{folder}/day.json", {"day": day and day.isoformat()})
+        return folder
 
     def _swap_partition(self, old: Load, new: Load) -> None:
         """Repoint a partition instead of dropping it and adding another, so its day is never seen empty."""
@@ -207,7 +273,7 @@ class DailyTable:
         if not self._files.exists(self._schema_file):
             return False
         self._register(StructType.fromJson(json.loads(self._files.read_text(self._schema_file))))
-        self._sync_catalog(self._folder_days())
+        self._sync_catalog(self.known_days())
         return True
 
     def _register(self, schema: StructType) -> None:
@@ -216,14 +282,7 @@ class DailyTable:
         create_table(self._spark, self.name, columns, self.location, [self.day_column, LOAD_ID])
 
     def _next_load(self, day: date, mode: str, name: str) -> Load:
-        return Load(day, max((load.number for load in self._history(day)), default=0) + 1, mode, name)
-
-    def _history(self, day: date) -> list[Load]:
-        load_ids = self._partition_values(f"{self.location}/{self.day_column}={day}")
-        return sorted(Load.parse(day, load_id) for load_id in load_ids)
-
-    def _folder_days(self, folder: str | None = None) -> list[date]:
-        return [date.fromisoformat(day) for day in self._partition_values(folder or self.location)]
+        return Load(day, max((load.number for load in self.history(day)), default=0) + 1, mode, name)
 
     def _partition_values(self, folder: str) -> list[str]:
         return [name.partition("=")[2] for name in self._files.names(folder)]

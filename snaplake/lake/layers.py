@@ -80,7 +80,7 @@ class Lake:
             f"""CREATE OR REPLACE VIEW {view}
             COMMENT {sql_text(f"The newest daily snapshot of {source.description}")}
             AS SELECT {columns} FROM {table.name}
-            WHERE ingest_date = (SELECT max(ingest_date) FROM {table.name})"""
+            WHERE ingest_date = (SELECT max(day) FROM {table.newest_day_table()})"""
         )
         return view
 
@@ -106,9 +106,6 @@ class Lake:
             ]
         )
 
-    def stream(self, source: Source) -> DataFrame:
-        return self.table(source).stream(source.history_schema)
-
     def days(self, source: Source) -> list[date]:
         return self.table(source).days()
 
@@ -116,6 +113,11 @@ class Lake:
         """For each day a text that changes with its loads, by which a job can tell what it has already seen."""
         return {day: self.table(source).mark(day) for day in self.days(source)}
 
+    def snapshot_mark(self, source: Source) -> str | None:
+        """A text that changes whenever the source's current rows may have."""
+        day = self.table(source).newest_day()
+        return f"{day} {self.table(source).mark(day)}" if day else None
+
     def current(self, source: Source) -> DataFrame:
         """What the source's view shows, with the day taken from the folder names rather than from a scan."""
         return snapshot(self.history(source), self.table(source).newest_day()).select(source.columns)

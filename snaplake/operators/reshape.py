@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snaplake.functions.values import quoted
+from snaplake.operators.skew import HotKeys
+from snaplake.session import cut_lineage
 
 # The conversions that a load may need and that lose nothing a table could have held.
 _WIDENINGS = {
@@ -23,6 +25,14 @@ _WIDENINGS = {
 }
 
 
+# Spark cannot hold a row of 2 GiB, and needs room for several copies of one to write it.
+MOST_ROW_BYTES = 1024**3
+
+
+class GroupTooLarge(ValueError):
+    """A group's elements cannot fit in one row."""
+
+
 class SchemaConflict(ValueError):
     """Rows have a column whose type the target cannot take."""
 
@@ -44,12 +54,28 @@ def unpivot_groups(
     return rows.selectExpr(*map(quoted, keep), f"inline(array({structs}))")
 
 
-def nest(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str, ascending: bool) -> DataFrame:
+def nest(
+    rows: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str, ascending: bool, hot: HotKeys | None = None
+) -> DataFrame:
     """Gather each group's `fields` in an array of structs, ordered field by field, with null as the least.
 
-    Sorting each array replaces a global sort before the aggregate, whose order a shuffle would not keep.
+    Sorting each array replaces a global sort before the aggregate, whose order a shuffle would not keep. The
+    equal elements of `hot` groups are counted across all tasks, and each travels to its group's task once.
+    Raises `GroupTooLarge`, before anything is gathered, if one of those cannot fit in a row.
     """
-    return rows.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*fields)), ascending).alias(name))
+    element = F.struct(*fields).alias("element")
+    plain = F.sort_array(F.collect_list(element), ascending).alias(name)
+    if not hot:
+        return rows.groupBy(*keys).agg(plain)
+    counted = cut_lineage(rows.where(hot.contains()).groupBy(*keys, element).count())
+    size = F.sum(F.col("count") * F.octet_length(F.to_json("element"))).alias("bytes")
+    sizes = counted.groupBy(*keys).agg(F.sum("count").alias("elements"), size)
+    if group := sizes.where(F.col("bytes") > MOST_ROW_BYTES).first():
+        raise GroupTooLarge(f"{name} cannot fit in one row for {group.asDict()}; correct those rows at their source")
+    runs = F.sort_array(F.collect_list(F.struct("element", "count")), ascending)
+    repeated = F.flatten(F.transform(runs, lambda run: F.array_repeat(run["element"], run["count"].cast("int"))))
+    cold = rows.where(~hot.contains()).groupBy(*keys).agg(plain)
+    return cold.unionByName(counted.groupBy(*keys).agg(repeated.alias(name)))
 
 
 def conform(rows: DataFrame, schema: StructType, also: Sequence[str] = ()) -> DataFrame:

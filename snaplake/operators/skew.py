@@ -25,9 +25,6 @@ _MIN_HOT_ROWS = 50_000
 # How many rows the sample is expected to hold of the smallest key that can be hot.
 _SAMPLED_PER_HOT_KEY = 50
 
-# By default Spark cuts files into splits no smaller than this.
-_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -154,15 +151,6 @@ def with_group_totals(
     return rows.where(~hot.contains()).withColumns(windowed).unionByName(attached)
 
 
-def spread_out(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that is too small for Spark to split, ahead of work that multiplies it.
-
-    A large scan has enough splits already and a tiny one is not worth a shuffle; both are left as they are.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _SPLIT_BYTES / 4 < _input_bytes(rows) < cores * _SPLIT_BYTES else rows
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether the rows are within the session's broadcast limit, where Spark's estimate is of no use."""
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]

@@ -15,11 +15,49 @@ from snaplake.operators.snapshots import count_differences, snapshot, two_newest
 from snaplake.plans.serving import NESTED_TABLE, attributes_as_texts, joinable_materials
 from snaplake.schemas import ASSEMBLY, BILLS, COMPONENT, COMPONENTS
 from snaplake.session import cut_lineage, side_by_side
+from snaplake.sources.files import base_name
 from snaplake.store import open_store
 
-MERGED_TABLE = f"{NESTED_TABLE}_merged"
+BASE_TABLE = f"{NESTED_TABLE}_base"
+DELTA_TABLE = f"{NESTED_TABLE}_delta"
 CHANGES_TABLE = f"{NESTED_TABLE}_changes"
 
+# The delta is folded into the base once it has grown to this share of its size.
+_DELTA_SHARE = 0.25
+
+
+class MergedMaterials:
+    """The nested materials as a base and a delta, which holds each assembly's last change since the base was written.
+
+    Both record the `days` that they bring the state to. A delta counts only for the base that it names.
+    """
+
+    def __init__(self, lake: Lake) -> None:
+        self._files, self._base, self._delta = lake.files, lake.published(BASE_TABLE), lake.published(DELTA_TABLE)
+
+    @property
+    def days(self) -> list[list] | None:
+        return (self._delta if self._has_delta() else self._base).properties.get("days")
+
+    def read(self) -> DataFrame:
+        return merge_changes(self._base.read(), self._delta.read()) if self._has_delta() else self._base.read()
+
+    def start_from(self, rows: DataFrame, days: list[list]) -> None:
+        self._base.publish(rows, days=days)
+
+    def apply(self, changes: DataFrame, days: list[list]) -> None:
+        if days == self.days:
+            return
+        if self._has_delta():
+            changes = self._delta.read().join(changes, ASSEMBLY, "anti").unionByName(changes)
+        self._delta.publish(changes, days=days, base=base_name(self._base.folder))
+        delta_bytes, base_bytes = (sum(self._files.sizes(table.folder)) for table in (self._delta, self._base))
+        if delta_bytes > _DELTA_SHARE * base_bytes and not changes.isEmpty():
+            self.start_from(self.read(), days)
+
+    def _has_delta(self) -> bool:
+        return self._base.exists and self._delta.properties.get("base") == base_name(self._base.folder)
+
 
 def touched_assemblies(
     old_bills: DataFrame, bills: DataFrame, old_components: DataFrame, components: DataFrame
@@ -61,14 +99,14 @@ def refresh_changed_assemblies(spark: SparkSession, folder: str, root: str | Non
         return [snapshot(store.history(source), day).select(source.columns) for source, day in zip(sources, days)]
 
     previous_days, newest_days = zip(*map(two_newest, marks))
-    table = lake.published(MERGED_TABLE)
-    held_days = [day and date.fromisoformat(day) for day, _ in table.properties.get("days", [])]
-    if table.properties.get("days") != record(held_days):
+    table = MergedMaterials(lake)
+    held_days = [day and date.fromisoformat(day) for day, _ in table.days or []]
+    if table.days != record(held_days):
         held_days = previous_days
-        table.publish(joinable_materials(*snapshots(held_days)), days=record(held_days))
+        table.start_from(joinable_materials(*snapshots(held_days)), record(held_days))
 
     (old_bills, old_components), (bills, components) = snapshots(held_days), snapshots(newest_days)
     touched = cut_lineage(touched_assemblies(old_bills, bills, old_components, components))
     changes = lake.published(CHANGES_TABLE).publish(find_changes(table.read(), touched, bills, components))
-    table.publish(merge_changes(table.read(), changes), days=record(newest_days))
+    table.apply(changes, record(newest_days))
     return attributes_as_texts(changes)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.functions.values import is_positive
-from snaplake.plans.serving import publish_dashboard_table
+from snaplake.plans.serving import read_dashboard_table
 
 UNKNOWN_LABEL = "unknown"
 
@@ -41,9 +41,9 @@ def chart_figures(served: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_report(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Publish the dashboard's table and compute the figures of every chart from it."""
-    return chart_figures(publish_dashboard_table(spark, folder, root))
+def dashboard_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Compute the figures of every chart from the stored dashboard table."""
+    return chart_figures(read_dashboard_table(spark, folder))
 
 
 def _bars_by_quote(served: DataFrame) -> DataFrame:

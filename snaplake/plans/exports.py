@@ -9,7 +9,7 @@ from snaplake.cleaning import slot_rows
 from snaplake.lake import Lake
 from snaplake.operators.ordering import with_position
 from snaplake.operators.skew import salted_join
-from snaplake.plans.serving import SLOT_FIELDS, attach_components, dashboard_order, publish_dashboard_table
+from snaplake.plans.serving import SLOT_FIELDS, attach_components, dashboard_order, read_dashboard_table
 from snaplake.schemas import ASSEMBLY, BILLS, COMPONENT, COMPONENTS, QUOTES
 from snaplake.store import read_snapshots
 
@@ -43,6 +43,6 @@ def sorted_serving_export(spark: SparkSession, folder: str, root: str | None = N
     return Lake(spark, root).published(SORTED_TABLE).publish(numbered)
 
 
-def quote_component_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Publish the dashboard's table, then give a flat line per quote and component to tools that lack arrays."""
-    return flatten_components(publish_dashboard_table(spark, folder, root))
+def quote_component_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Give tools that lack arrays the stored dashboard table as a flat line per quote and component."""
+    return flatten_components(read_dashboard_table(spark, folder))

@@ -2,63 +2,95 @@
 
 from __future__ import annotations
 
-import re
+import hashlib
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.functions.days import load_folder_name, midnight, timestamp_literal, to_micros, utc_now
+from snaplake.functions.days import midnight, timestamp_literal, to_micros, utc_now
 from snaplake.lake import Lake
-from snaplake.lake.daily_table import RELOAD
+from snaplake.lake.daily_table import Load, Notes
 from snaplake.operators.snapshots import one_load, snapshot
 from snaplake.schemas import BILLS, COMPONENTS, QUOTES, SOURCES, Source
 from snaplake.session import side_by_side
-from snaplake.sources.extracts import read_extracts
-from snaplake.sources.staging import read_staged
+from snaplake.sources.extracts import read_extracts, require_extracts
+from snaplake.sources.files import Files
+from snaplake.sources.staging import Delivery, finished_deliveries, origin_of, staged_folder
 from snaplake.store import open_store, read_history
 
+_RELOAD = "reload"
 
-def load_staged(
-    lake: Lake, source: Source, folder: str, day: date, loaded_at: datetime | None = None, name: str | None = None
-) -> None:
+
+def load_staged(lake: Lake, source: Source, folder: str, day: date, loaded_at: datetime | None = None) -> None:
     """Append a staged folder to its source's lake table under `day`, creating the table from it if need be.
 
-    Columns that the table lacks are ignored, and a column of the wrong type raises `SchemaConflict`. The load
-    is named after its folder unless `name` is given: loading it again adds nothing, while another folder for
-    the same day adds to that day.
+    Columns that the table lacks are ignored, and a column of the wrong type raises `SchemaConflict`. A day
+    remembers the files it has taken in: loading a folder again adds only its new files, while any other folder
+    adds to the day. Unless given, `loaded_at` is when the folder was finished.
     """
-    name = name or re.sub(r"[^A-Za-z0-9_-]", ".", "/".join(folder.rstrip("/").split("/")[-2:]))
-    table = lake.table(source)
-    if not table.has_load(day, name):
-        table.append(_stamped(read_staged(lake.spark, folder), day, loaded_at or utc_now()), name)
+    files = Files(lake.spark, folder)
+    if not files.exists(folder):
+        raise FileNotFoundError(folder)
+    _load_delivery(lake, source, Delivery.at(files, folder), day, loaded_at)
+
+
+def load_day(lake: Lake, source: Source, day: date) -> None:
+    """Append whatever has been staged for a day, and finished, that the day does not have yet."""
+    for delivery in finished_deliveries(lake.files, staged_folder(lake.root, source.name, day)):
+        _load_delivery(lake, source, delivery, day)
+
+
+def files_to_load(lake: Lake, delivery: Delivery, taken: set[str]) -> list[str]:
+    """The delivery's files that are not among a day's origins; none if the day has its extracts by another way."""
+    known = taken.intersection(_extracts_in(lake, delivery))
+    if known and len(known) < len(delivery.extracts):
+        raise ValueError(f"{delivery.folder} mixes new extracts with {sorted(known)}, which its day already has")
+    return [] if known else [path for path in delivery.files if origin_of(lake.files, path) not in taken]
+
+
+def load_of(lake: Lake, paths: Sequence[str], loaded_at: datetime) -> tuple[str, dict]:
+    """The name and notes of the load that takes in these files."""
+    origins = sorted(origin_of(lake.files, path) for path in paths)
+    name = hashlib.sha256("\n".join(origins).encode()).hexdigest()[:20]
+    return f"staged.{name}", {"origins": origins, "loaded_at": loaded_at.isoformat()}
+
 
+def arrival_of(load: Load, notes: Notes) -> datetime | None:
+    """When a staged, reloaded or imported load arrived; None for any other."""
+    if "loaded_at" in notes:
+        return datetime.fromisoformat(notes["loaded_at"])
+    return datetime(1970, 1, 1) + timedelta(microseconds=int(load.name)) if load.name.lstrip("-").isdigit() else None
 
-def reload_day(lake: Lake, source: Source, rows: DataFrame, day: date, loaded_at: datetime) -> bool:
-    """Let a delivery replace its own day, unless that day already holds one that arrived as late or later.
 
-    Returns whether it did. Deliveries can therefore be applied in any order and any number of times.
+def reload_day(
+    lake: Lake, source: Source, rows: DataFrame, day: date, loaded_at: datetime, paths: Sequence[str] = ()
+) -> bool:
+    """Let a delivery, even an empty one, replace its own day, unless that has had one that arrived as late or later.
+
+    Returns whether it did. Deliveries can therefore be applied in any order and any number of times. `paths` are
+    the files it came from, which will not be loaded again.
     """
     table = lake.table(source)
+    arrivals = (noted["loaded_at"] for noted in table.standing(day).values() if "loaded_at" in noted)
+    if any(datetime.fromisoformat(arrival) >= loaded_at for arrival in arrivals):
+        return False
     if table.loads(day):
         as_new = snapshot(table.read(), day).where(F.col("loaded_at") >= timestamp_literal(loaded_at))
         if not as_new.isEmpty():
             return False
-    table.replace(_stamped(rows, day, loaded_at), RELOAD)
+    table.replace(_stamped(rows, day, loaded_at), _RELOAD, [day], load_of(lake, paths, loaded_at)[1])
     return True
 
 
-def load_day(lake: Lake, source: Source, folder: str, day: date) -> None:
-    """Append the staged extracts of a day, unless that day has had them already or has been reloaded."""
-    if not lake.table(source).has_load(day, RELOAD):
-        load_staged(lake, source, folder, day, name=load_folder_name(day))
-
-
 def reload_extracts(lake: Lake, source: Source, day: date) -> None:
     """Replace a day with what its landing folder holds now, after the source has sent a correction."""
-    reload_day(lake, source, read_extracts(lake.spark, lake.files, source.name, day, source.schema), day, utc_now())
+    paths = require_extracts(lake.files, source.name, day)
+    staged = finished_deliveries(lake.files, staged_folder(lake.root, source.name, day))
+    outdated = [path for delivery in staged if delivery.extracts for path in delivery.files]
+    reload_day(lake, source, read_extracts(lake.spark, paths, source.schema), day, utc_now(), paths + outdated)
 
 
 def import_history(lake: Lake, folder: str, sources: Sequence[Source] = SOURCES) -> None:
@@ -102,6 +134,21 @@ def comp_boss_view(spark: SparkSession, folder: str, root: str | None = None) ->
     return _through_view(Lake(spark, root), folder, COMPONENTS)
 
 
+def _load_delivery(
+    lake: Lake, source: Source, delivery: Delivery, day: date, loaded_at: datetime | None = None
+) -> None:
+    table = lake.table(source)
+    if paths := files_to_load(lake, delivery, table.origins(day)):
+        loaded_at = loaded_at or delivery.finished_at or utc_now()
+        name, notes = load_of(lake, paths + _extracts_in(lake, delivery), loaded_at)
+        table.append(_stamped(lake.spark.read.parquet(*paths), day, loaded_at), name, {name: notes})
+
+
+def _extracts_in(lake: Lake, delivery: Delivery) -> list[str]:
+    """A folder names its extracts relative to the root it was staged under, so another root's say nothing here."""
+    return delivery.extracts if delivery.folder.startswith(f"{lake.root}/") else []
+
+
 def _through_view(lake: Lake, folder: str, source: Source) -> DataFrame:
     view = lake.create_view(source)
     import_history(lake, folder, [source])

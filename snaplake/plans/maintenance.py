@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.lake import DailyTable, Lake
+from snaplake.lake.daily_table import COMPACTED, EXPIRED
 from snaplake.operators.reshape import union_all
 from snaplake.operators.snapshots import snapshot
 from snaplake.plans.loading import import_history
@@ -19,8 +20,6 @@ from snaplake.sources.staging import DATA_FILES
 KEPT_DAYS = 3
 FILE_BYTES = 256 * 1024 * 1024
 
-_COMPACTED = "compacted"
-
 
 def compact_day(lake: Lake, source: Source, day: date, file_bytes: int = FILE_BYTES) -> bool:
     """Rewrite a day into even files of about `file_bytes`, if that makes them fewer. Returns whether it did."""
@@ -28,11 +27,11 @@ def compact_day(lake: Lake, source: Source, day: date, file_bytes: int = FILE_BY
     loads = table.loads(day)
     sizes = [size for load in loads for size in lake.files.sizes(table.folder(load))]
     wanted = max(1, math.ceil(sum(sizes) / file_bytes))
-    if len(sizes) <= wanted or [load.name for load in loads] == [_COMPACTED]:
+    if len(sizes) <= wanted or [load.name for load in loads] == [COMPACTED]:
         return False
     # Dealing the rows out in turn gives even files whatever the ids; sorting each lets it compress well again.
     dealt = snapshot(table.read(), day).repartition(wanted)
-    table.replace(dealt.sortWithinPartitions("ingest_date", source.key), _COMPACTED)
+    table.replace(dealt.sortWithinPartitions("ingest_date", source.key), COMPACTED)
     return True
 
 
@@ -48,7 +47,7 @@ def expire_and_compact(lake: Lake, keep: int = KEPT_DAYS, file_bytes: int = FILE
     kept: list[tuple[Source, date]] = []
     for source in SOURCES:
         days = lake.days(source)
-        lake.table(source).drop_days(days[:-keep])
+        lake.table(source).clear(days[:-keep], EXPIRED)
         kept += [(source, day) for day in days[-keep:]]
     side_by_side(lake.spark, lambda item: compact_day(lake, *item, file_bytes), kept)
 

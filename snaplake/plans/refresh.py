@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 from collections.abc import Callable
 from datetime import date
 from functools import partial
@@ -15,8 +16,8 @@ from snaplake.functions.days import utc_now
 from snaplake.lake import Lake
 from snaplake.lake.layers import LAKE, SERVING, VIEWS
 from snaplake.operators.reshape import union_all
-from snaplake.plans.loading import load_day
-from snaplake.plans.serving import DASHBOARD_TABLE, NESTED_TABLE, UNPIVOTED_TABLE, rebuild_serving
+from snaplake.plans.loading import load_day, load_staged
+from snaplake.plans.serving import SERVING_TABLES, rebuild_serving
 from snaplake.schemas import SOURCES, Source
 from snaplake.session import side_by_side
 from snaplake.sources import staging
@@ -27,8 +28,6 @@ log = logging.getLogger(__name__)
 
 RETRY_DELAY_SECONDS = 120.0
 
-_SERVING_TABLES = (UNPIVOTED_TABLE, NESTED_TABLE, DASHBOARD_TABLE)
-
 
 def set_up(spark: SparkSession, root: str, name: str | None = None) -> Lake:
     """Create the three layers, and take the oldest extract of each source that is still empty through them."""
@@ -39,8 +38,10 @@ def set_up(spark: SparkSession, root: str, name: str | None = None) -> Lake:
         day = first_landing_day(lake.files, source.name)
         if day is not None and not lake.days(source):
             folder = staging.staged_folder(lake.root, source.name)
-            _stage_once(lake, folder, partial(staging.convert_extract, spark, lake.root, source.name, source.schema))
-            load_day(lake, source, folder, day)
+            staging.set_aside_if_unfinished(lake.files, folder)
+            if not lake.files.exists(folder):
+                staging.convert_extract(spark, lake.root, source.name, source.schema)
+            load_staged(lake, source, folder, day)
         lake.create_view(source)
 
     side_by_side(spark, take_in, SOURCES)
@@ -61,8 +62,9 @@ def refresh_day(
 
     The day is fixed once for all steps, so a run may cross midnight or make up for a past day. A step that
     fails is tried once more. Every step sees for itself whether it is already done: after a stop, call this
-    again with the same day. A source that sent nothing keeps its previous snapshot; if none sent anything, that
-    is an error. `workers` sources are taken in at a time, and `on_step` is told of each finished step.
+    again with the same day, which also takes in any further extract that has landed since. A source that sent
+    nothing keeps its previous snapshot; if none sent anything, that is an error. `workers` sources are taken in
+    at a time, and `on_step` is told of each finished step.
     """
     day = day or utc_now().date()
     sources = _sources_delivered(Files(spark, root), day)
@@ -78,10 +80,8 @@ def refresh_day(
         on_step(step)
 
     def take_in(source: Source) -> None:
-        folder = staging.staged_folder(lake.root, source.name, day)
-        convert = partial(staging.stage_day, spark, lake.root, source, day)
-        run(f"stage {source.name}", partial(_stage_once, lake, folder, convert))
-        run(f"load {source.name}", partial(load_day, lake, source, folder, day))
+        run(f"stage {source.name}", partial(_stage_new_extracts, lake, source, day))
+        run(f"load {source.name}", partial(load_day, lake, source, day))
 
     side_by_side(spark, take_in, sources, workers)
     run("rebuild serving tables", partial(rebuild_serving, lake))
@@ -93,7 +93,7 @@ def object_counts(lake: Lake) -> DataFrame:
     objects = [
         *[(LAKE, source.table) for source in SOURCES],
         *[(VIEWS, f"{source.table}_view") for source in SOURCES],
-        *[(SERVING, name) for name in _SERVING_TABLES],
+        *[(SERVING, name) for name in SERVING_TABLES],
     ]
     return union_all(_count(lake, layer, name) for layer, name in objects)
 
@@ -104,7 +104,7 @@ def refresh_counts(lake: Lake, day: date) -> DataFrame:
         lake.history(source).select(F.lit(LAKE).alias("layer"), F.lit(source.name).alias("name"), "ingest_date")
         for source in SOURCES
     )
-    served = union_all(_count(lake, SERVING, name) for name in _SERVING_TABLES)
+    served = union_all(_count(lake, SERVING, name) for name in SERVING_TABLES)
     per_day = loaded.groupBy("layer", "name", "ingest_date").agg(F.count("*").alias("row_count"))
     return per_day.unionByName(served.withColumn("ingest_date", F.lit(day).cast("date")))
 
@@ -114,7 +114,7 @@ def _sources_delivered(files: Files, day: date) -> list[Source]:
     delivered = []
     for source in SOURCES:
         staged = staging.staged_folder(files.root, source.name, day)
-        if find_extracts(files, source.name, day) or staging.is_complete(files, staged):
+        if find_extracts(files, source.name, day) or staging.finished_deliveries(files, staged):
             delivered.append(source)
         else:
             log.warning("%s sent no extract for %s", source.name, day)
@@ -123,10 +123,17 @@ def _sources_delivered(files: Files, day: date) -> list[Source]:
     return delivered
 
 
-def _stage_once(lake: Lake, folder: str, convert: Callable[[], object]) -> None:
-    staging.set_aside_if_unfinished(lake.files, folder)
-    if not staging.is_complete(lake.files, folder):
-        convert()
+def _stage_new_extracts(lake: Lake, source: Source, day: date) -> None:
+    """Stage the extracts that are neither staged nor loaded: in the day's folder, or below it if that is taken."""
+    files, folder = lake.files, staging.staged_folder(lake.root, source.name, day)
+    staged = staging.finished_deliveries(files, folder)
+    done = lake.table(source).origins(day).union(*(delivery.extracts for delivery in staged))
+    new = [path for path in find_extracts(files, source.name, day) if staging.origin_of(files, path) not in done]
+    if new:
+        if not staged:
+            staging.set_aside_if_unfinished(files, folder)
+        target = f"{folder}/late-{uuid.uuid4().hex}" if staged else folder
+        staging.stage_extracts(lake.spark, files, new, source.schema, target)
 
 
 def _count(lake: Lake, layer: str, name: str) -> DataFrame:

@@ -16,14 +16,15 @@ from snaplake.cleaning import slot_rows
 from snaplake.functions.values import all_present
 from snaplake.lake import Lake
 from snaplake.operators.ordering import sort_evenly
-from snaplake.operators.reshape import nest
-from snaplake.operators.skew import many_to_many_join, salted_join, spread_out
+from snaplake.operators.reshape import GroupTooLarge, nest
+from snaplake.operators.skew import find_hot_keys, many_to_many_join, salted_join
 from snaplake.schemas import ASSEMBLY, BILLS, COMPONENT, COMPONENTS, QUOTES, SOURCES, Source
-from snaplake.store import read_current, read_snapshots
+from snaplake.store import open_store, read_current, read_snapshots
 
 UNPIVOTED_TABLE = "bill_of_materials_unpivot"
 NESTED_TABLE = "nested_materials"
 DASHBOARD_TABLE = "flat_grafico"
+SERVING_TABLES = (UNPIVOTED_TABLE, NESTED_TABLE, DASHBOARD_TABLE)
 
 # What the dashboard calls a slot's component and quantity.
 SLOT_FIELDS = ["componente", "quantidade"]
@@ -48,7 +49,8 @@ def match_components(slots: DataFrame, components: DataFrame, also_on: Sequence[
 
 def nest_components(slots: DataFrame, components: DataFrame, fields: Sequence[str] = ATTRIBUTE_FIELDS) -> DataFrame:
     """One row per assembly with a known component: `attributes` has every match, in descending order."""
-    return nest(match_components(slots, components), [ASSEMBLY], fields, "attributes", ascending=False)
+    hot = find_hot_keys(slots, [ASSEMBLY])
+    return nest(match_components(slots, components), [ASSEMBLY], fields, "attributes", ascending=False, hot=hot)
 
 
 def joinable_materials(bills: DataFrame, components: DataFrame, fields: Sequence[str] = ATTRIBUTE_FIELDS) -> DataFrame:
@@ -83,14 +85,30 @@ def rebuild_serving(lake: Lake) -> None:
 
     def rebuild(name: str, sources: Sequence[Source], rows: Callable[[], DataFrame]) -> DataFrame:
         table = lake.published(name)
-        built_from = {source.name: _snapshot_mark(lake, source) for source in sources}
+        built_from = _marks(lake, sources)
         if table.properties.get("built_from") == built_from:
             return table.read()
         return table.publish(rows(), built_from=built_from)
 
-    slots = rebuild(UNPIVOTED_TABLE, [BILLS], lambda: unpivot_bills(spread_out(lake.current(BILLS))))
-    nested = rebuild(NESTED_TABLE, [BILLS, COMPONENTS], lambda: nest_components(slots, lake.current(COMPONENTS)))
-    rebuild(DASHBOARD_TABLE, SOURCES, lambda: attach_components(spread_out(lake.current(QUOTES)), nested))
+    slots = rebuild(UNPIVOTED_TABLE, [BILLS], lambda: unpivot_bills(lake.current(BILLS)))
+    try:
+        nested = rebuild(NESTED_TABLE, [BILLS, COMPONENTS], lambda: nest_components(slots, lake.current(COMPONENTS)))
+    except GroupTooLarge:
+        # If it is the array of the bills without an id that cannot be stored, the dashboard does not need it.
+        joinable = joinable_materials(lake.current(BILLS), lake.current(COMPONENTS))
+        rebuild(DASHBOARD_TABLE, SOURCES, lambda: attach_components(lake.current(QUOTES), joinable))
+        raise
+    rebuild(DASHBOARD_TABLE, SOURCES, lambda: attach_components(lake.current(QUOTES), nested))
+
+
+def read_dashboard_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored dashboard table of a lake. For an archive, or a lake that is behind, it is built in a scratch lake."""
+    store = open_store(spark, folder)
+    if isinstance(store, Lake):
+        table = store.published(DASHBOARD_TABLE)
+        if table.properties.get("built_from") == _marks(store, SOURCES):
+            return table.read()
+    return publish_dashboard_table(spark, folder)
 
 
 def publish_dashboard_table(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -128,7 +146,5 @@ def slot_component_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return salted_join(slots, components.withColumn("named", F.col(COMPONENT)), ["named"], "left").drop("named")
 
 
-def _snapshot_mark(lake: Lake, source: Source) -> str | None:
-    table = lake.table(source)
-    day = table.newest_day()
-    return f"{day} {table.mark(day)}" if day else None
+def _marks(lake: Lake, sources: Sequence[Source]) -> dict[str, str | None]:
+    return {source.name: lake.snapshot_mark(source) for source in sources}

@@ -2,24 +2,19 @@
 
 from __future__ import annotations
 
-import csv
 import re
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from snaplake.functions.parsing import TYPE_NAMES, inferred_type, parse_as
-from snaplake.functions.values import column
+from snaplake.functions.parsing import TYPE_NAMES, csv_fields, inferred_type, is_blank, parse_as
 from snaplake.operators.reshape import union_all
 from snaplake.sources.files import Files
 
 LANDING = "landing"
 
-# A line with more fields fails the job. The parser's own limit is low enough for lost line breaks to reach it.
-_MOST_FIELDS = 1_000_000
-
 _TYPES_BY_NAME = {name: data_type for data_type, name in TYPE_NAMES.items()}
 
 
@@ -45,25 +40,29 @@ class Extract:
     """A CSV file with a header, or a folder of parts that each start with the same header.
 
     Fields are read as untrimmed text and found by their exact header name, never by position, so an extract
-    whose columns were reordered is still read correctly. Of a repeated name the first counts. Blank lines are
-    skipped, empty and missing fields are null, surplus fields are dropped, and `NA` is ordinary text.
+    whose columns were reordered is still read correctly. Of a repeated name the first counts. Lines of nothing
+    but spaces are skipped, empty and missing fields are null, surplus fields are dropped, and `NA` is ordinary text.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        first_lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) != ''").take(1)
+        lines = spark.read.text(path).where(~is_blank(F.col("value")))
+        in_first_split = F.col("_metadata.file_block_start") == 0
+        first_lines = lines.where(in_first_split).select("value", csv_fields(F.col("value"))).take(1)
         if not first_lines:
             raise ValueError(f"{path} has no header line")
-        self.header: list[str] = next(csv.reader([first_lines[0].value]))
-        self._names = _column_names(self.header)
-        self._rows = spark.read.csv(
-            path,
-            schema=StructType([StructField(name, StringType()) for name in self._names]),
-            header=True,
-            escape='"',
-            maxColumns=_MOST_FIELDS,
-            # A part with another header is an error. Spark can only tell when no column had to be renamed.
-            enforceSchema=self._names != self.header,
-        )
+        header_line, self.header = first_lines[0]
+        # Lines have no numbers, so all that could be a part's header go, and those that were not are put back.
+        like_header = in_first_split & (F.col("value") == header_line)
+        parts = lines.where(in_first_split).groupBy("_metadata.file_path")
+        per_part = parts.agg(F.first(like_header).alias("has_header"), F.count_if(like_header).alias("found"))
+        all_have_it, surplus = per_part.agg(F.bool_and("has_header"), F.sum(F.col("found") - 1)).first()
+        if not all_have_it:
+            raise ValueError(f"the parts of {path} do not all start with the same header")
+        body = lines.where(~like_header).select("value")
+        if surplus:
+            body = body.union(spark.range(surplus).select(F.lit(header_line)))
+        # As a plain column, the split would be repeated for every field.
+        self._rows = body.select(F.explode(F.array(csv_fields(F.col("value")))).alias("fields"))
 
     def typed(self, schema: StructType) -> DataFrame:
         """The rows in a given schema. A value that does not fit its type is null, and its row stays."""
@@ -74,35 +73,39 @@ class Extract:
     def inferred(self) -> DataFrame:
         """The rows with each column in the narrowest type that fits all its values, which costs one more pass.
 
-        Each column's metadata records its `header` name and its `position` in the file.
+        Each column's metadata records its `header` name, from which its own may have had to differ.
         """
-        values = self._rows.select(F.posexplode(F.array(*map(column, self._names))))
-        types = dict(values.groupBy("pos").agg(inferred_type(F.col("col"))).collect())
+        headers = list(dict.fromkeys(self.header))
+        texts = self._rows.select(*[self._text(header).alias(f"text_{n}") for n, header in enumerate(headers)])
+        types = texts.agg(*[inferred_type(F.col(name)) for name in texts.columns]).first()
         return self._rows.select(
             *[
-                parse_as(self._text(header), _TYPES_BY_NAME[types.get(index, "string")]).alias(
-                    self._names[index], metadata={"header": header, "position": index + 1}
-                )
-                for index, header in enumerate(self.header)
-                if self.header.index(header) == index
+                parse_as(self._text(header), _TYPES_BY_NAME[found]).alias(name, metadata={"header": header})
+                for header, name, found in zip(headers, _column_names(headers), types)
             ]
         )
 
     def _text(self, name: str) -> Column:
         if name not in self.header:
             return F.lit(None).cast("string")
-        return column(self._names[self.header.index(name)])
+        text = F.get("fields", self.header.index(name))
+        return F.when(text != "", text)
 
 
-def read_extracts(spark: SparkSession, files: Files, source: str, day: date, schema: StructType | None) -> DataFrame:
-    """All of a source's deliveries for a day, in the given schema or else in the one inferred from the values."""
-    extracts = [Extract(spark, path) for path in find_extracts(files, source, day)]
-    if not extracts:
+def require_extracts(files: Files, source: str, day: date) -> list[str]:
+    paths = find_extracts(files, source, day)
+    if not paths:
         raise FileNotFoundError(f"no extract of {source} for {day} has landed under {files.root}")
+    return paths
+
+
+def read_extracts(spark: SparkSession, paths: list[str], schema: StructType | None) -> DataFrame:
+    """The rows of all the extracts, in the given schema or else in the one inferred from the values."""
+    extracts = [Extract(spark, path) for path in paths]
     if schema is not None:
         return union_all(extract.typed(schema) for extract in extracts)
     if len(extracts) > 1:
-        raise ValueError(f"{source} has several extracts for {day}, which need a schema to be read as one")
+        raise ValueError(f"several extracts need a schema to be read as one: {', '.join(paths)}")
     return extracts[0].inferred()
 
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime, timedelta
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -18,6 +22,12 @@ def parent_of(path: str) -> str:
     return path.rstrip("/").rpartition("/")[0]
 
 
+def any_of(folder: str, paths: list[str]) -> str:
+    """A pattern for exactly these paths below `folder`. Without any, it matches nothing."""
+    escaped = [re.sub(r"([\\{}\[\]*?,])", r"\\\1", path.removeprefix(f"{folder}/")) for path in paths]
+    return f"{folder}/{{{','.join(escaped) or '_nothing'}}}"
+
+
 class Files:
     """The file system that holds `root`.
 
@@ -30,7 +40,7 @@ class Files:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(root).getFileSystem(settings)
         self._own: set[str] = set()
-        self.root = self._system.makeQualified(self._path(root)).toString()
+        self.root = self.qualified(root)
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -39,6 +49,18 @@ class Files:
         """The sorted names in a folder, without hidden ones; none if the folder is missing."""
         return sorted(self._visible(folder))
 
+    def folders(self, folder: str) -> list[str]:
+        """The sorted paths of the folders in a folder, without hidden ones."""
+        return sorted(f"{folder}/{name}" for name, status in self._visible(folder).items() if status.isDirectory())
+
+    def qualified(self, path: str) -> str:
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def modified_at(self, path: str) -> datetime:
+        """When a file was last written, in UTC."""
+        since_1970 = self._system.getFileStatus(self._path(path)).getModificationTime()
+        return datetime(1970, 1, 1) + timedelta(milliseconds=since_1970)
+
     def sizes(self, folder: str) -> list[int]:
         """The size in bytes of every data file in a folder."""
         return [status.getLen() for status in self._visible(folder).values() if status.isFile()]
@@ -63,6 +85,12 @@ class Files:
             stream.close()
         self.move(draft, path)
 
+    def read_json(self, path: str, default: Any = None) -> Any:
+        return json.loads(self.read_text(path)) if self.exists(path) else default
+
+    def write_json(self, path: str, value: Any) -> None:
+        self.write_text(path, json.dumps(value))
+
     def move(self, source: str, target: str) -> None:
         """Give `source` a new name, which must be free."""
         if self.exists(target):

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snaplake.functions.parsing import csv_fields, misfits, parse_as
+from snaplake.functions.parsing import csv_fields, is_blank, misfits, parse_as
 from snaplake.schemas import SOURCES, TYPED_COLUMNS
 from snaplake.sources.file_streams import stream_table
 
@@ -39,7 +39,7 @@ def split_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
 
     The files are a few rows per day, so they are broadcast and the lines of a huge file stay spread out.
     """
-    listed = lines.where("trim(line) != ''").join(F.broadcast(files), "file_id")
+    listed = lines.where(~is_blank(F.col("line"))).join(F.broadcast(files), "file_id")
     # As a plain column, the split would be repeated for every field that a later filter looks at.
     return listed.withColumn("fields", F.explode(F.array(csv_fields(F.col("line")))))
 

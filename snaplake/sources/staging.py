@@ -3,37 +3,72 @@
 from __future__ import annotations
 
 import uuid
-from datetime import date
+from dataclasses import dataclass
+from datetime import date, datetime
+from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snaplake.functions.days import LOAD_FOLDER, load_folder_name
+from snaplake.functions.days import load_folder_day, load_folder_name
 from snaplake.functions.parsing import TYPE_NAMES
 from snaplake.operators.profiling import profile_columns
 from snaplake.operators.reshape import union_all
 from snaplake.schemas import Source
 from snaplake.session import constant_rows
-from snaplake.sources.extracts import first_landing_day, read_extracts
+from snaplake.sources.extracts import first_landing_day, read_extracts, require_extracts
 from snaplake.sources.files import Files, base_name, parent_of
 
 STAGING = "staging"
 DATA_FILES = "*.parquet"
 
+_MARKER = "_SUCCESS"
+_EXTRACTS_FILE = "_extracts.json"
+
 STAGED_COLUMNS = (
     "source string, position int, column_name string, data_type string, "
     "row_count bigint, null_count bigint, distinct_count bigint"
 )
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """One staged folder: its data `files`, the `extracts` it was made from if they are known, and when it was done."""
+
+    folder: str
+    files: list[str]
+    extracts: list[str]
+    finished_at: datetime | None
+
+    @classmethod
+    def at(cls, files: Files, folder: str) -> Delivery:
+        folder = files.qualified(folder)
+        return cls(
+            folder,
+            [f"{folder}/{name}" for name in files.names(folder) if fnmatch(name, DATA_FILES)],
+            files.read_json(f"{folder}/{_EXTRACTS_FILE}", []),
+            files.modified_at(f"{folder}/{_MARKER}") if is_complete(files, folder) else None,
+        )
+
+
 def staged_folder(root: str, source: str, day: date | None = None) -> str:
     return f"{root}/{STAGING}/{load_folder_name(day)}/{source}"
 
 
-def dated_folders(root: str, source: str) -> str:
-    """A pattern for a source's staged folders of all days."""
-    return f"{root}/{STAGING}/{LOAD_FOLDER}_{'[0-9]' * 8}/{source}"
+def staged_days(files: Files) -> list[date]:
+    return sorted(filter(None, map(load_folder_day, files.names(f"{files.root}/{STAGING}"))))
+
+
+def finished_deliveries(files: Files, folder: str) -> list[Delivery]:
+    """The folder, and the further loads in folders below it, as far as their writers have finished them."""
+    own = [Delivery.at(files, folder)] if is_complete(files, folder) else []
+    return own + [delivery for below in files.folders(folder) for delivery in finished_deliveries(files, below)]
+
+
+def origin_of(files: Files, path: str) -> str:
+    """What a file is remembered by. Within the root that is its relative path, so that the root can be moved."""
+    return path.removeprefix(f"{files.root}/")
 
 
 def convert_extract(spark: SparkSession, root: str, source: str, schema: StructType | None = None) -> str:
@@ -46,7 +81,7 @@ def convert_extract(spark: SparkSession, root: str, source: str, schema: StructT
     day = first_landing_day(files, source)
     if day is None:
         raise FileNotFoundError(f"no extract of {source} has landed under {root}")
-    return _convert(spark, files, source, day, schema, staged_folder(files.root, source))
+    return stage_extracts(spark, files, require_extracts(files, source, day), schema, staged_folder(files.root, source))
 
 
 def stage_day(spark: SparkSession, root: str, source: Source, day: date) -> str:
@@ -55,12 +90,25 @@ def stage_day(spark: SparkSession, root: str, source: Source, day: date) -> str:
     Raises `FileExistsError`, changing nothing, if the folder exists. Other days' folders are not touched.
     """
     files = Files(spark, root)
-    return _convert(spark, files, source.name, day, source.schema, staged_folder(files.root, source.name, day))
+    folder = staged_folder(files.root, source.name, day)
+    return stage_extracts(spark, files, require_extracts(files, source.name, day), source.schema, folder)
+
+
+def stage_extracts(spark: SparkSession, files: Files, paths: list[str], schema: StructType | None, folder: str) -> str:
+    """Convert extracts into a new folder, which appears complete and says what it was made from."""
+    if files.exists(folder):
+        raise FileExistsError(folder)
+    writer = read_extracts(spark, paths, schema).write
+    with files.draft(f"{files.root}/{STAGING}") as draft:
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(draft)
+        files.write_json(f"{draft}/{_EXTRACTS_FILE}", [origin_of(files, path) for path in paths])
+        files.move(draft, folder)
+    return folder
 
 
 def is_complete(files: Files, folder: str) -> bool:
     """Whether the job that wrote the folder finished."""
-    return files.exists(f"{folder}/_SUCCESS")
+    return files.exists(f"{folder}/{_MARKER}")
 
 
 def set_aside_if_unfinished(files: Files, folder: str) -> None:
@@ -77,14 +125,10 @@ def read_staged(spark: SparkSession, folder: str) -> DataFrame:
 def read_staged_days(spark: SparkSession, root: str, source: Source) -> DataFrame:
     """A source's staged rows of all days, each with the name of its `load_folder`."""
     files = Files(spark, root)
-    folders = [
-        f"{files.root}/{STAGING}/{name}/{source.name}"
-        for name in files.names(f"{files.root}/{STAGING}")
-        if name.startswith(f"{LOAD_FOLDER}_")
-    ]
-    complete = [folder for folder in folders if is_complete(files, folder)]
-    rows = spark.read.schema(source.schema).parquet(*complete, pathGlobFilter=DATA_FILES)
-    load_folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
+    folders = [staged_folder(files.root, source.name, day) for day in staged_days(files)]
+    paths = [path for folder in folders for delivery in finished_deliveries(files, folder) for path in delivery.files]
+    rows = spark.read.schema(source.schema).parquet(*paths)
+    load_folder = F.substring_index(F.substring_index("_metadata.file_path", f"/{STAGING}/", -1), "/", 1)
     return rows.select(load_folder.alias("load_folder"), "*")
 
 
@@ -99,7 +143,7 @@ def describe_staged(spark: SparkSession, folders: list[str]) -> DataFrame:
                 {
                     "index": index,
                     "source": base_name(folder),
-                    "position": field.metadata.get("position", index + 1),
+                    "position": index + 1,
                     "column_name": field.metadata.get("header", field.name),
                     "data_type": TYPE_NAMES.get(field.dataType, field.dataType.simpleString()),
                 }
@@ -110,13 +154,3 @@ def describe_staged(spark: SparkSession, folders: list[str]) -> DataFrame:
         counts = profile_columns(rows).select("index", "row_count", "null_count", "distinct_count")
         described.append(counts.join(F.broadcast(columns), "index").drop("index"))
     return union_all(described)
-
-
-def _convert(spark: SparkSession, files: Files, source: str, day: date, schema: StructType | None, folder: str) -> str:
-    if files.exists(folder):
-        raise FileExistsError(folder)
-    writer = read_extracts(spark, files, source, day, schema).write
-    with files.draft(f"{files.root}/{STAGING}") as draft:
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(draft)
-        files.move(draft, folder)
-    return folder

@@ -2,39 +2,49 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from datetime import date
+from functools import partial
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.cleaning import slot_rows
-from snaplake.functions.days import in_utc, load_day_of
 from snaplake.functions.values import is_filled
 from snaplake.lake import Lake
+from snaplake.lake.daily_table import LOAD_ID
+from snaplake.plans.loading import files_to_load, load_of
 from snaplake.schemas import ASSEMBLY, BILLS, COMPONENT, SOURCES, Source
-from snaplake.session import side_by_side
+from snaplake.session import constant_rows, side_by_side
+from snaplake.sources import staging
 from snaplake.sources.file_streams import stream_files
-from snaplake.sources.landing import named_fields, read_landing_files, stream_landing_lines, typed_fields
-from snaplake.sources.staging import DATA_FILES, STAGING, dated_folders
-from snaplake.streaming.runner import append_available
+from snaplake.sources.files import any_of, base_name
+from snaplake.sources.landing import LINES_SCHEMA, named_fields, read_landing_files, stream_landing_lines, typed_fields
+from snaplake.streaming.runner import batch_name, run_available
 
 SLOTS_TABLE = "bill_slots"
 
+# The staged files that a table lacks, by their path below the staging folder, each with its day and delivery.
+_Waiting = dict[str, tuple[date, staging.Delivery]]
+
 
 def load_new_staged(lake: Lake) -> None:
-    """Append every staged file not yet seen to its source's lake table, under the day of its folder.
+    """Append every finished staged load not yet seen to its source's lake table, under the day of its folder.
 
-    A further load for a day may be put in that day's folder or below it, and adds to the day. This takes the place
-    of the daily run's load step: use one or the other for a lake.
+    A further load for a day may be put in a folder below that day's, and adds to the day. However its files are
+    batched, a folder is one load, stamped with the time it was finished. The daily run keeps the same record of
+    loaded files, so the two may be mixed.
     """
 
     def load(source: Source) -> None:
-        options = {"recursiveFileLookup": "true", "pathGlobFilter": DATA_FILES}
-        staged = stream_files(lake.spark, dated_folders(lake.root, source.name), source.schema, **options)
-        rows = staged.select(
-            "*",
-            load_day_of(F.col("_metadata.file_path"), STAGING).alias("ingest_date"),
-            in_utc("_metadata.file_modification_time").alias("loaded_at"),
-        )
-        append_available(lake, f"staged_{source.name}", rows, lake.table(source))
+        lake.table(source).create(source.history_schema)
+        waiting = _waiting_files(lake, source)
+        if waiting:
+            pattern = any_of(f"{lake.root}/{staging.STAGING}", sorted({each.folder for _, each in waiting.values()}))
+            staged = stream_files(lake.spark, pattern, source.schema, pathGlobFilter=staging.DATA_FILES)
+            rows = staged.withColumn("file", F.col("_metadata.file_path"))
+            run_available(lake, f"staged_{source.name}", rows, partial(_append_files, lake, source, waiting))
 
     side_by_side(lake.spark, load, SOURCES)
 
@@ -42,11 +52,74 @@ def load_new_staged(lake: Lake) -> None:
 def stream_landing_bill_slots(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Make the filled slots of new bills available as soon as their CSV lines land.
 
-    A file must be listed, with its header, before the run that sees its lines.
+    Lines that come before their file is listed are set aside, and taken in by the first run that sees its header.
     """
-    files = read_landing_files(spark, folder).where(F.col("source") == BILLS.name)
-    bills = named_fields(stream_landing_lines(spark, folder), files).select("ingest_date", *typed_fields(BILLS.schema))
-    slots = slot_rows(bills, "ingest_date").where(is_filled(COMPONENT))
-    rows = slots.selectExpr("ingest_date", ASSEMBLY, "slot", f"{COMPONENT} AS componente", "quantity AS quantidade")
-    lake = Lake(spark, root)
-    return append_available(lake, SLOTS_TABLE, rows, lake.daily(SLOTS_TABLE))
+    lake, files = Lake(spark, root), read_landing_files(spark, folder)
+    listed = files.select("file_id", "source", "ingest_date").collect()
+    bill_days = {file_id: day for file_id, source, day in listed if source == BILLS.name}
+    known_files = F.col("file_id").isin([file.file_id for file in listed])
+    early_folder = f"{lake.root}/checkpoints/{SLOTS_TABLE}.early"
+
+    def slots(lines: DataFrame, *keep: str) -> DataFrame:
+        named = named_fields(lines.where(F.col("file_id").isin(list(bill_days))), files)
+        bills = named.select("ingest_date", *keep, *typed_fields(BILLS.schema))
+        filled = slot_rows(bills, "ingest_date", *keep).where(is_filled(COMPONENT))
+        return filled.selectExpr(
+            "ingest_date", ASSEMBLY, "slot", f"{COMPONENT} AS componente", "quantity AS quantidade", *keep
+        )
+
+    schema = slots(constant_rows(spark, [], LINES_SCHEMA)).schema
+    table = lake.daily(SLOTS_TABLE).create(schema)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        # What a batch sets aside is settled first, so a replay leaves out the same files even if they are listed now.
+        early = f"{early_folder}/{batch_id}"
+        if not lake.files.exists(early):
+            with lake.files.draft(early_folder) as draft:
+                batch.where(~known_files).write.parquet(draft)
+                lake.files.write_json(f"{draft}/_listed.json", list(bill_days))
+                lake.files.move(draft, early)
+        in_time = batch.where(F.col("file_id").isin(lake.files.read_json(f"{early}/_listed.json")))
+        table.append(slots(in_time), batch_name(SLOTS_TABLE, batch_id))
+
+    run_available(lake, SLOTS_TABLE, stream_landing_lines(spark, folder), append)
+    for early in lake.files.folders(early_folder):
+        prefix = f"early.{base_name(early)}."
+        late = bill_days.keys() - lake.files.read_json(f"{early}/_listed.json")
+        due = [file_id for file_id in late if not table.has_load(bill_days[file_id], f"{prefix}{file_id}")]
+        lines = spark.read.schema(LINES_SCHEMA).parquet(early).where(F.col("file_id").isin(due))
+        if due and not lines.isEmpty():
+            table.append(slots(lines, "file_id"), F.concat(F.lit(prefix), F.col("file_id").cast("string")))
+    return table.read().select(schema.names)
+
+
+def _below_staging(path: str) -> str:
+    return path.rpartition(f"/{staging.STAGING}/")[2]
+
+
+def _waiting_files(lake: Lake, source: Source) -> _Waiting:
+    waiting = {}
+    for day in staging.staged_days(lake.files):
+        taken = lake.table(source).origins(day)
+        for delivery in staging.finished_deliveries(lake.files, staging.staged_folder(lake.root, source.name, day)):
+            waiting |= {_below_staging(path): (day, delivery) for path in files_to_load(lake, delivery, taken)}
+    return waiting
+
+
+def _append_files(lake: Lake, source: Source, waiting: _Waiting, batch: DataFrame, batch_id: int) -> None:
+    """Add one load for each folder in the batch. A replay finds its files no longer waiting."""
+    by_folder = defaultdict(dict)
+    for (address,) in batch.select("file").distinct().collect():
+        if (path := _below_staging(unquote(address))) in waiting:
+            by_folder[waiting[path][1].folder][path] = address
+    stamps, notes = [], {}
+    for addresses in by_folder.values():
+        day, delivery = waiting[min(addresses)]
+        paths = [f"{lake.root}/{staging.STAGING}/{path}" for path in addresses]
+        name, noted = load_of(lake, paths, delivery.finished_at)
+        notes[name] = noted
+        stamp = {LOAD_ID: name, "ingest_date": day, "loaded_at": delivery.finished_at.isoformat()}
+        stamps += [{"file": address, **stamp} for address in addresses.values()]
+    columns = f"file string, {LOAD_ID} string, ingest_date date, loaded_at timestamp_ntz"
+    stamped = batch.join(F.broadcast(constant_rows(batch.sparkSession, stamps, columns)), "file")
+    lake.table(source).append(stamped, F.col(LOAD_ID), notes)

@@ -10,6 +10,7 @@ from snaplake.plans.serving import SLOT_FIELDS, attach_components, joinable_mate
 from snaplake.schemas import ASSEMBLY, BILLS, COMPONENTS, QUOTES
 from snaplake.session import side_by_side
 from snaplake.store import open_store
+from snaplake.streaming.feeds import open_feed
 from snaplake.streaming.runner import append_available, batch_name, run_available, track_keys
 
 NEW_QUOTES_TABLE = "new_quotes"
@@ -22,8 +23,9 @@ def stream_new_quotes(spark: SparkSession, folder: str, root: str | None = None)
 
     A change in any column makes a new quote. The stored feed is partitioned by the day it first came.
     """
-    seen = track_keys(open_store(spark, folder).stream(QUOTES), QUOTES.columns, ingest_date=F.min("ingest_date"))
     lake = Lake(spark, root)
+    quotes = open_feed(open_store(spark, folder), QUOTES, lake, NEW_QUOTES_TABLE).rows
+    seen = track_keys(quotes, QUOTES.columns, ingest_date=F.min("ingest_date"))
     feed = append_available(lake, NEW_QUOTES_TABLE, seen.where("is_new").drop("is_new"), lake.daily(NEW_QUOTES_TABLE))
     return feed.select(QUOTES.columns)
 
@@ -31,7 +33,8 @@ def stream_new_quotes(spark: SparkSession, folder: str, root: str | None = None)
 def stream_quotes_with_components(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Attach to each arriving quote the known `components` of its assembly, as they are when the run starts.
 
-    The components are nested and stored once per run, so a batch costs one join.
+    The components are nested and stored once per run, so a batch costs one join. A day that is corrected in a
+    lake is replaced here too.
     """
     store, lake = open_store(spark, folder), Lake(spark, root)
     bills, components = side_by_side(spark, store.current, [BILLS, COMPONENTS])
@@ -47,5 +50,7 @@ def stream_quotes_with_components(spark: SparkSession, folder: str, root: str |
     def append(batch: DataFrame, batch_id: int) -> None:
         table.append(enriched(batch), batch_name(ENRICHED_TABLE, batch_id))
 
-    run_available(lake, ENRICHED_TABLE, store.stream(QUOTES), append)
+    feed = open_feed(store, QUOTES, lake, ENRICHED_TABLE)
+    feed.withdraw_from(table)
+    run_available(lake, ENRICHED_TABLE, feed.rows, append)
     return table.read().select(schema.names)

@@ -6,34 +6,39 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from snaplake.cleaning import load_prices
 from snaplake.functions.values import all_present, is_finite
 from snaplake.history.quotes import price_timeline
-from snaplake.lake import DailyTable, Lake
-from snaplake.operators.snapshots import day_in_force, snapshot
+from snaplake.lake import DailyTable, Lake, PublishedTable
 from snaplake.schemas import ASSEMBLY, BILLS, QUOTES, QUOTE_KEY
-from snaplake.session import constant_rows
 from snaplake.store import open_store
+from snaplake.streaming.feeds import open_feed
 from snaplake.streaming.runner import batch_name, merge_available, run_available, track_keys
 
 MISSING_BILLS_TABLE = "quotes_missing_bills"
 WEEKS_TABLE = "supplier_weeks"
 PRICES_TABLE = "quote_prices"
+LAST_PRICES_TABLE = "last_prices"
 PRICE_CHANGES_TABLE = "price_changes"
 
+# Weeks are stored by year. Mistyped dates share the first and last partition rather than each making one.
+_FIRST_YEAR, _LAST_YEAR = 2000, 2100
+
 
 def stream_quotes_missing_bills(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Report the assemblies quoted on a day for which no bill came on that day or the one before.
 
     An outer join of two streams would need a watermark, hold every quote in its state, and never report the last
     days. Instead both streams feed one running aggregate per day and assembly, and a report is withdrawn when its
-    bill turns up.
+    bill turns up. A batch rewrites only the days that it has quotes for, or whose quotes it covers.
     """
-    store, key = open_store(spark, folder), ["ingest_date", ASSEMBLY]
-    quotes = store.stream(QUOTES).selectExpr(*key, "1 AS quotes", "false AS covered")
+    store, lake, key = open_store(spark, folder), Lake(spark, root), ["ingest_date", ASSEMBLY]
+    quotes, bills = (open_feed(store, source, lake, MISSING_BILLS_TABLE).rows for source in (QUOTES, BILLS))
+    quotes = quotes.selectExpr(*key, "1 AS quotes", "false AS covered")
     covered_days = "explode(array(ingest_date, date_add(ingest_date, 1))) AS ingest_date"
-    bills = store.stream(BILLS).selectExpr(covered_days, ASSEMBLY, "0 AS quotes", "true AS covered")
+    bills = bills.selectExpr(covered_days, ASSEMBLY, "0 AS quotes", "true AS covered")
     tallies = (
         quotes.unionByName(bills)
         .where(all_present(ASSEMBLY))
@@ -44,34 +49,39 @@ def stream_quotes_missing_bills(spark: SparkSession, folder: str, root: str | No
     def upsert(reports: DataFrame, changed: DataFrame) -> DataFrame:
         return (
             reports.withColumn("covered", F.lit(False))
-            .unionByName(changed.where("quotes > 0"))
+            .unionByName(changed)
             .groupBy(*key)
             .agg(F.max("quotes").alias("quotes"), F.bool_or("covered").alias("covered"))
             .where("NOT covered")
             .drop("covered")
         )
 
-    empty = constant_rows(spark, [], f"ingest_date date, {ASSEMBLY} string, quotes bigint")
-    return merge_available(Lake(spark, root), MISSING_BILLS_TABLE, tallies, empty, upsert)
+    schema = StructType.fromDDL(f"ingest_date date, {ASSEMBLY} string, quotes bigint")
+    table = lake.daily(MISSING_BILLS_TABLE).create(schema)
+    return merge_available(lake, MISSING_BILLS_TABLE, tallies.where("quotes > 0"), table, upsert)
 
 
 def stream_supplier_weeks(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Keep each supplier's distinct quotes and range of costs per week of the quote date, however late they come.
 
     The state is per quote, not per week, so a large supplier is spread over all tasks and no week holds a set.
+    A batch rewrites only the years in which it changes a week.
     """
-    quotes = open_store(spark, folder).stream(QUOTES).where(all_present(*QUOTE_KEY))
+    lake = Lake(spark, root)
+    quotes = open_feed(open_store(spark, folder), QUOTES, lake, WEEKS_TABLE).rows.where(all_present(*QUOTE_KEY))
     cost = F.when(is_finite("cost"), F.col("cost"))
     per_quote = track_keys(
         quotes, QUOTE_KEY, min_cost=F.min(cost), max_cost=F.max(cost), last_ingest_date=F.max("ingest_date")
     )
 
+    monday = F.expr("date_sub(to_date(quote_date), weekday(to_date(quote_date)))")
+    year = F.make_date(F.greatest(F.least(F.year(monday), F.lit(_LAST_YEAR)), F.lit(_FIRST_YEAR)), F.lit(1), F.lit(1))
+    additions = per_quote.withColumns({"week_start": monday, "year": year, "quotes": F.col("is_new").cast("bigint")})
+
     def upsert(weeks: DataFrame, changed: DataFrame) -> DataFrame:
-        monday = F.expr("date_sub(to_date(quote_date), weekday(to_date(quote_date)))")
-        additions = changed.withColumns({"week_start": monday, "quotes": F.col("is_new").cast("bigint")})
         return (
-            weeks.unionByName(additions.select(weeks.columns))
-            .groupBy("supplier", "week_start")
+            weeks.unionByName(changed)
+            .groupBy("supplier", "week_start", "year")
             .agg(
                 F.sum("quotes").alias("quotes"),
                 F.min("min_cost").alias("min_cost"),
@@ -80,8 +90,9 @@ def stream_supplier_weeks(spark: SparkSession, folder: str, root: str | None = N
             )
         )
 
-    columns = "supplier string, week_start date, quotes bigint, min_cost double, max_cost double, last_ingest_date date"
-    return merge_available(Lake(spark, root), WEEKS_TABLE, per_quote, constant_rows(spark, [], columns), upsert)
+    rows = additions.select("supplier", "week_start", "quotes", "min_cost", "max_cost", "last_ingest_date", "year")
+    table = lake.daily(WEEKS_TABLE, "year").create(rows.schema)
+    return merge_available(lake, WEEKS_TABLE, rows, table, upsert).drop("year")
 
 
 def stream_price_changes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -89,8 +100,10 @@ def stream_price_changes(spark: SparkSession, folder: str, root: str | None = No
 
     A batch's prices are appended to a table partitioned by day, and the reports are redone from its oldest day on:
     only for that day when loads come in order, and for all later ones when a day comes late or is reloaded.
+    Each quote's last price before that day is kept, so older days are read only when a day comes late.
     """
-    quotes, lake = open_store(spark, folder).stream(QUOTES), Lake(spark, root)
+    lake = Lake(spark, root)
+    quotes = open_feed(open_store(spark, folder), QUOTES, lake, PRICE_CHANGES_TABLE).rows
     prices = lake.daily(PRICES_TABLE).create(load_prices(quotes).schema)
     schema = price_timeline(prices.read()).schema
     reports = lake.daily(PRICE_CHANGES_TABLE).create(schema)
@@ -101,7 +114,10 @@ def stream_price_changes(spark: SparkSession, folder: str, root: str | None = No
         days = prices.days()
         since = next((day for day in days if prices.has_load(day, name)), None)
         if since is not None:
-            timeline = price_timeline(_prices_needed(prices, since))
+            rows = prices.read().select(prices.schema.names).where(F.col("ingest_date") >= since)
+            if since > days[0]:
+                rows = rows.unionByName(_last_prices(lake.published(LAST_PRICES_TABLE), prices, since))
+            timeline = price_timeline(rows)
             changes = timeline.where((F.col("ingest_date") >= since) & (F.col("cost") != F.col("previous_cost")))
             reports.replace(changes, name, [day for day in days if day >= since])
 
@@ -109,13 +125,19 @@ def stream_price_changes(spark: SparkSession, folder: str, root: str | None = No
     return reports.read().select(schema.names)
 
 
-def _prices_needed(prices: DailyTable, since: date) -> DataFrame:
-    """The prices from `since` on and of the day before; older ones only for the few quotes that day lacks."""
-    rows = prices.read()
-    day_before = day_in_force([day for day in prices.days() if day < since])
-    if day_before is None:
-        return rows
-    recent = rows.where(F.col("ingest_date") >= since)
-    lacking = recent.select(QUOTE_KEY).distinct().join(snapshot(rows, day_before), QUOTE_KEY, "anti")
-    older = rows.where(F.col("ingest_date") < day_before).join(lacking, QUOTE_KEY, "semi")
-    return rows.where(F.col("ingest_date") >= day_before).unionByName(older)
+def _last_prices(table: PublishedTable, prices: DailyTable, before: date) -> DataFrame:
+    """Each quote's last price before a day. The stored ones are moved on, unless a day they cover has changed."""
+    marks = {str(day): prices.mark(day) for day in prices.days() if day < before}
+    covered = table.properties.get("marks", {})
+    if covered == marks:
+        return table.read()
+    still_right = covered and covered.items() <= marks.items()
+    days = [date.fromisoformat(day) for day in marks if not (still_right and day in covered)]
+    rows = prices.read().select(prices.schema.names).where(F.col("ingest_date").isin(days))
+    last = (
+        (rows.unionByName(table.read()) if still_right else rows)
+        .groupBy(*QUOTE_KEY)
+        .agg(F.expr("max(struct(ingest_date, loaded_at, -cost AS negated)) AS last"))
+    )
+    columns = "last.ingest_date", "last.loaded_at", "-last.negated AS cost"
+    return table.publish(last.selectExpr(*QUOTE_KEY, *columns), marks=marks)

@@ -9,7 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.lake import DailyTable, Lake, PublishedTable
+from snaplake.lake import DailyTable, Lake
+from snaplake.session import cut_lineage
 
 # Without a watermark state is never dropped, so it is kept on disk rather than on the executors' heap.
 _STATE_SETTINGS = {
@@ -55,23 +56,21 @@ def append_available(lake: Lake, name: str, rows: DataFrame, table: DailyTable)
 
 
 def merge_available(
-    lake: Lake, name: str, rows: DataFrame, empty: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
+    lake: Lake, name: str, rows: DataFrame, table: DailyTable, merge: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
-    """Replace the table `name`, at first `empty`, by `merge(stored, batch)` for each new batch; return what it holds.
+    """For each new batch, replace the partitions of `table` that it has rows for by `merge(stored, batch)`.
 
-    The table records the batch's number in the same step as its rows, so no batch is merged twice.
+    Other partitions are neither read nor written. Each records the batch, so that none takes it twice.
     """
-    table: PublishedTable = lake.published(name)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.properties.get("batch_id", -1) < batch_id:
-            table.publish(merge(table.read() if table.exists else empty, batch), batch_id=batch_id)
-        else:
-            # Spark stores a batch's state only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
+        changed, partition = cut_lineage(batch), F.col(table.day_column)
+        touched = [day for (day,) in changed.select(partition).distinct().collect()]
+        stored = table.read().where(partition.isin(touched)).select(table.schema.names)
+        table.replace(merge(stored, changed), batch_name(name, batch_id), touched, once=True)
 
     run_available(lake, name, rows, handle)
-    return table.read() if table.exists else table.publish(empty)
+    return table.read().select(table.schema.names)
 
 
 def track_keys(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:

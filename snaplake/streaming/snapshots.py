@@ -2,72 +2,90 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.lake import Lake, PublishedTable
+from snaplake.lake import DailyTable, Lake
 from snaplake.operators.reshape import union_all
-from snaplake.operators.snapshots import one_load
+from snaplake.operators.snapshots import one_load, snapshot
 from snaplake.plans.serving import DASHBOARD_TABLE, attributes_as_texts, rebuild_serving
-from snaplake.schemas import COMPONENTS, SOURCES, SOURCES_BY_NAME
+from snaplake.schemas import COMPONENTS, SOURCES, SOURCES_BY_NAME, Source
 from snaplake.session import side_by_side
 from snaplake.store import open_store
+from snaplake.streaming.feeds import open_feed
 from snaplake.streaming.runner import batch_name, run_available
 
 LATEST_TABLE = "latest_components"
 
 _SERVING_STREAM = "serving_refresh"
 
+# The copy lies in a single partition, so that one step replaces it.
+_ONLY_PARTITION = date(1970, 1, 1)
+
 
 def stream_latest_snapshot(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Keep a stored copy of what has arrived of the newest component load: the newest day, then the latest arrival.
 
-    A newer load replaces the copy, more of the same load adds to it, and an older one leaves it untouched.
+    A newer load replaces the copy, more of the same load is appended to it, and an older one leaves it untouched.
     """
     store, lake = open_store(spark, folder), Lake(spark, root)
-    table = lake.published(LATEST_TABLE)
-    run_available(lake, LATEST_TABLE, store.stream(COMPONENTS), partial(_keep_newest_load, table))
-    return table.read() if table.exists else table.publish(store.history(COMPONENTS).drop("loaded_at").limit(0))
+    feed = open_feed(store, COMPONENTS, lake, LATEST_TABLE)
+    table = lake.daily(LATEST_TABLE, "copy").create(feed.rows.drop("loaded_at").schema.add("copy", "date"))
+    run_available(lake, LATEST_TABLE, feed.rows, partial(_keep_newest_load, table))
+    return table.read().select(*COMPONENTS.columns, "ingest_date")
 
 
 def stream_serving_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Keep the serving tables current as loads of any source arrive, and return the dashboard's table.
 
-    The three sources form one stream, so loads that arrive together cause one rebuild, and only of the tables
-    that depend on them.
+    Batches only append. Once the stream has caught up, the tables that depend on what arrived are rebuilt, once.
+    A day that is corrected in a lake is replaced here too.
     """
     store, lake = open_store(spark, folder), Lake(spark, root)
     if isinstance(store, Lake) and store.root == lake.root:
         raise ValueError("a lake cannot be fed from itself; use rebuild_serving to refresh it")
     lake.create_tables()
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
+    def append(batch: DataFrame, batch_id: int) -> None:
         _append_newest_days(lake, batch, batch_name(_SERVING_STREAM, batch_id))
-        rebuild_serving(lake)
 
-    streams = [store.stream(source).withColumn("source", F.lit(source.name)) for source in SOURCES]
-    run_available(lake, _SERVING_STREAM, union_all(streams, allow_missing=True), refresh)
-    # If nothing has arrived yet there was no batch, and the tables must still exist.
+    feeds = [(source, open_feed(store, source, lake, _SERVING_STREAM)) for source in SOURCES]
+    for source, feed in feeds:
+        feed.withdraw_from(lake.table(source))
+    streams = [feed.rows.withColumn("source", F.lit(source.name)) for source, feed in feeds]
+    run_available(lake, _SERVING_STREAM, union_all(streams, allow_missing=True), append)
+    for source, feed in feeds:
+        if feed.corrections:
+            _fall_back(store, lake, source, max(feed.corrections))
     rebuild_serving(lake)
     return attributes_as_texts(lake.published(DASHBOARD_TABLE).read())
 
 
-def _keep_newest_load(table: PublishedTable, batch: DataFrame, batch_id: int) -> None:
-    stored = table.properties
-    if stored.get("batch_id", -1) >= batch_id:
-        return
+def _keep_newest_load(table: DailyTable, batch: DataFrame, batch_id: int) -> None:
     newest = batch.agg(F.max(F.struct("ingest_date", "loaded_at"))).first()[0]
-    held = (date.fromisoformat(stored["day"]), datetime.fromisoformat(stored["loaded_at"])) if stored else None
-    if newest is None or (held and newest < held):
+    if newest is None:
         return
     day, loaded_at = newest
-    rows = one_load(batch, day, loaded_at).drop("loaded_at")
-    if newest == held:
-        rows = table.read().unionByName(rows)
-    table.publish(rows, batch_id=batch_id, day=day.isoformat(), loaded_at=loaded_at.isoformat())
+    # Names start with the day and arrival, and so sort as the loads do.
+    load = f"{day}.{loaded_at.isoformat(timespec='microseconds').replace(':', '')}"
+    held = max((part.name.rpartition(".")[0] for part in table.loads(_ONLY_PARTITION)), default="")
+    rows = one_load(batch, day, loaded_at).withColumn("copy", F.lit(_ONLY_PARTITION))
+    if load == held:
+        table.append(rows, batch_name(load, batch_id))
+    elif load > held:
+        table.replace(rows, batch_name(load, batch_id))
+
+
+def _fall_back(store: Lake, lake: Lake, source: Source, corrected: date) -> None:
+    """If a correction emptied the newest day, copy the one that is newest now, which the stream may have skipped."""
+    day = store.table(source).newest_day()
+    if day and day < corrected:
+        name = f"copy.{store.table(source).history(day)[-1].number}"
+        if not lake.table(source).has_load(day, name):
+            lake.table(source).replace(snapshot(store.history(source), day), name)
 
 
 def _append_newest_days(lake: Lake, batch: DataFrame, name: str) -> None:

@@ -1,6 +1,7 @@
 """Streams and merges end with the same result however their input is ordered, batched, stopped and replayed."""
 
 import os
+from datetime import timedelta
 from itertools import groupby
 from random import Random
 
@@ -9,9 +10,10 @@ import pytest
 from snaplake.jobs import JOBS
 from snaplake.lake import DailyTable, Lake, PublishedTable
 from snaplake.plans.loading import import_history, reload_day
-from snaplake.plans.maintenance import expire_and_compact
+from snaplake.plans.maintenance import expire_and_compact, reclaimable_files
+from snaplake.plans.serving import DASHBOARD_TABLE, attributes_as_texts, rebuild_serving
 from snaplake.quality.loads import day_counts
-from snaplake.schemas import QUOTES, SOURCES
+from snaplake.schemas import ASSEMBLY, BILLS, COMPONENTS, QUOTES, SOURCES
 from snaplake.sources.file_streams import BATCH_BYTES_SETTING
 from snaplake.sources.staging import staged_folder
 from snaplake.streaming.ingest import load_new_staged
@@ -24,12 +26,14 @@ from tests.support import (
     assert_rows,
     at,
     bill,
+    component,
     failing,
     files_under,
     forget_catalog,
     frame,
     local_path,
     quote,
+    records,
     settings,
     write_archive,
     write_part,
@@ -95,7 +99,7 @@ def test_a_failed_write_keeps_the_tables_and_is_made_up_for(spark, lake, tmp_pat
     folder = deliver(tmp_path / "archive", second)
     if name == "stream_quotes_with_components":
         tables = {table: rows for table, rows in tables.items() if "enriched" in table}
-    publish, append = PublishedTable.publish, DailyTable.append
+    publish, append, replace = PublishedTable.publish, DailyTable.append, DailyTable.replace
 
     def publish_or_fail(table, rows, **properties):
         return publish(table, failing(rows) if properties else rows, **properties)
@@ -103,6 +107,7 @@ def test_a_failed_write_keeps_the_tables_and_is_made_up_for(spark, lake, tmp_pat
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made to fail"):
         patch.setattr(PublishedTable, "publish", publish_or_fail)
         patch.setattr(DailyTable, "append", lambda table, rows, load: append(table, failing(rows), load))
+        patch.setattr(DailyTable, "replace", lambda table, rows, *a, **b: replace(table, failing(rows), *a, **b))
         JOBS[name](spark, folder, lake.root)
     for table, rows in tables.items():
         assert_rows(spark.table(table), rows)
@@ -152,6 +157,117 @@ def test_a_stream_follows_a_lake_but_not_its_compaction(spark, lake, tmp_path):
     assert_rows(streamed(), [("a", DAY_1), ("b", DAY_1), ("c", DAY_2)])
 
 
+def test_streams_agree_with_a_lake_that_was_reloaded_expired_and_compacted(spark, lake, tmp_path):
+    def assert_agree(*roots):
+        rebuild_serving(lake)
+        for root in roots:
+            served = JOBS["stream_serving_refresh"](spark, lake.root, str(tmp_path / root))
+            assert_rows(served, records(attributes_as_texts(lake.published(DASHBOARD_TABLE).read())))
+            enriched = JOBS["stream_quotes_with_components"](spark, lake.root, str(tmp_path / root))
+            columns = ["ingest_date", "cost"]
+            assert_rows(enriched.select(columns), records(lake.history(QUOTES).select(columns)))
+
+    def reload(day, hour, *costs):
+        reload_day(
+            lake, QUOTES, frame(spark, [quote("a", cost=cost) for cost in costs], QUOTES.schema), day, at(day, hour)
+        )
+
+    quotes = [
+        quote("a", day, cost=float(hour), loaded_at=at(day, hour)) for day in (DAY_1, DAY_2, DAY_3) for hour in (1, 2)
+    ]
+    tables = {"bill_of_materials": [bill("a", ("C", "1"))], "comp_boss": [component("C")]}
+    import_history(lake, write_archive(tmp_path / "archive", price_quote=quotes, **tables))
+    assert_agree("running")
+    reload(DAY_3, 9, 7.0)
+    lose_last_commit(Lake(spark, str(tmp_path / "running")))
+    assert_agree("running", "after the reload")
+    reload(DAY_3, 10)
+    assert_agree("running")
+    expire_and_compact(lake, keep=1)
+    for pattern in map(local_path, reclaimable_files(lake)):
+        for path in pattern.parent.glob(pattern.name):
+            path.unlink()
+    assert_agree("after the expiry")
+
+
+def test_lines_that_come_before_their_file_appear_once(spark, lake, tmp_path):
+    def slots_after(files, lines):
+        header = "tube_assembly_id,component_id_1"
+        listed = [{"file_id": n, "source": BILLS.name, "ingest_date": DAY_1, "header": header} for n in files]
+        landed = [{"file_id": n, "line": f"TA-{n},C"} for n in lines]
+        folder = write_archive(tmp_path / "archive", landing_files=listed, landing_lines=landed)
+        return JOBS["stream_landing_bill_slots"](spark, folder, lake.root).select("tube_assembly_id")
+
+    assert_rows(slots_after([1], [1, 2, 3]), [("TA-1",)])
+    lose_last_commit(lake)
+    assert_rows(slots_after([2], [2]), [("TA-1",), ("TA-2",), ("TA-2",)])
+    for files in ([3], []):
+        assert_rows(slots_after(files, []), [("TA-1",), ("TA-2",), ("TA-2",), ("TA-3",)])
+
+
+@pytest.mark.parametrize(
+    ("name", "old_part"),
+    [
+        ("stream_supplier_weeks", "year=2020-01-01"),
+        ("stream_quotes_missing_bills", f"ingest_date={DAY_1}"),
+        ("stream_price_changes", f"quote_prices/ingest_date={DAY_1}"),
+        ("stream_latest_snapshot", "load_id=000001"),
+    ],
+)
+def test_a_small_batch_leaves_old_data_unread_and_unwritten(spark, lake, tmp_path, name, old_part):
+    old = [quote("old", quote_date=at(DAY_1.replace(year=2020)))]
+    folder = write_archive(tmp_path / "archive", price_quote=[*old, quote("a", DAY_2)], comp_boss=[component("C")])
+    JOBS[name](spark, folder, lake.root)
+    JOBS[name](spark, write_archive(tmp_path / "archive", price_quote=[quote("b", DAY_2)]), lake.root)
+    old_files = {path: data for path, data in files_under(local_path(lake.root)).items() if old_part in str(path)}
+    assert old_files
+    for path in old_files:
+        if path.suffix == ".parquet":
+            path.write_text("unreadable, made up for the test")
+    write_archive(tmp_path / "archive", price_quote=[quote("a", DAY_3, cost=2.0)], comp_boss=[component("D")])
+    result = JOBS[name](spark, folder, lake.root)
+    assert {path for path in files_under(local_path(lake.root)) if old_part in str(path)} == set(old_files)
+    for path, data in old_files.items():
+        path.write_bytes(data)
+    assert_matches_sql(result, folder, name)
+
+
+def test_a_backlog_costs_one_rebuild(spark, lake, tmp_path):
+    for assembly in "abc":
+        folder = write_archive(tmp_path / "archive", price_quote=[quote(assembly)])
+    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        JOBS["stream_serving_refresh"](spark, folder, lake.root)
+    assert Lake(spark, lake.root).published(DASHBOARD_TABLE).folder.endswith("v00000001")
+
+
+def test_the_book_keeps_runs_that_a_late_day_splits(spark, any_size, lake, tmp_path):
+    def runs_after(*prices):
+        days = [quote(name, DAY_1 + timedelta(day), cost=cost) for name, day, cost in prices]
+        folder = write_archive(tmp_path / "archive", price_quote=days)
+        assert_matches_sql(JOBS["merge_quote_book"](spark, folder, lake.root), folder, "merge_quote_book")
+        return dict(Lake(spark, lake.root).published("quote_book").read().selectExpr(ASSEMBLY, "size(runs)").collect())
+
+    assert runs_after(*[(name, day, 1.0) for name in "ab" for day in (0, 1, 2, 6, 7, 8, 9)]) == {"a": 1, "b": 1}
+    assert runs_after(("a", 3, 2.0), ("a", 5, 2.0)) == {"a": 3, "b": 2}
+    assert runs_after(("a", 4, 1.0), ("b", 4, 1.0)) == {"a": 5, "b": 3}
+
+
+def test_a_staged_folder_is_one_load_and_waits_until_it_is_finished(spark, lake):
+    folder = staged_folder(lake.root, COMPONENTS.name, DAY_1)
+    frame(spark, [component(f"C-{n}") for n in range(400)], COMPONENTS.schema).repartition(4).write.parquet(folder)
+    for number, path in enumerate(local_path(folder).glob("*.parquet")):
+        os.utime(path, (1e9 + number, 1e9 + number))
+    marker = local_path(folder) / "_SUCCESS"
+    marker.unlink()
+    load_new_staged(lake)
+    assert lake.history(COMPONENTS).isEmpty()
+    marker.touch()
+    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        load_new_staged(lake)
+    assert_rows(lake.history(COMPONENTS).groupBy("loaded_at").count().select("count"), [(400,)])
+    assert JOBS["component_history"](spark, lake.root).count() == 400
+
+
 def test_staged_loads_are_picked_up_exactly_once(spark, lake):
     def stage(day, *assemblies):
         folder = staged_folder(lake.root, QUOTES.name, day)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, TimestampNTZType
 
-from snaplake.functions.days import load_day_of, load_folder_name, load_folder_of
+from snaplake.functions.days import load_folder_day, load_folder_name, load_folder_of
 from snaplake.functions.parsing import csv_fields, inferred_type, parse_as
 from tests.support import assert_rows, frame
 
@@ -53,6 +53,7 @@ def test_lines_split_as_the_standard_library_splits_them(spark):
 def test_folder_names_round_trip(spark):
     days = [date(2020, 5, 20), date(2024, 2, 1)]
     named = frame(spark, [(day,) for day in days], "day date").select(load_folder_of(F.col("day")).alias("name"))
-    path = F.concat(F.lit("/carga_01011999/staging/"), "name", F.lit("/source/carga_1.parquet"))
-    assert_rows(named.select("name", load_day_of(path, "staging")), [(load_folder_name(day), day) for day in days])
+    assert_rows(named, [(load_folder_name(day),) for day in days])
+    assert [load_folder_day(load_folder_name(day)) for day in days] == days
+    assert load_folder_day("carga") is load_folder_day("carga_31022024") is None
     assert load_folder_name(days[0]) == "carga_20052020"

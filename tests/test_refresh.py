@@ -9,6 +9,8 @@ from snaplake.plans import refresh, serving
 from snaplake.plans.loading import reload_extracts
 from snaplake.plans.refresh import object_counts, refresh_counts, refresh_day, set_up
 from snaplake.schemas import BILLS, COMPONENTS, QUOTES
+from snaplake.sources.staging import stage_day
+from snaplake.streaming.ingest import load_new_staged
 from tests.support import DAY_1, DAY_2, DAY_3, assert_rows, failing, files_under, forget_catalog, land
 
 STEPS = 7
@@ -102,6 +104,24 @@ def test_a_corrected_extract_replaces_its_day_before_or_after_the_daily_run(spar
     assert_rows(lake.history(QUOTES).select("tube_assembly_id"), [("TA-7",), ("TA-8",), ("TA-1",)])
 
 
+def test_an_extract_that_lands_after_the_run_is_taken_in_by_the_next(spark, root):
+    set_up(spark, str(root))
+    for tag, assembly in (("late", "TA-3"), ("later", "TA-4")):
+        land(root, DAY_1, f"price_quote.{tag}.csv", "tube_assembly_id", assembly)
+        run(spark, root, DAY_1)
+        run(spark, root, DAY_1)
+    assert_rows(served(spark, root).select("price_id"), [("TA-1",), ("TA-2",), ("TA-3",), ("TA-4",)])
+
+
+def test_the_daily_run_and_the_stream_never_load_a_folder_twice(spark, root):
+    load_new_staged(run(spark, root, DAY_1))
+    for source in (QUOTES, BILLS, COMPONENTS):
+        stage_day(spark, str(root), source, DAY_2)
+    load_new_staged(Lake(spark, str(root)))
+    run(spark, root, DAY_2)
+    assert_both_days_are_in_once(spark, root)
+
+
 def test_a_run_stopped_after_every_single_step_still_ends_right(spark, root):
     lake = run(spark, root, DAY_1)
     for steps_allowed in range(1, STEPS):

@@ -84,10 +84,11 @@ def test_a_file_without_lines_gives_an_empty_load(spark, tmp_path):
         ("cost", ['""', "1", "cost"], [None, 1.0, None]),
         ('"cost",,"a,b",', ["1,2,3,4"], [1.0]),
         ("cost,_corrupt_record,_metadata", ["1,2,3", "2"], [1.0, 2.0]),
-        ("cost", ["1" + ",x" * 30_000], [1.0]),
+        ("cost", ["1" + ",x" * 1_100_000], [1.0]),
+        ("cost,supplier", ["\t\t", "cost,supplier", "  ", "cost,supplier", "1"], [None, None, None, 1.0]),
         ("supplier,cost", ["x" * 2_000_000 + ",1"], [1.0]),
     ],
-    ids=["no known column", "one column", "quoted and empty names", "reserved names", "overlong line", "huge field"],
+    ids=["unknown", "one column", "odd names", "reserved names", "overlong", "tabs, headers", "huge field"],
 )
 def test_odd_files_keep_all_their_lines(spark, tmp_path, header, lines, costs):
     land(tmp_path, DAY_1, "price_quote.csv", header, *lines)
@@ -128,11 +129,11 @@ def test_the_one_off_conversion_infers_types_from_the_oldest_extract(spark, tmp_
         [
             (1, "id", "int", 3, 0, 2),
             (2, "ID", "string", 3, 0, 2),
-            (4, "weight", "string", 3, 1, 2),
-            (5, "big", "bigint", 3, 1, 2),
-            (6, "net cost", "double", 3, 1, 1),
-            (7, "seen", "timestamp", 3, 1, 1),
-            (8, "blank", "string", 3, 3, 0),
+            (3, "weight", "string", 3, 1, 2),
+            (4, "big", "bigint", 3, 1, 2),
+            (5, "net cost", "double", 3, 1, 1),
+            (6, "seen", "timestamp", 3, 1, 1),
+            (7, "blank", "string", 3, 3, 0),
         ],
     )
     before = files_under(local_path(folder))

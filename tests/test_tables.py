@@ -131,7 +131,7 @@ def test_files_refuses_to_remove_or_overwrite_what_it_did_not_make(spark, tmp_pa
 
 def test_a_lake_is_restored_from_its_folders_alone(spark, lake, table):
     table.replace(daily_rows(spark, ("new", DAY_2)), "again")
-    table.drop_days([DAY_1])
+    table.clear([DAY_1], "dropped")
     lake.published("numbers").publish(spark.range(1))
     forget_catalog(spark, lake)
     Lake(spark, lake.root).attach()
