@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from snaplake.analytics import materials, prices, similar_bills, spend, suppliers
+from snaplake.analytics import alternatives, materials, prices, similar_bills, spend, suppliers
 from snaplake.history import bills, components, quotes
 from snaplake.models import component_size, quote_cost, supplier_pricing, supplier_suggestions
 from snaplake.plans import backfill, changed_assemblies, dashboard, drift, exports, loading, maintenance, serving
@@ -69,6 +69,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         materials.component_where_used,
         materials.assembly_weight,
         materials.component_demand,
+        alternatives.component_alternatives,
         similar_bills.identical_bills,
         similar_bills.component_kits,
         similar_bills.assembly_families,

@@ -1,6 +1,7 @@
 """Reports on cases worked out by hand, as a check on both the jobs and their SQL statements."""
 
 from datetime import date, datetime
+from random import Random
 
 import pytest
 
@@ -110,3 +111,177 @@ def test_an_id_is_repaired_only_if_there_is_one_candidate(report):
 def test_repacking_merges_components_and_closes_gaps(report):
     rows = [bill("1", ("B", "007"), (None, "2"), ("A", "1"), ("B", "3"), ("A", "few"))]
     assert report("repack_bills", bill_of_materials=rows).first() == ("1", "A", "NA", "B", "10", *["NA"] * 12)
+
+
+def offers(assembly, *costs, **values):
+    return [quote(assembly, cost=cost, **values) for cost in costs]
+
+
+def test_a_scorecard_counts_sole_sources_and_takes_the_exact_median(report):
+    new_year, later = datetime(2023, 1, 1), datetime(2023, 6, 1)
+    quotes = offers("x", 1.0, 2.0, 0.0, bracket_pricing="Yes") + offers("y", 4.0, 9.0, quote_date=later)
+    quotes += offers("y", 5.0, supplier="S-2", quote_date=None, bracket_pricing="yes")
+    quotes += offers("x", -1.0, supplier="S-2")
+    expected = [("S-1", 4, 2, 1, new_year, later, 0.5, 4.0, 3.0), ("S-2", 1, 1, 0, None, None, 0.0, 5.0, 5.0)]
+    assert_rows(report("supplier_scorecard", price_quote=quotes), expected)
+
+
+def test_the_tier_that_applies_to_a_years_volume(report):
+    tiers = [
+        quote("x", quantity=size, cost=cost, annual_usage=60)
+        for size, cost in ((1, 9.0), (50, 5.0), (50, 4.0), (100, 1.0))
+    ]
+    tiers += [quote("y", quantity=10, cost=2.0, annual_usage=3, min_order_quantity=25), quote("z", annual_usage=0)]
+    priced = report("price_at_annual_usage", price_quote=tiers).drop("supplier", "quote_date")
+    assert_rows(priced, [("x", 60, 50, 4.0, 240.0), ("y", 25, 10, 2.0, 50.0)])
+
+
+def test_outliers_lie_more_than_sixteen_times_from_the_lower_median(report):
+    quotes = offers("x", 0.1, 0.125, 2.0, 2.0, 3.0, 32.0, 33.0, 33.0) + offers("too few", 1.0, 100.0)
+    found = report("cost_outliers", price_quote=quotes).select("cost", "median_cost", "direction")
+    assert_rows(found, [(0.1, 2.0, "low"), (33.0, 2.0, "high"), (33.0, 2.0, "high")])
+
+
+TYPED = [
+    component("A", component_type_id="T"),
+    component("B", component_type_id="T"),
+    component("C", component_type_id="U"),
+]
+
+
+def test_a_quote_counts_once_per_type_and_once_in_the_total(report):
+    quotes = offers("x", 2.0) + offers("y", 4.0) + offers("no bill", 8.0)
+    cells = report(
+        "cost_by_component_type",
+        price_quote=quotes,
+        bill_of_materials=[bill("x", A, B, C), bill("y", A)],
+        comp_boss=TYPED,
+    )
+    both, one = (2, 2, 3.0, 2.0, 4.0), (1, 1, 2.0, 2.0, 2.0)
+    expected = [("type_year", "T", 2023, *both), ("type_year", "U", 2023, *one), ("type", "T", None, *both)]
+    assert_rows(
+        cells, [*expected, ("type", "U", None, *one), ("year", None, 2023, *both), ("total", None, None, *both)]
+    )
+
+
+def test_the_dashboards_bars(report):
+    quotes = offers("x", 2.0, 8.0, quantity=10) + offers("no bill", -1.0, quantity=None)
+    bars = report("dashboard_report", price_quote=quotes, bill_of_materials=[bill("x", A, B, C)], comp_boss=TYPED)
+    matched, unmatched = (2, 1, 1.0, 5.0, 4.0, 2.0, 8.0), (1, 1, 0.0, None, None, None, None)
+    expected = [("overview", "all quotes", 3, 2, 2 / 3, 5.0, 4.0, 2.0, 8.0), ("order_quantity", "10-49", *matched)]
+    expected += [("component_type", label, *matched) for label in "TU"]
+    expected += [(chart, "unknown", *unmatched) for chart in ("order_quantity", "component_type")]
+    assert_rows(bars.where("chart IN ('overview', 'order_quantity', 'component_type')"), expected)
+
+
+def test_where_a_component_is_used(report):
+    bills = [bill("x", A, A), bill("x", A, B), bill("y", A), bill("z", ("D", "1")), bill(None, C)]
+    quotes = offers("x", 1.0, 1.0) + offers("y", 1.0, supplier="S-2") + offers("y", 1.0, supplier=None)
+    uses = report("component_where_used", price_quote=quotes, bill_of_materials=bills, comp_boss=TYPED)
+    assert_rows(uses, [("A", 2, 4, 2, True), ("B", 1, 2, 1, True), ("D", 1, 0, 0, False)])
+
+
+def test_demand_is_the_latest_usage_times_the_slots_quantities(report):
+    quotes = [
+        quote("x", annual_usage=900),
+        quote("x", annual_usage=10, quote_date=datetime(2023, 2, 1)),
+        quote("y", annual_usage=50),
+    ]
+    bills = [bill("x", ("A", "2"), ("A", "3"), ("B", "few")), bill("y", A, C), bill("unquoted", B)]
+    assert_rows(
+        report("component_demand", price_quote=quotes, bill_of_materials=bills), [("A", 2, 100, "x"), ("C", 1, 50, "y")]
+    )
+
+
+def test_only_slots_with_a_weight_and_a_count_are_weighed(report):
+    parts = [
+        component("A", weight="1.5"),
+        component("A", weight="0.5"),
+        component("B", weight="9999"),
+        component("C", weight="2"),
+    ]
+    bills = [bill("x", ("A", "2"), A, B, ("C", "1.5")), bill("y")]
+    assert_rows(
+        report("assembly_weight", bill_of_materials=bills, comp_boss=parts), [("x", 4, 2, 4.5), ("y", 0, 0, None)]
+    )
+
+
+def test_identical_bills_ignore_order_and_repeats_but_not_quantities(report):
+    bills = [
+        bill("x", A, B),
+        bill("y", B, A, A),
+        bill("z", A),
+        bill("z", B),
+        bill("w", A, ("B", "2")),
+        bill("u"),
+        bill("v"),
+    ]
+    assert_rows(report("identical_bills", bill_of_materials=bills), [(name, "x", 3, 2) for name in "xyz"])
+
+
+def test_duplicate_keys_name_the_columns_that_disagree(report):
+    parts = [
+        component("A", weight="NA", type="t"),
+        component("A", type="T"),
+        component("A", type="T"),
+        *[component(None)] * 2,
+    ]
+    found = report("duplicate_keys", bill_of_materials=[bill("x", A), bill("x", A), bill("X", A)], comp_boss=parts)
+    assert_rows(found, [("bill_of_materials", "x", 2, 1, []), ("comp_boss", "A", 3, 2, ["type", "weight"])])
+
+
+def test_broken_references_point_out_near_matches(report):
+    tables = {"price_quote": offers(" x", 1.0, 1.0), "bill_of_materials": [bill("X", A, ("D", "1"), ("D", "2"))]}
+    expected = [("quote_without_bill", " x", 2, True), ("bill_without_quote", "X", 1, True)]
+    expected += [("unknown_component", "D", 2, False), ("unused_component", "B", 1, False)]
+    assert_rows(report("broken_references", comp_boss=TYPED[:2], **tables), expected)
+
+
+def test_a_slot_can_have_several_faults(report):
+    faults = report("bill_slot_faults", bill_of_materials=[bill(None, ("A", None), ("NA", "2"), ("A", "0"), B)])
+    expected = [
+        (1, "no_quantity"),
+        (2, "no_component"),
+        (3, "bad_quantity"),
+        (3, "after_gap"),
+        (3, "repeated_component"),
+    ]
+    assert_rows(faults.select("slot", "fault"), expected)
+
+
+def test_the_profile_tells_nulls_from_markers(report):
+    values = [("NA", 9999.0), ("NA", 1.0), ("9999", None), ("é😀 kg", None), (None, None)]
+    profile = report("column_profile", comp_boss=[component("A", weight=w, height_over_tube=h) for w, h in values])
+    expected = [
+        ("weight", 5, 1, 2, 1, 3, 2, 5),
+        ("height_over_tube", 5, 3, 0, 1, 2, 1, None),
+        ("type", 5, 5, 0, 0, 0, 0, None),
+    ]
+    assert_rows(profile.where("column_name IN ('weight', 'height_over_tube', 'type')").drop("source"), expected)
+
+
+def boss(name, height, diameter="NA", connection="B-1"):
+    return component(
+        name, component_type_id="T", connection_type_id=connection, height_over_tube=height, base_diameter=diameter
+    )
+
+
+def test_an_alternative_has_the_same_fit_and_the_least_ratio(report):
+    parts = [
+        boss("A", 10.0, "10"),
+        boss("B", 10.0, "30"),
+        boss("C", 20.0, "20"),
+        boss("D", 10.0),
+        boss("E", 10.0, "9999"),
+    ]
+    parts += [boss("F", 10.0, connection="B-2"), boss("G", 10.0, connection="NA"), boss("H", 9999.0)]
+    expected = [("A", 2, "C", 2.0), ("B", 2, "C", 2.0), ("C", 2, "A", 2.0), ("D", 1, "E", 1.0), ("E", 1, "D", 1.0)]
+    assert_rows(report("component_alternatives", comp_boss=parts), expected + [(name, 0, None, None) for name in "FGH"])
+
+
+def test_alternatives_are_exact_among_dense_and_sparse_components(report, any_size):
+    random = Random(0)
+    spreads = [random.choice([0.001, 0.3, 20]) for _ in range(2100)]
+    sizes = [(random.lognormvariate(3, spread), f"{random.lognormvariate(3, spread):.6f}") for spread in spreads]
+    parts = [boss(f"C-{number}", *size) for number, size in enumerate(sizes)]
+    assert report("component_alternatives", comp_boss=parts).count() == 2100
