@@ -8,7 +8,7 @@ from __future__ import annotations
 import heapq
 from collections import defaultdict
 from collections.abc import Iterable
-from itertools import combinations_with_replacement
+from itertools import combinations
 
 import numpy as np
 
@@ -50,8 +50,9 @@ def improve(bins: list[Bin], capacity: int) -> list[Bin]:
         if len(bins) <= needed:
             break
         market = _Market(bins, capacity)
-        fullest_first = sorted(range(len(bins)), key=lambda index: -sum(bins[index]))
-        exchanges = sum(market.top_up(index) for index in fullest_first)
+        # Short pieces go further in wide gaps than in topping up a bin that is nearly full.
+        emptiest_first = sorted(range(len(bins)), key=lambda index: sum(bins[index]))
+        exchanges = sum(market.top_up(index) for index in emptiest_first)
         bins = [pieces for pieces in bins if pieces]
         if not exchanges:
             break
@@ -60,8 +61,8 @@ def improve(bins: list[Bin], capacity: int) -> list[Bin]:
 
 def _bundles(pieces: Bin) -> list[Bundle]:
     lengths = sorted(set(pieces))
-    pairs = combinations_with_replacement(lengths, 2)
-    return [(length,) for length in lengths] + [pair for pair in pairs if pair[0] < pair[1] or pieces.count(pair[0]) > 1]
+    twins = [(length, length) for length in lengths if pieces.count(length) > 1]
+    return [*combinations(lengths, 1), *combinations(lengths, 2), *twins]
 
 
 class _Market:
