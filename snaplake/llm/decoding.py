@@ -71,7 +71,7 @@ def _unicode_character(escape: re.Match) -> str:
 
 
 def _unescape(text: str, pattern: re.Pattern, character: Callable[[re.Match], str]) -> Iterator[Decoded]:
-    """The whole text with its escapes replaced, so that a secret which is only partly escaped comes out in one piece."""
+    """The whole text with its escapes replaced, so that a partly escaped secret comes out in one piece."""
     parts, places, shifts, done = [], [0], [0], 0
     for escape in pattern.finditer(text):
         replacement = character(escape)

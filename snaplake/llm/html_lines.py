@@ -10,7 +10,9 @@ from typing import NamedTuple
 
 # Elements of HTML by how they are treated. Those in none of the first four sets flow within a line.
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_CONTAINERS = frozenset("article aside body center details dialog div fieldset footer form header main nav section".split())
+_CONTAINERS = frozenset(
+    "article aside body center details dialog div fieldset footer form header main nav section".split()
+)
 _TEXT_BLOCKS = frozenset(
     "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr legend li menu ol p pre "
     "summary table tbody td tfoot th thead tr ul".split()
@@ -152,4 +154,5 @@ class _LineReader(HTMLParser):
             hidden |= named and not is_block and tag != "a"
         # A page's wrapper may be a form, or be named after its sidebar. Its main element is content all the same.
         furniture |= outer.furniture and tag != "main"
-        return _Scope(tag, region, article, outer.unseen or hidden, furniture, tag == "a" or outer.link and not is_block)
+        link = tag == "a" or (outer.link and not is_block)
+        return _Scope(tag, region, article, outer.unseen or hidden, furniture, link)

@@ -121,7 +121,7 @@ class LicenseIndex:
         return matches
 
     def _numbered(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's number (0 if in no template), which chunk of its text it is, and where each text's words start."""
+        """Each word's number (0 if in no template), which chunk of its text it is, and where each text starts."""
         chunks = split_words(texts)
         words = _normalised(chunks.distinct)
         numbers = pc.index_in(words, self._vocabulary).fill_null(-1).to_numpy() + 1

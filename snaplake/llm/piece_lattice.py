@@ -75,7 +75,8 @@ class PieceModel:
         spellings = {piece: text.encode() for piece, text in texts.items()}
         spellings |= {piece: bytes([value]) for value, piece in enumerate(byte_ids)}
         spelt = [spellings.get(piece, b"") for piece in every]
-        return PieceModel(spelt, log_probabilities, np.array(byte_ids, np.int32), np.fromiter(nodes, np.int64), node_ids)
+        steps = np.fromiter(nodes, np.int64)
+        return PieceModel(spelt, log_probabilities, np.array(byte_ids, np.int32), steps, node_ids)
 
     def sample(self, texts: pa.Array, seeds: np.ndarray, alpha: float) -> pa.ListArray:
         """For each text one segmentation, drawn in proportion to its probability to the power of `alpha`.

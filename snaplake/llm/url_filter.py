@@ -163,7 +163,7 @@ def _grams(characters: Column, length: int) -> Column:
 
 
 def _calibrate(histogram: Sequence[tuple[bool, float, int]]) -> tuple[float, float]:
-    """Platt scaling by Newton's method, with both classes weighing the same. Lacking a class, the score is the logit."""
+    """Platt scaling by Newton's method, both classes weighing the same. Lacking a class, the score is the logit."""
     rejected, scores, counts = np.array(histogram, float).reshape(-1, 3).T
     n_rejected, n_accepted = counts @ rejected, counts @ (1 - rejected)
     if not n_rejected or not n_accepted:
