@@ -46,7 +46,7 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Line(NamedTuple):
     """The text of one block. `tags` counts those since the line before, and `linked` the characters in links.
 
-    `region` numbers the article it lies in, or else its nearest container; 0 is the page itself.
+    `region` numbers the article it lies in, or else the nearest container that holds other lines too; 0 is the page.
     """
 
     text: str
@@ -73,17 +73,29 @@ def lines_of(html: str) -> list[Line]:
     reader.feed(html)
     reader.close()
     reader.end_line()
-    return reader.lines
+    return _with_lone_lines_lifted(reader.lines, reader.parents)
+
+
+def _with_lone_lines_lifted(lines: list[Line], parents: list[int]) -> list[Line]:
+    """A container around a single line is only a paragraph. Regions are numbered after their parents."""
+    held = Counter(line.region for line in lines)
+    for region in range(len(parents) - 1, 0, -1):
+        held[parents[region]] += held[region]
+    homes = [0]
+    for region in range(1, len(parents)):
+        homes.append(region if held[region] > 1 else homes[parents[region]])
+    return [line if line.in_article else line._replace(region=homes[line.region]) for line in lines]
 
 
 class _LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
+        self.parents = [0]
         self._scopes = [_Scope()]
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._tags = self._linked = self._regions = 0
+        self._tags = self._linked = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in _CONTAINERS or tag in _TEXT_BLOCKS
@@ -142,7 +154,8 @@ class _LineReader(HTMLParser):
         outer = self._scopes[-1]
         region, article = outer.region, outer.article
         if tag in _CONTAINERS and tag != "body" and (not article or (article, tag) == ("main", "article")):
-            region = self._regions = self._regions + 1
+            self.parents.append(region)
+            region = len(self.parents) - 1
             article = tag if tag in _ARTICLES else ""
         furniture = tag in _FURNITURE or (tag == "header" and article != "article")
         hidden = tag in _UNSEEN

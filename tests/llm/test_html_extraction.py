@@ -30,6 +30,7 @@ LINKS = "<ul>" + "<li><a href='/'>Some section</a></li>" * 12 + "</ul>"
         f"<form><main>{STORY}<div hidden>{OTHER}</div><p style='display: none'>{OTHER}</main></form>",
         f"<title>{OTHER}</title><style>p{{}}</style><script>'</p>{OTHER}'</script><!-- {OTHER} --><div>{STORY}",
         f"<article><header><h1>Title</h1></header><div>{FIRST}</div><div>Yes.</div>{SECOND}<p>End.</article>",
+        f"<div>{LINKS}</div><div>{STORY.replace('p>', 'div>')}</div><div>Small print</div>",
         f"<div><p>{OTHER}</p></div><article>{STORY.replace('</p>', '')}</article>",
     ],
 )
