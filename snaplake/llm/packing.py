@@ -26,7 +26,7 @@ from snaplake.llm.token_ids import encoder_of, share_vocabulary
 from snaplake.session import cut_lineage
 
 _ID_BYTES = 4
-# One in this many of a shard's sequences, the emptiest, goes on to the second round.
+# One in this many of a shard's sequences, the emptiest, is searched again with those of other shards.
 _REOPENED_ONE_IN = 16
 _PLACES = "row long, length long, sequence_id long, offset long, reopened boolean"
 

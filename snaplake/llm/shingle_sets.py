@@ -68,10 +68,10 @@ def shingle_sets(documents: DataFrame, id_column: str, text_column: str, width:
         column(text_column).cast("string").alias("text"),
     )
     schema = f"{column_ddl(texts, 'id')}, row_key long, key long, size long, hot array<struct<token:long,sets:long>>"
-    surveyed = cut_lineage(texts.mapInArrow(partial(_survey, width=width), schema))
-    total = surveyed.agg(F.sum("size")).first()[0] or 0
+    described = cut_lineage(texts.mapInArrow(partial(_describe, width=width), schema))
+    total = described.agg(F.sum("size")).first()[0] or 0
     tasks = max(shuffle_width(spark), math.ceil(total / _TOKENS_PER_TASK))
-    hot = spark.sparkContext.broadcast(_hot_tokens(surveyed))
+    hot = spark.sparkContext.broadcast(_hot_tokens(described))
 
     sets = (
         texts.select("text")
@@ -81,14 +81,14 @@ def shingle_sets(documents: DataFrame, id_column: str, text_column: str, width:
         .repartitionById(tasks, "task")
         .mapInArrow(partial(_assemble, percent=percent), "key long, size long, tokens array<long>, commonness float")
     )
-    members = surveyed.select("id", "row_key", F.expr("if(size = 0, row_key, key)").alias("key"), "size")
+    members = described.select("id", "row_key", F.expr("if(size = 0, row_key, key)").alias("key"), "size")
     return ShingleSets(members, cut_lineage(sets))
 
 
-def _hot_tokens(surveyed: DataFrame) -> np.ndarray:
+def _hot_tokens(described: DataFrame) -> np.ndarray:
     """The hot tokens in ascending order, and below them their levels."""
     found = (
-        surveyed.select(F.inline("hot"))
+        described.select(F.inline("hot"))
         .groupBy("token")
         .agg(F.sum("sets").alias("sets"))
         .orderBy(F.desc("sets"), "token")
@@ -129,7 +129,7 @@ def _tokens(shingles: np.ndarray) -> np.ndarray:
     return np.maximum(shingles >> np.uint64(64 - TOKEN_BITS), np.uint64(_LEAST_TOKEN))
 
 
-def _survey(batches: Batches, width: int) -> Batches:
+def _describe(batches: Batches, width: int) -> Batches:
     """Each row's key and size. The first row of a batch also carries the tokens that are hot in that batch."""
     for batch in in_slices(batches, "text"):
         sets = _shingles(batch["text"], width)
