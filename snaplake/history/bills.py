@@ -19,20 +19,24 @@ def change_log(bill_history: DataFrame, days: list[date]) -> DataFrame:
     """The components added to, removed from or requantified in each assembly from one load day to the next.
 
     Most bills are the same every day. So each different bill is unpivoted only once, with the days that have it,
-    and only the components that were not there throughout are compared day by day.
+    and only the components that were not there throughout are compared day by day. A component has one
+    entry per quantity, however many different bills name it.
     """
     versions = bill_history.groupBy(*BILLS.columns).agg(F.sort_array(F.collect_set("ingest_date")).alias("days"))
     timelines = (
         filled_slots(versions, "days")
         .fillna(MISSING, "quantity")
+        .withColumn("day", F.explode("days"))
+        .groupBy(ASSEMBLY, COMPONENT, "quantity")
+        .agg(F.collect_set("day").alias("days"))
         .groupBy(ASSEMBLY, COMPONENT)
-        .agg(F.collect_set(F.struct("quantity", "days")).alias("held"))
+        .agg(F.collect_list(F.struct("quantity", "days")).alias("held"))
         .where(F.exists("held", lambda version: F.size(version.days) < len(days)))
     )
 
     def quantities_on(day: str) -> Column:
         present = F.filter("held", lambda version: F.array_contains(version.days, F.col(day)))
-        return F.sort_array(F.array_distinct(present.quantity))
+        return F.sort_array(present.quantity)
 
     steps = F.arrays_zip(date_array(days[:-1]).alias("previous_date"), date_array(days[1:]).alias("ingest_date"))
     change = "CASE WHEN size(old) = 0 THEN 'added' WHEN size(new) = 0 THEN 'removed' ELSE 'requantified' END"
