@@ -29,8 +29,9 @@ _REPORT = "layer string, name string, ingest_date date, rows_before bigint, rows
 def restore_lake(spark: SparkSession, root: str, moment: datetime) -> DataFrame:
     """Undo every load that arrived after `moment`, whatever its day, and rebuild the serving tables.
 
-    An undone load may be delivered again. A day that was reloaded since is left without the rows that the reload
-    replaced, until their delivery is loaded again. Returns the rows before and after of each table, day and view.
+    An undone load may be delivered again; take a bad one out of the landing and staging folders, or the next run of
+    its day will do just that. A day that was reloaded since is left without the rows that the reload replaced, until
+    they are loaded again. Returns the rows before and after of each table, day and view.
     """
     lake = Lake(spark, root)
     lake.create_tables()

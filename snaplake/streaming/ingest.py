@@ -38,13 +38,16 @@ def load_new_staged(lake: Lake) -> None:
     """
 
     def load(source: Source) -> None:
-        lake.table(source).create(source.history_schema)
+        table = lake.table(source).create(source.history_schema)
         waiting = _waiting_files(lake, source)
         if waiting:
             pattern = any_of(f"{lake.root}/{staging.STAGING}", sorted({each.folder for _, each in waiting.values()}))
             staged = stream_files(lake.spark, pattern, source.schema, pathGlobFilter=staging.DATA_FILES)
             rows = staged.withColumn("file", F.col("_metadata.file_path"))
-            run_available(lake, f"staged_{source.name}", rows, partial(_append_files, lake, source, waiting))
+            # A restore makes files wait again that the stream has seen, so each correction starts a new checkpoint.
+            corrections = sum(load.is_correction for day in table.known_days() for load in table.history(day))
+            name = f"staged_{source.name}.{corrections}"
+            run_available(lake, name, rows, partial(_append_files, lake, source, waiting))
 
     side_by_side(lake.spark, load, SOURCES)
 

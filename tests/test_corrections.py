@@ -9,6 +9,8 @@ from snaplake.plans.loading import import_history, load_staged
 from snaplake.plans.maintenance import expire_and_compact
 from snaplake.plans.serving import DASHBOARD_TABLE, rebuild_serving
 from snaplake.schemas import QUOTES
+from snaplake.sources.staging import staged_folder
+from snaplake.streaming.ingest import load_new_staged
 from tests.support import (
     DAY_1,
     DAY_2,
@@ -94,6 +96,16 @@ def test_an_undone_folder_can_be_loaded_again(spark, lake, tmp_path, monkeypatch
     assert names(lake.history(QUOTES)) == ["early", "late"]
 
 
+def test_the_stream_takes_an_undone_folder_in_again(spark, lake):
+    frame(spark, [quote("a")], QUOTES.schema).write.parquet(staged_folder(lake.root, QUOTES.name, DAY_1))
+    load_new_staged(lake)
+    restore_lake(spark, lake.root, MOMENT)
+    assert names(lake.history(QUOTES)) == []
+    load_new_staged(lake)
+    load_new_staged(lake)
+    assert names(lake.history(QUOTES)) == ["a"]
+
+
 def test_a_supplier_is_erased_for_good(spark, lake, archive):
     left = [(row["tube_assembly_id"], row["supplier"], None) for row in (QUOTED[0], *QUOTED[2:5])]
     left += [("at the moment", "S-22", 0), ("retried", "\tS-2", 1)]
