@@ -33,6 +33,13 @@ def in_slices(batches: Iterable[pa.RecordBatch], name: str, size: int = 2_000_00
         starts = np.flatnonzero(np.diff(offsets_of(lengths)[:-1] // size, prepend=-1))
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would keep the most they ever used."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.values import column
-from snaplake.llm.batches import Batches, in_slices, offsets_of, ranges, scramble, split_words
+from snaplake.llm.batches import Batches, in_slices, offsets_of, ranges, release_memory, scramble, split_words
 from snaplake.llm.columns import column_ddl
 from snaplake.session import cut_lineage, shuffle_width
 
@@ -162,7 +162,11 @@ def _send_to_count(batches: Batches, width: int, tasks: int, hot: Broadcast) ->
 
 
 def _count(batches: Batches, tasks: int, hot: Broadcast) -> Batches:
-    keys, tokens = _unpack(batches, TOKEN_BITS // 8, once_per_key=True)
+    yield from _shared_tokens(*_unpack(batches, TOKEN_BITS // 8, once_per_key=True), tasks, hot)
+    release_memory()
+
+
+def _shared_tokens(keys: np.ndarray, tokens: np.ndarray, tasks: int, hot: Broadcast) -> Batches:
     _, which, counts = np.unique(tokens, return_inverse=True, return_counts=True)
     levels = np.log2(counts).astype(np.uint8)[which]
     hot_levels = _hot_levels(tokens, hot)
