@@ -13,11 +13,13 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from snaplake.llm.batches import offsets_of, split_before_spaces
+from snaplake.llm.batches import in_slices, offsets_of, split_before_spaces
 
 _REMEMBERED_WORDS = 1_500_000
-_TEXTS_PER_CALL = 5_000
+_WORDS_PER_TEXT = 200
+_BYTES_PER_CALL = 100_000
 
 
 def vocabulary_path(name: str) -> str:
@@ -46,15 +48,21 @@ class Encoder:
     def __init__(self, definition: str) -> None:
         settings = json.loads(definition)
         splitting = settings.get("pre_tokenizer") or {}
-        self._definition = definition
         self._by_word = (
             splitting.get("type") == "ByteLevel"
             and splitting.get("use_regex", True)
             and not splitting["add_prefix_space"]
             and not settings.get("normalizer")
-            and not any(added["rstrip"] or " " in added["content"] for added in settings["added_tokens"])
+            and set(ByteLevel.alphabet()) <= set(settings["model"]["vocab"])
+            and all(map(_is_plain, settings["added_tokens"]))
         )
-        self._tokenizer: Tokenizer | None = None
+        # Spark already runs one worker for each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._token_bytes = np.fromiter((len(token or "") for token in tokens), np.int32)
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
@@ -76,21 +84,34 @@ class Encoder:
         known[places] = np.arange(len(places))
         known, new = known[:-1], np.flatnonzero(known[:-1] < 0)
         known[new] = len(self._words) + np.arange(len(new))
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(words.take(new))])
+        self._ids = pa.concat_arrays([self._ids, self._tokenize_words(words.take(new))])
         self._words = pa.concat_arrays([self._words, words.take(new)])
         return self._ids.take(known)
 
+    def _tokenize_words(self, words: pa.Array) -> pa.ListArray:
+        """A call costs more than a word, so words that cannot run together are joined, and told apart by size."""
+        if not len(words):
+            return self._tokenize(words)
+        apart = pc.and_(pc.match_substring_regex(words[:-1], r"[!-~]\z"), pc.starts_with(words[1:], " "))
+        goes_on = apart.to_numpy(zero_copy_only=False) & (np.arange(1, len(words)) % _WORDS_PER_TEXT > 0)
+        cuts = np.flatnonzero(np.concatenate([[True], ~goes_on, [True]]))
+        texts = pc.binary_join(pa.LargeListArray.from_arrays(cuts, words), pa.scalar("", words.type))
+        ids = self._tokenize(texts).values
+        token_starts = offsets_of(self._token_bytes[ids.to_numpy()])
+        word_starts = offsets_of(pc.binary_length(words).to_numpy())
+        return pa.ListArray.from_arrays(token_starts.searchsorted(word_starts).astype(np.int32), ids)
+
     def _tokenize(self, texts: pa.Array) -> pa.ListArray:
-        if self._tokenizer is None:
-            # Spark already runs one worker for each core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
         lengths, ids = [], [np.empty(0, np.int32)]
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[start : start + _TEXTS_PER_CALL].to_pylist()
-            lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        for some in in_slices([pa.record_batch({"text": texts})], "text", _BYTES_PER_CALL):
+            encodings = self._tokenizer.encode_batch_fast(some["text"].to_pylist(), add_special_tokens=False)
+            lists = [encoding.ids for encoding in encodings]
             lengths += map(len, lists)
             ids.append(np.fromiter(chain.from_iterable(lists), np.int32))
         return pa.ListArray.from_arrays(offsets_of(np.array(lengths, np.int64)).astype(np.int32), np.concatenate(ids))
+
+
+def _is_plain(added: dict) -> bool:
+    """Whether an added token stands for just its own bytes, within one word."""
+    alone = not (added["lstrip"] or added["rstrip"] or added["single_word"])
+    return alone and added["content"].isascii() and " " not in added["content"]
