@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.operators.graph import connected_components
+from snaplake.operators.skew import salted_join
 from snaplake.session import cut_lineage
 
 
@@ -19,3 +20,10 @@ def component_labels(links: DataFrame) -> DataFrame:
 def with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Add the `label` of each row's `key`. A key without links is its own label."""
     return rows.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
+
+
+def with_label_totals(rows: DataFrame, totals: dict[str, Column]) -> DataFrame:
+    """Add the given aggregates over each row's `label`. Unlike a window, this never gathers a component in one task."""
+    rows = cut_lineage(rows)
+    per_label = rows.groupBy("label").agg(*[total.alias(name) for name, total in totals.items()])
+    return salted_join(rows, cut_lineage(per_label), ["label"])

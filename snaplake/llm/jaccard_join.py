@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from snaplake.functions.values import column
 from snaplake.llm.batches import Batches
 from snaplake.llm.columns import unused_name
-from snaplake.llm.components import component_labels, with_labels
+from snaplake.llm.components import component_labels, with_label_totals, with_labels
 from snaplake.llm.shingle_sets import HOT_LEVEL, TOKEN_BITS, row_key, shingle_sets
 from snaplake.operators.skew import find_hot_keys, many_to_many_join, salted_join, with_group_totals
 from snaplake.session import cut_lineage
@@ -112,10 +112,9 @@ def _grouped(documents: DataFrame, id_column: str, text_column: str, width: int,
     further = cut_lineage(further.select("src", "dst"))
     labels = first if further.isEmpty() else component_labels(further.union(first.select("key", "label")))
 
-    members = cut_lineage(salted_join(shingles.members, labels, ["key"], "left"))
-    members = members.withColumn("label", F.coalesce("label", "key"))
+    labelled = salted_join(shingles.members, labels, ["key"], "left").withColumn("label", F.coalesce("label", "key"))
     smallest = F.min(F.struct(F.col("id").isNull(), "id", "row_key"))
-    return with_group_totals(members, ["label"], {"first": smallest}).withColumns(
+    return with_label_totals(labelled.drop("key"), {"first": smallest}).withColumns(
         {"component_id": F.col("first.id"), "kept": F.col("first.row_key") == F.col("row_key")}
     )
 
