@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from snaplake.functions.values import column
 from snaplake.llm.batches import Batches, scramble
 from snaplake.llm.columns import let
-from snaplake.llm.components import component_labels
-from snaplake.operators.skew import salted_join, with_group_totals
+from snaplake.llm.components import component_labels, with_label_totals
+from snaplake.operators.skew import salted_join
 from snaplake.session import cut_lineage
 
 _KEY_BITS = 63
@@ -73,7 +73,7 @@ def embedding_groups(
     )
 
     members = salted_join(rows.where("key IS NOT NULL").drop("vector"), verdicts, ["key"])
-    grouped = with_group_totals(cut_lineage(members), ["label"], {"component_id": F.min("id")})
+    grouped = with_label_totals(members, {"component_id": F.min("id")})
     alone = rows.where("key IS NULL").select("id", F.lit(0).cast("long"), "id")
     return (
         grouped.select("id", "n_links", "component_id")
@@ -182,13 +182,14 @@ def _link_counts(members: DataFrame, threshold: float) -> DataFrame:
     centres = sums.groupBy("label").agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("centre"))
     least_cosine = math.cos(math.acos(threshold) / 2) + _MARGIN
     in_core = _dot(F.col("unit"), F.col("centre")) > least_cosine * F.sqrt(_dot(F.col("centre"), F.col("centre")))
-    placed = salted_join(members, centres, ["label"]).select("key", "label", "copies", "vector", in_core.alias("core"))
+    placed = salted_join(members, cut_lineage(centres), ["label"])
+    placed = placed.select("key", "label", "copies", "vector", in_core.alias("core"))
     totals = {
         "in_core": F.sum(F.when(F.col("core"), F.col("copies"))),
         "n_all": F.count("*"),
         "n_outside": F.count_if(~F.col("core")),
     }
-    placed = cut_lineage(with_group_totals(cut_lineage(placed), ["label"], totals))
+    placed = cut_lineage(with_label_totals(placed, totals))
 
     def tiles(count: str) -> Column:
         return F.ceil(F.col(count) / _TILE)
