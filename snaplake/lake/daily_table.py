@@ -166,6 +166,10 @@ class DailyTable:
         load_ids = self._partition_values(f"{self.location}/{self.day_column}={day}")
         return sorted(Load.parse(day, load_id) for load_id in load_ids)
 
+    def corrections(self) -> int:
+        """How often rows have been withdrawn from a day."""
+        return sum(load.is_correction for day in self.known_days() for load in self.history(day))
+
     def known_days(self, folder: str | None = None) -> list[date]:
         """The days that have ever had a load."""
         return [date.fromisoformat(day) for day in self._partition_values(folder or self.location)]

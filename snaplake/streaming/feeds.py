@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -57,6 +58,17 @@ def open_feed(store: Store, source: Source, lake: Lake, stream: str) -> Feed:
     return Feed(_stream_loads(store, source, loads), corrections)
 
 
+def restart_after_corrections(store: Store, sources: Sequence[Source], stream: str, table: DailyTable) -> str:
+    """For a stream that cannot take rows back: a name that is new after every correction of its sources.
+
+    What it wrote to `table` under another name is removed, so the names of its loads must start with this one.
+    """
+    corrections = sum(store.table(source).corrections() for source in sources) if isinstance(store, Lake) else 0
+    name = f"{stream}.{corrections}"
+    table.clear([day for day in table.days() if not table.loads(day)[0].name.startswith(f"{name}.")], "restarted")
+    return name
+
+
 def _first_held(table: DailyTable, day: date) -> int:
     """The number of the first load that the day holds, or of the one that emptied it."""
     return (table.loads(day) or table.history(day)[-1:])[0].number

@@ -45,8 +45,7 @@ def load_new_staged(lake: Lake) -> None:
             staged = stream_files(lake.spark, pattern, source.schema, pathGlobFilter=staging.DATA_FILES)
             rows = staged.withColumn("file", F.col("_metadata.file_path"))
             # A restore makes files wait again that the stream has seen, so each correction starts a new checkpoint.
-            corrections = sum(load.is_correction for day in table.known_days() for load in table.history(day))
-            name = f"staged_{source.name}.{corrections}"
+            name = f"staged_{source.name}.{table.corrections()}"
             run_available(lake, name, rows, partial(_append_files, lake, source, waiting))
 
     side_by_side(lake.spark, load, SOURCES)

@@ -14,7 +14,7 @@ from snaplake.history.quotes import price_timeline
 from snaplake.lake import DailyTable, Lake, PublishedTable
 from snaplake.schemas import ASSEMBLY, BILLS, QUOTES, QUOTE_KEY
 from snaplake.store import open_store
-from snaplake.streaming.feeds import open_feed
+from snaplake.streaming.feeds import open_feed, restart_after_corrections
 from snaplake.streaming.runner import batch_name, merge_available, run_available, track_keys
 
 MISSING_BILLS_TABLE = "quotes_missing_bills"
@@ -32,10 +32,14 @@ def stream_quotes_missing_bills(spark: SparkSession, folder: str, root: str | No
 
     An outer join of two streams would need a watermark, hold every quote in its state, and never report the last
     days. Instead both streams feed one running aggregate per day and assembly, and a report is withdrawn when its
-    bill turns up. A batch rewrites only the days that it has quotes for, or whose quotes it covers.
+    bill turns up. A batch rewrites only the days that it has quotes for, or whose quotes it covers. After a
+    correction in a lake, the reports are made anew from what it holds.
     """
     store, lake, key = open_store(spark, folder), Lake(spark, root), ["ingest_date", ASSEMBLY]
-    quotes, bills = (open_feed(store, source, lake, MISSING_BILLS_TABLE).rows for source in (QUOTES, BILLS))
+    schema = StructType.fromDDL(f"ingest_date date, {ASSEMBLY} string, quotes bigint")
+    table = lake.daily(MISSING_BILLS_TABLE).create(schema)
+    stream = restart_after_corrections(store, (QUOTES, BILLS), MISSING_BILLS_TABLE, table)
+    quotes, bills = (open_feed(store, source, lake, stream).rows for source in (QUOTES, BILLS))
     quotes = quotes.selectExpr(*key, "1 AS quotes", "false AS covered")
     covered_days = "explode(array(ingest_date, date_add(ingest_date, 1))) AS ingest_date"
     bills = bills.selectExpr(covered_days, ASSEMBLY, "0 AS quotes", "true AS covered")
@@ -56,9 +60,7 @@ def stream_quotes_missing_bills(spark: SparkSession, folder: str, root: str | No
             .drop("covered")
         )
 
-    schema = StructType.fromDDL(f"ingest_date date, {ASSEMBLY} string, quotes bigint")
-    table = lake.daily(MISSING_BILLS_TABLE).create(schema)
-    return merge_available(lake, MISSING_BILLS_TABLE, tallies.where("quotes > 0"), table, upsert)
+    return merge_available(lake, stream, tallies.where("quotes > 0"), table, upsert)
 
 
 def stream_supplier_weeks(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

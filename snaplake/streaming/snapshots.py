@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from snaplake.lake import DailyTable, Lake
 from snaplake.operators.reshape import union_all
@@ -15,7 +16,7 @@ from snaplake.plans.serving import DASHBOARD_TABLE, attributes_as_texts, rebuild
 from snaplake.schemas import COMPONENTS, SOURCES, SOURCES_BY_NAME, Source
 from snaplake.session import side_by_side
 from snaplake.store import open_store
-from snaplake.streaming.feeds import open_feed
+from snaplake.streaming.feeds import open_feed, restart_after_corrections
 from snaplake.streaming.runner import batch_name, run_available
 
 LATEST_TABLE = "latest_components"
@@ -30,11 +31,14 @@ def stream_latest_snapshot(spark: SparkSession, folder: str, root: str | None =
     """Keep a stored copy of what has arrived of the newest component load: the newest day, then the latest arrival.
 
     A newer load replaces the copy, more of the same load is appended to it, and an older one leaves it untouched.
+    After a correction in a lake, the copy is made anew.
     """
     store, lake = open_store(spark, folder), Lake(spark, root)
-    feed = open_feed(store, COMPONENTS, lake, LATEST_TABLE)
-    table = lake.daily(LATEST_TABLE, "copy").create(feed.rows.drop("loaded_at").schema.add("copy", "date"))
-    run_available(lake, LATEST_TABLE, feed.rows, partial(_keep_newest_load, table))
+    schema = StructType(list(COMPONENTS.schema)).add("ingest_date", "date").add("copy", "date")
+    table = lake.daily(LATEST_TABLE, "copy").create(schema)
+    stream = restart_after_corrections(store, [COMPONENTS], LATEST_TABLE, table)
+    loads = open_feed(store, COMPONENTS, lake, stream).rows
+    run_available(lake, stream, loads, partial(_keep_newest_load, table, stream))
     return table.read().select(*COMPONENTS.columns, "ingest_date")
 
 
@@ -64,13 +68,13 @@ def stream_serving_refresh(spark: SparkSession, folder: str, root: str | None =
     return attributes_as_texts(lake.published(DASHBOARD_TABLE).read())
 
 
-def _keep_newest_load(table: DailyTable, batch: DataFrame, batch_id: int) -> None:
+def _keep_newest_load(table: DailyTable, stream: str, batch: DataFrame, batch_id: int) -> None:
     newest = batch.agg(F.max(F.struct("ingest_date", "loaded_at"))).first()[0]
     if newest is None:
         return
     day, loaded_at = newest
-    # Names start with the day and arrival, and so sort as the loads do.
-    load = f"{day}.{loaded_at.isoformat(timespec='microseconds').replace(':', '')}"
+    # Names hold the day and arrival, and so sort as the loads do.
+    load = f"{stream}.{day}.{loaded_at.isoformat(timespec='microseconds').replace(':', '')}"
     held = max((part.name.rpartition(".")[0] for part in table.loads(_ONLY_PARTITION)), default="")
     rows = one_load(batch, day, loaded_at).withColumn("copy", F.lit(_ONLY_PARTITION))
     if load == held:

@@ -9,6 +9,7 @@ import pytest
 
 from snaplake.jobs import JOBS
 from snaplake.lake import DailyTable, Lake, PublishedTable
+from snaplake.plans.corrections import restore_lake
 from snaplake.plans.loading import import_history, reload_day
 from snaplake.plans.maintenance import expire_and_compact, reclaimable_files
 from snaplake.plans.serving import DASHBOARD_TABLE, attributes_as_texts, rebuild_serving
@@ -190,6 +191,22 @@ def test_streams_agree_with_a_lake_that_was_reloaded_expired_and_compacted(spark
     assert_agree("after the expiry")
 
 
+def test_streams_that_count_rows_start_over_after_a_restore(spark, lake, tmp_path):
+    def streamed(name):
+        return JOBS[name](spark, lake.root, str(tmp_path / "feed"))
+
+    for hour in (4, 9):
+        arrival = {"loaded_at": at(DAY_1, hour)}
+        tables = {"price_quote": [quote("a", **arrival)], "comp_boss": [component(f"C-{hour}", **arrival)]}
+        import_history(lake, write_archive(tmp_path / "archive", **tables))
+    assert_rows(streamed("stream_quotes_missing_bills"), [(DAY_1, "a", 2)])
+    assert_rows(streamed("stream_latest_snapshot").select("component_id"), [("C-9",)])
+    restore_lake(spark, lake.root, at(DAY_1, 6))
+    for _ in range(2):
+        assert_rows(streamed("stream_quotes_missing_bills"), [(DAY_1, "a", 1)])
+        assert_rows(streamed("stream_latest_snapshot").select("component_id"), [("C-4",)])
+
+
 def test_lines_that_come_before_their_file_appear_once(spark, lake, tmp_path):
     def slots_after(files, lines):
         header = "tube_assembly_id,component_id_1"
