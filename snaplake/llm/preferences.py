@@ -68,13 +68,16 @@ def format_preferences(
     pair that teaches nothing: one in which a side has nothing to train on, as when the two are the same.
     """
     turns = _turns(chosen, pair_column, "chosen").union(_turns(rejected, pair_column, "rejected"))
+    hot = find_hot_keys(turns, ["pair"])
+    if not hot:
+        # One shuffle then serves the grouping and both windows.
+        turns = turns.repartition("pair")
     message = F.struct("turn", "role", "text")
     parts = turns.groupBy("pair", F.expr(f"turn DIV {turns_per_part:d}").alias("part")).agg(
         *[F.sort_array(F.collect_set(F.when(F.col("side") == side, message))).alias(side) for side in SIDES]
     )
     # The place, from 1, of the first turn that differs or that one side lacks; 0 if there is none.
     fork = F.array_position(F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other)), False)
-    hot = find_hot_keys(turns, ["pair"])
     forking_part = {"forking_part": F.min(F.when(F.col("fork") > 0, F.col("part")))}
     parts = with_group_totals(parts.withColumn("fork", fork), ["pair"], forking_part, hot)
 
