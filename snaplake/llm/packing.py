@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from snaplake.functions.values import column
 from snaplake.llm.batches import Batches, in_slices, offsets_of, ranges
 from snaplake.llm.bin_search import Bin, best_fit, improve
+from snaplake.llm.buckets import map_buckets
 from snaplake.llm.columns import column_ddl, unused_name
 from snaplake.llm.token_ids import encoder_of, share_vocabulary
 from snaplake.session import cut_lineage
@@ -96,15 +97,12 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024, pieces_per_shard: int
 
 
 def _search(pieces: DataFrame, shard: Column, shards: int, capacity: int) -> DataFrame:
-    dealt = pieces.withColumn("shard", shard.cast("int")).repartitionById(shards, "shard")
-    return dealt.mapInArrow(partial(_search_shard, capacity=capacity), _PLACES)
+    dealt = pieces.withColumn("bucket", shard.cast("int"))
+    return map_buckets(dealt, shards, partial(_search_shard, capacity=capacity), _PLACES)
 
 
 def _search_shard(batches: Batches, capacity: int) -> Batches:
     """Start from the sequences that the pieces already have, or from best fit. Arrival order does not matter."""
-    batches = list(batches)
-    if not batches:
-        return
     pieces = pa.Table.from_batches(batches).sort_by([("length", "ascending"), ("row", "ascending")])
     if "sequence_id" in pieces.column_names:
         grouped = pieces.group_by("sequence_id", use_threads=False).aggregate([("length", "list")])
@@ -123,7 +121,7 @@ def _search_shard(batches: Batches, capacity: int) -> Batches:
         {
             "row": pieces["row"].combine_chunks(),
             "length": lengths[by_length],
-            "sequence_id": (pieces["shard"][0].as_py() << 32) + sequence[by_length],
+            "sequence_id": (pieces["bucket"][0].as_py() << 32) + sequence[by_length],
             "offset": offset[by_length],
             "reopened": sequence[by_length] <= len(bins) // _REOPENED_ONE_IN,
         }

@@ -1,7 +1,7 @@
 """Documents as sets of word shingles, with each set's shingles ordered from the rarest in the corpus to the commonest.
 
 Counting takes two shuffles: shingles go to the task that counts them, and those that occur in more than one set
-come back to their sets. Both carry packed arrays, about a quarter of the bytes that one row per shingle would take.
+come back to their sets. Both carry packed arrays, which take far fewer bytes than one row per shingle.
 
 A shingle is known by a hash, here called a token, and a set by a 64-bit `key` made from its contents. Copies thus
 have one key and count once.
@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.values import column
-from snaplake.llm.batches import Batches, in_slices, offsets_of, ranges, release_memory, scramble, split_words
+from snaplake.llm.batches import Batches, in_slices, offsets_of, ranges, scramble, split_words
+from snaplake.llm.buckets import map_buckets
 from snaplake.llm.columns import column_ddl
 from snaplake.session import cut_lineage, shuffle_width
 
@@ -38,8 +39,9 @@ _HOT_SHARE = 0.02
 _LEAST_HOT_SETS = 8
 _MOST_HOT_TOKENS = 200_000
 
-_TOKENS_PER_TASK = 2_000_000
-_PARCELS = "task int, keys binary, counts binary, tokens binary"
+_TOKENS_PER_BUCKET = 2_000_000
+_PARCELS = "bucket int, keys binary, counts binary, tokens binary"
+_SETS = "key long, size long, tokens array<long>, commonness float"
 
 
 @dataclass(frozen=True)
@@ -70,17 +72,12 @@ def shingle_sets(documents: DataFrame, id_column: str, text_column: str, width:
     schema = f"{column_ddl(texts, 'id')}, row_key long, key long, size long, hot array<struct<token:long,sets:long>>"
     described = cut_lineage(texts.mapInArrow(partial(_describe, width=width), schema))
     total = described.agg(F.sum("size")).first()[0] or 0
-    tasks = max(shuffle_width(spark), math.ceil(total / _TOKENS_PER_TASK))
+    buckets = max(shuffle_width(spark), math.ceil(total / _TOKENS_PER_BUCKET))
     hot = spark.sparkContext.broadcast(_hot_tokens(described))
 
-    sets = (
-        texts.select("text")
-        .mapInArrow(partial(_send_to_count, width=width, tasks=tasks, hot=hot), _PARCELS)
-        .repartitionById(tasks, "task")
-        .mapInArrow(partial(_count, tasks=tasks, hot=hot), _PARCELS)
-        .repartitionById(tasks, "task")
-        .mapInArrow(partial(_assemble, percent=percent), "key long, size long, tokens array<long>, commonness float")
-    )
+    sent = texts.select("text").mapInArrow(partial(_send_to_count, width=width, buckets=buckets, hot=hot), _PARCELS)
+    counted = map_buckets(sent, buckets, partial(_count, buckets=buckets, hot=hot), _PARCELS)
+    sets = map_buckets(counted, buckets, partial(_assemble, percent=percent), _SETS)
     members = described.select("id", "row_key", F.expr("if(size = 0, row_key, key)").alias("key"), "size")
     return ShingleSets(members, cut_lineage(sets))
 
@@ -149,7 +146,7 @@ def _describe(batches: Batches, width: int) -> Batches:
         )
 
 
-def _send_to_count(batches: Batches, width: int, tasks: int, hot: Broadcast) -> Batches:
+def _send_to_count(batches: Batches, width: int, buckets: int, hot: Broadcast) -> Batches:
     for batch in in_slices(batches, "text"):
         sets = _shingles(batch["text"], width)
         by_key = {key: shingles for key, shingles in zip(_keys(sets), sets) if len(shingles)}
@@ -158,15 +155,11 @@ def _send_to_count(batches: Batches, width: int, tasks: int, hot: Broadcast) ->
             keys = np.repeat(np.fromiter(by_key, np.uint64), sizes + 1)
             tokens = np.insert(_tokens(np.concatenate(list(by_key.values()))), offsets_of(sizes)[:-1], sizes)
             needs_no_count = (tokens < _LEAST_TOKEN) | (_hot_levels(tokens, hot) > 0)
-            yield _pack(np.where(needs_no_count, keys, tokens) % np.uint64(tasks), keys, tokens, TOKEN_BITS // 8)
-
-
-def _count(batches: Batches, tasks: int, hot: Broadcast) -> Batches:
-    yield from _shared_tokens(*_unpack(batches, TOKEN_BITS // 8, once_per_key=True), tasks, hot)
-    release_memory()
+            yield _pack(np.where(needs_no_count, keys, tokens) % np.uint64(buckets), keys, tokens, TOKEN_BITS // 8)
 
 
-def _shared_tokens(keys: np.ndarray, tokens: np.ndarray, tasks: int, hot: Broadcast) -> Batches:
+def _count(batches: Batches, buckets: int, hot: Broadcast) -> Batches:
+    keys, tokens = _unpack(batches, TOKEN_BITS // 8, once_per_key=True)
     _, which, counts = np.unique(tokens, return_inverse=True, return_counts=True)
     levels = np.log2(counts).astype(np.uint8)[which]
     hot_levels = _hot_levels(tokens, hot)
@@ -175,7 +168,7 @@ def _shared_tokens(keys: np.ndarray, tokens: np.ndarray, tasks: int, hot: Broadc
     back = np.flatnonzero(is_size | (levels > 0))
     if len(back):
         ranked = tokens[back] | (levels[back].astype(np.uint64) << np.uint64(TOKEN_BITS))
-        yield _pack(keys[back] % np.uint64(tasks), keys[back], ranked, TOKEN_BITS // 8 + 1)
+        yield _pack(keys[back] % np.uint64(buckets), keys[back], ranked, TOKEN_BITS // 8 + 1)
 
 
 def _assemble(batches: Batches, percent: int) -> Batches:
@@ -201,17 +194,17 @@ def _hot_levels(tokens: np.ndarray, hot: Broadcast) -> np.ndarray:
     return np.append(levels.astype(np.uint8), np.uint8(0))[places]
 
 
-def _pack(tasks: np.ndarray, keys: np.ndarray, tokens: np.ndarray, token_bytes: int) -> pa.RecordBatch:
-    """One parcel per task: runs of tokens with the same key, and the key and length of each run."""
-    order = np.argsort(tasks.astype(np.min_scalar_type(tasks.max())), kind="stable")
-    tasks, keys = tasks[order], keys[order]
+def _pack(buckets: np.ndarray, keys: np.ndarray, tokens: np.ndarray, token_bytes: int) -> pa.RecordBatch:
+    """One parcel per bucket: runs of tokens with the same key, and the key and length of each run."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
+    buckets, keys = buckets[order], keys[order]
     data = tokens[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :token_bytes]
-    runs = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (tasks[1:] != tasks[:-1])))
+    runs = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (buckets[1:] != buckets[:-1])))
     counts = np.diff(runs, append=len(keys)).astype("<u4")
-    parcels = np.flatnonzero(np.append(True, np.diff(tasks[runs]) != 0))
+    parcels = np.flatnonzero(np.append(True, np.diff(buckets[runs]) != 0))
     return pa.record_batch(
         {
-            "task": tasks[runs[parcels]].astype(np.int32),
+            "bucket": buckets[runs[parcels]].astype(np.int32),
             "keys": [part.tobytes() for part in np.split(keys[runs].astype("<u8"), parcels[1:])],
             "counts": [part.tobytes() for part in np.split(counts, parcels[1:])],
             "tokens": [part.tobytes() for part in np.split(data, runs[parcels[1:]])],

@@ -80,7 +80,9 @@ def test_the_search_ends_only_when_no_exchange_raises_the_squared_fill():
         assert all(sum(one) + gain <= sum(other) for gain in gains)
 
 
-def test_sequences_give_back_every_document(spark):
+@pytest.mark.parametrize("most_tasks", [1, 100])
+def test_sequences_give_back_every_document(spark, monkeypatch, most_tasks):
+    monkeypatch.setattr("snaplake.llm.buckets._MOST_TASKS", most_tasks)
     texts = [None, "", " a" * 63, " a" * 64, " a" * 127, prose("long", 5000), *(prose(n, n) for n in range(60))]
     pieces = cut_into_pieces(documents(spark, texts), VOCABULARY, 2, 64)
     placed = place_pieces(pieces, 64, pieces_per_shard=40)
