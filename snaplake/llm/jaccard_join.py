@@ -25,6 +25,7 @@ from snaplake.functions.values import column
 from snaplake.llm.batches import Batches
 from snaplake.llm.columns import unused_name
 from snaplake.llm.components import component_labels, with_label_totals, with_labels
+from snaplake.llm.key_filters import filter_by_keys
 from snaplake.llm.shingle_sets import HOT_LEVEL, TOKEN_BITS, row_key, shingle_sets
 from snaplake.operators.skew import find_hot_keys, many_to_many_join, salted_join, with_group_totals
 from snaplake.session import cut_lineage
@@ -32,8 +33,6 @@ from snaplake.session import cut_lineage
 # Tokens from this level on, which are in 16 sets or more, are indexed in pairs; hot tokens in triples.
 _FREQUENT_LEVEL = 4
 _SIGNATURES_PER_BATCH = 100_000
-# Up to this many 8-byte row keys are broadcast, so that the texts they remove need not be shuffled.
-_MOST_BROADCAST_KEYS = 2_000_000
 
 
 def jaccard_groups(
@@ -60,15 +59,10 @@ def drop_near_duplicates(
     key = unused_name(documents, "row_key")
     verdicts = _grouped(documents, id_column, text_column, width, percent).groupBy(F.col("row_key").alias(key), "kept")
     exceptions = cut_lineage(verdicts.count().where("NOT kept OR count > 1"))
-    n_exceptions, n_repeated = exceptions.agg(F.count("*"), F.count_if("kept")).first()
-
-    def keys(rows: DataFrame) -> DataFrame:
-        return F.broadcast(rows.select(key)) if n_exceptions <= _MOST_BROADCAST_KEYS else rows.select(key)
-
-    keyed = documents.withColumn(key, row_key(id_column, text_column))
-    kept = keyed.join(keys(exceptions), key, "anti")
-    if n_repeated:
-        kept = kept.unionByName(keyed.join(keys(exceptions.where("kept")), key, "semi").dropDuplicates([key]))
+    keyed, repeated = documents.withColumn(key, row_key(id_column, text_column)), exceptions.where("kept")
+    kept = filter_by_keys(keyed, exceptions.select(key), "anti")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(filter_by_keys(keyed, repeated.select(key), "semi").dropDuplicates([key]))
     return kept.select(*map(column, documents.columns))
 
 

@@ -19,9 +19,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaplake.functions.values import column
+from snaplake.functions.values import column, row_hash
 from snaplake.llm.columns import indices, let, unused_name
-from snaplake.operators.skew import HotKeys, find_hot_keys, fits_broadcast, salted_join
+from snaplake.llm.key_filters import filter_by_keys
+from snaplake.operators.skew import fits_broadcast, salted_join
 from snaplake.session import cut_lineage
 
 LEAST_WORDS = 10
@@ -180,24 +181,19 @@ def _fences(sketches: DataFrame, keys: list[str], reach: float, least_documents:
 
 
 def judge(
-    measured: DataFrame,
-    name: str,
-    thresholds: DataFrame,
-    language: str = "lang",
-    source: str = "source",
-    unmeasured: DataFrame | None = None,
+    measured: DataFrame, name: str, thresholds: DataFrame, language: str = "lang", source: str = "source"
 ) -> DataFrame:
     """Add to the struct `name` the `broken_rules` and `kept`. A group without thresholds has the base rules only.
 
-    Large groups are spread over several tasks. They are looked for in `unmeasured`, if that is cheaper to read.
+    Thresholds that are measured to be small are broadcast. Otherwise large groups are spread over several tasks.
     """
     group, fences = unused_name(measured, "group"), unused_name(measured, "fences")
-    key = _group_key(language, source)
     lookup = cut_lineage(thresholds.select(_group_key("language", "source"), "fences").toDF(group, fences))
+    keyed = measured.withColumn(group, _group_key(language, source))
     if fits_broadcast(lookup):
-        lookup, hot = F.broadcast(lookup), HotKeys([group])
+        joined = keyed.join(F.broadcast(lookup), group, "left")
     else:
-        hot = find_hot_keys((unmeasured or measured).select(key.alias(group)), [group])
+        joined = salted_join(keyed, lookup, [group], "left")
     counts = column(name)
 
     def if_broken(rule: Rule) -> Column:
@@ -207,7 +203,6 @@ def judge(
 
     broken = F.array_compact(F.array(*map(if_broken, RULES)))
     verdict = counts.withField("broken_rules", broken).withField("kept", ~counts["base_failed"] & (F.size(broken) == 0))
-    joined = salted_join(measured.withColumn(group, key), lookup, [group], "left", hot)
     return joined.withColumn(name, verdict).select(*map(column, measured.columns))
 
 
@@ -218,8 +213,11 @@ def _group_key(language: str, source: str) -> Column:
 def filter_by_quality(
     documents: DataFrame, text_column: str = "text", language: str = "lang", source: str = "source"
 ) -> DataFrame:
-    """The documents that pass, with all their columns. The texts are read twice rather than stored or shuffled."""
-    name = unused_name(documents, "quality")
-    measured = with_measures(documents, name, text_column)
-    thresholds = fit_thresholds(sketch(measured, name, language, source))
-    return judge(measured, name, thresholds, language, source, documents).where(column(name)["kept"]).drop(name)
+    """The documents that pass, with all their columns. Each text is measured once, and only its counts are stored."""
+    key = unused_name(documents, "verdict_key")
+    keyed = documents.withColumn(key, row_hash([text_column, language, source]))
+    needed = keyed.select(*map(column, [key, text_column, language, source])).toDF("key", "text", "lang", "source")
+    measured = cut_lineage(with_measures(needed, "quality").drop("text"))
+    judged = judge(measured, "quality", fit_thresholds(sketch(measured, "quality")))
+    rejected = judged.where("NOT quality.kept").select(F.col("key").alias(key))
+    return filter_by_keys(keyed, rejected, "anti").select(*map(column, documents.columns))

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from snaplake.llm import jaccard_join, queries
+from snaplake.llm import jaccard_join, key_filters, queries
 from snaplake.llm.jaccard_join import drop_near_duplicates, jaccard_groups, jaccard_pairs, signatures_of
 from snaplake.llm.shingle_sets import HOT_LEVEL, TOKEN_BITS, shingle_sets
 from tests.llm.support import DOCUMENTS, documents, edited, prose, smallest_reachable, words_of
@@ -60,6 +60,13 @@ def test_pairs_lose_no_link_between_different_sets(spark, width, percent):
     assert_rows(members, owner.items())
 
 
+def test_more_buckets_than_tasks(spark, monkeypatch):
+    monkeypatch.setattr("snaplake.llm.shingle_sets._TOKENS_PER_BUCKET", 3000)
+    monkeypatch.setattr("snaplake.llm.buckets._MOST_TASKS", 1)
+    texts = hard_corpus()
+    assert_rows(jaccard_groups(documents(spark, texts)), brute_force(dict(enumerate(texts)))[1])
+
+
 def test_the_query_on_a_whole_table(spark, small_archive):
     texts = {row["doc_id"]: row["text"] for row in records(queries.read_table(spark, small_archive, "documents"))}
     assert_rows(queries.near_duplicate_groups(spark, small_archive), brute_force(texts)[1])
@@ -94,7 +101,7 @@ def test_a_shared_passage_alone_makes_no_candidates(spark):
 
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 def test_one_row_of_each_group_stays(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(jaccard_join, "_MOST_BROADCAST_KEYS", broadcast_limit)
+    monkeypatch.setattr(key_filters, "_MOST_BROADCAST_KEYS", broadcast_limit)
     a, b, c = (prose(name, 100) for name in "abc")
     rows = [(5, a), (5, a), (7, edited(a, 1, 0)), (None, a), (None, b), (None, b), (8, None), (9, None), (9, c)]
     docs = frame(spark, rows, "doc_id long, text string").withColumns({"row_key": F.lit(1), "kept": F.lit("x")})
