@@ -6,22 +6,38 @@ import binascii
 import bz2
 import lzma
 import re
+import struct
 import zlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from functools import partial
+from html.entities import html5
+from itertools import groupby
 from typing import NamedTuple
 
+import zstandard
+
 Span = tuple[int, int]
 
-_URL_ESCAPE = re.compile("%([0-9A-Fa-f]{2})")
-# Backslash escapes and numeric character references, then full-width ASCII, then characters that do not show.
+# Web forms write a space as a plus sign, which matters only beside an escaped colon or equals sign.
+_URL_ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})|\+(?:(?=%3[ADad])|(?<=%3[ADad]\+))")
+# The escapes that name a character of ASCII: those of string literals, and those of HTML.
+_NAMED = {
+    **{"\\" + name: character for name, character in zip("\"'/\\nrt", "\"'/\\\n\r\t")},
+    **{f"&{name}": character for name, character in html5.items() if name.endswith(";") and character.isascii()},
+    "&nbsp;": " ",
+}
+# Escapes by number, escapes by name, then full-width ASCII and characters that do not show.
 _UNICODE_ESCAPE = re.compile(
-    r"\\(?:u([0-9A-Fa-f]{4})|U([0-9A-Fa-f]{8})|x([0-9A-Fa-f]{2})|([\"'/]))|&#(?:[xX]([0-9A-Fa-f]{1,6})|([0-9]{1,7}));"
-    r"|[\uff01-\uff5e\x00\u00ad\u200b-\u200d\u2060\ufeff]"
+    r"\\(?:u([0-9A-Fa-f]{4})|U([0-9A-Fa-f]{8})|x([0-9A-Fa-f]{2}))|&#(?:[xX]([0-9A-Fa-f]{1,6})|([0-9]{1,7}));|"
+    + "|".join(map(re.escape, _NAMED))
+    + r"|[！-～\x00­​-‍⁠﻿]"
 )
 _UNICODE_HINT = re.compile(r"[\\&\uff01-\uff5e\x00\u00ad\u200b-\u200d\u2060\ufeff]")
 _FULL_WIDTH_SHIFT = 0xFEE0
+# Nothing wrapped reaches across a line's end, unless the line could be one of several of base64.
+_PASSAGE_END = re.compile(r"\n(?<!\S{60}\n)(?<!\S{60}\r\n)")
 
 # Sixteen characters hold twelve bytes, less than the shortest secret. Mail and PEM wrap lines at 76 and 64.
 _BASE64_RUN = re.compile(r"(?:[A-Za-z0-9+/_-]{60,}+\r?\n)++[A-Za-z0-9+/_-]*+={0,2}|[A-Za-z0-9+/_-]{16,}+={0,2}")
@@ -29,14 +45,22 @@ _BASE64_LINE = re.compile("[A-Za-z0-9+/_-]+")
 _STANDARD_ALPHABET = str.maketrans("-_", "+/", "\r\n=")
 _READABLE = re.compile(rb"[\x20-\x7e]{12}|(?:[\x20-\x7e]\x00){12}")
 
-# What each kind of compressed stream starts with.
+# What each kind of compressed stream starts with: gzip, zlib, bzip2, xz, Zstandard and a member of a zip archive.
+_ZLIB = (b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
+_ZSTANDARD, _ZIP = b"\x28\xb5\x2f\xfd", b"PK\x03\x04"
 _DECOMPRESSORS = {
     b"\x1f\x8b\x08": partial(zlib.decompressobj, 31),
-    **dict.fromkeys([b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"], zlib.decompressobj),
+    **dict.fromkeys(_ZLIB, zlib.decompressobj),
     b"BZh": bz2.BZ2Decompressor,
     b"\xfd7zXZ": partial(lzma.LZMADecompressor, memlimit=1 << 27),
+    _ZSTANDARD: lambda: zstandard.ZstdDecompressor(max_window_size=1 << 27).decompressobj(),
+    _ZIP: partial(zlib.decompressobj, -15),
 }
-_MAGIC = tuple(_DECOMPRESSORS)
+_STREAM_START = re.compile(b"|".join(map(re.escape, _DECOMPRESSORS)))
+# A zip member's header ends with the lengths of its name and extra field, after which its data begins.
+_ZIP_HEADER, _ZIP_HEADER_BYTES = "<26xHH", 30
+# Small steps keep what precedes a fault. They also bound Zstandard, which takes no limit, to 8 MB a step.
+_STEP = 256
 
 
 class Decoded(NamedTuple):
@@ -46,34 +70,41 @@ class Decoded(NamedTuple):
     source: Callable[[int, int], Span]
 
 
-def decodings(text: str, room: int) -> Iterator[tuple[str, Decoded]]:
-    """Every way to take one layer off `text`, by name. Decompression stops once it has exceeded `room`."""
+def decodings(text: str, room: Callable[[], int]) -> Iterator[tuple[str, Decoded]]:
+    """Every way to take one layer off `text`, by name. Decompression stops once it has exceeded the `room` left."""
     if "%" in text:
         yield from (("url", layer) for layer in _unescape(text, _URL_ESCAPE, _url_character))
     if _UNICODE_HINT.search(text):
         yield from (("unicode", layer) for layer in _unescape(text, _UNICODE_ESCAPE, _unicode_character))
     for run in _BASE64_RUN.finditer(text):
         yield from (("base64", layer) for layer in _from_base64(run))
-    yield from (("compressed", layer) for layer in _decompress(text, room))
+    yield from (("compressed", layer) for layer in _decompress(text.encode("latin-1", "replace"), room))
 
 
 def _url_character(escape: re.Match) -> str:
-    return chr(int(escape[1], 16))
+    return chr(int(escape[1], 16)) if escape[1] else " "
 
 
 def _unicode_character(escape: re.Match) -> str:
     if escape.lastindex is None:
-        return chr(ord(escape[0]) - _FULL_WIDTH_SHIFT) if "\uff01" <= escape[0] <= "\uff5e" else ""
-    if escape.lastindex == 4:
-        return escape[4]
-    code = int(escape[escape.lastindex], 10 if escape.lastindex == 6 else 16)
-    return chr(code) if code < 0x110000 else "\ufffd"
+        is_full_width = "！" <= escape[0] <= "～"
+        return chr(ord(escape[0]) - _FULL_WIDTH_SHIFT) if is_full_width else _NAMED.get(escape[0], "")
+    code = int(escape[escape.lastindex], 10 if escape.lastindex == 5 else 16)
+    return chr(code) if code < 0x110000 else "�"
 
 
 def _unescape(text: str, pattern: re.Pattern, character: Callable[[re.Match], str]) -> Iterator[Decoded]:
-    """The whole text with its escapes replaced, so that a partly escaped secret comes out in one piece."""
-    parts, places, shifts, done = [], [0], [0], 0
-    for escape in pattern.finditer(text):
+    """Each passage that has escapes, whole, so that a partly escaped secret comes out in one piece."""
+    if not pattern.search(text):
+        return
+    bounds = [0, *(end.end() for end in _PASSAGE_END.finditer(text)), len(text)]
+    for passage, escapes in groupby(pattern.finditer(text), lambda escape: bisect_right(bounds, escape.start())):
+        yield _replaced(text, (bounds[passage - 1], bounds[passage]), escapes, character)
+
+
+def _replaced(text: str, passage: Span, escapes: Iterable[re.Match], character: Callable[[re.Match], str]) -> Decoded:
+    parts, places, shifts, done = [], [0], [passage[0]], passage[0]
+    for escape in escapes:
         replacement = character(escape)
         parts += text[done : escape.start()], replacement
         done = escape.end()
@@ -85,8 +116,7 @@ def _unescape(text: str, pattern: re.Pattern, character: Callable[[re.Match], st
         last -= last == len(places) or places[last] > end
         return start + shifts[bisect_right(places, start) - 1], end + shifts[last]
 
-    if parts:
-        yield Decoded("".join([*parts, text[done:]]), source)
+    return Decoded("".join([*parts, text[done : passage[1]]]), source)
 
 
 def _from_base64(run: re.Match) -> Iterator[Decoded]:
@@ -95,7 +125,7 @@ def _from_base64(run: re.Match) -> Iterator[Decoded]:
     for skipped in range(4):
         usable = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]
         data = binascii.a2b_base64(usable + "==")
-        if data.startswith(_MAGIC) or _READABLE.search(data):
+        if _STREAM_START.search(data) or _READABLE.search(data):
             lines = [line.span() for line in _BASE64_LINE.finditer(run[0])]
             yield Decoded(data.decode("latin-1"), partial(_base64_source, run.span(), lines, skipped, len(data)))
 
@@ -111,18 +141,34 @@ def _base64_source(run: Span, lines: list[Span], skipped: int, size: int, start:
     return place(skipped + start * 4 // 3), run[1] if end == size else place(skipped + (end * 4 - 1) // 3) + 1
 
 
-def _decompress(text: str, room: int) -> Iterator[Decoded]:
-    """Compression keeps no positions, so whatever is found inside maps to the whole stream."""
-    start = text[:8].encode("latin-1", "replace")
-    if not start.startswith(_MAGIC):
-        return
-    data, parts = text.encode("latin-1", "replace"), []
-    while data.startswith(_MAGIC) and room >= 0:
-        stream = next(make for magic, make in _DECOMPRESSORS.items() if data.startswith(magic))()
-        try:
-            parts.append(stream.decompress(data, room + 1))
-        except (zlib.error, lzma.LZMAError, OSError):
-            break
-        data, room = stream.unused_data, room - len(parts[-1])
-    if any(parts):
-        yield Decoded(b"".join(parts).decode("latin-1"), lambda start, end: (0, len(text)))
+def _decompress(data: bytes, room: Callable[[], int]) -> Iterator[Decoded]:
+    """Streams that directly follow each other are one. Whatever is found inside maps to the whole of it."""
+    place = 0
+    while signature := _STREAM_START.search(data, place):
+        start, content = signature.start(), bytearray()
+        while signature and len(content) <= room():
+            more, place = _read_stream(data, signature, room() - len(content))
+            content += more
+            signature = more and _STREAM_START.match(data, place)
+        if content:
+            # Of a stream that was too large, the unread rest may reach to the end of the data.
+            place = place if len(content) <= room() else len(data)
+            yield Decoded(content.decode("latin-1"), lambda *_, whole=(start, place): whole)
+
+
+def _read_stream(data: bytes, signature: re.Match, room: int) -> tuple[bytes, int]:
+    """A stream's content and where it ends. One that is damaged or too large gives what came before that point."""
+    stream, content, place = _DECOMPRESSORS[signature[0]](), bytearray(), signature.start()
+    if signature[0] == _ZIP and place + _ZIP_HEADER_BYTES <= len(data):
+        place += _ZIP_HEADER_BYTES + sum(struct.unpack_from(_ZIP_HEADER, data, place))
+    with suppress(zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
+        while place < len(data) and not stream.eof and len(content) <= room:
+            step = data[place : place + _STEP]
+            limit = [] if signature[0] == _ZSTANDARD else [room + 1 - len(content)]
+            content += stream.decompress(step, *limit)
+            place += len(step) - len(stream.unused_data)
+    if not content:
+        return b"", signature.end()
+    # Two bytes also occur by chance, as in "x^2", so amid other data only a right checksum proves a zlib stream.
+    by_chance = signature[0] in _ZLIB and signature.start() > 0 and not stream.eof and len(content) <= room
+    return b"" if by_chance else content, place

@@ -82,16 +82,18 @@ def find_secrets(text: str | None) -> list[Finding]:
         layer = worklist.popleft()
         for kind, span in _matches(layer.decoded.text):
             found.setdefault((kind, *layer.in_original(span)), layer.names)
-        for name, decoded in decodings(layer.decoded.text, max(room, 0)):
+        for name, decoded in decodings(layer.decoded.text, lambda: room):
             inner = _Layer(decoded, (*layer.names, name), layer)
             extent = inner.in_original((0, len(decoded.text)))
             # Decoders applied in another order reach the same layer, and an archive can even contain itself.
             if not decoded.text or (decoded.text, extent) in seen:
                 continue
-            room -= len(decoded.text)
-            if room < 0:
+            if len(decoded.text) > room:
+                # Halving bounds the work on any number of bombs, yet leaves room for the text's harmless layers.
+                room //= 2
                 found.setdefault((OPAQUE, *extent), inner.names)
             else:
+                room -= len(decoded.text)
                 seen.add((decoded.text, extent))
                 worklist.append(inner)
     findings = (Finding(*place, ">".join(names)) for place, names in found.items())

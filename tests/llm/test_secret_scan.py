@@ -2,12 +2,17 @@ import base64
 import bz2
 import gzip
 import hashlib
+import html
+import io
+import json
 import lzma
 import re
+import zipfile
 import zlib
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 import pytest
+import zstandard
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -59,6 +64,12 @@ def test_plain_secrets_are_those_of_the_patterns_and_redaction_leaves_none(text)
         (b64(bz2.compress(ASSIGNED.encode())), "base64>compressed"),
         (b64(lzma.compress(zlib.compress(quote(ASSIGNED).encode()))), "base64>compressed>compressed>url"),
         ("".join(f"%{byte:02X}" for byte in b64(ASSIGNED).encode()), "url>base64"),
+        (quote_plus(ASSIGNED), "url"),
+        (html.escape(ASSIGNED.replace("'", '"')), "unicode"),
+        (b64(zstandard.compress(f"{prose(0, 200)} {ASSIGNED}".encode())), "base64>compressed"),
+        (quote(gzip.compress(ASSIGNED.encode(), mtime=0)), "url>compressed"),
+        ("".join(f"\\x{byte:02x}" for byte in zlib.compress(ASSIGNED.encode())), "unicode>compressed"),
+        (b64(gzip.compress(b"password = ", mtime=0) + gzip.compress(b"not-a-real-one", mtime=0)), "base64>compressed"),
     ],
 )
 def test_a_wrapped_secret_maps_to_its_wrapping(wrapped, layers):
@@ -84,6 +95,33 @@ def test_a_decompression_bomb_is_redacted_unread():
     assert without_secrets(f"see {bomb} here") == f"see {PLACEHOLDER} here"
 
 
+@pytest.mark.parametrize("bomb", [gzip.compress, bz2.compress, zstandard.compress])
+def test_a_bomb_does_not_cost_the_rest_of_the_text(bomb):
+    clean = f"50%2525 of {b64(b64(prose(0, 20)))}"
+    assert without_secrets(f"{b64(bomb(b' ' * 20_000_000))}\n{clean}") == f"{PLACEHOLDER}\n{clean}"
+
+
+def test_deep_escapes_cost_only_their_own_line():
+    text = f"{prose(0, 50_000)}\n&{'amp;' * 200} {chr(92) * 5000}'\n{prose(1, 50)}"
+    assert find_secrets(text) == []
+
+
+def test_streams_are_found_wherever_they_start():
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as members:
+        members.writestr("notes.txt", prose(0, 100))
+        members.writestr("keys.txt", f"{prose(1, 100)} {ACCESS}")
+    stream = gzip.compress(f"{ACCESS} {prose(2, 1000)}".encode())
+    for text in (b64(archive.getvalue()), f"files/a/b{b64(stream)}", b64(stream[:-50]), b64(stream[:-8] + bytes(8))):
+        assert {(finding.kind, finding.layers) for finding in find_secrets(text)} == {("access", "base64>compressed")}
+
+
+def test_base64_is_followed_over_escaped_and_partly_escaped_lines():
+    lines = base64.encodebytes(f"{'. ' * 25}{ACCESS}{'. ' * 50}".encode()).decode()
+    for text in (json.dumps(lines), lines[:80] + f"%{ord(lines[80]):02X}" + lines[81:]):
+        assert [finding.kind for finding in find_secrets(text)] == ["access"]
+
+
 def test_layers_that_lead_back_to_each_other_end(monkeypatch):
     def reverse(text, room):
         yield "reversed", Decoded(text[::-1], lambda start, end: (len(text) - end, len(text) - start))
@@ -96,6 +134,7 @@ def test_clean_and_broken_input_is_left_alone():
     broken = b64(gzip.compress(prose(0, 50).encode())[:12] + b"\xff" * 30)
     for text in (prose(1, 50_000), b64(prose(2, 300)), broken, "100% \\u12 &#99999999; \\UFFFFFFFF", "", None):
         assert without_secrets(text) == text
+    assert find_secrets("so x^2 + x^3, BZh and R&amp;D " * 5000) == []
 
 
 def test_redaction_keeps_all_rows_and_columns(spark):
