@@ -20,6 +20,7 @@ _TEXT_BLOCKS = frozenset(
 _UNSEEN = frozenset("button iframe noscript object option script select style svg template textarea title".split())
 _FURNITURE = frozenset("aside dialog footer form menu nav".split())
 _ARTICLES = frozenset(["article", "main"])
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements whose end tag may be left out, and the start tags that end them.
 _ENDED_BY = {
     "p": _CONTAINERS | _TEXT_BLOCKS,
@@ -38,7 +39,8 @@ _FURNITURE_WORDS = frozenset(
     "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
     "promo related replies reply share sidebar social sponsor sponsored subscribe".split()
 )
-_STATE = re.compile(r"\b(?:has|with|no|without|is)[-_]\S+", re.IGNORECASE)
+# Names that give a state or a topic, and do not say what the element is.
+_STATE = re.compile(r"\b(?:has|with|no|without|is|category|tag)[-_]\S+", re.IGNORECASE)
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -47,6 +49,7 @@ class Line(NamedTuple):
     """The text of one block. `tags` counts those since the line before, and `linked` the characters in links.
 
     `region` numbers the article it lies in, or else the nearest container that holds other lines too; 0 is the page.
+    `furniture` numbers the innermost menu, advert or the like around it; 0 if there is none.
     """
 
     text: str
@@ -54,7 +57,14 @@ class Line(NamedTuple):
     linked: int
     region: int
     in_article: bool
-    furniture: bool
+    furniture: int
+
+
+class _Furniture(NamedTuple):
+    """A form, or an element known only by its name, is `doubtful`: some sites put the whole page in one."""
+
+    parent: int
+    doubtful: bool
 
 
 @dataclass(frozen=True, slots=True)
@@ -63,8 +73,9 @@ class _Scope:
     region: int = 0
     article: str = ""
     unseen: bool = False
-    furniture: bool = False
+    furniture: int = 0
     link: bool = False
+    heading: bool = False
 
 
 def lines_of(html: str) -> list[Line]:
@@ -73,7 +84,27 @@ def lines_of(html: str) -> list[Line]:
     reader.feed(html)
     reader.close()
     reader.end_line()
-    return _with_lone_lines_lifted(reader.lines, reader.parents)
+    lines = _with_wrappers_cleared(reader.lines, reader.furniture, reader.around_title or 0)
+    return _with_lone_lines_lifted(lines, reader.parents)
+
+
+def _with_wrappers_cleared(lines: list[Line], furniture: list[_Furniture], around_title: int) -> list[Line]:
+    """Doubtful furniture that holds the first title and most of the text only wraps the page."""
+    if not around_title:
+        return lines
+    held = Counter()
+    for line in lines:
+        held[line.furniture] += len(line.text)
+    for number in range(len(furniture) - 1, 0, -1):
+        held[furniture[number].parent] += held[number]
+    wrappers, number = set(), around_title
+    while number:
+        if furniture[number].doubtful and 2 * held[number] > held[0]:
+            wrappers.add(number)
+        else:
+            wrappers.clear()
+        number = furniture[number].parent
+    return [line._replace(furniture=0) if line.furniture in wrappers else line for line in lines]
 
 
 def _with_lone_lines_lifted(lines: list[Line], parents: list[int]) -> list[Line]:
@@ -92,6 +123,8 @@ class _LineReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.parents = [0]
+        self.furniture = [_Furniture(0, False)]
+        self.around_title: int | None = None
         self._scopes = [_Scope()]
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
@@ -109,6 +142,8 @@ class _LineReader(HTMLParser):
         if tag not in _EMPTY:
             self._scopes.append(self._scope_of(tag, dict(attrs), is_block))
             self._open[tag] += 1
+        if tag == "h1" and self.around_title is None:
+            self.around_title = self._scopes[-1].furniture
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _CONTAINERS or tag in _TEXT_BLOCKS:
@@ -157,15 +192,19 @@ class _LineReader(HTMLParser):
             self.parents.append(region)
             region = len(self.parents) - 1
             article = tag if tag in _ARTICLES else ""
-        furniture = tag in _FURNITURE or (tag == "header" and article != "article")
-        hidden = tag in _UNSEEN
+        by_tag, named = tag in _FURNITURE or (tag == "header" and article != "article"), False
+        hidden, heading = tag in _UNSEEN, tag in _HEADINGS or (outer.heading and not is_block)
         if attributes and tag not in ("html", "body"):
-            names = _STATE.sub("", " ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
+            # A heading's id is an anchor made of its own words.
+            telling = ("class", "role") if heading else ("class", "id", "role")
+            names = _STATE.sub("", " ".join(attributes.get(name) or "" for name in telling))
             named = not _FURNITURE_WORDS.isdisjoint(word.lower() for word in _WORD.findall(names))
-            furniture |= named and is_block
             hidden |= "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
             hidden |= named and not is_block and tag != "a"
         # A page's wrapper may be a form, or be named after its sidebar. Its main element is content all the same.
-        furniture |= outer.furniture and tag != "main"
+        furniture = 0 if tag == "main" else outer.furniture
+        if by_tag or (named and is_block):
+            self.furniture.append(_Furniture(furniture, doubtful=tag == "form" or not by_tag))
+            furniture = len(self.furniture) - 1
         link = tag == "a" or (outer.link and not is_block)
-        return _Scope(tag, region, article, outer.unseen or hidden, furniture, link)
+        return _Scope(tag, region, article, outer.unseen or hidden, furniture, link, heading)

@@ -32,12 +32,22 @@ LINKS = "<ul>" + "<li><a href='/'>Some section</a></li>" * 12 + "</ul>"
         f"<article><header><h1>Title</h1></header><div>{FIRST}</div><div>Yes.</div>{SECOND}<p>End.</article>",
         f"<div>{LINKS}</div><div>{STORY.replace('p>', 'div>')}</div><div>Small print</div>",
         f"<div><p>{OTHER}</p></div><article>{STORY.replace('</p>', '')}</article>",
+        f"<form><header>Site</header><nav>{LINKS}</nav><div>{STORY}</div><form>{OTHER}</form></form>",
+        f"<p>Skip</p><div class='layout sidebar-left'><div>{STORY}</div><div class='sidebar'>{OTHER}</div></div>",
+        f"<article class='post category-social tag-ads'>{STORY}</article><div id='comments'>{OTHER * 5}</div>",
+        f"<div class='banner'><h1>Site</h1></div><article>{STORY}</article><div id='comments'>{OTHER * 5}</div>",
+        f"<article>{STORY}</article><div class='comments'><h1>Comments</h1><p>{OTHER * 5}</p></div>",
     ],
 )
 def test_only_the_article_remains(page):
     assert extract_text(page) == TEXT
 
 
+def test_a_heading_is_not_judged_by_its_anchor():
+    headings = "<h2 id='related-work'>Related work</h2><h2><span id='Social_life'>Social life</span></h2>"
+    assert extract_text(f"<article>{STORY}{headings}</article>") == f"{TEXT} Related work Social life"
+
+
 def test_inline_markup_references_and_white_space():
     page = "<article><p> A&amp;B\n\t<b>bo</b>ld&#33;<br>next <a href=x>link</a> &lt;p&gt; <i>open<p>😀</i></article>"
     assert extract_text(page) == "A&B bold! next link <p> open 😀"
