@@ -4,9 +4,9 @@ The templates' winnowed fingerprints (Schleimer et al., 2003) form an inverted i
 words of every text is looked up. Hits of one template on nearby diagonals make a candidate, and a local alignment in
 a band around those diagonals gives its `coverage`, the share of the template's words matched, and its span.
 
-Words lie between ASCII white space and are compared without case or punctuation. Spans count code points from 0 and
-exclude their end. A null or empty text has no matches. Rows are scanned one by one where they lie, with no shuffle,
-so null ids, repeated rows and other columns make no difference.
+Words lie between ASCII white space or hyphens, and are compared without case or punctuation. Spans run from white
+space to white space, count code points from 0 and exclude their end. A null or empty text has no matches. Rows are
+scanned one by one where they lie, with no shuffle, so null ids, repeated rows and other columns make no difference.
 """
 
 from __future__ import annotations
@@ -22,13 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from snaplake.llm.batches import in_slices, scramble, split_words
+from snaplake.llm.batches import in_slices, offsets_of, ranges, scramble, split_words
 from snaplake.llm.license_templates import TEMPLATES, Template
 
 _GRAM = 3
 # Any run of _GRAM + _WINNOW_WINDOW - 1 words of a template holds a fingerprint.
 _WINNOW_WINDOW = 3
-_BAND = 12
+# How many words an alignment may drift: half the template, within these bounds.
+_LEAST_BAND, _BAND = 3, 12
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 # A template of up to this many words names its licence in one or two of them, so all must match.
 _SHORT_TEMPLATE = 12
@@ -85,7 +86,7 @@ class LicenseIndex:
 
     def __init__(self, templates: Sequence[Template], least_coverage: float) -> None:
         self._templates, self._least_coverage = templates, least_coverage
-        self._vocabulary = pc.unique(_normalised(split_words(_texts_of(templates)).distinct))
+        self._vocabulary = pc.unique(_words_in(split_words(_texts_of(templates)).distinct)[0])
         numbers, _, offsets = self._numbered(_texts_of(templates))
         self._words = [numbers[start:end].tolist() for start, end in zip(offsets, offsets[1:])]
         self._postings: dict[int, list[tuple[int, int]]] = defaultdict(list)
@@ -123,17 +124,18 @@ class LicenseIndex:
     def _numbered(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each word's number (0 if in no template), which chunk of its text it is, and where each text starts."""
         chunks = split_words(texts)
-        words = _normalised(chunks.distinct)
+        words, bounds = _words_in(chunks.distinct)
         numbers = pc.index_in(words, self._vocabulary).fill_null(-1).to_numpy() + 1
-        places = np.flatnonzero((pc.binary_length(words).to_numpy() > 0)[chunks.codes])
-        offsets = places.searchsorted(chunks.offsets)
-        return numbers[chunks.codes[places]], places - np.repeat(chunks.offsets[:-1], np.diff(offsets)), offsets
+        counts = np.diff(bounds)[chunks.codes]
+        places = ranges(np.zeros(len(texts), np.int64), np.diff(chunks.offsets))
+        offsets = offsets_of(counts)[chunks.offsets]
+        return numbers[ranges(bounds[chunks.codes], counts)], np.repeat(places, counts), offsets
 
     def _aligned(self, words: list[int], candidates: dict[int, set[int]]) -> Iterator[tuple[Alignment, int]]:
         for template, diagonals in candidates.items():
             wanted = self._words[template]
             needed = len(wanted) * (1 if len(wanted) <= _SHORT_TEMPLATE else self._least_coverage)
-            band = min(_BAND, len(wanted) // 2)
+            band = min(_BAND, max(len(wanted) // 2, _LEAST_BAND))
             for lowest, highest in _bands(sorted(diagonals), band):
                 nearby = set(words[max(lowest, 0) : max(highest + len(wanted), 0)])
                 if sum(word in nearby for word in wanted) >= needed:
@@ -146,8 +148,11 @@ def _texts_of(templates: Sequence[Template]) -> pa.Array:
     return pa.array([template.text for template in templates], pa.string())
 
 
-def _normalised(chunks: pa.Array) -> pa.Array:
-    return pc.replace_substring_regex(pc.utf8_lower(chunks), r"[^\pL\pN]+", "")
+def _words_in(chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The normalised words of all chunks, and where those of each chunk start."""
+    parts = pc.split_pattern(pc.replace_substring_regex(pc.utf8_lower(chunks), r"[^\pL\pN-]+", ""), "-")
+    filled = pc.binary_length(parts.flatten()).to_numpy() > 0
+    return parts.flatten().filter(filled), offsets_of(filled)[parts.offsets.to_numpy()]
 
 
 def _gram_hashes(numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:

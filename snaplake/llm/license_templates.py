@@ -29,6 +29,11 @@ _NAMES = {
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International"],
+    "CC-BY-NC-ND-4.0": [
+        "CC BY-NC-ND 4.0",
+        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International",
+    ],
 }
 _GRANTS = ("Licensed under", "Released under", "Distributed under")
 
@@ -88,4 +93,5 @@ TEMPLATES = (
     Template("AGPL-3.0", "header", _GNU.format(kind="Affero General", version="3")),
     Template("LicenseRef-all-rights-reserved", "notice", "All rights reserved."),
     *(Template(key, "notice", f"{grant} {name}.") for key in _NAMES for name in _NAMES[key] for grant in _GRANTS),
+    *(Template(key, "tag", f"SPDX-License-Identifier: {key}") for key in (*_NAMES, "Unlicense")),
 )

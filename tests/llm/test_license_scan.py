@@ -41,6 +41,25 @@ def test_several_licences_and_repeats_far_into_a_text():
     assert spans == ["All rights reserved.", "Licensed under CC BY-NC 4.0.", "All rights reserved!"]
 
 
+@pytest.mark.parametrize(
+    ("text", "key"),
+    [
+        ("// SPDX-License-Identifier: MIT", "MIT"),
+        ("# SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"),
+        ("/* SPDX-License-Identifier: LGPL-3.0-or-later */", "LGPL-3.0"),
+        ("Licensed under CC-BY-4.0", "CC-BY-4.0"),
+        ("Licensed under CC BY NC SA 4.0", "CC-BY-NC-SA-4.0"),
+        ("Released under the BSD-3-Clause license", "BSD-3-Clause"),
+    ],
+)
+def test_tags_and_other_hyphenation(text, key):
+    assert [match.license for match in scan(text)[0]] == [key]
+
+
+def test_a_notice_may_have_a_few_more_words():
+    assert [match.license for match in scan("Released under the terms of the MIT License")[0]] == ["MIT"]
+
+
 def test_fragments_and_other_licences_are_no_match():
     texts = [
         MIT[:200],
