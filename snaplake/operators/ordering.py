@@ -6,11 +6,14 @@ ranges before it came to. Only one number per range is collected.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from snaplake.operators.skew import HotKeys, find_hot_keys
 from snaplake.session import cut_lineage
@@ -28,36 +31,45 @@ def sort_evenly(rows: DataFrame, order: Order) -> DataFrame:
 
 def with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
     """Number all rows from 1 in the given order. The partitions of the result follow that order."""
-    # Range boundaries are sampled anew by every action, so the arrangement has to be fixed before it is counted.
-    arranged = cut_lineage(sort_evenly(rows, order).withColumn("_id", F.monotonically_increasing_id()))
-    part = F.shiftright("_id", _ROW_BITS).cast("int")
-    index = F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1)
+    arranged, part, index = _fixed(sort_evenly(rows, order))
     counts = dict(arranged.groupBy(part).count().collect())
     return arranged.withColumn(name, _offsets(counts, "bigint")[part] + index + 1).drop("_id")
 
 
+def _fixed(in_order: DataFrame) -> tuple[DataFrame, Column, Column]:
+    """The rows with an `_id`, and from it the range that each is in and its index there.
+
+    Range boundaries are sampled anew by every action, so the arrangement has to be stored before it is counted.
+    """
+    arranged = cut_lineage(in_order.withColumn("_id", F.monotonically_increasing_id()))
+    return arranged, F.shiftright("_id", _ROW_BITS).cast("int"), F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1)
+
+
 def with_running_share(rows: DataFrame, order: Order, amount: str) -> DataFrame:
     """Add `position` and `cumulative_share`, the fraction of the total `amount` reached at each row.
 
     The offsets are the very sums that the last row of each range holds, so that for amounts of zero or more
-    the share never falls through rounding and ends at exactly 1.
+    the share never falls through rounding and ends at exactly 1. A null amount adds nothing.
     """
-    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    arranged = cut_lineage(
-        rows.repartitionByRange(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumns({"_index": F.row_number().over(within), "_running": F.sum(amount).over(within)})
-    )
-    ends = arranged.groupBy("_part").agg(F.max("_index"), F.max_by("_running", "_index")).collect()
-    counts = _offsets({part: count for part, count, _ in ends}, "bigint")
-    sums = _offsets({part: total for part, _, total in ends}, "double")
-    part = F.col("_part")
+
+    # A window would shuffle the sorted ranges again. Defined in here so that it travels with the task.
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        running = np.zeros(1)
+        for batch in batches:
+            running = np.append(running[-1], batch[amount].fill_null(0).to_numpy()).cumsum()
+            yield batch.append_column("_running", pa.array(running[1:]))
+
+    schema = StructType(list(rows.schema)).add("_running", "double")
+    arranged, part, index = _fixed(sort_evenly(rows, order).mapInArrow(add_up, schema))
+    ends = arranged.groupBy(part).agg(F.count("*"), F.max_by("_running", "_id")).collect()
+    counts = _offsets({number: count for number, count, _ in ends}, "bigint")
+    sums = _offsets({number: total for number, _, total in ends}, "double")
     return arranged.withColumns(
         {
-            "position": counts[part] + F.col("_index"),
+            "position": counts[part] + index + 1,
             "cumulative_share": F.try_divide(sums[part] + F.col("_running"), F.element_at(sums, -1)),
         }
-    ).drop("_part", "_index", "_running")
+    ).drop("_id", "_running")
 
 
 def with_previous(

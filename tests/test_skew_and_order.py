@@ -123,3 +123,10 @@ def test_a_cluster_without_a_shared_folder_gets_no_local_one(spark, monkeypatch)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(spark)
+
+
+def test_running_shares_carry_over_batches_and_skip_nulls(spark, as_if_huge):
+    rows = frame(spark, [(key, None if key % 2 else 1.0) for key in range(200)], "key int, amount double")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        shared = with_running_share(rows, ["key"], "amount").select("position", "cumulative_share")
+        assert sorted(shared.collect()) == [(key + 1, (key // 2 + 1) / 100) for key in range(200)]
