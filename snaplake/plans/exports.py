@@ -11,10 +11,14 @@ from snaplake.operators.ordering import with_position
 from snaplake.operators.skew import salted_join
 from snaplake.plans.serving import SLOT_FIELDS, attach_components, dashboard_order, read_dashboard_table
 from snaplake.schemas import ASSEMBLY, BILLS, COMPONENT, COMPONENTS, QUOTES
+from snaplake.session import shuffle_width
 from snaplake.store import read_snapshots
 
 SORTED_TABLE = "sorted_quotes"
 
+# Spark pads part numbers to five digits, so only this many files sort by name.
+_MOST_SORTED_FILES = 100_000
+
 
 def number_quotes(quotes: DataFrame, bills: DataFrame, components: DataFrame) -> DataFrame:
     """The quotes with their `position` in dashboard order. Only ids decide that, so no array is built or sorted."""
@@ -40,6 +44,8 @@ def flatten_components(served: DataFrame) -> DataFrame:
 def sorted_serving_export(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Number the served quotes in dashboard order and write them so that file names follow the numbers."""
     numbered = number_quotes(*read_snapshots(spark, folder, QUOTES, BILLS, COMPONENTS))
+    if shuffle_width(spark) > _MOST_SORTED_FILES:
+        numbered = numbered.repartitionByRange(_MOST_SORTED_FILES, "position").sortWithinPartitions("position")
     return Lake(spark, root).published(SORTED_TABLE).publish(numbered)
 
 
