@@ -13,7 +13,7 @@ from urllib.parse import quote, quote_plus
 
 import pytest
 import zstandard
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -116,6 +116,24 @@ def test_streams_are_found_wherever_they_start():
         assert {(finding.kind, finding.layers) for finding in find_secrets(text)} == {("access", "base64>compressed")}
 
 
+COMPRESSORS = [gzip.compress, zlib.compress, bz2.compress, lzma.compress, zstandard.compress, b"PK\x03\x04".__add__]
+# Made-up streams, which the test cuts off and mixes with noise.
+DAMAGED = st.builds(
+    lambda compress, length, noise: compress(f"{ACCESS} ".encode() * 9)[:length] + noise,
+    st.sampled_from(COMPRESSORS),
+    st.integers(0, 120),
+    st.binary(max_size=20),
+)
+
+
+@settings(deadline=None)
+@given(st.lists(DAMAGED, max_size=4).map(b"".join), st.sampled_from([b64, quote, repr]))
+def test_damaged_streams_give_spans_within_the_text(data, wrap):
+    text = wrap(data)
+    assert all(0 <= finding.start < finding.end <= len(text) for finding in find_secrets(text))
+    assert find_secrets(without_secrets(text)) == []
+
+
 def test_base64_is_followed_over_escaped_and_partly_escaped_lines():
     lines = base64.encodebytes(f"{'. ' * 25}{ACCESS}{'. ' * 50}".encode()).decode()
     for text in (json.dumps(lines), lines[:80] + f"%{ord(lines[80]):02X}" + lines[81:]):
