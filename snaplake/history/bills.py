@@ -12,6 +12,7 @@ from snaplake.functions.days import date_array
 from snaplake.functions.values import all_present
 from snaplake.operators.skew import find_hot_keys, salted_join
 from snaplake.schemas import ASSEMBLY, BILLS, COMPONENT, MISSING, OFFER_KEY, QUOTES
+from snaplake.session import constant_rows
 from snaplake.store import open_store
 
 
@@ -19,10 +20,13 @@ def change_log(bill_history: DataFrame, days: list[date]) -> DataFrame:
     """The components added to, removed from or requantified in each assembly from one load day to the next.
 
     Most bills are the same every day. So each different bill is unpivoted only once, with the days that have it,
-    and only the components that were not there throughout are compared day by day. A component has one
+    and a component is looked at only on the days when one of its quantities comes or goes. A component has one
     entry per quantity, however many different bills name it.
     """
-    versions = bill_history.groupBy(*BILLS.columns).agg(F.sort_array(F.collect_set("ingest_date")).alias("days"))
+    numbered = ({"ingest_date": day, "day": number} for number, day in enumerate(days))
+    calendar = constant_rows(bill_history.sparkSession, numbered, "ingest_date date, day int")
+    dated = bill_history.select(*BILLS.columns, "ingest_date").join(F.broadcast(calendar), "ingest_date")
+    versions = dated.groupBy(*BILLS.columns).agg(F.collect_set("day").alias("days"))
     timelines = (
         filled_slots(versions, "days")
         .fillna(MISSING, "quantity")
@@ -34,16 +38,21 @@ def change_log(bill_history: DataFrame, days: list[date]) -> DataFrame:
         .where(F.exists("held", lambda version: F.size(version.days) < len(days)))
     )
 
-    def quantities_on(day: str) -> Column:
-        present = F.filter("held", lambda version: F.array_contains(version.days, F.col(day)))
+    def quantities_on(day: Column) -> Column:
+        present = F.filter("held", lambda version: F.array_contains(version.days, day))
         return F.sort_array(present.quantity)
 
-    steps = F.arrays_zip(date_array(days[:-1]).alias("previous_date"), date_array(days[1:]).alias("ingest_date"))
+    def comes_or_goes(version: Column) -> Column:
+        following = F.transform(version.days, lambda day: day + 1)
+        return F.concat(F.array_except(version.days, following), F.array_except(following, version.days))
+
+    day, dates = F.col("day"), date_array(days)
     change = "CASE WHEN size(old) = 0 THEN 'added' WHEN size(new) = 0 THEN 'removed' ELSE 'requantified' END"
     return (
-        timelines.select("*", F.inline(steps))
-        .withColumns({"old": quantities_on("previous_date"), "new": quantities_on("ingest_date")})
-        .where("old != new")
+        timelines.withColumn("day", F.explode(F.array_distinct(F.flatten(F.transform("held", comes_or_goes)))))
+        .where(day.between(1, len(days) - 1))
+        .withColumns({"old": quantities_on(day - 1), "new": quantities_on(day)})
+        .withColumns({"previous_date": F.get(dates, day - 1), "ingest_date": F.get(dates, day)})
         .selectExpr(
             "ingest_date",
             ASSEMBLY,
