@@ -3,6 +3,7 @@
 One variable-order Markov model is fitted to the accepted URLs and one to the rejected, both with Witten-Bell
 smoothing. A URL's `score` is the difference of its log likelihoods under them, per character. A logistic curve,
 fitted on held-out URLs, turns that into the `probability` of rejection, both classes being equally likely a priori.
+The models keep every gram. Small ones travel to the tasks; larger ones stay tables, and are joined to the URLs' grams.
 
 A null URL, or one without "://", has an empty host and path and is scored as such. Every row gets its own verdict,
 repeated or not. Without examples of both classes there is no evidence, and whatever no rule blocks is allowed.
@@ -14,17 +15,18 @@ import math
 import string
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.values import column
 from snaplake.llm.columns import indices
+from snaplake.operators.skew import salted_join
 from snaplake.session import cut_lineage
 
 ALLOW, BLOCK = "allow", "block"
@@ -33,7 +35,10 @@ _PARTS = r"(?s)://([^/?#]*)([^?#]*)"
 _START, _END = "\x02", "\x03"
 _ALPHABET_SIZE = 256
 _FOLDS = 5
+_CLASSES = ("accepted", "rejected")
 _REMEMBERED_GRAMS = 500_000
+# A model of up to this many grams is broadcast. That decides how scores are computed, not what they are.
+_BROADCAST_GRAMS = 300_000
 # Held-out scores are counted in bins of this width, and those beyond the limit in the outermost bins.
 _BIN_WIDTH, _SCORE_LIMIT = 0.01, 20
 
@@ -70,17 +75,26 @@ class MarkovModel:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The gram counts of both classes, and the logistic curve from a score to a probability."""
+    """Each `gram` with its `accepted` and `rejected` counts, and the logistic curve from a score to a probability."""
 
     order: int
-    accepted: dict[str, int]
-    rejected: dict[str, int]
+    counts: DataFrame
     slope: float = 0.0
     intercept: float = 0.0
 
-    def score(self, address: Column) -> Column:
-        """The mean over an address's characters, and its end, of how much likelier the rejected model finds each."""
-        order, shared = self.order, SparkSession.active().sparkContext.broadcast((self.accepted, self.rejected))
+    def with_scores(self, rows: DataFrame) -> DataFrame:
+        """Add the `score` of each row's `address`, which must not be null.
+
+        It is the mean over the address's characters, and its end, of how much likelier the rejected model finds each.
+        """
+        if self.counts.count() <= _BROADCAST_GRAMS:
+            return rows.withColumn("score", self._broadcast_score(F.col("address")))
+        return salted_join(rows, self._joined_scores(rows.select("address").distinct()), ["address"])
+
+    def _broadcast_score(self, address: Column) -> Column:
+        table = self.counts.toArrow().to_pydict()
+        counts = [{gram: count for gram, count in zip(table["gram"], table[name]) if count} for name in _CLASSES]
+        order, shared = self.order, self.counts.sparkSession.sparkContext.broadcast(counts)
 
         @F.arrow_udf("double")
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -99,6 +113,40 @@ class UrlModel:
 
         return scores(address)
 
+    def _joined_scores(self, addresses: DataFrame) -> DataFrame:
+        """The `score` of each distinct `address`. Its grams travel with its number, as it may be very long."""
+        numbered = cut_lineage(addresses.withColumn("number", F.monotonically_increasing_id()))
+        grams = _with_grams(numbered, self.order).groupBy("number", "gram").count()
+        evidence = cut_lineage(self._evidence(_with_grams(numbered, self.order).select("gram").distinct()))
+        # Decimals add up to the same in any order.
+        total = F.sum(F.col("evidence").cast("decimal(18, 14)") * F.col("count").cast("int")).cast("double")
+        scores = salted_join(grams, evidence, ["gram"]).groupBy("number").agg((total / F.sum("count")).alias("score"))
+        return cut_lineage(numbered.join(scores, "number").drop("number"))
+
+    def _evidence(self, grams: DataFrame) -> DataFrame:
+        """The log ratio of each distinct `gram`'s probabilities, smoothed as in `MarkovModel`."""
+        context = F.left("ending", F.length("ending") - 1).alias("context")
+        counts = self.counts.withColumnRenamed("gram", "ending")
+        contexts = counts.groupBy(context).agg(
+            *[F.sum(name).alias(f"{name}_total") for name in _CLASSES],
+            *[F.count_if(F.col(name) > 0).alias(f"{name}_kinds") for name in _CLASSES],
+        )
+        endings = cut_lineage(grams).select("gram", F.explode(_endings(self.order)).alias("ending"))
+        known = endings.select("ending", context).distinct().join(counts, "ending", "left").join(contexts, "context")
+        level = F.struct(F.length("ending"), *[name for name in known.columns if name not in ("ending", "context")])
+        levels = cut_lineage(known.fillna(0).select("ending", level.alias("level")))
+        shortest_first = F.sort_array(F.collect_list("level")).alias("levels")
+        gathered = salted_join(endings, levels, ["ending"], "left").groupBy("gram").agg(shortest_first)
+
+        def probability(name: str) -> Column:
+            def mixed(shorter: Column, level: Column) -> Column:
+                seen, total, kinds = level[name], level[f"{name}_total"], level[f"{name}_kinds"]
+                return F.when(kinds > 0, (seen + kinds * shorter) / (total + kinds)).otherwise(shorter)
+
+            return F.aggregate("levels", F.lit(1 / _ALPHABET_SIZE), mixed)
+
+        return gathered.select("gram", F.log(probability("rejected") / probability("accepted")).alias("evidence"))
+
     def probability(self, score: Column) -> Column:
         return 1 / (1 + F.exp(-(self.slope * score + self.intercept)))
 
@@ -120,41 +168,48 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.coalesce(*map(if_fits, ordered), F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
-def fit_url_model(examples: DataFrame, order: int = 5, most_grams: int = 300_000) -> UrlModel:
+def fit_url_model(examples: DataFrame, order: int = 5) -> UrlModel:
     """Fit to all rows of (`address`, `rejected`), a repeated one counting once.
 
     The curve is fitted to a fifth of the addresses, scored by models of the others; the final models count all.
-    Each keeps its `most_grams` commonest grams, which bounds its size and makes its order vary with the evidence.
     """
     held_out = (F.pmod(F.xxhash64("address"), F.lit(_FOLDS)) == 0).alias("held_out")
     examples = cut_lineage(examples.select("address", "rejected", held_out).dropna().distinct())
-    characters = F.split(F.concat(F.lit(_START * order), "address", F.lit(_END)), "")
     longest = (
-        examples.select("rejected", "held_out", F.explode(F.array(characters)).alias("characters"))
-        .select("rejected", "held_out", F.explode(_grams(F.col("characters"), order + 1)).alias("gram"))
+        _with_grams(examples, order)
         .groupBy("rejected", "gram")
         .agg(F.count("*").alias("total"), F.count_if(~F.col("held_out")).alias("training"))
     )
-    endings = F.array(*[F.right("gram", F.lit(length)) for length in range(1, order + 2)])
     counts = cut_lineage(
-        longest.withColumn("gram", F.explode(endings))
+        longest.withColumn("gram", F.explode(_endings(order)))
         .groupBy("rejected", "gram")
         .agg(F.sum("total").alias("total"), F.sum("training").alias("training"))
     )
 
-    def commonest(count: str, rejected: bool) -> dict[str, int]:
-        # An ending is at least as common as its gram, so it is never dropped before it.
-        ranked = counts.where((F.col("rejected") == rejected) & (F.col(count) > 0)).select("gram", count)
-        found = ranked.orderBy(F.desc(count), F.length("gram"), "gram").limit(most_grams).toArrow()
-        return dict(zip(found["gram"].to_pylist(), found[count].to_pylist()))
+    def model_of(count: str) -> UrlModel:
+        by_class = [F.sum(F.when(F.col("rejected") == side, F.col(count)).otherwise(0)) for side in (False, True)]
+        seen = counts.where(F.col(count) > 0).groupBy("gram").agg(*by_class)
+        return UrlModel(order, cut_lineage(seen.toDF("gram", *_CLASSES)))
 
-    trial = UrlModel(order, commonest("training", False), commonest("training", True))
-    scores = examples.where("held_out").select("rejected", trial.score(F.col("address")).alias("score"))
+    model = model_of("total")
+    if examples.select("rejected").distinct().count() < len(_CLASSES):
+        return model
+    scores = model_of("training").with_scores(examples.where("held_out"))
     bins = F.round(F.greatest(F.lit(-_SCORE_LIMIT), F.least("score", F.lit(_SCORE_LIMIT))) / _BIN_WIDTH)
     histogram = scores.groupBy("rejected", bins * _BIN_WIDTH).count().collect()
-    accepted, rejected = commonest("total", False), commonest("total", True)
-    curve = _calibrate(sorted(histogram)) if accepted and rejected else (0.0, 0.0)
-    return UrlModel(order, accepted, rejected, *curve)
+    slope, intercept = _calibrate(sorted(histogram))
+    return replace(model, slope=slope, intercept=intercept)
+
+
+def _with_grams(rows: DataFrame, order: int) -> DataFrame:
+    """In place of `address`, a row for each of its characters and its end, as a `gram` with the `order` before it."""
+    characters = F.split(F.concat(F.lit(_START * order), "address", F.lit(_END)), "")
+    split = rows.withColumn("characters", F.explode(F.array(characters))).drop("address")
+    return split.withColumn("gram", F.explode(_grams(F.col("characters"), order + 1))).drop("characters")
+
+
+def _endings(order: int) -> Column:
+    return F.array(*[F.right("gram", F.lit(length)) for length in range(1, order + 2)])
 
 
 def _grams(characters: Column, length: int) -> Column:
@@ -198,7 +253,7 @@ def filter_urls(
     address = F.concat("host", "path").alias("address")
     model = model or fit_url_model(ruled.select(address, (F.col("rule.verdict") == BLOCK).alias("rejected")))
     probability = model.probability(F.col("score"))
-    return ruled.withColumn("score", model.score(address)).select(
+    return model.with_scores(ruled.select("*", address)).select(
         F.col("id").alias(id_column),
         "host",
         "path",
