@@ -5,6 +5,10 @@ sorted by it, and each is compared with the few before it. The verified pairs of
 groups. A window cannot see every link of a group that is larger than itself, so the links within each group are
 then counted exactly.
 
+Where many vectors share a direction, more than a window of them can sort between two linked ones. So every pass
+measures each vector's chance of meeting a partner at the threshold. Those left short of the recall go through more
+passes, or are compared with each other exactly once that is cheaper.
+
 Cosines are taken in double precision. Vectors that are null, empty or zero, or that hold null or non-finite
 components, link with nothing; nor do vectors of different lengths. Every row is a vector of its own, so a repeated
 row links with its repeat. Null ids sort last. Other columns are ignored.
@@ -14,18 +18,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from snaplake.functions.values import column
 from snaplake.llm.batches import Batches, scramble
 from snaplake.llm.columns import let
-from snaplake.llm.components import component_labels, with_label_totals
+from snaplake.llm.components import component_labels, with_label_totals, with_labels
 from snaplake.operators.skew import salted_join
 from snaplake.session import cut_lineage
 
@@ -33,6 +37,9 @@ _KEY_BITS = 63
 _TILE = 1024
 # Keeps rounding from deciding a link that is inferred rather than computed.
 _MARGIN = 1e-6
+# The logarithm of the normal distribution function, as a table.
+_DEVIATIONS = np.linspace(0, 6, 121)
+_LOG_NORMAL = np.log([(1 + math.erf(deviation / math.sqrt(2))) / 2 for deviation in _DEVIATIONS])
 
 
 def passes_for(count: int, threshold: float, window: int, recall: float) -> int:
@@ -66,7 +73,7 @@ def embedding_groups(
     by_content = rows.where("key IS NOT NULL").groupBy("key")
     distinct = cut_lineage(by_content.agg(F.first("vector").alias("vector"), F.count("*").alias("copies")))
     passes = passes_for(distinct.count(), threshold, window, recall)
-    labels = component_labels(neighbour_links(distinct, threshold, window, passes, seed))
+    labels = component_labels(neighbour_links(distinct, threshold, window, passes, seed, recall))
     counts = _link_counts(distinct.join(labels, "key"), threshold)
     verdicts = distinct.select("key", "copies").join(counts, "key", "left").select(
         "key", F.coalesce("label", "key").alias("label"), (F.coalesce("reached", "copies") - 1).alias("n_links")
@@ -83,21 +90,103 @@ def embedding_groups(
     )
 
 
-def neighbour_links(vectors: DataFrame, threshold: float, window: int, passes: int, seed: int) -> DataFrame:
-    """The verified pairs (`src`, `dst`) of all passes over rows of a `key` and a usable `vector`.
+def neighbour_links(
+    vectors: DataFrame, threshold: float, window: int, passes: int, seed: int, recall: float = 0.0
+) -> DataFrame:
+    """Pairs (`src`, `dst`) that connect linked rows of a `key` and a usable `vector`.
+
+    All rows go through `passes` passes. Those that may have `missed` a partner more often than `recall` allows are
+    crowded, and go on. One end is enough to find a link, so crowded rows need only meet each other.
+    """
+    crowded, done, links = vectors.select("key", "vector", F.lit(1.0).alias("missed")), 0, []
+    while True:
+        found = _sorted_passes(crowded, threshold, window, range(done, done + passes), seed)
+        done += passes
+        links.append(found.where("partner != key").select("key", "partner"))
+        per_pass = found.where("chance IS NOT NULL").groupBy("key", "pass").agg(F.min("chance").alias("chance"))
+        misses = per_pass.groupBy("key").agg(F.product(1 - F.col("chance")).alias("again"), F.count("*").alias("n"))
+        # A row without a chance for some pass had all others in its window.
+        crowded = crowded.join(misses.where(F.col("n") == passes), "key")
+        crowded = crowded.select("key", "vector", (F.col("missed") * F.col("again")).alias("missed"))
+        crowded = cut_lineage(crowded.where(F.col("missed") > 1 - recall))
+        count = crowded.count()
+        # Comparing exactly shuffles a row once per tile, which is as much as that many passes do.
+        hopeful = F.pow("missed", (passes + count / _TILE) / done) <= 1 - recall
+        if count <= passes * _TILE or crowded.where(hopeful).count() <= passes * _TILE:
+            break
+    ends = F.least("key", "partner").alias("src"), F.greatest("key", "partner").alias("dst")
+    pairs = reduce(DataFrame.union, links).select(*ends).distinct()
+    if not count:
+        return pairs
+    pairs = cut_lineage(pairs)
+    bridges = _links_between_groups(with_labels(crowded.drop("missed"), component_labels(pairs)), threshold)
+    return pairs.union(bridges.select(*ends).distinct())
+
+
+def _sorted_passes(vectors: DataFrame, threshold: float, window: int, numbers: range, seed: int) -> DataFrame:
+    """What `_compare_neighbours` finds in the passes of these numbers.
 
     The sort is spread over many tasks, even where the keys are equal. What lies at either end of a task's range is
     compared once more, pass by pass, so that no window is cut at a boundary.
     """
     vector_type = vectors.schema["vector"].dataType.simpleString()
     entry = f"pass int, width int, signs long, tie long, key long, vector {vector_type}"
+    result = f"{entry}, partner long, chance double"
     order = ["pass", "width", "signs", "tie", "key"]
-    compare = partial(_compare_neighbours, threshold=threshold, window=window)
-    signed = vectors.select("key", "vector").mapInArrow(partial(_sign, passes=passes, seed=seed), entry)
-    found = cut_lineage(signed.orderBy(*order).mapInArrow(compare, f"{entry}, partner long"))
-    ends = found.where("partner IS NULL").drop("partner").repartition("pass").sortWithinPartitions(*order)
-    links = found.union(ends.mapInArrow(compare, f"{entry}, partner long")).where("partner != key")
-    return links.select(F.least("key", "partner").alias("src"), F.greatest("key", "partner").alias("dst")).distinct()
+    compare = partial(_compare_neighbours, threshold=threshold, window=window, seed=seed)
+    signed = vectors.select("key", "vector").mapInArrow(partial(_sign, numbers=numbers, seed=seed), entry)
+    found = cut_lineage(signed.orderBy(*order).mapInArrow(compare, result))
+    ends = found.where("vector IS NOT NULL").drop("partner", "chance").repartition("pass").sortWithinPartitions(*order)
+    return found.union(ends.mapInArrow(compare, result))
+
+
+def _links_between_groups(members: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of labels, as `key` and `partner`, that have linked rows, by comparing tiles spread over all tasks.
+
+    A large group is a family with tiles of its own, which need not meet each other. Nor need tiles that lie too far
+    apart to hold a link, so tight groups cost their size and not its square.
+    """
+    members = with_label_totals(members, {"n_all": F.count("*")})
+    family = F.when(F.col("n_all") >= _TILE, F.col("label"))
+    members = members.withColumns({"family": family, "width": F.size("vector")})
+    n_rest = members.where("family IS NULL").count()
+    part = F.pmod(F.xxhash64("key"), F.ceil(F.when(F.col("family").isNull(), n_rest).otherwise(F.col("n_all")) / _TILE))
+    tile = F.concat_ws(":", "width", "family", part).alias("tile")
+    members = cut_lineage(members.select(tile, "width", "family", "label", "vector"))
+    ball = "tile string, width int, family long, centre array<double>, radius double"
+    balls = cut_lineage(members.groupBy("tile").applyInArrow(_ball, ball))
+    others = balls.toDF(*[f"other_{name}" for name in balls.columns])
+    apart = F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), _dot(F.col("centre"), F.col("other_centre")))))
+    meetings = cut_lineage(
+        balls.join(others, (F.col("width") == F.col("other_width")) & (F.col("tile") <= F.col("other_tile")))
+        .where("family IS NULL OR NOT family <=> other_family")
+        .where(apart <= F.col("radius") + F.col("other_radius") + math.acos(threshold) + _MARGIN)
+        .select(F.col("tile").alias("row"), F.col("other_tile").alias("column"))
+    )
+
+    def side(name: str) -> GroupedData:
+        rows = members.select(F.col("tile").alias(name), "label", "vector").join(meetings, name)
+        # Aliases tell the two sides' columns apart.
+        named = [F.col(each).alias(each) for each in ("row", "column", "label", "vector")]
+        return rows.select(*named).groupBy("row", "column")
+
+    tiles = side("row").cogroup(side("column"))
+    return tiles.applyInArrow(lambda rows, columns: _linked_labels(rows, columns, threshold), "key long, partner long")
+
+
+def _ball(tile: pa.Table) -> pa.Table:
+    """A tile with one of its vectors as `centre`, and the widest angle from there as `radius`."""
+    units = _units(tile["vector"].combine_chunks())
+    radius = math.acos(np.clip((units @ units[0]).min(), -1, 1))
+    first = {name: tile[name][:1] for name in ("tile", "width", "family")}
+    return pa.table(first | {"centre": [units[0]], "radius": [radius]})
+
+
+def _linked_labels(rows: pa.Table, columns: pa.Table, threshold: float) -> pa.Table:
+    labels, other_labels = rows["label"].to_numpy(), columns["label"].to_numpy()
+    cosines = _units(rows["vector"].combine_chunks()) @ _units(columns["vector"].combine_chunks()).T
+    one, other = np.nonzero((cosines >= threshold) & np.not_equal.outer(labels, other_labels))
+    return pa.table({"key": labels[one], "partner": other_labels[other]}).group_by(["key", "partner"]).aggregate([])
 
 
 def _units(vectors: pa.Array) -> np.ndarray:
@@ -107,15 +196,19 @@ def _units(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _sign(batches: Batches, passes: int, seed: int) -> Batches:
+def _planes(seed: int, number: int, width: int) -> np.ndarray:
+    return np.random.default_rng([seed, number]).standard_normal((width, _KEY_BITS))
+
+
+def _sign(batches: Batches, numbers: range, seed: int) -> Batches:
     places = 1 << np.arange(_KEY_BITS - 1, -1, -1)
     for batch in batches:
         widths = pc.list_value_length(batch["vector"]).to_numpy()
         for width in np.unique(widths).tolist():
             rows = batch.filter(widths == width)
             units, keys = _units(rows["vector"]), rows["key"].to_numpy().view(np.uint64)
-            for number in range(passes):
-                planes = np.random.default_rng([seed, number]).standard_normal((width, _KEY_BITS))
+            for number in numbers:
+                planes = _planes(seed, number, width)
                 yield pa.record_batch(
                     {
                         "pass": np.full(len(keys), number, np.int32),
@@ -128,8 +221,11 @@ def _sign(batches: Batches, passes: int, seed: int) -> Batches:
                 )
 
 
-def _compare_neighbours(batches: Batches, threshold: float, window: int) -> Batches:
-    """Links as rows with a `key` and a `partner`, and the first and last `window` entries with no partner."""
+def _compare_neighbours(batches: Batches, threshold: float, window: int, seed: int) -> Batches:
+    """Rows of three kinds: a `key` with a `partner`, a `key` with a `pass` and a `chance`, and whole entries.
+
+    A chance is given for either side on which the key's window is full. The entries are the first and last `window`.
+    """
     before, n_first = None, 0
     for batch in batches:
         if n_first < window:
@@ -137,21 +233,44 @@ def _compare_neighbours(batches: Batches, threshold: float, window: int) -> Batc
             n_first += batch.num_rows
         n_old = 0 if before is None else before.num_rows
         batch = batch if before is None else pa.concat_batches([before, batch])
-        keys = batch["key"].to_numpy()
-        changes = (np.diff(batch["pass"].to_numpy()) != 0) | (np.diff(batch["width"].to_numpy()) != 0)
+        keys, numbers, signs = (batch[name].to_numpy() for name in ("key", "pass", "signs"))
+        changes = (np.diff(numbers) != 0) | (np.diff(batch["width"].to_numpy()) != 0)
         bounds = [0, *(np.flatnonzero(changes) + 1), batch.num_rows]
         for start, end in zip(bounds, bounds[1:]):
             units = _units(batch["vector"][start:end])
             for later, earlier in _window_links(units, max(n_old - start, 0), threshold, window):
-                links = {name: pa.nulls(len(later), batch[name].type) for name in batch.column_names}
-                yield pa.record_batch(links | {"key": keys[start + later], "partner": keys[start + earlier]})
+                yield _findings(batch, {"key": keys[start + later], "partner": keys[start + earlier]})
+            later = np.arange(max(n_old, start + window), end)
+            if len(later):
+                projections = units @ _planes(seed, int(numbers[start]), units.shape[1])
+                places, differing = np.append(later, later - window), np.tile(signs[later] ^ signs[later - window], 2)
+                chances = _chances(projections, places - start, differing, threshold)
+                yield _findings(batch, {"key": keys[places], "pass": numbers[places], "chance": chances})
         before = batch.slice(max(batch.num_rows - window, 0))
     if before is not None:
         yield _without_partner(before)
 
 
 def _without_partner(entries: pa.RecordBatch) -> pa.RecordBatch:
-    return entries.append_column("partner", pa.nulls(entries.num_rows, pa.int64()))
+    return _findings(entries, {name: entries[name] for name in entries.column_names})
+
+
+def _findings(entries: pa.RecordBatch, given: dict[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
+    """The given columns among those of the entries, `partner` and `chance`. The others are null."""
+    fields = [*entries.schema, pa.field("partner", pa.int64()), pa.field("chance", pa.float64())]
+    return pa.record_batch({field.name: pa.nulls(len(given["key"]), field.type) for field in fields} | given)
+
+
+def _chances(projections: np.ndarray, rows: np.ndarray, differing: np.ndarray, threshold: float) -> np.ndarray:
+    """How likely a partner at the threshold, in a random direction, sorts within the window of each of these rows.
+
+    It does if it shares the row's signs up to the first that is `differing` at the window's far end, and the further
+    the row lies from a plane the likelier it shares that sign. If no sign differs, nothing can be promised.
+    """
+    depths = _KEY_BITS - np.searchsorted(1 << np.arange(_KEY_BITS), differing, "right")
+    deviations = np.abs(projections[:, : depths.max() + 1]) / max(math.tan(math.acos(threshold)), _MARGIN)
+    agreeing = np.interp(deviations, _DEVIATIONS, _LOG_NORMAL).cumsum(axis=1)
+    return np.where(differing == 0, 0.0, np.exp(agreeing[rows, np.minimum(depths, _KEY_BITS - 1)]))
 
 
 def _window_links(units: np.ndarray, first: int, threshold: float, window: int) -> Iterator[tuple[np.ndarray, ...]]:

@@ -1,9 +1,10 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from snaplake.llm import queries
+from snaplake.llm import embedding_dedup, queries
 from snaplake.llm.embedding_dedup import embedding_groups, neighbour_links, passes_for
 from tests.llm.support import smallest_reachable
 from tests.support import assert_rows, frame, records, settings
@@ -58,6 +59,27 @@ def test_recall_at_the_threshold_across_tasks_and_batches(spark):
     assert len(links) >= 0.93 * 4000
 
 
+@pytest.mark.parametrize(("mutual", "tile"), [(0.85, 1024), (0.7, 64)])
+def test_recall_within_one_dense_cluster(spark, monkeypatch, mutual, tile):
+    """With small tiles further passes are the cheaper way, as they are in a far larger cluster."""
+    monkeypatch.setattr(embedding_dedup, "_TILE", tile)
+    draw = np.random.default_rng(2)
+    cluster = turned(draw, np.ones((3000, 128)), math.sqrt(mutual))
+    vectors = np.concatenate([cluster, turned(draw, cluster, 0.951)])
+    found = embedding_groups(table(spark, vectors), window=4).select("vec_id", "component_id")
+    groups = dict(found.collect())
+    assert sum(groups[number] == groups[number + 3000] for number in range(3000)) >= 0.998 * 3000
+
+
+def test_links_between_groups_whose_keys_crowd_the_window(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_TILE", 64)
+    draw = np.random.default_rng(3)
+    centres = draw.standard_normal((3, 32))
+    centres = np.concatenate([centres, turned(draw, centres, 0.96)])
+    vectors = turned(draw, np.repeat(centres, 150, axis=0), 0.999999)
+    assert_rows(embedding_groups(table(spark, vectors), window=4), brute_force(vectors))
+
+
 def test_odd_vectors_and_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [*enumerate(unusable), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (None, [1.0, 1.0])]
