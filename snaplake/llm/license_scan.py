@@ -3,6 +3,7 @@
 The templates' winnowed fingerprints (Schleimer et al., 2003) form an inverted index, in which every run of three
 words of every text is looked up. Hits of one template on nearby diagonals make a candidate, and a local alignment in
 a band around those diagonals gives its `coverage`, the share of the template's words matched, and its span.
+Where a longer passage was added or left out, the alignments on either side are chained and count as one.
 
 Words lie between ASCII white space or hyphens, and are compared without case or punctuation. Spans run from white
 space to white space, count code points from 0 and exclude their end. A null or empty text has no matches. Rows are
@@ -31,6 +32,8 @@ _WINNOW_WINDOW = 3
 # How many words an alignment may drift: half the template, within these bounds.
 _LEAST_BAND, _BAND = 3, 12
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
+# Going on in another band, however far away, costs as much as the widest drift. Stray phrases do not earn that.
+_JUMP = _BAND * _GAP
 # A template of up to this many words names its licence in one or two of them, so all must match.
 _SHORT_TEMPLATE = 12
 
@@ -47,12 +50,20 @@ class Match(NamedTuple):
 
 
 class Alignment(NamedTuple):
-    """`start` and `end` are places among the text's words."""
+    """`rows` has a bit for each matched word of the template.
+
+    `start` and `end` are places among the text's words, and so are the passages that a chain `skipped`.
+    """
 
     score: int
-    matched: int
+    rows: int
     start: int
     end: int
+    skipped: tuple[range, ...] = ()
+
+    @property
+    def matched(self) -> int:
+        return self.rows.bit_count()
 
 
 def winnow(hashes: Sequence[int], window: int = _WINNOW_WINDOW) -> list[int]:
@@ -67,9 +78,9 @@ def align(template: Sequence[int], words: Sequence[int], lowest: int, highest: i
     for row, wanted in enumerate(template):
         cells = {}
         for place in range(max(row + lowest, 0), min(row + highest + 1, len(words))):
-            score, matched, start = above.get(place - 1, (0, 0, place))
+            score, rows, start = above.get(place - 1, (0, 0, place))
             is_match = words[place] == wanted
-            cell = (score + _MATCH, matched + 1, start) if is_match else (score + _MISMATCH, matched, start)
+            cell = (score + _MATCH, rows | 1 << row, start) if is_match else (score + _MISMATCH, rows, start)
             for skipping in (above.get(place), cells.get(place - 1)):
                 if skipping and skipping[0] + _GAP > cell[0]:
                     cell = (skipping[0] + _GAP, *skipping[1:])
@@ -136,12 +147,40 @@ class LicenseIndex:
             wanted = self._words[template]
             needed = len(wanted) * (1 if len(wanted) <= _SHORT_TEMPLATE else self._least_coverage)
             band = min(_BAND, max(len(wanted) // 2, _LEAST_BAND))
-            for lowest, highest in _bands(sorted(diagonals), band):
-                nearby = set(words[max(lowest, 0) : max(highest + len(wanted), 0)])
+            bands = list(_bands(sorted(diagonals), band))
+            # In a template this short, one of two parts would earn less than the jump between them costs.
+            unchained = len(wanted) // 2 * _MATCH + _JUMP <= 0
+            for together in ([each] for each in bands) if unchained else [bands]:
+                nearby = set().union(*(words[max(low, 0) : max(high + len(wanted), 0)] for low, high in together))
                 if sum(word in nearby for word in wanted) >= needed:
-                    alignment = align(wanted, words, lowest, highest)
-                    if alignment.matched >= needed:
-                        yield alignment, template
+                    chains = _chains([align(wanted, words, *each) for each in together])
+                    yield from ((chain, template) for chain in chains if chain.matched >= needed)
+
+
+def _chains(parts: list[Alignment]) -> Iterator[Alignment]:
+    """Each alignment of one template by itself, and as the end of the best chain of earlier ones, if there is one."""
+    earlier: list[Alignment] = []
+    for part in sorted(set(parts), key=lambda part: (part.start, part.end, part.score, part.rows)):
+        yield part
+        best = max([part, *filter(None, (_joined(chain, part) for chain in earlier))], key=lambda each: each.score)
+        if best is not part:
+            yield best
+        # A part that repeats most of a finished chain begins another copy, and what follows belongs to that.
+        earlier = [c for c in earlier if part.start < c.end or 2 * (c.rows & part.rows).bit_count() <= c.matched]
+        if best.score + _JUMP > 0:
+            earlier.append(best)
+
+
+def _joined(chain: Alignment, part: Alignment) -> Alignment | None:
+    """Both as one, if most of `part` follows `chain` in the template and in the text. No word counts twice."""
+    rows = part.rows >> chain.rows.bit_length() << chain.rows.bit_length()
+    while rows and part.matched - rows.bit_count() < chain.end - part.start:
+        rows &= rows - 1
+    gain = part.score - _MATCH * (part.matched - rows.bit_count()) + _JUMP
+    if gain <= 0 or 2 * rows.bit_count() <= part.matched:
+        return None
+    skipped = (*chain.skipped, range(chain.end, part.start))
+    return Alignment(chain.score + gain, chain.rows | rows, chain.start, part.end, skipped)
 
 
 def _texts_of(templates: Sequence[Template]) -> pa.Array:
@@ -176,7 +215,9 @@ def _bands(diagonals: list[int], band: int) -> Iterator[tuple[int, int]]:
 def _without_overlaps(found: list[tuple[Alignment, int]]) -> list[tuple[Alignment, int]]:
     taken, kept = set(), []
     for alignment, template in sorted(found, key=lambda each: (-each[0].score, each[1], each[0].start)):
-        if taken.isdisjoint(places := range(alignment.start, alignment.end)):
+        bounds = [alignment.start, *(end for gap in alignment.skipped for end in (gap.start, gap.stop)), alignment.end]
+        places = [place for start, end in zip(bounds[::2], bounds[1::2]) for place in range(start, end)]
+        if taken.isdisjoint(places):
             taken.update(places)
             kept.append((alignment, template))
     return sorted(kept, key=lambda each: each[0].start)

@@ -34,6 +34,33 @@ def test_a_reworded_licence_in_a_comment():
     assert match.start < 20 and len(text) - 20 < match.end < len(text) + 3
 
 
+def with_clause(clause):
+    return MIT.replace("THE SOFTWARE IS\n", f"{clause} THE SOFTWARE IS\n")
+
+
+@pytest.mark.parametrize("added", [13, 20, 40, 5000])
+def test_a_licence_with_an_added_clause_is_one_match(added):
+    text = with_clause(prose(0, added))
+    assert scan(text) == [[Match("MIT", "text", 0, len(text), 1.0)]]
+
+
+def test_parts_are_chained_in_order_and_within_their_own_copy():
+    words = MIT.split()
+    thirds = [" ".join(words[start : start + 54]) for start in (0, 54, 108)]
+    clause = f" {prose(0, 30)} "
+    assert [match.coverage for match in scan(clause.join(thirds))[0]] == [1.0]
+    assert [match.coverage for match in scan(f"{thirds[0]} {thirds[2]}")[0]] == [108 / 162]
+    assert scan(clause.join(reversed(thirds)), clause.join([thirds[0]] * 3)) == [[], []]
+    text = with_clause(clause)
+    spans = [(match.start, match.end) for match in scan(f"{text} {text}")[0]]
+    assert spans == [(0, len(text)), (len(text) + 1, 2 * len(text) + 1)]
+
+
+def test_a_notice_within_an_added_clause_is_found_too():
+    (matches,) = scan(with_clause(f"{prose(0, 20)} All rights reserved. {prose(1, 20)}"))
+    assert [match.license for match in matches] == ["MIT", "LicenseRef-all-rights-reserved"]
+
+
 def test_several_licences_and_repeats_far_into_a_text():
     text = f"All rights reserved. {prose(0, 100_000)} Licensed under CC BY-NC 4.0. All rights reserved!"
     (matches,) = scan(text)
