@@ -10,7 +10,7 @@ null ids and repeated rows make no difference.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -23,7 +23,7 @@ from snaplake.llm.html_lines import Line, lines_of
 _SIGMA = 1.0
 _RADIUS = 3
 _KERNEL = np.exp(-(np.arange(-_RADIUS, _RADIUS + 1) ** 2) / (2 * _SIGMA**2))
-# A selected region needs this share of the text of the largest; a long caption or teaser is not an article.
+# Below this share of the selected text, an article is only a teaser, and a single weak line is only small print.
 _LEAST_SHARE = 0.2
 
 
@@ -43,8 +43,9 @@ def extract_text(html: str | None) -> str:
     ratios = np.array([text_to_tag_ratio(line) for line in lines])
     if not ratios.any():
         return ""
-    selected = upper_cluster(smooth(np.log1p(ratios)), ratios > 0)
-    return " ".join(line.text for line in _regions(lines, selected))
+    smoothed = smooth(np.log1p(ratios))
+    selected = upper_cluster(smoothed, ratios > 0)
+    return " ".join(line.text for line in _regions(lines, selected, np.expm1(smoothed[selected].min())))
 
 
 def text_to_tag_ratio(line: Line) -> float:
@@ -68,22 +69,30 @@ def upper_cluster(values: np.ndarray, eligible: np.ndarray) -> np.ndarray:
         threshold = moved
 
 
-def _regions(lines: Sequence[Line], selected: np.ndarray) -> list[Line]:
-    """The lines of the regions that the selected lines point to. One marked as an article outranks all others."""
+def _regions(lines: Sequence[Line], selected: np.ndarray, least_ratio: float) -> list[Line]:
+    """The lines of the regions that the selected lines point to. One marked as an article outranks all others.
+
+    A line below `least_ratio` is weak: only its neighbours lifted it, as a story does the small print next to it.
+    """
     in_articles = [line for line in lines if line.in_article and text_to_tag_ratio(line)]
     chosen = [line for line, is_selected in zip(lines, selected) if is_selected]
     if _length(in_articles) >= _LEAST_SHARE * _length(chosen):
         chosen = [line for line in chosen if line.in_article] or in_articles
-    weights = Counter()
+    by_region = defaultdict(list)
     for line in chosen:
-        weights[line.region] += len(line.text)
-    least = _LEAST_SHARE * max(weights.values())
+        by_region[line.region].append(line)
+    least = _LEAST_SHARE * max(map(_length, by_region.values()))
+    regions = {
+        region
+        for region, held in by_region.items()
+        if len(held) > 1 or text_to_tag_ratio(held[0]) >= least_ratio or _length(held) >= least
+    }
     # The page itself is no unit, so of its loose lines only those from the first selected to the last are taken.
     first, last = np.flatnonzero(selected)[[0, -1]]
     return [
         line
         for place, line in enumerate(lines)
-        if weights[line.region] >= least and not line.furniture and not _is_link_list(line)
+        if line.region in regions and not line.furniture and not _is_link_list(line)
         if line.region or first <= place <= last
     ]
 

@@ -43,6 +43,14 @@ def test_only_the_article_remains(page):
     assert extract_text(page) == TEXT
 
 
+@pytest.mark.parametrize("tag", ["section", "div"])
+def test_short_sections_stay_beside_a_long_one(tag):
+    sections = [[" ".join(prose((count, n), 60).split()) for n in range(count)] for count in (2, 30, 3)]
+    story = "".join(f"<{tag}><p>{'</p><p>'.join(paragraphs)}</p></{tag}>" for paragraphs in sections)
+    page = f"<div>{LINKS}</div><div>{story}</div><div>{LINKS}<p>Small print</p></div>"
+    assert extract_text(page) == " ".join(paragraph for paragraphs in sections for paragraph in paragraphs)
+
+
 def test_a_heading_is_not_judged_by_its_anchor():
     headings = "<h2 id='related-work'>Related work</h2><h2><span id='Social_life'>Social life</span></h2>"
     assert extract_text(f"<article>{STORY}{headings}</article>") == f"{TEXT} Related work Social life"
