@@ -15,8 +15,6 @@ import numpy as np
 Bin = list[int]
 Bundle = tuple[int, ...]
 
-_MOST_SWEEPS = 10
-
 
 def best_fit(lengths: Iterable[int], capacity: int) -> list[Bin]:
     """Longest first, each into the bin that it leaves fullest."""
@@ -43,12 +41,11 @@ def improve(bins: list[Bin], capacity: int) -> list[Bin]:
 
     Each exchange moves length from an emptier bin to a fuller one, so the gaps gather in a few bins until those
     are empty. A bin gives up nothing, one piece or two, and takes one or two that are together longer.
+    The squared fill is a bounded whole number that rises with every exchange, so the search ends.
     """
     bins = [list(pieces) for pieces in bins]
     needed = -(-sum(map(sum, bins)) // capacity)
-    for _ in range(_MOST_SWEEPS):
-        if len(bins) <= needed:
-            break
+    while len(bins) > needed:
         market = _Market(bins, capacity)
         # Short pieces go further in wide gaps than in topping up a bin that is nearly full.
         emptiest_first = sorted(range(len(bins)), key=lambda index: sum(bins[index]))

@@ -80,6 +80,13 @@ def test_the_search_ends_only_when_no_exchange_raises_the_squared_fill():
         assert all(sum(one) + gain <= sum(other) for gain in gains)
 
 
+@pytest.mark.parametrize(("shortest", "longest", "capacity"), [(1991, 2318, 16384), (1377, 1704, 8192)])
+def test_slowly_converging_lengths_are_searched_to_the_end(shortest, longest, capacity):
+    draw = random.Random(0)
+    bins = improve(best_fit([draw.randint(shortest, longest) for _ in range(2000)], capacity), capacity)
+    assert improve(bins, capacity) == bins
+
+
 @pytest.mark.parametrize("most_tasks", [1, 100])
 def test_sequences_give_back_every_document(spark, monkeypatch, most_tasks):
     monkeypatch.setattr("snaplake.llm.buckets._MOST_TASKS", most_tasks)
