@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snaplake.operators.skew import HotKeys, find_hot_keys
-from snaplake.session import cut_lineage
+from snaplake.session import pin_partitions
 
 Order = Sequence[Column | str]
 
@@ -41,7 +41,7 @@ def _fixed(in_order: DataFrame) -> tuple[DataFrame, Column, Column]:
 
     Range boundaries are sampled anew by every action, so the arrangement has to be stored before it is counted.
     """
-    arranged = cut_lineage(in_order.withColumn("_id", F.monotonically_increasing_id()))
+    arranged = pin_partitions(in_order.withColumn("_id", F.monotonically_increasing_id()))
     return arranged, F.shiftright("_id", _ROW_BITS).cast("int"), F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1)
 
 

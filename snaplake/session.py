@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import json
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snaplake.sources.files import Files, unique_name
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -49,11 +51,39 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """An unused path within the shared folder."""
-    return f"{shared_folder(spark)}/snaplake-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/snaplake-{unique_name()}"
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder within the shared one, which is removed when the block ends."""
+    files = Files(spark, scratch_folder(spark))
+    with files.new_folder(files.root) as folder:
+        yield folder
+    files.discard(folder)
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
+    """Compute `rows` once into the shared folder, where they outlive any executor until the application ends.
+
+    They are stored as Parquet, so that later plans know their true size and read only the columns they need. A
+    checkpoint would carry the estimate of the plan before it, which every join multiplies.
+    """
+    files = Files(rows.sparkSession, scratch_folder(rows.sparkSession))
+    with files.new_folder(files.root) as folder:
+        stored = written_to(rows, folder)
+    files.discard_at_exit(folder)
+    return stored
+
+
+def written_to(rows: DataFrame, folder: str) -> DataFrame:
+    """The rows as read back from a new folder of Parquet files."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def pin_partitions(rows: DataFrame) -> DataFrame:
+    """As `cut_lineage`, for rows whose partitions and order must stay as they are."""
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))

@@ -8,11 +8,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from functools import cached_property
 from typing import Any
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+
 
 def base_name(path: str) -> str:
     return path.rstrip("/").rpartition("/")[2]
@@ -22,6 +26,10 @@ def parent_of(path: str) -> str:
     return path.rstrip("/").rpartition("/")[0]
 
 
+def unique_name() -> str:
+    return uuid.uuid4().hex
+
+
 def any_of(folder: str, paths: list[str]) -> str:
     """A pattern for exactly these paths below `folder`. Without any, it matches nothing."""
     escaped = [re.sub(r"([\\{}\[\]*?,])", r"\\\1", path.removeprefix(f"{folder}/")) for path in paths]
@@ -31,27 +39,39 @@ def any_of(folder: str, paths: list[str]) -> str:
 class Files:
     """The file system that holds `root`.
 
-    Output is written to a `draft` folder and appears under its real name in one `move`, so that nobody sees
-    it half-written. Nothing is ever overwritten, and only drafts made by this object can be removed.
+    Output is written where it is to stay, since an object store cannot rename a folder in one step. It counts once
+    a small file, written last, says so. Nothing is ever overwritten, and only folders that this object has made can
+    be removed.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._system = self._path(root).getFileSystem(settings)
+        self._java = spark._jvm
+        self._classes: dict[str, JavaClass] = {}
+        self._path = self._class("org.apache.hadoop.fs.Path")
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._system = self._path(root).getFileSystem(self._settings)
         self._own: set[str] = set()
         self.root = self.qualified(root)
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._system.getFileStatus(self._path(path)).isDirectory()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if the folder is missing."""
-        return sorted(self._visible(folder))
+        path = self._path(folder)
+        if not self._system.exists(path):
+            return []
+        # Joined in the JVM, so that the number of calls into it does not grow with the folder.
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(path))
+        joined = self._class("org.apache.commons.lang3.StringUtils").join(paths, "\0")
+        return sorted(name for name in map(base_name, joined.split("\0")) if name and not name.startswith(_HIDDEN))
 
     def folders(self, folder: str) -> list[str]:
         """The sorted paths of the folders in a folder, without hidden ones."""
-        return sorted(f"{folder}/{name}" for name, status in self._visible(folder).items() if status.isDirectory())
+        return [path for name in self.names(folder) if self.is_folder(path := f"{folder}/{name}")]
 
     def qualified(self, path: str) -> str:
         return self._system.makeQualified(self._path(path)).toString()
@@ -63,7 +83,9 @@ class Files:
 
     def sizes(self, folder: str) -> list[int]:
         """The size in bytes of every data file in a folder."""
-        return [status.getLen() for status in self._visible(folder).values() if status.isFile()]
+        statuses = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        visible = (status for status in statuses if not status.getPath().getName().startswith(_HIDDEN))
+        return [status.getLen() for status in visible if status.isFile()]
 
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
@@ -75,24 +97,43 @@ class Files:
         finally:
             stream.close()
 
+    def first_line(self, path: str) -> bytes | None:
+        """The first line of a text file, compressed or not, that has more than spaces. The rest is not read."""
+        stream = self._system.open(self._path(path))
+        try:
+            stream = self._decompressed(stream, path)
+            reader = self._class("org.apache.hadoop.util.LineReader")(stream)
+            text, mark = self._class("org.apache.hadoop.io.Text")(), _BYTE_ORDER_MARK
+            while reader.readLine(text):
+                line, mark = bytes(text.copyBytes()).removeprefix(mark), b""
+                if line.strip(b" "):
+                    return line
+            return None
+        finally:
+            stream.close()
+
     def write_text(self, path: str, text: str) -> None:
-        """Write a small new file, which appears whole or not at all."""
-        draft = self._new_draft(parent_of(path))
-        stream = self._system.create(self._path(draft), False)
+        """Write a small file, whose name must be free."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        stream = self._system.create(self._path(path), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, path)
 
     def read_json(self, path: str, default: Any = None) -> Any:
-        return json.loads(self.read_text(path)) if self.exists(path) else default
+        """The list or object in a file; `default` if the file is missing, or its writer has not finished it."""
+        try:
+            return json.loads(self.read_text(path)) if self.exists(path) else default
+        except json.JSONDecodeError:
+            return default
 
-    def write_json(self, path: str, value: Any) -> None:
-        self.write_text(path, json.dumps(value))
+    def write_json(self, path: str, value: list | dict) -> None:
+        self.write_text(path, json.dumps(value, separators=(",", ":")))
 
     def move(self, source: str, target: str) -> None:
-        """Give `source` a new name, which must be free."""
+        """Give `source` a new name, which must be free. An object store does this file by file."""
         if self.exists(target):
             raise FileExistsError(target)
         self.make_folder(parent_of(target))
@@ -105,25 +146,46 @@ class Files:
     @contextmanager
     def draft(self, folder: str) -> Iterator[str]:
         """A fresh hidden path in `folder`. Whatever has not been moved out of it is discarded at the end."""
-        draft = self._new_draft(folder)
-        try:
+        with self.new_folder(f"{folder}/_draft-{unique_name()}") as draft:
             yield draft
-        finally:
-            self.discard(draft)
-
-    def discard(self, path: str) -> None:
-        """Remove a draft of this object, also under the name it was moved to. Any other path is left alone."""
-        if path in self._own:
-            self._own.remove(path)
-            self._system.delete(self._path(path), True)
+        self.discard(draft)
 
-    def _new_draft(self, folder: str) -> str:
-        draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-        self._own.add(draft)
-        return draft
-
-    def _visible(self, folder: str) -> dict[str, JavaObject]:
-        path = self._path(folder)
-        statuses = self._system.listStatus(path) if self._system.exists(path) else []
-        named = ((status.getPath().getName(), status) for status in statuses)
-        return {name: status for name, status in named if not name.startswith(("_", "."))}
+    @contextmanager
+    def new_folder(self, folder: str) -> Iterator[str]:
+        """Claim a free path for the block to fill. If the block fails, what it has written is removed."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self._own.add(folder)
+        try:
+            yield folder
+        except BaseException:
+            self.discard(folder)
+            raise
+
+    def discard(self, folder: str, part: str = "") -> None:
+        """Remove a folder that this object has made, or only a `part` below it. Any other path is left alone."""
+        if folder in self._own:
+            self._system.delete(self._path(f"{folder}/{part}"), True)
+            if not part:
+                self._own.remove(folder)
+
+    def discard_at_exit(self, folder: str) -> None:
+        """As `discard`, but only when the application ends."""
+        if folder in self._own:
+            self._system.deleteOnExit(self._path(folder))
+
+    def _decompressed(self, stream: JavaObject, path: str) -> JavaObject:
+        # Hadoop's own Zstandard codec needs a native library, which Spark's readers do without.
+        if path.endswith((".zst", ".zstd")):
+            return self._class("com.github.luben.zstd.ZstdInputStream")(stream)
+        codec = self._codecs.getCodec(self._path(path))
+        return stream if codec is None else codec.createInputStream(stream)
+
+    @cached_property
+    def _codecs(self) -> JavaObject:
+        return self._class("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
+
+    def _class(self, name: str) -> JavaClass:
+        if name not in self._classes:
+            self._classes[name] = getattr(self._java, name)
+        return self._classes[name]
