@@ -1,7 +1,7 @@
 """Each operator applied, with production settings, to a whole table of a corpus folder.
 
-The folder holds `documents.parquet`, `pages.parquet` and `embeddings.parquet`. Vocabulary files are taken from the
-folder that the environment variable TOKENIZER_DIR names.
+The folder holds `documents.parquet`, `pages.parquet`, `embeddings.parquet` and `benchmark.parquet`. Vocabulary files
+are taken from the folder that the environment variable TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ from snaplake.llm import quality_rules
 from snaplake.llm.embedding_dedup import embedding_groups
 from snaplake.llm.html_extraction import main_text
 from snaplake.llm.jaccard_join import jaccard_groups
+from snaplake.llm.lexical_search import build_index, search
 from snaplake.llm.license_scan import license_matches
+from snaplake.llm.line_dedup import drop_common_lines
 from snaplake.llm.packing import cut_into_pieces, place_pieces
 from snaplake.llm.piece_sampling import encode_sampled
 from snaplake.llm.secret_scan import secret_spans
@@ -119,3 +121,16 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.array_max("matches.coverage"), F.lit(0.0)).alias("coverage"),
         "matches",
     )
+
+
+def common_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document how many lines it has, how many go for being in ten documents or more, and a digest of the rest."""
+    cleaned = drop_common_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25, as the first places to look for a leak."""
+    index = cut_lineage(build_index(read_table(spark, folder, "documents")))
+    return search(index, read_table(spark, folder, "benchmark"))

@@ -8,6 +8,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snaplake.duckdb_sql import find_sql
 from tests.support import frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -44,3 +45,13 @@ def smallest_reachable(ids: Iterable[int], links: Iterable[tuple[int, int]]) ->
             merged = groups[one] | groups[other]
             groups.update(dict.fromkeys(merged, merged))
     return {each: min(group) for each, group in groups.items()}
+
+
+def ascii_lower(text: str) -> str:
+    return re.sub("[A-Z]", lambda letter: letter[0].lower(), text)
+
+
+def corpus_sql(folder: str, name: str) -> str:
+    """The statement of this name, reading the corpus tables in `folder`."""
+    tables = ", ".join(f"{table} AS (FROM '{folder}/{table}.parquet')" for table in ("documents", "benchmark"))
+    return f"WITH {tables} FROM ({find_sql(name)})"
