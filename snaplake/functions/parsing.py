@@ -6,6 +6,11 @@ values has changed its format, so here they do not fit and become null.
 
 from __future__ import annotations
 
+import operator
+import re
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, TimestampNTZType
@@ -33,8 +38,10 @@ TYPE_NAMES: dict[DataType, str] = {
 
 _BITS = {TYPE_NAMES[data_type]: 1 << index for index, data_type in enumerate(_SHAPES)}
 
-# A quoted or a plain field and its comma. Possessive repeats keep long fields off the regex engine's stack.
-_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+# A field and its comma: quoted, quoted with a backslash that escapes nothing at its end, or plain. Possessive repeats
+# keep long fields off the regex engine's stack.
+_FIELD = r'("[^"\\]*+(?:(?:""|\\["\\]?+)[^"\\]*+)*+"|"[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+_ESCAPE = r'(?:\\|"(?="))(["\\])'
 
 
 def parse_as(text: Column, data_type: DataType) -> Column:
@@ -49,8 +56,8 @@ def misfits(text: Column, data_type: DataType) -> Column:
     return text.isNotNull() & parse_as(text, data_type).isNull()
 
 
-def inferred_type(text: Column) -> Column:
-    """Aggregate: the name of the narrowest type that fits all non-null values; `string` if there are none."""
+def fitting_types(text: Column) -> Column:
+    """Aggregate: the types that fit all non-null values, as bits; null if there are no such values."""
     as_int = _BITS["int"] | _BITS["bigint"] | _BITS["double"]
     as_number = (
         F.when(text.contains("."), _BITS["double"])
@@ -58,11 +65,22 @@ def inferred_type(text: Column) -> Column:
         .when(text.try_cast("bigint").isNotNull(), _BITS["bigint"] | _BITS["double"])
         .otherwise(_BITS["double"])
     )
-    fitting = F.bit_and(
+    return F.bit_and(
         F.when(text.rlike(_DECIMAL_NUMBER), as_number)
         .when(parse_as(text, TimestampNTZType()).isNotNull(), _BITS["timestamp"])
         .when(text.isNotNull(), 0)
     )
+
+
+def narrowest_type(fitting: Iterable[int | None]) -> DataType:
+    """The first type that all these results of `fitting_types` allow; text if none of them saw a value."""
+    common = reduce(operator.and_, [bits for bits in fitting if bits is not None] or [0])
+    return next((data_type for data_type in _SHAPES if common & _BITS[TYPE_NAMES[data_type]]), StringType())
+
+
+def inferred_type(text: Column) -> Column:
+    """Aggregate: the name of the narrowest type that fits all non-null values; `string` if there are none."""
+    fitting = fitting_types(text)
     names = [F.when(fitting.bitwiseAND(bit) != 0, name) for name, bit in _BITS.items()]
     return F.coalesce(*names, F.lit("string"))
 
@@ -73,11 +91,20 @@ def is_blank(line: Column) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """The untrimmed fields of a comma-separated line, without their enclosing double quotes."""
+    """The untrimmed fields of a comma-separated line, without their enclosing double quotes.
+
+    Within those, a quote is doubled or follows a backslash, and two backslashes are one. Any other backslash stays.
+    """
 
     def unquoted(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), _ESCAPE, "$1")
         return F.when(field.like('"%"'), inner).otherwise(field)
 
     quoted_fields = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1), unquoted)
     return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
+
+
+def split_fields(line: str) -> list[str]:
+    """As `csv_fields` for a single line, such as a header."""
+    fields = re.findall(_FIELD, f"{line},")
+    return [re.sub(_ESCAPE, r"\1", field[1:-1]) if re.fullmatch('".*"', field, re.S) else field for field in fields]

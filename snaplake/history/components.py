@@ -9,29 +9,33 @@ from pyspark.sql import functions as F
 
 from snaplake.functions.days import next_load_day
 from snaplake.functions.values import all_present
-from snaplake.history.merging import merge_new_days
+from snaplake.history.merging import Step, merge_new_days, merge_runs
 from snaplake.lake import Lake
-from snaplake.operators.snapshots import greatest_per_key, last_loads
+from snaplake.operators.snapshots import last_loads
 from snaplake.schemas import COMPONENT, COMPONENTS
 from snaplake.store import open_store
 
 MASTER_TABLE = "component_master"
 
 
-def merge_components(master: DataFrame | None, loads: DataFrame, earlier: list[date], days: list[date]) -> DataFrame:
-    """Upsert loads into the master: per id the row of the newest day and load, the greatest if there are several.
-
-    The master keeps that row's `loaded_at`, so a late or repeated load loses to what is already there.
-    """
-    rows = loads.where(all_present(COMPONENT)).selectExpr(
-        *COMPONENTS.columns, "ingest_date AS first_seen", "ingest_date AS last_seen", "loaded_at"
+def merge_components(master: DataFrame | None, loads: DataFrame, step: Step) -> DataFrame:
+    """Upsert whole days into the master: per id the row of the newest day and load, or the greatest of several."""
+    attributes = f"struct({', '.join(COMPONENTS.attributes)}) AS state"
+    if master is not None and "runs" not in master.columns:
+        # A master from before the runs knows only each component's newest state.
+        run = f"struct(first_seen AS first, last_seen AS last, {attributes})"
+        master = master.selectExpr(COMPONENT, f"array({run}) AS runs")
+    state = F.expr(f"max(struct(loaded_at, {attributes})).state AS state")
+    daily = loads.where(all_present(COMPONENT)).groupBy(COMPONENT, "ingest_date").agg(state)
+    merged = merge_runs(master, daily, [COMPONENT], "state", step).withColumn("newest", F.element_at("runs", -1))
+    return merged.select(
+        COMPONENT,
+        "newest.state.*",
+        F.expr("runs[0].first AS first_seen"),
+        F.expr("newest.last AS last_seen"),
+        (F.col("newest.last") == step.newest).alias("active"),
+        "runs",
     )
-    if master is not None:
-        rows = rows.unionByName(master.drop("active"))
-    ranking = ["last_seen", "loaded_at", *COMPONENTS.attributes]
-    merged = greatest_per_key(rows, COMPONENT, ranking, first_seen=F.min("first_seen"))
-    active = (F.col("last_seen") == F.lit(max([*earlier, *days], default=None))).alias("active")
-    return merged.select(*COMPONENTS.columns, "first_seen", "last_seen", active, "loaded_at")
 
 
 def component_versions(history: DataFrame, days: list[date]) -> DataFrame:
@@ -70,7 +74,7 @@ def upsert_component_master(spark: SparkSession, folder: str, root: str | None =
     Each has its newest attributes, the days it was `first_seen` and `last_seen`, and whether it is still `active`.
     """
     table = Lake(spark, root).published(MASTER_TABLE)
-    return merge_new_days(table, open_store(spark, folder), COMPONENTS, merge_components).drop("loaded_at")
+    return merge_new_days(table, open_store(spark, folder), COMPONENTS, merge_components).drop("runs")
 
 
 def component_history(spark: SparkSession, folder: str) -> DataFrame:

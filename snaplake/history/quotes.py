@@ -4,88 +4,39 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snaplake.cleaning import load_prices
 from snaplake.functions.days import next_load_day
-from snaplake.history.merging import merge_new_days
+from snaplake.history.merging import Step, merge_new_days, merge_runs
 from snaplake.lake import Lake
-from snaplake.operators.skew import fits_broadcast
 from snaplake.operators.snapshots import count_differences, snapshot, two_newest
 from snaplake.schemas import QUOTE_KEY, QUOTES
-from snaplake.session import cut_lineage
 from snaplake.store import open_store
 
 BOOK_TABLE = "quote_book"
 
 
-def merge_quotes(book: DataFrame | None, loads: DataFrame, earlier: list[date], days: list[date]) -> DataFrame:
+def merge_quotes(book: DataFrame | None, loads: DataFrame, step: Step) -> DataFrame:
     """Merge whole days into the book: insert new quotes, reprice known ones, mark those the newest day lacks.
 
-    A quote's price on a day is its least cost in the last load of that day that has it. The book keeps the `runs`
-    of load days with one price, since a late day can fall between two others and alter the count of changes.
-    If the days bring few quotes, the book's other rows pass through without a shuffle.
+    A quote's price on a day is its least cost in the last load of that day that has it.
     """
-    calendar = sorted({*earlier, *days})
     price = F.expr("-max(struct(loaded_at, -cost AS negated)).negated AS cost")
-    one_day = "array(struct(ingest_date AS first, ingest_date AS last, cost)) AS runs"
-    rows = load_prices(loads).groupBy(*QUOTE_KEY, "ingest_date").agg(price).selectExpr(*QUOTE_KEY, one_day)
-    gathered = F.flatten(F.collect_list("runs")).alias("runs")
-    if book is None:
-        rows = rows.groupBy(*QUOTE_KEY).agg(gathered)
-    else:
-        rows, stored = cut_lineage(rows), book.select(*QUOTE_KEY, _without_days(F.col("runs"), days, earlier))
-        if fits_broadcast(rows):
-            keys = F.broadcast(rows.select(QUOTE_KEY))
-            touched = rows.unionByName(stored.join(keys, QUOTE_KEY, "semi")).groupBy(*QUOTE_KEY).agg(gathered)
-            rows = touched.unionByName(stored.join(keys, QUOTE_KEY, "anti"))
-        else:
-            rows = rows.unionByName(stored).groupBy(*QUOTE_KEY).agg(gathered)
-    ordered = rows.select(*QUOTE_KEY, F.explode(F.array(F.sort_array("runs"))).alias("runs")).where("size(runs) > 0")
-    return ordered.withColumn("runs", _joined_up(F.col("runs"), calendar)).select(
+    daily = load_prices(loads).groupBy(*QUOTE_KEY, "ingest_date").agg(price)
+    return merge_runs(book, daily, QUOTE_KEY, "cost", step).select(
         *QUOTE_KEY,
         F.expr("runs[0].first AS first_seen"),
         F.expr("element_at(runs, -1).last AS last_seen"),
         F.expr("runs[0].cost AS first_cost"),
         F.expr("element_at(runs, -1).cost AS cost"),
         F.expr("size(filter(runs, (run, i) -> run.cost != get(runs, i - 1).cost)) AS price_changes"),
-        (F.expr("element_at(runs, -1).last") < F.lit(max(calendar, default=None))).alias("withdrawn"),
+        (F.expr("element_at(runs, -1).last") < step.newest).alias("withdrawn"),
         "runs",
     )
 
 
-def _without_days(runs: Column, days: list[date], earlier: list[date]) -> Column:
-    """Cut the runs open around days that come late or again."""
-
-    def cut(run: Column, day: date) -> Column:
-        before = F.lit(max((str(other) for other in earlier if other < day), default=str(date.min))).cast("date")
-        after = F.lit(min((str(other) for other in earlier if other > day), default=str(date.max))).cast("date")
-        halves = F.array(
-            run.withField("last", F.least(run["last"], before)),
-            run.withField("first", F.greatest(run["first"], after)),
-        )
-        return F.filter(halves, lambda half: half["first"] <= half["last"])
-
-    for day in days:
-        if day <= max(earlier, default=date.min):
-            runs = F.flatten(F.transform(runs, lambda run: cut(run, day)))
-    return runs.alias("runs")
-
-
-def _joined_up(runs: Column, calendar: list[date]) -> Column:
-    """Make one run of those that follow each other directly, at one price."""
-
-    def goes_on(at: Column) -> Column:
-        before, run = F.get(runs, at - 1), F.get(runs, at)
-        adjacent = next_load_day(before["last"], calendar) == run["first"]
-        return F.coalesce((before["cost"] == run["cost"]) & adjacent, F.lit(False))
-
-    starts = F.filter(runs, lambda run, at: ~goes_on(at))
-    ends = F.filter(runs, lambda run, at: ~goes_on(at + 1))
-    return F.zip_with(starts, ends, lambda start, end: start.withField("last", end["last"]))
-
-
 def price_timeline(prices: DataFrame) -> DataFrame:
     """Each quote's price on each day that has it, beside its `previous_date` and `previous_cost`.
 

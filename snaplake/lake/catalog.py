@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from snaplake.functions.values import quoted
+from snaplake.lake.loads import LOAD_ID
+
+_VERSION_PROPERTY = "snaplake.manifestVersion"
 
 
 def sql_text(text: str) -> str:
@@ -21,3 +26,67 @@ def create_table(
     columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
     layout = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout} LOCATION {sql_text(location)}")
+
+
+def point_view(spark: SparkSession, name: str, query: str) -> None:
+    """Let a name stand for a query, with whatever columns, in one change of the catalog.
+
+    `CREATE OR REPLACE VIEW` would drop the name first. Only a table that holds the name has to make way, once.
+    """
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "VIEW":
+            spark.sql(f"ALTER VIEW {name} AS {query}")
+            return
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE VIEW {name} AS {query}")
+
+
+class Partitions:
+    """A daily table's entry in the catalog: a partition per load, and the version of the manifest that they show."""
+
+    def __init__(self, spark: SparkSession, name: str, day_column: str) -> None:
+        self._spark, self._name, self._day_column = spark, name, day_column
+
+    def version(self) -> int | None:
+        """None if the catalog lacks the table."""
+        if not self._spark.catalog.tableExists(self._name):
+            return None
+        return int(dict(self._spark.sql(f"SHOW TBLPROPERTIES {self._name}").collect()).get(_VERSION_PROPERTY, 0))
+
+    def add(self, folders: Mapping[date, Mapping[str, str]], replaced: Collection[date]) -> list[str]:
+        """Add these folders, given by day and load id. Returns the partitions that the `replaced` days have left over.
+
+        Where a day has an old partition, that is repointed, so the day is never seen empty.
+        """
+        listed, to_add, left_over = self._listed(replaced), [], []
+        for day, wanted in folders.items():
+            new, old = sorted(wanted.keys() - listed[day]), sorted(listed[day] - wanted.keys())
+            if new and old:
+                reused, load_id = self._partition(day, old.pop(0)), new.pop(0)
+                self._alter(f"{reused} SET LOCATION {sql_text(wanted[load_id])}")
+                self._alter(f"{reused} RENAME TO {self._partition(day, load_id)}")
+            to_add += [f"{self._partition(day, load_id)} LOCATION {sql_text(wanted[load_id])}" for load_id in new]
+            left_over += [self._partition(day, load_id) for load_id in old]
+        if to_add:
+            self._alter(f"ADD IF NOT EXISTS {' '.join(to_add)}")
+        return left_over
+
+    def finish(self, left_over: Sequence[str], version: int) -> None:
+        if left_over:
+            self._alter(f"DROP IF EXISTS {', '.join(left_over)}")
+        self._alter(f"SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{version}')")
+
+    def _listed(self, days: Collection[date]) -> dict[date, set[str]]:
+        listed = defaultdict(set)
+        if days:
+            only = f"PARTITION ({self._day_column} = '{min(days)}')" if len(days) == 1 else ""
+            for (partition,) in self._spark.sql(f"SHOW PARTITIONS {self._name} {only}").collect():
+                day, load_id = (part.partition("=")[2] for part in partition.split("/"))
+                listed[date.fromisoformat(day)].add(load_id)
+        return listed
+
+    def _alter(self, change: str) -> None:
+        self._spark.sql(f"ALTER TABLE {self._name} {change}")
+
+    def _partition(self, day: date, load_id: str) -> str:
+        return f"PARTITION ({self._day_column} = '{day}', {LOAD_ID} = '{load_id}')"

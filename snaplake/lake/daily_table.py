@@ -2,77 +2,44 @@
 
 from __future__ import annotations
 
-import json
 import re
 import threading
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
-from datetime import date
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snaplake.lake.catalog import create_table, sql_text
+from snaplake.functions.days import utc_now
+from snaplake.lake import folder_layout
+from snaplake.lake.catalog import Partitions, create_table, point_view
+from snaplake.lake.loads import ADD, CLEAR, LOAD_ID, REPLACE, Load, Notes, shown_after
 from snaplake.operators.reshape import conform
-from snaplake.sources.files import Files
+from snaplake.sources.files import Files, unique_name
+from snaplake.sources.manifest import MANIFEST, Manifest
 
-LOAD_ID = "load_id"
-
-# The names of the loads that rewrite or empty a day for upkeep. All other replacements change what it says.
-COMPACTED, EXPIRED = "compacted", "expired"
-
-# A load either joins the earlier loads of its day, replaces them with its rows, or replaces them with nothing.
-_ADD, _REPLACE, _CLEAR = "add", "replace", "clear"
 _LOAD_NAME = re.compile(r"[A-Za-z0-9_.-]+")
-_NOTES_FILE = "_notes.json"
-
-Notes = Mapping[str, Any]
-
-
-@dataclass(frozen=True, order=True)
-class Load:
-    """One folder of a day, `<day column>=<day>/load_id=<number>-<mode>-<name>`."""
-
-    day: date
-    number: int
-    mode: str
-    name: str
-
-    @classmethod
-    def parse(cls, day: date, load_id: str) -> Load:
-        number, mode, name = load_id.split("-", 2)
-        return cls(day, int(number), mode, name)
-
-    @property
-    def load_id(self) -> str:
-        return f"{self.number:06d}-{self.mode}-{self.name}"
-
-    @property
-    def has_rows(self) -> bool:
-        return self.mode != _CLEAR
-
-    @property
-    def is_upkeep(self) -> bool:
-        return self.mode != _ADD and self.name in (COMPACTED, EXPIRED)
 
-    @property
-    def is_correction(self) -> bool:
-        """Whether it withdraws the day's earlier rows."""
-        return self.mode != _ADD and not self.is_upkeep
+# Hidden, so that nobody who scans the table's folder reads loads that were replaced or never committed.
+_WRITES = "_loads"
+_ORIGINS = "_origins"
+_WRITE_TIME = "%Y%m%dT%H%M%S"
 
 
 class DailyTable:
     """An external table partitioned by day and, within a day, by load.
 
-    A load is written to a draft folder and renamed into its day, so it is there whole or not at all, and its
-    name tells a rerun that it is. Folders are never changed afterwards. They alone say what the table holds;
-    the catalog is brought in line with them whenever the table is opened or written, which also finishes the
-    work of a run that stopped in between. One application at a time may write a table.
+    Each write goes to a folder of its own, and stays there unchanged. Its loads join the table, on all their days at
+    once, with one record of the manifest. So nothing is renamed, and neither opening the table nor adding to it lists
+    or reads earlier days. One application at a time may write a table.
 
-    A load may carry notes, which arrive with it. Under `origins` they list the files that it came from, and under
-    `undone` the numbers of earlier loads that are to count as never made.
+    The manifest alone says what the table holds, and questions are answered from it as it stood at the last
+    `refresh`, write or `read`. The catalog follows it day by day, which also finishes the work of a run that stopped
+    in between. A catalog that lacks the table is filled only when the table is wanted by name.
     """
 
     def __init__(
@@ -85,43 +52,79 @@ class DailyTable:
         self._spark = spark
         self._files = files
         self._lock = threading.RLock()
-        self._schema_file = f"{location}/_schema.json"
-        self._newest_table = f"{name}_newest"
-        self._open_if_created()
+        self._newest_view = f"{name}_newest"
+        self._in_catalog: int | None = None
+        self._manifest = Manifest(files, location)
+        if not self._manifest and folder_layout.lies_in(files, location):
+            self._manifest.commit(folder_layout.as_manifest(files, location, day_column))
+        if self.refresh().exists:
+            self._update_catalog()
+
+    @staticmethod
+    def lies_in(files: Files, location: str) -> bool:
+        return files.exists(f"{location}/{MANIFEST}") or folder_layout.lies_in(files, location)
+
+    @property
+    def exists(self) -> bool:
+        return self.schema is not None
+
+    @property
+    def properties(self) -> Mapping[str, Any]:
+        return self._manifest.get("properties", {})
+
+    def refresh(self) -> DailyTable:
+        """Take in what others have committed."""
+        with self._lock:
+            if "table" in self._manifest.refresh() and not self.exists:
+                self.day_column = self._manifest["table"]["day_column"]
+                self.schema = StructType.fromJson(self._manifest["table"]["schema"])
+        return self
 
     def create(self, schema: StructType) -> DailyTable:
         """Create the table, empty, unless it exists. The schema must include the day column."""
         with self._lock:
-            if self.schema is None and not self._open_if_created():
-                self._files.write_text(self._schema_file, schema.json())
-                self._register(schema)
+            if not (self.exists or self.refresh().exists):
+                self._manifest.commit({"table": {"schema": schema.jsonValue(), "day_column": self.day_column}})
+                self.register()
         return self
 
+    def register(self) -> None:
+        """Make the table, as it is now, known to the catalog."""
+        with self._lock:
+            if self.refresh().exists:
+                self._update_catalog(even_if_missing=True)
+
     def read(self) -> DataFrame:
         """All rows, with the day and `load_id` as the last two columns."""
+        self.register()
         return self._spark.table(self.name)
 
+    def read_day(self, day: date | None, loads: Iterable[Load] | None = None) -> DataFrame:
+        """The rows of a day, or of some loads that it has had, straight from their folders. No day has no rows."""
+        stored = StructType([field for field in self.schema if field.name != self.day_column])
+        rows = self._spark.read.schema(stored).parquet(*map(self.folder, self.loads(day) if loads is None else loads))
+        return rows.withColumn(self.day_column, F.lit(day and str(day)).cast("date"))
+
     def rows_per_load(self) -> DataFrame:
         """How many `rows` the table shows of each `load_name`."""
         counts = self.read().groupBy(LOAD_ID).count()
         return counts.groupBy(F.split(LOAD_ID, "-", 3)[2].alias("load_name")).agg(F.sum("count").alias("rows"))
 
-    def newest_day_table(self) -> str:
-        """The name of a table whose one `day` is this table's newest, so that SQL finds it without a scan."""
+    def newest_day_view(self) -> str:
+        """The name of a view whose one `day` is this table's newest, so that SQL finds it without a scan."""
         with self._lock:
-            location = sql_text(self._newest_day_folder())
-            self._spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._newest_table} (day date) USING json LOCATION {location}"
-            )
-        return self._newest_table
+            self.register()
+            self._point_at_newest_day()
+        return self._newest_view
 
-    def append(self, rows: DataFrame, name: str | Column, notes: Mapping[str, Notes] | None = None) -> None:
+    def append(self, rows: DataFrame, name: str | Column, notes: Callable[[str], Notes] = lambda name: {}) -> None:
         """Add rows under their days, as the load of this name. A day that already has that load is skipped.
 
-        The table is created from the rows' schema if it is missing; otherwise they are conformed to its own.
-        With a column for the name, one pass over the rows adds many loads. `notes` are given by load name.
+        The table is created from the rows' schema if it is missing; otherwise they are conformed to its own. With a
+        column for the name, one pass over the rows adds many loads. `notes` is asked for those of each name once the
+        rows are written. Under `origins` they may list the files that the load came from.
         """
-        self._write(rows, _ADD, name, notes or {})
+        self._write(rows, ADD, name, notes, once=True)
 
     def replace(
         self, rows: DataFrame, name: str, days: Iterable[date] = (), notes: Notes | None = None, once: bool = False
@@ -131,162 +134,184 @@ class DailyTable:
         The rows may come from this very table. If computing them fails, the table stays as it was. With `once`,
         the days that have had a load of this name are left as they are.
         """
-        written = self._write(rows, _REPLACE, name, {name: notes}, once)
-        emptied = (day for day in set(days) - written if notes or self.loads(day))
-        self.clear([day for day in emptied if not (once and self.has_load(day, name))], name, notes)
+        self._write(rows, REPLACE, name, lambda _: notes or {}, once, days)
 
-    def clear(self, days: Iterable[date], name: str, notes: Notes | None = None) -> None:
+    def clear(self, days: Iterable[date], name: str) -> None:
         """Take days out of the table, by an empty load of this name. Their files stay; see `superseded`."""
         with self._lock:
-            days = list(days)
-            for day in days:
-                with self._files.draft(self.location) as draft:
-                    self._files.make_folder(draft)
-                    self._file(draft, self._next_load(day, _CLEAR, name), notes)
-            self._sync_catalog(days)
+            self.refresh()._add([Load(day, 0, CLEAR, name, unique_name()) for day in days], lambda _: {})
 
-    def has_load(self, day: date, name: str) -> bool:
-        """Whether this load was made on the day and not undone, even if it has since been compacted or dropped."""
-        return any(load.name == name for load in self.history(day)) and any(
-            load.name == name for load in self.standing(day)
-        )
+    def acknowledge(self, receipts: Mapping[date, Iterable[str]]) -> None:
+        """Remember deliveries that these days have taken in whole. Undoing any load voids its day's receipts."""
+        with self._lock:
+            self.refresh()
+            self._commit({_receipts_of(day): sorted(self.receipts(day).union(new)) for day, new in receipts.items()})
 
-    def standing(self, day: date) -> dict[Load, Notes]:
-        """The day's history without the loads that were undone, each with its notes."""
-        notes = {load: self._files.read_json(f"{self.folder(load)}/{_NOTES_FILE}", {}) for load in self.history(day)}
-        undone = {number for noted in notes.values() for number in noted.get("undone", [])}
-        return {load: noted for load, noted in notes.items() if load.number not in undone}
+    def set_properties(self, properties: Mapping[str, Any]) -> None:
+        with self._lock:
+            if properties:
+                self._commit({"properties": {**self.refresh().properties, **properties}})
+
+    def set_day(self, day: date, history: Sequence[Load], receipts: Iterable[str]) -> None:
+        """Give a day this whole record. The loads that it shows must lie in folders from `new_write`."""
+        with self._lock:
+            self.refresh()
+            self._commit({str(day): [load.as_json() for load in history], _receipts_of(day): sorted(receipts)})
+
+    @contextmanager
+    def new_write(self) -> Iterator[str]:
+        """A new folder, relative to the table, that nobody reads yet. It is removed if the block fails."""
+        folder = f"{_WRITES}/{utc_now():{_WRITE_TIME}}-{unique_name()}"
+        with self._files.new_folder(f"{self.location}/{folder}"):
+            yield folder
+
+    def store_origins(self, origins: Sequence[str]) -> str | None:
+        """Keep a list of files apart from the manifest, whose size would otherwise follow the table's."""
+        if not origins:
+            return None
+        path = f"{_ORIGINS}/{unique_name()}.json"
+        self._files.write_json(f"{self.location}/{path}", {"origins": list(origins)})
+        return path
+
+    def origins_of(self, load: Load) -> list[str]:
+        return self._files.read_json(f"{self.location}/{load.origins}")["origins"] if load.origins else []
 
     def origins(self, day: date) -> set[str]:
-        """The files that the day has taken in."""
-        return {origin for noted in self.standing(day).values() for origin in noted.get("origins", [])}
+        """The files that the day has taken in. Unlike its `receipts`, these have to be read."""
+        return {origin for load in self.standing(day) for origin in self.origins_of(load)}
 
-    def history(self, day: date) -> list[Load]:
+    def receipts(self, day: date) -> set[str]:
+        return set(self._manifest.get(_receipts_of(day), []))
+
+    def has_load(self, day: date, name: str) -> bool:
+        """Whether this load was made on the day and not undone, even if it has since been compacted or dropped."""
+        return any(load.name == name for load in self.standing(day))
+
+    def history(self, day: date | None) -> list[Load]:
         """Every load that the day has had, in order, empty ones too."""
-        load_ids = self._partition_values(f"{self.location}/{self.day_column}={day}")
-        return sorted(Load.parse(day, load_id) for load_id in load_ids)
+        return [Load(day, **fields) for fields in self._manifest.get(str(day), [])]
 
-    def corrections(self) -> int:
-        """How often rows have been withdrawn from a day."""
-        return sum(load.is_correction for day in self.known_days() for load in self.history(day))
+    def standing(self, day: date) -> list[Load]:
+        """The day's history without the loads that were undone."""
+        history = self.history(day)
+        undone = {number for load in history for number in load.notes.get("undone", [])}
+        return [load for load in history if load.number not in undone]
+
+    def loads(self, day: date | None) -> list[Load]:
+        """The loads that make up a day now."""
+        return shown_after(self.history(day))
 
-    def known_days(self, folder: str | None = None) -> list[date]:
+    def known_days(self) -> list[date]:
         """The days that have ever had a load."""
-        return [date.fromisoformat(day) for day in self._partition_values(folder or self.location)]
+        return _days_among(self._manifest)
 
     def days(self) -> list[date]:
-        """The days that have rows, oldest first, found without reading any."""
+        """The days that have rows, oldest first."""
         return [day for day in self.known_days() if self.loads(day)]
 
     def newest_day(self) -> date | None:
         return next((day for day in reversed(self.known_days()) if self.loads(day)), None)
 
-    def loads(self, day: date) -> list[Load]:
-        """The loads that make up a day now."""
-        history = self.history(day)
-        start = max((index for index, load in enumerate(history) if load.mode != _ADD), default=0)
-        return [load for load in history[start:] if load.has_rows]
+    def corrections(self) -> int:
+        """How often rows have been withdrawn from a day."""
+        return sum(load.is_correction for day in self.known_days() for load in self.history(day))
 
     def mark(self, day: date) -> str:
         """A text that changes whenever the day's rows may have."""
         return " ".join(load.load_id for load in self.loads(day))
 
-    def superseded(self) -> list[Load]:
-        """The loads whose rows the table no longer shows."""
-        return [
-            load
-            for day in self.known_days()
-            for load in sorted(set(self.history(day)) - set(self.loads(day)))
-            if load.has_rows
-        ]
-
     def folder(self, load: Load) -> str:
-        return f"{self.location}/{self.day_column}={load.day}/{LOAD_ID}={load.load_id}"
+        if load.folder is None:
+            raise FileNotFoundError(f"{self.name} has never held the rows of load {load.load_id} of {load.day}")
+        return f"{self.location}/{load.folder}"
+
+    def is_intact(self, load: Load) -> bool:
+        """Whether all files of a load are still there."""
+        return load.folder is not None and 0 < load.files == len(self._files.names(self.folder(load)))
+
+    def superseded(self) -> list[str]:
+        """The folders of the loads that the table no longer shows."""
+        hidden = (load for day in self.known_days() for load in set(self.history(day)) - set(self.loads(day)))
+        return [self.folder(load) for load in sorted(hidden) if load.folder]
+
+    def abandoned(self, before: datetime) -> list[str]:
+        """The folders of writes that began before a moment, in UTC, and were never committed."""
+        folders = (load.folder for day in self.known_days() for load in self.history(day))
+        committed = {folder.split("/")[1] for folder in folders if folder}
+        writes = set(self._files.names(f"{self.location}/{_WRITES}")) - committed
+        return [f"{self.location}/{_WRITES}/{write}" for write in sorted(writes) if write < f"{before:{_WRITE_TIME}}"]
 
     def _write(
-        self, rows: DataFrame, mode: str, name: str | Column, notes: Mapping[str, Notes | None], once: bool = True
-    ) -> set[date]:
+        self,
+        rows: DataFrame,
+        mode: str,
+        name: str | Column,
+        notes: Callable[[str], Notes],
+        once: bool,
+        days: Iterable[date] = (),
+    ) -> None:
         self.create(rows.schema)
         named = conform(rows.withColumn(LOAD_ID, F.lit(name)), self.schema, also=[LOAD_ID])
-        with self._files.draft(self.location) as draft:
-            named.write.partitionBy(self.day_column, LOAD_ID).parquet(draft)
-            written = [
-                (day, load_name)
-                for day in self.known_days(draft)
-                for load_name in self._partition_values(f"{draft}/{self.day_column}={day}")
-            ]
-            if not all(_LOAD_NAME.fullmatch(load_name) for _, load_name in written):
-                raise ValueError(f"load names must match {_LOAD_NAME.pattern}")
-            days = {day for day, _ in written}
-            with self._lock:
-                for day, load_name in written:
-                    if not (once and self.has_load(day, load_name)):
-                        source = f"{draft}/{self.day_column}={day}/{LOAD_ID}={load_name}"
-                        self._file(source, self._next_load(day, mode, load_name), notes.get(load_name))
-                self._sync_catalog(days)
-        return days
-
-    def _file(self, written: str, load: Load, notes: Notes | None) -> None:
-        if notes:
-            self._files.write_json(f"{written}/{_NOTES_FILE}", notes)
-        self._files.move(written, self.folder(load))
-
-    def _sync_catalog(self, days: Iterable[date]) -> None:
-        wanted = {day: set(self.loads(day)) for day in days}
-        if not wanted:
-            return
-        listed = {day: set() for day in wanted}
-        only = f"PARTITION ({self.day_column} = '{min(wanted)}')" if len(wanted) == 1 else ""
-        for (partition,) in self._spark.sql(f"SHOW PARTITIONS {self.name} {only}").collect():
-            day, load_id = (part.partition("=")[2] for part in partition.split("/"))
-            load = Load.parse(date.fromisoformat(day), load_id)
-            listed.get(load.day, set()).add(load)
-        to_add, to_drop = [], []
-        for day in wanted:
-            new, old = sorted(wanted[day] - listed[day]), sorted(listed[day] - wanted[day])
-            if new and old:
-                self._swap_partition(old.pop(0), new.pop(0))
-            to_add += new
-            to_drop += old
-        if to_add:
-            self._alter(f"ADD IF NOT EXISTS {' '.join(map(self._partition, to_add))}")
-        if self._spark.catalog.tableExists(self._newest_table):
-            self._spark.sql(f"ALTER TABLE {self._newest_table} SET LOCATION {sql_text(self._newest_day_folder())}")
-        if to_drop:
-            self._alter(f"DROP IF EXISTS {', '.join(map(self._partition, to_drop))}")
-
-    def _newest_day_folder(self) -> str:
-        day = self.newest_day()
-        folder = f"{self.location}/_newest/{day}"
-        if not self._files.exists(f"{folder}/day.json"):
-            self._files.write_json(f"{folder}/day.json", {"day": day and day.isoformat()})
-        return folder
-
-    def _swap_partition(self, old: Load, new: Load) -> None:
-        """Repoint a partition instead of dropping it and adding another, so its day is never seen empty."""
-        self._alter(f"{self._partition(old)} SET LOCATION {sql_text(self.folder(new))}")
-        self._alter(f"{self._partition(old)} RENAME TO {self._partition(new)}")
-
-    def _alter(self, change: str) -> None:
-        self._spark.sql(f"ALTER TABLE {self.name} {change}")
-
-    def _partition(self, load: Load) -> str:
-        return f"PARTITION ({self.day_column} = '{load.day}', {LOAD_ID} = '{load.load_id}')"
-
-    def _open_if_created(self) -> bool:
-        if not self._files.exists(self._schema_file):
-            return False
-        self._register(StructType.fromJson(json.loads(self._files.read_text(self._schema_file))))
-        self._sync_catalog(self.known_days())
-        return True
-
-    def _register(self, schema: StructType) -> None:
-        self.schema = schema
-        columns = StructType(list(schema)).add(LOAD_ID, "string")
-        create_table(self._spark, self.name, columns, self.location, [self.day_column, LOAD_ID])
-
-    def _next_load(self, day: date, mode: str, name: str) -> Load:
-        return Load(day, max((load.number for load in self.history(day)), default=0) + 1, mode, name)
-
-    def _partition_values(self, folder: str) -> list[str]:
-        return [name.partition("=")[2] for name in self._files.names(folder)]
+        with self.new_write() as write:
+            named.write.partitionBy(self.day_column, LOAD_ID).parquet(f"{self.location}/{write}")
+            written = list(self._loads_in(write, mode))
+        with self._lock:
+            self.refresh()
+            without_rows = sorted(set(days) - {load.day for load in written})
+            emptied = [Load(day, 0, CLEAR, name, write) for day in without_rows if notes(name) or self.loads(day)]
+            new = [load for load in written + emptied if not (once and self.has_load(load.day, load.name))]
+            self._add(new, notes)
+        unused = set(written) - set(new)
+        for part in [load.folder.removeprefix(write) for load in unused] if len(unused) < len(written) else [""]:
+            self._files.discard(f"{self.location}/{write}", part)
+
+    def _loads_in(self, write: str, mode: str) -> Iterator[Load]:
+        for day in self._files.names(f"{self.location}/{write}"):
+            for load in self._files.names(f"{self.location}/{write}/{day}"):
+                folder, name = f"{write}/{day}/{load}", load.partition("=")[2]
+                if not _LOAD_NAME.fullmatch(name):
+                    raise ValueError(f"load names must match {_LOAD_NAME.pattern}")
+                files = len(self._files.names(f"{self.location}/{folder}"))
+                yield Load(date.fromisoformat(day.partition("=")[2]), 0, mode, name, write, folder, files)
+
+    def _add(self, loads: Iterable[Load], notes: Callable[[str], Notes]) -> None:
+        """Number the loads after those that their days have had, and commit them together."""
+        histories: dict[date, list[Load]] = {}
+        for load in loads:
+            history, noted = histories.setdefault(load.day, self.history(load.day)), dict(notes(load.name))
+            origins = self.store_origins(noted.pop("origins", []))
+            history.append(replace(load, number=len(history) + 1, origins=origins, notes=noted))
+        voided = {_receipts_of(day): [] for day, history in histories.items() if history[-1].notes.get("undone")}
+        self._commit({str(day): [load.as_json() for load in history] for day, history in histories.items()} | voided)
+
+    def _commit(self, entries: Mapping[str, Any]) -> None:
+        if changes := {name: value for name, value in entries.items() if self._manifest.get(name) != value}:
+            self._manifest.commit(changes)
+            self._update_catalog()
+
+    def _update_catalog(self, even_if_missing: bool = False) -> None:
+        partitions = Partitions(self._spark, self.name, self.day_column)
+        if self._in_catalog is None:
+            self._in_catalog = partitions.version()
+        if self._in_catalog is None and even_if_missing:
+            columns = StructType(list(self.schema)).add(LOAD_ID, "string")
+            create_table(self._spark, self.name, columns, self.location, [self.day_column, LOAD_ID])
+            self._in_catalog = 0
+        if self._in_catalog is not None and (days := _days_among(self._manifest.changed_since(self._in_catalog))):
+            folders = {day: {load.load_id: self.folder(load) for load in self.loads(day)} for day in days}
+            left_over = partitions.add(folders, [day for day in days if self.loads(day) != self.history(day)])
+            if self._spark.catalog.tableExists(self._newest_view):
+                self._point_at_newest_day()
+            partitions.finish(left_over, self._manifest.version)
+            self._in_catalog = self._manifest.version
+
+    def _point_at_newest_day(self) -> None:
+        point_view(self._spark, self._newest_view, f"SELECT try_cast('{self.newest_day()}' AS date) AS day")
+
+
+def _receipts_of(day: date) -> str:
+    return f"receipts {day}"
+
+
+def _days_among(names: Iterable[str]) -> list[date]:
+    return sorted(date.fromisoformat(name) for name in names if name[0].isdigit())

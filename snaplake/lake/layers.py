@@ -9,18 +9,19 @@ from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from snaplake.lake.catalog import sql_text
 from snaplake.lake.daily_table import DailyTable
 from snaplake.lake.published_table import PublishedTable
-from snaplake.operators.snapshots import snapshot
 from snaplake.schemas import SOURCES, Source
 from snaplake.session import scratch_folder
 from snaplake.sources.files import Files
+from snaplake.sources.manifest import MANIFEST, Manifest
 
 LAKE, VIEWS, SERVING = "lake", "views", "serving"
 
+# Where a lake from before the manifest has its name.
 _NAME_FILE = "_name"
 
 
@@ -44,23 +45,23 @@ class Lake:
         self._tables: dict[str, DailyTable | PublishedTable] = {}
         self._lock = threading.Lock()
         for layer in (LAKE, VIEWS, SERVING):
-            location = sql_text(f"{self.root}/{layer}")
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name}_{layer} LOCATION {location}")
+            if not spark.catalog.databaseExists(namespace := f"{self.name}_{layer}"):
+                spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {sql_text(f'{self.root}/{layer}')}")
 
     @staticmethod
     def lies_in(spark: SparkSession, folder: str) -> bool:
-        return Files(spark, folder).exists(f"{folder}/{_NAME_FILE}")
+        return any(map(Files(spark, folder).exists, [f"{folder}/{MANIFEST}", f"{folder}/{_NAME_FILE}"]))
 
     def qualified(self, layer: str, name: str) -> str:
         return f"{self.name}_{layer}.{name}"
 
     def table(self, source: Source) -> DailyTable:
         """The lake table of a source. It is created by its first load, or by `create_tables`."""
-        return self._open(DailyTable, LAKE, source.table)
+        return self._open(DailyTable, LAKE, source.table).refresh()
 
     def daily(self, name: str, day_column: str = "ingest_date") -> DailyTable:
         """A derived table that grows day by day."""
-        return self._open(DailyTable, SERVING, name, day_column)
+        return self._open(DailyTable, SERVING, name, day_column).refresh()
 
     def published(self, name: str) -> PublishedTable:
         """A derived table that is replaced as a whole."""
@@ -80,47 +81,55 @@ class Lake:
             f"""CREATE OR REPLACE VIEW {view}
             COMMENT {sql_text(f"The newest daily snapshot of {source.description}")}
             AS SELECT {columns} FROM {table.name}
-            WHERE ingest_date = (SELECT max(day) FROM {table.newest_day_table()})"""
+            WHERE ingest_date = (SELECT max(day) FROM {table.newest_day_view()})"""
         )
         return view
 
+    def ensure_view(self, source: Source) -> str:
+        """As `create_view`, but a view that exists stays as it is."""
+        view = self.qualified(VIEWS, f"{source.table}_view")
+        return view if self.spark.catalog.tableExists(view) else self.create_view(source)
+
     def attach(self) -> list[DailyTable | PublishedTable]:
         """Make every table and view under the root known to this session's catalog, and return the tables."""
         for source in SOURCES:
             self.create_view(source)
         tables: list[DailyTable | PublishedTable] = [self.table(source) for source in SOURCES]
         for name in self.files.names(f"{self.root}/{SERVING}"):
-            parts = self.files.names(f"{self.root}/{SERVING}/{name}")
-            if parts:
-                day_column, is_partition, _ = parts[0].partition("=")
-                tables.append(self.daily(name, day_column) if is_partition else self.published(name))
+            is_daily = DailyTable.lies_in(self.files, f"{self.root}/{SERVING}/{name}")
+            table = self.daily(name) if is_daily else self.published(name)
+            if table.exists:
+                table.register()
+                tables.append(table)
         return tables
 
     def history(self, source: Source) -> DataFrame:
         """Every row of a source, with `ingest_date` and `loaded_at`."""
-        rows = self.table(source).create(source.history_schema).read()
-        return rows.select(
-            *[
-                field.name if field.name in rows.columns else F.lit(None).cast(field.dataType).alias(field.name)
-                for field in source.history_schema
-            ]
-        )
+        return _with_columns(self.table(source).create(source.history_schema).read(), source.history_schema)
 
     def days(self, source: Source) -> list[date]:
         return self.table(source).days()
 
     def day_marks(self, source: Source) -> dict[date, str]:
         """For each day a text that changes with its loads, by which a job can tell what it has already seen."""
-        return {day: self.table(source).mark(day) for day in self.days(source)}
+        table = self.table(source)
+        return {day: table.mark(day) for day in table.days()}
+
+    def withdrawn_days(self, source: Source) -> list[date]:
+        """The days that a correction has left without rows. Unlike expired days, they count as never loaded."""
+        table = self.table(source)
+        return [day for day in table.known_days() if not table.loads(day) and table.history(day)[-1].is_correction]
 
     def snapshot_mark(self, source: Source) -> str | None:
         """A text that changes whenever the source's current rows may have."""
-        day = self.table(source).newest_day()
-        return f"{day} {self.table(source).mark(day)}" if day else None
+        table = self.table(source)
+        day = table.newest_day()
+        return f"{day} {table.mark(day)}" if day else None
 
     def current(self, source: Source) -> DataFrame:
-        """What the source's view shows, with the day taken from the folder names rather than from a scan."""
-        return snapshot(self.history(source), self.table(source).newest_day()).select(source.columns)
+        """What the source's view shows, read straight from the folders of that day."""
+        table = self.table(source).create(source.history_schema)
+        return _with_columns(table.read_day(table.newest_day()), source.schema)
 
     def _open(self, kind: type, layer: str, name: str, *options: str):
         qualified = self.qualified(layer, name)
@@ -131,8 +140,8 @@ class Lake:
             return self._tables[qualified]
 
     def _settle_name(self, name: str | None) -> str:
-        name_file = f"{self.root}/{_NAME_FILE}"
-        settled = self.files.read_text(name_file) if self.files.exists(name_file) else None
+        name_file, manifest = f"{self.root}/{_NAME_FILE}", Manifest(self.files, self.root)
+        settled = self.files.read_text(name_file) if self.files.exists(name_file) else manifest.get("name")
         if settled and name not in (None, settled):
             raise ValueError(f"the lake at {self.root} is named {settled}, not {name}")
         name = name or settled or f"snaplake_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
@@ -143,5 +152,13 @@ class Lake:
         if location not in (None, f"{self.root}/{LAKE}"):
             raise ValueError(f"the catalog already has another lake named {name}")
         if not settled:
-            self.files.write_text(name_file, name)
+            manifest.commit({"name": name})
         return name
+
+
+def _with_columns(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of `schema`, as stored. Those that the table was created without are null."""
+    stored = set(rows.columns)
+    return rows.selectExpr(
+        *[f.name if f.name in stored else f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]
+    )

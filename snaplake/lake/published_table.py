@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-import json
+import re
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from snaplake.lake.catalog import create_table, sql_text
-from snaplake.sources.files import Files, base_name
+from snaplake.lake.catalog import create_table, point_view
+from snaplake.sources.files import Files
 
 _DETAILS_FILE = "_details.json"
 
 
 class PublishedTable:
-    """An external table that points at the newest of its version folders.
+    """A name for the newest of several version folders.
 
-    Overwriting in place removes the old rows before the new ones exist, and cannot read the table it writes.
-    Here a new version is written beside the old, and the table is repointed once it is complete. The version's
-    `properties` change in the same step as its rows, so a job can record in them what it has processed.
-    One application at a time may write a table.
+    Overwriting in place removes the old rows before the new ones exist, and cannot read the table it writes. Here a
+    new version is written beside the old, and counts once its details are written last. Each version is an external
+    table of its own, and the name is a view that one statement repoints, so even the columns change without a gap.
+    The version's `properties` change in the same step as its rows, so a job can record in them what it has
+    processed. One application at a time may write a table.
     """
 
     def __init__(self, spark: SparkSession, files: Files, name: str, location: str) -> None:
@@ -28,15 +29,15 @@ class PublishedTable:
         self.location = location
         self._spark = spark
         self._files = files
-        self._shown: str | None = None
-        self._properties: dict[str, Any] = {}
-        self._catch_up()
+        self._versions: list[str] = []
+        self._newest: str | None = None
+        self._details: dict[str, Any] = {}
+        self._in_catalog: str | None = None
 
     @property
     def folder(self) -> str | None:
         """The folder of the current version; None before the first."""
-        self._catch_up()
-        return self._shown
+        return self.refresh()._newest and f"{self.location}/{self._newest}"
 
     @property
     def exists(self) -> bool:
@@ -44,53 +45,58 @@ class PublishedTable:
 
     @property
     def properties(self) -> dict[str, Any]:
-        self._catch_up()
-        return self._properties
+        return self.refresh()._details.get("properties", {})
+
+    def refresh(self) -> PublishedTable:
+        """Find the newest finished version, which a run that stopped, or another run, may have written."""
+        self._versions = self._files.names(self.location)
+        for version in reversed(self._versions):
+            if version == self._newest:
+                break
+            if details := self._files.read_json(f"{self.location}/{version}/{_DETAILS_FILE}"):
+                self._newest, self._details = version, details
+                break
+        return self
+
+    def register(self) -> None:
+        """Point the catalog at the current version."""
+        folder = self.folder
+        if self._newest != self._in_catalog:
+            stored = f"{self.name}_{self._newest}"
+            create_table(self._spark, stored, StructType.fromJson(self._details["schema"]), folder)
+            point_view(self._spark, self.name, f"SELECT * FROM {stored}")
+            self._in_catalog = self._newest
+            if len(self._versions) > 2:
+                self._forget_old_versions()
 
     def read(self) -> DataFrame:
-        self._catch_up()
+        self.register()
         return self._spark.table(self.name)
 
     def publish(self, rows: DataFrame, **properties: Any) -> DataFrame:
         """Make `rows`, which may come from this very table, its only content, and return them as read back.
 
-        The previous version is kept for queries still reading it. The one before that is removed if it was
-        written in this run, which keeps a long-running stream from filling the disk.
+        The previous version is kept for queries still reading it. Those before it are removed if they were written
+        in this run, which keeps a long-running stream from filling the disk.
         """
-        earlier = self._versions()
-        number = int(base_name(earlier[-1])[1:]) + 1 if earlier else 1
+        outdated = self.superseded()
+        number = int(self._versions[-1][1:]) + 1 if self._versions else 1
+        with self._files.new_folder(f"{self.location}/v{number:08d}") as folder:
+            rows.write.parquet(folder)
         details = {"schema": rows.schema.jsonValue(), "properties": properties}
-        with self._files.draft(self.location) as draft:
-            rows.write.parquet(draft)
-            self._files.write_text(f"{draft}/{_DETAILS_FILE}", json.dumps(details))
-            self._files.move(draft, f"{self.location}/v{number:08d}")
+        self._files.write_json(f"{folder}/{_DETAILS_FILE}", details)
         published = self.read()
-        if len(earlier) > 1:
-            self._files.discard(earlier[-2])
+        for folder in outdated:
+            self._files.discard(folder)
         return published
 
     def superseded(self) -> list[str]:
-        """The folders of the versions that the table no longer shows."""
-        return self._versions()[:-1]
-
-    def _versions(self) -> list[str]:
-        return [f"{self.location}/{name}" for name in self._files.names(self.location)]
-
-    def _catch_up(self) -> None:
-        """Point the catalog at the newest version, which a run that stopped, or another run, may have written."""
-        newest = max(self._versions(), default=None)
-        if newest == self._shown:
-            return
-        details = json.loads(self._files.read_text(f"{newest}/{_DETAILS_FILE}"))
-        schema = StructType.fromJson(details["schema"])
-        if not self._spark.catalog.tableExists(self.name):
-            create_table(self._spark, self.name, schema, newest)
-        elif self._columns_in_catalog() == [(field.name, field.dataType.simpleString()) for field in schema]:
-            self._spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(newest)}")
-        else:
-            self._spark.sql(f"DROP TABLE {self.name}")
-            create_table(self._spark, self.name, schema, newest)
-        self._shown, self._properties = newest, details["properties"]
-
-    def _columns_in_catalog(self) -> list[tuple[str, str]]:
-        return [(name, data_type) for name, data_type, _ in self._spark.sql(f"DESCRIBE {self.name}").collect()]
+        """The folders of the versions before the current one, finished or not."""
+        return [f"{self.location}/{version}" for version in self.refresh()._versions if version < (self._newest or "")]
+
+    def _forget_old_versions(self) -> None:
+        """Leave the two newest versions in the catalog."""
+        namespace, _, name = self.name.rpartition(".")
+        listed = self._spark.sql(f"SHOW TABLES IN {namespace} LIKE '{name}_v*'").collect()
+        for stored in sorted(row.tableName for row in listed if re.fullmatch(rf"{name}_v\d{{8}}", row.tableName))[:-2]:
+            self._spark.sql(f"DROP TABLE IF EXISTS {namespace}.{stored}")

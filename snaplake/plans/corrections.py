@@ -6,6 +6,7 @@ can simply be run again. The old files stay on disk until those listed by `recla
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,32 +15,43 @@ from pyspark.sql import functions as F
 from snaplake.functions.days import timestamp_literal
 from snaplake.functions.values import ascii_upper
 from snaplake.lake import DailyTable, Lake
-from snaplake.lake.daily_table import LOAD_ID, Load, Notes
 from snaplake.lake.layers import LAKE, SERVING, VIEWS
+from snaplake.lake.loads import EXPIRED, LOAD_ID, Load, shown_after
 from snaplake.operators.reshape import union_all
-from snaplake.operators.snapshots import snapshot
 from snaplake.plans.loading import arrival_of
 from snaplake.plans.serving import DASHBOARD_TABLE, SERVING_TABLES, rebuild_serving
 from snaplake.schemas import ASSEMBLY, QUOTES, SOURCES
 from snaplake.session import constant_rows, side_by_side
 
 _REPORT = "layer string, name string, ingest_date date, rows_before bigint, rows_after bigint"
+_PURGED = "purged_suppliers"
+
+
+@dataclass(frozen=True)
+class _Rollback:
+    """What restoring does to a day: the loads that are `undone`, and those that later reloads had `displaced`."""
+
+    table: DailyTable
+    day: date
+    undone: list[int]
+    displaced: list[Load]
 
 
 def restore_lake(spark: SparkSession, root: str, moment: datetime) -> DataFrame:
     """Undo every load that arrived after `moment`, whatever its day, and rebuild the serving tables.
 
     An undone load may be delivered again; take a bad one out of the landing and staging folders, or the next run of
-    its day will do just that. A day that was reloaded since is left without the rows that the reload replaced, until
-    they are loaded again. Returns the rows before and after of each table, day and view.
+    its day will do just that. Undoing a reload brings back the rows that it replaced; if their files have been
+    reclaimed, `FileNotFoundError` is raised before anything changes. Purged suppliers and expired days stay gone.
+    Returns the rows before and after of each table, day and view.
     """
     lake = Lake(spark, root)
     lake.create_tables()
     for source in SOURCES:
-        if not spark.catalog.tableExists(lake.qualified(VIEWS, f"{source.table}_view")):
-            lake.create_view(source)
+        lake.ensure_view(source)
     before = _row_counts(lake)
-    side_by_side(spark, lambda source: _restore(spark, lake.table(source), moment), SOURCES)
+    planned = side_by_side(spark, lambda source: _rollbacks(lake.table(source), moment), SOURCES)
+    side_by_side(spark, lambda rollback: _roll_back(rollback, moment), [each for days in planned for each in days])
     rebuild_serving(lake)
     after, newest = _row_counts(lake), {source.name: lake.table(source).newest_day() for source in SOURCES}
     objects = [(VIEWS, source.name, None) for source in SOURCES] + [(SERVING, name, None) for name in SERVING_TABLES]
@@ -60,12 +72,14 @@ def purge_supplier(spark: SparkSession, root: str, supplier: str) -> Lake:
     """Erase a supplier's quotes from every day of the lake table, and rebuild the dashboard's table without them.
 
     The id matches in any ASCII case, after leading spaces, and also where a space and a remark follow it. The loads
-    stay on record, so delivering them again brings nothing back. Tables that other jobs derived are not touched.
+    stay on record, so neither delivering them again nor restoring the lake brings anything back. Tables that other
+    jobs derived are not touched.
     """
     if not supplier or " " in supplier:
         raise ValueError(f"not a supplier's id: {supplier!r}")
     lake = Lake(spark, root)
     table = lake.table(QUOTES).create(QUOTES.history_schema)
+    table.set_properties({_PURGED: sorted({*table.properties.get(_PURGED, []), supplier})})
     erased = _names_supplier(supplier)
     days = [day for (day,) in table.read().where(erased).select("ingest_date").distinct().collect()]
     if days:
@@ -91,24 +105,45 @@ def _names_supplier(supplier: str) -> Column:
     return ascii_upper(first_word).eqNullSafe(ascii_upper(F.lit(supplier)))
 
 
-def _restore(spark: SparkSession, table: DailyTable, moment: datetime) -> None:
-    arrivals = table.read().select("ingest_date", LOAD_ID, "loaded_at").distinct().collect()
-
-    def restore(day: date) -> None:
-        kept = {(load_id, at) for of_day, load_id, at in arrivals if of_day == day and at <= moment}
-        undone = [load.number for load, notes in table.standing(day).items() if not _remains(table, load, notes, kept)]
-        rows = snapshot(table.read(), day).where(F.col("loaded_at") <= timestamp_literal(moment))
-        table.replace(rows, "restored", [day], {"undone": undone})
-
-    side_by_side(spark, restore, {day for day, _, at in arrivals if at > moment})
-
-
-def _remains(table: DailyTable, load: Load, notes: Notes, kept: set[tuple[str, datetime]]) -> bool:
-    """Whether any rows of a load are kept. If they have been rewritten since, its time of arrival tells."""
-    if load in table.loads(load.day):
-        return any(load_id == load.load_id for load_id, _ in kept)
-    arrival = arrival_of(load, notes)
-    return any(arrival in (None, at) for _, at in kept)
+def _rollbacks(table: DailyTable, moment: datetime) -> list[_Rollback]:
+    """Only the loads whose arrival the manifest does not tell, such as compacted ones, are read for it."""
+    undated = {load.load_id for day in table.days() for load in table.loads(day) if arrival_of(load) is None}
+    stamps = table.read().where(F.col(LOAD_ID).isin(undated)).groupBy("ingest_date", LOAD_ID)
+    extremes = stamps.agg(F.min("loaded_at"), F.max("loaded_at")).collect()
+    spans = {(day, load_id): span for day, load_id, *span in extremes}
+
+    def arrivals(load: Load) -> list[datetime]:
+        return list(filter(None, spans.get((load.day, load.load_id), [arrival_of(load)])))
+
+    rollbacks = []
+    for day in table.known_days():
+        shown = [arrival for load in table.loads(day) for arrival in arrivals(load)]
+        reloads = _reloads_after(table, day, moment)
+        if reloads or any(arrival > moment for arrival in shown):
+            earlier = [load for reload in reloads for load in shown_after(table.history(day)[: reload.number - 1])]
+            displaced = [load for load in earlier if (arrival_of(load) or moment) <= moment]
+            if lost := [load.load_id for load in displaced if not table.is_intact(load)]:
+                raise FileNotFoundError(f"{table.name} no longer has the files of {lost}, which {day} held at {moment}")
+            # A load that has been rewritten, and has no arrival on record, goes only if its whole day does.
+            unknown = moment if displaced else min(shown, default=datetime.max)
+            undone = [load.number for load in table.standing(day) if min(arrivals(load), default=unknown) > moment]
+            rollbacks.append(_Rollback(table, day, undone, displaced))
+    return rollbacks
+
+
+def _reloads_after(table: DailyTable, day: date, moment: datetime) -> list[Load]:
+    expiry = max((load.number for load in table.history(day) if load.is_upkeep and load.name == EXPIRED), default=0)
+    corrections = [load for load in table.standing(day) if load.is_correction and load.number > expiry]
+    return [load for load in corrections if (arrival_of(load) or moment) > moment]
+
+
+def _roll_back(rollback: _Rollback, moment: datetime) -> None:
+    table, day = rollback.table, rollback.day
+    reinstated = table.read_day(day, rollback.displaced)
+    for supplier in table.properties.get(_PURGED, []):
+        reinstated = reinstated.where(~_names_supplier(supplier))
+    rows = table.read_day(day).unionByName(reinstated).where(F.col("loaded_at") <= timestamp_literal(moment))
+    table.replace(rows, "restored", [day], {"undone": rollback.undone})
 
 
 def _row_counts(lake: Lake) -> dict[tuple[str, str, date | None], int]:

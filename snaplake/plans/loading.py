@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from itertools import groupby
@@ -12,13 +11,13 @@ from pyspark.sql import functions as F
 
 from snaplake.functions.days import midnight, timestamp_literal, to_micros, utc_now
 from snaplake.lake import Lake
-from snaplake.lake.daily_table import Load, Notes
-from snaplake.operators.snapshots import one_load, snapshot
+from snaplake.lake.loads import Load, Notes
+from snaplake.operators.snapshots import one_load
 from snaplake.schemas import BILLS, COMPONENTS, QUOTES, SOURCES, Source
-from snaplake.session import side_by_side
-from snaplake.sources.extracts import read_extracts, require_extracts
+from snaplake.session import side_by_side, temporary_folder
+from snaplake.sources.extracts import Extract, require_extracts, write_parquet
 from snaplake.sources.files import Files
-from snaplake.sources.staging import Delivery, finished_deliveries, origin_of, staged_folder
+from snaplake.sources.staging import Delivery, finished_deliveries, origin_of, receipt_for, staged_folder
 from snaplake.store import open_store, read_history
 
 _RELOAD = "reload"
@@ -39,8 +38,10 @@ def load_staged(lake: Lake, source: Source, folder: str, day: date, loaded_at: d
 
 def load_day(lake: Lake, source: Source, day: date) -> None:
     """Append whatever has been staged for a day, and finished, that the day does not have yet."""
-    for delivery in finished_deliveries(lake.files, staged_folder(lake.root, source.name, day)):
+    table = lake.table(source)
+    for delivery in finished_deliveries(lake.files, staged_folder(lake.root, source.name, day), table.receipts(day)):
         _load_delivery(lake, source, delivery, day)
+        table.acknowledge({day: [receipt_for(lake.files, delivery.files)]})
 
 
 def files_to_load(lake: Lake, delivery: Delivery, taken: set[str]) -> list[str]:
@@ -51,17 +52,15 @@ def files_to_load(lake: Lake, delivery: Delivery, taken: set[str]) -> list[str]:
     return [] if known else [path for path in delivery.files if origin_of(lake.files, path) not in taken]
 
 
-def load_of(lake: Lake, paths: Sequence[str], loaded_at: datetime) -> tuple[str, dict]:
-    """The name and notes of the load that takes in these files."""
-    origins = sorted(origin_of(lake.files, path) for path in paths)
-    name = hashlib.sha256("\n".join(origins).encode()).hexdigest()[:20]
-    return f"staged.{name}", {"origins": origins, "loaded_at": loaded_at.isoformat()}
+def notes_for(lake: Lake, paths: Sequence[str], loaded_at: datetime) -> Notes:
+    """The notes of a load that takes in these files."""
+    return {"origins": sorted(origin_of(lake.files, path) for path in paths), "loaded_at": loaded_at.isoformat()}
 
 
-def arrival_of(load: Load, notes: Notes) -> datetime | None:
+def arrival_of(load: Load) -> datetime | None:
     """When a staged, reloaded or imported load arrived; None for any other."""
-    if "loaded_at" in notes:
-        return datetime.fromisoformat(notes["loaded_at"])
+    if "loaded_at" in load.notes:
+        return datetime.fromisoformat(load.notes["loaded_at"])
     return datetime(1970, 1, 1) + timedelta(microseconds=int(load.name)) if load.name.lstrip("-").isdigit() else None
 
 
@@ -74,14 +73,12 @@ def reload_day(
     the files it came from, which will not be loaded again.
     """
     table = lake.table(source)
-    arrivals = (noted["loaded_at"] for noted in table.standing(day).values() if "loaded_at" in noted)
-    if any(datetime.fromisoformat(arrival) >= loaded_at for arrival in arrivals):
+    if any(arrival >= loaded_at for arrival in filter(None, map(arrival_of, table.standing(day)))):
+        return False
+    undated = [load for load in table.loads(day) if arrival_of(load) is None]
+    if undated and not table.read_day(day, undated).where(F.col("loaded_at") >= timestamp_literal(loaded_at)).isEmpty():
         return False
-    if table.loads(day):
-        as_new = snapshot(table.read(), day).where(F.col("loaded_at") >= timestamp_literal(loaded_at))
-        if not as_new.isEmpty():
-            return False
-    table.replace(_stamped(rows, day, loaded_at), _RELOAD, [day], load_of(lake, paths, loaded_at)[1])
+    table.replace(_stamped(rows, day, loaded_at), _RELOAD, [day], notes_for(lake, paths, loaded_at))
     return True
 
 
@@ -90,7 +87,10 @@ def reload_extracts(lake: Lake, source: Source, day: date) -> None:
     paths = require_extracts(lake.files, source.name, day)
     staged = finished_deliveries(lake.files, staged_folder(lake.root, source.name, day))
     outdated = [path for delivery in staged if delivery.extracts for path in delivery.files]
-    reload_day(lake, source, read_extracts(lake.spark, paths, source.schema), day, utc_now(), paths + outdated)
+    with temporary_folder(lake.spark) as folder:
+        write_parquet([Extract(lake.spark, lake.files, path) for path in paths], source.schema, folder)
+        rows = lake.spark.read.schema(source.schema).parquet(folder)
+        reload_day(lake, source, rows, day, utc_now(), paths + outdated)
 
 
 def import_history(lake: Lake, folder: str, sources: Sequence[Source] = SOURCES) -> None:
@@ -140,8 +140,9 @@ def _load_delivery(
     table = lake.table(source)
     if paths := files_to_load(lake, delivery, table.origins(day)):
         loaded_at = loaded_at or delivery.finished_at or utc_now()
-        name, notes = load_of(lake, paths + _extracts_in(lake, delivery), loaded_at)
-        table.append(_stamped(lake.spark.read.parquet(*paths), day, loaded_at), name, {name: notes})
+        origins = paths + _extracts_in(lake, delivery)
+        name, notes = f"staged.{receipt_for(lake.files, origins)}", notes_for(lake, origins, loaded_at)
+        table.append(_stamped(lake.spark.read.parquet(*paths), day, loaded_at), name, lambda _: notes)
 
 
 def _extracts_in(lake: Lake, delivery: Delivery) -> list[str]:

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snaplake.functions.days import utc_now
 from snaplake.lake import DailyTable, Lake
-from snaplake.lake.daily_table import COMPACTED, EXPIRED
+from snaplake.lake.loads import COMPACTED, EXPIRED
 from snaplake.operators.reshape import union_all
-from snaplake.operators.snapshots import snapshot
 from snaplake.plans.loading import import_history
 from snaplake.schemas import SOURCES, Source
 from snaplake.session import constant_rows, side_by_side
@@ -20,6 +20,9 @@ from snaplake.sources.staging import DATA_FILES
 KEPT_DAYS = 3
 FILE_BYTES = 256 * 1024 * 1024
 
+# A write that has not been committed after this long was killed.
+LONGEST_WRITE = timedelta(days=3)
+
 
 def compact_day(lake: Lake, source: Source, day: date, file_bytes: int = FILE_BYTES) -> bool:
     """Rewrite a day into even files of about `file_bytes`, if that makes them fewer. Returns whether it did."""
@@ -30,7 +33,7 @@ def compact_day(lake: Lake, source: Source, day: date, file_bytes: int = FILE_BY
     if len(sizes) <= wanted or [load.name for load in loads] == [COMPACTED]:
         return False
     # Dealing the rows out in turn gives even files whatever the ids; sorting each lets it compress well again.
-    dealt = snapshot(table.read(), day).repartition(wanted)
+    dealt = table.read_day(day).repartition(wanted)
     table.replace(dealt.sortWithinPartitions("ingest_date", source.key), COMPACTED)
     return True
 
@@ -64,15 +67,14 @@ def reclaimable_files(lake: Lake) -> list[str]:
     """Patterns for the data files that no table shows any more.
 
     The lake does not delete what earlier runs wrote; hand this list to the storage's own clean-up once running
-    queries have ended. The folders themselves should stay, as the record that their loads were taken in.
+    queries have ended. A reload whose predecessor has been removed can no longer be undone.
     """
-    folders = []
+    patterns = []
     for table in lake.attach():
+        patterns += [f"{folder}/{DATA_FILES}" for folder in table.superseded() if lake.files.names(folder)]
         if isinstance(table, DailyTable):
-            folders += [table.folder(load) for load in table.superseded()]
-        else:
-            folders += table.superseded()
-    return [f"{folder}/{DATA_FILES}" for folder in folders if lake.files.sizes(folder)]
+            patterns += [f"{folder}/*" for folder in table.abandoned(utc_now() - LONGEST_WRITE)]
+    return patterns
 
 
 def expire_and_compact_lake(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

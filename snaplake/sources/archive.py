@@ -36,6 +36,10 @@ class Archive:
         per_day = self.history(source).groupBy("ingest_date").agg(F.count("*"), F.max("loaded_at")).collect()
         return {day: f"{rows} rows until {arrival}" for day, rows, arrival in per_day}
 
+    def withdrawn_days(self, source: Source) -> list[date]:
+        """An archive keeps no record of corrections, so a day that leaves it counts as expired."""
+        return []
+
     def current(self, source: Source) -> DataFrame:
         return snapshot(self.history(source), day_in_force(self.days(source))).select(source.columns)
 

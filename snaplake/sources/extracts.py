@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+import math
 import re
+from collections.abc import Sequence
 from datetime import date
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from snaplake.functions.parsing import TYPE_NAMES, csv_fields, inferred_type, is_blank, parse_as
+from snaplake.functions.parsing import csv_fields, fitting_types, is_blank, narrowest_type, parse_as, split_fields
 from snaplake.operators.reshape import union_all
-from snaplake.sources.files import Files
+from snaplake.session import side_by_side
+from snaplake.sources.files import FINISHED, UNMARKED, Files
 
 LANDING = "landing"
 
-_TYPES_BY_NAME = {name: data_type for data_type, name in TYPE_NAMES.items()}
+# Written first into an extract that is exported from a lake.
+EXPORT_FILE = "_export.json"
+
+# Reading a part's first line is mostly waiting for the storage, so many parts are opened at a time.
+_PARTS_PER_THREAD = 32
+_MOST_THREADS = 64
 
 
 def landing_days(files: Files) -> list[date]:
@@ -42,54 +51,78 @@ class Extract:
     Fields are read as untrimmed text and found by their exact header name, never by position, so an extract
     whose columns were reordered is still read correctly. Of a repeated name the first counts. Lines of nothing
     but spaces are skipped, empty and missing fields are null, surplus fields are dropped, and `NA` is ordinary text.
+
+    Opening an extract reads the first line of each part, and starts no job. A scan cannot tell which line of a part
+    came first, so it leaves out all that equal the header and counts them on the way. Any beyond one per part were
+    rows, which can be made again from the header.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        lines = spark.read.text(path).where(~is_blank(F.col("value")))
-        in_first_split = F.col("_metadata.file_block_start") == 0
-        first_lines = lines.where(in_first_split).select("value", csv_fields(F.col("value"))).take(1)
+    def __init__(self, spark: SparkSession, files: Files, path: str) -> None:
+        if is_unfinished_export(files, path):
+            raise ValueError(f"the export to {path} has not finished")
+        self._lines = spark.read.text(path)
+        parts = list(map(unquote, self._lines.inputFiles()))
+        workers = min(math.ceil(len(parts) / _PARTS_PER_THREAD), _MOST_THREADS)
+        first_lines = list(filter(None, side_by_side(spark, files.first_line, parts, workers)))
         if not first_lines:
             raise ValueError(f"{path} has no header line")
-        header_line, self.header = first_lines[0]
-        # Lines have no numbers, so all that could be a part's header go, and those that were not are put back.
-        like_header = in_first_split & (F.col("value") == header_line)
-        parts = lines.where(in_first_split).groupBy("_metadata.file_path")
-        per_part = parts.agg(F.first(like_header).alias("has_header"), F.count_if(like_header).alias("found"))
-        all_have_it, surplus = per_part.agg(F.bool_and("has_header"), F.sum(F.col("found") - 1)).first()
-        if not all_have_it:
+        if len(set(first_lines)) > 1:
             raise ValueError(f"the parts of {path} do not all start with the same header")
-        body = lines.where(~like_header).select("value")
-        if surplus:
-            body = body.union(spark.range(surplus).select(F.lit(header_line)))
-        # As a plain column, the split would be repeated for every field.
-        self._rows = body.select(F.explode(F.array(csv_fields(F.col("value")))).alias("fields"))
-
-    def typed(self, schema: StructType) -> DataFrame:
-        """The rows in a given schema. A value that does not fit its type is null, and its row stays."""
-        return self._rows.select(
-            *[parse_as(self._text(field.name), field.dataType).alias(field.name) for field in schema]
-        )
+        self.path = path
+        self.header = split_fields(first_lines[0].decode(errors="replace"))
+        self._parts = len(first_lines)
+        self._header_line = F.lit(first_lines[0]).cast("string")
+        self._like_header = F.col("value") == self._header_line
 
-    def inferred(self) -> DataFrame:
-        """The rows with each column in the narrowest type that fits all its values, which costs one more pass.
+    def infer_schema(self) -> StructType:
+        """Each column in the narrowest type that fits all its values, found in one scan.
 
-        Each column's metadata records its `header` name, from which its own may have had to differ.
+        A column's metadata records its `header` name, from which its own may have had to differ.
         """
         headers = list(dict.fromkeys(self.header))
-        texts = self._rows.select(*[self._text(header).alias(f"text_{n}") for n, header in enumerate(headers)])
-        types = texts.agg(*[inferred_type(F.col(name)) for name in texts.columns]).first()
-        return self._rows.select(
-            *[
-                parse_as(self._text(header), _TYPES_BY_NAME[found]).alias(name, metadata={"header": header})
-                for header, name, found in zip(headers, _column_names(headers), types)
+        fitting = {f"fitting_{number}": fitting_types(self._text(header)) for number, header in enumerate(headers)}
+        types = (
+            _with_fields(self._lines)
+            .groupBy(self._like_header.alias("like_header"))
+            .agg(F.count("*").alias("lines"), *[bits.alias(name) for name, bits in fitting.items()])
+            .where(f"NOT like_header OR lines > {self._parts}")
+            .select(*fitting)
+            .collect()
+        )
+        return StructType(
+            [
+                StructField(name, narrowest_type(row[number] for row in types), metadata={"header": header})
+                for number, (header, name) in enumerate(zip(headers, _column_names(headers)))
             ]
         )
 
+    def scan(self, schema: StructType, tally: Observation) -> DataFrame:
+        """The rows that differ from the header. A value that does not fit its type is null, and its row stays."""
+        counted = self._lines.observe(tally, F.count_if(self._like_header).alias("lines"))
+        return self._typed(counted.where(~self._like_header), schema)
+
+    def left_out(self, schema: StructType, tally: Observation) -> DataFrame | None:
+        """The rows that a finished `scan` took for headers, if there were any."""
+        surplus = tally.get["lines"] - self._parts
+        if surplus < 0:
+            raise ValueError(f"{self.path} has changed while it was being read")
+        if not surplus:
+            return None
+        return self._typed(self._lines.sparkSession.range(surplus).select(self._header_line.alias("value")), schema)
+
+    def _typed(self, lines: DataFrame, schema: StructType) -> DataFrame:
+        def typed(field: StructField) -> Column:
+            value = parse_as(self._text(field.metadata.get("header", field.name)), field.dataType)
+            return value.alias(field.name, metadata=field.metadata or None)
+
+        return _with_fields(lines).select(*map(typed, schema))
+
     def _text(self, name: str) -> Column:
-        if name not in self.header:
-            return F.lit(None).cast("string")
-        text = F.get("fields", self.header.index(name))
-        return F.when(text != "", text)
+        return F.expr(f"nullif(get(fields, {self.header.index(name)}), '')" if name in self.header else "string(NULL)")
+
+
+def is_unfinished_export(files: Files, path: str) -> bool:
+    return files.exists(f"{path}/{EXPORT_FILE}") and not files.exists(f"{path}/{FINISHED}")
 
 
 def require_extracts(files: Files, source: str, day: date) -> list[str]:
@@ -99,14 +132,26 @@ def require_extracts(files: Files, source: str, day: date) -> list[str]:
     return paths
 
 
-def read_extracts(spark: SparkSession, paths: list[str], schema: StructType | None) -> DataFrame:
-    """The rows of all the extracts, in the given schema or else in the one inferred from the values."""
-    extracts = [Extract(spark, path) for path in paths]
-    if schema is not None:
-        return union_all(extract.typed(schema) for extract in extracts)
-    if len(extracts) > 1:
-        raise ValueError(f"several extracts need a schema to be read as one: {', '.join(paths)}")
-    return extracts[0].inferred()
+def write_parquet(extracts: Sequence[Extract], schema: StructType | None, folder: str) -> None:
+    """Add the rows of all the extracts to a folder, in one scan, or in two if the schema has to be inferred."""
+    if schema is None:
+        if len(extracts) > 1:
+            raise ValueError(f"several extracts need a schema to be read as one: {[each.path for each in extracts]}")
+        schema = extracts[0].infer_schema()
+
+    def write(parts: list[DataFrame]) -> None:
+        union_all(parts).write.options(**UNMARKED).parquet(folder, mode="append")
+
+    tallies = {extract: Observation() for extract in extracts}
+    write([extract.scan(schema, tally) for extract, tally in tallies.items()])
+    left_out = (extract.left_out(schema, tally) for extract, tally in tallies.items())
+    if further := [rows for rows in left_out if rows is not None]:
+        write(further)
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    # As a plain column, the split would be repeated for every field.
+    return lines.where(~is_blank(F.col("value"))).withColumn("fields", F.explode(F.array(csv_fields(F.col("value")))))
 
 
 def _column_names(header: list[str]) -> list[str]:

@@ -14,6 +14,10 @@ from typing import Any
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+# The empty file that marks a folder as finished, and the option with which Spark leaves writing it to the caller.
+FINISHED = "_SUCCESS"
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _HIDDEN = ("_", ".")
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
@@ -66,7 +70,7 @@ class Files:
             return []
         # Joined in the JVM, so that the number of calls into it does not grow with the folder.
         paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(path))
-        joined = self._class("org.apache.commons.lang3.StringUtils").join(paths, "\0")
+        joined = self._class("scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(name for name in map(base_name, joined.split("\0")) if name and not name.startswith(_HIDDEN))
 
     def folders(self, folder: str) -> list[str]:
@@ -76,6 +80,10 @@ class Files:
     def qualified(self, path: str) -> str:
         return self._system.makeQualified(self._path(path)).toString()
 
+    def address(self, path: str) -> str:
+        """The path as a URI, in which form a scan reports it."""
+        return self._path(path).toUri().toString()
+
     def modified_at(self, path: str) -> datetime:
         """When a file was last written, in UTC."""
         since_1970 = self._system.getFileStatus(self._path(path)).getModificationTime()
@@ -139,16 +147,6 @@ class Files:
         self.make_folder(parent_of(target))
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
-        if source in self._own:
-            self._own.remove(source)
-            self._own.add(target)
-
-    @contextmanager
-    def draft(self, folder: str) -> Iterator[str]:
-        """A fresh hidden path in `folder`. Whatever has not been moved out of it is discarded at the end."""
-        with self.new_folder(f"{folder}/_draft-{unique_name()}") as draft:
-            yield draft
-        self.discard(draft)
 
     @contextmanager
     def new_folder(self, folder: str) -> Iterator[str]:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import uuid
+import hashlib
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
 from fnmatch import fnmatch
@@ -17,13 +18,12 @@ from snaplake.operators.profiling import profile_columns
 from snaplake.operators.reshape import union_all
 from snaplake.schemas import Source
 from snaplake.session import constant_rows
-from snaplake.sources.extracts import first_landing_day, read_extracts, require_extracts
-from snaplake.sources.files import Files, base_name, parent_of
+from snaplake.sources.extracts import Extract, first_landing_day, require_extracts, write_parquet
+from snaplake.sources.files import FINISHED, Files, base_name, parent_of, unique_name
 
 STAGING = "staging"
 DATA_FILES = "*.parquet"
 
-_MARKER = "_SUCCESS"
 _EXTRACTS_FILE = "_extracts.json"
 
 STAGED_COLUMNS = (
@@ -44,11 +44,13 @@ class Delivery:
     @classmethod
     def at(cls, files: Files, folder: str) -> Delivery:
         folder = files.qualified(folder)
+        if _was_cut_short(files, folder):
+            raise ValueError(f"the conversion into {folder} has not finished")
         return cls(
             folder,
             [f"{folder}/{name}" for name in files.names(folder) if fnmatch(name, DATA_FILES)],
             files.read_json(f"{folder}/{_EXTRACTS_FILE}", []),
-            files.modified_at(f"{folder}/{_MARKER}") if is_complete(files, folder) else None,
+            files.modified_at(f"{folder}/{FINISHED}") if is_complete(files, folder) else None,
         )
 
 
@@ -60,10 +62,22 @@ def staged_days(files: Files) -> list[date]:
     return sorted(filter(None, map(load_folder_day, files.names(f"{files.root}/{STAGING}"))))
 
 
-def finished_deliveries(files: Files, folder: str) -> list[Delivery]:
-    """The folder, and the further loads in folders below it, as far as their writers have finished them."""
-    own = [Delivery.at(files, folder)] if is_complete(files, folder) else []
-    return own + [delivery for below in files.folders(folder) for delivery in finished_deliveries(files, below)]
+def finished_deliveries(files: Files, folder: str, receipts: Collection[str] = ()) -> list[Delivery]:
+    """The folder, and the further loads in folders below it, as far as their writers have finished them.
+
+    A folder whose files have one of the `receipts` is passed over, for the price of listing it.
+    """
+    paths = [f"{folder}/{name}" for name in files.names(folder)]
+    data = {path for path in paths if fnmatch(base_name(path), DATA_FILES)}
+    is_new = receipt_for(files, data) not in receipts and is_complete(files, folder)
+    below = [path for path in paths if path not in data and files.is_folder(path)]
+    own = [Delivery.at(files, folder)] if is_new else []
+    return own + [delivery for path in below for delivery in finished_deliveries(files, path, receipts)]
+
+
+def receipt_for(files: Files, paths: Iterable[str]) -> str:
+    """A short name for exactly this set of files."""
+    return hashlib.sha256("\n".join(sorted(origin_of(files, path) for path in paths)).encode()).hexdigest()[:20]
 
 
 def origin_of(files: Files, path: str) -> str:
@@ -95,26 +109,33 @@ def stage_day(spark: SparkSession, root: str, source: Source, day: date) -> str:
 
 
 def stage_extracts(spark: SparkSession, files: Files, paths: list[str], schema: StructType | None, folder: str) -> str:
-    """Convert extracts into a new folder, which appears complete and says what it was made from."""
-    if files.exists(folder):
-        raise FileExistsError(folder)
-    writer = read_extracts(spark, paths, schema).write
-    with files.draft(f"{files.root}/{STAGING}") as draft:
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(draft)
-        files.write_json(f"{draft}/{_EXTRACTS_FILE}", [origin_of(files, path) for path in paths])
-        files.move(draft, folder)
+    """Convert extracts into a new folder, which says what it was made from and is marked as finished last.
+
+    If that fails, the folder is removed. What a killed run has left of it is set aside.
+    """
+    if _was_cut_short(files, folder):
+        set_aside_if_unfinished(files, folder)
+    with files.new_folder(folder):
+        extracts = [Extract(spark, files, path) for path in paths]
+        files.write_json(f"{folder}/{_EXTRACTS_FILE}", [origin_of(files, path) for path in paths])
+        write_parquet(extracts, schema, folder)
+        files.write_text(f"{folder}/{FINISHED}", "")
     return folder
 
 
+def _was_cut_short(files: Files, folder: str) -> bool:
+    return files.exists(f"{folder}/{_EXTRACTS_FILE}") and not is_complete(files, folder)
+
+
 def is_complete(files: Files, folder: str) -> bool:
     """Whether the job that wrote the folder finished."""
-    return files.exists(f"{folder}/{_MARKER}")
+    return files.exists(f"{folder}/{FINISHED}")
 
 
 def set_aside_if_unfinished(files: Files, folder: str) -> None:
     """Free the name of a half-written folder, such as another tool may leave, and keep its files for inspection."""
     if files.exists(folder) and not is_complete(files, folder):
-        files.move(folder, f"{parent_of(folder)}/_unfinished-{base_name(folder)}-{uuid.uuid4().hex}")
+        files.move(folder, f"{parent_of(folder)}/_unfinished-{base_name(folder)}-{unique_name()}")
 
 
 def read_staged(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,8 +91,8 @@ all_rows AS (
 -- The landing files and their nonblank lines, split into fields.
 headers AS (
     SELECT *, [
-        if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f)
-        FOR f IN regexp_extract_all(header || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
+        if(f LIKE '"%"', regexp_replace(f[2:-2], '\\(["\\])|"(")', '\1\2', 'g'), f)
+        FOR f IN regexp_extract_all(header || ',', '("(?:[^"\\]|""|\\.)*"|"(?:[^"]|"")*"|[^,]*),', 1)
     ] AS names
     FROM landing_files
 ),
@@ -101,8 +101,8 @@ header_columns AS (
 ),
 split_lines AS (
     SELECT *, [
-        nullif(if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f), '')
-        FOR f IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
+        nullif(if(f LIKE '"%"', regexp_replace(f[2:-2], '\\(["\\])|"(")', '\1\2', 'g'), f), '')
+        FOR f IN regexp_extract_all(line || ',', '("(?:[^"\\]|""|\\.)*"|"(?:[^"]|"")*"|[^,]*),', 1)
     ] AS fields
     FROM landing_lines JOIN headers USING (file_id) WHERE trim(line, ' ') != ''
 ),

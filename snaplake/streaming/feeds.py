@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snaplake.lake import DailyTable, Lake
-from snaplake.lake.daily_table import Load
+from snaplake.lake.loads import Load
 from snaplake.schemas import Source
 from snaplake.sources.file_streams import stream_files
-from snaplake.sources.files import any_of
+from snaplake.sources.files import any_of, base_name
+from snaplake.sources.manifest import Manifest
 from snaplake.store import Store
 
 
@@ -41,10 +42,12 @@ def open_feed(store: Store, source: Source, lake: Lake, stream: str) -> Feed:
     if not isinstance(store, Lake):
         return Feed(store.stream(source))
     table = store.table(source)
-    start_file = f"{lake.root}/checkpoints/{stream}.{source.name}.json"
-    if not lake.files.exists(start_file):
-        lake.files.write_json(start_file, {str(day): _first_held(table, day) for day in table.known_days()})
-    starts = lake.files.read_json(start_file)
+    folder = f"{lake.root}/checkpoints/{stream}.{source.name}"
+    starts = Manifest(lake.files, folder)
+    if not starts.version:
+        held = {str(day): _first_held(table, day) for day in table.known_days()}
+        # A stream from before the manifest has its start in a file.
+        starts.commit(lake.files.read_json(f"{folder}.json", held))
 
     loads, corrections = [], {}
     for day in table.known_days():
@@ -79,11 +82,13 @@ def _stream_loads(store: Lake, source: Source, loads: list[Load]) -> DataFrame:
     table, schema = store.table(source), source.history_schema
     folders = [table.folder(load) for load in loads]
     stored = StructType([column for column in schema if column.name != table.day_column])
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
+    below_table = F.substring_index("_metadata.file_path", f"/{base_name(table.location)}/", -1)
+    folder = F.replace(below_table, F.concat(F.lit("/"), "_metadata.file_name"))
+    day = F.substring(F.substring_index("folder", f"{table.day_column}=", -1), 1, 10)
     return (
         stream_files(store.spark, any_of(table.location, folders), stored)
         .withColumn("folder", folder)
-        .where(F.col("folder").isin([path.removeprefix(f"{table.location}/") for path in folders]))
-        .withColumn(table.day_column, F.substring("folder", len(table.day_column) + 2, 10).cast("date"))
+        .where(F.col("folder").isin([load.folder for load in loads]))
+        .withColumn(table.day_column, day.cast("date"))
         .select(schema.names)
     )

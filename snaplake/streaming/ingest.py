@@ -5,50 +5,47 @@ from __future__ import annotations
 from collections import defaultdict
 from datetime import date
 from functools import partial
-from urllib.parse import unquote
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.cleaning import slot_rows
 from snaplake.functions.values import is_filled
-from snaplake.lake import Lake
-from snaplake.lake.daily_table import LOAD_ID
-from snaplake.plans.loading import files_to_load, load_of
+from snaplake.lake import DailyTable, Lake
+from snaplake.lake.loads import Notes
+from snaplake.plans.loading import files_to_load, notes_for
 from snaplake.schemas import ASSEMBLY, BILLS, COMPONENT, SOURCES, Source
 from snaplake.session import constant_rows, side_by_side
 from snaplake.sources import staging
 from snaplake.sources.file_streams import stream_files
-from snaplake.sources.files import any_of, base_name
+from snaplake.sources.files import any_of, unique_name
 from snaplake.sources.landing import LINES_SCHEMA, named_fields, read_landing_files, stream_landing_lines, typed_fields
+from snaplake.sources.manifest import Manifest
 from snaplake.streaming.runner import batch_name, run_available
 
 SLOTS_TABLE = "bill_slots"
 
-# The staged files that a table lacks, by their path below the staging folder, each with its day and delivery.
-_Waiting = dict[str, tuple[date, staging.Delivery]]
+
+class _Waiting(NamedTuple):
+    """The `paths` of a delivery that its day still lacks."""
+
+    day: date
+    delivery: staging.Delivery
+    paths: list[str]
 
 
 def load_new_staged(lake: Lake) -> None:
     """Append every finished staged load not yet seen to its source's lake table, under the day of its folder.
 
     A further load for a day may be put in a folder below that day's, and adds to the day. However its files are
-    batched, a folder is one load, stamped with the time it was finished. The daily run keeps the same record of
-    loaded files, so the two may be mixed.
-    """
+    batched, a folder is one load, stamped with the time it was finished.
 
-    def load(source: Source) -> None:
-        table = lake.table(source).create(source.history_schema)
-        waiting = _waiting_files(lake, source)
-        if waiting:
-            pattern = any_of(f"{lake.root}/{staging.STAGING}", sorted({each.folder for _, each in waiting.values()}))
-            staged = stream_files(lake.spark, pattern, source.schema, pathGlobFilter=staging.DATA_FILES)
-            rows = staged.withColumn("file", F.col("_metadata.file_path"))
-            # A restore makes files wait again that the stream has seen, so each correction starts a new checkpoint.
-            name = f"staged_{source.name}.{table.corrections()}"
-            run_available(lake, name, rows, partial(_append_files, lake, source, waiting))
-
-    side_by_side(lake.spark, load, SOURCES)
+    The table's manifest has a receipt for each folder that is in, so an old folder costs one listing and nothing
+    else. Each batch records its files together with its rows. That record, which the daily run shares, is what a
+    run resumes from, so the stream's checkpoint lasts for one run and does not grow with the history.
+    """
+    side_by_side(lake.spark, partial(_load_source, lake), SOURCES)
 
 
 def stream_landing_bill_slots(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -61,6 +58,12 @@ def stream_landing_bill_slots(spark: SparkSession, folder: str, root: str | None
     bill_days = {file_id: day for file_id, source, day in listed if source == BILLS.name}
     known_files = F.col("file_id").isin([file.file_id for file in listed])
     early_folder = f"{lake.root}/checkpoints/{SLOTS_TABLE}.early"
+    set_aside = Manifest(lake.files, early_folder)
+    if not set_aside.version:
+        # A stream from before the manifest has each batch's list in that batch's folder.
+        names = lake.files.names(early_folder)
+        lists = [lake.files.read_json(f"{early_folder}/{name}/_listed.json") for name in names]
+        set_aside.commit({name: {"folder": name, "listed": ids} for name, ids in zip(names, lists)})
 
     def slots(lines: DataFrame, *keep: str) -> DataFrame:
         named = named_fields(lines.where(F.col("file_id").isin(list(bill_days))), files)
@@ -75,19 +78,17 @@ def stream_landing_bill_slots(spark: SparkSession, folder: str, root: str | None
 
     def append(batch: DataFrame, batch_id: int) -> None:
         # What a batch sets aside is settled first, so a replay leaves out the same files even if they are listed now.
-        early = f"{early_folder}/{batch_id}"
-        if not lake.files.exists(early):
-            with lake.files.draft(early_folder) as draft:
-                batch.where(~known_files).write.parquet(draft)
-                lake.files.write_json(f"{draft}/_listed.json", list(bill_days))
-                lake.files.move(draft, early)
-        in_time = batch.where(F.col("file_id").isin(lake.files.read_json(f"{early}/_listed.json")))
+        if str(batch_id) not in set_aside:
+            with lake.files.new_folder(f"{early_folder}/{(early := unique_name())}") as path:
+                batch.where(~known_files).write.parquet(path)
+            set_aside.commit({str(batch_id): {"folder": early, "listed": list(bill_days)}})
+        in_time = batch.where(F.col("file_id").isin(set_aside[str(batch_id)]["listed"]))
         table.append(slots(in_time), batch_name(SLOTS_TABLE, batch_id))
 
     run_available(lake, SLOTS_TABLE, stream_landing_lines(spark, folder), append)
-    for early in lake.files.folders(early_folder):
-        prefix = f"early.{base_name(early)}."
-        late = bill_days.keys() - lake.files.read_json(f"{early}/_listed.json")
+    for batch_id, entry in set_aside.items():
+        prefix, early = f"early.{batch_id}.", f"{early_folder}/{entry['folder']}"
+        late = bill_days.keys() - entry["listed"]
         due = [file_id for file_id in late if not table.has_load(bill_days[file_id], f"{prefix}{file_id}")]
         lines = spark.read.schema(LINES_SCHEMA).parquet(early).where(F.col("file_id").isin(due))
         if due and not lines.isEmpty():
@@ -95,33 +96,47 @@ def stream_landing_bill_slots(spark: SparkSession, folder: str, root: str | None
     return table.read().select(schema.names)
 
 
-def _below_staging(path: str) -> str:
-    return path.rpartition(f"/{staging.STAGING}/")[2]
-
-
-def _waiting_files(lake: Lake, source: Source) -> _Waiting:
-    waiting = {}
-    for day in staging.staged_days(lake.files):
-        taken = lake.table(source).origins(day)
-        for delivery in staging.finished_deliveries(lake.files, staging.staged_folder(lake.root, source.name, day)):
-            waiting |= {_below_staging(path): (day, delivery) for path in files_to_load(lake, delivery, taken)}
-    return waiting
-
-
-def _append_files(lake: Lake, source: Source, waiting: _Waiting, batch: DataFrame, batch_id: int) -> None:
-    """Add one load for each folder in the batch. A replay finds its files no longer waiting."""
-    by_folder = defaultdict(dict)
-    for (address,) in batch.select("file").distinct().collect():
-        if (path := _below_staging(unquote(address))) in waiting:
-            by_folder[waiting[path][1].folder][path] = address
-    stamps, notes = [], {}
-    for addresses in by_folder.values():
-        day, delivery = waiting[min(addresses)]
-        paths = [f"{lake.root}/{staging.STAGING}/{path}" for path in addresses]
-        name, noted = load_of(lake, paths, delivery.finished_at)
-        notes[name] = noted
-        stamp = {LOAD_ID: name, "ingest_date": day, "loaded_at": delivery.finished_at.isoformat()}
-        stamps += [{"file": address, **stamp} for address in addresses.values()]
-    columns = f"file string, {LOAD_ID} string, ingest_date date, loaded_at timestamp_ntz"
-    stamped = batch.join(F.broadcast(constant_rows(batch.sparkSession, stamps, columns)), "file")
-    lake.table(source).append(stamped, F.col(LOAD_ID), notes)
+def _load_source(lake: Lake, source: Source) -> None:
+    files, table = lake.files, lake.table(source).create(source.history_schema)
+    waiting, receipts = {}, defaultdict(list)
+    for day in staging.staged_days(files):
+        folder = staging.staged_folder(lake.root, source.name, day)
+        deliveries = staging.finished_deliveries(files, folder, table.receipts(day))
+        taken = table.origins(day) if deliveries else set()
+        for delivery in deliveries:
+            receipts[day].append(staging.receipt_for(files, delivery.files))
+            if paths := files_to_load(lake, delivery, taken):
+                waiting[staging.receipt_for(files, paths)] = _Waiting(day, delivery, paths)
+    if waiting:
+        pattern = any_of(f"{lake.root}/{staging.STAGING}", [each.delivery.folder for each in waiting.values()])
+        staged = stream_files(lake.spark, pattern, source.schema, pathGlobFilter=staging.DATA_FILES)
+        rows = staged.withColumn("address", F.substring_index("_metadata.file_path", f"/{staging.STAGING}/", -1))
+        stream = f"staged_{source.name}.{unique_name()}"
+        with files.new_folder(f"{lake.root}/checkpoints/{stream}") as checkpoint:
+            run_available(lake, stream, rows, partial(_append_batch, lake, table, waiting))
+        files.discard(checkpoint)
+    table.acknowledge(receipts)
+
+
+def _append_batch(lake: Lake, table: DailyTable, waiting: dict[str, _Waiting], batch: DataFrame, batch_id: int) -> None:
+    """Add one load for each folder in the batch. Which files the batch holds is observed while they are written."""
+    listed = [(key, path) for key, each in waiting.items() for path in each.paths]
+    stamps = (
+        {
+            "address": lake.files.address(path).rpartition(f"/{staging.STAGING}/")[2],
+            "file": number,
+            "load": batch_name(f"staged.{key}", batch_id),
+            "ingest_date": waiting[key].day,
+            "loaded_at": waiting[key].delivery.finished_at.isoformat(),
+        }
+        for number, (key, path) in enumerate(listed)
+    )
+    columns, seen = "address string, file int, load string, ingest_date date, loaded_at timestamp_ntz", Observation()
+    stamped = batch.join(F.broadcast(constant_rows(batch.sparkSession, stamps, columns)), "address")
+
+    def notes(load: str) -> Notes:
+        own = load.split(".")[1]
+        paths = [path for key, path in (listed[number] for number in seen.get["files"]) if key == own]
+        return notes_for(lake, paths, waiting[own].delivery.finished_at)
+
+    table.append(stamped.observe(seen, F.collect_set("file").alias("files")), F.col("load"), notes)

@@ -5,12 +5,13 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.lake import DailyTable, Lake
-from snaplake.session import cut_lineage
+from snaplake.session import temporary_folder, written_to
 
 # Without a watermark state is never dropped, so it is kept on disk rather than on the executors' heap.
 _STATE_SETTINGS = {
@@ -60,14 +61,20 @@ def merge_available(
 ) -> DataFrame:
     """For each new batch, replace the partitions of `table` that it has rows for by `merge(stored, batch)`.
 
-    Other partitions are neither read nor written. Each records the batch, so that none takes it twice.
+    Other partitions are neither read nor written. Each records the batch, so that none takes it twice. A batch is
+    stored to find its partitions, unless the table is still empty.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed, partition = cut_lineage(batch), F.col(table.day_column)
-        touched = [day for (day,) in changed.select(partition).distinct().collect()]
-        stored = table.read().where(partition.isin(touched)).select(table.schema.names)
-        table.replace(merge(stored, changed), batch_name(name, batch_id), touched, once=True)
+        def replace(changed: DataFrame, touched: list[date]) -> None:
+            stored = table.read().where(F.col(table.day_column).isin(touched)).select(table.schema.names)
+            table.replace(merge(stored, changed), batch_name(name, batch_id), touched, once=True)
+
+        if not table.days():
+            return replace(batch, [])
+        with temporary_folder(lake.spark) as folder:
+            changed = written_to(batch, folder)
+            replace(changed, [day for (day,) in changed.select(table.day_column).distinct().collect()])
 
     run_available(lake, name, rows, handle)
     return table.read().select(table.schema.names)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -21,6 +22,7 @@ from snaplake.duckdb_sql import find_sql
 from snaplake.lake.layers import LAKE, SERVING, VIEWS, Lake
 from snaplake.operators.skew import MIN_HOT_ROWS_SETTING
 from snaplake.schemas import BILLS, MISSING, SLOTS, SOURCES, Source
+from snaplake.sources.files import Files
 
 DAY_1, DAY_2, DAY_3 = date(2024, 1, 30), date(2024, 1, 31), date(2024, 2, 1)
 
@@ -116,8 +118,34 @@ def local_path(uri: str) -> Path:
 def forget_catalog(spark: SparkSession, lake: Lake) -> None:
     """Leave only the lake's folders, as a new application without a metastore finds them."""
     for layer in (LAKE, VIEWS, SERVING):
-        for table in spark.sql(f"SHOW TABLES IN {lake.name}_{layer}").collect():
-            spark.sql(f"DROP {'VIEW' if layer == VIEWS else 'TABLE'} {table.namespace}.{table.tableName}")
+        for kind in ("VIEW", "TABLE"):
+            for namespace, name, _ in spark.sql(f"SHOW {kind}S IN {lake.name}_{layer}").collect():
+                spark.sql(f"DROP {kind} {namespace}.{name}")
+
+
+@contextmanager
+def file_operations() -> Iterator[list[tuple[str, str]]]:
+    """The name and path of every listing, read, write and rename that the library itself makes during the block."""
+    calls = []
+
+    def recorded(name: str) -> Callable:
+        original = getattr(Files, name)
+        return lambda files, path, *more: calls.append((name, path)) or original(files, path, *more)
+
+    with patch.multiple(Files, **{name: recorded(name) for name in ("names", "read_text", "write_text", "move")}):
+        yield calls
+
+
+def bytes_read(spark: SparkSession) -> int:
+    """How much the local session, with its tasks, has read from files so far."""
+    return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+
+
+def reclaim(patterns: Iterable[str]) -> None:
+    """Do what the storage's clean-up would."""
+    for pattern in map(local_path, patterns):
+        for path in pattern.parent.glob(pattern.name):
+            path.unlink()
 
 
 def plan_of(rows: DataFrame) -> str:

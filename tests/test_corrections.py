@@ -3,12 +3,14 @@
 import pytest
 
 from snaplake.cli import main
+from snaplake.history.components import upsert_component_master
+from snaplake.history.quotes import merge_quote_book
 from snaplake.lake import DailyTable, Lake
 from snaplake.plans.corrections import purge_supplier, restore_lake, stored_quotes
-from snaplake.plans.loading import import_history, load_staged
-from snaplake.plans.maintenance import expire_and_compact
+from snaplake.plans.loading import import_history, load_staged, reload_day
+from snaplake.plans.maintenance import expire_and_compact, reclaimable_files
 from snaplake.plans.serving import DASHBOARD_TABLE, rebuild_serving
-from snaplake.schemas import QUOTES
+from snaplake.schemas import COMPONENTS, QUOTES
 from snaplake.sources.staging import staged_folder
 from snaplake.streaming.ingest import load_new_staged
 from tests.support import (
@@ -24,6 +26,8 @@ from tests.support import (
     frame,
     local_path,
     quote,
+    reclaim,
+    records,
     write_archive,
 )
 
@@ -130,3 +134,67 @@ def test_a_stop_keeps_the_dashboard_and_is_made_up_for(spark, lake, archive, mon
     assert names(lake.published(DASHBOARD_TABLE).read()) == ["newest"]
     correct(spark, lake.root, argument)
     assert names(Lake(spark, lake.root).published(DASHBOARD_TABLE).read()) == left
+
+
+def reload(lake, hour, *quotes):
+    return reload_day(lake, QUOTES, frame(lake.spark, quotes, QUOTES.schema), DAY_1, at(DAY_1, hour))
+
+
+def restored_to(lake, hour):
+    restore_lake(lake.spark, lake.root, at(DAY_1, hour))
+    return names(lake.history(QUOTES))
+
+
+@pytest.fixture
+def reloaded(lake, tmp_path):
+    """A day of two loads, compacted, then reloaded at six o'clock."""
+    good = [quote("good", loaded_at=at(DAY_1, 1)), quote("also good", supplier="S-2", loaded_at=at(DAY_1, 3))]
+    import_history(lake, write_archive(tmp_path / "archive", price_quote=good))
+    expire_and_compact(lake)
+    reload(lake, 6, quote("bad"))
+    return lake
+
+
+def test_restoring_past_reloads_brings_back_what_they_replaced(reloaded):
+    reload(reloaded, 9)
+    assert [restored_to(reloaded, hour) for hour in (7, 4, 4, 2)] == [["bad"], *[["also good", "good"]] * 2, ["good"]]
+    assert reload(reloaded, 6, quote("mended"))
+    assert restored_to(reloaded, 4) == ["good"]
+
+
+def test_a_restore_does_not_revive_a_supplier_purged_while_its_rows_were_hidden(spark, reloaded):
+    purge_supplier(spark, reloaded.root, "s-2")
+    assert restored_to(reloaded, 4) == ["good"]
+
+
+def test_a_restore_that_needs_reclaimed_files_is_refused_whole(spark, reloaded):
+    reload_day(reloaded, COMPONENTS, frame(spark, [component("C")], COMPONENTS.schema), DAY_1, at(DAY_1, 6))
+    reclaim(reclaimable_files(reloaded))
+    before = files_under(local_path(reloaded.root))
+    with pytest.raises(FileNotFoundError, match="no longer has"):
+        restored_to(reloaded, 4)
+    assert files_under(local_path(reloaded.root)) == before
+
+
+def test_a_restore_does_not_revive_an_expired_day(spark, reloaded):
+    reload_day(reloaded, QUOTES, frame(spark, [quote("next")], QUOTES.schema), DAY_2, at(DAY_1, 2))
+    expire_and_compact(reloaded, keep=1)
+    assert restored_to(reloaded, 4) == ["next"]
+
+
+@pytest.mark.parametrize("merge", [merge_quote_book, upsert_component_master])
+def test_merged_tables_forget_undone_loads_but_not_expired_days(spark, lake, tmp_path, merge):
+    def archive_of(name, *rows):
+        quotes = [quote(key, day, cost=value, loaded_at=arrival) for key, day, value, arrival in rows]
+        parts = [component(key, day, height_over_tube=value, loaded_at=arrival) for key, day, value, arrival in rows]
+        return write_archive(tmp_path / name, price_quote=quotes, comp_boss=parts)
+
+    first_day = [(key, DAY_1, 1.0, at(DAY_1)) for key in ("steady", "only expired", "back by mistake")]
+    good = archive_of("good", *first_day, ("steady", DAY_2, 1.0, MOMENT), ("left out", DAY_2, 2.0, MOMENT))
+    last_day = [(key, DAY_3, 99.0, at(DAY_3)) for key in ("steady", "back by mistake", "never real")]
+    for folder in (good, archive_of("bad", *last_day, ("left out", DAY_2, 99.0, at(DAY_3)))):
+        import_history(lake, folder)
+    merge(spark, lake.root, lake.root)
+    expire_and_compact(lake, keep=2)
+    restore_lake(spark, lake.root, MOMENT)
+    assert_rows(merge(spark, lake.root, lake.root), records(merge(spark, good)))

@@ -1,6 +1,7 @@
 """Streams and merges end with the same result however their input is ordered, batched, stopped and replayed."""
 
 import os
+import re
 from datetime import timedelta
 from itertools import groupby
 from random import Random
@@ -10,7 +11,7 @@ import pytest
 from snaplake.jobs import JOBS
 from snaplake.lake import DailyTable, Lake, PublishedTable
 from snaplake.plans.corrections import restore_lake
-from snaplake.plans.loading import import_history, reload_day
+from snaplake.plans.loading import import_history, load_day, reload_day
 from snaplake.plans.maintenance import expire_and_compact, reclaimable_files
 from snaplake.plans.serving import DASHBOARD_TABLE, attributes_as_texts, rebuild_serving
 from snaplake.quality.loads import day_counts
@@ -29,6 +30,7 @@ from tests.support import (
     bill,
     component,
     failing,
+    file_operations,
     files_under,
     forget_catalog,
     frame,
@@ -227,8 +229,8 @@ def test_lines_that_come_before_their_file_appear_once(spark, lake, tmp_path):
     [
         ("stream_supplier_weeks", "year=2020-01-01"),
         ("stream_quotes_missing_bills", f"ingest_date={DAY_1}"),
-        ("stream_price_changes", f"quote_prices/ingest_date={DAY_1}"),
-        ("stream_latest_snapshot", "load_id=000001"),
+        ("stream_price_changes", f"quote_prices/.*/ingest_date={DAY_1}"),
+        ("stream_latest_snapshot", r"load_id=latest_components\..*\.0/"),
     ],
 )
 def test_a_small_batch_leaves_old_data_unread_and_unwritten(spark, lake, tmp_path, name, old_part):
@@ -236,14 +238,19 @@ def test_a_small_batch_leaves_old_data_unread_and_unwritten(spark, lake, tmp_pat
     folder = write_archive(tmp_path / "archive", price_quote=[*old, quote("a", DAY_2)], comp_boss=[component("C")])
     JOBS[name](spark, folder, lake.root)
     JOBS[name](spark, write_archive(tmp_path / "archive", price_quote=[quote("b", DAY_2)]), lake.root)
-    old_files = {path: data for path, data in files_under(local_path(lake.root)).items() if old_part in str(path)}
+
+    def files_of_old_part():
+        everything = files_under(local_path(lake.root))
+        return {path: data for path, data in everything.items() if re.search(old_part, str(path))}
+
+    old_files = files_of_old_part()
     assert old_files
     for path in old_files:
         if path.suffix == ".parquet":
             path.write_text("unreadable, made up for the test")
     write_archive(tmp_path / "archive", price_quote=[quote("a", DAY_3, cost=2.0)], comp_boss=[component("D")])
     result = JOBS[name](spark, folder, lake.root)
-    assert {path for path in files_under(local_path(lake.root)) if old_part in str(path)} == set(old_files)
+    assert files_of_old_part().keys() == old_files.keys()
     for path, data in old_files.items():
         path.write_bytes(data)
     assert_matches_sql(result, folder, name)
@@ -305,3 +312,34 @@ def test_staged_loads_are_picked_up_exactly_once(spark, lake):
     for _ in range(2):
         assert_rows(counts(), [(DAY_1, 1, 1, 1), (DAY_3, 4, 3, 2)])
         lose_last_commit(lake)
+
+
+def test_a_run_with_nothing_new_reads_no_load_and_writes_nothing(spark, lake):
+    for day, assemblies in ((DAY_1, "ab"), (DAY_2, "c"), (DAY_3, "")):
+        frame(spark, map(quote, assemblies), QUOTES.schema).write.parquet(staged_folder(lake.root, QUOTES.name, day))
+    load_day(lake, QUOTES, DAY_1)
+    load_new_staged(lake)
+    before = files_under(local_path(lake.root))
+    with file_operations() as calls:
+        load_new_staged(Lake(spark, lake.root))
+    assert all("/_manifest/" in path if name == "read_text" else "/staging" in path for name, path in calls)
+    assert files_under(local_path(lake.root)) == before and not any("checkpoints" in path.parts for path in before)
+    assert lake.history(QUOTES).count() == 3
+
+
+def test_a_run_that_stops_between_batches_resumes_from_the_manifest(spark, lake, monkeypatch):
+    folder = f"{staged_folder(lake.root, QUOTES.name, DAY_1)}/a retry+ré 100%"
+    frame(spark, [quote(f"TA-{n}") for n in range(30)], QUOTES.schema).repartition(3).write.parquet(folder)
+    append = DailyTable.append
+
+    def append_then_stop(table, *arguments):
+        append(table, *arguments)
+        raise OSError("made to fail")
+
+    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="made to fail"):
+            patch.setattr(DailyTable, "append", append_then_stop)
+            load_new_staged(lake)
+        assert 0 < lake.history(QUOTES).count() < 30
+        load_new_staged(Lake(spark, lake.root))
+    assert_rows(lake.history(QUOTES).select(ASSEMBLY), [(f"TA-{n}",) for n in range(30)])

@@ -1,13 +1,18 @@
 """Converting CSV extracts to Parquet. The malformed lines in here are made up for the tests."""
 
+import bz2
 import gzip
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 
+from snaplake.plans.loading import load_staged
 from snaplake.schemas import COMPONENTS, QUOTES
+from snaplake.sources.extracts import Extract
+from snaplake.sources.files import Files
 from snaplake.sources.staging import convert_extract, describe_staged, read_staged, read_staged_days, stage_day
-from tests.support import DAY_1, DAY_2, DAY_3, assert_rows, files_under, land, local_path, settings
+from tests.support import DAY_1, DAY_2, DAY_3, assert_rows, bytes_read, files_under, land, local_path, settings
 
 HEADER = ",".join(QUOTES.columns)
 LINE = "TA-1,S-1,2023-01-05,0,0,Yes,1,2.5"
@@ -140,3 +145,66 @@ def test_the_one_off_conversion_infers_types_from_the_oldest_extract(spark, tmp_
     with pytest.raises(FileExistsError):
         convert_extract(spark, str(tmp_path), "parts")
     assert files_under(local_path(folder)) == before
+
+
+PACKINGS = {
+    "": bytes,
+    ".gz": gzip.compress,
+    ".bz2": bz2.compress,
+    ".zst": lambda data: pa.compress(data, "zstd", asbytes=True),
+}
+
+
+@pytest.fixture
+def large_extract(tmp_path):
+    """A part in each packing, with a byte order mark, blank lines before its header, and odd lines after it."""
+    numbers = [f"TA-{n**7 % 10**18},{n}" for n in range(40_000)]
+    text = "\r\n".join(["\ufeff", "  ", "supplier,quantity", *numbers, "\t", "supplier,quantity"])
+    for suffix, pack in PACKINGS.items():
+        part = land(tmp_path, DAY_1, f"price_quote.csv/part 1%.csv{suffix}")
+        part.write_bytes(pack(text.encode()))
+    return land(tmp_path, DAY_1, "price_quote.csv/empty.csv").parent
+
+
+def scans_during(spark, folder, work):
+    before, result = bytes_read(spark), work()
+    return (bytes_read(spark) - before) / sum(path.stat().st_size for path in folder.iterdir()), result
+
+
+def test_staging_reads_every_part_once_and_loses_only_the_headers(spark, tmp_path, large_extract):
+    scans, folder = scans_during(spark, large_extract, lambda: stage_day(spark, str(tmp_path), QUOTES, DAY_1))
+    assert 1 <= scans < 1.35
+    staged = read_staged(spark, folder)
+    assert staged.where("quantity IS NOT NULL").count() == 4 * 40_000
+    assert_rows(staged.where("quantity IS NULL").select("supplier"), [("\t",), ("supplier",)] * 4)
+
+
+def test_inferring_the_types_costs_one_more_scan(spark, tmp_path, large_extract):
+    scans, folder = scans_during(spark, large_extract, lambda: convert_extract(spark, str(tmp_path), QUOTES.name))
+    assert 2 <= scans < 2.35
+    assert read_staged(spark, folder).dtypes == [("supplier", "string"), ("quantity", "string")]
+
+
+def test_the_headers_of_many_parts_are_read_without_a_job_and_are_no_values(spark, tmp_path):
+    parts = [land(tmp_path, DAY_1, f"parts.csv/{n}.csv", "size", str(n)) for n in range(70)]
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    spark.sparkContext.setJobGroup("opening", "opening an extract")
+    extract = Extract(spark, Files(spark, str(tmp_path)), str(parts[0].parent))
+    spark.sparkContext.setJobGroup("other", "")
+    assert extract.infer_schema().simpleString() == "struct<size:int>" and list(jobs("opening")) == []
+
+
+def test_backslashes_escape_quotes_and_themselves_within_quotes(spark, tmp_path):
+    readings = {r'"3\" pipe, \\x"': '3" pipe, \\x', r'"a\b"': r"a\b", r"a\\b": r"a\\b", r'"end\\"': "end\\"}
+    land(tmp_path, DAY_1, "price_quote.csv", r'"a\",b",supplier,quantity', *[f"x,{field},1" for field in readings])
+    staged = read_staged(spark, stage_day(spark, str(tmp_path), QUOTES, DAY_1))
+    assert_rows(staged.select("supplier", "quantity"), [(text, 1) for text in readings.values()])
+
+
+def test_a_conversion_that_was_killed_is_not_loaded_and_can_be_repeated(spark, lake, tmp_path):
+    land(tmp_path, DAY_1, "price_quote.csv", HEADER, LINE)
+    folder = stage_day(spark, str(tmp_path), QUOTES, DAY_1)
+    (local_path(folder) / "_SUCCESS").unlink()
+    with pytest.raises(ValueError, match="not finished"):
+        load_staged(lake, QUOTES, folder, DAY_1)
+    assert read_staged(spark, stage_day(spark, str(tmp_path), QUOTES, DAY_1)).count() == 1

@@ -1,15 +1,31 @@
 """The lake's tables: what they show after loads, failures, and a restart with an empty catalog."""
 
+import json
 import shutil
+from dataclasses import replace
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from snaplake.lake import DailyTable, Lake
+from snaplake.lake.catalog import Partitions
 from snaplake.operators.reshape import SchemaConflict
 from snaplake.schemas import QUOTES
 from snaplake.sources.files import Files
-from tests.support import DAY_1, DAY_2, DAY_3, assert_rows, failing, files_under, forget_catalog, frame, local_path
+from snaplake.sources.manifest import Manifest
+from tests.support import (
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    assert_rows,
+    failing,
+    file_operations,
+    files_under,
+    forget_catalog,
+    frame,
+    local_path,
+)
 
 
 def daily_rows(spark, *rows):
@@ -57,18 +73,18 @@ def test_a_failed_write_changes_nothing(spark, table, write):
     assert files_under(local_path(table.location)) == before
 
 
-@pytest.mark.parametrize("statements_run", [0, 1, 2])
+@pytest.mark.parametrize("statements_run", [0, 1, 2, 3])
 def test_a_stop_before_the_catalog_is_updated_heals_on_opening(spark, lake, table, monkeypatch, statements_run):
     table.append(daily_rows(spark, ("b2", DAY_2)), "second")
-    allowed, alter = iter(range(statements_run)), table._alter
+    allowed, alter = iter(range(statements_run)), Partitions._alter
 
-    def alter_then_stop(change):
+    def alter_then_stop(partitions, change):
         if next(allowed, None) is None:
             raise KeyboardInterrupt
-        alter(change)
+        alter(partitions, change)
 
-    monkeypatch.setattr(table, "_alter", alter_then_stop)
-    with pytest.raises(KeyboardInterrupt):
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Partitions, "_alter", alter_then_stop)
         table.replace(daily_rows(spark, ("new", DAY_2)), "again")
     assert not content(table).where(F.col("ingest_date") == DAY_2).isEmpty()
     assert_rows(content(Lake(spark, lake.root).daily("things")), [("a", DAY_1), ("new", DAY_2)])
@@ -146,3 +162,85 @@ def test_two_lakes_cannot_share_a_name(spark, tmp_path):
     for root, name in (("two", "shared_name"), ("copy", None), ("one", "renamed"), ("three", "not a name")):
         with pytest.raises(ValueError, match="name"):
             Lake(spark, str(tmp_path / root), name)
+
+
+def test_opening_and_appending_cost_the_same_for_three_days_as_for_a_thousand(spark, tmp_path):
+    def operations(days):
+        lake = Lake(spark, str(tmp_path / str(days)))
+        table = lake.daily("things")
+        table.append(daily_rows(spark, ("old", DAY_1)), "first")
+        (load,) = table.loads(DAY_1)
+        earlier = [DAY_1 - timedelta(number) for number in range(1, days)]
+        Manifest(lake.files, table.location).commit({str(day): [replace(load, day=day).as_json()] for day in earlier})
+        forget_catalog(spark, lake)
+        with file_operations() as calls:
+            table = Lake(spark, lake.root).daily("things")
+            table.append(daily_rows(spark, ("new", DAY_2)), "second")
+            assert_rows(table.read_day(table.newest_day()), [("new", DAY_2)])
+        assert len(table.days()) == days + 1 and not spark.catalog.tableExists(table.name)
+        return [name for name, _ in calls]
+
+    few = operations(3)
+    assert few == operations(1000) and "move" not in few
+
+
+def test_a_write_that_is_killed_before_its_record_shows_on_no_day(spark, lake, table, monkeypatch):
+    rows, write_text = daily_rows(spark, ("x", DAY_1), ("y", DAY_3)), Files.write_text
+
+    def write_half_then_stop(files, path, text):
+        write_text(files, path, text[: len(text) // 2])
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Files, "write_text", write_half_then_stop)
+        table.replace(rows, "again", [DAY_2])
+    reopened = Lake(spark, lake.root).daily("things")
+    assert_rows(content(reopened), [("a", DAY_1), ("b", DAY_2)])
+    reopened.replace(rows, "again", [DAY_2])
+    assert_rows(content(reopened), [("x", DAY_1), ("y", DAY_3)])
+    assert [len(reopened.abandoned(before)) for before in (datetime(2000, 1, 1), datetime.max)] == [0, 1]
+
+
+def test_a_table_from_before_the_manifest_is_taken_over(spark, lake):
+    location = local_path(lake.root) / "serving" / "things"
+    for load_id, name in (("000001-add-first", "replaced"), ("000002-replace-again", "kept")):
+        folder = location / f"ingest_date={DAY_1}" / f"load_id={load_id}"
+        frame(spark, [(name,)], "id string").write.parquet(str(folder))
+    (folder / "_notes.json").write_text(json.dumps({"origins": ["landing/a.csv"]}))
+    (location / "_schema.json").write_text(daily_rows(spark).schema.json())
+    table = lake.attach()[-1]
+    table.append(daily_rows(spark, ("skipped", DAY_1), ("new", DAY_2)), "first")
+    assert_rows(content(table), [("kept", DAY_1), ("new", DAY_2)])
+    assert table.origins(DAY_1) == {"landing/a.csv"} and len(table.superseded()) == 1
+
+
+def test_a_failure_at_any_step_of_a_change_of_columns_leaves_the_name_readable(spark, lake, monkeypatch):
+    table, sql, seen = lake.published("numbers"), spark.sql, []
+    for _ in range(2):
+        table.publish(spark.range(1))
+
+    def read_then_run(statement):
+        seen.append(tuple(spark.table(table.name).first()))
+        return sql(statement)
+
+    monkeypatch.setattr(spark, "sql", read_then_run)
+    table.publish(spark.range(1).selectExpr("'text' AS id", "2 AS added"))
+    assert list(dict.fromkeys(seen)) == [(0,), ("text", 2)]
+    monkeypatch.setattr(spark, "sql", lambda statement: sql(statement.replace("ALTER VIEW", "made to fail")))
+    with pytest.raises(Exception, match="made to fail"):
+        table.publish(spark.range(5, 6))
+    monkeypatch.undo()
+    assert_rows(spark.table(table.name), [("text", 2)])
+    assert_rows(Lake(spark, lake.root).published("numbers").read(), [(5,)])
+    assert len(spark.catalog.listTables(f"{lake.name}_serving")) == 3
+
+
+def test_a_version_that_was_never_finished_is_passed_over(spark, lake):
+    table = lake.published("numbers")
+    table.publish(spark.range(1))
+    spark.range(9).write.parquet(f"{table.location}/v00000002")
+    (local_path(table.location) / "v00000002" / "_details.json").write_text('{"schema": ')
+    reopened = Lake(spark, lake.root).published("numbers")
+    assert_rows(reopened.read(), [(0,)])
+    assert_rows(reopened.publish(spark.range(1, 2)), [(1,)])
+    assert len(reopened.superseded()) == 2
