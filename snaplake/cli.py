@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from snaplake.functions.days import utc_now
 from snaplake.jobs import JOBS
 from snaplake.lake import Lake
-from snaplake.plans import backfill, corrections, loading, maintenance, refresh, serving
+from snaplake.plans import backfill, corrections, csv_export, loading, maintenance, refresh, replication, serving
 from snaplake.schemas import SOURCES_BY_NAME
 from snaplake.session import build_session
 from snaplake.sources import staging
@@ -109,6 +109,17 @@ def _purge(spark: SparkSession, options: argparse.Namespace) -> None:
     corrections.purge_supplier(spark, options.root, options.supplier)
 
 
+def _replicate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring a standby copy of the lake up to date, shipping only the loads that it lacks."""
+    replication.replicate_lake(spark, options.root, options.target).orderBy("source", "ingest_date").show(_SHOWN_ROWS)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write days of the lake as CSV extracts that the daily run can load again."""
+    for folder in csv_export.export_extracts(Lake(spark, options.root), options.target, days=options.days or None):
+        print(folder)
+
+
 def _reclaimable(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the data files that no table shows any more."""
     for pattern in maintenance.reclaimable_files(Lake(spark, options.root)):
@@ -163,6 +174,10 @@ def _parser() -> argparse.ArgumentParser:
     add("maintain", _maintain).add_argument("--keep", type=int, default=maintenance.KEPT_DAYS, help="days per table")
     add("restore", _restore).add_argument("moment", type=datetime.fromisoformat, help="in UTC, without a zone")
     add("purge", _purge).add_argument("supplier")
+    add("replicate", _replicate).add_argument("target", help="the copy's root folder")
+    export = add("export", _export)
+    export.add_argument("target", help="the root whose landing folder gets the extracts")
+    export.add_argument("days", nargs="*", type=date.fromisoformat, help="default: every day")
     add("reclaimable", _reclaimable)
     add("sql", _sql).add_argument("statement")
     run = add("run", _run)

@@ -9,7 +9,17 @@ from pyspark.sql import DataFrame
 from snaplake.analytics import alternatives, materials, prices, similar_bills, spend, suppliers
 from snaplake.history import bills, components, quotes
 from snaplake.models import component_size, quote_cost, supplier_pricing, supplier_suggestions
-from snaplake.plans import backfill, changed_assemblies, dashboard, drift, exports, loading, maintenance, serving
+from snaplake.plans import (
+    backfill,
+    changed_assemblies,
+    csv_export,
+    dashboard,
+    drift,
+    exports,
+    loading,
+    maintenance,
+    serving,
+)
 from snaplake.quality import columns, landing, links, loads, reconciliation, sketches, slots
 from snaplake.streaming import ingest, quote_feeds, quote_watch, snapshots
 
@@ -28,6 +38,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         serving.slot_component_lookup,
         exports.sorted_serving_export,
         exports.quote_component_lines,
+        csv_export.export_csv_extracts,
         dashboard.dashboard_report,
         backfill.backfill_serving_days,
         changed_assemblies.refresh_changed_assemblies,

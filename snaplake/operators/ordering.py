@@ -24,6 +24,10 @@ Order = Sequence[Column | str]
 _ROW_BITS = 33
 
 
+def is_first_of_task() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1) == 0
+
+
 def sort_evenly(rows: DataFrame, order: Order) -> DataFrame:
     """Like `orderBy`, but rows that tie may span several partitions, so a hot value does not fill one."""
     return rows.orderBy(*order, F.spark_partition_id())
