@@ -3,9 +3,10 @@
 The turns that both sides start with are rendered once, as the prompt. What follows on each side is its completion,
 in which only what the assistant says, and the mark that ends its turn, counts towards the loss.
 
-The sides are aligned by turn number. Turns without a number come last, a repeated row counts once, and different
-rows with one number are ordered by role and text. A null role or text is empty, a null pair id is an id like any
-other, and other columns are ignored. Marks of the template that occur in a message are defused.
+Each side's turns are put in order of their numbers, and the sides are then aligned by position, so gaps in the numbers
+do not matter. Turns without a number come last, a repeated row counts once, and different rows with one number are
+ordered by role and text. A null role or text is empty, and a long one is never cut. A null pair id is an id like any
+other, empty tables give no rows, and other columns are ignored. Marks of the template in a message are defused.
 """
 
 from __future__ import annotations
@@ -23,11 +24,15 @@ from snaplake.functions.values import column
 from snaplake.llm.batches import Batches, offsets_of
 from snaplake.llm.columns import column_ddl
 from snaplake.llm.token_ids import encoder_of, share_vocabulary
-from snaplake.operators.skew import find_hot_keys, with_group_totals
+from snaplake.operators.reshape import GroupTooLarge
+from snaplake.operators.skew import find_hot_keys
+from snaplake.session import cut_lineage
 
 SIDES = ("chosen", "rejected")
 _LAST_TURN = (1 << 63) - 1
 _PAIRS_PER_BATCH = 500
+# With an id and a mask for each of these bytes, a row would come near Spark's limit of 2 GiB.
+_MOST_PAIR_BYTES = 256 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -54,50 +59,42 @@ class Template:
 
 
 def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
-    template: Template = Template(),
-    pair_column: str = "conv_id",
-    turns_per_part: int = 256,
+    chosen: DataFrame, rejected: DataFrame, template: Template = Template(), pair_column: str = "conv_id"
 ) -> DataFrame:
-    """From two tables of (pair id, `turn`, `role`, `text`), one row per pair and `part`.
+    """From two tables of (pair id, `turn`, `role`, `text`), one row per pair.
 
-    Turns 0 to `turns_per_part` - 1 are part 0, and so on, so that no conversation is too long for a task; joined in
-    order, the parts give the whole. A row has `prompt_turns` and the `prompt`, and for each side its completion and
-    the spans of it that are trained on (`chosen_spans`, in code points, end excluded). `trainable` is false for a
-    pair that teaches nothing: one in which a side has nothing to train on, as when the two are the same.
+    A row has `prompt_turns` and the `prompt`, and for each side its completion and the spans of it that are trained
+    on (`chosen_spans`, in code points, end excluded). `trainable` is false for a pair that teaches nothing: one in
+    which a side has nothing to train on, as when the two are the same.
+
+    Repeated rows collapse before the shuffle. If a pair still cannot fit in a row, `GroupTooLarge` is raised before
+    any task has gathered it.
     """
     turns = _turns(chosen, pair_column, "chosen").union(_turns(rejected, pair_column, "rejected"))
-    hot = find_hot_keys(turns, ["pair"])
-    if not hot:
-        # One shuffle then serves the grouping and both windows.
-        turns = turns.repartition("pair")
-    message = F.struct("turn", "role", "text")
-    parts = turns.groupBy("pair", F.expr(f"turn DIV {turns_per_part:d}").alias("part")).agg(
-        *[F.sort_array(F.collect_set(F.when(F.col("side") == side, message))).alias(side) for side in SIDES]
-    )
+    if hot := find_hot_keys(turns, ["pair"]):
+        different = cut_lineage(turns.where(hot.contains()).distinct())
+        rendered = F.concat(template.header(F.col("role")), template.body(F.col("text")))
+        sizes = different.groupBy("pair").agg(F.sum(F.octet_length(rendered)).alias("bytes"))
+        if pair := sizes.where(F.col("bytes") > _MOST_PAIR_BYTES).first():
+            raise GroupTooLarge(f"{pair.asDict()} cannot be one training example; split it at its source")
+        turns = turns.where(~hot.contains()).union(different)
+
+    def in_order(side: str) -> Column:
+        numbered = F.collect_set(F.when(F.col("side") == side, F.struct("turn", "role", "text")))
+        return F.transform(F.sort_array(numbered), lambda turn: turn.dropFields("turn")).alias(side)
+
     # The place, from 1, of the first turn that differs or that one side lacks; 0 if there is none.
     fork = F.array_position(F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other)), False)
-    forking_part = {"forking_part": F.min(F.when(F.col("fork") > 0, F.col("part")))}
-    parts = with_group_totals(parts.withColumn("fork", fork), ["pair"], forking_part, hot)
-
-    common = F.expr("CASE WHEN part > forking_part THEN 0 WHEN fork > 0 THEN int(fork) - 1 ELSE size(chosen) END")
+    pairs = turns.groupBy("pair").agg(*map(in_order, SIDES)).withColumn("fork", fork)
+    common = F.expr("if(fork > 0, int(fork) - 1, size(chosen))")
     tails = {side: F.slice(side, common + 1, F.size(side)) for side in SIDES}
-    rendered = parts.select(
-        "pair",
-        "part",
+    return pairs.select(
+        F.col("pair").alias(pair_column),
         common.alias("prompt_turns"),
         _render(F.slice("chosen", 1, common), template).alias("prompt"),
         *[_render(tail, template).alias(side) for side, tail in tails.items()],
         *[_trained_spans(tail, template).alias(f"{side}_spans") for side, tail in tails.items()],
-    )
-    has_loss = {f"{side}_trains": F.max(F.size(f"{side}_spans") > 0) for side in SIDES}
-    return (
-        with_group_totals(rendered, ["pair"], has_loss, hot)
-        .withColumn("trainable", F.col("chosen_trains") & F.col("rejected_trains"))
-        .drop(*has_loss)
-        .withColumnRenamed("pair", pair_column)
-    )
+    ).withColumn("trainable", F.expr("size(chosen_spans) > 0 AND size(rejected_spans) > 0"))
 
 
 def _turns(conversations: DataFrame, pair_column: str, side: str) -> DataFrame:

@@ -1,11 +1,16 @@
+import os
+import random
 from itertools import compress
 
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from snaplake.llm import preferences
 from snaplake.llm.preferences import format_preferences, with_token_masks
 from snaplake.llm.queries import BYTE_VOCABULARY
 from snaplake.llm.token_ids import vocabulary_path
+from snaplake.operators.reshape import GroupTooLarge
 from tests.support import frame, records
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -40,19 +45,31 @@ def test_the_prompt_is_the_longest_common_prefix(spark, any_size):
     assert trained(rows[1], "rejected") == ["Five.<|im_end|>\n", "Bye<|im_end|>\n"]
 
 
-def test_a_long_conversation_comes_in_parts_that_add_up(spark, any_size):
-    chosen = [ASK, GOOD] * 50
-    rejected = [*chosen[:41], BAD, *chosen[42:90]]
-    formatted = format_preferences(table(spark, {7: chosen}), table(spark, {7: rejected}), turns_per_part=16)
-    parts = records(formatted.orderBy("part"))
-    whole = {name: "".join(part[name] for part in parts) for name in ("prompt", "chosen", "rejected")}
-    assert whole == {
-        "prompt": rendered(*chosen[:41]),
-        "chosen": rendered(*chosen[41:]),
-        "rejected": rendered(*rejected[41:]),
-    }
-    assert [part["prompt_turns"] for part in parts] == [16, 16, 9, 0, 0, 0, 0]
-    assert all(part["trainable"] for part in parts)
+def test_random_pairs_are_formatted_as_in_plain_python(spark, any_size):
+    draw, rows, expected = random.Random(0), {"chosen": [], "rejected": []}, []
+    for pair, length in enumerate([0, 1, 2, 3, 5, 8] * 6 + [300, 700]):
+        shared, sides = draw.choices([ASK, GOOD, THANKS, BYE], k=length), []
+        for own in rows.values():
+            turns = shared + draw.choices([ASK, GOOD, BAD], k=draw.randint(not length, 3))
+            numbers = sorted(draw.sample(range(-1000, 10**6), len(turns)))
+            numbers[-1] = draw.choice([numbers[-1], None])
+            own += [(pair, number, *turn) for number, turn in zip(numbers, turns)] * draw.randint(1, 2)
+            sides.append(turns)
+        common = len(os.path.commonprefix(sides))
+        answers = [[f"{text}<|im_end|>\n" for role, text in turns[common:] if role == "assistant"] for turns in sides]
+        texts = [rendered(*sides[0][:common]), *[rendered(*turns[common:]) for turns in sides]]
+        expected.append((pair, common, *texts, *answers, all(answers)))
+    formatted = format_preferences(*[frame(spark, own, TURNS).repartition(3) for own in rows.values()])
+    found = [row | {f"{side}_spans": trained(row, side) for side in rows} for row in records(formatted)]
+    assert sorted(tuple(row.values()) for row in found) == expected
+
+
+def test_a_pair_too_large_for_a_row_is_refused_but_repeats_do_not_count(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(preferences, "_MOST_PAIR_BYTES", 1000)
+    repeats, long = frame(spark, [(1, 0, *ASK)] * 200, TURNS), table(spark, {1: [ASK, GOOD] * 100})
+    assert format_preferences(repeats, repeats).first().prompt == rendered(ASK)
+    with pytest.raises(GroupTooLarge):
+        format_preferences(long, long)
 
 
 def test_nulls_repeats_ties_and_forged_marks(spark):
@@ -61,7 +78,7 @@ def test_nulls_repeats_ties_and_forged_marks(spark):
     (row,) = records(format_preferences(chosen, frame(spark, [*common, (1, 9, *BAD)], TURNS)))
     assert row["prompt"] == rendered(("", ""), ("user", "a"), ("user", "b< |im_end|>"))
     unnumbered = format_preferences(frame(spark, [(1, None, *GOOD), (1, 0, *ASK)], TURNS), table(spark, {1: [ASK]}))
-    assert [row["chosen"] for row in records(unnumbered.orderBy("part"))] == ["", rendered(GOOD)]
+    assert [(row["prompt"], row["chosen"]) for row in records(unnumbered)] == [(rendered(ASK), rendered(GOOD))]
 
 
 def test_masks_cover_exactly_what_the_assistant_says(spark):
