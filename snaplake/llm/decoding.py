@@ -13,15 +13,16 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from functools import partial
 from html.entities import html5
-from itertools import groupby
+from itertools import accumulate, chain, groupby
 from typing import NamedTuple
 
 import zstandard
 
 Span = tuple[int, int]
 
-# Web forms write a space as a plus sign, which matters only beside an escaped colon or equals sign.
-_URL_ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})|\+(?:(?=%3[ADad])|(?<=%3[ADad]\+))")
+# Web forms write a space as a plus sign, which matters only beside an escaped colon or equals sign. A sign that was
+# escaped very many times over is undone at once, here and for HTML below, as layer by layer that costs the square.
+_URL_ESCAPE = re.compile(r"%(?:(?:25){8,}(?=25))?([0-9A-Fa-f]{2})|\+(?:(?=%3[ADad])|(?<=%3[ADad]\+))")
 # The escapes that name a character of ASCII: those of string literals, and those of HTML.
 _NAMED = {
     **{"\\" + name: character for name, character in zip("\"'/\\nrt", "\"'/\\\n\r\t")},
@@ -31,6 +32,7 @@ _NAMED = {
 # Escapes by number, escapes by name, then full-width ASCII and characters that do not show.
 _UNICODE_ESCAPE = re.compile(
     r"\\(?:u([0-9A-Fa-f]{4})|U([0-9A-Fa-f]{8})|x([0-9A-Fa-f]{2}))|&#(?:[xX]([0-9A-Fa-f]{1,6})|([0-9]{1,7}));|"
+    + "&(?:amp;){8,}|"
     + "|".join(map(re.escape, _NAMED))
     + r"|[！-～\x00­​-‍⁠﻿]"
 )
@@ -61,24 +63,37 @@ _STREAM_START = re.compile(b"|".join(map(re.escape, _DECOMPRESSORS)))
 _ZIP_HEADER, _ZIP_HEADER_BYTES = "<26xHH", 30
 # Small steps keep what precedes a fault. They also bound Zstandard, which takes no limit, to 8 MB a step.
 _STEP = 256
+# Inflated data is looked at in windows, which overlap by far more than a secret's name and first characters take.
+_WINDOW, _OVERLAP = 2_000_000, 64_000
 
 
 class Decoded(NamedTuple):
-    """What a decoder found; bytes are held as the characters 0 to 255. `source` maps a span to the wrapped text."""
+    """What a decoder found; bytes are held as the characters 0 to 255. `source` maps a span to the wrapped text.
+
+    A stream `is_cut_off` if its data ended before it did. A window of inflated data has `hold`, to be told the span of
+    any such stream within it before the next window is asked for.
+    """
 
     text: str
     source: Callable[[int, int], Span]
+    is_cut_off: bool = False
+    hold: Callable[[int, int], None] | None = None
 
 
-def decodings(text: str, room: Callable[[], int]) -> Iterator[tuple[str, Decoded]]:
-    """Every way to take one layer off `text`, by name. Decompression stops once it has exceeded the `room` left."""
+def decodings(text: str) -> Iterator[tuple[str, Decoded]]:
+    """Every way to take a layer of escapes or base64 off `text`, by name. Each gives less than it takes."""
     if "%" in text:
         yield from (("url", layer) for layer in _unescape(text, _URL_ESCAPE, _url_character))
     if _UNICODE_HINT.search(text):
         yield from (("unicode", layer) for layer in _unescape(text, _UNICODE_ESCAPE, _unicode_character))
     for run in _BASE64_RUN.finditer(text):
         yield from (("base64", layer) for layer in _from_base64(run))
-    yield from (("compressed", layer) for layer in _decompress(text.encode("latin-1", "replace"), room))
+
+
+def decompressions(text: str) -> Iterator[tuple[str, Decoded]]:
+    """The content of every compressed stream in `text`, however large, one window at a time."""
+    data = text.encode("latin-1", "replace")
+    return (("compressed", window) for window in (_decompress(data) if _STREAM_START.search(data) else ()))
 
 
 def _url_character(escape: re.Match) -> str:
@@ -87,8 +102,9 @@ def _url_character(escape: re.Match) -> str:
 
 def _unicode_character(escape: re.Match) -> str:
     if escape.lastindex is None:
+        name = "".join(escape[0].partition(";")[:2])
         is_full_width = "！" <= escape[0] <= "～"
-        return chr(ord(escape[0]) - _FULL_WIDTH_SHIFT) if is_full_width else _NAMED.get(escape[0], "")
+        return chr(ord(escape[0]) - _FULL_WIDTH_SHIFT) if is_full_width else _NAMED.get(name, "")
     code = int(escape[escape.lastindex], 10 if escape.lastindex == 5 else 16)
     return chr(code) if code < 0x110000 else "�"
 
@@ -126,49 +142,78 @@ def _from_base64(run: re.Match) -> Iterator[Decoded]:
         usable = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]
         data = binascii.a2b_base64(usable + "==")
         if _STREAM_START.search(data) or _READABLE.search(data):
-            lines = [line.span() for line in _BASE64_LINE.finditer(run[0])]
-            yield Decoded(data.decode("latin-1"), partial(_base64_source, run.span(), lines, skipped, len(data)))
+            yield Decoded(data.decode("latin-1"), _base64_source(run, skipped, len(data)))
 
 
-def _base64_source(run: Span, lines: list[Span], skipped: int, size: int, start: int, end: int) -> Span:
-    def place(digit: int) -> int:
-        for first, after in lines:
-            if digit < after - first:
-                break
-            digit -= after - first
-        return run[0] + first + digit
-
-    return place(skipped + start * 4 // 3), run[1] if end == size else place(skipped + (end * 4 - 1) // 3) + 1
+def _base64_source(run: re.Match, skipped: int, size: int) -> Callable[[int, int], Span]:
+    lines, run_end = [line.span() for line in _BASE64_LINE.finditer(run.string, *run.span())], run.end()
+    digits_before = list(accumulate((after - first for first, after in lines[:-1]), initial=0))
 
+    def place(digit: int) -> int:
+        line = bisect_right(digits_before, digit) - 1
+        return lines[line][0] + digit - digits_before[line]
 
-def _decompress(data: bytes, room: Callable[[], int]) -> Iterator[Decoded]:
+    def source(start: int, end: int) -> Span:
+        return place(skipped + start * 4 // 3), run_end if end == size else place(skipped + (end * 4 - 1) // 3) + 1
+
+    return source
+
+
+class _Stream:
+    """A compressed stream, read through once to find its `end`. A damaged one holds what precedes the fault."""
+
+    def __init__(self, data: bytes, signature: re.Match) -> None:
+        self._data, self._kind, self.start = data, signature[0], signature.start()
+        self.end, self.is_cut_off, self._is_whole = signature.end(), False, False
+        size = sum(map(len, self))
+        # Two bytes also occur by chance, as in "x^2", so amid other data only a right checksum proves a zlib stream.
+        self.has_content = size > 0 and (self._is_whole or self._kind not in _ZLIB or self.start == 0)
+
+    def __iter__(self) -> Iterator[bytes]:
+        data, stream, place = self._data, _DECOMPRESSORS[self._kind](), self.start
+        if self._kind == _ZIP and place + _ZIP_HEADER_BYTES <= len(data):
+            place += _ZIP_HEADER_BYTES + sum(struct.unpack_from(_ZIP_HEADER, data, place))
+        limit = [_WINDOW] if hasattr(stream, "needs_input") else []
+        with suppress(zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
+            while place < len(data) and not stream.eof:
+                step = data[place : place + _STEP]
+                yield stream.decompress(step, *limit)
+                self.end = place = place + len(step)
+                while limit and not (stream.eof or stream.needs_input):
+                    yield stream.decompress(b"", *limit)
+            self.end = min(place, len(data)) - len(stream.unused_data)
+        # Data that is cut within an escape ends in a few wrong bytes, so a fault that late counts as a cut too.
+        self._is_whole, self.is_cut_off = stream.eof, not stream.eof and place + 2 * _STEP >= len(data)
+
+
+def _decompress(data: bytes) -> Iterator[Decoded]:
     """Streams that directly follow each other are one. Whatever is found inside maps to the whole of it."""
     place = 0
     while signature := _STREAM_START.search(data, place):
-        start, content = signature.start(), bytearray()
-        while signature and len(content) <= room():
-            more, place = _read_stream(data, signature, room() - len(content))
-            content += more
-            signature = more and _STREAM_START.match(data, place)
-        if content:
-            # Of a stream that was too large, the unread rest may reach to the end of the data.
-            place = place if len(content) <= room() else len(data)
-            yield Decoded(content.decode("latin-1"), lambda *_, whole=(start, place): whole)
-
-
-def _read_stream(data: bytes, signature: re.Match, room: int) -> tuple[bytes, int]:
-    """A stream's content and where it ends. One that is damaged or too large gives what came before that point."""
-    stream, content, place = _DECOMPRESSORS[signature[0]](), bytearray(), signature.start()
-    if signature[0] == _ZIP and place + _ZIP_HEADER_BYTES <= len(data):
-        place += _ZIP_HEADER_BYTES + sum(struct.unpack_from(_ZIP_HEADER, data, place))
-    with suppress(zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
-        while place < len(data) and not stream.eof and len(content) <= room:
-            step = data[place : place + _STEP]
-            limit = [] if signature[0] == _ZSTANDARD else [room + 1 - len(content)]
-            content += stream.decompress(step, *limit)
-            place += len(step) - len(stream.unused_data)
-    if not content:
-        return b"", signature.end()
-    # Two bytes also occur by chance, as in "x^2", so amid other data only a right checksum proves a zlib stream.
-    by_chance = signature[0] in _ZLIB and signature.start() > 0 and not stream.eof and len(content) <= room
-    return b"" if by_chance else content, place
+        streams = [_Stream(data, signature)]
+        while streams[-1].has_content and (signature := _STREAM_START.match(data, streams[-1].end)):
+            streams.append(_Stream(data, signature))
+        last, filled = streams[-1], [stream for stream in streams if stream.has_content]
+        if last.is_cut_off:
+            yield Decoded("", lambda *_, whole=(last.start, len(data)): whole, is_cut_off=True)
+        if filled:
+            yield from _windows(chain(*filled), (filled[0].start, filled[-1].end))
+        place = last.end if last.has_content else signature.end()
+
+
+def _windows(pieces: Iterable[bytes], whole: Span) -> Iterator[Decoded]:
+    """A window that ends within a further stream is followed by one that has that stream's start, and twice as much."""
+    content, n_old, held = bytearray(), 0, []
+
+    def hold(start: int, end: int) -> None:
+        if end > len(content) - _OVERLAP:
+            held.append(start)
+
+    for piece in pieces:
+        content += piece
+        if len(content) >= max(_WINDOW, 2 * n_old):
+            yield Decoded(content.decode("latin-1"), lambda *_: whole, hold=hold)
+            del content[: max(min(held, default=len(content)) - _OVERLAP, 0)]
+            n_old, held[:] = len(content), []
+    if len(content) > n_old:
+        yield Decoded(content.decode("latin-1"), lambda *_: whole, hold=hold)

@@ -3,23 +3,29 @@
 A worklist starts with the text. Each layer taken from it is scanned, and whatever can be decoded from it is added,
 until nothing new appears. Spans found in a layer are mapped back through its ancestors to the original text.
 
+Nothing is cut for its size. Texts are read whole however long, and inflated data is scanned in overlapping windows,
+so memory follows the largest stream as it is while still compressed, and not what it expands to.
+
 Spans count code points from 0 and exclude their end. A null text has no secrets and stays null. Rows are scanned
-one by one where they lie, with no shuffle, so null ids, repeated rows and other columns make no difference.
+one by one where they lie, with no shuffle, so null ids, repeated rows and other columns make no difference, and an
+empty table stays empty.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections import deque
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.values import column
-from snaplake.llm.decoding import Decoded, Span, decodings
+from snaplake.llm.decoding import Decoded, Span, decodings, decompressions
 
 # A value assigned to a telling name, a cloud access key, and a long hexadecimal key.
 _PATTERNS = {
@@ -31,14 +37,7 @@ _PATTERNS = {
     "hex": re.compile("[0-9a-f]{32,}"),
 }
 _LEAST_VALUE = 8
-
-# Marks wrapped data that expands beyond the limit. It cannot be cleared, so it is treated as a secret.
-OPAQUE = "opaque"
-KINDS = (*_PATTERNS, OPAQUE)
-
-# The layers of one text may together be this large, plus so many times the text. This stops decompression bombs.
-_ROOM = 16_000_000
-_ROOM_PER_CHARACTER = 16
+KINDS = tuple(_PATTERNS)
 
 PLACEHOLDER = "[SECRET]"
 _FINDINGS = "array<struct<kind: string, start: int, end: int, layers: string>>"
@@ -53,51 +52,83 @@ class Finding(NamedTuple):
     layers: str
 
 
-class _Layer(NamedTuple):
-    decoded: Decoded
-    names: tuple[str, ...]
-    parent: _Layer | None
+class _Layer:
+    """Where a decoded text came from. The text is not kept, so that a long chain of layers costs little memory."""
+
+    def __init__(self, name: str, decoded: Decoded, parent: _Layer | None) -> None:
+        self.name, self.source, self.hold, self.parent = name, decoded.source, decoded.hold, parent
+        self.depth = parent.depth + 1 if parent else 0
+        digest = xxhash.xxh3_128_digest(decoded.text.encode(errors="surrogatepass")) if parent else b""
+        self.key = digest, self.in_original((0, len(decoded.text)))
 
     def ancestry(self) -> Iterator[_Layer]:
+        """This layer and those around it, without the original."""
         layer = self
-        while layer:
+        while layer.parent:
             yield layer
             layer = layer.parent
 
+    def names(self) -> str:
+        return ">".join(reversed([layer.name for layer in self.ancestry()]))
+
     def in_original(self, span: Span) -> Span:
         for layer in self.ancestry():
-            span = layer.decoded.source(*span)
+            span = layer.source(*span)
         return span
 
+    def contains_itself(self) -> bool:
+        return sum(layer.key == self.key for layer in self.ancestry()) > 1
 
-def find_secrets(text: str | None) -> list[Finding]:
-    """The secrets in one text, by start and then kind. Each is reported once, under the fewest layers."""
-    if not text:
+    def ask_for_the_rest(self) -> list[_Layer]:
+        """Tell the nearest window around this cut-off stream where it lies. Returns the layers up to that window."""
+        span, passed = (0, 0), []
+        for layer in self.ancestry():
+            passed.append(layer)
+            if layer.hold:
+                layer.hold(*span)
+                return passed
+            span = layer.source(*span)
         return []
-    room = _ROOM + _ROOM_PER_CHARACTER * len(text)
-    found: dict[tuple[str, int, int], tuple[str, ...]] = {}
-    seen: set[tuple[str, Span]] = set()
-    worklist = deque([_Layer(Decoded(text, lambda start, end: (start, end)), (), None)])
+
+
+def find_secrets(text: str | None) -> list[Finding]:
+    """The secrets in one text, by start and then kind.
+
+    Each is reported once, under the fewest layers. A wrapped one is left out if it lies within another of its kind.
+    """
+    found: dict[tuple[str, int, int], _Layer] = {}
+    for layer, content in _layers(text or ""):
+        for kind, span in _matches(content):
+            place = (kind, *layer.in_original(span))
+            if place not in found or layer.depth < found[place].depth:
+                found[place] = layer
+    findings, reached = [], dict.fromkeys(KINDS, 0)
+    for kind, start, end in sorted(found, key=lambda place: (place[1], -place[2])):
+        if end > reached[kind] or not found[kind, start, end].depth:
+            findings.append(Finding(kind, start, end, found[kind, start, end].names()))
+        reached[kind] = max(reached[kind], end)
+    return sorted(findings, key=lambda finding: (finding.start, KINDS.index(finding.kind), finding.end))
+
+
+def _layers(text: str) -> Iterator[tuple[_Layer, str]]:
+    """The text and all that can be decoded from it. Depth comes first, so only one window of a stream is ever held."""
+    depths: dict[tuple[bytes, Span], int] = {}
+    worklist = [(None, iter([("", Decoded(text, lambda start, end: (start, end)))]))]
     while worklist:
-        layer = worklist.popleft()
-        for kind, span in _matches(layer.decoded.text):
-            found.setdefault((kind, *layer.in_original(span)), layer.names)
-        for name, decoded in decodings(layer.decoded.text, lambda: room):
-            inner = _Layer(decoded, (*layer.names, name), layer)
-            extent = inner.in_original((0, len(decoded.text)))
+        parent, waiting = worklist.pop()
+        for name, decoded in islice(waiting, 1):
+            layer = _Layer(name, decoded, parent)
+            if decoded.hold or decoded.is_cut_off:
+                worklist.append((parent, waiting))
+            if decoded.is_cut_off:
+                # If these layers come up again, they have to ask again.
+                depths.update((unfinished.key, math.inf) for unfinished in layer.ask_for_the_rest())
             # Decoders applied in another order reach the same layer, and an archive can even contain itself.
-            if not decoded.text or (decoded.text, extent) in seen:
-                continue
-            if len(decoded.text) > room:
-                # Halving bounds the work on any number of bombs, yet leaves room for the text's harmless layers.
-                room //= 2
-                found.setdefault((OPAQUE, *extent), inner.names)
-            else:
-                room -= len(decoded.text)
-                seen.add((decoded.text, extent))
-                worklist.append(inner)
-    findings = (Finding(*place, ">".join(names)) for place, names in found.items())
-    return sorted(findings, key=lambda finding: (finding.start, KINDS.index(finding.kind), finding.end))
+            if decoded.text and layer.depth < depths.get(layer.key, math.inf) and not layer.contains_itself():
+                depths[layer.key] = layer.depth
+                yield layer, decoded.text
+                worklist.append((layer, decompressions(decoded.text)))
+                worklist += reversed([(layer, iter([inner])) for inner in decodings(decoded.text)])
 
 
 def _matches(text: str) -> Iterator[tuple[str, Span]]:

@@ -6,7 +6,10 @@ import html
 import io
 import json
 import lzma
+import random
 import re
+import time
+import tracemalloc
 import zipfile
 import zlib
 from urllib.parse import quote, quote_plus
@@ -17,7 +20,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from snaplake.llm import queries, secret_scan
+from snaplake.llm import decoding, queries, secret_scan
 from snaplake.llm.decoding import Decoded
 from snaplake.llm.secret_scan import PLACEHOLDER, Finding, find_secrets, redact_secrets, without_secrets
 from tests.llm.support import DOCUMENTS, documents, prose
@@ -90,15 +93,47 @@ def test_utf16_inside_base64():
     assert [finding.kind for finding in find_secrets(b64(ACCESS.encode("utf-16-le")))] == ["access"]
 
 
-def test_a_decompression_bomb_is_redacted_unread():
-    bomb = b64(gzip.compress(b" " * 50_000_000))
-    assert without_secrets(f"see {bomb} here") == f"see {PLACEHOLDER} here"
-
-
-@pytest.mark.parametrize("bomb", [gzip.compress, bz2.compress, zstandard.compress])
-def test_a_bomb_does_not_cost_the_rest_of_the_text(bomb):
-    clean = f"50%2525 of {b64(b64(prose(0, 20)))}"
-    assert without_secrets(f"{b64(bomb(b' ' * 20_000_000))}\n{clean}") == f"{PLACEHOLDER}\n{clean}"
+@pytest.mark.parametrize("compress", [gzip.compress, bz2.compress, zstandard.compress])
+def test_both_ends_of_a_huge_stream_are_scanned_in_bounded_memory(compress):
+    padding = b" " * 100_000_000
+    harmless, wrapped = b64(compress(padding)), b64(compress(ASSIGNED.encode() + padding + ACCESS.encode()))
+    tracemalloc.start()
+    found = find_secrets(f"{wrapped} and {harmless}")
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [Finding(kind, 0, len(wrapped), "base64>compressed") for kind in ("assign", "access")]
+    assert peak < 70_000_000
+
+
+WRAPPERS = {
+    "url": lambda data: quote(data).encode(),
+    "unicode": lambda data: "".join(f"\\x{byte:02x}" for byte in data).encode(),
+    "base64": base64.b64encode,
+    "gzip": gzip.compress,
+    "zlib": zlib.compress,
+    "bzip2": bz2.compress,
+}
+
+
+@pytest.mark.parametrize("seed", range(60))
+def test_windows_lose_nothing_however_layers_nest_across_them(monkeypatch, seed):
+    draw = random.Random(seed)
+    data = f"{prose(seed, draw.randrange(1500))} {ACCESS} {prose(-seed, draw.randrange(500))}".encode()
+    for name in [*draw.choices(list(WRAPPERS), k=3), "gzip"]:
+        data = b". " * draw.randrange(3000) + WRAPPERS[name](data) + b" ."
+    unwindowed = find_secrets(b64(data))
+    monkeypatch.setattr(decoding, "_WINDOW", 4000)
+    monkeypatch.setattr(decoding, "_OVERLAP", 1500)
+    assert [finding[:3] for finding in find_secrets(b64(data))] == [finding[:3] for finding in unwindowed]
+    assert "access" in [finding.kind for finding in unwindowed]
+
+
+def test_many_secrets_in_long_base64_and_endless_escapes_take_linear_time():
+    started = time.process_time()
+    assert len(find_secrets(base64.encodebytes(f"{ACCESS} and ".encode() * 60_000).decode())) == 60_000
+    assert [finding.layers for finding in find_secrets(f"%{'25' * 100_000} &{'amp;' * 100_000}")] == [""]
+    assert [finding.kind for finding in find_secrets(f"&{'amp;' * 1000}#65;{ACCESS[1:]}")] == ["access"]
+    assert time.process_time() - started < 15
 
 
 def test_deep_escapes_cost_only_their_own_line():
@@ -141,7 +176,7 @@ def test_base64_is_followed_over_escaped_and_partly_escaped_lines():
 
 
 def test_layers_that_lead_back_to_each_other_end(monkeypatch):
-    def reverse(text, room):
+    def reverse(text):
         yield "reversed", Decoded(text[::-1], lambda start, end: (len(text) - end, len(text) - start))
 
     monkeypatch.setattr(secret_scan, "decodings", reverse)
