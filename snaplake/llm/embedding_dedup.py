@@ -7,23 +7,25 @@ then counted exactly.
 
 Where many vectors share a direction, more than a window of them can sort between two linked ones. So every pass
 measures each vector's chance of meeting a partner at the threshold. Those left short of the recall go through more
-passes, or are compared with each other exactly once that is cheaper.
+passes, with wider windows, whatever the size of the table. A vector also has its due once its group is larger than a
+window, since its own group then fills the window and all links within that are counted.
 
 Cosines are taken in double precision. Vectors that are null, empty or zero, or that hold null or non-finite
 components, link with nothing; nor do vectors of different lengths. Every row is a vector of its own, so a repeated
-row links with its repeat. Null ids sort last. Other columns are ignored.
+row links with its repeat. Null ids sort last. Other columns are ignored, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.values import column
@@ -35,6 +37,7 @@ from snaplake.session import cut_lineage
 
 _KEY_BITS = 63
 _TILE = 1024
+_WIDEST_WINDOW = 1024
 # Keeps rounding from deciding a link that is inferred rather than computed.
 _MARGIN = 1e-6
 # The logarithm of the normal distribution function, as a table.
@@ -42,6 +45,13 @@ _DEVIATIONS = np.linspace(0, 6, 121)
 _LOG_NORMAL = np.log([(1 + math.erf(deviation / math.sqrt(2))) / 2 for deviation in _DEVIATIONS])
 
 
+class Links(NamedTuple):
+    """`pairs` of `src` and `dst` that connect the linked keys, and the `label` that each such `key` gets by them."""
+
+    pairs: DataFrame
+    labels: DataFrame
+
+
 def passes_for(count: int, threshold: float, window: int, recall: float) -> int:
     """How many passes find a pair at the very threshold with probability `recall`, among `count` spread vectors.
 
@@ -73,7 +83,7 @@ def embedding_groups(
     by_content = rows.where("key IS NOT NULL").groupBy("key")
     distinct = cut_lineage(by_content.agg(F.first("vector").alias("vector"), F.count("*").alias("copies")))
     passes = passes_for(distinct.count(), threshold, window, recall)
-    labels = component_labels(neighbour_links(distinct, threshold, window, passes, seed, recall))
+    labels = neighbour_links(distinct, threshold, window, passes, seed, recall).labels
     counts = _link_counts(distinct.join(labels, "key"), threshold)
     verdicts = distinct.select("key", "copies").join(counts, "key", "left").select(
         "key", F.coalesce("label", "key").alias("label"), (F.coalesce("reached", "copies") - 1).alias("n_links")
@@ -92,35 +102,38 @@ def embedding_groups(
 
 def neighbour_links(
     vectors: DataFrame, threshold: float, window: int, passes: int, seed: int, recall: float = 0.0
-) -> DataFrame:
-    """Pairs (`src`, `dst`) that connect linked rows of a `key` and a usable `vector`.
+) -> Links:
+    """Connect the linked rows of a `key` and a usable `vector`.
 
     All rows go through `passes` passes. Those that may have `missed` a partner more often than `recall` allows are
-    crowded, and go on. One end is enough to find a link, so crowded rows need only meet each other.
+    crowded, and go on for as long as one of them is outside a large group. One end is enough to find a link, so
+    crowded rows need only meet each other.
     """
-    crowded, done, links = vectors.select("key", "vector", F.lit(1.0).alias("missed")), 0, []
+    crowded, pairs = vectors.select("key", "vector", F.lit(1.0).alias("missed")), None
+    numbers, reach = range(passes), window
     while True:
-        found = _sorted_passes(crowded, threshold, window, range(done, done + passes), seed)
-        done += passes
-        links.append(found.where("partner != key").select("key", "partner"))
-        per_pass = found.where("chance IS NOT NULL").groupBy("key", "pass").agg(F.min("chance").alias("chance"))
-        misses = per_pass.groupBy("key").agg(F.product(1 - F.col("chance")).alias("again"), F.count("*").alias("n"))
-        # A row without a chance for some pass had all others in its window.
-        crowded = crowded.join(misses.where(F.col("n") == passes), "key")
-        crowded = crowded.select("key", "vector", (F.col("missed") * F.col("again")).alias("missed"))
-        crowded = cut_lineage(crowded.where(F.col("missed") > 1 - recall))
-        count = crowded.count()
-        # Comparing exactly shuffles a row once per tile, which is as much as that many passes do.
-        hopeful = F.pow("missed", (passes + count / _TILE) / done) <= 1 - recall
-        if count <= passes * _TILE or crowded.where(hopeful).count() <= passes * _TILE:
-            break
-    ends = F.least("key", "partner").alias("src"), F.greatest("key", "partner").alias("dst")
-    pairs = reduce(DataFrame.union, links).select(*ends).distinct()
-    if not count:
-        return pairs
-    pairs = cut_lineage(pairs)
-    bridges = _links_between_groups(with_labels(crowded.drop("missed"), component_labels(pairs)), threshold)
-    return pairs.union(bridges.select(*ends).distinct())
+        found = _sorted_passes(crowded, threshold, reach, numbers, seed)
+        new = found.where("partner != key").selectExpr("least(key, partner) AS src", "greatest(key, partner) AS dst")
+        pairs = cut_lineage((new if pairs is None else new.union(pairs)).distinct())
+        labels = component_labels(pairs)
+        crowded = cut_lineage(_with_misses(crowded, found, passes, reach).where(F.col("missed") > 1 - recall))
+        groups = with_labels(crowded.select("key"), labels).select("label").distinct()
+        if groups.join(labels.groupBy("label").count().where(F.col("count") > window), "label", "anti").isEmpty():
+            return Links(pairs, labels)
+        numbers, reach = range(numbers.stop, numbers.stop + passes), max(min(4 * reach, _WIDEST_WINDOW), window)
+
+
+def _with_misses(crowded: DataFrame, found: DataFrame, passes: int, window: int) -> DataFrame:
+    """Lower each row's `missed` by its chances in these passes. One that had all others in its window is left out.
+
+    Where keys do not tell rows apart, their order is random, which is still some chance.
+    """
+    at_random = min(window / max(crowded.count(), 1), 1.0)
+    chance = F.greatest(F.min("chance"), F.lit(at_random)).alias("chance")
+    per_pass = found.where("chance IS NOT NULL").groupBy("key", "pass").agg(chance)
+    misses = per_pass.groupBy("key").agg(F.product(1 - F.col("chance")).alias("again"), F.count("*").alias("n"))
+    hemmed_in = crowded.join(misses.where(F.col("n") == passes), "key")
+    return hemmed_in.selectExpr("key", "vector", "missed * again AS missed")
 
 
 def _sorted_passes(vectors: DataFrame, threshold: float, window: int, numbers: range, seed: int) -> DataFrame:
@@ -137,56 +150,7 @@ def _sorted_passes(vectors: DataFrame, threshold: float, window: int, numbers: r
     signed = vectors.select("key", "vector").mapInArrow(partial(_sign, numbers=numbers, seed=seed), entry)
     found = cut_lineage(signed.orderBy(*order).mapInArrow(compare, result))
     ends = found.where("vector IS NOT NULL").drop("partner", "chance").repartition("pass").sortWithinPartitions(*order)
-    return found.union(ends.mapInArrow(compare, result))
-
-
-def _links_between_groups(members: DataFrame, threshold: float) -> DataFrame:
-    """All pairs of labels, as `key` and `partner`, that have linked rows, by comparing tiles spread over all tasks.
-
-    A large group is a family with tiles of its own, which need not meet each other. Nor need tiles that lie too far
-    apart to hold a link, so tight groups cost their size and not its square.
-    """
-    members = with_label_totals(members, {"n_all": F.count("*")})
-    family = F.when(F.col("n_all") >= _TILE, F.col("label"))
-    members = members.withColumns({"family": family, "width": F.size("vector")})
-    n_rest = members.where("family IS NULL").count()
-    part = F.pmod(F.xxhash64("key"), F.ceil(F.when(F.col("family").isNull(), n_rest).otherwise(F.col("n_all")) / _TILE))
-    tile = F.concat_ws(":", "width", "family", part).alias("tile")
-    members = cut_lineage(members.select(tile, "width", "family", "label", "vector"))
-    ball = "tile string, width int, family long, centre array<double>, radius double"
-    balls = cut_lineage(members.groupBy("tile").applyInArrow(_ball, ball))
-    others = balls.toDF(*[f"other_{name}" for name in balls.columns])
-    apart = F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), _dot(F.col("centre"), F.col("other_centre")))))
-    meetings = cut_lineage(
-        balls.join(others, (F.col("width") == F.col("other_width")) & (F.col("tile") <= F.col("other_tile")))
-        .where("family IS NULL OR NOT family <=> other_family")
-        .where(apart <= F.col("radius") + F.col("other_radius") + math.acos(threshold) + _MARGIN)
-        .select(F.col("tile").alias("row"), F.col("other_tile").alias("column"))
-    )
-
-    def side(name: str) -> GroupedData:
-        rows = members.select(F.col("tile").alias(name), "label", "vector").join(meetings, name)
-        # Aliases tell the two sides' columns apart.
-        named = [F.col(each).alias(each) for each in ("row", "column", "label", "vector")]
-        return rows.select(*named).groupBy("row", "column")
-
-    tiles = side("row").cogroup(side("column"))
-    return tiles.applyInArrow(lambda rows, columns: _linked_labels(rows, columns, threshold), "key long, partner long")
-
-
-def _ball(tile: pa.Table) -> pa.Table:
-    """A tile with one of its vectors as `centre`, and the widest angle from there as `radius`."""
-    units = _units(tile["vector"].combine_chunks())
-    radius = math.acos(np.clip((units @ units[0]).min(), -1, 1))
-    first = {name: tile[name][:1] for name in ("tile", "width", "family")}
-    return pa.table(first | {"centre": [units[0]], "radius": [radius]})
-
-
-def _linked_labels(rows: pa.Table, columns: pa.Table, threshold: float) -> pa.Table:
-    labels, other_labels = rows["label"].to_numpy(), columns["label"].to_numpy()
-    cosines = _units(rows["vector"].combine_chunks()) @ _units(columns["vector"].combine_chunks()).T
-    one, other = np.nonzero((cosines >= threshold) & np.not_equal.outer(labels, other_labels))
-    return pa.table({"key": labels[one], "partner": other_labels[other]}).group_by(["key", "partner"]).aggregate([])
+    return found.union(cut_lineage(ends.mapInArrow(compare, result).where("vector IS NULL")))
 
 
 def _units(vectors: pa.Array) -> np.ndarray:
@@ -279,9 +243,10 @@ def _window_links(units: np.ndarray, first: int, threshold: float, window: int)
     A link is left out if the row's nearest partner is itself linked to that row, since the groups come out the
     same. A run of near copies thus gives one link per row, not a window's worth.
     """
-    for start in range(first, len(units), 4 * window):
+    step = max(window, 256)
+    for start in range(first, len(units), step):
         origin = max(start - window, 0)
-        block = units[origin : start + 4 * window]
+        block = units[origin : start + step]
         distance = np.subtract.outer(np.arange(len(block)), np.arange(len(block)))
         linked = (block @ block.T >= threshold) & (distance > 0) & (distance <= window)
         nearest = len(block) - 1 - linked[:, ::-1].argmax(axis=1)

@@ -54,15 +54,13 @@ def test_recall_at_the_threshold_across_tasks_and_batches(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with settings(spark, small):
-        links = records(neighbour_links(vectors, 0.95, 16, passes_for(8000, 0.95, 16, 0.95), seed=0))
+        links = records(neighbour_links(vectors, 0.95, 16, passes_for(8000, 0.95, 16, 0.95), seed=0).pairs)
     assert all(link["dst"] - link["src"] == 4000 for link in links)
     assert len(links) >= 0.93 * 4000
 
 
-@pytest.mark.parametrize(("mutual", "tile"), [(0.85, 1024), (0.7, 64)])
-def test_recall_within_one_dense_cluster(spark, monkeypatch, mutual, tile):
-    """With small tiles further passes are the cheaper way, as they are in a far larger cluster."""
-    monkeypatch.setattr(embedding_dedup, "_TILE", tile)
+@pytest.mark.parametrize("mutual", [0.85, 0.7])
+def test_recall_within_one_dense_cluster(spark, mutual):
     draw = np.random.default_rng(2)
     cluster = turned(draw, np.ones((3000, 128)), math.sqrt(mutual))
     vectors = np.concatenate([cluster, turned(draw, cluster, 0.951)])
