@@ -1,30 +1,40 @@
 """The main text of web pages, by text-to-tag ratios (Weninger et al., "CETR", 2010).
 
 Each line's ratio of text to tags is smoothed with a Gaussian, and the smoothed ratios are split into two clusters.
-The lines of the upper cluster select regions of the page. A selected region is kept whole, so an article does not
-lose its short paragraphs. What the markup itself calls a menu, advert or comment has no text to its ratio.
+The lines of the upper cluster select regions of the page, and a region is kept from its first strong line to its last.
+So an article keeps its short paragraphs, and loses the small print around it.
 
-A null or empty page, or one without content, has the empty text. Pages are handled one by one where they lie, so
-null ids and repeated rows make no difference.
+What the markup calls a comment, advert or form weighs less, and so does what lies outside a marked article. Weights
+count only against each other: if all dense text of a page lies in a form, that form is the page's wrapper.
+
+A null or empty page, or one without content, has the empty text, and a long one is read whole. Pages are handled one
+by one where they lie, so null ids, repeated rows and other columns make no difference; an empty table stays empty.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from snaplake.llm.html_lines import Line, lines_of
+from snaplake.llm.html_lines import DOUBTFUL, HEADINGS, Line, lines_of
 
 _SIGMA = 1.0
 _RADIUS = 3
 _KERNEL = np.exp(-(np.arange(-_RADIUS, _RADIUS + 1) ** 2) / (2 * _SIGMA**2))
-# Below this share of the selected text, an article is only a teaser, and a single weak line is only small print.
+# Below this share of the selected text, an article is only a teaser, and a region of weak lines only small print.
 _LEAST_SHARE = 0.2
+_SHORTEST_MENU = 3
+# Beside its strong lines, a story has sentences, long lines, and these blocks.
+_PROSE = re.compile(r".{100}|.*[.!?…。][\"'”’)]?$")
+_STRUCTURE = HEADINGS | frozenset("blockquote caption dd dt figcaption li pre td th".split())
+_IMPRINT = re.compile(r"©|\(c\) \d|copyright [©\d(]", re.IGNORECASE)
 
 
 def main_text(html: Column) -> Column:
@@ -43,13 +53,17 @@ def extract_text(html: str | None) -> str:
     ratios = np.array([text_to_tag_ratio(line) for line in lines])
     if not ratios.any():
         return ""
-    smoothed = smooth(np.log1p(ratios))
-    selected = upper_cluster(smoothed, ratios > 0)
-    return " ".join(line.text for line in _regions(lines, selected, np.expm1(smoothed[selected].min())))
+    weights = _relative_weights(lines, ratios)
+    ratios *= weights
+    selected = upper_cluster(smooth(np.log1p(ratios)), ratios > 0)
+    # A selected line is weak if only its neighbours lifted it, as a story does the small print next to it.
+    strong = selected & upper_cluster(np.log1p(ratios), ratios > 0)
+    usable = np.flatnonzero((weights > 0) & ~_in_menus(lines))
+    return " ".join(lines[place].text for place in _content(lines, usable, selected, strong))
 
 
 def text_to_tag_ratio(line: Line) -> float:
-    return 0.0 if line.furniture else max(len(line.text) - line.linked, 0) / max(line.tags, 1)
+    return max(len(line.text) - line.linked, 0) / max(line.tags, 1) if line.weight else 0.0
 
 
 def smooth(values: np.ndarray) -> np.ndarray:
@@ -69,38 +83,50 @@ def upper_cluster(values: np.ndarray, eligible: np.ndarray) -> np.ndarray:
         threshold = moved
 
 
-def _regions(lines: Sequence[Line], selected: np.ndarray, least_ratio: float) -> list[Line]:
-    """The lines of the regions that the selected lines point to. One marked as an article outranks all others.
-
-    A line below `least_ratio` is weak: only its neighbours lifted it, as a story does the small print next to it.
-    """
-    in_articles = [line for line in lines if line.in_article and text_to_tag_ratio(line)]
-    chosen = [line for line, is_selected in zip(lines, selected) if is_selected]
-    if _length(in_articles) >= _LEAST_SHARE * _length(chosen):
-        chosen = [line for line in chosen if line.in_article] or in_articles
-    by_region = defaultdict(list)
-    for line in chosen:
-        by_region[line.region].append(line)
-    least = _LEAST_SHARE * max(map(_length, by_region.values()))
-    regions = {
-        region
-        for region, held in by_region.items()
-        if len(held) > 1 or text_to_tag_ratio(held[0]) >= least_ratio or _length(held) >= least
-    }
-    # The page itself is no unit, so of its loose lines only those from the first selected to the last are taken.
-    first, last = np.flatnonzero(selected)[[0, -1]]
-    return [
-        line
-        for place, line in enumerate(lines)
-        if line.region in regions and not line.furniture and not _is_link_list(line)
-        if line.region or first <= place <= last
-    ]
-
-
-def _length(lines: Sequence[Line]) -> int:
-    return sum(len(line.text) for line in lines)
-
-
-def _is_link_list(line: Line) -> bool:
-    """A line of nothing but links is a menu entry, unless the markup puts it in the article."""
-    return not line.in_article and line.linked >= 0.8 * len(line.text)
+def _relative_weights(lines: Sequence[Line], ratios: np.ndarray) -> np.ndarray:
+    """Each line's weight against the best that any dense line has. One far below that is 0."""
+    weights = np.array([line.weight for line in lines])
+    lengths = np.array([len(line.text) for line in lines]) * weights
+    marked = np.array([bool(line.article) for line in lines])
+    dense = upper_cluster(np.log1p(ratios), ratios > 0)
+    if lengths[marked & (ratios > 0)].sum() > _LEAST_SHARE * lengths[dense].sum():
+        weights, dense = np.where(marked, weights, 0), marked & (ratios > 0)
+    weights = np.minimum(weights / weights[dense].max(), 1)
+    return np.where(weights > 10 * DOUBTFUL, weights, 0)
+
+
+def _in_menus(lines: Sequence[Line]) -> np.ndarray:
+    """Lines of nothing but links. Within a marked article it takes a run of them, since one may be a reference."""
+    found = []
+    for is_link, run in groupby(lines, lambda line: line.linked >= 0.8 * len(line.text)):
+        run = list(run)
+        found += [is_link and (len(run) >= _SHORTEST_MENU or not line.article) for line in run]
+    return np.array(found)
+
+
+def _content(lines: Sequence[Line], usable: np.ndarray, selected: np.ndarray, strong: np.ndarray) -> list[int]:
+    """The places of the lines to keep, in order."""
+    regions = defaultdict(list)
+    for place in usable.tolist():
+        regions[lines[place].region].append(place)
+    lengths = [sum(len(lines[place].text) for place in places if selected[place]) for places in regions.values()]
+    kept = []
+    for places, length in zip(regions.values(), lengths):
+        if strong[places].any() or selected[places].sum() > 1 or length > _LEAST_SHARE * max(lengths):
+            core = np.flatnonzero((strong if strong[places].any() else selected)[places])
+            kept += places[_trimmed([lines[place] for place in places], core[0], core[-1])]
+    return sorted(kept)
+
+
+def _trimmed(lines: Sequence[Line], first: int, last: int) -> slice:
+    """The part of a region that goes on from its core, back to its title at most. A marked article is whole."""
+    if lines[0].article == "article":
+        return slice(None)
+    goes_on = [line.block in _STRUCTURE or _PROSE.match(line.text) for line in lines]
+    while first > 0 and goes_on[first - 1] and lines[first].block != "h1":
+        first -= 1
+    while last + 1 < len(lines) and goes_on[last + 1]:
+        last += 1
+    while last > first and _IMPRINT.match(lines[last].text):
+        last -= 1
+    return slice(first, last + 1)

@@ -18,9 +18,9 @@ _TEXT_BLOCKS = frozenset(
     "summary table tbody td tfoot th thead tr ul".split()
 )
 _UNSEEN = frozenset("button iframe noscript object option script select style svg template textarea title".split())
-_FURNITURE = frozenset("aside dialog footer form menu nav".split())
+_FURNITURE = frozenset("aside dialog footer menu nav".split())
 _ARTICLES = frozenset(["article", "main"])
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements whose end tag may be left out, and the start tags that end them.
 _ENDED_BY = {
     "p": _CONTAINERS | _TEXT_BLOCKS,
@@ -39,6 +39,13 @@ _FURNITURE_WORDS = frozenset(
     "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
     "promo related replies reply share sidebar social sponsor sponsored subscribe".split()
 )
+# Words that only say where or how something is laid out.
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block body bottom box buttons container inner item left links list main outer page posts "
+    "primary reader right secondary section site slot stories text thread top unit user widget wrap wrapper".split()
+)
+# What a form, or a name of nothing but furniture words, does to the weight of its text; and one of some such words.
+DOUBTFUL, _SUSPECT = 0.001, 0.5
 # Names that give a state or a topic, and do not say what the element is.
 _STATE = re.compile(r"\b(?:has|with|no|without|is|category|tag)[-_]\S+", re.IGNORECASE)
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -49,33 +56,31 @@ class Line(NamedTuple):
     """The text of one block. `tags` counts those since the line before, and `linked` the characters in links.
 
     `region` numbers the article it lies in, or else the nearest container that holds other lines too; 0 is the page.
-    `furniture` numbers the innermost menu, advert or the like around it; 0 if there is none.
+    `article` is the tag that marks that article, if any, and `block` the line's own. Its `weight` is 1 unless the
+    markup speaks against it.
     """
 
     text: str
     tags: int
     linked: int
     region: int
-    in_article: bool
-    furniture: int
-
-
-class _Furniture(NamedTuple):
-    """A form, or an element known only by its name, is `doubtful`: some sites put the whole page in one."""
-
-    parent: int
-    doubtful: bool
+    article: str
+    weight: float
+    block: str
 
 
 @dataclass(frozen=True, slots=True)
 class _Scope:
+    """`aside` is set within an inline element that is named as furniture."""
+
     tag: str = ""
     region: int = 0
     article: str = ""
     unseen: bool = False
-    furniture: int = 0
+    weight: float = 1.0
     link: bool = False
-    heading: bool = False
+    block: str = ""
+    aside: bool = False
 
 
 def lines_of(html: str) -> list[Line]:
@@ -84,27 +89,17 @@ def lines_of(html: str) -> list[Line]:
     reader.feed(html)
     reader.close()
     reader.end_line()
-    lines = _with_wrappers_cleared(reader.lines, reader.furniture, reader.around_title or 0)
-    return _with_lone_lines_lifted(lines, reader.parents)
-
-
-def _with_wrappers_cleared(lines: list[Line], furniture: list[_Furniture], around_title: int) -> list[Line]:
-    """Doubtful furniture that holds the first title and most of the text only wraps the page."""
-    if not around_title:
-        return lines
-    held = Counter()
-    for line in lines:
-        held[line.furniture] += len(line.text)
-    for number in range(len(furniture) - 1, 0, -1):
-        held[furniture[number].parent] += held[number]
-    wrappers, number = set(), around_title
-    while number:
-        if furniture[number].doubtful and 2 * held[number] > held[0]:
-            wrappers.add(number)
-        else:
-            wrappers.clear()
-        number = furniture[number].parent
-    return [line._replace(furniture=0) if line.furniture in wrappers else line for line in lines]
+    return _with_lone_lines_lifted(reader.lines, reader.parents)
+
+
+def _weight_of(names: str) -> float:
+    """The least weight that any of an element's names gives it."""
+    weight = 1.0
+    for name in _STATE.sub("", names).split():
+        words = {word.lower() for word in _WORD.findall(name)} - _LAYOUT_WORDS
+        if words & _FURNITURE_WORDS:
+            weight = min(weight, DOUBTFUL if words <= _FURNITURE_WORDS else _SUSPECT)
+    return weight
 
 
 def _with_lone_lines_lifted(lines: list[Line], parents: list[int]) -> list[Line]:
@@ -115,7 +110,7 @@ def _with_lone_lines_lifted(lines: list[Line], parents: list[int]) -> list[Line]
     homes = [0]
     for region in range(1, len(parents)):
         homes.append(region if held[region] > 1 else homes[parents[region]])
-    return [line if line.in_article else line._replace(region=homes[line.region]) for line in lines]
+    return [line if line.article else line._replace(region=homes[line.region]) for line in lines]
 
 
 class _LineReader(HTMLParser):
@@ -123,12 +118,10 @@ class _LineReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.parents = [0]
-        self.furniture = [_Furniture(0, False)]
-        self.around_title: int | None = None
         self._scopes = [_Scope()]
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._tags = self._linked = 0
+        self._tags = self._linked = self._aside = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in _CONTAINERS or tag in _TEXT_BLOCKS
@@ -142,8 +135,6 @@ class _LineReader(HTMLParser):
         if tag not in _EMPTY:
             self._scopes.append(self._scope_of(tag, dict(attrs), is_block))
             self._open[tag] += 1
-        if tag == "h1" and self.around_title is None:
-            self.around_title = self._scopes[-1].furniture
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _CONTAINERS or tag in _TEXT_BLOCKS:
@@ -162,6 +153,7 @@ class _LineReader(HTMLParser):
         if not scope.unseen:
             self._parts.append(data)
             self._linked += len(data.strip()) if scope.link else 0
+            self._aside += len(data.strip()) if scope.aside else 0
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Browsers read "<![" as the start of a comment, where older versions of the parser may raise an error."""
@@ -170,9 +162,10 @@ class _LineReader(HTMLParser):
     def end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             scope = self._scopes[-1]
-            self.lines.append(Line(text, self._tags, self._linked, scope.region, bool(scope.article), scope.furniture))
+            weight = scope.weight * (DOUBTFUL if self._aside >= 0.8 * len(text) else 1)
+            self.lines.append(Line(text, self._tags, self._linked, scope.region, scope.article, weight, scope.block))
             self._tags = 0
-        self._parts, self._linked = [], 0
+        self._parts, self._linked, self._aside = [], 0, 0
 
     def _close_innermost(self) -> str:
         tag = self._scopes.pop().tag
@@ -192,19 +185,16 @@ class _LineReader(HTMLParser):
             self.parents.append(region)
             region = len(self.parents) - 1
             article = tag if tag in _ARTICLES else ""
-        by_tag, named = tag in _FURNITURE or (tag == "header" and article != "article"), False
-        hidden, heading = tag in _UNSEEN, tag in _HEADINGS or (outer.heading and not is_block)
+        hidden, block, named = tag in _UNSEEN, tag if is_block else outer.block, 1.0
         if attributes and tag not in ("html", "body"):
             # A heading's id is an anchor made of its own words.
-            telling = ("class", "role") if heading else ("class", "id", "role")
-            names = _STATE.sub("", " ".join(attributes.get(name) or "" for name in telling))
-            named = not _FURNITURE_WORDS.isdisjoint(word.lower() for word in _WORD.findall(names))
+            telling = ("class", "role") if block in HEADINGS else ("class", "id", "role")
+            named = _weight_of(" ".join(attributes.get(name) or "" for name in telling))
             hidden |= "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
-            hidden |= named and not is_block and tag != "a"
-        # A page's wrapper may be a form, or be named after its sidebar. Its main element is content all the same.
-        furniture = 0 if tag == "main" else outer.furniture
-        if by_tag or (named and is_block):
-            self.furniture.append(_Furniture(furniture, doubtful=tag == "form" or not by_tag))
-            furniture = len(self.furniture) - 1
+        if tag in _FURNITURE or (tag == "header" and article != "article"):
+            weight = 0.0
+        else:
+            weight = 1.0 if tag == "main" else outer.weight * (DOUBTFUL if tag == "form" else named if is_block else 1)
         link = tag == "a" or (outer.link and not is_block)
-        return _Scope(tag, region, article, outer.unseen or hidden, furniture, link, heading)
+        aside = not is_block and (outer.aside or named == DOUBTFUL)
+        return _Scope(tag, region, article, outer.unseen or hidden, weight, link, block, aside)

@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from snaplake.llm import queries
+from snaplake.llm import html_extraction, queries
 from snaplake.llm.html_extraction import extract_text, main_text, smooth, upper_cluster
 from tests.llm.support import prose
 from tests.support import assert_rows, frame, records
@@ -37,6 +37,12 @@ LINKS = "<ul>" + "<li><a href='/'>Some section</a></li>" * 12 + "</ul>"
         f"<article class='post category-social tag-ads'>{STORY}</article><div id='comments'>{OTHER * 5}</div>",
         f"<div class='banner'><h1>Site</h1></div><article>{STORY}</article><div id='comments'>{OTHER * 5}</div>",
         f"<article>{STORY}</article><div class='comments'><h1>Comments</h1><p>{OTHER * 5}</p></div>",
+        f"<h1>Site</h1><div class='content-sidebar-wrap'><div>{STORY}</div><div class='sidebar'>{OTHER}</div></div>",
+        f"<h1>Site</h1><form><div>{STORY}</div><div class='comment-list'>{OTHER}</div></form>",
+        f"<h1>Site</h1><article class='post comments-open'>{STORY}</article>",
+        f"<main>{LINKS}{STORY}{LINKS}</main>",
+        f"<div><p>Sign in</p>{STORY}<a class='ad' href='/'>Buy now!</a><p>© 2024 Made Up. All rights reserved.</div>",
+        f"<article>{STORY.replace('<p>Yes', '<div><span class=ad>Buy now!</span></div><p>Yes')}</article>",
     ],
 )
 def test_only_the_article_remains(page):
@@ -51,6 +57,25 @@ def test_short_sections_stay_beside_a_long_one(tag):
     assert extract_text(page) == " ".join(paragraph for paragraphs in sections for paragraph in paragraphs)
 
 
+def test_a_furniture_word_within_a_longer_name_drops_nothing():
+    sections = f"<section id='related-work'><p>{OTHER}</section><section id='social-impact'><p>None.</section>"
+    page = f"<article>{STORY}{sections}<p>The <span class='share-price'>42 USD</span> rose.</p></article>"
+    assert extract_text(page) == f"{TEXT} {OTHER} None. The 42 USD rose."
+
+
+def test_a_closing_list_stays_with_its_story():
+    page = f"<div>{LINKS}</div><div>{STORY}<h2>Parts</h2><ul><li>Two bolts<li>A nut</ul></div><div>Small print</div>"
+    assert extract_text(page) == f"{TEXT} Parts Two bolts A nut"
+
+
+def test_without_telling_tags_or_names_the_clustering_decides(monkeypatch):
+    clutter = "<div><b>Open</b> <i>daily</i></div>" * 8
+    page = f"<div><div>{clutter}</div>{clutter}{STORY}{clutter}<div>{clutter}</div></div>"
+    assert extract_text(page) == TEXT
+    monkeypatch.setattr(html_extraction, "upper_cluster", lambda values, eligible: eligible)
+    assert "Open daily" in extract_text(page)
+
+
 def test_a_heading_is_not_judged_by_its_anchor():
     headings = "<h2 id='related-work'>Related work</h2><h2><span id='Social_life'>Social life</span></h2>"
     assert extract_text(f"<article>{STORY}{headings}</article>") == f"{TEXT} Related work Social life"
