@@ -3,21 +3,27 @@
 The templates' winnowed fingerprints (Schleimer et al., 2003) form an inverted index, in which every run of three
 words of every text is looked up. Hits of one template on nearby diagonals make a candidate, and a local alignment in
 a band around those diagonals gives its `coverage`, the share of the template's words matched, and its span.
-Where a longer passage was added or left out, the alignments on either side are chained and count as one.
+Where a longer passage was added or left out, the alignments on either side are chained and count as one. A long
+text shares three words with any prose, so it is fingerprinted by runs of eight, and aligned only around its hits.
+After an SPDX tag, every identifier of the expression is reported.
 
 Words lie between ASCII white space or hyphens, and are compared without case or punctuation. Spans run from white
 space to white space, count code points from 0 and exclude their end. A null or empty text has no matches. Rows are
 scanned one by one where they lie, with no shuffle, so null ids, repeated rows and other columns make no difference.
+A text is read whole however long, and an empty table stays empty. Of overlapping matches that align equally well,
+the earlier template wins.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -36,10 +42,20 @@ _MATCH, _MISMATCH, _GAP = 2, -1, -1
 _JUMP = _BAND * _GAP
 # A template of up to this many words names its licence in one or two of them, so all must match.
 _SHORT_TEMPLATE = 12
+_LONG_TEMPLATE, _LONG_GRAM = 400, 8
+# A long template is aligned if a text has this share of its fingerprints, and up to so many words beyond a hit.
+_LEAST_HITS, _REACH = 0.1, 60
+
+_TAG = Template("", "tag", "SPDX-License-Identifier:")
+# One identifier of an SPDX expression, any exception to it, and the operator that announces another.
+_OPERAND = re.compile(r"[ \t(]*([\w.+-]*[\w+])(?: +WITH +[\w.-]+)?[ )]*((?:AND|OR|and|or) )?")
 
 _CHUNK = re.compile(r"[^\x20\x09-\x0D]+")
 _MATCHES = "array<struct<license: string, form: string, start: int, end: int, coverage: double>>"
 
+# A fingerprint found in a text: its diagonal, and its place in the template.
+Hit = tuple[int, int]
+
 
 class Match(NamedTuple):
     license: str
@@ -96,6 +112,7 @@ class LicenseIndex:
     """Templates as sequences of word numbers, from 1, and their fingerprints' postings of (template, place)."""
 
     def __init__(self, templates: Sequence[Template], least_coverage: float) -> None:
+        templates = [*templates, _TAG]
         self._templates, self._least_coverage = templates, least_coverage
         self._vocabulary = pc.unique(_words_in(split_words(_texts_of(templates)).distinct)[0])
         numbers, _, offsets = self._numbered(_texts_of(templates))
@@ -104,32 +121,38 @@ class LicenseIndex:
         for template, words in enumerate(self._words):
             if len(words) < _GRAM:
                 raise ValueError(f"a template needs {_GRAM} words or more: {templates[template]}")
-            hashes = _gram_hashes(np.array(words), np.arange(len(words) - _GRAM + 1)).tolist()
+            hashes = _gram_hashes(np.array(words), _LONG_GRAM if len(words) > _LONG_TEMPLATE else _GRAM)[1].tolist()
             for place in winnow(hashes):
                 self._postings[hashes[place]].append((template, place))
+        self._fingerprints = pd.Index(np.fromiter(self._postings, np.uint64))
+        self._telling = [[_spelt(self._numbered(pa.array([p]))[0]) for p in each.telling] for each in templates]
 
     def scan(self, texts: pa.Array) -> list[list[Match]]:
         """Each text's matches, in order. Where several overlap, the one that aligns best stays."""
         numbers, chunks, offsets = self._numbered(texts)
-        known = np.flatnonzero(numbers)
-        starts = known[: 1 - _GRAM][known[_GRAM - 1 :] - known[: 1 - _GRAM] == _GRAM - 1]
-        hashes = _gram_hashes(numbers, starts)
-        listed = np.isin(hashes, np.fromiter(self._postings, np.uint64))
-        starts, hashes = starts[listed], hashes[listed]
-        diagonals: dict[int, dict[int, set[int]]] = defaultdict(lambda: defaultdict(set))
-        for start, fingerprint, row in zip(starts.tolist(), hashes.tolist(), offsets.searchsorted(starts, "right") - 1):
-            for template, place in self._postings[fingerprint]:
-                diagonals[row][template].add(start - int(offsets[row]) - place)
+        hits: dict[int, dict[int, list[Hit]]] = defaultdict(lambda: defaultdict(list))
+        for gram in (_GRAM, _LONG_GRAM):
+            starts, hashes = _gram_hashes(numbers, gram)
+            listed = self._fingerprints.get_indexer(hashes) >= 0
+            starts, hashes = starts[listed], hashes[listed]
+            rows = offsets.searchsorted(starts, "right") - 1
+            for row, start, fingerprint in zip(rows, (starts - offsets[rows]).tolist(), hashes.tolist()):
+                for template, place in self._postings[fingerprint]:
+                    hits[row][template].append((start - place, place))
 
         matches: list[list[Match]] = [[] for _ in range(len(texts))]
-        for row, candidates in diagonals.items():
+        for row, candidates in hits.items():
             words = slice(offsets[row], offsets[row + 1])
             found = _without_overlaps(list(self._aligned(numbers[words].tolist(), candidates)))
-            spans = [chunk.span() for chunk in _CHUNK.finditer(texts[row].as_py())] if found else []
+            text = texts[row].as_py() if found else ""
+            spans = [chunk.span() for chunk in _CHUNK.finditer(text)]
             for alignment, template in found:
-                first, last = chunks[words][[alignment.start, alignment.end - 1]]
-                coverage = alignment.matched / len(self._words[template])
-                matches[row].append(Match(*self._templates[template][:2], spans[first][0], spans[last][1], coverage))
+                first, last = (spans[chunk] for chunk in chunks[words][[alignment.start, alignment.end - 1]])
+                if self._templates[template] == _TAG:
+                    matches[row] += _tagged(text, first[0], text.rfind(":", *last) + 1 or last[1])
+                else:
+                    coverage = alignment.matched / len(self._words[template])
+                    matches[row].append(Match(*self._templates[template][:2], first[0], last[1], coverage))
         return matches
 
     def _numbered(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -142,19 +165,58 @@ class LicenseIndex:
         offsets = offsets_of(counts)[chunks.offsets]
         return numbers[ranges(bounds[chunks.codes], counts)], np.repeat(places, counts), offsets
 
-    def _aligned(self, words: list[int], candidates: dict[int, set[int]]) -> Iterator[tuple[Alignment, int]]:
-        for template, diagonals in candidates.items():
+    def _aligned(self, words: list[int], candidates: dict[int, list[Hit]]) -> Iterator[tuple[Alignment, int]]:
+        for template, hits in candidates.items():
             wanted = self._words[template]
             needed = len(wanted) * (1 if len(wanted) <= _SHORT_TEMPLATE else self._least_coverage)
-            band = min(_BAND, max(len(wanted) // 2, _LEAST_BAND))
-            bands = list(_bands(sorted(diagonals), band))
-            # In a template this short, one of two parts would earn less than the jump between them costs.
-            unchained = len(wanted) // 2 * _MATCH + _JUMP <= 0
-            for together in ([each] for each in bands) if unchained else [bands]:
-                nearby = set().union(*(words[max(low, 0) : max(high + len(wanted), 0)] for low, high in together))
-                if sum(word in nearby for word in wanted) >= needed:
-                    chains = _chains([align(wanted, words, *each) for each in together])
-                    yield from ((chain, template) for chain in chains if chain.matched >= needed)
+            is_long = len(wanted) > _LONG_TEMPLATE
+            for parts in [_around_hits(wanted, words, hits)] if is_long else _in_bands(wanted, words, hits, needed):
+                for chain in _chains(parts):
+                    phrases = self._telling[template]
+                    if chain.matched >= needed and all(p in _spelt(words[chain.start : chain.end]) for p in phrases):
+                        yield chain, template
+
+
+def _in_bands(wanted: list[int], words: list[int], hits: list[Hit], needed: float) -> Iterator[list[Alignment]]:
+    """The whole template's alignments in each band that has hits, in the groups that may be chained."""
+    band = min(_BAND, max(len(wanted) // 2, _LEAST_BAND))
+    bands = list(_bands(sorted({diagonal for diagonal, _ in hits}), band))
+    # In a template this short, one of two parts would earn less than the jump between them costs.
+    unchained = len(wanted) // 2 * _MATCH + _JUMP <= 0
+    for together in ([each] for each in bands) if unchained else [bands]:
+        nearby = set().union(*(words[max(low, 0) : max(high + len(wanted), 0)] for low, high in together))
+        if sum(word in nearby for word in wanted) >= needed:
+            yield [align(wanted, words, *each) for each in together]
+
+
+def _around_hits(wanted: list[int], words: list[int], hits: list[Hit]) -> list[Alignment]:
+    """A long template's alignments around each run of hits that lie close together within one band."""
+    if len({place for _, place in hits}) < _LEAST_HITS * 2 * len(wanted) / (_WINNOW_WINDOW + 1):
+        return []
+    hits, parts = sorted(hits), []
+    for low, high in _bands([diagonal for diagonal, _ in hits], _BAND):
+        own = hits[bisect_left(hits, (low + _BAND,)) : bisect_left(hits, (high - _BAND + 1,))]
+        places = np.sort([place for _, place in own])
+        for run in np.split(places, np.flatnonzero(np.diff(places) > _REACH) + 1):
+            first = max(int(run[0]) - _REACH, 0)
+            part = align(wanted[first : run[-1] + _LONG_GRAM + _REACH], words, low + first, high + first)
+            parts.append(part._replace(rows=part.rows << first))
+    return parts
+
+
+def _tagged(text: str, start: int | None, place: int) -> Iterator[Match]:
+    """The identifiers of the expression at `place`. The first one's span begins with the tag, at `start`."""
+    while operand := _OPERAND.match(text, place):
+        key = re.sub(r"(-only|-or-later|\+)$", "", operand[1])
+        yield Match(key, _TAG.form, operand.start(1) if start is None else start, operand.end(1), 1.0)
+        if not operand[2]:
+            return
+        start, place = None, operand.end()
+
+
+def _spelt(numbers: Sequence[int]) -> str:
+    """Word numbers as a text, in which a phrase can be looked for."""
+    return "".join(map(chr, numbers))
 
 
 def _chains(parts: list[Alignment]) -> Iterator[Alignment]:
@@ -194,11 +256,14 @@ def _words_in(chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return parts.flatten().filter(filled), offsets_of(filled)[parts.offsets.to_numpy()]
 
 
-def _gram_hashes(numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def _gram_hashes(numbers: np.ndarray, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of `gram` words that templates have starts, and its hash."""
+    known = np.flatnonzero(numbers)
+    starts = known[: 1 - gram][known[gram - 1 :] - known[: 1 - gram] == gram - 1]
     hashes = np.zeros(len(starts), np.uint64)
-    for place in range(_GRAM):
+    for place in range(gram):
         hashes = scramble(hashes + numbers[starts + place].astype(np.uint64))
-    return hashes
+    return starts, hashes
 
 
 def _bands(diagonals: list[int], band: int) -> Iterator[tuple[int, int]]:

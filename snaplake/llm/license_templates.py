@@ -1,14 +1,22 @@
-"""The standard notices and short texts of well-known public licences, under their SPDX identifiers."""
+"""The standard notices and texts of well-known public licences, under their SPDX identifiers.
+
+The long texts lie in the folder `licenses`, as their publishers give them. A file added there is a further template.
+"""
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
+    """A match must hold the `telling` phrases, which set this licence apart from others of nearly the same words."""
+
     license: str
     form: str
     text: str
+    telling: tuple[str, ...] = ()
 
 
 # Identifier, and the ways in which a one-line notice names the licence.
@@ -78,20 +86,43 @@ _UNLICENSE = """This is free and unencumbered software released into the public
 publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
 purpose, commercial or non-commercial, and by any means."""
 
+
+def _gnu_header(key: str, kind: str, version: str) -> Template:
+    return Template(key, "header", _GNU.format(kind=kind, version=version), (f"GNU {kind}", f"version {version}"))
+
+
+def _spellings(name: str) -> list[str]:
+    """A name with and without its article, and with the word "version" in full, shortened or left out."""
+    versions = [re.sub("[Vv]ersion ", short, name) for short in ("v", "v. ", "")]
+    return list(dict.fromkeys(each for full in (name, *versions) for each in (full, re.sub("^(the|a) ", "", full))))
+
+
+def _long_texts() -> list[Template]:
+    paths = sorted((files(__package__) / "licenses").iterdir(), key=lambda path: path.name)
+    return [Template(path.name.removesuffix(".txt"), "text", path.read_text("utf-8").strip()) for path in paths]
+
+
 TEMPLATES = (
     Template("MIT", "text", _MIT),
     Template("ISC", "text", _ISC),
     Template("BSD-2-Clause", "text", _BSD_2),
     Template("BSD-3-Clause", "text", _BSD_3),
     Template("Unlicense", "text", _UNLICENSE),
-    Template("Apache-2.0", "header", _APACHE),
-    Template("MPL-2.0", "header", _MPL),
-    Template("GPL-2.0", "header", _GNU.format(kind="General", version="2")),
-    Template("GPL-3.0", "header", _GNU.format(kind="General", version="3")),
-    Template("LGPL-2.1", "header", _GNU.format(kind="Lesser General", version="2.1")),
-    Template("LGPL-3.0", "header", _GNU.format(kind="Lesser General", version="3")),
-    Template("AGPL-3.0", "header", _GNU.format(kind="Affero General", version="3")),
+    *_long_texts(),
+    Template("Apache-2.0", "header", _APACHE, ("Apache",)),
+    Template("MPL-2.0", "header", _MPL, ("Mozilla", "2.0")),
+    _gnu_header("GPL-2.0", "General", "2"),
+    _gnu_header("GPL-3.0", "General", "3"),
+    _gnu_header("LGPL-2.0", "Library General", "2"),
+    _gnu_header("LGPL-2.1", "Lesser General", "2.1"),
+    _gnu_header("LGPL-3.0", "Lesser General", "3"),
+    _gnu_header("AGPL-3.0", "Affero General", "3"),
     Template("LicenseRef-all-rights-reserved", "notice", "All rights reserved."),
-    *(Template(key, "notice", f"{grant} {name}.") for key in _NAMES for name in _NAMES[key] for grant in _GRANTS),
-    *(Template(key, "tag", f"SPDX-License-Identifier: {key}") for key in (*_NAMES, "Unlicense")),
+    *(
+        Template(key, "notice", f"{grant} {spelling}.")
+        for key, names in _NAMES.items()
+        for name in names
+        for spelling in _spellings(name)
+        for grant in _GRANTS
+    ),
 )

@@ -1,3 +1,5 @@
+import re
+
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -74,6 +76,8 @@ def test_several_licences_and_repeats_far_into_a_text():
         ("// SPDX-License-Identifier: MIT", "MIT"),
         ("# SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"),
         ("/* SPDX-License-Identifier: LGPL-3.0-or-later */", "LGPL-3.0"),
+        ("Licensed under the Apache License 2.0", "Apache-2.0"),
+        ("Distributed under GNU General Public License v3", "GPL-3.0"),
         ("Licensed under CC-BY-4.0", "CC-BY-4.0"),
         ("Licensed under CC BY NC SA 4.0", "CC-BY-NC-SA-4.0"),
         ("Released under the BSD-3-Clause license", "BSD-3-Clause"),
@@ -83,6 +87,46 @@ def test_tags_and_other_hyphenation(text, key):
     assert [match.license for match in scan(text)[0]] == [key]
 
 
+def test_every_identifier_of_an_expression_is_reported():
+    text = "/* SPDX-License-Identifier: (Zlib OR MIT) AND GPL-3.0-only WITH GCC-exception-3.1 */ and more"
+    found = [(match.license, text[match.start : match.end]) for match in scan(text)[0]]
+    assert found == [("Zlib", "SPDX-License-Identifier: (Zlib"), ("MIT", "MIT"), ("GPL-3.0", "GPL-3.0-only")]
+
+
+def text_of(key, form):
+    return next(template.text for template in TEMPLATES if template[:2] == (key, form))
+
+
+@pytest.mark.parametrize("key", ["GPL-3.0", "LGPL-2.0", "LGPL-2.1", "CC0-1.0"])
+def test_a_long_licence_is_one_match_despite_edits_and_gaps(key):
+    words = edited(text_of(key, "text"), 50, 0).split()
+    words[300:340], words[600:600] = [], prose(0, 80).split()
+    ((match,),) = scan(text := " ".join(words))
+    assert match.license == key and 0.9 < match.coverage < 1 and match.end - match.start > 0.99 * len(text)
+
+
+def test_a_header_of_an_unknown_licence_is_not_taken_for_a_known_one():
+    made_up = text_of("Apache-2.0", "header").replace("pache", "cme")
+    unknown_version = text_of("GPL-2.0", "header").replace("version 2", "version 9")
+    assert scan(made_up, unknown_version) == [[], []]
+
+
+def test_the_index_loses_no_match_that_aligning_every_template_finds():
+    headers = [template for template in TEMPLATES if 20 < len(template.text.split()) < 400 and not template.telling]
+    index, numbers = LicenseIndex(headers, 0.6), {}
+
+    def numbered(text):
+        words = re.sub(r"[^\w\s-]", "", text.lower()).replace("-", " ").split()
+        return [numbers.setdefault(word, len(numbers)) for word in words]
+
+    for seed, template in enumerate(headers * 3):
+        text = f"{prose(seed, 20)} {edited(template.text, seed, seed)} {prose(-seed, 20)}"
+        aligned = [(align(numbered(each.text), numbered(text), -999, 999), each) for each in headers]
+        best, winner = max(aligned, key=lambda found: found[0].score)
+        (match,) = index.scan(pa.array([text]))[0]
+        assert (match.license, match.coverage) == (winner.license, best.matched / len(numbered(winner.text)))
+
+
 def test_a_notice_may_have_a_few_more_words():
     assert [match.license for match in scan("Released under the terms of the MIT License")[0]] == ["MIT"]
 
