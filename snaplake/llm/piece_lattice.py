@@ -1,7 +1,8 @@
 """Forward filtering and backward sampling over the lattice of all the ways to spell a text in SentencePiece pieces.
 
-No piece reaches across the start of a word, so a text's lattice is a chain of word lattices. Each distinct word of a
-batch is filtered once; then all occurrences are sampled together, each with its own random numbers.
+No piece reaches across the start of a word, or across two characters that no piece has side by side. So in any script
+a text's lattice is a chain of small ones, here called words. Each distinct word of a batch is filtered once; then all
+occurrences are sampled together, each with its own random numbers.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from snaplake.llm.batches import offsets_of, ranges, scramble, split_before_spaces
+from snaplake.llm.batches import Words, offsets_of, ranges, scramble, split_before_spaces
 
 _SPACE_MARK = "▁"
 _CODE_POINTS = 0x110000
@@ -29,7 +30,8 @@ class PieceModel:
     """A vocabulary as arrays.
 
     The pieces are held backwards in a trie whose node i + 1 is reached by `steps[i]`, that is, its parent node times
-    the number of code points plus a character. `node_ids` gives the piece that a node completes, or -1.
+    the number of code points plus a character. `node_ids` gives the piece that a node completes, or -1. `pairs`
+    holds, coded likewise, every two characters that follow each other in some piece.
     """
 
     spellings: list[bytes]
@@ -37,6 +39,7 @@ class PieceModel:
     byte_ids: np.ndarray
     steps: np.ndarray
     node_ids: np.ndarray
+    pairs: np.ndarray
 
     @staticmethod
     def load(path: str) -> PieceModel:
@@ -76,7 +79,25 @@ class PieceModel:
         spellings |= {piece: bytes([value]) for value, piece in enumerate(byte_ids)}
         spelt = [spellings.get(piece, b"") for piece in every]
         steps = np.fromiter(nodes, np.int64)
-        return PieceModel(spelt, log_probabilities, np.array(byte_ids, np.int32), steps, node_ids)
+        pairs = np.unique([ord(a) * _CODE_POINTS + ord(b) for text in texts.values() for a, b in zip(text, text[1:])])
+        return PieceModel(spelt, log_probabilities, np.array(byte_ids, np.int32), steps, node_ids, pairs)
+
+    def split(self, texts: pa.Array) -> Words:
+        """Cut the texts wherever no piece can reach across. Only the distinct stretches between spaces are searched."""
+        stretches = split_before_spaces(texts)
+        joined = "".join(stretches.distinct.to_pylist())
+        characters = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.int64)
+        bounds = offsets_of(pc.utf8_length(stretches.distinct).to_numpy())
+        is_cut = np.zeros(len(characters) + 1, bool)
+        is_cut[1:-1] = pd.Index(self.pairs).get_indexer(characters[:-1] * _CODE_POINTS + characters[1:]) < 0
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = pa.py_buffer(offsets_of(_utf8_sizes(characters))[cuts]), pa.py_buffer(joined.encode())
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
+        firsts = np.searchsorted(cuts, bounds)
+        counts = np.diff(firsts)[stretches.codes]
+        codes = words.indices.to_numpy()[ranges(firsts[stretches.codes], counts)]
+        return Words(words.dictionary, codes, offsets_of(counts)[stretches.offsets])
 
     def sample(self, texts: pa.Array, seeds: np.ndarray, alpha: float) -> pa.ListArray:
         """For each text one segmentation, drawn in proportion to its probability to the power of `alpha`.
@@ -84,7 +105,7 @@ class PieceModel:
         Like SentencePiece this puts a space before any text that is not empty. Null stays null.
         """
         filled = pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " "))
-        words = split_before_spaces(filled)
+        words = self.split(filled)
         lattice = _Lattice(self, words.distinct, alpha)
         counts = np.diff(words.offsets)
         places = ranges(np.zeros_like(counts), counts).astype(np.uint64)
@@ -172,7 +193,11 @@ class _Lattice:
         missing = np.flatnonzero(ids < 0)
         characters = self._characters[edges[missing] // self._pieces.shape[1]]
         sizes = np.ones(len(ids), np.int64)
-        sizes[missing] += np.searchsorted([0x80, 0x800, 0x10000], characters, side="right")
+        sizes[missing] = _utf8_sizes(characters)
         ids = np.repeat(ids, sizes)
         ids[ids < 0] = self._model.byte_ids[np.frombuffer(characters.tobytes().decode("utf-32-le").encode(), np.uint8)]
         return ids, np.diff(offsets_of(sizes)[bounds])
+
+
+def _utf8_sizes(characters: np.ndarray) -> np.ndarray:
+    return 1 + np.searchsorted([0x80, 0x800, 0x10000], characters, side="right")

@@ -4,7 +4,8 @@ A text's ids depend only on the text, its row key and the seed: not on partition
 task had to be run again. Take another seed for each epoch. Nothing is shuffled.
 
 A null text has null ids and an empty text has none; both decode to themselves. A null key is a key like any other,
-and repeated rows get the same ids. Characters without a piece, and U+2581 itself, are spelt in byte pieces.
+and repeated rows get the same ids. Characters without a piece, and U+2581 itself, are spelt in byte pieces. A text is
+encoded whole however long. Other columns are ignored, and an empty table gives an empty one.
 """
 
 from __future__ import annotations

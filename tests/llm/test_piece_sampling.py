@@ -59,6 +59,13 @@ def test_the_library_decodes_the_samples_too():
     assert LIBRARY.decode(sample(texts).to_pylist()) == texts
 
 
+@pytest.mark.parametrize("phrase", ["यह एक वाक्य है। ", "이것은 문장입니다. ", "这是一个没有空格的句子。"])
+def test_long_texts_in_other_scripts_are_chains_of_small_lattices(phrase):
+    text = phrase * 20_000
+    assert max(map(len, MODEL.split(pa.array([text])).distinct.to_pylist())) < len(phrase)
+    assert LIBRARY.decode(sample([text]).to_pylist()) == [text]
+
+
 def test_any_ids_can_be_decoded():
     lists = pa.array([[1, PIECES[b" the"], None, 10**6, -5, 2], [int(MODEL.byte_ids[0xC3])]], pa.list_(pa.int32()))
     assert MODEL.decode(lists).to_pylist() == ["the", "\ufffd"]
