@@ -66,7 +66,9 @@ def fitting_types(text: Column) -> Column:
         .otherwise(_BITS["double"])
     )
     return F.bit_and(
-        F.when(text.rlike(_DECIMAL_NUMBER), as_number)
+        # Most texts start with a letter, which sorts after all digits and signs, and need no pattern.
+        F.when(text >= ":", 0)
+        .when(text.rlike(_DECIMAL_NUMBER), as_number)
         .when(parse_as(text, TimestampNTZType()).isNotNull(), _BITS["timestamp"])
         .when(text.isNotNull(), 0)
     )

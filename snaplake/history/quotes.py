@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from snaplake.cleaning import load_prices
 from snaplake.functions.days import next_load_day
+from snaplake.functions.values import all_present, is_finite
 from snaplake.history.merging import Step, merge_new_days, merge_runs
 from snaplake.lake import Lake
 from snaplake.operators.snapshots import count_differences, snapshot, two_newest
@@ -24,7 +25,7 @@ def merge_quotes(book: DataFrame | None, loads: DataFrame, step: Step) -> DataFr
     A quote's price on a day is its least cost in the last load of that day that has it.
     """
     price = F.expr("-max(struct(loaded_at, -cost AS negated)).negated AS cost")
-    daily = load_prices(loads).groupBy(*QUOTE_KEY, "ingest_date").agg(price)
+    daily = loads.where(is_finite("cost") & all_present(*QUOTE_KEY)).groupBy(*QUOTE_KEY, "ingest_date").agg(price)
     return merge_runs(book, daily, QUOTE_KEY, "cost", step).select(
         *QUOTE_KEY,
         F.expr("runs[0].first AS first_seen"),

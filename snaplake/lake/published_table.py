@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,16 +74,18 @@ class PublishedTable:
         self.register()
         return self._spark.table(self.name)
 
-    def publish(self, rows: DataFrame, **properties: Any) -> DataFrame:
+    def publish(self, rows: DataFrame, wait: Callable[[], object] = lambda: None, **properties: Any) -> DataFrame:
         """Make `rows`, which may come from this very table, its only content, and return them as read back.
 
         The previous version is kept for queries still reading it. Those before it are removed if they were written
-        in this run, which keeps a long-running stream from filling the disk.
+        in this run, which keeps a long-running stream from filling the disk. `wait` is called between writing the rows
+        and showing them, so that tables can be written side by side and still change in order.
         """
         outdated = self.superseded()
         number = int(self._versions[-1][1:]) + 1 if self._versions else 1
         with self._files.new_folder(f"{self.location}/v{number:08d}") as folder:
             rows.write.parquet(folder)
+            wait()
         details = {"schema": rows.schema.jsonValue(), "properties": properties}
         self._files.write_json(f"{folder}/{_DETAILS_FILE}", details)
         published = self.read()

@@ -19,6 +19,7 @@ from snaplake.operators.ordering import sort_evenly
 from snaplake.operators.reshape import GroupTooLarge, nest
 from snaplake.operators.skew import find_hot_keys, many_to_many_join, salted_join
 from snaplake.schemas import ASSEMBLY, BILLS, COMPONENT, COMPONENTS, QUOTES, SOURCES, Source
+from snaplake.session import meanwhile
 from snaplake.store import open_store, read_current, read_snapshots
 
 UNPIVOTED_TABLE = "bill_of_materials_unpivot"
@@ -80,24 +81,31 @@ def attributes_as_texts(rows: DataFrame) -> DataFrame:
 def rebuild_serving(lake: Lake) -> None:
     """Replace the three serving tables, in order, from the lake's newest snapshots.
 
-    Each table records the loads it was built from, and is left alone if they are still the current ones.
+    Each table records the loads it was built from, and is left alone if they are still the current ones. The first
+    two are written side by side, since unpivoting the bills again costs less than reading the stored slots.
     """
 
-    def rebuild(name: str, sources: Sequence[Source], rows: Callable[[], DataFrame]) -> DataFrame:
+    def rebuild(name: str, sources: Sequence[Source], rows: Callable[[], DataFrame], **options: Callable) -> DataFrame:
         table = lake.published(name)
         built_from = _marks(lake, sources)
         if table.properties.get("built_from") == built_from:
             return table.read()
-        return table.publish(rows(), built_from=built_from)
-
-    slots = rebuild(UNPIVOTED_TABLE, [BILLS], lambda: unpivot_bills(lake.current(BILLS)))
-    try:
-        nested = rebuild(NESTED_TABLE, [BILLS, COMPONENTS], lambda: nest_components(slots, lake.current(COMPONENTS)))
-    except GroupTooLarge:
-        # If it is the array of the bills without an id that cannot be stored, the dashboard does not need it.
-        joinable = joinable_materials(lake.current(BILLS), lake.current(COMPONENTS))
-        rebuild(DASHBOARD_TABLE, SOURCES, lambda: attach_components(lake.current(QUOTES), joinable))
-        raise
+        return table.publish(rows(), **options, built_from=built_from)
+
+    def slots() -> DataFrame:
+        return unpivot_bills(lake.current(BILLS))
+
+    def materials() -> DataFrame:
+        return nest_components(slots(), lake.current(COMPONENTS))
+
+    with meanwhile(lake.spark, lambda: rebuild(UNPIVOTED_TABLE, [BILLS], slots)) as wait:
+        try:
+            nested = rebuild(NESTED_TABLE, [BILLS, COMPONENTS], materials, wait=wait)
+        except GroupTooLarge:
+            # If it is the array of the bills without an id that cannot be stored, the dashboard does not need it.
+            joinable = joinable_materials(lake.current(BILLS), lake.current(COMPONENTS))
+            rebuild(DASHBOARD_TABLE, SOURCES, lambda: attach_components(lake.current(QUOTES), joinable), wait=wait)
+            raise
     rebuild(DASHBOARD_TABLE, SOURCES, lambda: attach_components(lake.current(QUOTES), nested))
 
 

@@ -13,7 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.sources.files import Files, unique_name
+from snaplake.sources.files import UNMARKED, Files, unique_name
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -78,7 +78,7 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 def written_to(rows: DataFrame, folder: str) -> DataFrame:
     """The rows as read back from a new folder of Parquet files."""
-    rows.write.parquet(folder)
+    rows.write.options(**UNMARKED).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -111,6 +111,15 @@ def side_by_side(
         return [future.result() for future in started]
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, work: Callable[[], Result]) -> Iterator[Callable[[], Result]]:
+    """Do `work` in another thread during the block, which gets a function that waits for its result or error."""
+    with ThreadPoolExecutor(1) as pool:
+        started = pool.submit(inheritable_thread_target(spark)(work))
+        yield started.result
+        started.result()
+
+
 def constant_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]], columns: str) -> DataFrame:
     """A handful of rows, such as a list of days, as part of the query plan. `columns` is in DDL form.
 

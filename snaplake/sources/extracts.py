@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 from urllib.parse import unquote
@@ -79,20 +80,21 @@ class Extract:
 
         A column's metadata records its `header` name, from which its own may have had to differ.
         """
-        headers = list(dict.fromkeys(self.header))
-        fitting = {f"fitting_{number}": fitting_types(self._text(header)) for number, header in enumerate(headers)}
-        types = (
-            _with_fields(self._lines)
-            .groupBy(self._like_header.alias("like_header"))
-            .agg(F.count("*").alias("lines"), *[bits.alias(name) for name, bits in fitting.items()])
-            .where(f"NOT like_header OR lines > {self._parts}")
-            .select(*fitting)
-            .collect()
+        fields = _with_fields(self._lines).select(self._like_header.alias("like_header"), F.posexplode("fields"))
+        found = (
+            fields.where(F.col("pos") < len(self.header))
+            .groupBy("pos", "like_header")
+            .agg(F.count("*").alias("lines"), fitting_types(F.nullif("col", F.lit(""))).alias("types"))
         )
+        fitting = defaultdict(list)
+        for position, like_header, lines, types in found.collect():
+            if not like_header or lines > self._parts:
+                fitting[position].append(types)
+        headers = list(dict.fromkeys(self.header))
         return StructType(
             [
-                StructField(name, narrowest_type(row[number] for row in types), metadata={"header": header})
-                for number, (header, name) in enumerate(zip(headers, _column_names(headers)))
+                StructField(name, narrowest_type(fitting[self.header.index(header)]), metadata={"header": header})
+                for header, name in zip(headers, _column_names(headers))
             ]
         )
 

@@ -17,7 +17,7 @@ from snaplake.functions.parsing import TYPE_NAMES
 from snaplake.operators.profiling import profile_columns
 from snaplake.operators.reshape import union_all
 from snaplake.schemas import Source
-from snaplake.session import constant_rows
+from snaplake.session import constant_rows, side_by_side
 from snaplake.sources.extracts import Extract, first_landing_day, require_extracts, write_parquet
 from snaplake.sources.files import FINISHED, Files, base_name, parent_of, unique_name
 
@@ -155,8 +155,8 @@ def read_staged_days(spark: SparkSession, root: str, source: Source) -> DataFram
 
 def describe_staged(spark: SparkSession, folders: list[str]) -> DataFrame:
     """One row per folder and column: the type it was stored in, and its counts of rows, nulls and values."""
-    described = [constant_rows(spark, [], STAGED_COLUMNS)]
-    for folder in folders:
+
+    def described(folder: str) -> DataFrame:
         rows = read_staged(spark, folder)
         columns = constant_rows(
             spark,
@@ -173,5 +173,6 @@ def describe_staged(spark: SparkSession, folders: list[str]) -> DataFrame:
             "index int, source string, position int, column_name string, data_type string",
         )
         counts = profile_columns(rows).select("index", "row_count", "null_count", "distinct_count")
-        described.append(counts.join(F.broadcast(columns), "index").drop("index"))
-    return union_all(described)
+        return counts.join(F.broadcast(columns), "index").drop("index")
+
+    return union_all([constant_rows(spark, [], STAGED_COLUMNS), *side_by_side(spark, described, folders)])
