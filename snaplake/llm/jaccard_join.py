@@ -8,6 +8,7 @@ Sets that share a signature are then verified. No bucket is capped and no candid
 A text is lower-cased (A-Z) and split at ASCII white space. Its set holds its distinct runs of `width` words; with
 fewer words, the whole sequence; with none, or a null text, nothing. Empty sets link with nothing. Shingles are
 compared by 48-bit hashes, so two texts of 20,000 words each gain a false common one about once in a million.
+An empty table gives an empty result.
 """
 
 from __future__ import annotations

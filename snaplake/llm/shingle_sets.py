@@ -38,6 +38,10 @@ HOT_LEVEL = 40
 _HOT_SHARE = 0.02
 _LEAST_HOT_SETS = 8
 _MOST_HOT_TOKENS = 200_000
+# In a large corpus a far smaller share is too much as well. So one in so many occurrences is counted beforehand, and
+# a token that is met this often among them is hot too. That decides where tokens go, and no link.
+_OCCURRENCES_PER_SAMPLE = 2048
+_LEAST_HOT_SAMPLES = 32
 
 _TOKENS_PER_BUCKET = 2_000_000
 _PARCELS = "bucket int, keys binary, counts binary, tokens binary"
@@ -69,7 +73,8 @@ def shingle_sets(documents: DataFrame, id_column: str, text_column: str, width:
         row_key(id_column, text_column).alias("row_key"),
         column(text_column).cast("string").alias("text"),
     )
-    schema = f"{column_ddl(texts, 'id')}, row_key long, key long, size long, hot array<struct<token:long,sets:long>>"
+    tally = "struct<token: long, sets: long, samples: long>"
+    schema = f"{column_ddl(texts, 'id')}, row_key long, key long, size long, hot array<{tally}>"
     described = cut_lineage(texts.mapInArrow(partial(_describe, width=width), schema))
     total = described.agg(F.sum("size")).first()[0] or 0
     buckets = max(shuffle_width(spark), math.ceil(total / _TOKENS_PER_BUCKET))
@@ -84,10 +89,12 @@ def shingle_sets(documents: DataFrame, id_column: str, text_column: str, width:
 
 def _hot_tokens(described: DataFrame) -> np.ndarray:
     """The hot tokens in ascending order, and below them their levels."""
+    estimate = F.when(F.sum("samples") >= _LEAST_HOT_SAMPLES, F.sum("samples") * _OCCURRENCES_PER_SAMPLE)
     found = (
         described.select(F.inline("hot"))
         .groupBy("token")
-        .agg(F.sum("sets").alias("sets"))
+        .agg(F.greatest(F.sum("sets"), estimate).alias("sets"))
+        .where("sets > 0")
         .orderBy(F.desc("sets"), "token")
         .limit(_MOST_HOT_TOKENS)
         .toArrow()
@@ -127,14 +134,19 @@ def _tokens(shingles: np.ndarray) -> np.ndarray:
 
 
 def _describe(batches: Batches, width: int) -> Batches:
-    """Each row's key and size. The first row of a batch also carries the tokens that are hot in that batch."""
+    """Each row's key and size. The first row of a batch also carries the batch's hot and sampled tokens."""
     for batch in in_slices(batches, "text"):
         sets = _shingles(batch["text"], width)
         keys = _keys(sets)
         _, once = np.unique(keys, return_index=True)
-        tokens, counts = np.unique(_tokens(np.concatenate([sets[index] for index in once])), return_counts=True)
+        occurrences = _tokens(np.concatenate([sets[index] for index in once]))
+        tokens, counts = np.unique(occurrences, return_counts=True)
         is_hot = counts >= max(_LEAST_HOT_SETS, _HOT_SHARE * len(once))
-        hot = pa.StructArray.from_arrays([tokens[is_hot].astype(np.int64), counts[is_hot]], ["token", "sets"])
+        draw = np.random.default_rng(keys)
+        sampled = draw.choice(occurrences, draw.binomial(len(occurrences), 1 / _OCCURRENCES_PER_SAMPLE))
+        samples = np.bincount(np.searchsorted(tokens, sampled), minlength=len(tokens))
+        tallies = np.stack([tokens.astype(np.int64), counts * is_hot, samples])[:, is_hot | (samples > 0)]
+        hot = pa.StructArray.from_arrays(list(tallies), ["token", "sets", "samples"])
         yield pa.record_batch(
             {
                 "id": batch["id"],

@@ -50,6 +50,16 @@ def test_groups_are_those_of_all_pairs(spark, any_size):
     assert_rows(jaccard_groups(documents(spark, texts)), brute_force(dict(enumerate(texts)))[1])
 
 
+def test_a_shingle_that_is_common_only_across_batches_is_spread_out_too(spark, monkeypatch):
+    monkeypatch.setattr("snaplake.llm.shingle_sets._OCCURRENCES_PER_SAMPLE", 2)
+    monkeypatch.setattr("snaplake.llm.shingle_sets._HOT_SHARE", 2.0)
+    passage = prose("passage", 60)
+    texts = [f"{passage} {prose(number // 2, 3)} x{number}" for number in range(300)]
+    sets = records(shingle_sets(documents(spark, texts), "doc_id", "text", 5, 80).sets)
+    assert len(sets) == 300
+    assert {sum(token >> TOKEN_BITS >= HOT_LEVEL for token in each["tokens"]) for each in sets} == {56}
+
+
 @pytest.mark.parametrize(("width", "percent"), [(5, 80), (1, 50)])
 def test_pairs_lose_no_link_between_different_sets(spark, width, percent):
     texts = hard_corpus()
