@@ -32,6 +32,7 @@ from snaplake.llm.batches import Batches, in_slices
 from snaplake.llm.columns import column_ddl
 from snaplake.llm.turn_edits import AT_END, START, Costs, Editor
 from snaplake.operators.ordering import with_position
+from snaplake.operators.reshape import union_all
 from snaplake.operators.skew import HotKeys, find_hot_keys, salted_join, with_group_totals
 from snaplake.session import cut_lineage
 
@@ -57,12 +58,10 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs(), chunk_turns:
         raise ValueError("no cost may be negative, and that of an insertion and the chunk size must be positive")
     chunks = cut_lineage(_in_chunks(turns.select("conv_id", "turn", "role", "text"), chunk_turns))
     no_borders = {"ahead": F.lit(AT_END), "state": F.lit(START), "initial_before": F.lit("")}
-    placed = chunks.where("is_whole").withColumns(no_borders)
+    placed = chunks.where("is_whole").withColumns(no_borders | {"turn_before": F.lit(None).cast("long")})
     parts = chunks.where("NOT is_whole").withColumn("place", F.struct("conv_id", "chunk"))
     if parts.count():
-        placed = placed.unionByName(parts.join(_borders(parts, costs), "place"), allowMissingColumns=True)
-    else:
-        placed = placed.withColumn("turn_before", F.lit(None).cast("long"))
+        placed = placed.unionByName(parts.join(_borders(parts, costs), "place").drop("place"))
     return _repaired(placed, costs)
 
 
@@ -110,8 +109,7 @@ def _in_chunks(turns: DataFrame, chunk_turns: int) -> DataFrame:
     row = F.struct("position", "turn", "role", "text", initial.alias("initial"), fault.alias("fault"))
     chunk = F.expr(f"position DIV {chunk_turns} AS chunk")
     totals = F.sort_array(F.collect_list(row)).alias("rows"), F.max("size").alias("size")
-    cold, *others = [part.groupBy("conv_id", chunk).agg(*totals) for part in numbered]
-    return (cold.unionByName(*others) if others else cold).select(
+    return union_all(part.groupBy("conv_id", chunk).agg(*totals) for part in numbered).select(
         "conv_id",
         "chunk",
         (F.col("size") <= chunk_turns).alias("is_whole"),

@@ -4,7 +4,8 @@
 Placing shuffles only lengths. They are dealt into shards of a fixed size, which each are packed by best fit and
 improved by exchanges (see `bin_search`); the emptiest sequences of all shards then meet for further exchanges.
 
-A null or empty text is just the end token. Rows with null or repeated ids are packed like any other.
+A null or empty text is just the end token. Rows with null or repeated ids are packed like any other. Pieces of equal
+length take their places in the order of the input. An empty table gives no pieces and no sequences.
 """
 
 from __future__ import annotations

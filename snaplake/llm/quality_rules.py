@@ -9,6 +9,7 @@
 
 A word is a run of characters between ASCII white space. A null text has no words and so fails the base rules.
 A null language or source is a group like any other. Every row is judged by itself, repeated or not, whatever its id.
+An empty table gives an empty one.
 """
 
 from __future__ import annotations

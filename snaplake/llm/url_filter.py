@@ -7,6 +7,7 @@ The models keep every gram. Small ones travel to the tasks; larger ones stay tab
 
 A null URL, or one without "://", has an empty host and path and is scored as such. Every row gets its own verdict,
 repeated or not. Without examples of both classes there is no evidence, and whatever no rule blocks is allowed.
+An empty table gives an empty one.
 """
 
 from __future__ import annotations
