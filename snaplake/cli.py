@@ -112,6 +112,10 @@ def _purge(spark: SparkSession, options: argparse.Namespace) -> None:
 def _replicate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring a standby copy of the lake up to date, shipping only the loads that it lacks."""
     replication.replicate_lake(spark, options.root, options.target).orderBy("source", "ingest_date").show(_SHOWN_ROWS)
+    if options.verify:
+        differences = replication.replica_differences(Lake(spark, options.root), Lake(spark, options.target))
+        if days := [f"{row.source} {row.ingest_date}" for row in differences.collect()]:
+            raise SystemExit(f"the copy differs from the lake on: {', '.join(sorted(days))}")
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -174,7 +178,9 @@ def _parser() -> argparse.ArgumentParser:
     add("maintain", _maintain).add_argument("--keep", type=int, default=maintenance.KEPT_DAYS, help="days per table")
     add("restore", _restore).add_argument("moment", type=datetime.fromisoformat, help="in UTC, without a zone")
     add("purge", _purge).add_argument("supplier")
-    add("replicate", _replicate).add_argument("target", help="the copy's root folder")
+    replicate = add("replicate", _replicate)
+    replicate.add_argument("target", help="the copy's root folder")
+    replicate.add_argument("--verify", action="store_true", help="then compare all rows by checksums")
     export = add("export", _export)
     export.add_argument("target", help="the root whose landing folder gets the extracts")
     export.add_argument("days", nargs="*", type=date.fromisoformat, help="default: every day")

@@ -55,7 +55,7 @@ def merge_new_days(
     for days in batches:
         before = sorted(merged)
         merged = {day: mark for day, mark in (merged | {day: marks[day] for day in days}).items() if mark}
-        rows = store.history(source).where(F.col("ingest_date").isin(days))
+        rows = store.read_days(source, days)
         result = merge(table.read() if table.exists else None, rows, Step(before, days, sorted(merged)))
         table.publish(result, merged_days={str(day): mark for day, mark in merged.items()})
     return table.read()

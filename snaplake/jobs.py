@@ -20,7 +20,7 @@ from snaplake.plans import (
     maintenance,
     serving,
 )
-from snaplake.quality import columns, landing, links, loads, reconciliation, sketches, slots
+from snaplake.quality import columns, landing, links, load_log, loads, reconciliation, sketches, slots
 from snaplake.streaming import ingest, quote_feeds, quote_watch, snapshots
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -54,6 +54,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         landing.quarantine_landing_lines,
         loads.source_freshness,
         loads.lake_load_audit,
+        load_log.lake_load_log,
         columns.column_profile,
         columns.typed_components,
         links.duplicate_keys,

@@ -267,7 +267,8 @@ class DailyTable:
 
     def _loads_in(self, write: str, mode: str) -> Iterator[Load]:
         for day in self._files.names(f"{self.location}/{write}"):
-            for load in self._files.names(f"{self.location}/{write}/{day}"):
+            # Names that end in a number are taken in the order of that number.
+            for load in sorted(self._files.names(f"{self.location}/{write}/{day}"), key=len):
                 folder, name = f"{write}/{day}/{load}", load.partition("=")[2]
                 if not _LOAD_NAME.fullmatch(name):
                     raise ValueError(f"load names must match {_LOAD_NAME.pattern}")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 import threading
+from collections.abc import Sequence
 from datetime import date
 from urllib.parse import unquote
 
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from snaplake.lake.catalog import sql_text
 from snaplake.lake.daily_table import DailyTable
 from snaplake.lake.published_table import PublishedTable
+from snaplake.operators.reshape import union_all
 from snaplake.schemas import SOURCES, Source
 from snaplake.session import scratch_folder
 from snaplake.sources.files import Files
@@ -107,6 +109,11 @@ class Lake:
         """Every row of a source, with `ingest_date` and `loaded_at`."""
         return _with_columns(self.table(source).create(source.history_schema).read(), source.history_schema)
 
+    def read_days(self, source: Source, days: Sequence[date]) -> DataFrame:
+        """As `history` for a few days, straight from their folders."""
+        table = self.table(source).create(source.history_schema)
+        return _with_columns(union_all(map(table.read_day, days or [None])), source.history_schema)
+
     def days(self, source: Source) -> list[date]:
         return self.table(source).days()
 

@@ -68,7 +68,7 @@ class PublishedTable:
             point_view(self._spark, self.name, f"SELECT * FROM {stored}")
             self._in_catalog = self._newest
             if len(self._versions) > 2:
-                self._forget_old_versions()
+                self.forget_versions(but=2)
 
     def read(self) -> DataFrame:
         self.register()
@@ -97,9 +97,10 @@ class PublishedTable:
         """The folders of the versions before the current one, finished or not."""
         return [f"{self.location}/{version}" for version in self.refresh()._versions if version < (self._newest or "")]
 
-    def _forget_old_versions(self) -> None:
-        """Leave the two newest versions in the catalog."""
+    def forget_versions(self, but: int) -> None:
+        """Take all but so many of the newest versions out of the catalog. Their files stay."""
         namespace, _, name = self.name.rpartition(".")
         listed = self._spark.sql(f"SHOW TABLES IN {namespace} LIKE '{name}_v*'").collect()
-        for stored in sorted(row.tableName for row in listed if re.fullmatch(rf"{name}_v\d{{8}}", row.tableName))[:-2]:
+        versions = sorted(row.tableName for row in listed if re.fullmatch(rf"{name}_v\d{{8}}", row.tableName))
+        for stored in versions[:-but]:
             self._spark.sql(f"DROP TABLE IF EXISTS {namespace}.{stored}")

@@ -85,6 +85,7 @@ def purge_supplier(spark: SparkSession, root: str, supplier: str) -> Lake:
     if days:
         table.replace(table.read().where(F.col("ingest_date").isin(days) & ~erased), "purged", days)
     rebuild_serving(lake)
+    lake.published(DASHBOARD_TABLE).forget_versions(but=1)
     return lake
 
 

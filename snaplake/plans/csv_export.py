@@ -12,7 +12,7 @@ from snaplake.functions.formatting import csv_line
 from snaplake.lake import DailyTable, Lake
 from snaplake.operators.ordering import is_first_of_task
 from snaplake.operators.reshape import conform, union_all
-from snaplake.plans.loading import import_history
+from snaplake.plans.loading import as_lake
 from snaplake.schemas import SOURCES, Source
 from snaplake.session import constant_rows, scratch_folder, side_by_side
 from snaplake.sources.extracts import EXPORT_FILE, LANDING, find_extracts, is_unfinished_export
@@ -52,16 +52,8 @@ def exported_lines(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
 
 
 def export_csv_extracts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Write each day of the lake as CSV extracts that the daily run can load, under `root`, and return their lines.
-
-    An archive is first imported into a scratch lake.
-    """
-    if Lake.lies_in(spark, folder):
-        lake = Lake(spark, folder)
-    else:
-        lake = Lake(spark)
-        import_history(lake, folder)
-    return exported_lines(spark, export_extracts(lake, root or scratch_folder(spark)))
+    """Write each day of the lake under `root` as CSV extracts that the daily run can load, and return their lines."""
+    return exported_lines(spark, export_extracts(as_lake(spark, folder), root or scratch_folder(spark)))
 
 
 def _header(source: Source) -> str:

@@ -100,6 +100,15 @@ def import_history(lake: Lake, folder: str, sources: Sequence[Source] = SOURCES)
     side_by_side(lake.spark, lambda source: lake.table(source).append(store.history(source), arrival), sources)
 
 
+def as_lake(spark: SparkSession, folder: str) -> Lake:
+    """The lake in a folder. An archive is imported into a scratch lake."""
+    if Lake.lies_in(spark, folder):
+        return Lake(spark, folder)
+    lake = Lake(spark)
+    import_history(lake, folder)
+    return lake
+
+
 def with_partition_time(lake: Lake, source: Source) -> DataFrame:
     """A whole lake table, each row with the start of its ingestion day as `partition_time`."""
     return lake.history(source).select(*source.columns, midnight(F.col("ingest_date")).alias("partition_time"))

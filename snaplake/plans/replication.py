@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snaplake.functions.values import row_hash
 from snaplake.lake import DailyTable, Lake
 from snaplake.lake.loads import COMPACTED, LOAD_ID, Load, shown_after
 from snaplake.operators.reshape import union_all
@@ -57,9 +58,27 @@ def replicate_lake(spark: SparkSession, root: str, target: str) -> DataFrame:
     report = side_by_side(spark, lambda item: ship(*item), sorted(outdated, reverse=True))
     if standby.published(DASHBOARD_TABLE).exists:
         rebuild_serving(standby)
+        standby.published(DASHBOARD_TABLE).forget_versions(but=1)
     return constant_rows(spark, report, "source string, ingest_date date, loads_shipped int, rows_shipped bigint")
 
 
+def replica_differences(lake: Store, copy: Store) -> DataFrame:
+    """The days on which a copy's rows differ from the lake's, with how many each has. None do after a replication.
+
+    Unlike replicating, this reads every row on both sides, and so also finds a file that was lost or changed later.
+    Only a count and a sum of row hashes per day are shuffled.
+    """
+
+    def signed(store: Store, source: Source, sign: int) -> DataFrame:
+        checksum = row_hash([*source.columns, "loaded_at"]).cast("decimal(28, 0)") * sign
+        return _named(store, source).select("source", "ingest_date", F.lit(sign).alias("sign"), checksum.alias("hash"))
+
+    rows = union_all(signed(store, source, sign) for store, sign in ((lake, 1), (copy, -1)) for source in SOURCES)
+    totals = map(F.expr, ["count_if(sign > 0) AS lake_rows", "count_if(sign < 0) AS copy_rows", "sum(hash) AS balance"])
+    per_day = rows.groupBy("source", "ingest_date").agg(*totals)
+    return per_day.where("lake_rows != copy_rows OR balance != 0").drop("balance")
+
+
 def shown_loads(store: Store) -> DataFrame:
     """The `source`, `ingest_date` and `loaded_at` of every load that has rows now."""
     return union_all(_named(store, source).select(_LOAD_KEY) for source in SOURCES).distinct()

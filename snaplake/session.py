@@ -111,6 +111,11 @@ def side_by_side(
         return [future.result() for future in started]
 
 
+def threads_for(requests: int) -> int:
+    """How many threads should share so many small requests to the storage, which are mostly spent waiting."""
+    return min(requests // 32 + 1, 64)
+
+
 @contextmanager
 def meanwhile(spark: SparkSession, work: Callable[[], Result]) -> Iterator[Callable[[], Result]]:
     """Do `work` in another thread during the block, which gets a function that waits for its result or error."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,9 @@ class Archive:
     def history(self, source: Source) -> DataFrame:
         return self.spark.read.schema(source.history_schema).parquet(self._path(source))
 
+    def read_days(self, source: Source, days: Sequence[date]) -> DataFrame:
+        return self.history(source).where(F.col("ingest_date").isin(list(days)))
+
     def stream(self, source: Source) -> DataFrame:
         return stream_table(self.spark, self._path(source), source.history_schema)
 

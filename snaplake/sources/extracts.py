@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import re
 from collections import defaultdict
 from collections.abc import Sequence
@@ -15,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 
 from snaplake.functions.parsing import csv_fields, fitting_types, is_blank, narrowest_type, parse_as, split_fields
 from snaplake.operators.reshape import union_all
-from snaplake.session import side_by_side
+from snaplake.session import side_by_side, threads_for
 from snaplake.sources.files import FINISHED, UNMARKED, Files
 
 LANDING = "landing"
@@ -23,10 +22,6 @@ LANDING = "landing"
 # Written first into an extract that is exported from a lake.
 EXPORT_FILE = "_export.json"
 
-# Reading a part's first line is mostly waiting for the storage, so many parts are opened at a time.
-_PARTS_PER_THREAD = 32
-_MOST_THREADS = 64
-
 
 def landing_days(files: Files) -> list[date]:
     """The days that have a landing folder, oldest first."""
@@ -63,8 +58,7 @@ class Extract:
             raise ValueError(f"the export to {path} has not finished")
         self._lines = spark.read.text(path)
         parts = list(map(unquote, self._lines.inputFiles()))
-        workers = min(math.ceil(len(parts) / _PARTS_PER_THREAD), _MOST_THREADS)
-        first_lines = list(filter(None, side_by_side(spark, files.first_line, parts, workers)))
+        first_lines = list(filter(None, side_by_side(spark, files.first_line, parts, threads_for(len(parts)))))
         if not first_lines:
             raise ValueError(f"{path} has no header line")
         if len(set(first_lines)) > 1:

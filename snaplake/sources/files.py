@@ -12,6 +12,7 @@ from functools import cached_property
 from typing import Any
 
 from py4j.java_gateway import JavaClass, JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # The empty file that marks a folder as finished, and the option with which Spark leaves writing it to the caller.
@@ -136,6 +137,11 @@ class Files:
             return json.loads(self.read_text(path)) if self.exists(path) else default
         except json.JSONDecodeError:
             return default
+        except Py4JJavaError as error:
+            # On a local disk the checksums lie in a second file, which an unfinished write leaves short as well.
+            if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+                raise
+            return default
 
     def write_json(self, path: str, value: list | dict) -> None:
         self.write_text(path, json.dumps(value, separators=(",", ":")))

@@ -16,7 +16,7 @@ from snaplake.lake import DailyTable, Lake
 from snaplake.lake.loads import Notes
 from snaplake.plans.loading import files_to_load, notes_for
 from snaplake.schemas import ASSEMBLY, BILLS, COMPONENT, SOURCES, Source
-from snaplake.session import constant_rows, side_by_side
+from snaplake.session import constant_rows, side_by_side, threads_for
 from snaplake.sources import staging
 from snaplake.sources.file_streams import stream_files
 from snaplake.sources.files import any_of, unique_name
@@ -98,10 +98,13 @@ def stream_landing_bill_slots(spark: SparkSession, folder: str, root: str | None
 
 def _load_source(lake: Lake, source: Source) -> None:
     files, table = lake.files, lake.table(source).create(source.history_schema)
-    waiting, receipts = {}, defaultdict(list)
-    for day in staging.staged_days(files):
+
+    def new_deliveries(day: date) -> list[staging.Delivery]:
         folder = staging.staged_folder(lake.root, source.name, day)
-        deliveries = staging.finished_deliveries(files, folder, table.receipts(day))
+        return staging.finished_deliveries(files, folder, table.receipts(day))
+
+    days, waiting, receipts = staging.staged_days(files), {}, defaultdict(list)
+    for day, deliveries in zip(days, side_by_side(lake.spark, new_deliveries, days, threads_for(len(days)))):
         taken = table.origins(day) if deliveries else set()
         for delivery in deliveries:
             receipts[day].append(staging.receipt_for(files, delivery.files))

@@ -10,6 +10,7 @@ from snaplake.plans.corrections import purge_supplier, restore_lake, stored_quot
 from snaplake.plans.loading import import_history, load_staged, reload_day
 from snaplake.plans.maintenance import expire_and_compact, reclaimable_files
 from snaplake.plans.serving import DASHBOARD_TABLE, rebuild_serving
+from snaplake.quality.load_log import lake_load_log
 from snaplake.schemas import COMPONENTS, QUOTES
 from snaplake.sources.staging import staged_folder
 from snaplake.streaming.ingest import load_new_staged
@@ -116,6 +117,7 @@ def test_a_supplier_is_erased_for_good(spark, lake, archive):
     stored = stored_quotes(purge_supplier(spark, lake.root, "S-2"))
     assert_rows(stored.select("tube_assembly_id", "supplier", "element_count"), left)
     assert names(spark.table(f"{lake.name}_views.price_quote_view")) == ["at the moment", "retried"]
+    assert not spark.catalog.tableExists(f"{lake.published(DASHBOARD_TABLE).name}_v00000001")
     before = files_under(local_path(lake.root))
     import_history(lake, archive)
     purge_supplier(spark, lake.root, "S-2")
@@ -176,6 +178,21 @@ def test_a_restore_that_needs_reclaimed_files_is_refused_whole(spark, reloaded):
     assert files_under(local_path(reloaded.root)) == before
 
 
+def test_the_log_tells_what_became_of_each_load(spark, reloaded):
+    restored_to(reloaded, 4)
+    reclaim(reclaimable_files(reloaded)[:1])
+    assert_rows(
+        lake_load_log(spark, reloaded.root).drop("source", "ingest_date"),
+        [
+            (1, "add", at(DAY_1, 1), "compacted", False, 0),
+            (2, "add", at(DAY_1, 3), "compacted", True, 0),
+            (3, "replace", None, "reload", True, 0),
+            (4, "replace", at(DAY_1, 6), "undone", True, 0),
+            (5, "replace", None, "shown", True, 2),
+        ],
+    )
+
+
 def test_a_restore_does_not_revive_an_expired_day(spark, reloaded):
     reload_day(reloaded, QUOTES, frame(spark, [quote("next")], QUOTES.schema), DAY_2, at(DAY_1, 2))
     expire_and_compact(reloaded, keep=1)

@@ -2,6 +2,7 @@
 
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -11,7 +12,7 @@ from snaplake.plans.corrections import purge_supplier, restore_lake
 from snaplake.plans.loading import import_history, reload_day
 from snaplake.plans.maintenance import expire_and_compact, reclaimable_files
 from snaplake.plans.refresh import refresh_day
-from snaplake.plans.replication import Diverged, load_changes, replicate_lake, shown_loads
+from snaplake.plans.replication import Diverged, load_changes, replica_differences, replicate_lake, shown_loads
 from snaplake.plans.serving import DASHBOARD_TABLE, rebuild_serving
 from snaplake.schemas import ASSEMBLY, QUOTES, SOURCES
 from snaplake.session import cut_lineage
@@ -74,7 +75,7 @@ def test_odd_values_arrive_unchanged_without_a_rename(spark, lake, target, odd_a
     monkeypatch.setattr("snaplake.cli.build_session", lambda: spark)
     before = files_under(local_path(lake.root))
     with file_operations() as calls:
-        main(["replicate", lake.root, str(target)])
+        main(["replicate", lake.root, str(target), "--verify"])
     assert "move" not in dict(calls) and files_under(local_path(lake.root)) == before
     for source in SOURCES:
         assert_rows(Lake(spark, str(target)).history(source), records(lake.history(source)))
@@ -173,6 +174,26 @@ def test_a_copy_with_loads_of_its_own_is_not_overwritten(spark, lake, target, de
     assert files_under(target) == before
 
 
+def test_a_file_that_changes_in_the_copy_is_found_by_its_checksum(spark, lake, target, deliver, replicate):
+    replicate()
+    (path,) = target.rglob(f"ingest_date={DAY_1}/*/part-*")
+    rows = pq.ParquetFile(path).read()
+    pq.write_table(rows.set_column(0, ASSEMBLY, [["changed"]]), path.with_name("part-other.parquet"))
+    path.unlink()
+    forget_catalog(spark, Lake(spark, str(target)))
+    assert_rows(replica_differences(lake, Lake(spark, str(target))), [(QUOTES.name, DAY_1, 1, 1)])
+
+
+def test_the_copy_may_lie_on_another_file_system(spark, lake, target, deliver):
+    target.mkdir()
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.standby.link./bucket", target.as_uri())
+    replicate_lake(spark, lake.root, "viewfs://standby/bucket/tubes")
+    standby = Lake(spark, "viewfs://standby/bucket/tubes")
+    assert replica_differences(lake, standby).isEmpty()
+    reload(standby, DAY_3, "x")
+    assert assemblies_in(standby.current(QUOTES)) == "x"
+
+
 def test_the_roots_must_be_a_lake_and_another_folder(spark, lake, target):
     with pytest.raises(FileNotFoundError):
         replicate_lake(spark, str(target), lake.root)
