@@ -285,3 +285,106 @@ def test_alternatives_are_exact_among_dense_and_sparse_components(report, any_si
     sizes = [(random.lognormvariate(3, spread), f"{random.lognormvariate(3, spread):.6f}") for spread in spreads]
     parts = [boss(f"C-{number}", *size) for number, size in enumerate(sizes)]
     assert report("component_alternatives", comp_boss=parts).count() == 2100
+
+
+def test_empty_and_unknown_slots_stay_and_a_repeated_component_repeats_its_slots(report, any_size):
+    bills = [bill("1", A, ("a", "2"), (None, "3"), B, ("A", None)), bill(None, B)]
+    parts = [component("A", weight="1"), component("A", weight="2"), component("B", weight="3"), component(None)]
+    rows = report("slot_component_lookup", bill_of_materials=bills, comp_boss=parts)
+    filled = [
+        ("1", 1, A, "A", "1"),
+        ("1", 1, A, "A", "2"),
+        ("1", 2, ("a", "2"), None, None),
+        ("1", 3, (None, "3"), None, None),
+        ("1", 4, B, "B", "3"),
+        ("1", 5, ("A", None), "A", "1"),
+        ("1", 5, ("A", None), "A", "2"),
+        (None, 1, B, "B", "3"),
+    ]
+    empty = [(name, n, ("NA", "NA"), None, None) for name, first in (("1", 6), (None, 2)) for n in range(first, 9)]
+    assert_rows(rows.select("tube_assembly_id", "slot", "metricas", "component_id", "weight"), filled + empty)
+
+
+def test_a_repriced_quote_is_removed_and_added(report):
+    old = [quote(name, DAY_2) for name in ("same", "repriced", None)]
+    new = [quote("same", DAY_3), quote("repriced", DAY_3, cost=2.0), *[quote(None, DAY_3)] * 3]
+    rows = report("quote_snapshot_diff", price_quote=[quote("older"), *old, *new])
+    assert_rows(
+        rows.select("tube_assembly_id", "cost", "old_count", "new_count", "change"),
+        [("repriced", 1.0, 1, 0, "removed"), ("repriced", 2.0, 0, 1, "added"), (None, 1.0, 1, 3, "recounted")],
+    )
+
+
+def test_a_repeated_header_name_is_judged_by_position(report):
+    file = {"file_id": 1, "source": "x", "ingest_date": DAY_1, "arrived_at": at(DAY_1), "header": "n,n,day,none"}
+    texts = ['1,"1,5",2024-02-29,', "3000000000,2.5", "  ", ",,2024-03-01 10:00:00,,surplus"]
+    lines = [{"line_id": number, "file_id": 1, "line": text} for number, text in enumerate(texts)]
+    assert_rows(
+        report("infer_landing_schemas", landing_files=[file], landing_lines=lines).drop("file_id"),
+        [(1, "n", "bigint", 2), (2, "n", "string", 2), (3, "day", "timestamp", 2), (4, "none", "string", 0)],
+    )
+
+
+def test_freshness_goes_by_day_and_not_by_arrival(report):
+    quotes = [quote("a", DAY_3), quote("a", DAY_3), quote("late", loaded_at=at(DAY_3, 9))]
+    assert_rows(
+        report("source_freshness", price_quote=quotes, comp_boss=[component("C")]),
+        [
+            ("price_quote", at(DAY_3, 0), "carga_01022024", 2, 3, at(DAY_3, 9), 0),
+            ("comp_boss", at(DAY_1, 0), "carga_30012024", 1, 1, at(DAY_1), 2),
+        ],
+    )
+
+
+def test_markers_and_loose_spellings_become_null_when_components_are_typed(report):
+    parts = [
+        component("NA", type="NA", weight="9999.0", height_over_tube=9999.0, groove="maybe", base_diameter=" 2"),
+        component("C", type="na", weight="0.50", height_over_tube=-1.0, groove="yES", base_diameter="1,5"),
+    ]
+    shown = ["component_id", "type", "weight", "height_over_tube", "groove", "base_diameter"]
+    rows = report("typed_components", comp_boss=parts).select(shown)
+    assert_rows(rows, [("NA", *[None] * 5), ("C", "na", 0.5, -1.0, True, None)])
+
+
+def test_the_cheapest_supplier_is_judged_by_its_latest_quote_and_then_by_name(report):
+    prices = [("S-1", 2022, 1.0), ("S-1", 2023, 9.0), ("S-3", 2023, 5.0), ("S-3", 2023, 7.0), ("S-2", 2020, 5.0)]
+    quotes = [quote("a", supplier=name, quote_date=datetime(year, 1, 1), cost=cost) for name, year, cost in prices]
+    assert_rows(
+        report("cheapest_supplier", price_quote=[*quotes, quote("a", quantity=2), quote("free", cost=0.0)]),
+        [("a", 1, 3, "S-2", 5.0, "S-3", 5.0), ("a", 2, 1, "S-1", 1.0, None, None)],
+    )
+
+
+def test_a_requote_is_compared_with_the_nearest_earlier_price(report):
+    first, second, third = datetime(2023, 1, 1, 23), datetime(2023, 1, 2, 1), datetime(2023, 1, 2, 9)
+    prices = [(first, 4.0), (first, 8.0), (second, 2.0), (third, 2.0), (third, 2.0)]
+    quotes = [*[quote("a", quote_date=moment, cost=cost) for moment, cost in prices], quote("a", quantity=2)]
+    assert_rows(
+        report("requote_price_changes", price_quote=quotes).drop("tube_assembly_id", "supplier", "quantity"),
+        [(second, 2.0, first, 4.0, 0.5, 1), (third, 2.0, second, 2.0, 1.0, 0)],
+    )
+
+
+def test_spend_is_that_of_the_best_quote_and_ties_go_by_id(report):
+    usages = [("b", 10, 2.0), ("b", 1, 50.0), ("a", 20, 1.0), ("c", 6, 10.0), ("unused", 0, 9.0), (None, 9, 9.0)]
+    rows = report("assembly_spend_ranking", price_quote=[quote(a, annual_usage=n, cost=c) for a, n, c in usages])
+    assert_rows(rows, [("c", 1, 60.0, 0.6), ("a", 2, 20.0, 0.8), ("b", 3, 20.0, 1.0)])
+
+
+def test_the_trailing_mean_spans_twelve_calendar_months(report):
+    prices = [(2022, 1, 1.0), (2022, 1, 3.0), (2022, 12, 8.0), (2023, 1, 4.0)]
+    quotes = [quote("a", quote_date=datetime(year, month, 31), cost=cost) for year, month, cost in prices]
+    assert_rows(
+        report("monthly_cost_trend", price_quote=quotes).drop("supplier"),
+        [
+            (date(2022, 1, 1), 2, 2.0, 2.0, None),
+            (date(2022, 12, 1), 1, 8.0, 4.0, None),
+            (date(2023, 1, 1), 1, 4.0, 6.0, 2.0),
+        ],
+    )
+
+
+def test_a_quote_that_returns_is_not_new_but_a_repriced_one_is(report):
+    quotes = [quote("a"), quote("a"), quote("a", DAY_2, cost=2.0), quote("a", DAY_3), quote(None), quote(None, DAY_3)]
+    rows = report("stream_new_quotes", price_quote=quotes)
+    assert_rows(rows.select("tube_assembly_id", "cost"), [("a", 1.0), ("a", 2.0), (None, 1.0)])
