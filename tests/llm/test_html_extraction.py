@@ -123,3 +123,9 @@ def test_null_and_repeated_rows_and_an_empty_table(spark):
     pages = frame(spark, [(None,), (STORY,), (STORY,)], "html string")
     assert_rows(pages.select(main_text(F.col("html"))), [("",), (extract_text(STORY),), (extract_text(STORY),)])
     assert records(pages.limit(0).select(main_text(F.col("html")))) == []
+
+
+def test_the_query_ignores_columns_named_like_its_own(spark, tmp_path):
+    pages = frame(spark, [(1, None, STORY)], "page_id long, url string, html string")
+    pages.withColumns(dict.fromkeys(["text", "n_chars"], F.lit("x"))).write.parquet(str(tmp_path / "pages.parquet"))
+    assert_rows(queries.page_texts(spark, str(tmp_path)), [(1, None, TEXT, len(TEXT))])

@@ -180,3 +180,9 @@ def test_null_and_repeated_rows_and_an_empty_table(spark):
     count = F.size(license_matches(F.col("text")))
     assert_rows(documents(spark, [None, MIT, MIT]).select(count), [(0,), (1,), (1,)])
     assert records(frame(spark, [], DOCUMENTS).select(count)) == []
+
+
+def test_the_query_ignores_columns_named_like_its_own(spark, tmp_path):
+    clashing = documents(spark, [MIT]).withColumns(dict.fromkeys(["matches", "licenses", "coverage"], F.lit("x")))
+    clashing.write.parquet(str(tmp_path / "documents.parquet"))
+    assert_rows(queries.license_report(spark, str(tmp_path)).drop("matches"), [(0, "MIT", 1, 1.0)])

@@ -62,6 +62,25 @@ def test_exchanges_keep_every_piece_and_never_cost_a_bin(lengths):
     assert all(0 < sum(pieces) <= 30 for pieces in bins) and len(bins) <= len(start)
 
 
+def fewest_bins(lengths, capacity):
+    """The exact optimum: for each subset of the pieces, its fewest bins and then the least fill of the last."""
+    best = [(1, 0)]
+    for subset in range(1, 1 << len(lengths)):
+        before = [(*best[subset ^ 1 << place], length) for place, length in enumerate(lengths) if subset >> place & 1]
+        best.append(min((n, fill + last) if fill + last <= capacity else (n + 1, last) for n, fill, last in before))
+    return best[-1][0]
+
+
+def test_small_cases_nearly_always_reach_the_exact_optimum():
+    draw, surplus, of_best_fit = random.Random(0), [], []
+    for _ in range(300):
+        lengths = [draw.randint(15, 55) for _ in range(11)]
+        start, fewest = best_fit(lengths, 100), fewest_bins(lengths, 100)
+        surplus.append(len(improve(start, 100)) - fewest)
+        of_best_fit.append(len(start) - fewest)
+    assert set(surplus) <= {0, 1} and sum(surplus) <= 9 and 3 * sum(surplus) < sum(of_best_fit)
+
+
 def test_exchanges_empty_bins_that_best_fit_needs():
     assert len(best_fit([4, 4, 3, 3, 3, 3], 10)) == 3
     assert sorted(map(sorted, improve(best_fit([4, 4, 3, 3, 3, 3], 10), 10))) == [[3, 3, 4], [3, 3, 4]]

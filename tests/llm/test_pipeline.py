@@ -2,7 +2,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from snaplake.llm.secret_scan import PLACEHOLDER
-from tests.llm.support import DOCUMENTS, edited, prose
+from snaplake.session import cut_lineage
+from tests.llm.support import DOCUMENTS, documents, edited, prose
 from tests.support import assert_rows, frame, records
 
 CLEAN = [prose(number, 100 + number) for number in range(60)]
@@ -21,7 +22,7 @@ def test_each_stages_decisions_take_effect(spark):
     docs, counts = corpus(spark).withColumns(clashing), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         schema = docs.schema.simpleString()
-        docs = stage(spark, docs, "").checkpoint()
+        docs = cut_lineage(stage(spark, docs, ""))
         assert docs.schema.simpleString() == schema
         counts.append(docs.count())
     assert counts == [64, 61, 61]
@@ -35,6 +36,16 @@ def test_a_whole_run(spark, tmp_path):
     assert {row["doc_id"] for row in records(corpus_pipeline.run(spark, str(tmp_path)))} == set(range(61))
 
 
+def test_very_long_texts_are_judged_redacted_and_packed_to_their_ends(spark):
+    long = prose("long", 150_000)
+    docs = documents(spark, [f"{long} {LEAKING}", edited(long, 100, 0), f"{CLEAN[0]} {'spam ' * 100_000}"])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = cut_lineage(stage(spark, docs, ""))
+    assert_rows(docs.select("doc_id", "text"), [(0, f"{long} {prose('leak', 80)} {PLACEHOLDER}")])
+    pieces = records(corpus_pipeline.STAGES[-1][1](spark, docs, ""))
+    assert max(row["start"] + row["length"] for row in pieces) == sum(row["length"] for row in pieces) > 150_000
+
+
 def test_a_corpus_of_which_nothing_remains(spark, tmp_path):
     frame(spark, [(None, None, None, None, None)], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -1,10 +1,14 @@
+import random
 import re
+import unicodedata
 from collections import Counter
+from itertools import compress
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from snaplake.llm import queries
-from snaplake.llm.quality_rules import filter_by_quality, fit_thresholds, measure, sketch, with_measures
+from snaplake.llm.quality_rules import RULES, filter_by_quality, fit_thresholds, measure, sketch, with_measures
 from tests.llm.support import DOCUMENTS, documents, prose, words_of
 from tests.support import assert_rows, frame, plan_of, records
 
@@ -57,6 +61,38 @@ def test_what_is_usual_for_one_source_is_junk_in_another(spark, any_size):
     assert kept_texts(spark, rows) == Counter([*tables[:60], *clean, prose("tiny", 80)])
 
 
+def all_counts(text):
+    words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
+    return dict(zip(COUNTS, base_counts(text))) | {
+        "n_lines": len(lines),
+        "n_stutter_words": sum(one == other for one, other in zip(words, words[1:])),
+        "n_capitals": sum(unicodedata.category(character) == "Lu" for character in text),
+        "n_digits": len(re.findall("[0-9]", text)),
+    }
+
+
+def test_verdicts_are_those_of_exact_quartiles_but_for_the_sketchs_error(spark):
+    draw, rows, surely_kept, possibly_kept = random.Random(0), [], set(), set()
+    spoilers = [str.upper, "{}##".format, "{0} {0}".format, "{}20245".format, "{0}{0}{0}".format]
+    for source, usual in (("tidy", 0.02), ("untidy", 0.3)):
+        texts = []
+        for number in range(300):
+            spoil, share = draw.choice(spoilers), draw.random() * (1 if number % 5 == 0 else usual)
+            words = prose((source, number), 120).split()
+            texts.append(" ".join(spoil(word) if draw.random() < share else word for word in words))
+        rows += rows_of("en", source, texts)
+        counts, excess = list(map(all_counts, texts)), np.zeros(len(texts))
+        for rule in RULES:
+            count, per = (np.array([each[name] for each in counts]) for name in (rule.count, rule.per))
+            lower, upper = np.quantile(count / per, [0.25, 0.75], method="inverted_cdf")
+            high = upper + 3 * max(upper - lower, rule.least_spread)
+            excess = np.maximum(excess, (count - rule.slack) / per / high)
+        surely_kept |= set(compress(texts, excess < 0.93))
+        possibly_kept |= set(compress(texts, excess < 1.07))
+    assert surely_kept <= kept_texts(spark, rows).keys() <= possibly_kept
+    assert len(possibly_kept - surely_kept) < 20 and len(possibly_kept) < 570
+
+
 def test_each_kind_of_junk_goes(spark):
     clean, text = [prose(number, 20 + 3 * number) for number in range(100)], prose("junk", 96)
     junk = [text.upper(), text.replace(" ", "### "), " ".join(f"{word} {word}" for word in text.split())]
