@@ -161,9 +161,8 @@ class DailyTable:
     @contextmanager
     def new_write(self) -> Iterator[str]:
         """A new folder, relative to the table, that nobody reads yet. It is removed if the block fails."""
-        folder = f"{_WRITES}/{utc_now():{_WRITE_TIME}}-{unique_name()}"
-        with self._files.new_folder(f"{self.location}/{folder}"):
-            yield folder
+        with self._files.new_folder(f"{self.location}/{_WRITES}/{utc_now():{_WRITE_TIME}}-") as folder:
+            yield folder.removeprefix(f"{self.location}/")
 
     def store_origins(self, origins: Sequence[str]) -> str | None:
         """Keep a list of files apart from the manifest, whose size would otherwise follow the table's."""

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from snaplake.lake.catalog import create_table, point_view
-from snaplake.sources.files import Files
+from snaplake.sources.files import UNMARKED, Files
 
+_CLAIM_FILE = "_started.json"
 _DETAILS_FILE = "_details.json"
 
 
@@ -83,9 +84,10 @@ class PublishedTable:
         """
         outdated = self.superseded()
         number = int(self._versions[-1][1:]) + 1 if self._versions else 1
-        with self._files.new_folder(f"{self.location}/v{number:08d}") as folder:
-            rows.write.parquet(folder)
-            wait()
+        folder = f"{self.location}/v{number:08d}"
+        self._files.claim(folder, _CLAIM_FILE, {"after": self._newest})
+        rows.write.options(**UNMARKED).parquet(folder, mode="append")
+        wait()
         details = {"schema": rows.schema.jsonValue(), "properties": properties}
         self._files.write_json(f"{folder}/{_DETAILS_FILE}", details)
         published = self.read()

@@ -72,11 +72,10 @@ def _export_day(files: Files, source: Source, table: DailyTable, day: date) -> s
     # Each task writes one file, whose first line brings the header with it.
     header = F.when(is_first_of_task(), f"{_header(source)}\n").otherwise("")
     lines = conform(table.read_day(day, loads), source.schema).select(F.concat(header, csv_line(source.schema)))
-    with files.new_folder(folder):
-        files.write_json(f"{folder}/{EXPORT_FILE}", made_from)
-        lines.write.mode("append").options(maxRecordsPerFile=0, **UNMARKED).text(folder)
-        # Spark's first task writes a file even if it has no row.
-        if files.first_line(f"{folder}/{(first := files.names(folder)[0])}") is None:
-            files.discard(folder, first)
-        files.write_text(f"{folder}/{FINISHED}", "")
+    files.claim(folder, EXPORT_FILE, made_from)
+    lines.write.mode("append").options(maxRecordsPerFile=0, **UNMARKED).text(folder)
+    # Spark's first task writes a file even if it has no row.
+    if files.first_line(f"{folder}/{(first := files.names(folder)[0])}") is None:
+        files.discard(folder, first)
+    files.write_text(f"{folder}/{FINISHED}", "")
     return folder

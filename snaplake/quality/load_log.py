@@ -10,7 +10,7 @@ from snaplake.lake.loads import ADD, LOAD_ID, Load
 from snaplake.operators.reshape import union_all
 from snaplake.plans.loading import arrival_of, as_lake
 from snaplake.schemas import SOURCES
-from snaplake.session import constant_rows, side_by_side, threads_for
+from snaplake.session import constant_rows, overlapped
 
 _ENTRIES = (
     f"source string, ingest_date date, number int, {LOAD_ID} string, mode string, loaded_at timestamp_ntz, "
@@ -43,7 +43,7 @@ def load_log(lake: Lake) -> DataFrame:
             "has_files": not load.has_rows or tables[name].is_intact(load),
         }
 
-    entries = side_by_side(lake.spark, lambda item: entry(*item), loads, threads_for(len(loads)))
+    entries = overlapped(lambda item: entry(*item), loads)
     key = ["source", "ingest_date", LOAD_ID]
     shown = union_all(table.read().withColumn("source", F.lit(name)).select(key) for name, table in tables.items())
     counts = shown.groupBy(key).agg(F.count("*").alias("row_count"))

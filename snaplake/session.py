@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import tempfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -20,6 +20,8 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_REQUESTS_PER_THREAD, _MOST_THREADS = 16, 32
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -57,8 +59,8 @@ def scratch_folder(spark: SparkSession) -> str:
 @contextmanager
 def temporary_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder within the shared one, which is removed when the block ends."""
-    files = Files(spark, scratch_folder(spark))
-    with files.new_folder(files.root) as folder:
+    files = Files(spark, shared_folder(spark))
+    with files.new_folder(f"{files.root}/snaplake-") as folder:
         yield folder
     files.discard(folder)
 
@@ -69,8 +71,8 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     They are stored as Parquet, so that later plans know their true size and read only the columns they need. A
     checkpoint would carry the estimate of the plan before it, which every join multiplies.
     """
-    files = Files(rows.sparkSession, scratch_folder(rows.sparkSession))
-    with files.new_folder(files.root) as folder:
+    files = Files(rows.sparkSession, shared_folder(rows.sparkSession))
+    with files.new_folder(f"{files.root}/snaplake-") as folder:
         stored = written_to(rows, folder)
     files.discard_at_exit(folder)
     return stored
@@ -111,9 +113,12 @@ def side_by_side(
         return [future.result() for future in started]
 
 
-def threads_for(requests: int) -> int:
-    """How many threads should share so many small requests to the storage, which are mostly spent waiting."""
-    return min(requests // 32 + 1, 64)
+def overlapped(request: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """As `side_by_side` for small requests to the storage, which start no job and are mostly spent waiting."""
+    if len(items) < 2 * _REQUESTS_PER_THREAD:
+        return [request(item) for item in items]
+    with ThreadPoolExecutor(min(len(items) // _REQUESTS_PER_THREAD, _MOST_THREADS)) as pool:
+        return list(pool.map(request, items))
 
 
 @contextmanager

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 
 from snaplake.functions.parsing import csv_fields, fitting_types, is_blank, narrowest_type, parse_as, split_fields
 from snaplake.operators.reshape import union_all
-from snaplake.session import side_by_side, threads_for
+from snaplake.session import overlapped
 from snaplake.sources.files import FINISHED, UNMARKED, Files
 
 LANDING = "landing"
@@ -58,7 +58,7 @@ class Extract:
             raise ValueError(f"the export to {path} has not finished")
         self._lines = spark.read.text(path)
         parts = list(map(unquote, self._lines.inputFiles()))
-        first_lines = list(filter(None, side_by_side(spark, files.first_line, parts, threads_for(len(parts)))))
+        first_lines = list(filter(None, overlapped(files.first_line, parts)))
         if not first_lines:
             raise ValueError(f"{path} has no header line")
         if len(set(first_lines)) > 1:

@@ -102,7 +102,7 @@ class Files:
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return self._class("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 
@@ -155,10 +155,9 @@ class Files:
             raise OSError(f"could not rename {source} to {target}")
 
     @contextmanager
-    def new_folder(self, folder: str) -> Iterator[str]:
-        """Claim a free path for the block to fill. If the block fails, what it has written is removed."""
-        if self.exists(folder):
-            raise FileExistsError(folder)
+    def new_folder(self, prefix: str) -> Iterator[str]:
+        """A path that nobody else has, starting with `prefix`. If the block fails, what it wrote there is removed."""
+        folder = prefix + unique_name()
         self._own.add(folder)
         try:
             yield folder
@@ -166,6 +165,13 @@ class Files:
             self.discard(folder)
             raise
 
+    def claim(self, folder: str, name: str, value: list | dict) -> None:
+        """Make a folder of a fixed name by writing its first file. Raises `FileExistsError` if another was first."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self.write_json(f"{folder}/{name}", value)
+        self._own.add(folder)
+
     def discard(self, folder: str, part: str = "") -> None:
         """Remove a folder that this object has made, or only a `part` below it. Any other path is left alone."""
         if folder in self._own:

@@ -111,15 +111,14 @@ def stage_day(spark: SparkSession, root: str, source: Source, day: date) -> str:
 def stage_extracts(spark: SparkSession, files: Files, paths: list[str], schema: StructType | None, folder: str) -> str:
     """Convert extracts into a new folder, which says what it was made from and is marked as finished last.
 
-    If that fails, the folder is removed. What a killed run has left of it is set aside.
+    What an earlier attempt has left of it is set aside.
     """
     if _was_cut_short(files, folder):
         set_aside_if_unfinished(files, folder)
-    with files.new_folder(folder):
-        extracts = [Extract(spark, files, path) for path in paths]
-        files.write_json(f"{folder}/{_EXTRACTS_FILE}", [origin_of(files, path) for path in paths])
-        write_parquet(extracts, schema, folder)
-        files.write_text(f"{folder}/{FINISHED}", "")
+    extracts = [Extract(spark, files, path) for path in paths]
+    files.claim(folder, _EXTRACTS_FILE, [origin_of(files, path) for path in paths])
+    write_parquet(extracts, schema, folder)
+    files.write_text(f"{folder}/{FINISHED}", "")
     return folder
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 from datetime import date
-from functools import partial
+from functools import cache, partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,10 +18,10 @@ from snaplake.lake import DailyTable, Lake
 from snaplake.lake.loads import Notes
 from snaplake.plans.loading import files_to_load, notes_for
 from snaplake.schemas import ASSEMBLY, BILLS, COMPONENT, SOURCES, Source
-from snaplake.session import constant_rows, side_by_side, threads_for
+from snaplake.session import constant_rows, overlapped, side_by_side
 from snaplake.sources import staging
 from snaplake.sources.file_streams import stream_files
-from snaplake.sources.files import any_of, unique_name
+from snaplake.sources.files import any_of, base_name
 from snaplake.sources.landing import LINES_SCHEMA, named_fields, read_landing_files, stream_landing_lines, typed_fields
 from snaplake.sources.manifest import Manifest
 from snaplake.streaming.runner import batch_name, run_available
@@ -79,9 +81,9 @@ def stream_landing_bill_slots(spark: SparkSession, folder: str, root: str | None
     def append(batch: DataFrame, batch_id: int) -> None:
         # What a batch sets aside is settled first, so a replay leaves out the same files even if they are listed now.
         if str(batch_id) not in set_aside:
-            with lake.files.new_folder(f"{early_folder}/{(early := unique_name())}") as path:
+            with lake.files.new_folder(f"{early_folder}/") as path:
                 batch.where(~known_files).write.parquet(path)
-            set_aside.commit({str(batch_id): {"folder": early, "listed": list(bill_days)}})
+            set_aside.commit({str(batch_id): {"folder": base_name(path), "listed": list(bill_days)}})
         in_time = batch.where(F.col("file_id").isin(set_aside[str(batch_id)]["listed"]))
         table.append(slots(in_time), batch_name(SLOTS_TABLE, batch_id))
 
@@ -104,7 +106,7 @@ def _load_source(lake: Lake, source: Source) -> None:
         return staging.finished_deliveries(files, folder, table.receipts(day))
 
     days, waiting, receipts = staging.staged_days(files), {}, defaultdict(list)
-    for day, deliveries in zip(days, side_by_side(lake.spark, new_deliveries, days, threads_for(len(days)))):
+    for day, deliveries in zip(days, overlapped(new_deliveries, days)):
         taken = table.origins(day) if deliveries else set()
         for delivery in deliveries:
             receipts[day].append(staging.receipt_for(files, delivery.files))
@@ -114,9 +116,8 @@ def _load_source(lake: Lake, source: Source) -> None:
         pattern = any_of(f"{lake.root}/{staging.STAGING}", [each.delivery.folder for each in waiting.values()])
         staged = stream_files(lake.spark, pattern, source.schema, pathGlobFilter=staging.DATA_FILES)
         rows = staged.withColumn("address", F.substring_index("_metadata.file_path", f"/{staging.STAGING}/", -1))
-        stream = f"staged_{source.name}.{unique_name()}"
-        with files.new_folder(f"{lake.root}/checkpoints/{stream}") as checkpoint:
-            run_available(lake, stream, rows, partial(_append_batch, lake, table, waiting))
+        with files.new_folder(f"{lake.root}/checkpoints/staged_{source.name}.") as checkpoint:
+            run_available(lake, base_name(checkpoint), rows, partial(_append_batch, lake, table, waiting))
         files.discard(checkpoint)
     table.acknowledge(receipts)
 
@@ -137,9 +138,13 @@ def _append_batch(lake: Lake, table: DailyTable, waiting: dict[str, _Waiting], b
     columns, seen = "address string, file int, load string, ingest_date date, loaded_at timestamp_ntz", Observation()
     stamped = batch.join(F.broadcast(constant_rows(batch.sparkSession, stamps, columns)), "address")
 
+    @cache
+    def paths_seen() -> dict[str, list[str]]:
+        found = groupby((listed[number] for number in sorted(seen.get["files"])), itemgetter(0))
+        return {key: [path for _, path in own] for key, own in found}
+
     def notes(load: str) -> Notes:
-        own = load.split(".")[1]
-        paths = [path for key, path in (listed[number] for number in seen.get["files"]) if key == own]
-        return notes_for(lake, paths, waiting[own].delivery.finished_at)
+        key = load.split(".")[1]
+        return notes_for(lake, paths_seen()[key], waiting[key].delivery.finished_at)
 
     table.append(stamped.observe(seen, F.collect_set("file").alias("files")), F.col("load"), notes)

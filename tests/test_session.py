@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from snaplake.operators.graph import connected_components
-from snaplake.session import cut_lineage, shared_folder, temporary_folder, written_to
-from tests.support import failing, local_path
+from snaplake.session import cut_lineage, temporary_folder, written_to
+from tests.support import failing
 
 
 def estimated_bytes(rows):
@@ -25,10 +25,10 @@ def test_size_estimates_stay_true_after_several_passes_over_a_graph(spark):
     assert labels.agg(F.count_distinct("label")).first()[0] == 1 and estimated_bytes(labels) < 100_000
 
 
-def test_nothing_is_left_of_a_temporary_folder_or_a_failed_cut(spark):
-    before = set(local_path(shared_folder(spark)).iterdir())
+def test_nothing_is_left_of_a_temporary_folder_or_a_failed_cut(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("snaplake.session.shared_folder", lambda spark: str(tmp_path))
     with temporary_folder(spark) as folder:
         assert written_to(spark.range(3), folder).count() == 3
     with pytest.raises(Exception, match="made to fail"):
-        cut_lineage(failing(spark.range(3)))
-    assert set(local_path(shared_folder(spark)).iterdir()) <= before
+        cut_lineage(failing(spark.range(3, numPartitions=1)))
+    assert list(tmp_path.iterdir()) == []

@@ -142,6 +142,9 @@ def test_files_refuses_to_remove_or_overwrite_what_it_did_not_make(spark, tmp_pa
     files.discard(str(tmp_path / "theirs"))
     with pytest.raises(FileExistsError):
         files.write_text(str(tmp_path / "theirs"), "lost")
+    with pytest.raises(FileExistsError):
+        files.claim(str(tmp_path), "_mine.json", {})
+    files.discard(str(tmp_path))
     assert (tmp_path / "theirs").read_text() == "kept"
 
 
