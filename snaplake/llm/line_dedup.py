@@ -29,7 +29,7 @@ from snaplake.llm.batches import Batches, in_slices
 from snaplake.llm.columns import indices, let, unused_name
 from snaplake.operators.skew import salted_join
 from snaplake.session import constant_rows, cut_lineage, shuffle_width, temporary_folder, written_to
-from snaplake.sources.files import Files, unique_name
+from snaplake.sources.files import Files, base_name
 from snaplake.sources.manifest import Manifest
 
 _RUN = "hash binary, documents long"
@@ -154,8 +154,8 @@ class LineIndex:
         return [run for runs in self.levels for run in runs]
 
     def _write_run(self, counts: DataFrame) -> str:
-        run = f"line_run_{unique_name()}"
-        with self._files.new_folder(f"{self._files.root}/{run}") as folder:
+        with self._files.new_folder(f"{self._files.root}/line_run_") as folder:
+            run = base_name(folder)
             counts.write.bucketBy(self.buckets, "hash").sortBy("hash").saveAsTable(run, "parquet", path=folder)
         return run
 
