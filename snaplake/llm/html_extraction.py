@@ -84,14 +84,20 @@ def upper_cluster(values: np.ndarray, eligible: np.ndarray) -> np.ndarray:
 
 
 def _relative_weights(lines: Sequence[Line], ratios: np.ndarray) -> np.ndarray:
-    """Each line's weight against the best that any dense line has. One far below that is 0."""
-    weights = np.array([line.weight for line in lines])
-    lengths = np.array([len(line.text) for line in lines]) * weights
-    marked = np.array([bool(line.article) for line in lines])
+    """Each line's weight against the best that any dense line has. One far below that is 0.
+
+    Lines of one weight that have a title and most of the dense text are the page itself, whatever wraps them.
+    """
+    weights, lengths = np.array([(line.weight, len(line.text)) for line in lines]).T
+    marked, is_title = np.array([(bool(line.article), line.block == "h1") for line in lines]).T
     dense = upper_cluster(np.log1p(ratios), ratios > 0)
-    if lengths[marked & (ratios > 0)].sum() > _LEAST_SHARE * lengths[dense].sum():
+    # Readers' comments are marked as articles too, but have no title.
+    credible = lengths if is_title[marked].any() else lengths * weights
+    if credible[marked & (ratios > 0)].sum() > _LEAST_SHARE * (lengths * weights)[dense].sum():
         weights, dense = np.where(marked, weights, 0), marked & (ratios > 0)
-    weights = np.minimum(weights / weights[dense].max(), 1)
+    titled = set(weights[is_title & (weights > 0)])
+    wrappers = [weight for weight in titled if 2 * lengths[dense & (weights == weight)].sum() > lengths[dense].sum()]
+    weights = np.minimum(weights / max(wrappers or weights[dense]), 1)
     return np.where(weights > 10 * DOUBTFUL, weights, 0)
 
 

@@ -33,18 +33,21 @@ _ENDED_BY = {
     "option": {"option"},
 }
 
-# Words in a class, id or role that name something other than the article.
+# Words in a class, id or role that name something other than the article. The second kind also begin the names of
+# content, as in "share-price", and so tell only where they end a name.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related replies reply share sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert adverts advertisement breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies "
+    "footer masthead nav navbar newsletter pagination popup promo sidebar sponsor sponsored subscribe".split()
+)
+_AMBIGUOUS_WORDS = frozenset(
+    "alert banner complementary menu modal navigation notice related replies reply share social".split()
 )
 # Words that only say where or how something is laid out.
 _LAYOUT_WORDS = frozenset(
-    "area articles bar block body bottom box buttons container inner item left links list main outer page posts "
-    "primary reader right secondary section site slot stories text thread top unit user widget wrap wrapper".split()
+    "area articles bar block body bottom box buttons container content icons inner item left links list main outer "
+    "page posts primary right secondary section slot stories text tools top unit widget wrap wrapper".split()
 )
-# What a form, or a name of nothing but furniture words, does to the weight of its text; and one of some such words.
+# What a form or a telling name does to the weight of its text, and what an ambiguous name does.
 DOUBTFUL, _SUSPECT = 0.001, 0.5
 # Names that give a state or a topic, and do not say what the element is.
 _STATE = re.compile(r"\b(?:has|with|no|without|is|category|tag)[-_]\S+", re.IGNORECASE)
@@ -96,9 +99,11 @@ def _weight_of(names: str) -> float:
     """The least weight that any of an element's names gives it."""
     weight = 1.0
     for name in _STATE.sub("", names).split():
-        words = {word.lower() for word in _WORD.findall(name)} - _LAYOUT_WORDS
-        if words & _FURNITURE_WORDS:
-            weight = min(weight, DOUBTFUL if words <= _FURNITURE_WORDS else _SUSPECT)
+        words = [word for word in map(str.lower, _WORD.findall(name)) if word not in _LAYOUT_WORDS]
+        if _FURNITURE_WORDS.intersection(words) or _AMBIGUOUS_WORDS.intersection(words[-1:]):
+            return DOUBTFUL
+        if _AMBIGUOUS_WORDS.intersection(words):
+            weight = _SUSPECT
     return weight
 
 

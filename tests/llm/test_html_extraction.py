@@ -41,6 +41,9 @@ LINKS = "<ul>" + "<li><a href='/'>Some section</a></li>" * 12 + "</ul>"
         f"<h1>Site</h1><form><div>{STORY}</div><div class='comment-list'>{OTHER}</div></form>",
         f"<h1>Site</h1><article class='post comments-open'>{STORY}</article>",
         f"<main>{LINKS}{STORY}{LINKS}</main>",
+        f"<div class='cookie-policy'>{OTHER}</div><div>{STORY}</div><div class='privacy-notice'>{OTHER}</div>",
+        f"<div>{STORY}</div><div class='post-comments'>{f'<article><p>{OTHER}</article>' * 40}</div>",
+        f"<div><p>{OTHER}</p></div><div class='sidebar-left'><article>{STORY}</article></div>",
         f"<div><p>Sign in</p>{STORY}<a class='ad' href='/'>Buy now!</a><p>© 2024 Made Up. All rights reserved.</div>",
         f"<article>{STORY.replace('<p>Yes', '<div><span class=ad>Buy now!</span></div><p>Yes')}</article>",
     ],
@@ -63,6 +66,10 @@ def test_a_furniture_word_within_a_longer_name_drops_nothing():
     assert extract_text(page) == f"{TEXT} {OTHER} None. The 42 USD rose."
 
 
+def test_a_dense_line_outside_the_pages_wrapper_does_not_cost_the_story():
+    assert extract_text(f"<p>{OTHER}</p><form><div>{STORY}</div></form>").endswith(TEXT)
+
+
 def test_a_closing_list_stays_with_its_story():
     page = f"<div>{LINKS}</div><div>{STORY}<h2>Parts</h2><ul><li>Two bolts<li>A nut</ul></div><div>Small print</div>"
     assert extract_text(page) == f"{TEXT} Parts Two bolts A nut"
