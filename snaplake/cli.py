@@ -111,7 +111,8 @@ def _purge(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _replicate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring a standby copy of the lake up to date, shipping only the loads that it lacks."""
-    replication.replicate_lake(spark, options.root, options.target).orderBy("source", "ingest_date").show(_SHOWN_ROWS)
+    report = replication.replicate_lake(spark, options.root, options.target, options.name)
+    report.orderBy("source", "ingest_date").show(_SHOWN_ROWS)
     if options.verify:
         differences = replication.replica_differences(Lake(spark, options.root), Lake(spark, options.target))
         if days := [f"{row.source} {row.ingest_date}" for row in differences.collect()]:
@@ -180,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     add("purge", _purge).add_argument("supplier")
     replicate = add("replicate", _replicate)
     replicate.add_argument("target", help="the copy's root folder")
+    replicate.add_argument("--name", help="what the copy's catalog namespaces start with")
     replicate.add_argument("--verify", action="store_true", help="then compare all rows by checksums")
     export = add("export", _export)
     export.add_argument("target", help="the root whose landing folder gets the extracts")

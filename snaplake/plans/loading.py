@@ -8,6 +8,7 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from snaplake.functions.days import midnight, timestamp_literal, to_micros, utc_now
 from snaplake.lake import Lake
@@ -40,7 +41,8 @@ def load_day(lake: Lake, source: Source, day: date) -> None:
     """Append whatever has been staged for a day, and finished, that the day does not have yet."""
     table = lake.table(source)
     for delivery in finished_deliveries(lake.files, staged_folder(lake.root, source.name, day), table.receipts(day)):
-        _load_delivery(lake, source, delivery, day)
+        # A day's extracts are always converted to the recorded schema, so no job need read it from the files.
+        _load_delivery(lake, source, delivery, day, schema=source.schema if delivery.extracts else None)
         table.acknowledge({day: [receipt_for(lake.files, delivery.files)]})
 
 
@@ -144,14 +146,19 @@ def comp_boss_view(spark: SparkSession, folder: str, root: str | None = None) ->
 
 
 def _load_delivery(
-    lake: Lake, source: Source, delivery: Delivery, day: date, loaded_at: datetime | None = None
+    lake: Lake,
+    source: Source,
+    delivery: Delivery,
+    day: date,
+    loaded_at: datetime | None = None,
+    schema: StructType | None = None,
 ) -> None:
     table = lake.table(source)
     if paths := files_to_load(lake, delivery, table.origins(day)):
         loaded_at = loaded_at or delivery.finished_at or utc_now()
         origins = paths + _extracts_in(lake, delivery)
         name, notes = f"staged.{receipt_for(lake.files, origins)}", notes_for(lake, origins, loaded_at)
-        table.append(_stamped(lake.spark.read.parquet(*paths), day, loaded_at), name, lambda _: notes)
+        table.append(_stamped(lake.spark.read.load(paths, "parquet", schema), day, loaded_at), name, lambda _: notes)
 
 
 def _extracts_in(lake: Lake, delivery: Delivery) -> list[str]:

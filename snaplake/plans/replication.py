@@ -28,7 +28,7 @@ class Diverged(RuntimeError):
     """The copy has had a load that the lake has not, which replicating would lose."""
 
 
-def replicate_lake(spark: SparkSession, root: str, target: str) -> DataFrame:
+def replicate_lake(spark: SparkSession, root: str, target: str, name: str | None = None) -> DataFrame:
     """Make the lake at `target` show exactly the rows of the one at `root`, shipping only the loads that it lacks.
 
     What has changed is told from the two manifests, without reading a row. Loads are written to new folders and
@@ -36,24 +36,24 @@ def replicate_lake(spark: SparkSession, root: str, target: str) -> DataFrame:
     and the newest days go first. Serving tables are not shipped, but rebuilt if the copy has them.
 
     Returns the `loads_shipped` and `rows_shipped` of each day that changed. Raises `Diverged`, changing nothing, if
-    the copy has been written to.
+    the copy has been written to. A new copy gets the given `name`, or one made from its root.
     """
     if not Lake.lies_in(spark, root):
         raise FileNotFoundError(f"there is no lake at {root}")
-    lake, standby = Lake(spark, root), Lake(spark, target)
+    lake, standby = Lake(spark, root), Lake(spark, target, name)
     if lake.root == standby.root:
         raise ValueError("a lake cannot be its own copy")
     tables = {source.name: (lake.table(source), standby.table(source)) for source in SOURCES}
-    outdated = [(day, name) for name, (table, copy) in tables.items() for day in _outdated_days(table, copy)]
+    outdated = [(day, source) for source, (table, copy) in tables.items() for day in _outdated_days(table, copy)]
     for source in SOURCES:
         table, copy = tables[source.name]
         if table.exists:
             copy.create(table.schema).set_properties(table.properties)
             standby.ensure_view(source)
 
-    def ship(day: date, name: str) -> dict[str, object]:
-        counts = _ship_day(*tables[name], day)
-        return {"source": name, "ingest_date": day, "loads_shipped": len(counts), "rows_shipped": sum(counts)}
+    def ship(day: date, source: str) -> dict[str, object]:
+        counts = _ship_day(*tables[source], day)
+        return {"source": source, "ingest_date": day, "loads_shipped": len(counts), "rows_shipped": sum(counts)}
 
     report = side_by_side(spark, lambda item: ship(*item), sorted(outdated, reverse=True))
     if standby.published(DASHBOARD_TABLE).exists:

@@ -54,7 +54,7 @@ class Extract:
     """
 
     def __init__(self, spark: SparkSession, files: Files, path: str) -> None:
-        if is_unfinished_export(files, path):
+        if files.is_folder(path) and is_unfinished_export(files, path):
             raise ValueError(f"the export to {path} has not finished")
         self._lines = spark.read.text(path)
         parts = list(map(unquote, self._lines.inputFiles()))
