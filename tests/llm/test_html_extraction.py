@@ -103,6 +103,7 @@ def test_nothing_is_cut_from_a_huge_or_deep_page():
 
 
 PARTS = "<p>|</p>|<div>|</div>|<a>|</a>|<nav>|<article>|</article>|<![x|&#|<|>|text ".split("|")
+PARTS += ["<h1>", "</h1>", "<main>", "<form>", "</form>", "<div class=ad>", "<span class=ad>", "<li>", "© 1.", FIRST]
 
 
 @given(st.lists(st.sampled_from(PARTS), max_size=30).map("".join))
