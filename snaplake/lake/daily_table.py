@@ -260,9 +260,11 @@ class DailyTable:
             emptied = [Load(day, 0, CLEAR, name, write) for day in without_rows if notes(name) or self.loads(day)]
             new = [load for load in written + emptied if not (once and self.has_load(load.day, load.name))]
             self._add(new, notes)
-        unused = set(written) - set(new)
-        for part in [load.folder.removeprefix(write) for load in unused] if len(unused) < len(written) else [""]:
-            self._files.discard(f"{self.location}/{write}", part)
+        if set(written).isdisjoint(new):
+            self._files.discard(f"{self.location}/{write}")
+        else:
+            for skipped in set(written) - set(new):
+                self._files.discard(f"{self.location}/{write}", skipped.folder.removeprefix(f"{write}/"))
 
     def _loads_in(self, write: str, mode: str) -> Iterator[Load]:
         for day in self._files.names(f"{self.location}/{write}"):
