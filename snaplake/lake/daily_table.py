@@ -20,7 +20,7 @@ from snaplake.lake.catalog import Partitions, create_table, point_view
 from snaplake.lake.loads import ADD, CLEAR, LOAD_ID, REPLACE, Load, Notes, shown_after
 from snaplake.operators.reshape import conform
 from snaplake.sources.files import UNMARKED, Files, unique_name
-from snaplake.sources.manifest import MANIFEST, Manifest
+from snaplake.sources.manifest import MANIFEST, ConcurrentWrite, Manifest
 
 _LOAD_NAME = re.compile(r"[A-Za-z0-9_.-]+")
 
@@ -35,7 +35,10 @@ class DailyTable:
 
     Each write goes to a folder of its own, and stays there unchanged. Its loads join the table, on all their days at
     once, with one record of the manifest. So nothing is renamed, and neither opening the table nor adding to it lists
-    or reads earlier days. One application at a time may write a table.
+    or reads earlier days.
+
+    Writes may overlap, and take no lock. One that finds, as it commits, that another has made its rows wrong raises
+    `ConcurrentWrite` and leaves nothing behind; see `append` and `replace`.
 
     The manifest alone says what the table holds, and questions are answered from it as it stood at the last
     `refresh`, write or `read`. The catalog follows it day by day, which also finishes the work of a run that stopped
@@ -68,6 +71,11 @@ class DailyTable:
     def exists(self) -> bool:
         return self.schema is not None
 
+    @property
+    def version(self) -> int:
+        """The number of the last commit that has been taken in."""
+        return self._manifest.version
+
     @property
     def properties(self) -> Mapping[str, Any]:
         return self._manifest.get("properties", {})
@@ -122,19 +130,27 @@ class DailyTable:
 
         The table is created from the rows' schema if it is missing; otherwise they are conformed to its own. With a
         column for the name, one pass over the rows adds many loads. `notes` is asked for those of each name once the
-        rows are written. Under `origins` they may list the files that the load came from.
+        rows are written. Under `origins` they may list the files that the load came from; if its day has by then
+        taken in any of those under another name, `ConcurrentWrite` is raised.
         """
         self._write(rows, ADD, name, notes, once=True)
 
     def replace(
-        self, rows: DataFrame, name: str, days: Iterable[date] = (), notes: Notes | None = None, once: bool = False
+        self,
+        rows: DataFrame,
+        name: str,
+        days: Iterable[date] = (),
+        notes: Notes | None = None,
+        once: bool = False,
+        read_at: int | None = None,
     ) -> None:
         """Let the rows take the place of the days they fall on; any of `days` that gets no rows is emptied.
 
         The rows may come from this very table. If computing them fails, the table stays as it was. With `once`,
-        the days that have had a load of this name are left as they are.
+        the days that have had a load of this name are left as they are. `read_at` is the `version` that the caller
+        went by; if one of the days has changed since, `ConcurrentWrite` is raised, as that change would be lost.
         """
-        self._write(rows, REPLACE, name, lambda _: notes or {}, once, days)
+        self._write(rows, REPLACE, name, lambda _: notes or {}, once, days, read_at)
 
     def clear(self, days: Iterable[date], name: str) -> None:
         """Take days out of the table, by an empty load of this name. Their files stay; see `superseded`."""
@@ -248,6 +264,7 @@ class DailyTable:
         notes: Callable[[str], Notes],
         once: bool,
         days: Iterable[date] = (),
+        read_at: int | None = None,
     ) -> None:
         self.create(rows.schema)
         named = conform(rows.withColumn(LOAD_ID, F.lit(name)), self.schema, also=[LOAD_ID])
@@ -259,13 +276,27 @@ class DailyTable:
             without_rows = sorted(set(days) - {load.day for load in written})
             emptied = [Load(day, 0, CLEAR, name, write) for day in without_rows if notes(name) or self.loads(day)]
             new = [load for load in written + emptied if not (once and self.has_load(load.day, load.name))]
-            self._add(new, notes)
+            try:
+                self._refuse_if_overtaken(new, notes, read_at)
+                self._add(new, notes)
+            except ConcurrentWrite:
+                self._files.discard(f"{self.location}/{write}")
+                raise
         if set(written).isdisjoint(new):
             self._files.discard(f"{self.location}/{write}")
         else:
             for skipped in set(written) - set(new):
                 self._files.discard(f"{self.location}/{write}", skipped.folder.removeprefix(f"{write}/"))
 
+    def _refuse_if_overtaken(self, loads: Iterable[Load], notes: Callable[[str], Notes], read_at: int | None) -> None:
+        changed = set() if read_at is None else set(_days_among(self._manifest.changed_since(read_at)))
+        for load in loads:
+            if load.day in changed:
+                raise ConcurrentWrite(f"{load.day} of {self.name} has changed since it was read")
+            origins = notes(load.name).get("origins") if load.mode == ADD else None
+            if origins and not self.origins(load.day).isdisjoint(origins):
+                raise ConcurrentWrite(f"{load.day} of {self.name} has meanwhile taken in files of {load.name}")
+
     def _loads_in(self, write: str, mode: str) -> Iterator[Load]:
         for day in self._files.names(f"{self.location}/{write}"):
             # Names that end in a number are taken in the order of that number.

@@ -22,6 +22,7 @@ from snaplake.plans.loading import arrival_of
 from snaplake.plans.serving import DASHBOARD_TABLE, SERVING_TABLES, rebuild_serving
 from snaplake.schemas import ASSEMBLY, QUOTES, SOURCES
 from snaplake.session import constant_rows, side_by_side
+from snaplake.sources.manifest import again_if_overtaken
 
 _REPORT = "layer string, name string, ingest_date date, rows_before bigint, rows_after bigint"
 _PURGED = "purged_suppliers"
@@ -32,6 +33,7 @@ class _Rollback:
     """What restoring does to a day: the loads that are `undone`, and those that later reloads had `displaced`."""
 
     table: DailyTable
+    read_at: int
     day: date
     undone: list[int]
     displaced: list[Load]
@@ -43,6 +45,7 @@ def restore_lake(spark: SparkSession, root: str, moment: datetime) -> DataFrame:
     An undone load may be delivered again; take a bad one out of the landing and staging folders, or the next run of
     its day will do just that. Undoing a reload brings back the rows that it replaced; if their files have been
     reclaimed, `FileNotFoundError` is raised before anything changes. Purged suppliers and expired days stay gone.
+    A day that gets a load while it is being restored is left as it is, and `ConcurrentWrite` is raised.
     Returns the rows before and after of each table, day and view.
     """
     lake = Lake(spark, root)
@@ -78,12 +81,7 @@ def purge_supplier(spark: SparkSession, root: str, supplier: str) -> Lake:
     if not supplier or " " in supplier:
         raise ValueError(f"not a supplier's id: {supplier!r}")
     lake = Lake(spark, root)
-    table = lake.table(QUOTES).create(QUOTES.history_schema)
-    table.set_properties({_PURGED: sorted({*table.properties.get(_PURGED, []), supplier})})
-    erased = _names_supplier(supplier)
-    days = [day for (day,) in table.read().where(erased).select("ingest_date").distinct().collect()]
-    if days:
-        table.replace(table.read().where(F.col("ingest_date").isin(days) & ~erased), "purged", days)
+    _erase(lake, supplier)
     rebuild_serving(lake)
     lake.published(DASHBOARD_TABLE).forget_versions(but=1)
     return lake
@@ -101,6 +99,16 @@ def stored_quotes(lake: Lake) -> DataFrame:
     return union_all([loaded, served], allow_missing=True)
 
 
+@again_if_overtaken
+def _erase(lake: Lake, supplier: str) -> None:
+    table = lake.table(QUOTES).create(QUOTES.history_schema)
+    table.set_properties({_PURGED: sorted({*table.properties.get(_PURGED, []), supplier})})
+    read_at, erased = table.version, _names_supplier(supplier)
+    days = [day for (day,) in table.read().where(erased).select("ingest_date").distinct().collect()]
+    if days:
+        table.replace(table.read().where(F.col("ingest_date").isin(days) & ~erased), "purged", days, read_at=read_at)
+
+
 def _names_supplier(supplier: str) -> Column:
     first_word = F.substring_index(F.ltrim("supplier"), " ", 1)
     return ascii_upper(first_word).eqNullSafe(ascii_upper(F.lit(supplier)))
@@ -108,6 +116,7 @@ def _names_supplier(supplier: str) -> Column:
 
 def _rollbacks(table: DailyTable, moment: datetime) -> list[_Rollback]:
     """Only the loads whose arrival the manifest does not tell, such as compacted ones, are read for it."""
+    read_at = table.version
     undated = {load.load_id for day in table.days() for load in table.loads(day) if arrival_of(load) is None}
     stamps = table.read().where(F.col(LOAD_ID).isin(undated)).groupBy("ingest_date", LOAD_ID)
     extremes = stamps.agg(F.min("loaded_at"), F.max("loaded_at")).collect()
@@ -128,7 +137,7 @@ def _rollbacks(table: DailyTable, moment: datetime) -> list[_Rollback]:
             # A load that has been rewritten, and has no arrival on record, goes only if its whole day does.
             unknown = moment if displaced else min(shown, default=datetime.max)
             undone = [load.number for load in table.standing(day) if min(arrivals(load), default=unknown) > moment]
-            rollbacks.append(_Rollback(table, day, undone, displaced))
+            rollbacks.append(_Rollback(table, read_at, day, undone, displaced))
     return rollbacks
 
 
@@ -144,7 +153,7 @@ def _roll_back(rollback: _Rollback, moment: datetime) -> None:
     for supplier in table.properties.get(_PURGED, []):
         reinstated = reinstated.where(~_names_supplier(supplier))
     rows = table.read_day(day).unionByName(reinstated).where(F.col("loaded_at") <= timestamp_literal(moment))
-    table.replace(rows, "restored", [day], {"undone": rollback.undone})
+    table.replace(rows, "restored", [day], {"undone": rollback.undone}, read_at=rollback.read_at)
 
 
 def _row_counts(lake: Lake) -> dict[tuple[str, str, date | None], int]:

@@ -18,6 +18,7 @@ from snaplake.schemas import BILLS, COMPONENTS, QUOTES, SOURCES, Source
 from snaplake.session import side_by_side, temporary_folder
 from snaplake.sources.extracts import Extract, require_extracts, write_parquet
 from snaplake.sources.files import Files
+from snaplake.sources.manifest import again_if_overtaken
 from snaplake.sources.staging import Delivery, finished_deliveries, origin_of, receipt_for, staged_folder
 from snaplake.store import open_store, read_history
 
@@ -66,6 +67,7 @@ def arrival_of(load: Load) -> datetime | None:
     return datetime(1970, 1, 1) + timedelta(microseconds=int(load.name)) if load.name.lstrip("-").isdigit() else None
 
 
+@again_if_overtaken
 def reload_day(
     lake: Lake, source: Source, rows: DataFrame, day: date, loaded_at: datetime, paths: Sequence[str] = ()
 ) -> bool:
@@ -75,12 +77,13 @@ def reload_day(
     the files it came from, which will not be loaded again.
     """
     table = lake.table(source)
+    read_at = table.version
     if any(arrival >= loaded_at for arrival in filter(None, map(arrival_of, table.standing(day)))):
         return False
     undated = [load for load in table.loads(day) if arrival_of(load) is None]
     if undated and not table.read_day(day, undated).where(F.col("loaded_at") >= timestamp_literal(loaded_at)).isEmpty():
         return False
-    table.replace(_stamped(rows, day, loaded_at), _RELOAD, [day], notes_for(lake, paths, loaded_at))
+    table.replace(_stamped(rows, day, loaded_at), _RELOAD, [day], notes_for(lake, paths, loaded_at), read_at=read_at)
     return True
 
 
@@ -145,6 +148,7 @@ def comp_boss_view(spark: SparkSession, folder: str, root: str | None = None) ->
     return _through_view(Lake(spark, root), folder, COMPONENTS)
 
 
+@again_if_overtaken
 def _load_delivery(
     lake: Lake,
     source: Source,

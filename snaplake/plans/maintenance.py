@@ -15,6 +15,7 @@ from snaplake.operators.reshape import union_all
 from snaplake.plans.loading import import_history
 from snaplake.schemas import SOURCES, Source
 from snaplake.session import constant_rows, side_by_side
+from snaplake.sources.manifest import again_if_overtaken
 from snaplake.sources.staging import DATA_FILES
 
 KEPT_DAYS = 3
@@ -24,17 +25,18 @@ FILE_BYTES = 256 * 1024 * 1024
 LONGEST_WRITE = timedelta(days=3)
 
 
+@again_if_overtaken
 def compact_day(lake: Lake, source: Source, day: date, file_bytes: int = FILE_BYTES) -> bool:
     """Rewrite a day into even files of about `file_bytes`, if that makes them fewer. Returns whether it did."""
     table = lake.table(source)
-    loads = table.loads(day)
+    read_at, loads = table.version, table.loads(day)
     sizes = [size for load in loads for size in lake.files.sizes(table.folder(load))]
     wanted = max(1, math.ceil(sum(sizes) / file_bytes))
     if len(sizes) <= wanted or [load.name for load in loads] == [COMPACTED]:
         return False
     # Dealing the rows out in turn gives even files whatever the ids; sorting each lets it compress well again.
     dealt = table.read_day(day).repartition(wanted)
-    table.replace(dealt.sortWithinPartitions("ingest_date", source.key), COMPACTED)
+    table.replace(dealt.sortWithinPartitions("ingest_date", source.key), COMPACTED, read_at=read_at)
     return True
 
 

@@ -23,7 +23,7 @@ from snaplake.sources import staging
 from snaplake.sources.file_streams import stream_files
 from snaplake.sources.files import any_of, base_name
 from snaplake.sources.landing import LINES_SCHEMA, named_fields, read_landing_files, stream_landing_lines, typed_fields
-from snaplake.sources.manifest import Manifest
+from snaplake.sources.manifest import ConcurrentWrite, Manifest, again_if_overtaken
 from snaplake.streaming.runner import batch_name, run_available
 
 SLOTS_TABLE = "bill_slots"
@@ -45,7 +45,8 @@ def load_new_staged(lake: Lake) -> None:
 
     The table's manifest has a receipt for each folder that is in, so an old folder costs one listing and nothing
     else. Each batch records its files together with its rows. That record, which the daily run shares, is what a
-    run resumes from, so the stream's checkpoint lasts for one run and does not grow with the history.
+    run resumes from, so the stream's checkpoint lasts for one run and does not grow with the history. If another
+    run takes in some of a batch's files first, the batch is dropped, and what is still missing is looked up again.
     """
     side_by_side(lake.spark, partial(_load_source, lake), SOURCES)
 
@@ -98,6 +99,7 @@ def stream_landing_bill_slots(spark: SparkSession, folder: str, root: str | None
     return table.read().select(schema.names)
 
 
+@again_if_overtaken
 def _load_source(lake: Lake, source: Source) -> None:
     files, table = lake.files, lake.table(source).create(source.history_schema)
 
@@ -105,7 +107,14 @@ def _load_source(lake: Lake, source: Source) -> None:
         folder = staging.staged_folder(lake.root, source.name, day)
         return staging.finished_deliveries(files, folder, table.receipts(day))
 
-    days, waiting, receipts = staging.staged_days(files), {}, defaultdict(list)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        # Raised from in here, the error would come back from the stream as one of another type.
+        try:
+            _append_batch(lake, table, waiting, batch, batch_id)
+        except ConcurrentWrite as error:
+            refusals.append(error)
+
+    days, waiting, receipts, refusals = staging.staged_days(files), {}, defaultdict(list), []
     for day, deliveries in zip(days, overlapped(new_deliveries, days)):
         taken = table.origins(day) if deliveries else set()
         for delivery in deliveries:
@@ -117,8 +126,10 @@ def _load_source(lake: Lake, source: Source) -> None:
         staged = stream_files(lake.spark, pattern, source.schema, pathGlobFilter=staging.DATA_FILES)
         rows = staged.withColumn("address", F.substring_index("_metadata.file_path", f"/{staging.STAGING}/", -1))
         with files.new_folder(f"{lake.root}/checkpoints/staged_{source.name}.") as checkpoint:
-            run_available(lake, base_name(checkpoint), rows, partial(_append_batch, lake, table, waiting))
+            run_available(lake, base_name(checkpoint), rows, append)
         files.discard(checkpoint)
+    if refusals:
+        raise refusals[0]
     table.acknowledge(receipts)
 
 
