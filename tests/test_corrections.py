@@ -130,8 +130,12 @@ def test_a_supplier_is_erased_for_good(spark, lake, archive):
 )
 def test_a_stop_keeps_the_dashboard_and_is_made_up_for(spark, lake, archive, monkeypatch, correct, argument, left):
     replace = DailyTable.replace
+
+    def fail(table, rows, *more, **options):
+        replace(table, failing(rows), *more, **options)
+
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made to fail"):
-        patch.setattr(DailyTable, "replace", lambda table, rows, *more: replace(table, failing(rows), *more))
+        patch.setattr(DailyTable, "replace", fail)
         correct(spark, lake.root, argument)
     assert names(lake.published(DASHBOARD_TABLE).read()) == ["newest"]
     correct(spark, lake.root, argument)
