@@ -98,6 +98,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most that one task of a scan reads, of files that can be split."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], workers: int = 8
 ) -> list[Result]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 
 from snaplake.functions.parsing import csv_fields, fitting_types, is_blank, narrowest_type, parse_as, split_fields
 from snaplake.operators.reshape import union_all
-from snaplake.session import overlapped
+from snaplake.session import overlapped, split_bytes
 from snaplake.sources.files import FINISHED, UNMARKED, Files
 
 LANDING = "landing"
@@ -22,6 +23,11 @@ LANDING = "landing"
 # Written first into an extract that is exported from a lake.
 EXPORT_FILE = "_export.json"
 
+# The packings that can only be read from their start, and about how many times they shrink CSV text.
+_UNSPLITTABLE, _SHRINKAGE = r"\.(gz|zst|zstd|deflate|lz4|snappy)$", 5
+# So many lines in a row go to one task, which keeps similar rows together for Parquet's encodings.
+_LINES_PER_BLOCK = 1024
+
 
 def landing_days(files: Files) -> list[date]:
     """The days that have a landing folder, oldest first."""
@@ -51,13 +57,18 @@ class Extract:
     Opening an extract reads the first line of each part, and starts no job. A scan cannot tell which line of a part
     came first, so it leaves out all that equal the header and counts them on the way. Any beyond one per part were
     rows, which can be made again from the header.
+
+    Only one task can inflate a gzip or Zstandard part. If the part is large, that task deals its lines out, and many
+    share the far greater work of parsing and writing them. No other part is shuffled.
     """
 
     def __init__(self, spark: SparkSession, files: Files, path: str) -> None:
         if files.is_folder(path) and is_unfinished_export(files, path):
             raise ValueError(f"the export to {path} has not finished")
-        self._lines = spark.read.text(path)
-        parts = list(map(unquote, self._lines.inputFiles()))
+        lines = spark.read.text(path)
+        parts = list(map(unquote, lines.inputFiles()))
+        unsplittable = [part for part in parts if re.search(_UNSPLITTABLE, part)]
+        self._lines = _dealt_out(lines, overlapped(files.size, unsplittable))
         first_lines = list(filter(None, overlapped(files.first_line, parts)))
         if not first_lines:
             raise ValueError(f"{path} has no header line")
@@ -145,6 +156,21 @@ def write_parquet(extracts: Sequence[Extract], schema: StructType | None, folder
         write(further)
 
 
+def _dealt_out(lines: DataFrame, unsplittable_sizes: Sequence[int]) -> DataFrame:
+    """The same lines, with those of the parts that are too much for one task spread over enough tasks."""
+    most = split_bytes(lines.sparkSession)
+    oversized = sum(size for size in unsplittable_sizes if size * _SHRINKAGE > most)
+    if not oversized:
+        return lines
+    # Filters on a file's name and size are applied to the listing, so each part is still read once.
+    is_large = F.col("_metadata.file_name").rlike(_UNSPLITTABLE) & (F.col("_metadata.file_size") * _SHRINKAGE > most)
+    tasks = math.ceil(oversized * _SHRINKAGE / most)
+    # A file gives its lines in the same order each time, so a task that is run again deals them out alike.
+    turn = F.expr(f"int((monotonically_increasing_id() div {_LINES_PER_BLOCK}) % {tasks})")
+    dealt = lines.where(is_large).withColumn("task", turn).repartitionById(tasks, "task")
+    return lines.where(~is_large).select("value").union(dealt.select("value"))
+
+
 def _with_fields(lines: DataFrame) -> DataFrame:
     # As a plain column, the split would be repeated for every field.
     return lines.where(~is_blank(F.col("value"))).withColumn("fields", F.explode(F.array(csv_fields(F.col("value")))))

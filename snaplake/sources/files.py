@@ -90,6 +90,9 @@ class Files:
         since_1970 = self._system.getFileStatus(self._path(path)).getModificationTime()
         return datetime(1970, 1, 1) + timedelta(milliseconds=since_1970)
 
+    def size(self, path: str) -> int:
+        return self._system.getFileStatus(self._path(path)).getLen()
+
     def sizes(self, folder: str) -> list[int]:
         """The size in bytes of every data file in a folder."""
         statuses = self._system.listStatus(self._path(folder)) if self.exists(folder) else []

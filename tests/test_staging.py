@@ -6,13 +6,26 @@ from datetime import datetime
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import Observation
 
 from snaplake.plans.loading import load_staged
 from snaplake.schemas import COMPONENTS, QUOTES
 from snaplake.sources.extracts import Extract
 from snaplake.sources.files import Files
 from snaplake.sources.staging import convert_extract, describe_staged, read_staged, read_staged_days, stage_day
-from tests.support import DAY_1, DAY_2, DAY_3, assert_rows, bytes_read, files_under, land, local_path, settings
+from tests.support import (
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    assert_rows,
+    bytes_read,
+    files_under,
+    land,
+    local_path,
+    plan_of,
+    records,
+    settings,
+)
 
 HEADER = ",".join(QUOTES.columns)
 LINE = "TA-1,S-1,2023-01-05,0,0,Yes,1,2.5"
@@ -185,6 +198,33 @@ def test_inferring_the_types_costs_one_more_scan(spark, tmp_path, large_extract)
     assert read_staged(spark, folder).dtypes == [("supplier", "string"), ("quantity", "string")]
 
 
+@pytest.mark.parametrize("suffix", [".gz", ".zst"])
+def test_a_large_part_that_cannot_be_split_is_read_once_and_converted_by_many_tasks(spark, tmp_path, suffix):
+    rows = [(f"S-{n**7 % 10**18}", n) if n % 3 else ("repeated", 0) for n in range(150_000)]
+    text = "\n".join(["supplier,quantity", *[f"{name},{n}" for name, n in rows], "supplier,quantity"])
+    land(tmp_path, DAY_1, f"price_quote.csv/large.csv{suffix}").write_bytes(PACKINGS[suffix](text.encode()))
+    extract = land(tmp_path, DAY_1, "price_quote.csv/small.csv", "supplier,quantity", "plain,1").parent
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        scans, folder = scans_during(spark, extract, lambda: stage_day(spark, str(tmp_path), QUOTES, DAY_1))
+    staged = read_staged(spark, folder)
+    assert_rows(staged.select("supplier", "quantity"), [*rows, ("supplier", None), ("plain", 1)])
+    assert 1 <= scans < 1.35
+    assert max(row["count"] for row in records(staged.groupBy("_metadata.file_name").count())) < len(rows) / 4
+
+
+def test_parts_that_one_task_can_cope_with_are_not_shuffled(spark, tmp_path, large_extract):
+    extract = Extract(spark, Files(spark, str(tmp_path)), str(large_extract))
+    assert "Exchange" not in plan_of(extract.scan(QUOTES.schema, Observation()))
+
+
+def test_types_are_inferred_alike_from_lines_that_were_dealt_out(spark, tmp_path):
+    text = "\n".join(["whole,mixed", *[f"{n},{n}" for n in range(20_000)], "3000000000,0.5"])
+    land(tmp_path, DAY_1, "parts.csv.gz").write_bytes(gzip.compress(text.encode()))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        staged = read_staged(spark, convert_extract(spark, str(tmp_path), "parts"))
+    assert (staged.dtypes, staged.count()) == ([("whole", "bigint"), ("mixed", "double")], 20_001)
+
+
 def test_the_headers_of_many_parts_are_read_without_a_job_and_are_no_values(spark, tmp_path):
     parts = [land(tmp_path, DAY_1, f"parts.csv/{n}.csv", "size", str(n)) for n in range(70)]
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
