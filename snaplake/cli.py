@@ -8,7 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from snaplake.functions.days import utc_now
 from snaplake.jobs import JOBS
@@ -104,6 +104,12 @@ def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
     report.orderBy("layer", "name", "ingest_date").show(_SHOWN_ROWS, truncate=False)
 
 
+def _as_of(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show or save a source's snapshot as it stood at a past moment, changing nothing."""
+    lake, source = Lake(spark, options.root), SOURCES_BY_NAME[options.source]
+    _show_or_save(corrections.snapshot_at(lake, source, options.moment), options.output)
+
+
 def _purge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Erase a supplier's quotes from every day and from the dashboard's table."""
     corrections.purge_supplier(spark, options.root, options.supplier)
@@ -143,8 +149,12 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.root and "root" not in inspect.signature(job).parameters:
         raise SystemExit(f"{options.job} stores no tables, so it takes no --root")
     rows = job(spark, options.folder, options.root) if options.root else job(spark, options.folder)
-    if options.output:
-        rows.write.parquet(options.output)
+    _show_or_save(rows, options.output)
+
+
+def _show_or_save(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
     else:
         rows.show(_SHOWN_ROWS, truncate=_SHOWN_WIDTH)
 
@@ -178,6 +188,9 @@ def _parser() -> argparse.ArgumentParser:
     add("backfill", _backfill).add_argument("days", nargs="*", type=date.fromisoformat, help="default: every load day")
     add("maintain", _maintain).add_argument("--keep", type=int, default=maintenance.KEPT_DAYS, help="days per table")
     add("restore", _restore).add_argument("moment", type=datetime.fromisoformat, help="in UTC, without a zone")
+    as_of = add("as-of", _as_of, source=True)
+    as_of.add_argument("moment", type=datetime.fromisoformat, help="in UTC, without a zone")
+    as_of.add_argument("--output", help="a new folder for the rows, as Parquet")
     add("purge", _purge).add_argument("supplier")
     replicate = add("replicate", _replicate)
     replicate.add_argument("target", help="the copy's root folder")

@@ -12,6 +12,7 @@ from snaplake.models import component_size, quote_cost, supplier_pricing, suppli
 from snaplake.plans import (
     backfill,
     changed_assemblies,
+    corrections,
     csv_export,
     dashboard,
     drift,
@@ -32,6 +33,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         loading.bills_of_materials_view,
         loading.comp_boss_view,
         maintenance.expire_and_compact_lake,
+        corrections.quotes_before_last_load,
         serving.bill_of_materials_unpivot,
         serving.nested_materials,
         serving.quotes_with_components,

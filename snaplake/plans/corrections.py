@@ -7,20 +7,20 @@ can simply be run again. The old files stay on disk until those listed by `recla
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.functions.days import timestamp_literal
+from snaplake.functions.days import timestamp_literal, utc_now
 from snaplake.functions.values import ascii_upper
 from snaplake.lake import DailyTable, Lake
 from snaplake.lake.layers import LAKE, SERVING, VIEWS
 from snaplake.lake.loads import EXPIRED, LOAD_ID, Load, shown_after
 from snaplake.operators.reshape import union_all
-from snaplake.plans.loading import arrival_of
+from snaplake.plans.loading import arrival_of, as_lake
 from snaplake.plans.serving import DASHBOARD_TABLE, SERVING_TABLES, rebuild_serving
-from snaplake.schemas import ASSEMBLY, QUOTES, SOURCES
+from snaplake.schemas import ASSEMBLY, QUOTES, SOURCES, Source
 from snaplake.session import constant_rows, side_by_side
 from snaplake.sources.manifest import again_if_overtaken
 
@@ -71,6 +71,36 @@ def restore_lake(spark: SparkSession, root: str, moment: datetime) -> DataFrame:
     return constant_rows(spark, report, _REPORT)
 
 
+def history_at(lake: Lake, source: Source, moment: datetime) -> DataFrame:
+    """The rows that restoring to `moment` would leave of a source, read without changing the lake.
+
+    Unlike a filter on `loaded_at`, this includes the rows that later reloads have replaced.
+    """
+    table = lake.table(source).create(source.history_schema)
+    replaced = [_reinstated(rollback) for rollback in _rollbacks(table, moment) if rollback.displaced]
+    rows = union_all(part.select(table.schema.names) for part in [table.read(), *replaced])
+    return rows.where(F.col("loaded_at") <= timestamp_literal(moment))
+
+
+def snapshot_at(lake: Lake, source: Source, moment: datetime) -> DataFrame:
+    """The newest day of `history_at`. The manifest rules out the days whose loads all came later, without a scan."""
+    rows, table = history_at(lake, source, moment), lake.table(source)
+    for day in reversed(table.known_days()):
+        if any((arrival_of(load) or moment) <= moment for load in table.history(day) if load.has_rows):
+            snapshot = rows.where(F.col("ingest_date") == day)
+            if not snapshot.isEmpty():
+                return snapshot
+    return rows.where(F.lit(False))
+
+
+def quotes_before_last_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Show the quote snapshot as it stood just before the last delivery, to judge that one before undoing it."""
+    lake = as_lake(spark, folder)
+    table = lake.table(QUOTES)
+    arrivals = (arrival_of(load) for day in table.known_days() for load in table.standing(day))
+    return snapshot_at(lake, QUOTES, max(filter(None, arrivals), default=utc_now()) - timedelta(microseconds=1))
+
+
 def purge_supplier(spark: SparkSession, root: str, supplier: str) -> Lake:
     """Erase a supplier's quotes from every day of the lake table, and rebuild the dashboard's table without them.
 
@@ -147,12 +177,16 @@ def _reloads_after(table: DailyTable, day: date, moment: datetime) -> list[Load]
     return [load for load in corrections if (arrival_of(load) or moment) > moment]
 
 
+def _reinstated(rollback: _Rollback) -> DataFrame:
+    rows = rollback.table.read_day(rollback.day, rollback.displaced)
+    for supplier in rollback.table.properties.get(_PURGED, []):
+        rows = rows.where(~_names_supplier(supplier))
+    return rows
+
+
 def _roll_back(rollback: _Rollback, moment: datetime) -> None:
     table, day = rollback.table, rollback.day
-    reinstated = table.read_day(day, rollback.displaced)
-    for supplier in table.properties.get(_PURGED, []):
-        reinstated = reinstated.where(~_names_supplier(supplier))
-    rows = table.read_day(day).unionByName(reinstated).where(F.col("loaded_at") <= timestamp_literal(moment))
+    rows = table.read_day(day).unionByName(_reinstated(rollback)).where(F.col("loaded_at") <= timestamp_literal(moment))
     table.replace(rows, "restored", [day], {"undone": rollback.undone}, read_at=rollback.read_at)
 
 
