@@ -5,6 +5,10 @@ sorted by it, and each is compared with the few before it. The verified pairs of
 groups. A window cannot see every link of a group that is larger than itself, so the links within each group are
 then counted exactly.
 
+What is sorted is a sketch of one byte per component, with the angle by which rounding has turned it. Angles obey the
+triangle inequality, so the sketches prove most pairs linked or unlinked. Only for the distinct pairs that they leave
+in doubt are the vectors fetched.
+
 Where many vectors share a direction, more than a window of them can sort between two linked ones. So every pass
 measures each vector's chance of meeting a partner at the threshold. Those left short of the recall go through more
 passes, with wider windows, whatever the size of the table. A vector also has its due once its group is larger than a
@@ -29,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.values import column
-from snaplake.llm.batches import Batches, scramble
+from snaplake.llm.batches import Batches
 from snaplake.llm.columns import let
 from snaplake.llm.components import component_labels, with_label_totals, with_labels
 from snaplake.operators.skew import salted_join
@@ -37,6 +41,7 @@ from snaplake.session import cut_lineage
 
 _KEY_BITS = 63
 _TILE = 1024
+_LARGEST_CODE = 127
 _WIDEST_WINDOW = 1024
 # Keeps rounding from deciding a link that is inferred rather than computed.
 _MARGIN = 1e-6
@@ -113,7 +118,7 @@ def neighbour_links(
     numbers, reach = range(passes), window
     while True:
         found = _sorted_passes(crowded, threshold, reach, numbers, seed)
-        new = found.where("partner != key").selectExpr("least(key, partner) AS src", "greatest(key, partner) AS dst")
+        new = _verified_pairs(found, crowded, threshold)
         pairs = cut_lineage((new if pairs is None else new.union(pairs)).distinct())
         labels = component_labels(pairs)
         crowded = cut_lineage(_with_misses(crowded, found, passes, reach).where(F.col("missed") > 1 - recall))
@@ -123,6 +128,20 @@ def neighbour_links(
         numbers, reach = range(numbers.stop, numbers.stop + passes), max(min(4 * reach, _WIDEST_WINDOW), window)
 
 
+def _verified_pairs(found: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """The `src` and `dst` of the certain links, and of the doubtful ones that their vectors bear out.
+
+    A key has at most two windows of partners in a pass, so none is hot.
+    """
+    met, ends = found.where("partner != key"), ["least(key, partner) AS src", "greatest(key, partner) AS dst"]
+    doubtful = cut_lineage(met.where("NOT certain").selectExpr(*ends).distinct())
+    wanted = vectors.join(doubtful.select(F.explode(F.array("src", "dst")).alias("key")), "key", "semi")
+    units = wanted.select("key", _unit(F.col("vector")))
+    fetched = doubtful.join(units.toDF("src", "one"), "src").join(units.toDF("dst", "other"), "dst")
+    borne_out = fetched.where(_dot(F.col("one"), F.col("other")) >= threshold).select("src", "dst")
+    return met.where("certain").selectExpr(*ends).union(borne_out)
+
+
 def _with_misses(crowded: DataFrame, found: DataFrame, passes: int, window: int) -> DataFrame:
     """Lower each row's `missed` by its chances in these passes. One that had all others in its window is left out.
 
@@ -142,15 +161,14 @@ def _sorted_passes(vectors: DataFrame, threshold: float, window: int, numbers: r
     The sort is spread over many tasks, even where the keys are equal. What lies at either end of a task's range is
     compared once more, pass by pass, so that no window is cut at a boundary.
     """
-    vector_type = vectors.schema["vector"].dataType.simpleString()
-    entry = f"pass int, width int, signs long, tie long, key long, vector {vector_type}"
-    result = f"{entry}, partner long, chance double"
-    order = ["pass", "width", "signs", "tie", "key"]
+    entry = "pass int, width int, signs long, key long, sketch array<tinyint>, error float"
+    result = f"{entry}, partner long, certain boolean, chance float"
+    order = ["pass", "width", "signs", F.xxhash64("key", "pass"), "key"]
     compare = partial(_compare_neighbours, threshold=threshold, window=window, seed=seed)
     signed = vectors.select("key", "vector").mapInArrow(partial(_sign, numbers=numbers, seed=seed), entry)
     found = cut_lineage(signed.orderBy(*order).mapInArrow(compare, result))
-    ends = found.where("vector IS NOT NULL").drop("partner", "chance").repartition("pass").sortWithinPartitions(*order)
-    return found.union(cut_lineage(ends.mapInArrow(compare, result).where("vector IS NULL")))
+    ends = found.where("sketch IS NOT NULL").select(signed.columns).repartition("pass").sortWithinPartitions(*order)
+    return found.union(cut_lineage(ends.mapInArrow(compare, result).where("sketch IS NULL")))
 
 
 def _units(vectors: pa.Array) -> np.ndarray:
@@ -160,6 +178,14 @@ def _units(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _sketch(units: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The vectors rounded to a byte per component, and for each an angle that it has turned by at most."""
+    codes = np.rint(_LARGEST_CODE * units / np.abs(units).max(axis=1, keepdims=True)).astype(np.int8)
+    sketches = pa.ListArray.from_arrays(np.arange(0, codes.size + 1, codes.shape[1], np.int32), codes.ravel())
+    chords = np.linalg.norm(units - _units(sketches), axis=1)
+    return sketches, (2 * np.arcsin(chords / 2) + _MARGIN).astype(np.float32)
+
+
 def _planes(seed: int, number: int, width: int) -> np.ndarray:
     return np.random.default_rng([seed, number]).standard_normal((width, _KEY_BITS))
 
@@ -170,17 +196,18 @@ def _sign(batches: Batches, numbers: range, seed: int) -> Batches:
         widths = pc.list_value_length(batch["vector"]).to_numpy()
         for width in np.unique(widths).tolist():
             rows = batch.filter(widths == width)
-            units, keys = _units(rows["vector"]), rows["key"].to_numpy().view(np.uint64)
+            units = _units(rows["vector"])
+            sketches, errors = _sketch(units)
             for number in numbers:
                 planes = _planes(seed, number, width)
                 yield pa.record_batch(
                     {
-                        "pass": np.full(len(keys), number, np.int32),
-                        "width": np.full(len(keys), width, np.int32),
+                        "pass": np.full(len(units), number, np.int32),
+                        "width": np.full(len(units), width, np.int32),
                         "signs": (units @ planes > 0) @ places,
-                        "tie": scramble(keys + np.uint64(number)).view(np.int64),
                         "key": rows["key"],
-                        "vector": rows["vector"],
+                        "sketch": sketches,
+                        "error": errors,
                     }
                 )
 
@@ -201,14 +228,15 @@ def _compare_neighbours(batches: Batches, threshold: float, window: int, seed: i
         changes = (np.diff(numbers) != 0) | (np.diff(batch["width"].to_numpy()) != 0)
         bounds = [0, *(np.flatnonzero(changes) + 1), batch.num_rows]
         for start, end in zip(bounds, bounds[1:]):
-            units = _units(batch["vector"][start:end])
-            for later, earlier in _window_links(units, max(n_old - start, 0), threshold, window):
-                yield _findings(batch, {"key": keys[start + later], "partner": keys[start + earlier]})
+            units, errors, own = _units(batch["sketch"][start:end]), batch["error"][start:end], keys[start:end]
+            links = _window_links(units, errors.to_numpy(), max(n_old - start, 0), threshold, window)
+            for later, earlier, certain in links:
+                yield _findings(batch, {"key": own[later], "partner": own[earlier], "certain": certain})
             later = np.arange(max(n_old, start + window), end)
             if len(later):
                 projections = units @ _planes(seed, int(numbers[start]), units.shape[1])
                 places, differing = np.append(later, later - window), np.tile(signs[later] ^ signs[later - window], 2)
-                chances = _chances(projections, places - start, differing, threshold)
+                chances = _chances(projections, places - start, differing, threshold).astype(np.float32)
                 yield _findings(batch, {"key": keys[places], "pass": numbers[places], "chance": chances})
         before = batch.slice(max(batch.num_rows - window, 0))
     if before is not None:
@@ -220,8 +248,8 @@ def _without_partner(entries: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _findings(entries: pa.RecordBatch, given: dict[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
-    """The given columns among those of the entries, `partner` and `chance`. The others are null."""
-    fields = [*entries.schema, pa.field("partner", pa.int64()), pa.field("chance", pa.float64())]
+    """The given columns among those of the entries, `partner`, `certain` and `chance`. The others are null."""
+    fields = [*entries.schema, *pa.schema({"partner": pa.int64(), "certain": pa.bool_(), "chance": pa.float32()})]
     return pa.record_batch({field.name: pa.nulls(len(given["key"]), field.type) for field in fields} | given)
 
 
@@ -237,22 +265,27 @@ def _chances(projections: np.ndarray, rows: np.ndarray, differing: np.ndarray, t
     return np.where(differing == 0, 0.0, np.exp(agreeing[rows, np.minimum(depths, _KEY_BITS - 1)]))
 
 
-def _window_links(units: np.ndarray, first: int, threshold: float, window: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Links of the rows from `first` on with those in the window before them.
+def _window_links(
+    units: np.ndarray, errors: np.ndarray, first: int, threshold: float, window: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Possible links of the rows from `first` on with those in the window before them, and which are certain.
 
-    A link is left out if the row's nearest partner is itself linked to that row, since the groups come out the
-    same. A run of near copies thus gives one link per row, not a window's worth.
+    A link is left out if the row's nearest certain partner is itself certainly linked to that row, since the groups
+    come out the same. A run of near copies thus gives one link per row, not a window's worth.
     """
-    step = max(window, 256)
+    step, angle = max(window, 256), math.acos(threshold)
     for start in range(first, len(units), step):
         origin = max(start - window, 0)
         block = units[origin : start + step]
         distance = np.subtract.outer(np.arange(len(block)), np.arange(len(block)))
-        linked = (block @ block.T >= threshold) & (distance > 0) & (distance <= window)
-        nearest = len(block) - 1 - linked[:, ::-1].argmax(axis=1)
-        later, earlier = np.nonzero((linked & ~linked[nearest])[start - origin :])
+        cosines, slack = block @ block.T, 2 * float(errors[origin : start + step].max())
+        possible = (cosines >= math.cos(min(angle + slack, math.pi))) & (distance > 0) & (distance <= window)
+        certain = possible & (cosines >= math.cos(angle - slack)) & (slack < angle)
+        nearest = len(block) - 1 - certain[:, ::-1].argmax(axis=1)
+        implied = certain[nearest] & certain.any(axis=1, keepdims=True)
+        later, earlier = np.nonzero((possible & ~implied)[start - origin :])
         if len(later):
-            yield later + start, earlier + origin
+            yield later + start, earlier + origin, certain[later + start - origin, earlier]
 
 
 def _link_counts(members: DataFrame, threshold: float) -> DataFrame:

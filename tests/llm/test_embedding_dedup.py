@@ -78,6 +78,25 @@ def test_links_between_groups_whose_keys_crowd_the_window(spark, monkeypatch):
     assert_rows(embedding_groups(table(spark, vectors), window=4), brute_force(vectors))
 
 
+@pytest.mark.parametrize("threshold", [0.95, 0.99999])
+def test_pairs_closer_to_the_threshold_than_a_sketch_can_tell_are_decided_by_their_vectors(spark, threshold):
+    draw = np.random.default_rng(4)
+    spread = draw.standard_normal((200, 48))
+    partners = [turned(draw, spread[:100], threshold + 1e-9), turned(draw, spread[100:], threshold - 1e-9)]
+    vectors = table(spark, np.concatenate([spread, *partners])).toDF("key", "vector")
+    links = neighbour_links(vectors, threshold, window=400, passes=1, seed=0)
+    assert_rows(links.pairs, [(number, number + 200) for number in range(100)])
+
+
+@pytest.mark.parametrize("width", [1, 2, 64, 3000])
+def test_no_angle_between_sketches_is_off_by_more_than_their_errors(width):
+    vectors = np.random.default_rng(5).standard_cauchy((300, width))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    sketches, errors = embedding_dedup._sketch(units)
+    true, rounded = (np.arccos(np.clip(each @ each.T, -1, 1)) for each in (units, embedding_dedup._units(sketches)))
+    assert (np.abs(true - rounded) <= np.add.outer(errors, errors)).all()
+
+
 def test_odd_vectors_and_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [*enumerate(unusable), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (None, [1.0, 1.0])]
