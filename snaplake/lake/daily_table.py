@@ -227,6 +227,12 @@ class DailyTable:
     def newest_day(self) -> date | None:
         return next((day for day in reversed(self.known_days()) if self.loads(day)), None)
 
+    def newest_loads(self) -> tuple[date | None, list[Load]]:
+        """The newest day and its loads, from one and the same commit."""
+        with self._lock:
+            day = self.newest_day()
+            return day, self.loads(day)
+
     def corrections(self) -> int:
         """How often rows have been withdrawn from a day."""
         return sum(load.is_correction for day in self.known_days() for load in self.history(day))

@@ -7,6 +7,7 @@ import re
 import threading
 from collections.abc import Sequence
 from datetime import date
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,20 @@ LAKE, VIEWS, SERVING = "lake", "views", "serving"
 _NAME_FILE = "_name"
 
 
+class Snapshot:
+    """A source's newest day as it stood when this was made. Later loads change neither its `rows` nor its `mark`."""
+
+    def __init__(self, table: DailyTable, source: Source) -> None:
+        self._table, self._source = table, source
+        self._day, self._loads = table.newest_loads()
+        self.mark = " ".join([str(self._day), *(load.load_id for load in self._loads)]) if self._day else None
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        table = self._table.create(self._source.history_schema)
+        return _with_columns(table.read_day(self._day, self._loads), self._source.schema)
+
+
 class Lake:
     """The tables under one root folder.
 
@@ -127,16 +142,16 @@ class Lake:
         table = self.table(source)
         return [day for day in table.known_days() if not table.loads(day) and table.history(day)[-1].is_correction]
 
+    def snapshot(self, source: Source) -> Snapshot:
+        return Snapshot(self.table(source), source)
+
     def snapshot_mark(self, source: Source) -> str | None:
         """A text that changes whenever the source's current rows may have."""
-        table = self.table(source)
-        day = table.newest_day()
-        return f"{day} {table.mark(day)}" if day else None
+        return self.snapshot(source).mark
 
     def current(self, source: Source) -> DataFrame:
         """What the source's view shows, read straight from the folders of that day."""
-        table = self.table(source).create(source.history_schema)
-        return _with_columns(table.read_day(table.newest_day()), source.schema)
+        return self.snapshot(source).rows
 
     def _open(self, kind: type, layer: str, name: str, *options: str):
         qualified = self.qualified(layer, name)

@@ -81,32 +81,35 @@ def attributes_as_texts(rows: DataFrame) -> DataFrame:
 def rebuild_serving(lake: Lake) -> None:
     """Replace the three serving tables, in order, from the lake's newest snapshots.
 
-    Each table records the loads it was built from, and is left alone if they are still the current ones. The first
-    two are written side by side, since unpivoting the bills again costs less than reading the stored slots.
+    Each table records the loads it was built from, and is left alone if they are still the current ones. The loads are
+    fixed once for all three, so one that arrives meanwhile is left, whole, to the next rebuild. The first two tables
+    are written side by side, since unpivoting the bills again costs less than reading the stored slots.
     """
+    snapshots = {source.name: lake.snapshot(source) for source in SOURCES}
+    quotes, bills, components = (snapshots[source.name] for source in (QUOTES, BILLS, COMPONENTS))
 
     def rebuild(name: str, sources: Sequence[Source], rows: Callable[[], DataFrame], **options: Callable) -> DataFrame:
         table = lake.published(name)
-        built_from = _marks(lake, sources)
+        built_from = {source.name: snapshots[source.name].mark for source in sources}
         if table.properties.get("built_from") == built_from:
             return table.read()
         return table.publish(rows(), **options, built_from=built_from)
 
     def slots() -> DataFrame:
-        return unpivot_bills(lake.current(BILLS))
+        return unpivot_bills(bills.rows)
 
     def materials() -> DataFrame:
-        return nest_components(slots(), lake.current(COMPONENTS))
+        return nest_components(slots(), components.rows)
 
     with meanwhile(lake.spark, lambda: rebuild(UNPIVOTED_TABLE, [BILLS], slots)) as wait:
         try:
             nested = rebuild(NESTED_TABLE, [BILLS, COMPONENTS], materials, wait=wait)
         except GroupTooLarge:
             # If it is the array of the bills without an id that cannot be stored, the dashboard does not need it.
-            joinable = joinable_materials(lake.current(BILLS), lake.current(COMPONENTS))
-            rebuild(DASHBOARD_TABLE, SOURCES, lambda: attach_components(lake.current(QUOTES), joinable), wait=wait)
+            joinable = joinable_materials(bills.rows, components.rows)
+            rebuild(DASHBOARD_TABLE, SOURCES, lambda: attach_components(quotes.rows, joinable), wait=wait)
             raise
-    rebuild(DASHBOARD_TABLE, SOURCES, lambda: attach_components(lake.current(QUOTES), nested))
+    rebuild(DASHBOARD_TABLE, SOURCES, lambda: attach_components(quotes.rows, nested))
 
 
 def read_dashboard_table(spark: SparkSession, folder: str) -> DataFrame:
