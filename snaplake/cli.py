@@ -9,14 +9,17 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snaplake.functions.days import utc_now
 from snaplake.jobs import JOBS
 from snaplake.lake import Lake
 from snaplake.plans import backfill, corrections, csv_export, loading, maintenance, refresh, replication, serving
+from snaplake.quality import deliveries
 from snaplake.schemas import SOURCES_BY_NAME
 from snaplake.session import build_session
 from snaplake.sources import staging
+from snaplake.sources.audits import DamagedExtract, Tolerance
 from snaplake.streaming.ingest import load_new_staged
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -33,7 +36,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in JOBS.items():
             print(f"{name:32}{_purpose(job)}")
     else:
-        options.command(build_session(), options)
+        try:
+            options.command(build_session(), options)
+        except DamagedExtract as error:
+            raise SystemExit(f"refused: {error}") from None
 
 
 def _setup(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -43,7 +49,25 @@ def _setup(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """The daily run: stage and load a day's extracts, then rebuild the serving tables."""
-    refresh.refresh_day(spark, options.root, options.day, retry_delay=options.retry_delay)
+    tolerance = _tolerance(options)
+    refresh.refresh_day(spark, options.root, options.day, retry_delay=options.retry_delay, tolerance=tolerance)
+
+
+def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Stage and load every extract up to a day that the lake still lacks, then rebuild the serving tables once."""
+    refresh.catch_up(spark, options.root, options.day, retry_delay=options.retry_delay, tolerance=_tolerance(options))
+
+
+def _audits(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show or save what each extract lost when it was converted."""
+    audits = deliveries.conversion_audits(spark, options.root)
+    _show_or_save(audits.orderBy(F.desc("ingest_date"), "extract"), options.output)
+
+
+def _trace(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show or save how far each day's extracts have come, and whether all their rows have."""
+    traced = deliveries.trace_deliveries(Lake(spark, options.root), options.since)
+    _show_or_save(traced.orderBy(F.desc("ingest_date"), "source"), options.output)
 
 
 def _convert(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -54,7 +78,7 @@ def _convert(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stage(spark: SparkSession, options: argparse.Namespace) -> None:
     """Convert a source's extract of one day to Parquet, in that day's own folder."""
-    print(staging.stage_day(spark, options.root, SOURCES_BY_NAME[options.source], options.day))
+    print(staging.stage_day(spark, options.root, SOURCES_BY_NAME[options.source], options.day, _tolerance(options)))
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -152,6 +176,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     _show_or_save(rows, options.output)
 
 
+def _tolerance(options: argparse.Namespace) -> Tolerance:
+    return Tolerance(options.most_damaged, options.most_missing)
+
+
 def _show_or_save(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
@@ -175,11 +203,19 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     add("setup", _setup).add_argument("--name", help="what the lake's catalog namespaces start with")
-    add("refresh", _refresh, day=True).add_argument(
-        "--retry-delay", type=float, default=refresh.RETRY_DELAY_SECONDS, help="seconds before a failed step is retried"
-    )
+    runs = [add("refresh", _refresh, day=True), add("catch-up", _catch_up, day=True)]
+    for daily in runs:
+        daily.add_argument(
+            "--retry-delay", type=float, default=refresh.RETRY_DELAY_SECONDS, help="seconds before a step is retried"
+        )
     add("convert", _convert, source=True)
-    add("stage", _stage, source=True, day=True)
+    for converting in (*runs, add("stage", _stage, source=True, day=True)):
+        converting.add_argument("--most-damaged", type=float, default=1.0, help="share of an extract's rows; default 1")
+        converting.add_argument("--most-missing", type=int, help="columns that an extract may lack; default: any")
+    add("audits", _audits).add_argument("--output", help="a new folder for the rows, as Parquet")
+    trace = add("trace", _trace)
+    trace.add_argument("--since", type=date.fromisoformat, default=date.min, help="default: every day")
+    trace.add_argument("--output", help="a new folder for the rows, as Parquet")
     add("load", _load, source=True, day=True).add_argument("--folder", help="default: the day's staging folder")
     add("reload", _reload, source=True, day=True)
     add("load-new", _load_new)

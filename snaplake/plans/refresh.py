@@ -6,6 +6,7 @@ import logging
 import time
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -19,9 +20,10 @@ from snaplake.operators.reshape import union_all
 from snaplake.plans.loading import load_day, load_staged
 from snaplake.plans.serving import SERVING_TABLES, rebuild_serving
 from snaplake.schemas import SOURCES, Source
-from snaplake.session import side_by_side
+from snaplake.session import overlapped, side_by_side
 from snaplake.sources import staging
-from snaplake.sources.extracts import find_extracts, first_landing_day
+from snaplake.sources.audits import DamagedExtract, Tolerance
+from snaplake.sources.extracts import find_extracts, first_landing_day, landing_days
 from snaplake.sources.files import Files
 
 log = logging.getLogger(__name__)
@@ -55,6 +57,7 @@ def refresh_day(
     day: date | None = None,
     *,
     retry_delay: float = RETRY_DELAY_SECONDS,
+    tolerance: Tolerance = Tolerance(),
     workers: int = len(SOURCES),
     on_step: Callable[[str], None] = log.info,
 ) -> Lake:
@@ -65,27 +68,48 @@ def refresh_day(
     again with the same day, which also takes in any further extract that has landed since. A source that sent
     nothing keeps its previous snapshot; if none sent anything, that is an error. `workers` sources are taken in
     at a time, and `on_step` is told of each finished step.
+
+    An extract that is damaged beyond the `tolerance` is not loaded. The run then raises `DamagedExtract` without
+    rebuilding, so the dashboard stays as it was until the day is run again with a mended file.
     """
     day = day or utc_now().date()
     sources = _sources_delivered(Files(spark, root), day)
-    lake = Lake(spark, root)
+    steps = _Steps(Lake(spark, root), retry_delay, tolerance, on_step)
+    side_by_side(spark, lambda source: steps.take_in(source, day, source.name), sources, workers)
+    return steps.rebuild()
 
-    def run(step: str, work: Callable[[], object]) -> None:
-        try:
-            work()
-        except Exception:
-            log.exception("%s failed; trying once more in %g seconds", step, retry_delay)
-            time.sleep(retry_delay)
-            work()
-        on_step(step)
 
-    def take_in(source: Source) -> None:
-        run(f"stage {source.name}", partial(_stage_new_extracts, lake, source, day))
-        run(f"load {source.name}", partial(load_day, lake, source, day))
+def catch_up(
+    spark: SparkSession,
+    root: str,
+    until: date | None = None,
+    *,
+    retry_delay: float = RETRY_DELAY_SECONDS,
+    tolerance: Tolerance = Tolerance(),
+    workers: int = 2 * len(SOURCES),
+    on_step: Callable[[str], None] = log.info,
+) -> Lake:
+    """Make up for all missed runs up to a day (default: today in UTC), and for extracts that came after their run.
 
-    side_by_side(spark, take_in, sources, workers)
-    run("rebuild serving tables", partial(rebuild_serving, lake))
-    return lake
+    The lake ends as after `refresh_day` for each of those days. But the days are taken in side by side, and the
+    serving tables are rebuilt once, since only the newest snapshots reach them. A day that fails keeps no other from
+    being loaded, though it does hold back the rebuild. After any stop, call this again.
+    """
+    steps = _Steps(Lake(spark, root), retry_delay, tolerance, on_step)
+
+    def take_in(source: Source, day: date, receipt: str) -> Exception | None:
+        try:
+            steps.take_in(source, day, f"{source.name} of {day}")
+        except Exception as error:
+            log.error("%s of %s was not taken in: %s", source.name, day, error)
+            return error
+        steps.lake.table(source).acknowledge({day: [receipt]})
+        return None
+
+    due = _without_receipt(steps.lake, until or utc_now().date())
+    if errors := list(filter(None, side_by_side(spark, lambda each: take_in(*each), due, workers))):
+        raise errors[0]
+    return steps.rebuild()
 
 
 def object_counts(lake: Lake) -> DataFrame:
@@ -109,6 +133,47 @@ def refresh_counts(lake: Lake, day: date) -> DataFrame:
     return per_day.unionByName(served.withColumn("ingest_date", F.lit(day).cast("date")))
 
 
+@dataclass(frozen=True)
+class _Steps:
+    """The steps of a run. Each does nothing if it has been done, and is tried once more if it fails."""
+
+    lake: Lake
+    retry_delay: float
+    tolerance: Tolerance
+    on_step: Callable[[str], None]
+
+    def take_in(self, source: Source, day: date, label: str) -> None:
+        self._run(f"stage {label}", partial(_stage_new_extracts, self.lake, source, day, self.tolerance))
+        self._run(f"load {label}", partial(load_day, self.lake, source, day))
+
+    def rebuild(self) -> Lake:
+        self._run("rebuild serving tables", partial(rebuild_serving, self.lake))
+        return self.lake
+
+    def _run(self, step: str, work: Callable[[], object]) -> None:
+        try:
+            work()
+        except DamagedExtract:
+            raise
+        except Exception:
+            log.exception("%s failed; trying once more in %g seconds", step, self.retry_delay)
+            time.sleep(self.retry_delay)
+            work()
+        self.on_step(step)
+
+
+def _without_receipt(lake: Lake, until: date) -> list[tuple[Source, date, str]]:
+    """Each source and day whose landed extracts the manifest has no receipt for, with that receipt; newest first."""
+    tables = {source.name: lake.table(source) for source in SOURCES}
+    landed = [(source, day) for day in reversed(landing_days(lake.files)) if day <= until for source in SOURCES]
+    listings = overlapped(lambda each: find_extracts(lake.files, each[0].name, each[1]), landed)
+    return [
+        (source, day, receipt)
+        for (source, day), paths in zip(landed, listings)
+        if paths and (receipt := staging.receipt_for(lake.files, paths)) not in tables[source.name].receipts(day)
+    ]
+
+
 def _sources_delivered(files: Files, day: date) -> list[Source]:
     """The sources whose extract for the day has landed, or was staged before its file was cleared away."""
     delivered = []
@@ -123,7 +188,7 @@ def _sources_delivered(files: Files, day: date) -> list[Source]:
     return delivered
 
 
-def _stage_new_extracts(lake: Lake, source: Source, day: date) -> None:
+def _stage_new_extracts(lake: Lake, source: Source, day: date, tolerance: Tolerance) -> None:
     """Stage the extracts that are neither staged nor loaded: in the day's folder, or below it if that is taken."""
     files, folder = lake.files, staging.staged_folder(lake.root, source.name, day)
     staged = staging.finished_deliveries(files, folder)
@@ -133,7 +198,7 @@ def _stage_new_extracts(lake: Lake, source: Source, day: date) -> None:
         if not staged:
             staging.set_aside_if_unfinished(files, folder)
         target = f"{folder}/late-{uuid.uuid4().hex}" if staged else folder
-        staging.stage_extracts(lake.spark, files, new, source.schema, target)
+        staging.stage_extracts(lake.spark, files, new, source.schema, target, tolerance)
 
 
 def _count(lake: Lake, layer: str, name: str) -> DataFrame:

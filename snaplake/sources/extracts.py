@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from snaplake.functions.parsing import csv_fields, fitting_types, is_blank, narrowest_type, parse_as, split_fields
 from snaplake.operators.reshape import union_all
 from snaplake.session import overlapped, split_bytes
+from snaplake.sources.audits import Audit
 from snaplake.sources.files import FINISHED, UNMARKED, Files
 
 LANDING = "landing"
@@ -81,48 +82,64 @@ class Extract:
         self._like_header = F.col("value") == self._header_line
 
     def infer_schema(self) -> StructType:
-        """Each column in the narrowest type that fits all its values, found in one scan.
+        """The `common_schema` of this extract alone."""
+        return common_schema([self])
 
-        A column's metadata records its `header` name, from which its own may have had to differ.
-        """
+    def fitting_types(self) -> DataFrame:
+        """The `types` that fit the values at each position `pos` of the header, in up to two rows per position."""
         fields = _with_fields(self._lines).select(self._like_header.alias("like_header"), F.posexplode("fields"))
-        found = (
+        return (
             fields.where(F.col("pos") < len(self.header))
             .groupBy("pos", "like_header")
             .agg(F.count("*").alias("lines"), fitting_types(F.nullif("col", F.lit(""))).alias("types"))
-        )
-        fitting = defaultdict(list)
-        for position, like_header, lines, types in found.collect():
-            if not like_header or lines > self._parts:
-                fitting[position].append(types)
-        headers = list(dict.fromkeys(self.header))
-        return StructType(
-            [
-                StructField(name, narrowest_type(fitting[self.header.index(header)]), metadata={"header": header})
-                for header, name in zip(headers, _column_names(headers))
-            ]
+            .where(f"NOT like_header OR lines > {self._parts}")
+            .select("pos", "types")
         )
 
     def scan(self, schema: StructType, tally: Observation) -> DataFrame:
         """The rows that differ from the header. A value that does not fit its type is null, and its row stays."""
-        counted = self._lines.observe(tally, F.count_if(self._like_header).alias("lines"))
-        return self._typed(counted.where(~self._like_header), schema)
+        return self._typed(self._lines, self._like_header, schema, tally)
 
-    def left_out(self, schema: StructType, tally: Observation) -> DataFrame | None:
+    def left_out(self, schema: StructType, scanned: Observation, tally: Observation) -> DataFrame | None:
         """The rows that a finished `scan` took for headers, if there were any."""
-        surplus = tally.get["lines"] - self._parts
+        surplus = scanned.get["like_header"] - self._parts
         if surplus < 0:
             raise ValueError(f"{self.path} has changed while it was being read")
         if not surplus:
             return None
-        return self._typed(self._lines.sparkSession.range(surplus).select(self._header_line.alias("value")), schema)
-
-    def _typed(self, lines: DataFrame, schema: StructType) -> DataFrame:
-        def typed(field: StructField) -> Column:
-            value = parse_as(self._text(field.metadata.get("header", field.name)), field.dataType)
-            return value.alias(field.name, metadata=field.metadata or None)
+        lines = self._lines.sparkSession.range(surplus).select(self._header_line.alias("value"))
+        return self._typed(lines, F.lit(False), schema, tally)
+
+    def audit(self, schema: StructType, tallies: Sequence[Observation]) -> Audit:
+        """What the finished `scan`, and any rows that it `left_out`, have counted."""
+        counts = sum((Counter(tally.get) for tally in tallies), Counter())
+        wanted = [_header_name(field) for field in schema]
+        return Audit(
+            self.path,
+            *(counts[name] for name in ("kept", "damaged", "short", "long")),
+            misfits={field.name: count for index, field in enumerate(schema) if (count := counts[f"unfit_{index}"])},
+            missing_columns=[name for name in wanted if name not in self.header],
+            ignored_columns=[name for name in dict.fromkeys(self.header) if name not in wanted],
+        )
 
-        return _with_fields(lines).select(*map(typed, schema))
+    def _typed(self, lines: DataFrame, like_header: Column, schema: StructType, tally: Observation) -> DataFrame:
+        """Columns go by number until the end, since a header may use any name."""
+        texts = [self._text(_header_name(field)) for field in schema]
+        strict = [index for index, field in enumerate(schema) if field.dataType != StringType()]
+        parsed = _with_fields(lines).select(
+            like_header.alias("like_header"),
+            F.expr(f"size(fields) - {len(self.header)} AS surplus"),
+            *[parse_as(texts[index], field.dataType).alias(f"value_{index}") for index, field in enumerate(schema)],
+            *[texts[index].isNotNull().alias(f"given_{index}") for index in strict],
+        )
+        faults = {"short": "surplus < 0", "long": "surplus > 0"}
+        faults |= {f"unfit_{index}": f"given_{index} AND value_{index} IS NULL" for index in strict}
+        conditions = faults | {"damaged": f"greatest({', '.join(faults.values())})", "kept": "true"}
+        counts = [F.expr(f"count_if(NOT like_header AND {holds}) AS {name}") for name, holds in conditions.items()]
+        rows = parsed.observe(tally, F.expr("count_if(like_header) AS like_header"), *counts).where("NOT like_header")
+        return rows.select(
+            *[F.col(f"value_{n}").alias(field.name, metadata=field.metadata or None) for n, field in enumerate(schema)]
+        )
 
     def _text(self, name: str) -> Column:
         return F.expr(f"nullif(get(fields, {self.header.index(name)}), '')" if name in self.header else "string(NULL)")
@@ -139,21 +156,51 @@ def require_extracts(files: Files, source: str, day: date) -> list[str]:
     return paths
 
 
-def write_parquet(extracts: Sequence[Extract], schema: StructType | None, folder: str) -> None:
-    """Add the rows of all the extracts to a folder, in one scan, or in two if the schema has to be inferred."""
-    if schema is None:
-        if len(extracts) > 1:
-            raise ValueError(f"several extracts need a schema to be read as one: {[each.path for each in extracts]}")
-        schema = extracts[0].infer_schema()
+def common_schema(extracts: Sequence[Extract]) -> StructType:
+    """Every column that the extracts name, in the narrowest type that fits its values in all of them, from one scan.
+
+    Columns come in the order in which they first appear. A column's metadata records its `header` name, from which its
+    own may have had to differ.
+    """
+    found = union_all(each.fitting_types().withColumn("extract", F.lit(n)) for n, each in enumerate(extracts))
+    fitting = defaultdict(list)
+    for position, types, number in found.collect():
+        header = extracts[number].header
+        if header.index(header[position]) == position:
+            fitting[header[position]].append(types)
+    headers = list(dict.fromkeys(name for extract in extracts for name in extract.header))
+    return StructType(
+        [
+            StructField(name, narrowest_type(fitting[header]), metadata={"header": header})
+            for header, name in zip(headers, _column_names(headers))
+        ]
+    )
+
+
+def write_parquet(extracts: Sequence[Extract], schema: StructType | None, folder: str) -> list[Audit]:
+    """Add the rows of all the extracts to a folder, in one scan, or in two if the schema has to be inferred.
+
+    Returns what each extract has lost on the way.
+    """
+    schema = common_schema(extracts) if schema is None else schema
 
     def write(parts: list[DataFrame]) -> None:
         union_all(parts).write.options(**UNMARKED).parquet(folder, mode="append")
 
-    tallies = {extract: Observation() for extract in extracts}
-    write([extract.scan(schema, tally) for extract, tally in tallies.items()])
-    left_out = (extract.left_out(schema, tally) for extract, tally in tallies.items())
-    if further := [rows for rows in left_out if rows is not None]:
+    tallies = {extract: [Observation()] for extract in extracts}
+    write([extract.scan(schema, *own) for extract, own in tallies.items()])
+    further = []
+    for extract, own in tallies.items():
+        if (rows := extract.left_out(schema, *own, tally := Observation())) is not None:
+            further.append(rows)
+            own.append(tally)
+    if further:
         write(further)
+    return [extract.audit(schema, own) for extract, own in tallies.items()]
+
+
+def _header_name(field: StructField) -> str:
+    return field.metadata.get("header", field.name)
 
 
 def _dealt_out(lines: DataFrame, unsplittable_sizes: Sequence[int]) -> DataFrame:

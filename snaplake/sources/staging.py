@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Collection, Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date, datetime
 from fnmatch import fnmatch
 
@@ -18,6 +18,7 @@ from snaplake.operators.profiling import profile_columns
 from snaplake.operators.reshape import union_all
 from snaplake.schemas import Source
 from snaplake.session import constant_rows, side_by_side
+from snaplake.sources.audits import Audit, DamagedExtract, Tolerance
 from snaplake.sources.extracts import Extract, first_landing_day, require_extracts, write_parquet
 from snaplake.sources.files import FINISHED, Files, base_name, parent_of, unique_name
 
@@ -25,6 +26,7 @@ STAGING = "staging"
 DATA_FILES = "*.parquet"
 
 _EXTRACTS_FILE = "_extracts.json"
+_AUDITS_FILE = "_audits.json"
 
 STAGED_COLUMNS = (
     "source string, position int, column_name string, data_type string, "
@@ -75,6 +77,11 @@ def finished_deliveries(files: Files, folder: str, receipts: Collection[str] = (
     return own + [delivery for path in below for delivery in finished_deliveries(files, path, receipts)]
 
 
+def audits_of(files: Files, delivery: Delivery) -> list[Audit]:
+    """What each of its extracts lost when it was converted; nothing is known of a folder that another tool wrote."""
+    return [Audit(**counts) for counts in files.read_json(f"{delivery.folder}/{_AUDITS_FILE}", [])]
+
+
 def receipt_for(files: Files, paths: Iterable[str]) -> str:
     """A short name for exactly this set of files."""
     return hashlib.sha256("\n".join(sorted(origin_of(files, path) for path in paths)).encode()).hexdigest()[:20]
@@ -88,8 +95,8 @@ def origin_of(files: Files, path: str) -> str:
 def convert_extract(spark: SparkSession, root: str, source: str, schema: StructType | None = None) -> str:
     """Convert a source's oldest extract into the one-off folder, and return that folder.
 
-    Column types are inferred from the values unless a schema is given. Raises `FileExistsError`, changing
-    nothing, if the folder exists.
+    Further extracts of that day are converted with it. Column types are inferred from the values of them all, unless
+    a schema is given. Raises `FileExistsError`, changing nothing, if the folder exists.
     """
     files = Files(spark, root)
     day = first_landing_day(files, source)
@@ -98,26 +105,41 @@ def convert_extract(spark: SparkSession, root: str, source: str, schema: StructT
     return stage_extracts(spark, files, require_extracts(files, source, day), schema, staged_folder(files.root, source))
 
 
-def stage_day(spark: SparkSession, root: str, source: Source, day: date) -> str:
+def stage_day(spark: SparkSession, root: str, source: Source, day: date, tolerance: Tolerance = Tolerance()) -> str:
     """Convert a source's extracts of one day, in its recorded schema, into that day's folder, and return it.
 
     Raises `FileExistsError`, changing nothing, if the folder exists. Other days' folders are not touched.
     """
     files = Files(spark, root)
     folder = staged_folder(files.root, source.name, day)
-    return stage_extracts(spark, files, require_extracts(files, source.name, day), source.schema, folder)
+    return stage_extracts(spark, files, require_extracts(files, source.name, day), source.schema, folder, tolerance)
 
 
-def stage_extracts(spark: SparkSession, files: Files, paths: list[str], schema: StructType | None, folder: str) -> str:
-    """Convert extracts into a new folder, which says what it was made from and is marked as finished last.
+def stage_extracts(
+    spark: SparkSession,
+    files: Files,
+    paths: list[str],
+    schema: StructType | None,
+    folder: str,
+    tolerance: Tolerance = Tolerance(),
+) -> str:
+    """Convert extracts into a new folder, which says what it was made from and lost, and is marked as finished last.
 
-    What an earlier attempt has left of it is set aside.
+    What an earlier attempt has left of it is set aside. If an extract loses more than is tolerated, `DamagedExtract`
+    is raised, and the folder that this call made is removed before anything could load it.
     """
     if _was_cut_short(files, folder):
         set_aside_if_unfinished(files, folder)
     extracts = [Extract(spark, files, path) for path in paths]
     files.claim(folder, _EXTRACTS_FILE, [origin_of(files, path) for path in paths])
-    write_parquet(extracts, schema, folder)
+    audits = write_parquet(extracts, schema, folder)
+    try:
+        for audit in audits:
+            tolerance.check(audit)
+    except DamagedExtract:
+        files.discard(folder)
+        raise
+    files.write_json(f"{folder}/{_AUDITS_FILE}", list(map(asdict, audits)))
     files.write_text(f"{folder}/{FINISHED}", "")
     return folder
 
