@@ -34,6 +34,7 @@ from snaplake.sources.manifest import Manifest
 
 _RUN = "hash binary, documents long"
 _LINES = "owner struct<id: long, text: long>, position int, hash binary, is_first boolean"
+_DROPPED = "owner struct<id: long, text: long>, positions array<int>"
 
 
 def drop_common_lines(
@@ -57,7 +58,7 @@ def drop_common_lines(
         lines = spark.read.schema(hashed.schema).parquet(f"{folder}/lines")
         for batch in range(batches):
             index.add_lines(lines.where(F.col("batch") == batch), str(batch))
-        return _without(documents, lines, index.common(), id_column, text_column)
+        return _without(documents, cut_lineage(_dropped(lines, index.common())), id_column, text_column)
 
 
 class LineIndex:
@@ -103,20 +104,35 @@ class LineIndex:
         self.add_lines(_hashed_lines(documents, self.min_length, id_column, text_column), batch)
 
     def clean(self, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-        """As `drop_common_lines`, by the counts so far.
-
-        With `min_documents` 1, cleaning each batch before adding it keeps only the lines that no earlier batch had.
-        """
+        """As `drop_common_lines`, by the counts so far. Only these documents' hashes are shuffled, and no run."""
         with temporary_folder(self._spark) as folder:
             lines = written_to(_hashed_lines(documents, self.min_length, id_column, text_column), folder)
-            return _without(documents, lines, self.common(), id_column, text_column)
+            return _without(documents, cut_lineage(_dropped(lines, self.common_among(lines))), id_column, text_column)
+
+    def take_in(
+        self, documents: DataFrame, batch: str, id_column: str = "doc_id", text_column: str = "text"
+    ) -> DataFrame:
+        """`clean` a batch by the earlier ones, and `add` it. With `min_documents` 1, only unseen lines stay.
+
+        Which lines went is committed together with the batch's run. So a batch that is replayed, as by a stream's
+        `foreachBatch` after a failure, gets the same answer again, and does not lose its lines to its own counts.
+        """
+        if f"dropped {batch}" not in self._state:
+            if f"batch {batch}" in self._state:
+                raise ValueError(f"batch {batch} has been added without being cleaned")
+            with temporary_folder(self._spark) as folder:
+                lines = written_to(_hashed_lines(documents, self.min_length, id_column, text_column), folder)
+                with self._files.new_folder(f"{self._files.root}/dropped_") as kept:
+                    _dropped(lines, self.common_among(lines)).write.parquet(kept)
+                self._add_run(lines, {f"batch {batch}": True, f"dropped {batch}": base_name(kept)})
+        self._compact()
+        dropped = self._spark.read.schema(_DROPPED).parquet(f"{self._files.root}/{self._state[f'dropped {batch}']}")
+        return _without(documents, dropped, id_column, text_column)
 
     def add_lines(self, lines: DataFrame, batch: str) -> None:
         """As `add`, for lines that have a `hash`, and `is_first` where their text has not had it before."""
         if f"batch {batch}" not in self._state:
-            levels = self.levels
-            levels[0].append(self._write_run(self.unsettled(lines).repartition(self.buckets, "hash")))
-            self._state.commit({"levels": levels, f"batch {batch}": True})
+            self._add_run(lines, {f"batch {batch}": True})
         self._compact()
 
     def unsettled(self, lines: DataFrame) -> DataFrame:
@@ -131,6 +147,20 @@ class LineIndex:
         """The `hash` of every key that `min_documents` documents have had, over all batches."""
         return self._merged(self._runs()).where(F.col("documents") >= self.min_documents).select("hash")
 
+    def common_among(self, lines: DataFrame) -> DataFrame:
+        """The `common` hashes that these lines have. Their hashes are sorted once, and merged with run after run."""
+        hashes = lines.select("hash").distinct().repartition(self.buckets, "hash")
+        found = hashes.withColumn("total", F.lit(0))
+        for run in self._runs():
+            found = found.join(self._read_run(run).hint("merge"), "hash", "left")
+            found = found.selectExpr("hash", "total + coalesce(documents, 0) AS total")
+        return found.where(F.col("total") >= self.min_documents).select("hash")
+
+    def _add_run(self, lines: DataFrame, entries: dict[str, object]) -> None:
+        levels = self.levels
+        levels[0].append(self._write_run(self.unsettled(lines).repartition(self.buckets, "hash")))
+        self._state.commit({"levels": levels, **entries})
+
     def _compact(self) -> None:
         while full := [number for number, runs in enumerate(self.levels) if len(runs) >= self.fanout]:
             levels, level = [*self.levels, []], full[0]
@@ -199,12 +229,17 @@ def _hash_lines(batches: Batches, min_length: int) -> Batches:
         )
 
 
-def _without(documents: DataFrame, lines: DataFrame, common: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Only positions travel back to the documents. A line that all of them have is spread over many tasks."""
-    owner, dropped = unused_name(documents, "owner"), unused_name(documents, "dropped")
+def _dropped(lines: DataFrame, common: DataFrame) -> DataFrame:
+    """Per `owner` the `positions` of its common lines. A line that all documents have is spread over many tasks."""
     found = salted_join(lines.select("owner", "position", "hash"), cut_lineage(common), ["hash"], "semi")
-    positions = cut_lineage(found.groupBy("owner").agg(F.collect_set("position")).toDF(owner, dropped))
-    marked = documents.withColumn(owner, _owner(id_column, text_column)).join(positions, owner, "left")
+    return found.groupBy("owner").agg(F.collect_set("position").alias("positions"))
+
+
+def _without(documents: DataFrame, positions: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Only positions travel back to the documents."""
+    owner, dropped = unused_name(documents, "owner"), unused_name(documents, "dropped")
+    owned = documents.withColumn(owner, _owner(id_column, text_column))
+    marked = owned.join(positions.toDF(owner, dropped), owner, "left")
 
     def kept(lines: Column) -> Column:
         return F.array_join(F.transform(F.array_except(indices(F.size(lines)), dropped), lambda at: lines[at]), "\n")

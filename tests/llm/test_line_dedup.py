@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from snaplake.llm import queries
 from snaplake.llm.line_dedup import LineIndex, drop_common_lines
-from tests.llm.support import ascii_lower, corpus_sql, documents
+from tests.llm.support import DOCUMENTS, ascii_lower, corpus_sql, documents
 from tests.support import assert_matches_sql, assert_rows, failing, frame, plan_of
 
 SHOWN = ("doc_id", "text", "n_lines", "n_dropped")
@@ -91,6 +91,56 @@ def test_a_batch_adds_only_what_the_runs_have_not_settled_and_does_not_shuffle_t
         assert plan.count("Bucketed: true") == 2 and "Exchange" not in plan
 
 
+def cleaned_by(earlier, rows, least):
+    holders = Counter(key for _, text in earlier for key in set(map(key_of, (text or "").split("\n"))) - {""})
+    for doc_id, text in rows:
+        yield doc_id, text and "\n".join(line for line in text.split("\n") if holders[key_of(line)] < least)
+
+
+@pytest.mark.parametrize("least", [1, 5])
+def test_a_batch_is_cleaned_by_the_earlier_ones_also_when_it_is_replayed(spark, tmp_path, least):
+    rows = [*enumerate(random_texts(least, 120)), (None, None), (None, ""), (7, "copy"), (7, "copy")]
+    batches = [rows[:40], [], rows[40:80], rows[80:]]
+    for number in (0, 1, 2, 3, 2, 0):
+        with LineIndex(spark, str(tmp_path), least, fanout=3, buckets=3) as index:
+            cleaned = index.take_in(frame(spark, batches[number], "doc_id long, text string"), str(number))
+        assert_rows(cleaned.select("doc_id", "text"), cleaned_by(sum(batches[:number], []), batches[number], least))
+
+
+def test_a_stream_that_fails_after_a_batch_was_counted_loses_no_line(spark, tmp_path):
+    written, failures = {}, [OSError("made to fail")]
+
+    def write(batch, number):
+        with LineIndex(batch.sparkSession, str(tmp_path / "index"), min_documents=1) as index:
+            cleaned = index.take_in(batch, str(number))
+        if number == 1 and failures:
+            raise failures.pop()
+        written[number] = [row.text for row in cleaned.collect()]
+
+    def run():
+        stream = spark.readStream.schema(DOCUMENTS).parquet(str(tmp_path / "arrived")).writeStream.foreachBatch(write)
+        stream.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+
+    documents(spark, ["Menu\nfirst"], parts=1).write.parquet(str(tmp_path / "arrived"))
+    run()
+    documents(spark, ["menu\nsecond"], parts=1).write.parquet(str(tmp_path / "arrived"), mode="append")
+    with pytest.raises(Exception, match="made to fail"):
+        run()
+    run()
+    assert written == {0: ["Menu\nfirst"], 1: ["second"]}
+
+
+def test_cleaning_adds_up_the_runs_without_shuffling_them(spark, tmp_path):
+    with LineIndex(spark, str(tmp_path), min_documents=3, fanout=4, buckets=7) as index:
+        for number, text in enumerate(["thrice\ntwice", "thrice", "twice\nthrice"]):
+            index.add(documents(spark, [text]), str(number))
+        assert_rows(index.clean(documents(spark, ["twice\nthrice\nnever"])).select("text"), [("twice\nnever",)])
+        plan = plan_of(index.common_among(frame(spark, [(b"a",), (b"b",)], "hash binary")))
+        assert plan.count("Bucketed: true") == 3 and plan.count("Exchange") == 2
+        with pytest.raises(ValueError, match="without being cleaned"):
+            index.take_in(documents(spark, ["thrice"]), "1")
+
+
 def test_a_failed_batch_leaves_the_index_as_it_was(spark, tmp_path):
     batch = documents(spark, ["line"])
     with LineIndex(spark, str(tmp_path), min_documents=2) as index:
