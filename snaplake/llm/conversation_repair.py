@@ -27,9 +27,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snaplake.functions.values import column
 from snaplake.llm import turn_edits
 from snaplake.llm.batches import Batches, in_slices
-from snaplake.llm.columns import column_ddl
+from snaplake.llm.columns import column_ddl, let
 from snaplake.llm.turn_edits import AT_END, START, Costs, Editor
 from snaplake.operators.ordering import with_position
 from snaplake.operators.reshape import union_all
@@ -54,17 +55,46 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs(), chunk_turns:
     taken. The `COUNTS` add up over a conversation's chunks: missing turn numbers, the three faults, adjacent roles
     that cannot follow each other, and the cost. `is_whole` marks a conversation's only chunk.
     """
-    if min(costs) < 0 or costs.insert < 1 or chunk_turns < 1:
-        raise ValueError("no cost may be negative, and that of an insertion and the chunk size must be positive")
+    _check(costs, chunk_turns)
     chunks = cut_lineage(_in_chunks(turns.select("conv_id", "turn", "role", "text"), chunk_turns))
-    no_borders = {"ahead": F.lit(AT_END), "state": F.lit(START), "initial_before": F.lit("")}
-    placed = chunks.where("is_whole").withColumns(no_borders | {"turn_before": F.lit(None).cast("long")})
+    placed = chunks.where("is_whole").withColumns(_no_borders())
     parts = chunks.where("NOT is_whole").withColumn("place", F.struct("conv_id", "chunk"))
     if parts.count():
         placed = placed.unionByName(parts.join(_borders(parts, costs), "place").drop("place"))
     return _repaired(placed, costs)
 
 
+def repair_messages(
+    rows: DataFrame, messages: str = "messages", role: str = "role", text: str = "content", costs: Costs = Costs()
+) -> DataFrame:
+    """The same repair for tables with a row per conversation, whose `messages` are structs of a `role` and a `text`.
+
+    A conversation that fits in a row is a single chunk, so nothing is shuffled. All columns pass through, except that
+    `repair` is replaced. It is a struct of the `COUNTS`, the `audit` and the repaired `turns`, whose `turn` is the
+    index of the message it comes from. A null array is an empty one, and a null message is blank.
+    """
+    _check(costs)
+
+    def as_turn(message: Column, index: Column) -> Column:
+        return F.struct(message[role].alias("role"), message[text].alias("text"), index.alias("turn"))
+
+    def faults(alike_together: Column) -> Column:
+        def placed(turn: Column, index: Column) -> Column:
+            before = F.get(alike_together, index - 1)
+            is_repeat = before["role"].eqNullSafe(turn["role"]) & (before["text"] == turn["text"])
+            return F.struct(turn["turn"].alias("turn"), _fault(turn["text"], is_repeat).alias("fault"))
+
+        return F.array_join(F.sort_array(F.transform(alike_together, placed))["fault"], "")
+
+    # The row itself stands in for the id of its conversation.
+    turns = F.coalesce(F.transform(column(messages), as_turn), F.array())
+    whole = rows.select(F.struct(*map(column, rows.drop("repair").columns)).alias("conv_id"), turns.alias("rows"))
+    initials = F.array_join(F.transform("rows.role", _initial), "")
+    only_chunk = {"chunk": F.lit(0), "is_whole": F.lit(True), "is_last": F.lit(True)} | _no_borders()
+    chunks = whole.withColumns(only_chunk | {"initials": initials, "faults": let(F.sort_array("rows"), faults)})
+    return _repaired(chunks, costs).select("conv_id.*", F.struct(*COUNTS, "audit", "turns").alias("repair"))
+
+
 def repaired_turns(repairs: DataFrame) -> DataFrame:
     """The result of `repair_conversations` as a row per turn, whose order is that of `chunk` and `index`."""
     exploded = repairs.select("conv_id", "chunk", F.posexplode("turns").alias("index", "repaired"))
@@ -93,19 +123,37 @@ def repair_report(repairs: DataFrame, conversations: DataFrame | None = None) ->
     return padded.withColumn("conv_id", F.coalesce("conv_id", "listed")).drop("listed").fillna(nothing)
 
 
-def _in_chunks(turns: DataFrame, chunk_turns: int) -> DataFrame:
-    """Per chunk its `rows` in order, with their `initials` and `faults`. Unless hot, they are shuffled once."""
-    hot = find_hot_keys(turns, ["conv_id"])
-    numbered = [_numbered(turns.where(~hot.contains())), _numbered_apart(turns, hot)] if hot else [_numbered(turns)]
-    last = F.expr(r"right(trim(TRAILING ' \t\n\u000B\u000C\r' FROM coalesce(text, '')), 1)")
-    fault = (
+def _check(costs: Costs, chunk_turns: int = 1) -> None:
+    if min(costs) < 0 or costs.insert < 1 or chunk_turns < 1:
+        raise ValueError("no cost may be negative, and that of an insertion and the chunk size must be positive")
+
+
+def _no_borders() -> dict[str, Column]:
+    """What `_borders` would say of a conversation's only chunk."""
+    before = {"initial_before": F.lit(""), "turn_before": F.lit(None).cast("long")}
+    return {"ahead": F.lit(AT_END), "state": F.lit(START)} | before
+
+
+def _fault(text: Column, is_repeat: Column) -> Column:
+    last = F.right(F.rtrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\v\f\r")), F.lit(1))
+    return (
         F.when(last == "", turn_edits.BLANK)
-        .when(F.col("is_repeat"), turn_edits.DUPLICATE)
+        .when(is_repeat, turn_edits.DUPLICATE)
         .when(~last.isin(*".!?"), turn_edits.TRUNCATED)
         .otherwise(turn_edits.SOUND)
     )
-    letter = F.substring("role", 1, 1)
-    initial = F.when(letter.isin(turn_edits.SYSTEM, *_ROLES), letter).otherwise(turn_edits.OTHER)
+
+
+def _initial(role: Column) -> Column:
+    letter = F.substring(role, 1, 1)
+    return F.when(letter.isin(turn_edits.SYSTEM, *_ROLES), letter).otherwise(turn_edits.OTHER)
+
+
+def _in_chunks(turns: DataFrame, chunk_turns: int) -> DataFrame:
+    """Per chunk its `rows` in order, with their `initials` and `faults`. Unless hot, they are shuffled once."""
+    hot = find_hot_keys(turns, ["conv_id"])
+    numbered = [_numbered(turns.where(~hot.contains())), _numbered_apart(turns, hot)] if hot else [_numbered(turns)]
+    initial, fault = _initial(F.col("role")), _fault(F.col("text"), F.col("is_repeat"))
     row = F.struct("position", "turn", "role", "text", initial.alias("initial"), fault.alias("fault"))
     chunk = F.expr(f"position DIV {chunk_turns} AS chunk")
     totals = F.sort_array(F.collect_list(row)).alias("rows"), F.max("size").alias("size")
