@@ -7,7 +7,9 @@ add in that stratum. A query visits the strata in the order of these bounds, and
 its ranking any more.
 
 The index is sharded by document, and each shard is built where its texts lie. So no text is shuffled, and neither a
-common term nor a common length makes a large group. Counts and weights are those of the whole corpus.
+common term nor a common length makes a large group. Counts and weights are those of the whole corpus. Some pilot
+shards are searched first. A query's last score in their ranking is then what a stratum of any other shard must be
+able to reach, so the larger the corpus, the smaller the share of it that a query visits.
 
 Terms are the runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case; texts are read whole
 however long. With `N` documents that have a term and `L` terms in all, and in integers that round down:
@@ -81,14 +83,16 @@ def search(
     queries_per_block: int = 2_000,
     id_column: str = "item_id",
     text_column: str = "text",
+    shards_per_pilot: int = 8,
 ) -> DataFrame:
     """For each query its `top` documents with a positive score: its own id, `rank` from 1, `doc_id` and `score`.
 
     `index` is read more than once, so it should be a stored one. Only the postings of the queries' terms are
-    shuffled, once for each block of queries that asks for them, and a task holds one shard and block at a time.
+    shuffled, once for each block of queries that asks for them, and a task holds one shard and block at a time. Neither
+    `queries_per_block` nor `shards_per_pilot` changes the result.
     """
-    if top < 1 or k1 < 0:
-        raise ValueError("top must be positive, and k1 not negative")
+    if min(top, queries_per_block, shards_per_pilot) < 1 or k1 < 0:
+        raise ValueError("top, queries_per_block and shards_per_pilot must be positive, and k1 not negative")
     numbered = queries.select(F.monotonically_increasing_id(), column(id_column), column(text_column))
     numbered = cut_lineage(numbered.toDF("query", "query_id", "text"))
     asked = cut_lineage(numbered.select("query", "text").mapInArrow(_query_terms, "query long, term string, tf long"))
@@ -104,23 +108,23 @@ def search(
     n_documents = frequencies.agg(F.max("df")).first()[0] or 0
     weight = F.floor(1000 * F.log((2 * n_documents + 2) / (2 * F.col("df") + 1))) * F.col("tf")
     block = F.pmod(F.xxhash64("query"), F.lit(max(math.ceil(n_queries / queries_per_block), 1)))
-    wanted = (
+    weighted = (
         salted_join(asked, frequencies, ["term"])
         .select("query", "term", weight.alias("weight"), block.alias("block"))
         .where((F.col("weight") > 0) | (F.col("term") == _ROSTER))
-        .groupBy("term", "block")
-        .agg(F.collect_list(F.struct("query", "weight")).alias("askers"))
     )
-    found = (
-        matched(index, wanted)
-        .groupBy("shard", "block")
-        .applyInArrow(
-            lambda postings: _search_shard(postings, top, k1),
-            f"query long, doc_id {index.schema['ids'].dataType.elementType.simpleString()}, score long",
-        )
-    )
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
-    ranked = found.withColumn("rank", rank).where(F.col("rank") <= top)
+    found = f"query long, doc_id {index.schema['ids'].dataType.elementType.simpleString()}, score long"
+
+    def best_of(shards: DataFrame, terms: DataFrame) -> DataFrame:
+        askers = F.collect_list(F.struct("query", "weight", "least")).alias("askers")
+        postings = matched(shards, terms.groupBy("term", "block").agg(askers))
+        return postings.groupBy("shard", "block").applyInArrow(lambda shard: _search_shard(shard, top, k1), found)
+
+    is_pilot = F.pmod(F.xxhash64("shard"), F.lit(shards_per_pilot)) == 0
+    pilots = cut_lineage(_leading(best_of(index.where(is_pilot), weighted.withColumn("least", F.lit(1))), top))
+    to_reach = pilots.where(F.col("rank") == top).select("query", F.col("score").alias("least"))
+    others = best_of(index.where(~is_pilot), weighted.join(to_reach, "query", "left").fillna({"least": 1}))
+    ranked = _leading(others.unionByName(pilots.drop("rank")), top)
     return ranked.join(numbered, "query").select(F.col("query_id").alias(id_column), "rank", "doc_id", "score")
 
 
@@ -140,8 +144,8 @@ class Strata:
         self._term_cells = np.searchsorted(terms[first_runs], np.arange(postings.num_rows + 1))
         self._n_documents = int(self._members.max(initial=-1)) + 1
 
-    def best(self, terms: np.ndarray, weights: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
-        """The `top` members for a query of these terms, and their scores. Of equal scores the lower member wins."""
+    def best(self, terms: np.ndarray, weights: np.ndarray, top: int, least: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        """The `top` members that score `least` or more on these terms, and their scores. Ties go to the lower one."""
         n_cells = self._term_cells[terms + 1] - self._term_cells[terms]
         cells, weights = ranges(self._term_cells[terms], n_cells), np.repeat(weights, n_cells)
         strata = self._stratum_of_cell[cells]
@@ -149,14 +153,15 @@ class Strata:
         waiting = np.argsort(-bounds)
         members = scores = np.empty(0, np.int64)
         # Each step takes twice as many strata as the last, so that a query costs few steps however many it visits.
-        step, to_reach = 4, 1
+        step, to_reach = 4, least
         while len(waiting := waiting[bounds[waiting] >= to_reach]):
             due = np.isin(strata, waiting[:step], kind="table")
             new_members, new_scores = self.visit(cells[due], weights[due])
-            members, scores = np.append(members, new_members), np.append(scores, new_scores)
+            reaching = new_scores >= to_reach
+            members, scores = np.append(members, new_members[reaching]), np.append(scores, new_scores[reaching])
             leading = np.lexsort((members, -scores))[:top]
             members, scores = members[leading], scores[leading]
-            waiting, step, to_reach = waiting[step:], 2 * step, scores[-1] if len(scores) == top else 1
+            waiting, step, to_reach = waiting[step:], 2 * step, scores[-1] if len(scores) == top else least
         return members, scores
 
     def visit(self, cells: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -168,13 +173,19 @@ class Strata:
         return members, scores[members]
 
 
+def _leading(found: DataFrame, top: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
+    return found.withColumn("rank", rank).where(F.col("rank") <= top)
+
+
 def _search_shard(table: pa.Table, top: int, k1: int) -> pa.Table:
     (postings,) = table.combine_chunks().to_batches()
     strata, askers = Strata(postings, k1), postings["askers"].flatten()
     terms, weights = pc.list_parent_indices(postings["askers"]).to_numpy(), askers.field("weight").to_numpy()
     order = np.argsort(askers.field("query").to_numpy())
     queries, starts = np.unique(askers.field("query").to_numpy()[order], return_index=True)
-    members, scores = zip(*[strata.best(terms[own], weights[own], top) for own in np.split(order, starts[1:])])
+    least, per_query = askers.field("least").to_numpy(), np.split(order, starts[1:])
+    members, scores = zip(*[strata.best(terms[own], weights[own], top, least[own[0]]) for own in per_query])
     return pa.table(
         {
             "query": np.repeat(queries, [len(each) for each in members]),

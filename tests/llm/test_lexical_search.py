@@ -79,8 +79,20 @@ def test_strata_that_cannot_reach_the_ranking_are_not_visited(spark, monkeypatch
     strata, visited = Strata(postings.combine_chunks().to_batches()[0], k1=8), []
     visit = strata.visit
     monkeypatch.setattr(strata, "visit", lambda cells, weights: visited.extend(cells) or visit(cells, weights))
-    members, _ = strata.best(np.array([0]), np.array([1]), top=10)
+    members, scores = strata.best(np.array([0]), np.array([1]), top=10)
     assert members.tolist() == list(range(10)) and len(visited) < 20
+    for least, reaching in ((scores[1], [0, 1]), (scores[0] + 1, [])):
+        visited.clear()
+        assert strata.best(np.array([0]), np.array([1]), 10, least)[0].tolist() == reaching == visited
+
+
+@pytest.mark.parametrize("shards_per_pilot", [1, 2, 10**6])
+def test_documents_that_tie_with_those_of_the_pilot_shards_still_rank_by_id(spark, shards_per_pilot):
+    texts = [*["a tie"] * 200, *random_texts(4, 200, 40), "a rarity"]
+    items = list(enumerate(["tie", "rarity", *random_texts(5, 10, 10)]))
+    index = cut_lineage(build_index(documents(spark, texts), shard_bytes=1_000))
+    found = search(index, frame(spark, items, ITEMS), shards_per_pilot=shards_per_pilot)
+    assert_rows(found, brute_force(enumerate(texts), items))
 
 
 def test_odd_rows(spark):
