@@ -92,7 +92,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _reload(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace a day of a lake table with the corrected extract in its landing folder."""
-    loading.reload_extracts(Lake(spark, options.root), SOURCES_BY_NAME[options.source], options.day)
+    lake, source = Lake(spark, options.root), SOURCES_BY_NAME[options.source]
+    loading.reload_extracts(lake, source, options.day, _tolerance(options))
 
 
 def _load_new(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -209,7 +210,8 @@ def _parser() -> argparse.ArgumentParser:
             "--retry-delay", type=float, default=refresh.RETRY_DELAY_SECONDS, help="seconds before a step is retried"
         )
     add("convert", _convert, source=True)
-    for converting in (*runs, add("stage", _stage, source=True, day=True)):
+    steps = [add("stage", _stage, source=True, day=True), add("reload", _reload, source=True, day=True)]
+    for converting in runs + steps:
         converting.add_argument("--most-damaged", type=float, default=1.0, help="share of an extract's rows; default 1")
         converting.add_argument("--most-missing", type=int, help="columns that an extract may lack; default: any")
     add("audits", _audits).add_argument("--output", help="a new folder for the rows, as Parquet")
@@ -217,7 +219,6 @@ def _parser() -> argparse.ArgumentParser:
     trace.add_argument("--since", type=date.fromisoformat, default=date.min, help="default: every day")
     trace.add_argument("--output", help="a new folder for the rows, as Parquet")
     add("load", _load, source=True, day=True).add_argument("--folder", help="default: the day's staging folder")
-    add("reload", _reload, source=True, day=True)
     add("load-new", _load_new)
     add("import", _import).add_argument("folder", help="an archive or another lake")
     add("rebuild", _rebuild)

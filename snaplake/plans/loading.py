@@ -16,6 +16,7 @@ from snaplake.lake.loads import Load, Notes
 from snaplake.operators.snapshots import one_load
 from snaplake.schemas import BILLS, COMPONENTS, QUOTES, SOURCES, Source
 from snaplake.session import side_by_side, temporary_folder
+from snaplake.sources.audits import Tolerance
 from snaplake.sources.extracts import Extract, require_extracts, write_parquet
 from snaplake.sources.files import Files
 from snaplake.sources.manifest import again_if_overtaken
@@ -87,13 +88,17 @@ def reload_day(
     return True
 
 
-def reload_extracts(lake: Lake, source: Source, day: date) -> None:
-    """Replace a day with what its landing folder holds now, after the source has sent a correction."""
+def reload_extracts(lake: Lake, source: Source, day: date, tolerance: Tolerance = Tolerance()) -> None:
+    """Replace a day with what its landing folder holds now, after the source has sent a correction.
+
+    One that is itself damaged beyond the `tolerance` raises `DamagedExtract`, and the day stays as it was.
+    """
     paths = require_extracts(lake.files, source.name, day)
     staged = finished_deliveries(lake.files, staged_folder(lake.root, source.name, day))
     outdated = [path for delivery in staged if delivery.extracts for path in delivery.files]
     with temporary_folder(lake.spark) as folder:
-        write_parquet([Extract(lake.spark, lake.files, path) for path in paths], source.schema, folder)
+        for audit in write_parquet([Extract(lake.spark, lake.files, path) for path in paths], source.schema, folder):
+            tolerance.check(audit)
         rows = lake.spark.read.schema(source.schema).parquet(folder)
         reload_day(lake, source, rows, day, utc_now(), paths + outdated)
 

@@ -18,7 +18,7 @@ from snaplake.operators.profiling import profile_columns
 from snaplake.operators.reshape import union_all
 from snaplake.schemas import Source
 from snaplake.session import constant_rows, side_by_side
-from snaplake.sources.audits import Audit, DamagedExtract, Tolerance
+from snaplake.sources.audits import Audit, Tolerance
 from snaplake.sources.extracts import Extract, first_landing_day, require_extracts, write_parquet
 from snaplake.sources.files import FINISHED, Files, base_name, parent_of, unique_name
 
@@ -126,20 +126,16 @@ def stage_extracts(
     """Convert extracts into a new folder, which says what it was made from and lost, and is marked as finished last.
 
     What an earlier attempt has left of it is set aside. If an extract loses more than is tolerated, `DamagedExtract`
-    is raised, and the folder that this call made is removed before anything could load it.
+    is raised. The folder then stays for inspection, but unfinished, so that nothing loads it.
     """
     if _was_cut_short(files, folder):
         set_aside_if_unfinished(files, folder)
     extracts = [Extract(spark, files, path) for path in paths]
     files.claim(folder, _EXTRACTS_FILE, [origin_of(files, path) for path in paths])
     audits = write_parquet(extracts, schema, folder)
-    try:
-        for audit in audits:
-            tolerance.check(audit)
-    except DamagedExtract:
-        files.discard(folder)
-        raise
     files.write_json(f"{folder}/{_AUDITS_FILE}", list(map(asdict, audits)))
+    for audit in audits:
+        tolerance.check(audit)
     files.write_text(f"{folder}/{FINISHED}", "")
     return folder
 

@@ -6,11 +6,12 @@ import pytest
 
 from snaplake.cli import main
 from snaplake.plans import refresh
+from snaplake.plans.loading import load_staged, reload_extracts
 from snaplake.plans.serving import DASHBOARD_TABLE
 from snaplake.quality.deliveries import conversion_audits
 from snaplake.schemas import QUOTES
 from snaplake.sources.audits import Audit, DamagedExtract, Tolerance
-from snaplake.sources.staging import convert_extract, read_staged, stage_day
+from snaplake.sources.staging import convert_extract, read_staged, stage_day, staged_folder
 from snaplake.streaming.ingest import load_new_staged
 from tests.support import DAY_1, DAY_2, assert_rows, land, settings
 
@@ -79,7 +80,11 @@ def test_a_refused_extract_reaches_no_table_until_it_is_mended(spark, tmp_path,
     with pytest.raises(DamagedExtract):
         run(DAY_2)
     load_new_staged(lake)
-    assert lake.days(QUOTES) == [DAY_1] and not list((tmp_path / "staging" / "carga_31012024").iterdir())
+    with pytest.raises(ValueError, match="not finished"):
+        load_staged(lake, QUOTES, staged_folder(lake.root, QUOTES.name, DAY_2), DAY_2)
+    with pytest.raises(DamagedExtract):
+        reload_extracts(lake, QUOTES, DAY_2, Tolerance(0.1, 0))
+    assert lake.days(QUOTES) == [DAY_1]
     assert_rows(lake.published(DASHBOARD_TABLE).read().select("price_id"), [("TA-1",)])
     land(tmp_path, DAY_2, "price_quote.csv", HEADER, LINE.replace("TA-1", "TA-2"))
     assert_rows(run(DAY_2).published(DASHBOARD_TABLE).read().select("price_id"), [("TA-2",)])
