@@ -19,7 +19,8 @@ from snaplake.lake import folder_layout
 from snaplake.lake.catalog import Partitions, create_table, point_view
 from snaplake.lake.loads import ADD, CLEAR, LOAD_ID, REPLACE, Load, Notes, shown_after
 from snaplake.operators.reshape import conform
-from snaplake.sources.files import UNMARKED, Files, unique_name
+from snaplake.session import partitioned_writer
+from snaplake.sources.files import Files, unique_name
 from snaplake.sources.manifest import MANIFEST, ConcurrentWrite, Manifest
 
 _LOAD_NAME = re.compile(r"[A-Za-z0-9_.-]+")
@@ -275,7 +276,7 @@ class DailyTable:
         self.create(rows.schema)
         named = conform(rows.withColumn(LOAD_ID, F.lit(name)), self.schema, also=[LOAD_ID])
         with self.new_write() as write:
-            named.write.partitionBy(self.day_column, LOAD_ID).options(**UNMARKED).parquet(f"{self.location}/{write}")
+            partitioned_writer(named, self.day_column, LOAD_ID).parquet(f"{self.location}/{write}")
             written = list(self._loads_in(write, mode))
         with self._lock:
             self.refresh()

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from snaplake.functions.values import column
 from snaplake.operators.skew import HotKeys, find_hot_keys
-from snaplake.session import pin_partitions
+from snaplake.session import pin_partitions, tasks_for
 
 Order = Sequence[Column | str]
 
@@ -33,6 +34,22 @@ def sort_evenly(rows: DataFrame, order: Order) -> DataFrame:
     return rows.orderBy(*order, F.spark_partition_id())
 
 
+def deal_sorted(rows: DataFrame, key: str, parts: int) -> DataFrame:
+    """The rows in so many even partitions, whatever their keys, each made of long runs that are sorted by `key`.
+
+    A partition that is small enough is a single run. Otherwise ranges of the key are sorted by many tasks and dealt
+    out afterwards, so that no task holds a whole partition. The deal is the same when a lost task is run again.
+    """
+    ranges = tasks_for(rows)
+    if ranges <= parts:
+        return rows.repartition(parts).sortWithinPartitions(key)
+    # The hash lets a hot key span several ranges, and separates copies that lie in different partitions.
+    mixed = F.hash(*map(column, rows.columns)).cast("bigint") + F.spark_partition_id()
+    runs = rows.withColumn("_tie", mixed).repartitionByRange(ranges, key, "_tie").drop("_tie").sortWithinPartitions(key)
+    dealt = runs.withColumn("_part", F.pmod(mixed, F.lit(parts)).cast("int"))
+    return dealt.repartitionById(parts, "_part").drop("_part")
+
+
 def with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
     """Number all rows from 1 in the given order. The partitions of the result follow that order."""
     arranged, part, index = _fixed(sort_evenly(rows, order))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from snaplake.functions.days import utc_now
 from snaplake.lake import DailyTable, Lake
 from snaplake.lake.loads import COMPACTED, EXPIRED
+from snaplake.operators.ordering import deal_sorted
 from snaplake.operators.reshape import union_all
 from snaplake.plans.loading import import_history
 from snaplake.schemas import SOURCES, Source
@@ -34,9 +35,8 @@ def compact_day(lake: Lake, source: Source, day: date, file_bytes: int = FILE_BY
     wanted = max(1, math.ceil(sum(sizes) / file_bytes))
     if len(sizes) <= wanted or [load.name for load in loads] == [COMPACTED]:
         return False
-    # Dealing the rows out in turn gives even files whatever the ids; sorting each lets it compress well again.
-    dealt = table.read_day(day).repartition(wanted)
-    table.replace(dealt.sortWithinPartitions("ingest_date", source.key), COMPACTED, read_at=read_at)
+    # Dealing the rows out gives even files whatever the ids; sorting lets each compress well again.
+    table.replace(deal_sorted(table.read_day(day), source.key, wanted), COMPACTED, read_at=read_at)
     return True
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -10,7 +11,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.sources.files import UNMARKED, Files, unique_name
@@ -20,8 +21,16 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# About how many rows a task is given to sort or to group, where their size on disk says little about that in memory.
+TASK_ROWS_SETTING = "spark.snaplake.taskRows"
+_TASK_ROWS = 500_000
+
 _REQUESTS_PER_THREAD, _MOST_THREADS = 16, 32
 
+# Each open file buffers one row group, so the product of these two bounds the memory of a writing task.
+_OPEN_FILES_SETTING, _MOST_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 16
+_ROW_GROUP_BYTES = 32 * 1024**2
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -84,6 +93,17 @@ def written_to(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
+    """A Parquet writer whose tasks keep a file open per partition, where Spark would first sort all rows of a task.
+
+    A task that meets more partitions than it may have open files sorts the rest. The setting for this is made unless
+    the session has its own, and stays: taking it back would break a write that another thread has already planned.
+    """
+    if rows.sparkSession.conf.get(_OPEN_FILES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_OPEN_FILES_SETTING, _MOST_OPEN_FILES)
+    return rows.write.partitionBy(*columns).options(**UNMARKED).option("parquet.block.size", _ROW_GROUP_BYTES)
+
+
 def pin_partitions(rows: DataFrame) -> DataFrame:
     """As `cut_lineage`, for rows whose partitions and order must stay as they are."""
     spark = rows.sparkSession
@@ -92,6 +112,12 @@ def pin_partitions(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks must share the rows for each to hold its part in memory. The rows are counted for this."""
+    most = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(_TASK_ROWS)))
+    return max(1, math.ceil(rows.count() / most))
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks share the work of a large shuffle."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -141,6 +142,38 @@ def bytes_read(spark: SparkSession) -> int:
     return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
 
 
+@contextmanager
+def spark_events(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """A list that, once the block has ended, holds Spark's event log of it."""
+    jvm, context, events = spark._jvm, spark.sparkContext._jsc.sc(), []
+    folder.mkdir()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield events
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events += map(json.loads, (folder / "events").read_text().splitlines())
+
+
+def task_metrics(events: Iterable[dict]) -> list[dict]:
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
+def most_rows_held(events: Iterable[dict]) -> int:
+    """The most rows that any task read which sorted or grouped them in memory."""
+    holding = [task for task in task_metrics(events) if task["Peak Execution Memory"]]
+    read = [(task["Input Metrics"], task["Shuffle Read Metrics"]) for task in holding]
+    return max((files["Records Read"] + shuffle["Total Records Read"] for files, shuffle in read), default=0)
+
+
 def reclaim(patterns: Iterable[str]) -> None:
     """Do what the storage's clean-up would."""
     for pattern in map(local_path, patterns):
