@@ -144,14 +144,16 @@ class DailyTable:
         notes: Notes | None = None,
         once: bool = False,
         read_at: int | None = None,
+        compression: str | None = None,
     ) -> None:
         """Let the rows take the place of the days they fall on; any of `days` that gets no rows is emptied.
 
         The rows may come from this very table. If computing them fails, the table stays as it was. With `once`,
         the days that have had a load of this name are left as they are. `read_at` is the `version` that the caller
         went by; if one of the days has changed since, `ConcurrentWrite` is raised, as that change would be lost.
+        `compression` names a Parquet codec to use instead of the session's.
         """
-        self._write(rows, REPLACE, name, lambda _: notes or {}, once, days, read_at)
+        self._write(rows, REPLACE, name, lambda _: notes or {}, once, days, read_at, compression)
 
     def clear(self, days: Iterable[date], name: str) -> None:
         """Take days out of the table, by an empty load of this name. Their files stay; see `superseded`."""
@@ -272,11 +274,13 @@ class DailyTable:
         once: bool,
         days: Iterable[date] = (),
         read_at: int | None = None,
+        compression: str | None = None,
     ) -> None:
         self.create(rows.schema)
         named = conform(rows.withColumn(LOAD_ID, F.lit(name)), self.schema, also=[LOAD_ID])
         with self.new_write() as write:
-            partitioned_writer(named, self.day_column, LOAD_ID).parquet(f"{self.location}/{write}")
+            writer = partitioned_writer(named, self.day_column, LOAD_ID)
+            writer.parquet(f"{self.location}/{write}", compression=compression)
             written = list(self._loads_in(write, mode))
         with self._lock:
             self.refresh()

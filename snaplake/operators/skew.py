@@ -96,13 +96,21 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
+    grouped: bool = False,
 ) -> DataFrame:
     """Equi-join `rows` to `lookup` (inner, left, semi or anti), spreading the hot keys of `rows`.
 
     A lookup that passes Spark's size check is broadcast and needs no salt. Otherwise each hot key is split, and
     its lookup rows are copied to every part. Pass `hot` to reuse keys found earlier, or found in a cheaper
     ancestor of `rows`.
+
+    A lookup that has just been `grouped` by the keys lies where the join needs it, and a salt would shuffle all of it
+    again. So its cold keys are joined in place and its hot ones apart, at the price of a second scan of both sides.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
@@ -110,6 +118,9 @@ def salted_join(
         hot = find_hot_keys(rows, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
+    if grouped:
+        apart = salted_join(rows.where(hot.contains()), lookup.where(hot.contains()), keys, how, hot)
+        return rows.where(~hot.contains()).join(lookup, list(keys), how).unionByName(apart)
     return hot.split(rows, "_salt").join(hot.copy(lookup, "_salt"), [*keys, "_salt"], how).drop("_salt")
 
 

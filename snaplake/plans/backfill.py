@@ -13,7 +13,7 @@ from snaplake.lake import Lake
 from snaplake.operators.reshape import nest
 from snaplake.operators.snapshots import day_in_force
 from snaplake.plans.serving import ATTRIBUTE_FIELDS, DASHBOARD_TABLE, attach_components, match_components, unpivot_bills
-from snaplake.schemas import ASSEMBLY, BILLS, COMPONENTS, QUOTES, SOURCES, Source
+from snaplake.schemas import ASSEMBLY, BILLS, COMPONENT, COMPONENTS, MISSING, QUOTES, SOURCES, Source
 from snaplake.session import constant_rows, side_by_side
 from snaplake.store import Store, open_store
 
@@ -21,6 +21,9 @@ HISTORY_TABLE = f"{DASHBOARD_TABLE}_by_day"
 
 _SNAPSHOT_DAYS = {QUOTES: "quote_day", BILLS: "bill_day", COMPONENTS: "component_day"}
 
+# Each quote of each day repeats its assembly's components, which makes this by far the largest table of a lake.
+_COMPRESSION = "zstd"
+
 
 def backfill(store: Store, lake: Lake, days: Sequence[date] | None = None) -> DataFrame:
     """Write the dashboard's table for `days` (default: every load day), replacing those days and no others.
@@ -46,12 +49,17 @@ def backfill(store: Store, lake: Lake, days: Sequence[date] | None = None) -> Da
     pair = ["bill_day", "component_day"]
     bills = snapshots(BILLS).where(all_present(ASSEMBLY))
     slots = unpivot_bills(bills.join(F.broadcast(calendar.select(pair).distinct()), "bill_day"), pair)
-    matches = match_components(slots, snapshots(COMPONENTS), ["component_day"])
+    components = snapshots(COMPONENTS)
+    # Most slots are empty, and need not be shuffled unless a component has their marker for its id.
+    if components.where(F.col(COMPONENT) == MISSING).isEmpty():
+        slots = slots.where(F.col("metricas.componente") != MISSING)
+    matches = match_components(slots, components, ["component_day"])
     nested = nest(matches, [ASSEMBLY, *pair], ATTRIBUTE_FIELDS, "attributes", ascending=False)
     quotes = snapshots(QUOTES).join(F.broadcast(calendar), "quote_day").drop("quote_day")
 
     table = lake.daily(HISTORY_TABLE, "as_of")
-    table.replace(attach_components(quotes, nested, pair).drop(*pair), "backfill", days)
+    served = attach_components(quotes, nested, pair, grouped=True).drop(*pair)
+    table.replace(served, "backfill", days, compression=_COMPRESSION)
     return _count_days(table.read().where(F.col("as_of").isin(days)), calendar)
 
 

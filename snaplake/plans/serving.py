@@ -59,10 +59,15 @@ def joinable_materials(bills: DataFrame, components: DataFrame, fields: Sequence
     return nest_components(unpivot_bills(bills.where(all_present(ASSEMBLY))), components, fields)
 
 
-def attach_components(quotes: DataFrame, nested: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
-    """One row per quote, its assembly as `price_id`, followed by the columns of `nested`; null without a match."""
-    priced = quotes.withColumnRenamed(ASSEMBLY, "price_id")
-    joined = salted_join(priced, nested.withColumn("price_id", F.col(ASSEMBLY)), ["price_id", *also_on], "left")
+def attach_components(
+    quotes: DataFrame, nested: DataFrame, also_on: Sequence[str] = (), grouped: bool = False
+) -> DataFrame:
+    """One row per quote, its assembly as `price_id`, followed by the columns of `nested`; null without a match.
+
+    `grouped` says that `nested` comes straight from `nest`, by the same keys; see `salted_join`.
+    """
+    priced, lookup = quotes.withColumnRenamed(ASSEMBLY, "price_id"), nested.withColumn("price_id", F.col(ASSEMBLY))
+    joined = salted_join(priced, lookup, ["price_id", *also_on], "left", grouped=grouped)
     return joined.select(*priced.columns, *[name for name in nested.columns if name not in also_on])
 
 
