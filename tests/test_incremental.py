@@ -38,6 +38,7 @@ from tests.support import (
     quote,
     records,
     settings,
+    spark_events,
     write_archive,
     write_part,
 )
@@ -146,6 +147,22 @@ def test_a_late_bill_withdraws_the_report_of_its_quotes(spark, lake, tmp_path):
     assert_rows(job(spark, folder, lake.root), [(DAY_3, "a", 2)])
 
 
+def test_enriched_quotes_are_written_to_their_days_without_being_sorted(spark, tmp_path):
+    folder = write_archive(
+        tmp_path / "archive",
+        price_quote=[quote("TA-1", day) for day in [DAY_1, DAY_2, DAY_3] * 2],
+        bill_of_materials=[bill("TA-1", ("C-1", "2"))],
+        comp_boss=[component("C-1", weight="3")],
+    )
+    with spark_events(spark, tmp_path / "events") as events:
+        rows = JOBS["stream_quotes_with_components"](spark, folder, str(tmp_path / "feed"))
+    plans = [event.get("physicalPlanDescription", "") for event in events]
+    writes = [plan for plan in plans if "enriched_quotes/_loads" in plan]
+    assert writes and not any(re.search(r"\bSort \(", plan) for plan in writes)
+    found = rows.selectExpr("ingest_date", "inline(components)")
+    assert_rows(found, [(day, "C-1", "2", "3") for day in [DAY_1, DAY_2, DAY_3] * 2])
+
+
 def test_a_stream_follows_a_lake_but_not_its_compaction(spark, lake, tmp_path):
     def streamed():
         rows = JOBS["stream_quotes_with_components"](spark, lake.root, str(tmp_path / "feed"))
