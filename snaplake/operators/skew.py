@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplake.functions.values import column, quoted
-from snaplake.session import shuffle_width
+from snaplake.session import shuffle_width, tasks_for
 
 # A key with fewer rows than this is never worth splitting, whatever its share.
 MIN_HOT_ROWS_SETTING = "spark.snaplake.minHotRows"
@@ -162,6 +162,18 @@ def with_group_totals(
     return rows.where(~hot.contains()).withColumns(windowed).unionByName(attached)
 
 
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each different row with its `count`, for rows that are nearly all different. Nulls are equal.
+
+    A plain `groupBy` would first gather all rows of each scanning task in a hash table, to no gain. Here they are
+    shuffled as they come, to as many tasks as their number asks for. Only hot rows are counted where they lie.
+    """
+    keys, hot = list(map(column, rows.columns)), find_hot_keys(rows, rows.columns)
+    tasks = max(tasks_for(rows), rows.sparkSession.sparkContext.defaultParallelism)
+    cold = (rows.where(~hot.contains()) if hot else rows).repartition(tasks, *keys).groupBy(*keys).count()
+    return cold.unionByName(rows.where(hot.contains()).groupBy(*keys).count()) if hot else cold
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether the rows are within the session's broadcast limit, where Spark's estimate is of no use."""
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]

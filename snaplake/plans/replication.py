@@ -16,6 +16,7 @@ from snaplake.functions.values import row_hash
 from snaplake.lake import DailyTable, Lake
 from snaplake.lake.loads import COMPACTED, LOAD_ID, Load, shown_after
 from snaplake.operators.reshape import union_all
+from snaplake.operators.skew import count_copies
 from snaplake.plans.serving import DASHBOARD_TABLE, rebuild_serving
 from snaplake.schemas import SOURCES, Source
 from snaplake.session import constant_rows, side_by_side
@@ -91,10 +92,11 @@ def load_changes(before: DataFrame, store: Store) -> DataFrame:
     """
 
     def counted(source: Source) -> DataFrame:
-        copies = _named(store, source).groupBy(*_LOAD_KEY, *source.columns).count()
+        copies = count_copies(store.history(source)).withColumn("source", F.lit(source.name))
         return copies.groupBy(_LOAD_KEY).agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
 
-    both = union_all(map(counted, SOURCES)).join(before.withColumn("was_shown", F.lit(True)), _LOAD_KEY, "full")
+    now = union_all(side_by_side(store.spark, counted, SOURCES))
+    both = now.join(before.withColumn("was_shown", F.lit(True)), _LOAD_KEY, "full")
     action = "CASE WHEN row_count IS NULL THEN 'dropped' WHEN was_shown THEN 'kept' ELSE 'added' END AS action"
     return both.selectExpr(*_LOAD_KEY, action, "row_count", "distinct_rows").fillna(0)
 

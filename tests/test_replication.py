@@ -16,6 +16,7 @@ from snaplake.plans.replication import Diverged, load_changes, replica_differenc
 from snaplake.plans.serving import DASHBOARD_TABLE, rebuild_serving
 from snaplake.schemas import ASSEMBLY, QUOTES, SOURCES
 from snaplake.session import cut_lineage
+from snaplake.sources.archive import Archive
 from tests.support import (
     DAY_1,
     DAY_2,
@@ -28,9 +29,12 @@ from tests.support import (
     frame,
     land,
     local_path,
+    most_rows_held,
     quote,
     reclaim,
     records,
+    settings,
+    spark_events,
     write_archive,
 )
 
@@ -200,3 +204,19 @@ def test_the_roots_must_be_a_lake_and_another_folder(spark, lake, target):
     with pytest.raises(ValueError, match="own copy"):
         replicate_lake(spark, lake.root, lake.root)
     assert replicate_lake(spark, lake.root, str(target)).isEmpty()
+
+
+def test_different_rows_are_counted_without_a_task_holding_a_whole_file(spark, tmp_path):
+    rows = [quote(f"TA-{n % 3000}") for n in range(4000)]
+    archive = Archive(spark, write_archive(tmp_path / "many", price_quote=rows))
+    before = cut_lineage(shown_loads(archive))
+    with settings(spark, {"spark.snaplake.taskRows": "250"}), spark_events(spark, tmp_path / "events") as events:
+        assert_rows(load_changes(before, archive), [("price_quote", DAY_1, at(DAY_1), "kept", 4000, 3000)])
+    assert 0 < most_rows_held(events) < 500
+
+
+def test_a_row_with_very_many_copies_is_one_different_row(spark, any_size, tmp_path):
+    rows = [quote(None, cost=None)] * 300 + [quote(f"TA-{n % 50}") for n in range(100)]
+    archive = Archive(spark, write_archive(tmp_path / "copies", parts=2, price_quote=rows))
+    changes = load_changes(cut_lineage(shown_loads(archive)), archive)
+    assert_rows(changes, [("price_quote", DAY_1, at(DAY_1), "kept", 400, 51)])
