@@ -40,7 +40,8 @@ def nearest_by_ratio(points: DataFrame) -> DataFrame:
     )
 
     cell = F.xxhash64("group", "level", "place").alias("cell")
-    probes = bounded.withColumn("place", F.explode(_cells_within_reach())).select("id", "group", "values", cell)
+    reached = bounded.withColumn("place", F.explode(_cells_within_reach()))
+    probes = reached.select("id", "group", "values", "reach", cell)
     levels = bounded.groupBy("group").agg(F.collect_set("level").alias("levels"))
     placed = (
         salted_join(bounded.drop("level"), levels, ["group"])
@@ -49,11 +50,14 @@ def nearest_by_ratio(points: DataFrame) -> DataFrame:
         .select(F.struct("id", "group", "values").alias("other"), cell)
     )
     ratio = F.array_max(F.zip_with("values", "other.values", lambda a, b: F.greatest(a, b) / F.least(a, b)))
+    # Finding the least sorts a task's pairs. So they are made narrow, and those of a cell that are out of reach go.
     return (
-        many_to_many_join(probes, placed, ["cell"])
+        many_to_many_join(probes, placed, ["cell"], exploded=True)
         .where("id != other.id AND group = other.group")
+        .where(ratio <= F.exp("reach"))
+        .select("id", ratio.alias("ratio"), F.col("other.id").alias("nearest"))
         .groupBy("id")
-        .agg(F.min(F.struct(ratio.alias("ratio"), F.col("other.id").alias("nearest"))).alias("best"))
+        .agg(F.min(F.struct("ratio", "nearest")).alias("best"))
         .select("id", "best.nearest", "best.ratio")
     )
 

@@ -125,13 +125,20 @@ def salted_join(
 
 
 def many_to_many_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], ancestors: tuple[DataFrame, DataFrame] | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    ancestors: tuple[DataFrame, DataFrame] | None = None,
+    exploded: bool = False,
 ) -> DataFrame:
     """An inner equi-join in which either side may have hot keys; a key hot on both is spread over a grid of tasks.
 
     The hot keys are looked for in the two `ancestors`, if those are cheaper to compute than the sides themselves.
+    Sides that are `exploded` are never broadcast, because Spark's size check leaves out the rows that this adds.
     """
-    if _is_broadcast(left) or _is_broadcast(right):
+    if exploded:
+        left = left.hint("merge")
+    elif _is_broadcast(left) or _is_broadcast(right):
         return left.join(right, list(keys))
     left_hot, right_hot = (find_hot_keys(side, keys) for side in ancestors or (left, right))
     salts = []

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from snaplake.jobs import JOBS
+from snaplake.operators.neighbours import nearest_by_ratio
 from tests.support import (
     DAY_1,
     DAY_2,
@@ -15,6 +16,8 @@ from tests.support import (
     at,
     bill,
     component,
+    frame,
+    plan_of,
     quote,
     write_archive,
 )
@@ -287,6 +290,14 @@ def test_alternatives_are_exact_among_dense_and_sparse_components(report, any_si
     assert report("component_alternatives", comp_boss=parts).count() == 2100
 
 
+def test_the_cells_around_points_are_not_broadcast_and_extreme_ratios_are_kept(spark):
+    points = [("A", 1, [1.0]), ("B", 1, [2.0]), ("C", 1, [4.0]), ("D", 2, [1e-200]), ("E", 2, [1e200])]
+    nearest = nearest_by_ratio(frame(spark, points, "id string, group int, values array<double>"))
+    assert "BroadcastHashJoin [cell" not in plan_of(nearest)
+    found = {row.id: (row.nearest, row.ratio) for row in nearest.collect()}
+    assert found == {"A": ("B", 2), "B": ("A", 2), "C": ("B", 2), "D": ("E", float("inf")), "E": ("D", float("inf"))}
+
+
 def test_empty_and_unknown_slots_stay_and_a_repeated_component_repeats_its_slots(report, any_size):
     bills = [bill("1", A, ("a", "2"), (None, "3"), B, ("A", None)), bill(None, B)]
     parts = [component("A", weight="1"), component("A", weight="2"), component("B", weight="3"), component(None)]
