@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snaplake.functions.values import quoted
-from snaplake.operators.skew import HotKeys
+from snaplake.operators.skew import HotKeys, dealt_to
 from snaplake.session import cut_lineage
 
 # The conversions that a load may need and that lose nothing a table could have held.
@@ -55,18 +55,26 @@ def unpivot_groups(
 
 
 def nest(
-    rows: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str, ascending: bool, hot: HotKeys | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    fields: Sequence[str],
+    name: str,
+    ascending: bool,
+    hot: HotKeys | None = None,
+    tasks: int = 0,
 ) -> DataFrame:
     """Gather each group's `fields` in an array of structs, ordered field by field, with null as the least.
 
     Sorting each array replaces a global sort before the aggregate, whose order a shuffle would not keep. The
     equal elements of `hot` groups are counted across all tasks, and each travels to its group's task once.
     Raises `GroupTooLarge`, before anything is gathered, if one of those cannot fit in a row.
+
+    If no group is hot, all are gathered in the `tasks` of a later join by their keys, which spares them a shuffle.
     """
     element = F.struct(*fields).alias("element")
     plain = F.sort_array(F.collect_list(element), ascending).alias(name)
     if not hot:
-        return rows.groupBy(*keys).agg(plain)
+        return dealt_to(tasks, rows, keys).groupBy(*keys).agg(plain)
     counted = cut_lineage(rows.where(hot.contains()).groupBy(*keys, element).count())
     size = F.sum(F.col("count") * F.octet_length(F.to_json("element"))).alias("bytes")
     sizes = counted.groupBy(*keys).agg(F.sum("count").alias("elements"), size)

@@ -69,14 +69,17 @@ class HotKeys:
         return f"xxhash64({', '.join(map(quoted, self.keys))}) IN ({', '.join(f'{h}L' for h in hashes)})"
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Sample the key columns for hot values, unless the whole input is small enough for one task."""
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int = 0) -> HotKeys:
+    """Sample the key columns for hot values, unless the whole input is small enough for one task.
+
+    `tasks` is how many will share the rows, if not as many as in any other shuffle.
+    """
     if _input_bytes(rows) <= _broadcast_limit(rows):
         return HotKeys(keys)
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / min_rows)
-    most_hot_keys = 2 * shuffle_width(spark)
+    most_hot_keys = 2 * (tasks or shuffle_width(spark))
     largest = (
         rows.select(F.xxhash64(*keys).alias("key_hash"))
         .sample(fraction, seed=0)
@@ -95,6 +98,23 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(keys, spread)
 
 
+def join_tasks(rows: DataFrame, lookup: DataFrame | None = None) -> int:
+    """How many tasks a join needs for each to sort a bounded part of `rows`; 0 if that can be left to Spark.
+
+    Spark uses no more tasks than the session's shuffle width, and merges them by their compressed size, down to one
+    for each core. The answer is never below that width, so that no task gets more of the lookup than it would have.
+    """
+    if _input_bytes(rows) <= _broadcast_limit(rows) or (lookup is not None and _is_broadcast(lookup)):
+        return 0
+    tasks, width = tasks_for(rows), shuffle_width(rows.sparkSession)
+    return max(tasks, width) if tasks > min(width, rows.sparkSession.sparkContext.defaultParallelism) else 0
+
+
+def dealt_to(tasks: int, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows shuffled by their keys to so many tasks, where a join or grouping finds them; with 0, as they are."""
+    return rows.repartition(tasks, *map(column, keys)) if tasks else rows
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -102,6 +122,7 @@ def salted_join(
     how: str = "inner",
     hot: HotKeys | None = None,
     grouped: bool = False,
+    tasks: int = 0,
 ) -> DataFrame:
     """Equi-join `rows` to `lookup` (inner, left, semi or anti), spreading the hot keys of `rows`.
 
@@ -111,17 +132,23 @@ def salted_join(
 
     A lookup that has just been `grouped` by the keys lies where the join needs it, and a salt would shuffle all of it
     again. So its cold keys are joined in place and its hot ones apart, at the price of a second scan of both sides.
+
+    `tasks`, from `join_tasks`, is how many share the join. A `grouped` lookup should have been grouped in as many.
     """
+
+    def join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+        return dealt_to(tasks, left, on).join(dealt_to(tasks, right, on), list(on), how)
+
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
     if hot is None and not _is_broadcast(lookup):
-        hot = find_hot_keys(rows, keys)
+        hot = find_hot_keys(rows, keys, tasks)
     if not hot:
-        return rows.join(lookup, list(keys), how)
+        return join(rows, lookup, keys)
     if grouped:
-        apart = salted_join(rows.where(hot.contains()), lookup.where(hot.contains()), keys, how, hot)
-        return rows.where(~hot.contains()).join(lookup, list(keys), how).unionByName(apart)
-    return hot.split(rows, "_salt").join(hot.copy(lookup, "_salt"), [*keys, "_salt"], how).drop("_salt")
+        apart = salted_join(rows.where(hot.contains()), lookup.where(hot.contains()), keys, how, hot, tasks=tasks)
+        return join(rows.where(~hot.contains()), lookup, keys).unionByName(apart)
+    return join(hot.split(rows, "_salt"), hot.copy(lookup, "_salt"), [*keys, "_salt"]).drop("_salt")
 
 
 def many_to_many_join(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from snaplake.functions.values import all_present
 from snaplake.lake import Lake
 from snaplake.operators.reshape import nest
+from snaplake.operators.skew import join_tasks
 from snaplake.operators.snapshots import day_in_force
 from snaplake.plans.serving import ATTRIBUTE_FIELDS, DASHBOARD_TABLE, attach_components, match_components, unpivot_bills
 from snaplake.schemas import ASSEMBLY, BILLS, COMPONENT, COMPONENTS, MISSING, QUOTES, SOURCES, Source
@@ -54,11 +55,12 @@ def backfill(store: Store, lake: Lake, days: Sequence[date] | None = None) -> Da
     if components.where(F.col(COMPONENT) == MISSING).isEmpty():
         slots = slots.where(F.col("metricas.componente") != MISSING)
     matches = match_components(slots, components, ["component_day"])
-    nested = nest(matches, [ASSEMBLY, *pair], ATTRIBUTE_FIELDS, "attributes", ascending=False)
     quotes = snapshots(QUOTES).join(F.broadcast(calendar), "quote_day").drop("quote_day")
+    tasks = join_tasks(quotes)
+    nested = nest(matches, [ASSEMBLY, *pair], ATTRIBUTE_FIELDS, "attributes", ascending=False, tasks=tasks)
 
     table = lake.daily(HISTORY_TABLE, "as_of")
-    served = attach_components(quotes, nested, pair, grouped=True).drop(*pair)
+    served = attach_components(quotes, nested, pair, grouped=True, tasks=tasks).drop(*pair)
     table.replace(served, "backfill", days, compression=_COMPRESSION)
     return _count_days(table.read().where(F.col("as_of").isin(days)), calendar)
 

@@ -17,7 +17,7 @@ from snaplake.functions.values import all_present
 from snaplake.lake import Lake
 from snaplake.operators.ordering import sort_evenly
 from snaplake.operators.reshape import GroupTooLarge, nest
-from snaplake.operators.skew import find_hot_keys, many_to_many_join, salted_join
+from snaplake.operators.skew import find_hot_keys, join_tasks, many_to_many_join, salted_join
 from snaplake.schemas import ASSEMBLY, BILLS, COMPONENT, COMPONENTS, QUOTES, SOURCES, Source
 from snaplake.session import meanwhile
 from snaplake.store import open_store, read_current, read_snapshots
@@ -48,26 +48,33 @@ def match_components(slots: DataFrame, components: DataFrame, also_on: Sequence[
     return many_to_many_join(named, components.withColumn("componente", F.col(COMPONENT)), ["componente", *also_on])
 
 
-def nest_components(slots: DataFrame, components: DataFrame, fields: Sequence[str] = ATTRIBUTE_FIELDS) -> DataFrame:
+def nest_components(
+    slots: DataFrame, components: DataFrame, fields: Sequence[str] = ATTRIBUTE_FIELDS, tasks: int = 0
+) -> DataFrame:
     """One row per assembly with a known component: `attributes` has every match, in descending order."""
     hot = find_hot_keys(slots, [ASSEMBLY])
-    return nest(match_components(slots, components), [ASSEMBLY], fields, "attributes", ascending=False, hot=hot)
+    matches = match_components(slots, components)
+    return nest(matches, [ASSEMBLY], fields, "attributes", ascending=False, hot=hot, tasks=tasks)
 
 
-def joinable_materials(bills: DataFrame, components: DataFrame, fields: Sequence[str] = ATTRIBUTE_FIELDS) -> DataFrame:
+def joinable_materials(
+    bills: DataFrame, components: DataFrame, fields: Sequence[str] = ATTRIBUTE_FIELDS, tasks: int = 0
+) -> DataFrame:
     """The nested materials without the bills that have no id, which no quote can match."""
-    return nest_components(unpivot_bills(bills.where(all_present(ASSEMBLY))), components, fields)
+    return nest_components(unpivot_bills(bills.where(all_present(ASSEMBLY))), components, fields, tasks)
 
 
 def attach_components(
-    quotes: DataFrame, nested: DataFrame, also_on: Sequence[str] = (), grouped: bool = False
+    quotes: DataFrame, nested: DataFrame, also_on: Sequence[str] = (), grouped: bool = False, tasks: int | None = None
 ) -> DataFrame:
     """One row per quote, its assembly as `price_id`, followed by the columns of `nested`; null without a match.
 
-    `grouped` says that `nested` comes straight from `nest`, by the same keys; see `salted_join`.
+    `grouped` says that `nested` comes straight from `nest`, by the same keys; see `salted_join`. The join gets as many
+    tasks as the number of quotes asks for. Pass `tasks` if `join_tasks` has already been asked, to nest in as many.
     """
     priced, lookup = quotes.withColumnRenamed(ASSEMBLY, "price_id"), nested.withColumn("price_id", F.col(ASSEMBLY))
-    joined = salted_join(priced, lookup, ["price_id", *also_on], "left", grouped=grouped)
+    tasks = join_tasks(priced, lookup) if tasks is None else tasks
+    joined = salted_join(priced, lookup, ["price_id", *also_on], "left", grouped=grouped, tasks=tasks)
     return joined.select(*priced.columns, *[name for name in nested.columns if name not in also_on])
 
 
@@ -130,7 +137,8 @@ def read_dashboard_table(spark: SparkSession, folder: str) -> DataFrame:
 def publish_dashboard_table(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Replace the dashboard's table straight from the snapshots in `folder`, and read it by its catalog name."""
     quotes, bills, components = read_snapshots(spark, folder, QUOTES, BILLS, COMPONENTS)
-    rows = attach_components(quotes, joinable_materials(bills, components))
+    tasks = join_tasks(quotes)
+    rows = attach_components(quotes, joinable_materials(bills, components, tasks=tasks), tasks=tasks)
     return Lake(spark, root).published(DASHBOARD_TABLE).publish(rows)
 
 
