@@ -12,17 +12,17 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from snaplake.functions.values import column, quoted
-from snaplake.session import shuffle_width, tasks_for
+from snaplake.session import shuffle_width, task_rows, tasks_for
 
 # A key with fewer rows than this is never worth splitting, whatever its share.
 MIN_HOT_ROWS_SETTING = "spark.snaplake.minHotRows"
 _MIN_HOT_ROWS = 50_000
 
-# How many rows the sample is expected to hold of the smallest key that can be hot.
+# How many rows the sample is expected to hold of the smallest key that can be hot, and at least of one task's rows.
 _SAMPLED_PER_HOT_KEY = 50
 
 
@@ -69,44 +69,82 @@ class HotKeys:
         return f"xxhash64({', '.join(map(quoted, self.keys))}) IN ({', '.join(f'{h}L' for h in hashes)})"
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int = 0) -> HotKeys:
+class KeySample:
+    """One sample of the rows, which tells about how many they are and which values of each of `key_sets` are common.
+
+    It is taken when it is first asked, so a plan that turns out not to need it starts no job.
+    """
+
+    def __init__(self, rows: DataFrame, *key_sets: Sequence[str]) -> None:
+        self.min_hot_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
+        self._fraction = min(1.0, _SAMPLED_PER_HOT_KEY / min(self.min_hot_rows, task_rows(rows.sparkSession)))
+        self._rows = rows
+        self._hashes = {tuple(keys): f"hash_{number}" for number, keys in enumerate(key_sets)}
+        self._counts: list[Row] = []
+        self._has_all_counts = False
+
+    def row_count(self) -> float:
+        """About how many rows there are."""
+        counts = self._counts or self._largest(2 * shuffle_width(self._rows.sparkSession))
+        return counts[0]["count"] / self._fraction if counts else 0
+
+    def most_rows(self) -> int:
+        """The `row_count` plus three standard errors, so that chance does not leave a task with too many rows."""
+        estimate = self.row_count()
+        return math.ceil(estimate + 3 * math.sqrt(estimate * (1 / self._fraction - 1)))
+
+    def commonest(self, keys: Sequence[str], shares: int) -> dict[int, float]:
+        """Estimated rows by hash, of at least the values with over `min_hot_rows` and over one of so many shares."""
+        name = self._hashes[tuple(keys)]
+        return {row[name]: row["count"] / self._fraction for row in self._largest(shares) if row[name] is not None}
+
+    def _largest(self, per_key_set: int) -> list[Row]:
+        """The sample's size and its largest counts. It is taken again only if an earlier, shorter list left any out."""
+        names, wanted = list(self._hashes.values()), 1 + per_key_set * len(self._hashes)
+        if not self._has_all_counts and len(self._counts) < wanted:
+            self._counts = (
+                self._rows.select(*[F.xxhash64(*keys).alias(name) for keys, name in self._hashes.items()])
+                .sample(self._fraction, seed=0)
+                .groupingSets([*[[name] for name in names], []], *names)
+                .count()
+                .where(F.coalesce(*names).isNull() | (F.col("count") > self.min_hot_rows * self._fraction))
+                .orderBy(F.desc("count"))
+                .take(wanted)
+            )
+            self._has_all_counts = len(self._counts) < wanted
+        return self._counts
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int = 0, sample: KeySample | None = None) -> HotKeys:
     """Sample the key columns for hot values, unless the whole input is small enough for one task.
 
-    `tasks` is how many will share the rows, if not as many as in any other shuffle.
+    `tasks` is how many will share the rows, if not as many as in any other shuffle. Pass a `sample` of the same rows
+    to share its scan with another step.
     """
     if _input_bytes(rows) <= _broadcast_limit(rows):
         return HotKeys(keys)
-    spark = rows.sparkSession
-    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
-    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / min_rows)
-    most_hot_keys = 2 * (tasks or shuffle_width(spark))
-    largest = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(fraction, seed=0)
-        .rollup("key_hash")
-        .count()
-        .orderBy(F.desc("count"))
-        .take(most_hot_keys + 1)
-    )
-    sampled = max((count for _, count in largest), default=0)
-    fair_share = max(sampled / most_hot_keys, min_rows * fraction)
+    sample = sample or KeySample(rows, keys)
+    most_hot_keys = 2 * (tasks or shuffle_width(rows.sparkSession))
+    commonest = sample.commonest(keys, most_hot_keys)
+    fair_share = max(sample.row_count() / most_hot_keys, sample.min_hot_rows)
     spread = {
         key_hash: 2 ** math.ceil(math.log2(count / fair_share))
-        for key_hash, count in largest
-        if key_hash is not None and count > fair_share
+        for key_hash, count in commonest.items()
+        if count > fair_share
     }
     return HotKeys(keys, spread)
 
 
-def join_tasks(rows: DataFrame, lookup: DataFrame | None = None) -> int:
+def join_tasks(rows: DataFrame, lookup: DataFrame | None = None, sample: KeySample | None = None) -> int:
     """How many tasks a join needs for each to sort a bounded part of `rows`; 0 if that can be left to Spark.
 
     Spark uses no more tasks than the session's shuffle width, and merges them by their compressed size, down to one
     for each core. The answer is never below that width, so that no task gets more of the lookup than it would have.
+    The rows are counted for this, unless there is a `sample` of them.
     """
     if _input_bytes(rows) <= _broadcast_limit(rows) or (lookup is not None and _is_broadcast(lookup)):
         return 0
-    tasks, width = tasks_for(rows), shuffle_width(rows.sparkSession)
+    tasks, width = tasks_for(rows, sample.most_rows() if sample else None), shuffle_width(rows.sparkSession)
     return max(tasks, width) if tasks > min(width, rows.sparkSession.sparkContext.defaultParallelism) else 0
 
 
@@ -123,6 +161,7 @@ def salted_join(
     hot: HotKeys | None = None,
     grouped: bool = False,
     tasks: int = 0,
+    sample: KeySample | None = None,
 ) -> DataFrame:
     """Equi-join `rows` to `lookup` (inner, left, semi or anti), spreading the hot keys of `rows`.
 
@@ -134,6 +173,7 @@ def salted_join(
     again. So its cold keys are joined in place and its hot ones apart, at the price of a second scan of both sides.
 
     `tasks`, from `join_tasks`, is how many share the join. A `grouped` lookup should have been grouped in as many.
+    Pass the `sample` that `join_tasks` was given, to find the hot keys without another scan.
     """
 
     def join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -142,7 +182,7 @@ def salted_join(
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
     if hot is None and not _is_broadcast(lookup):
-        hot = find_hot_keys(rows, keys, tasks)
+        hot = find_hot_keys(rows, keys, tasks, sample)
     if not hot:
         return join(rows, lookup, keys)
     if grouped:

@@ -17,7 +17,7 @@ from snaplake.functions.values import all_present
 from snaplake.lake import Lake
 from snaplake.operators.ordering import sort_evenly
 from snaplake.operators.reshape import GroupTooLarge, nest
-from snaplake.operators.skew import find_hot_keys, join_tasks, many_to_many_join, salted_join
+from snaplake.operators.skew import KeySample, find_hot_keys, join_tasks, many_to_many_join, salted_join
 from snaplake.schemas import ASSEMBLY, BILLS, COMPONENT, COMPONENTS, QUOTES, SOURCES, Source
 from snaplake.session import meanwhile
 from snaplake.store import open_store, read_current, read_snapshots
@@ -73,8 +73,10 @@ def attach_components(
     tasks as the number of quotes asks for. Pass `tasks` if `join_tasks` has already been asked, to nest in as many.
     """
     priced, lookup = quotes.withColumnRenamed(ASSEMBLY, "price_id"), nested.withColumn("price_id", F.col(ASSEMBLY))
-    tasks = join_tasks(priced, lookup) if tasks is None else tasks
-    joined = salted_join(priced, lookup, ["price_id", *also_on], "left", grouped=grouped, tasks=tasks)
+    keys = ["price_id", *also_on]
+    sample = KeySample(priced, keys)
+    tasks = join_tasks(priced, lookup, sample) if tasks is None else tasks
+    joined = salted_join(priced, lookup, keys, "left", grouped=grouped, tasks=tasks, sample=sample)
     return joined.select(*priced.columns, *[name for name in nested.columns if name not in also_on])
 
 

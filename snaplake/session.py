@@ -112,10 +112,14 @@ def pin_partitions(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def tasks_for(rows: DataFrame) -> int:
-    """How many tasks must share the rows for each to hold its part in memory. The rows are counted for this."""
-    most = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(_TASK_ROWS)))
-    return max(1, math.ceil(rows.count() / most))
+def task_rows(spark: SparkSession) -> int:
+    """About how many rows one task may hold in memory."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(_TASK_ROWS)))
+
+
+def tasks_for(rows: DataFrame, count: int | None = None) -> int:
+    """How many tasks must share the rows for each to hold its part in memory. Without a `count` they are counted."""
+    return max(1, math.ceil((rows.count() if count is None else count) / task_rows(rows.sparkSession)))
 
 
 def shuffle_width(spark: SparkSession) -> int:

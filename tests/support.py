@@ -167,6 +167,10 @@ def task_metrics(events: Iterable[dict]) -> list[dict]:
     return [event["Task Metrics"] for event in events if "Task Metrics" in event]
 
 
+def rows_read(events: Iterable[dict]) -> int:
+    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(events))
+
+
 def most_rows_held(events: Iterable[dict]) -> int:
     """The most rows that any task read which sorted or grouped them in memory."""
     holding = [task for task in task_metrics(events) if task["Peak Execution Memory"]]

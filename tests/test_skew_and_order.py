@@ -9,9 +9,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from snaplake.operators.ordering import group_medians, sort_evenly, with_position, with_previous, with_running_share
-from snaplake.operators.skew import find_hot_keys, many_to_many_join, salted_join, with_group_totals
-from snaplake.session import SHARED_FOLDER_SETTING, shared_folder
-from tests.support import assert_rows, frame, largest_share, plan_of, settings
+from snaplake.operators.skew import (
+    KeySample,
+    find_hot_keys,
+    join_tasks,
+    many_to_many_join,
+    salted_join,
+    with_group_totals,
+)
+from snaplake.session import SHARED_FOLDER_SETTING, TASK_ROWS_SETTING, shared_folder
+from tests.support import assert_rows, frame, largest_share, plan_of, rows_read, settings, spark_events
 
 
 @pytest.fixture
@@ -36,6 +43,31 @@ def test_a_small_input_is_not_even_sampled(spark, rows):
     assert not find_hot_keys(rows.where(F.assert_true(F.col("id") < 0).isNull()), ["key"])
 
 
+def test_one_scan_tells_the_number_of_rows_and_the_hot_values_of_several_keys(spark, rows, wide, tmp_path):
+    rows, key_sets = rows.withColumn("early", F.least("id", F.lit(4000))), (["key"], ["early"], ["key", "early"])
+    sample = KeySample(rows, *key_sets)
+    with spark_events(spark, tmp_path / "events") as events:
+        count, found = sample.most_rows(), [find_hot_keys(rows, keys, sample=sample) for keys in key_sets]
+    assert rows_read(events) == count == 6000
+    assert all(found) and found == [find_hot_keys(rows, keys) for keys in key_sets]
+
+
+def test_a_shared_sample_finds_more_hot_keys_than_the_session_has_tasks(spark, as_if_huge):
+    rows = spark.range(4000, numPartitions=2).selectExpr("id % 20 AS key")
+    with settings(spark, {TASK_ROWS_SETTING: "100"}):
+        sample = KeySample(rows, ["key"])
+        assert join_tasks(rows, sample=sample) == 40
+        assert list(find_hot_keys(rows, ["key"], 40, sample).spread.values()) == [4] * 20
+
+
+def test_a_sample_asks_for_no_fewer_tasks_than_a_count(spark):
+    rows = spark.range(200_000, numPartitions=4)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", TASK_ROWS_SETTING: "5000"}):
+        assert join_tasks(rows) == 40 <= join_tasks(rows, sample=KeySample(rows, ["id"])) <= 46
+        nothing = rows.where("id < 0")
+        assert join_tasks(nothing, sample=KeySample(nothing, ["id"])) == 0
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_the_plain_one(spark, rows, wide, how):
     lookup = frame(spark, [("hot", 1), ("hot", 2), ("3", 3), (None, 4), ("unused", 5)], "key string, extra int")
