@@ -197,17 +197,20 @@ def many_to_many_join(
     keys: Sequence[str],
     ancestors: tuple[DataFrame, DataFrame] | None = None,
     exploded: bool = False,
+    left_sample: KeySample | None = None,
 ) -> DataFrame:
     """An inner equi-join in which either side may have hot keys; a key hot on both is spread over a grid of tasks.
 
     The hot keys are looked for in the two `ancestors`, if those are cheaper to compute than the sides themselves.
     Sides that are `exploded` are never broadcast, because Spark's size check leaves out the rows that this adds.
+    Pass a `left_sample` that another step needs too, to find the hot keys of `left` without a scan of their own.
     """
     if exploded:
         left = left.hint("merge")
     elif _is_broadcast(left) or _is_broadcast(right):
         return left.join(right, list(keys))
-    left_hot, right_hot = (find_hot_keys(side, keys) for side in ancestors or (left, right))
+    left_source, right_source = ancestors or (left, right)
+    left_hot, right_hot = find_hot_keys(left_source, keys, sample=left_sample), find_hot_keys(right_source, keys)
     salts = []
     if left_hot:
         left, right = left_hot.split(left, "_left_salt"), left_hot.copy(right, "_left_salt")

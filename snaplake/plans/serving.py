@@ -39,21 +39,26 @@ def unpivot_bills(bills: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return slot_rows(bills, *keep).selectExpr(ASSEMBLY, *keep, _SLOT_STRUCT)
 
 
-def match_components(slots: DataFrame, components: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+def match_components(
+    slots: DataFrame, components: DataFrame, also_on: Sequence[str] = (), sample: KeySample | None = None
+) -> DataFrame:
     """Each unpivoted slot, its two fields as columns, with every component row that it names.
 
-    Empty slots and standard parts are hot keys of the slots, and a repeated id may be one of the components.
+    Empty slots and standard parts are hot keys of the slots, and a repeated id may be one of the components. Pass a
+    `sample` of the slots by the join's keys to share its scan with another step.
     """
     named = slots.select("*", "metricas.*").drop("metricas")
-    return many_to_many_join(named, components.withColumn("componente", F.col(COMPONENT)), ["componente", *also_on])
+    lookup = components.withColumn("componente", F.col(COMPONENT))
+    return many_to_many_join(named, lookup, ["componente", *also_on], left_sample=sample)
 
 
 def nest_components(
     slots: DataFrame, components: DataFrame, fields: Sequence[str] = ATTRIBUTE_FIELDS, tasks: int = 0
 ) -> DataFrame:
     """One row per assembly with a known component: `attributes` has every match, in descending order."""
-    hot = find_hot_keys(slots, [ASSEMBLY])
-    matches = match_components(slots, components)
+    sample = KeySample(slots.select(ASSEMBLY, "metricas.componente"), [ASSEMBLY], ["componente"])
+    hot = find_hot_keys(slots, [ASSEMBLY], sample=sample)
+    matches = match_components(slots, components, sample=sample)
     return nest(matches, [ASSEMBLY], fields, "attributes", ascending=False, hot=hot, tasks=tasks)
 
 

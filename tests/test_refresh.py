@@ -11,7 +11,19 @@ from snaplake.plans.refresh import object_counts, refresh_counts, refresh_day, s
 from snaplake.schemas import BILLS, COMPONENTS, QUOTES
 from snaplake.sources.staging import stage_day
 from snaplake.streaming.ingest import load_new_staged
-from tests.support import DAY_1, DAY_2, DAY_3, assert_rows, failing, files_under, forget_catalog, land
+from tests.support import (
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    assert_rows,
+    failing,
+    files_under,
+    forget_catalog,
+    land,
+    rows_read,
+    settings,
+    spark_events,
+)
 
 STEPS = 7
 
@@ -140,6 +152,28 @@ def test_a_run_stopped_after_every_single_step_still_ends_right(spark, root):
     assert_both_days_are_in_once(spark, root)
 
 
+def test_a_restart_samples_each_snapshot_once_and_a_repeat_reads_nothing(spark, root):
+    def stop_before_the_rebuild(step):
+        if step == f"load {QUOTES.name}":
+            raise KeyboardInterrupt
+
+    bills = ["TA-1,C-1,2", "TA-1,C-1,2", ",C-2,1", "TA-2,,", "TA-3,NA,NA"]
+    land(root, DAY_1, "bill_of_materials.csv", "tube_assembly_id,component_id_1,quantity_1", *bills)
+    with pytest.raises(KeyboardInterrupt):
+        run(spark, root, DAY_1, workers=1, on_step=stop_before_the_rebuild)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with spark_events(spark, root / "restart") as restart:
+            lake = run(spark, root, DAY_1)
+        with spark_events(spark, root / "repeat") as repeat:
+            run(spark, root, DAY_1)
+    # Each snapshot is read for one sample and one join, and the bills also for their unpivoted table.
+    components = quotes = nested = 2
+    assert (rows_read(restart), rows_read(repeat)) == (3 * len(bills) + 2 * components + 2 * quotes + nested, 0)
+    materials = lake.published(serving.NESTED_TABLE).read().select("tube_assembly_id", "attributes.weight")
+    assert_rows(materials, [("TA-1", ["0.1", "0.1"]), (None, ["0.2"])])
+    assert_rows(served(spark, root), [("TA-1", ["0.1", "0.1"]), ("TA-2", None)])
+
+
 def test_a_half_written_staging_folder_is_set_aside_not_loaded(spark, root):
     run(spark, root, DAY_1)
     unfinished = root / "staging" / "carga_31012024" / "price_quote"
