incremental_load: count a day's rows in tasks of bounded size

Symptom: Counting each day's different rows held a whole scan split in a hash table, which spills once splits are large.
Evidence: On 0.07 GB the scan of the quotes took 185 MB in a task to reduce 4,708,196 rows to 4,500,077, and the ids were then shuffled a second time.
Fix: Rows are shuffled once by day and id, to a number of tasks that follows their count, and both counts are made there; only hot ids are still grouped where they are read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1262 -> 1006 s, shuffle 3.02 -> 2.01 GB, spill 0.35 -> 0.00 GB, read 2.50 -> 3.27 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 805 -> 671 MB; at 6 GB of input CPU 5752 -> 3465 s, shuffle 18.03 -> 12.02 GB, spill 9.87 -> 5.25 GB, read 15.07 -> 19.72 GB, longest task 41 -> 21 s, peak JVM execution memory of a task 1342 -> 973 MB; with hot keys, at 1 GB of input CPU 983 -> 1026 s, shuffle 3.01 -> 2.14 GB, spill 0.13 -> 0.00 GB, read 2.53 -> 3.40 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 805 -> 671 MB.

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from snaplake.functions.days import load_folder_of, midnight
 from snaplake.operators.reshape import union_all
+from snaplake.operators.skew import KeySample, dealt_to, find_hot_keys
 from snaplake.schemas import SOURCES, Source
+from snaplake.session import tasks_for
 from snaplake.store import Store, open_store
 
 
@@ -41,25 +43,36 @@ def freshness(store: Store) -> DataFrame:
 
 
 def day_counts(store: Store) -> DataFrame:
-    """Per source and load day: `row_count`, `distinct_rows` by the source's columns, and non-null `distinct_ids`."""
+    """Per source and load day: `row_count`, `distinct_rows` by the source's columns, and non-null `distinct_ids`.
 
-    def per_id(history: DataFrame, source: Source) -> DataFrame:
+    Grouping rows where they are read would hold a whole split of them in memory. So they are first shuffled by day
+    and id, to as many tasks as their number asks for, and both counts are made there. Only the rows of hot ids are
+    grouped where they lie.
+    """
+
+    def per_id(rows: DataFrame, source: Source) -> DataFrame:
         return (
-            history.groupBy("ingest_date", *source.columns)
+            rows.groupBy("ingest_date", *source.columns)
             .agg(F.count("*").alias("copies"))
             .groupBy("ingest_date", F.col(source.key).alias("id"))
             .agg(F.sum("copies").alias("copies"), F.count("*").alias("variants"))
         )
 
-    return (
-        _of_all_sources(store, per_id)
-        .groupBy("source", "ingest_date")
-        .agg(
+    def per_day(history: DataFrame, source: Source) -> DataFrame:
+        keys = ["ingest_date", source.key]
+        sample = KeySample(history, keys)
+        # A task holds each of its rows twice, in the partial and in the final aggregate.
+        tasks = max(tasks_for(history, 2 * sample.most_rows()), history.sparkSession.sparkContext.defaultParallelism)
+        hot = find_hot_keys(history, keys, tasks, sample)
+        cold = per_id(dealt_to(tasks, history.where(~hot.contains()) if hot else history, keys), source)
+        ids = cold.unionByName(per_id(history.where(hot.contains()), source)) if hot else cold
+        return ids.groupBy("ingest_date").agg(
             F.sum("copies").alias("row_count"),
             F.sum("variants").alias("distinct_rows"),
             F.count("id").alias("distinct_ids"),
         )
-    )
+
+    return _of_all_sources(store, per_day).select("source", "ingest_date", "row_count", "distinct_rows", "distinct_ids")
 
 
 def audit_days(store: Store) -> DataFrame:

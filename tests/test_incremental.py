@@ -10,12 +10,15 @@ import pytest
 
 from snaplake.jobs import JOBS
 from snaplake.lake import DailyTable, Lake, PublishedTable
+from snaplake.operators.skew import MIN_HOT_ROWS_SETTING
 from snaplake.plans.corrections import restore_lake
 from snaplake.plans.loading import import_history, load_day, reload_day
 from snaplake.plans.maintenance import expire_and_compact, reclaimable_files
 from snaplake.plans.serving import DASHBOARD_TABLE, attributes_as_texts, rebuild_serving
 from snaplake.quality.loads import day_counts
 from snaplake.schemas import ASSEMBLY, BILLS, COMPONENTS, QUOTES, SOURCES
+from snaplake.session import TASK_ROWS_SETTING
+from snaplake.sources.archive import Archive
 from snaplake.sources.file_streams import BATCH_BYTES_SETTING
 from snaplake.sources.staging import staged_folder
 from snaplake.streaming.ingest import load_new_staged
@@ -35,10 +38,12 @@ from tests.support import (
     forget_catalog,
     frame,
     local_path,
+    most_rows_held,
     quote,
     records,
     settings,
     spark_events,
+    task_metrics,
     write_archive,
     write_part,
 )
@@ -331,6 +336,25 @@ def test_staged_loads_are_picked_up_exactly_once(spark, lake):
         lose_last_commit(lake)
 
 
+def test_no_task_holds_a_whole_file_to_count_its_different_rows(spark, tmp_path):
+    quotes = [quote(f"TA-{n // 2}", quantity=n) for n in range(4000)]
+    archive = Archive(spark, write_archive(tmp_path / "many", price_quote=quotes))
+    with settings(spark, {TASK_ROWS_SETTING: "400"}):
+        counts = day_counts(archive)
+        with spark_events(spark, tmp_path / "events") as events:
+            assert_rows(counts, [(QUOTES.name, DAY_1, 4000, 4000, 2000)])
+    assert most_rows_held(events) <= 400
+
+
+def test_days_with_hot_null_and_repeated_ids_are_counted_exactly_and_evenly(spark, as_if_huge, tmp_path):
+    hot = [quote("copied")] * 600 + [quote(name, quantity=n) for name in ("popular", None) for n in range(600)]
+    odd = [quote(name, DAY_2, cost=cost) for name in ("a", "A", "", None) for cost in (0.0, -0.0, float("nan"), None)]
+    archive = Archive(spark, write_archive(tmp_path / "odd", parts=3, price_quote=hot + odd * 2))
+    with settings(spark, {MIN_HOT_ROWS_SETTING: "50"}), spark_events(spark, tmp_path / "events") as events:
+        assert_rows(day_counts(archive).drop("source"), [(DAY_1, 1800, 1201, 2), (DAY_2, 32, 12, 3)])
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in task_metrics(events)) < 600
+
+
 def test_a_run_with_nothing_new_reads_no_load_and_writes_nothing(spark, lake):
     for day, assemblies in ((DAY_1, "ab"), (DAY_2, "c"), (DAY_3, "")):
         frame(spark, map(quote, assemblies), QUOTES.schema).write.parquet(staged_folder(lake.root, QUOTES.name, day))
